@@ -49,9 +49,12 @@ class BarRules:
     symbol_map: DataFrame
     settings: DataFrame
 
-    def usable_trades(self, trades: DataFrame, bar_type: str) -> DataFrame:
-        """The trades that go into bars of this type, with ``product_id`` and ``threshold``."""
-        fit = self._looked_up(trades, bar_type).where(" AND ".join(_REQUIREMENTS.values()))
+    def usable_trades(self, trades: DataFrame, bar_type: str, any_threshold: bool = False) -> DataFrame:
+        """The trades that go into bars of this type, with ``product_id`` and ``threshold``.
+
+        ``any_threshold`` also admits thresholds that are too small, for callers that rescale them.
+        """
+        fit = self._looked_up(trades, bar_type, any_threshold).where(" AND ".join(_REQUIREMENTS.values()))
         return fit.selectExpr(*SIZED_TRADE)
 
     def rejected_trades(self, trades: DataFrame, bar_type: str) -> DataFrame:
@@ -74,10 +77,11 @@ class BarRules:
         if n_unusable := self.unusable_settings().where(F.col("bar_type") == bar_type).count():
             logger.warning("%d '%s' thresholds are unusable; their products get no bars.", n_unusable, bar_type)
 
-    def _looked_up(self, trades: DataFrame, bar_type: str) -> DataFrame:
+    def _looked_up(self, trades: DataFrame, bar_type: str, any_threshold: bool = False) -> DataFrame:
         if "pos" not in trades.columns:
             trades = derive(trades, pos="0L")
-        sizes = self.settings.where(f"bar_type = '{bar_type}' AND {USABLE_THRESHOLD[bar_type]}").drop("bar_type")
+        admitted = "true" if any_threshold else USABLE_THRESHOLD[bar_type]
+        sizes = self.settings.where(f"bar_type = '{bar_type}' AND {admitted}").drop("bar_type")
         return (
             trades.selectExpr(*ARRIVAL_ORDER, *TRADE)
             .join(self.symbol_map, "symbol", "left")

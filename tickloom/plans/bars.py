@@ -80,7 +80,8 @@ def tick_bars_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_threshold_sweep(spark: SparkSession, data_dir: str, factors: Sequence[float] = (0.5, 1, 2, 4)) -> DataFrame:
     """How many bars of which size each symbol gets when its threshold is scaled by each factor."""
-    return sweep_thresholds(read_usable_trades(spark, data_dir, TICK_IMBALANCE), factors)
+    trades, rules = read_table(spark, data_dir, "trades"), read_bar_rules(spark, data_dir)
+    return sweep_thresholds(rules.usable_trades(trades, TICK_IMBALANCE, any_threshold=True), factors)
 
 
 def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
