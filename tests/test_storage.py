@@ -71,23 +71,19 @@ def test_upserts_replace_whole_rows_and_compaction_changes_nothing(spark, worksp
     assert not any(folder in file for folder in table.superseded() for file in table.read().inputFiles())
 
 
-def test_a_topic_keeps_its_order_when_read_file_by_file(spark, workspace):
-    topic = open_topic(spark, f"{workspace}/topic", batch_limit=3)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        topic.publish(messages(spark, 0, 80).repartition(5), "z")
-        topic.publish(messages(spark, 80, 160).repartition(5), "a")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    batches = []
-    consumer = Consumer(spark, f"{workspace}/progress")
-    consumer.start(topic.stream(), lambda rows, _: batches.append(column(rows, "seq"))).awaitTermination()
-    assert len(batches) == 6
-    assert [seq for batch in batches for seq in batch] == list(range(160))
+def test_a_folder_topic_is_consumed_in_whole_batches(spark, workspace):
+    topic, consumer, received = open_topic(spark, f"{workspace}/topic"), Consumer(spark, f"{workspace}/progress"), []
+    for batches in ([], [(0, 30), (30, 40)], [(30, 40), (40, 90)]):
+        for first, last in batches:
+            topic.publish(messages(spark, first, last).repartition(5), f"from{first}")
+        consumer.start(topic.stream(), lambda rows, _: received.append(column(rows, "seq"))).awaitTermination()
+    assert received == [list(range(40)), list(range(40, 90))]
+    with pytest.raises(ValueError, match="folder topic"):
+        open_topic(spark, f"{workspace}/topic", messages_per_batch=3)
 
 
 def test_kafka_records_carry_messages_in_order(spark):
-    topic = open_topic(spark, "kafka://broker.invalid:9092/bars", batch_limit=500)
+    topic = open_topic(spark, "kafka://broker.invalid:9092/bars", messages_per_batch=500)
     assert isinstance(topic, KafkaTopic)
     assert topic.read_options.items() >= {"subscribe": "bars", "maxOffsetsPerTrigger": "500"}.items()
     records = to_kafka_records(messages(spark, 0, 20).repartition(4)).selectExpr(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -65,10 +66,8 @@ def test_merging_the_same_messages_again_changes_nothing(spark, tables, workspac
     assert column(stores.offline_upsert_changes(spark, tables.dir, workspace), "action") == ["unchanged"] * 3
 
 
-def test_exactly_the_bars_absent_from_the_list_are_appended(spark, either_layout):
-    cycles = [bar(number % length, product_id=f"CYCLE{length}") for length in (1, 14, 15) for number in range(60)]
-    arrivals = [row | {"seq": seq, "pos": 0} for seq, row in enumerate(made_up.with_repeats(made_up.bars(500)) + cycles)]
-    held = [bar(0, product_id="CYCLE14"), bar(0, product_id="CYCLE14"), bar(7, product_id="CYCLE15")]
+def assert_appended_like_by_hand(spark, held: list[dict], bars: list[dict]) -> None:
+    arrivals = [row | {"seq": seq, "pos": 0} for seq, row in enumerate(bars)]
     lists = by_hand.grouped(held, "product_id")
     expected = [row["seq"] for row in arrivals if by_hand.offer(lists, row)]
 
@@ -79,6 +78,22 @@ def test_exactly_the_bars_absent_from_the_list_are_appended(spark, either_layout
     assert sum(not row["is_new"] for row in appended) == len(held)
 
 
+def test_exactly_the_bars_absent_from_the_list_are_appended(spark):
+    cycles = [bar(number % length, product_id=f"CYCLE{length}") for length in (1, 14, 15) for number in range(60)]
+    held = [bar(0, product_id="CYCLE14"), bar(0, product_id="CYCLE14"), bar(7, product_id="CYCLE15")]
+    assert_appended_like_by_hand(spark, held, made_up.with_repeats(made_up.bars(500)) + cycles)
+
+
+def test_a_hot_product_with_replays_floods_and_shuffled_resends(spark, cut_series):
+    dice, numbers = random.Random(7), list(range(200))
+    while len(numbers) < 20_000:
+        fresh, count = max(numbers) + 1, dice.randrange(1, 70)
+        replay = range(start := dice.randrange(fresh - 70), start + count)
+        resends = dice.choices(numbers[-dice.randrange(1, 45) :], k=dice.choice([1, count]))
+        numbers += dice.choice([range(fresh, fresh + count), replay, replay, resends])
+    assert_appended_like_by_hand(spark, [bar(3), bar(3), bar(20)], [bar(number) for number in numbers])
+
+
 def test_online_lists_survive_restarts_and_a_crash(spark, tables, workspace, crash_before):
     held, arrivals = made_up.bars(20), made_up.with_repeats(made_up.bars(90)[10:], seed=3)
     first, second = in_parts(bar_messages([*arrivals, bar(1, product_id="CUT-USD")]), len(arrivals) - 9)

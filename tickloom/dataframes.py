@@ -6,10 +6,12 @@ call into the JVM instead of one per operator, which matters when every micro-ba
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ from tickloom.session import shared_folder
 MAX_BROADCAST_ROWS = 500_000
 
 
+def quoted(text: str) -> str:
+    """Spell any text as a constant in a formula."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
     """Add or replace columns. All formulas see the columns as they were before."""
     return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
@@ -86,3 +93,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side[T](spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
+    """Run independent pieces of Spark work at once, so that one's small stages do not idle the cluster."""
+    with ThreadPoolExecutor() as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in futures]

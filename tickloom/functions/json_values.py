@@ -37,10 +37,14 @@ def text_value(variant: str) -> str:
     return f"CASE WHEN schema_of_variant({variant}) = 'STRING' THEN CAST({variant} AS string) END"
 
 
+def finite(number: str) -> str:
+    """A double, or null in place of NaN and the infinities."""
+    return f"CASE WHEN abs({number}) < double('inf') THEN {number} END"
+
+
 def finite_number(text: str) -> str:
     """A finite number that was sent bare or quoted and has been read as text; otherwise null."""
-    number = f"try_cast({text} AS double)"
-    return f"CASE WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' AND abs({number}) < double('inf') THEN {number} END"
+    return f"CASE WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' THEN {finite(f'try_cast({text} AS double)')} END"
 
 
 def record_shape(columns: Columns) -> str:

@@ -7,11 +7,12 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import derive, materialize, one_row, union_all
+from tickloom.dataframes import derive, materialize, one_row, side_by_side, union_all
 from tickloom.models import baselines
 from tickloom.models.challengers import BOOSTED_TREES, LINEAR, BoostedTrees, Challenger, LeastSquares, fit_model
 from tickloom.models.evaluation import RegistrationRule, choose_models, scores
@@ -93,11 +94,15 @@ def train(bars: DataFrame, settings: TrainingSettings, experiments: Experiments)
     settings.features.report_skipped()
     bars = of_products(bars, settings.products)
     rows = materialize(training_rows(bars, settings.periods, settings.features))
-    experiments.runs.append(_describe_run(key, bars, rows, settings), key)
-
-    labelled = label_bars(bars, settings.periods)
-    simple = baselines.with_baselines(labelled, settings.moving_average_window, settings.periods.horizon)
-    fitted = {name: fit_model(challenger, rows, settings.features) for name, challenger in settings.challengers.items()}
+    _, simple, *models = side_by_side(
+        bars.sparkSession,
+        lambda: experiments.runs.append(_describe_run(key, bars, rows, settings), key),
+        lambda: baselines.with_baselines(
+            label_bars(bars, settings.periods), settings.moving_average_window, settings.periods.horizon
+        ),
+        *(partial(fit_model, challenger, rows, settings.features) for challenger in settings.challengers.values()),
+    )
+    fitted = dict(zip(settings.challengers, models))
     forecasts = union_all(
         [
             derive(baselines.by_model(simple), role="'baseline'"),

@@ -11,11 +11,11 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, St
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.dataframes import materialize
 from tickloom.operators.feature_config import CALENDAR_PERIODS, FeatureConfig
 from tickloom.operators.features import model_inputs
 from tickloom.operators.labels import TRAIN
 from tickloom.schemas import BAR_KEY
-from tickloom.session import shared_folder
 from tickloom.sources.files import Folder
 
 LINEAR = "linear"
@@ -95,11 +95,10 @@ class BoostedTrees:
     row_share: float = 0.7
     input_share: float = 0.7
     seed: int = 0
-    rows_per_task: int = 10_000
+    rows_per_task: int = 5_000
 
     def fit(self, train: DataFrame, inputs: list[str], n_rows: int) -> PipelineModel:
         """Grow the trees. Every tree level is a Spark job, so small inputs use few tasks."""
-        shared_folder(train.sparkSession)
         n_tasks = min(math.ceil(n_rows / self.rows_per_task), train.sparkSession.sparkContext.defaultParallelism)
         coding = _product_coding().fit(train)
         assembler = VectorAssembler(inputCols=[*inputs, "_product"], outputCol="_inputs")
@@ -117,8 +116,10 @@ class BoostedTrees:
             maxBins=max(32, len(coding.labels) + 1),
             seed=self.seed,
         )
+        # A fixed row order makes the row samples, and so the model, repeatable.
         rows = train.repartition(n_tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
-        return Pipeline(stages=[coding, assembler, trees]).fit(rows)
+        vectors = materialize(assembler.transform(coding.transform(rows)).select("_inputs", "target"))
+        return PipelineModel([coding, assembler, trees.fit(vectors)])
 
 
 def fit_model(challenger: Challenger, rows: DataFrame, features: FeatureConfig) -> FittedModel:

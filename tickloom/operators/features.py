@@ -6,15 +6,15 @@ everywhere.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.dataframes import derive, last_per_key
+from tickloom.dataframes import derive
 from tickloom.operators.feature_config import STANDARD_FEATURES, FeatureConfig
 from tickloom.operators.formulas import apply_formulas
 from tickloom.operators.indicators import PER_BAR, formula_of, future_change
-from tickloom.operators.series import Series
+from tickloom.operators.series import Series, over
 from tickloom.schemas import BAR_KEY, BAR_ORDER, ONLINE_LIST_LENGTH, STORED_BAR
 
 # The stored columns that models can use as they are.
@@ -55,7 +55,7 @@ def is_complete(config: FeatureConfig = STANDARD_FEATURES) -> str:
 
     It is applied after the features, so an incomplete bar still shapes those of its neighbours.
     """
-    return " AND ".join(f"{name} IS NOT NULL" for name in (*STORED_BAR, *config.columns))
+    return _none_null([*STORED_BAR, *config.columns])
 
 
 def model_inputs(config: FeatureConfig = STANDARD_FEATURES) -> list[str]:
@@ -78,9 +78,12 @@ def serving_rows(
 
     Features are computed as if the list, identified by ``keys``, were the whole history.
     """
-    lists = Series.short(priced(entries), keys, [order], at_most=ONLINE_LIST_LENGTH)
-    complete = add_features(lists, config).where(is_complete(config))
-    return last_per_key(complete, keys, [order]).selectExpr(*keys, "start_time", *model_inputs(config))
+    # With one flag in their place, the columns that a model does not use stay out of the shuffle.
+    flagged = derive(priced(entries), _filled=_none_null(STORED_BAR))
+    featured = add_features(Series.short(flagged, keys, [order], at_most=ONLINE_LIST_LENGTH), config)
+    complete = featured.where(f"_filled AND {_none_null(config.columns)}")
+    last = derive(complete, _next=f"lead({order}) {over(keys, [order])}").where("_next IS NULL")
+    return last.selectExpr(*keys, "start_time", *model_inputs(config))
 
 
 def long_features(featured: DataFrame, config: FeatureConfig) -> DataFrame:
@@ -89,3 +92,7 @@ def long_features(featured: DataFrame, config: FeatureConfig) -> DataFrame:
     return featured.selectExpr(
         *BAR_KEY, f"explode(CAST(map({values}) AS map<string, double>)) AS (feature, feature_value)"
     )
+
+
+def _none_null(columns: Iterable[str]) -> str:
+    return " AND ".join(f"{name} IS NOT NULL" for name in columns) or "true"

@@ -18,8 +18,9 @@ BAR_NO = "_bar_no"
 class Formula:
     """How to compute a column, and how many rows back and ahead its windows reach in all.
 
-    It has up to four stages, each of which may use the columns of those before: ``summed``
-    (per-row amounts for running sums), ``inputs``, ``helpers`` and ``value``.
+    Intermediate columns come in stages, each of which may use those before: ``summed`` (per-row
+    amounts for running sums), then ``inputs``, ``helpers`` and ``terms``. Formulas share
+    intermediate columns by giving them the same name.
     """
 
     value: str
@@ -28,20 +29,22 @@ class Formula:
     summed: Mapping[str, str] = field(default_factory=dict)
     inputs: Mapping[str, str] = field(default_factory=dict)
     helpers: Mapping[str, str] = field(default_factory=dict)
+    terms: Mapping[str, str] = field(default_factory=dict)
 
 
 def apply_formulas(series: Series, formulas: Mapping[str, Formula]) -> DataFrame:
     """Add a column per formula, with one shuffle in all and one pass over the rows per stage."""
-    summed, inputs, helpers = {}, {BAR_NO: series.position}, {}
+    summed, inputs, helpers, terms = {}, {BAR_NO: series.position}, {}, {}
     for formula in formulas.values():
         summed |= formula.summed
         inputs |= formula.inputs
         helpers |= formula.helpers
+        terms |= formula.terms
     rows = replace(series, rows=derive(series.rows, **summed)).spans(
         look_back=max((formula.look_back for formula in formulas.values()), default=0),
         look_ahead=max((formula.look_ahead for formula in formulas.values()), default=0),
         sums=list(summed),
     )
-    for stage in (inputs, helpers, {column: formula.value for column, formula in formulas.items()}):
+    for stage in (inputs, helpers, terms, {column: formula.value for column, formula in formulas.items()}):
         rows = derive(rows, **stage)
-    return series.own_rows(rows).drop(*summed, *inputs, *helpers)
+    return series.own_rows(rows).drop(*summed, *inputs, *helpers, *terms)

@@ -6,6 +6,7 @@ Early bars never get a null for lack of history: they use the bars there are, or
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from tickloom.functions.times import utc_date, utc_hour, utc_minute
 from tickloom.operators.feature_config import Feature
@@ -21,6 +22,8 @@ EARLY_KURTOSIS = 3
 # Added to a bar's price range, which may be 0, before dividing by it.
 RANGE_PADDING = 1e-5
 
+_MAX_LAGGED_COLUMNS = 24
+
 
 def percent_change(before: str, after: str) -> str:
     """The change from one price to another, in percent."""
@@ -114,24 +117,45 @@ def _vwap(series: Series, feature: Feature) -> Formula:
     )
 
 
-def _moment(series: Series, feature: Feature, value: Callable[[str, str], str]) -> Formula:
-    """A statistic of the last one-bar log returns, in which the first bar takes part with 0."""
+def _standard_moment(series: Series, period: int, power: int) -> Formula:
+    """The third or fourth standardised moment of the last log returns; null if they are all equal.
+
+    The first bar takes part with a return of 0. Spark's own aggregates start afresh for every row
+    and are several times slower than sums over lagged columns, so they serve long periods only.
+    """
+    inputs = {"_log_return": f"ln(close / {_earlier_close(series, 1)})"}
+    of_last = f"(_log_return) {series.last(period)}"
+    if period > _MAX_LAGGED_COLUMNS:
+        return Formula(f"skewness{of_last}" if power == 3 else f"(kurtosis{of_last} + 3)", period, inputs=inputs)
+
+    mean, n = f"_mean_return_{period}", _window_size(period)
+    lags = {f"_log_return_lag_{age}": f"lag(_log_return, {age}) {series.in_order}" for age in range(period)}
+    deviations = {f"{lag}_off_{period}": f"coalesce({lag} - {mean}, 0)" for lag in lags}
+    squares, powers = (" + ".join(" * ".join([name] * times) for name in deviations) for times in (2, power))
+    differ = " OR ".join(f"{lag} != _log_return" for lag in lags)
     return Formula(
-        value(f"least({BAR_NO} + 1, {feature.period})", f"(_log_return) {series.last(feature.period)}"),
-        feature.period,
-        inputs={"_log_return": f"ln(close / {_earlier_close(series, 1)})"},
+        f"CASE WHEN {differ} THEN try_divide(({powers}) / {n}, pow(({squares}) / {n}, {power / 2}D)) END",
+        period,
+        inputs=inputs,
+        helpers={mean: f"avg{of_last}", **lags},
+        terms=deviations,
     )
 
 
-def _sample_skewness(n: str, of_returns: str) -> str:
-    """Spark's skewness is that of a population, and null when all values are equal."""
-    return f"IF({n} < 3, 0, coalesce(sqrt({n} * ({n} - 1)) / ({n} - 2) * skewness{of_returns}, 0))"
+def _window_size(period: int) -> str:
+    return f"least({BAR_NO} + 1, {period})"
+
+
+def _skewness(series: Series, feature: Feature) -> Formula:
+    moment, n = _standard_moment(series, feature.period, 3), _window_size(feature.period)
+    unbiased = f"sqrt({n} * ({n} - 1)) / ({n} - 2) * {moment.value}"
+    return replace(moment, value=f"IF({n} < 3, 0, coalesce({unbiased}, 0))")
 
 
-def _sample_kurtosis(n: str, of_returns: str) -> str:
-    """Likewise for the excess kurtosis."""
-    corrected = f"({n} - 1) / (({n} - 2) * ({n} - 3)) * (({n} + 1) * kurtosis{of_returns} + 6)"
-    return f"IF({n} < 4, {EARLY_KURTOSIS}, coalesce({corrected}, 0))"
+def _kurtosis(series: Series, feature: Feature) -> Formula:
+    moment, n = _standard_moment(series, feature.period, 4), _window_size(feature.period)
+    unbiased = f"({n} - 1) / (({n} - 2) * ({n} - 3)) * (({n} + 1) * ({moment.value} - 3) + 6)"
+    return replace(moment, value=f"IF({n} < 4, {EARLY_KURTOSIS}, coalesce({unbiased}, 0))")
 
 
 _OVER_SERIES: dict[str, Callable[[Series, Feature], Formula]] = {
@@ -143,8 +167,8 @@ _OVER_SERIES: dict[str, Callable[[Series, Feature], Formula]] = {
     "vwap": _vwap,
     "moving_average": _moving_average,
     "ema": _ema,
-    "skewness": lambda series, feature: _moment(series, feature, _sample_skewness),
-    "kurtosis": lambda series, feature: _moment(series, feature, _sample_kurtosis),
+    "skewness": _skewness,
+    "kurtosis": _kurtosis,
 }
 
 # Features of a bar on its own.

@@ -22,12 +22,13 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickloom.dataframes import derive, summarize, union_all
+from tickloom.dataframes import derive, materialize, quoted, summarize, union_all
 
 SPAN = "_span"
 
@@ -37,7 +38,7 @@ DEFAULT_MIN_SPAN_ROWS = 32_768
 
 _SPANS_PER_TASK = 4
 _BLOCKS_PER_SPAN = 8
-_SAMPLED_ROWS_PER_BLOCK = 8
+_CANDIDATES_PER_BLOCK = 8
 _MAX_BLOCKS = 65_536
 
 _BLOCK = "_block"
@@ -69,28 +70,43 @@ class Series:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    n_rows: int
     longest: int
     span_rows: int
+    cuts: tuple[dict[str, Any], ...] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Count the series to learn whether any must be cut.
+        """Count the series and, if one is too long, choose where to cut.
 
-        ``rows`` is read several times, so materialize it first if it is costly to compute.
+        ``rows`` is read once here and twice more if it is cut, so materialize it if it is costly.
         """
-        lengths = summarize(rows, keys, length="count(*)")
-        n_rows, longest = lengths.selectExpr("coalesce(sum(length), 0)", "coalesce(max(length), 0)").first()
         settings = rows.sparkSession.conf
         min_rows = int(settings.get(MIN_SPAN_ROWS_SETTING, str(DEFAULT_MIN_SPAN_ROWS)))
-        task_share = math.ceil(n_rows / int(settings.get("spark.sql.shuffle.partitions")))
-        span_rows = longest if longest <= task_share else max(min_rows, task_share // _SPANS_PER_TASK)
-        return cls(rows, tuple(keys), tuple(order), n_rows, longest, span_rows)
+        n_tasks = int(settings.get("spark.sql.shuffle.partitions"))
+
+        # One pass counts each series and keeps enough candidate cut points for the smallest spans.
+        one_in = max(1, min_rows // (_BLOCKS_PER_SPAN * _CANDIDATES_PER_BLOCK))
+        is_candidate = f"pmod(xxhash64({', '.join([*keys, *order])}), {one_in}) = 0"
+        masked = rows.selectExpr(*keys, *(f"IF({is_candidate}, {name}, NULL) AS {name}" for name in order))
+        census = materialize(summarize(masked, [*keys, *order], length="count(*)"))
+
+        lengths = summarize(census, keys, length="sum(length)")
+        n_rows, longest = lengths.selectExpr("coalesce(sum(length), 0)", "coalesce(max(length), 0)").first()
+        if longest <= max(min_rows, n_rows / n_tasks):
+            return cls.short(rows, keys, order, at_most=longest)
+        span_rows = max(min_rows, n_rows // (n_tasks * _SPANS_PER_TASK), n_rows // _MAX_BLOCKS)
+        n_blocks = min(_BLOCKS_PER_SPAN * math.ceil(n_rows / span_rows), _MAX_BLOCKS)
+        share = min(1.0, n_blocks * _CANDIDATES_PER_BLOCK * one_in / n_rows)
+        candidates = census.where(f"{order[0]} IS NOT NULL").sample(share, seed=0)
+        listed = candidates.selectExpr(f"to_json(sort_array(collect_list({_place(rows, [*keys, *order])})))")
+        places = json.loads(listed.first()[0])
+        stride = max(1, math.ceil(len(places) / n_blocks))
+        return cls(rows, tuple(keys), tuple(order), longest, span_rows, tuple(places[stride::stride]))
 
     @classmethod
     def short(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int) -> Series:
-        """Describe series whose length is bounded by construction, without reading them."""
-        return cls(rows, tuple(keys), tuple(order), at_most, at_most, at_most)
+        """Describe series that are known to be short enough, without reading them."""
+        return cls(rows, tuple(keys), tuple(order), longest=at_most, span_rows=at_most)
 
     @property
     def is_cut(self) -> bool:
@@ -120,6 +136,10 @@ class Series:
         """The window of the current row and the ``n_rows - 1`` before it."""
         return self._over(f"ROWS {n_rows - 1} PRECEDING")
 
+    def within(self, lowest: int, highest: int) -> str:
+        """The window of the rows whose single order value is this far from the current row's."""
+        return self._over(f"RANGE BETWEEN {lowest} FOLLOWING AND {highest} FOLLOWING")
+
     @property
     def position(self) -> str:
         """A row's place in its whole series, from 0."""
@@ -143,7 +163,7 @@ class Series:
             nothing_before = {_BEFORE + column: "NULL" for column in totals}
             return derive(self.rows, **{SPAN: "0L", _OWNED: "true"}, **nothing_before)
 
-        blocked = self._with_blocks(min(_BLOCKS_PER_SPAN * math.ceil(self.n_rows / span_rows), _MAX_BLOCKS))
+        blocked = self._with_blocks()
         routes = self._routes(blocked, totals, span_rows, look_back, look_ahead)
         # Only series that contain a cut point have routes: a few rows for each of _MAX_BLOCKS.
         routed = blocked.join(F.broadcast(routes), [*self.keys, _BLOCK], "left")
@@ -162,23 +182,14 @@ class Series:
     def _over(self, frame: str, restart_with: str | None = None) -> str:
         return over([*self.keys, SPAN, *([restart_with] if restart_with else [])], self.order, frame)
 
-    def _with_blocks(self, n_blocks: int) -> DataFrame:
-        """Number each row's block, by a binary search over the cut points with one step per column."""
-        types = dict(self.rows.dtypes)
-        parts = [f"unix_micros({name})" if types[name] == "timestamp" else name for name in (*self.keys, *self.order)]
-        rows = derive(self.rows, _place=f"struct({', '.join(parts)})", **{_BLOCK: "0"})
-
-        share = min(1.0, n_blocks * _SAMPLED_ROWS_PER_BLOCK / self.n_rows)
-        sample = rows.select("_place").sample(share, seed=0)
-        places = json.loads(sample.selectExpr("to_json(sort_array(collect_list(_place)))").first()[0])
-        stride = max(1, math.ceil(len(places) / n_blocks))
-        cuts = places[stride::stride]
-
-        cuts_type = ArrayType(rows.schema["_place"].dataType)
-        for depth in reversed(range(len(cuts).bit_length())):
-            middles = F.from_json(F.lit(json.dumps(cuts[2**depth - 1 :: 2 ** (depth + 1)])), cuts_type)
-            upper_half = F.when(F.get(middles, F.col(_BLOCK)) <= F.col("_place"), 1).otherwise(0)
-            rows = rows.withColumn(_BLOCK, 2 * F.col(_BLOCK) + upper_half)
+    def _with_blocks(self) -> DataFrame:
+        """Number each row's block by a binary search over the cut points, one projection per step."""
+        rows = derive(self.rows, _place=_place(self.rows, [*self.keys, *self.order]), **{_BLOCK: "0"})
+        cuts_type = ArrayType(rows.schema["_place"].dataType).simpleString()
+        for depth in reversed(range(len(self.cuts).bit_length())):
+            middles = json.dumps(self.cuts[2**depth - 1 :: 2 ** (depth + 1)])
+            middle = f"get(from_json({quoted(middles)}, '{cuts_type}'), {_BLOCK})"
+            rows = derive(rows, **{_BLOCK: f"shiftleft({_BLOCK}, 1) | IF({middle} <= _place, 1, 0)"})
         return rows.drop("_place")
 
     def _routes(
@@ -215,6 +226,12 @@ class Series:
         )
 
 
+def _place(rows: DataFrame, columns: Sequence[str]) -> str:
+    """One value that sorts like the columns and survives JSON unchanged."""
+    types = dict(rows.dtypes)
+    return f"struct({', '.join(f'unix_micros({name})' if types[name] == 'timestamp' else name for name in columns)})"
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``: each row's place in its series, from 0 and without gaps."""
     series = Series.measure(rows, keys, order)

@@ -236,16 +236,18 @@ def _pieces(series: Series, cut: DataFrame, measures: Iterable[str]) -> DataFram
 
 
 def _bars(series: Series, cut: DataFrame, measures: Iterable[str], previous: DataFrame | None = None) -> DataFrame:
+    """One row per bar. Most pieces are whole bars already; only those at an edge are merged."""
     pieces = _pieces(series, cut, measures)
-    if series.is_cut:
-        pieces = materialize(pieces)
+    if previous is None and not series.is_cut:
+        return _place(series, pieces, pieces)
+    pieces = materialize(pieces)
     pieces = _place(series, pieces, pieces)
     if previous is not None:
         pieces = _continue_from(previous, series.keys, pieces)
-    elif not series.is_cut:
-        return pieces
-    merged = {name: _MEASURES[name][1] for name in measures}
-    return summarize(pieces, [*series.keys, "bar_seq"], closed="bool_or(closed)", **merged)
+    is_whole = "closed AND piece > coalesce(false_cuts, 0)"
+    merges = {name: _MEASURES[name][1] for name in measures}
+    merged = summarize(pieces.where(f"NOT ({is_whole})"), [*series.keys, "bar_seq"], closed="bool_or(closed)", **merges)
+    return pieces.where(is_whole).selectExpr(*merged.columns).union(merged)
 
 
 def _place(series: Series, rows: DataFrame, pieces: DataFrame) -> DataFrame:

@@ -2,35 +2,19 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.dataframes import materialize, spread
+from tickloom.dataframes import spread
 from tickloom.jobs.history import backfill
-from tickloom.operators.online_lists import last_entries
-from tickloom.operators.stored_bars import (
-    candles,
-    classify_changes,
-    in_time_order,
-    of_products,
-    recent_bars,
-    with_epoch_millis,
-)
+from tickloom.jobs.stores import merge_bars, rebuild_online_store
+from tickloom.operators.stored_bars import candles, in_time_order, of_products, recent_bars, with_epoch_millis
 from tickloom.plans.inputs import BARS_TABLE, read_bar_rules, read_bars_view
-from tickloom.schemas import BAR_KEY, STORED_BAR
 from tickloom.session import new_workspace
 from tickloom.sources.catalog import Catalog
-from tickloom.sources.messages import (
-    bar_message_faults,
-    decode_bars,
-    decode_lists,
-    encode_lists,
-    from_bar_archive,
-    usable_bars,
-)
+from tickloom.sources.messages import bar_message_faults, decode_bars, decode_lists, from_bar_archive, usable_bars
 from tickloom.sources.tables import read_table, stream_table, write_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.consumer import Consumer
@@ -95,9 +79,7 @@ def offline_upsert_changes(spark: SparkSession, data_dir: str, workspace: str |
     """Merge the bar messages into a copy of the stored bars, and report what each key underwent."""
     offline = Catalog(spark, f"{workspace or new_workspace(spark)}/store").offline_table(BARS_TABLE)
     offline.seed(read_table(spark, data_dir, "stored_bars"))
-    changes = materialize(classify_changes(usable_bars(_decoded_messages(spark, data_dir)), offline.read()))
-    offline.upsert(changes.where("action != 'unchanged'").selectExpr(*STORED_BAR), uuid.uuid4().hex)
-    return changes.selectExpr(*BAR_KEY, "n_messages", "winning_seq", "action")
+    return merge_bars(usable_bars(_decoded_messages(spark, data_dir)), offline)
 
 
 def offline_store_read(
@@ -119,7 +101,7 @@ def online_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def online_store_rebuild(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Write an online store from each product's last stored bars, and return its entries."""
     online = Catalog(spark, f"{workspace or new_workspace(spark)}/store").online_table(BARS_TABLE)
-    online.upsert(encode_lists(last_entries(read_table(spark, data_dir, "stored_bars"))), uuid.uuid4().hex)
+    rebuild_online_store(read_table(spark, data_dir, "stored_bars"), online)
     return decode_lists(online.read())
 
 

@@ -9,7 +9,7 @@ has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,7 +45,7 @@ class AppendTable:
         """Whether the batch with this label has been written."""
         return label in self.labels()
 
-    def append(self, rows: DataFrame, label: str, before_publishing: Callable[[str], None] | None = None) -> None:
+    def append(self, rows: DataFrame, label: str) -> None:
         """Add a batch unless one with this label is there already."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A batch label may hold only letters, digits and '_.-', not {label!r}.")
@@ -55,8 +55,6 @@ class AppendTable:
         number = int(batches[-1].removeprefix("batch=").partition("-")[0]) + 1 if batches else 0
         draft = self.folder.draft_name()
         rows.selectExpr(*casts(self.columns)).write.parquet(f"{self.folder.path}/{draft}")
-        if before_publishing:
-            before_publishing(draft)
         self.folder.publish(draft, f"batch={number:010d}-{label}")
 
     def read(self, other_than: str | None = None) -> DataFrame:

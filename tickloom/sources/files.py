@@ -21,9 +21,9 @@ class Folder:
     def _entry(self, name: str) -> Any:
         return self._as_path(f"{self.path}/{name}")
 
-    def names(self, subfolder: str = "") -> list[str]:
+    def names(self) -> list[str]:
         """List the visible entries in text order, with a fixed number of calls into the JVM."""
-        folder = self._entry(subfolder)
+        folder = self._as_path(self.path)
         if not self._files.exists(folder):
             return []
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(folder))
@@ -45,14 +45,6 @@ class Folder:
         if not self._files.rename(self._entry(draft), target):
             raise OSError(f"Could not publish {self.path}/{name}.")
 
-    def modified_at(self, name: str) -> int:
-        """The modification time of an entry in epoch milliseconds."""
-        return self._files.getFileStatus(self._entry(name)).getModificationTime()
-
-    def set_modified_at(self, name: str, millis: int) -> None:
-        """Set the modification time of an entry."""
-        self._files.setTimes(self._entry(name), millis, -1)
-
     def read_record(self, name: str) -> dict[str, Any] | None:
         """Read a small JSON record, or return None if there is none."""
         entry = self._entry(name)

@@ -7,18 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tickloom.dataframes import derive, summarize
-from tickloom.functions.json_values import json_object, json_text, record_shape, typed_fields, with_document
+from tickloom.functions.json_values import finite, json_object, json_text, record_shape, typed_fields, with_document
+from tickloom.functions.times import parse_iso
 from tickloom.schemas import BAR, MESSAGE_ORDER, STORED_BAR, Columns
 
 # A trade message. Its product_id is the exchange's own spelling, which is also the message key.
-TRADE_MESSAGE: Columns = {
-    "product_id": "string",
-    "side": "string",
-    "price": "double",
-    "volume": "double",
-    "timestamp": "timestamp",
-    "exchange": "string",
-}
+TRADE_MESSAGE = "product_id string, side string, price double, volume double, timestamp string, exchange string"
+
 BAR_MESSAGE_FAULT: Columns = {"seq": "bigint", "pos": "bigint", "key": "string", "reason": "string", "value": "string"}
 
 _BAR_FAULT = """CASE
@@ -48,19 +43,22 @@ def encode_trades(trades: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def decode_trades(messages: DataFrame) -> DataFrame:
-    """Read trade messages. A message's ``seq`` becomes ``trade_seq``; what cannot be read is null."""
-    fields = typed_fields("document", TRADE_MESSAGE)
-    return with_document(messages, "value", record_shape(TRADE_MESSAGE)).selectExpr(
+    """Read trade messages. A message's ``seq`` becomes ``trade_seq``; what cannot be read is null.
+
+    They were validated on the way in and are by far the most numerous, so they take the fast parser.
+    """
+    parsed = messages.selectExpr("seq", "pos", "key", f"inline(array(from_json(value, '{TRADE_MESSAGE}')))")
+    return parsed.selectExpr(
         "seq AS trade_seq",
         "pos",
         "key AS message_key",
-        "document.timestamp AS timestamp_text",
-        f"{fields['product_id']} AS symbol",
-        f"{fields['side']} AS side",
-        f"{fields['price']} AS price",
-        f"{fields['volume']} AS volume",
-        f"{fields['timestamp']} AS ts",
-        f"{fields['exchange']} AS exchange",
+        "timestamp AS timestamp_text",
+        "product_id AS symbol",
+        "side",
+        f"{finite('price')} AS price",
+        f"{finite('volume')} AS volume",
+        f"{parse_iso('timestamp')} AS ts",
+        "exchange",
     )
 
 

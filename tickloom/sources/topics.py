@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,27 +26,29 @@ class Topic(Protocol):
         """All messages from the first on, as a stream."""
 
 
-def open_topic(spark: SparkSession, address: str, batch_limit: int | None = None) -> Topic:
-    """Open ``kafka://<brokers>/<topic>`` or a folder.
-
-    ``batch_limit`` bounds a micro-batch: in messages for Kafka, in files for a folder.
-    """
+def open_topic(spark: SparkSession, address: str, messages_per_batch: int | None = None) -> Topic:
+    """Open ``kafka://<brokers>/<topic>`` or a folder. Only Kafka can limit the size of micro-batches."""
     if address.startswith(KAFKA_SCHEME):
         brokers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
-        return KafkaTopic(spark, brokers, name, batch_limit)
-    return FolderTopic(spark, address, batch_limit)
+        return KafkaTopic(spark, brokers, name, messages_per_batch)
+    if messages_per_batch is not None:
+        raise ValueError("A folder topic is read in the batches that its producer has published.")
+    return FolderTopic(spark, address)
 
 
 class FolderTopic:
-    """A topic in Parquet files. Publishing the same label twice delivers its messages once."""
+    """A topic in Parquet files. Publishing the same label twice delivers its messages once.
+
+    A micro-batch always takes whole published batches. So messages stay in order without being
+    sorted, or gathered by key, when they are written.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = AppendTable(spark, path, MESSAGE)
-        self._files_per_batch = files_per_batch
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        """Append messages in files of consecutive ranges, so that a hot key spreads over all."""
-        self._table.append(messages.orderBy(*MESSAGE_ORDER), label, self._date_files_in_order)
+        """Append messages."""
+        self._table.append(messages, label)
 
     def read(self) -> DataFrame:
         """All messages so far."""
@@ -55,15 +56,7 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """All messages from the first on, as a stream."""
-        return stream_files(self._table.spark, f"{self._table.folder.path}/batch=*", MESSAGE, self._files_per_batch)
-
-    def _date_files_in_order(self, draft: str) -> None:
-        """Spark's file stream takes the oldest files first, so age must follow message order."""
-        folder = self._table.folder
-        earlier = [f"{batch}/{name}" for batch in self._table.batches()[-1:] for name in folder.names(batch)]
-        first = max(time.time_ns() // 1_000_000, folder.modified_at(earlier[-1]) + 1 if earlier else 0)
-        for millis, name in enumerate(folder.names(draft), first):
-            folder.set_modified_at(f"{draft}/{name}", millis)
+        return stream_files(self._table.spark, f"{self._table.folder.path}/batch=*", MESSAGE)
 
 
 class KafkaTopic:
