@@ -10,7 +10,7 @@ import pytest
 from tests import by_hand, made_up
 from tests.made_up import at, bar
 from tests.support import assert_rows, frame, rows_of
-from tickloom.models.baselines import multistep_forecasts
+from tickloom.models.baselines import BASELINES, multistep_forecasts
 from tickloom.operators import target_profile
 from tickloom.operators.feature_config import STANDARD_FEATURES
 from tickloom.operators.labels import Periods
@@ -47,7 +47,8 @@ def test_features_start_anew_in_the_test_split(spark, tables, workspace):
 
 def test_both_period_bounds_are_included_and_unpriced_bars_do_not_move_them(spark, tables):
     ends = [-0.000001, 0, 80 * DAY - 0.000001, 80 * DAY, 90 * DAY]
-    tables.add(stored_bars=[*(bar(i, end_time=at(end)) for i, end in enumerate(ends)), bar(9, 0, end_time=at(99 * DAY))])
+    unpriced = bar(9, 0, end_time=at(99 * DAY))
+    tables.add(stored_bars=[*(bar(i, end_time=at(end)) for i, end in enumerate(ends)), unpriced])
     counts = rows_of(datasets.temporal_split_counts(spark, tables.dir).orderBy("split"))
     assert [list(row.values())[2:] for row in counts] == [
         [at(80 * DAY), at(ends[3]), at(ends[4]), 2, 1, 1],
@@ -75,7 +76,8 @@ def test_targets_on_a_threshold_do_not_count_and_open_their_bin(spark):
 
 
 def test_target_quantiles_are_close_in_rank(spark, sample):
-    groups = by_hand.grouped(rows_of(datasets.labelled_bars(spark, sample.dir)), "split", "product_id", order=["target"])
+    labelled = rows_of(datasets.labelled_bars(spark, sample.dir))
+    groups = by_hand.grouped(labelled, "split", "product_id", order=["target"])
     result = rows_of(datasets.target_quantiles(spark, sample.dir))
     assert len(result) == len(groups)
     for row in result:
@@ -118,4 +120,4 @@ def test_forecasts_are_fed_back_into_their_window(spark, either_layout):
 
 def test_flat_prices_without_train_rows_have_no_relative_error(spark, tables):
     metrics = training.baseline_metrics(spark, tables.add(stored_bars=[bar(number) for number in range(5)]).dir)
-    assert sorted(map(list, metrics.collect())) == [["moving_average", "test", 4, 0, None], ["train_mean", "test", 4, 0, None]]
+    assert sorted(map(list, metrics.collect())) == [[model, "test", 4, 0, None] for model in BASELINES]

@@ -79,7 +79,8 @@ def test_a_registered_configuration_decides_the_features(spark, tables, either_l
 def test_moments_over_short_and_long_windows(spark, window):
     config = FeatureConfig.of({"skewness": {"window": window}, "kurtosis": {"window": window}})
     bars = BARS + [bar(number, 2.0**number, product_id="DOUBLING") for number in range(50)]
-    assert_rows(with_features(frame(spark, bars, STORED_BAR), config), by_hand.featured(bars, config.to_json()), BAR_KEY)
+    result = with_features(frame(spark, bars, STORED_BAR), config)
+    assert_rows(result, by_hand.featured(bars, config.to_json()), BAR_KEY)
 
 
 def test_no_registered_model_gives_no_features(spark, tables):

@@ -100,7 +100,8 @@ def test_any_trade_survives_the_topic_unchanged(spark, tables, workspace):
 def test_only_exact_spellings_get_a_connection_of_their_own(spark, tables):
     symbols = ["BTC/USD", "BTC/USD", "E.T-H\\USD", "btc/usd", "BTC USD", "BTC‐USD", None]
     tables.add(trades=[trade(number, symbol=symbol) for number, symbol in enumerate(symbols)])
-    loads = {row["connection_name"]: row["connection_trades"] for row in rows_of(ingest.connection_tiers(spark, tables.dir))}
+    tiers = rows_of(ingest.connection_tiers(spark, tables.dir))
+    loads = {row["connection_name"]: row["connection_trades"] for row in tiers}
     assert loads == {"BTC/USD": 2, "E.T-H\\USD": 1, "shared": 3}
 
 

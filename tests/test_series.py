@@ -48,10 +48,11 @@ def test_windows_reach_across_span_edges(spark, cut_series, look_back, look_ahea
     )
     expected = []
     for members in grouped(rows_of(rows), "name", order=["moment", "id"]).values():
-        ids = [row["id"] for row in members]
-        for i, (row, total) in enumerate(zip(members, accumulate(row["amount"] or 0 for row in members))):
-            neighbours = {"before": dict(enumerate(ids)).get(i - look_back), "after": [*ids, *[None] * 9][i + look_ahead]}
-            expected.append(row | neighbours | {"position": i, "total": total, "highest": max(ids[: i + 1])})
+        ids = dict(enumerate(row["id"] for row in members))
+        totals, highest = accumulate(row["amount"] or 0 for row in members), accumulate(ids.values(), max)
+        for i, row in enumerate(members):
+            neighbours = {"before": ids.get(i - look_back), "after": ids.get(i + look_ahead)}
+            expected.append(row | neighbours | {"position": i, "total": next(totals), "highest": next(highest)})
     assert_rows(series.own_rows(result), expected, ["id"])
 
 

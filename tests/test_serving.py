@@ -27,7 +27,8 @@ VERSIONS = [
 
 
 def request(request_id: int, product_id: str | None, horizon: int | None = 1, second: float = 0) -> dict:
-    return {"request_id": request_id, "product_id": product_id, "prediction_horizon": horizon, "requested_at": at(second)}
+    asked = {"product_id": product_id, "prediction_horizon": horizon}
+    return {"request_id": request_id, "requested_at": at(second), **asked}
 
 
 def replayed_by_hand(requests: list[dict], bars: list[dict], version: dict) -> list[dict]:
@@ -63,7 +64,8 @@ def test_requests_are_answered_or_refused_for_the_first_reason(spark, tables, wo
     tables.add(predict_requests=requests, online_bars=lists, symbol_map=SYMBOL_MAP, model_versions=VERSIONS)
 
     forecast = by_hand.forecast(hot, SERVED)
-    expected = [asked | {"outcome": why} | (forecast if why == "ok" else dict.fromkeys(forecast)) for why, asked in outcomes]
+    refusal = dict.fromkeys(forecast)
+    expected = [asked | {"outcome": why} | (forecast if why == "ok" else refusal) for why, asked in outcomes]
     assert_rows(serving.answer_predict_requests(spark, tables.dir, workspace), expected, ["request_id"])
     assert None not in column(spark.read.parquet(f"{workspace}/answers"), "processed_at")
     latest = [forecast | {"product_id": "HOT-USD", "model_version": "2.9.0"}]
@@ -122,7 +124,8 @@ def test_any_number_of_versions_is_backtested(spark, tables):
         pairs = [(row, later) for row, later in zip(series, series[1:]) if None not in row.values()]
         targets = [100 * (later["close"] / row["close"] - 1) for row, later in pairs]
         for minor, version in enumerate(versions):
-            mae = statistics.fmean(abs(y - 0.25 - minor / 10 * row["pct_change"]) for y, (row, _) in zip(targets, pairs))
+            forecasts = [0.25 + minor / 10 * row["pct_change"] for row, _ in pairs]
+            mae = statistics.fmean(abs(target - forecast) for target, forecast in zip(targets, forecasts))
             mape = 100 * mae / statistics.fmean(map(abs, targets))
             expected.append(version | {"product_id": product, "n_rows": len(pairs), "mae": mae, "mape": mape})
     tables.add(stored_bars=BARS, model_versions=[*versions, SERVED])

@@ -15,6 +15,7 @@ from tickloom.schemas import STORED_BAR
 from tickloom.session import shared_folder
 from tickloom.sources.batch_tables import AppendTable, KeyedTable
 from tickloom.sources.catalog import Catalog, CatalogError, Versioned
+from tickloom.sources.files import Folder
 from tickloom.sources.tables import table_path
 from tickloom.sources.topics import KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from tickloom.streaming.consumer import Consumer
@@ -41,7 +42,8 @@ def test_a_label_is_appended_once(spark, tmp_path):
     assert table.read().columns == list(COLUMNS) and table.read().isEmpty() and table.newest() is None
     for label, amount in [("z", 1), ("a-1", 2), ("z", 3)]:
         table.append(amounts(spark, x=amount), label)
-    assert (table.labels(), column(table.read(), "amount"), as_dict(table.newest())) == (["z", "a-1"], [1, 2], {"x": 2})
+    assert table.batches() == [(0, "z"), (1, "a-1")]
+    assert (column(table.read(), "amount"), as_dict(table.newest())) == ([1, 2], {"x": 2})
     with pytest.raises(ValueError, match="label"):
         table.append(amounts(spark), "../elsewhere")
 
@@ -71,6 +73,20 @@ def test_upserts_replace_whole_rows_and_compaction_changes_nothing(spark, worksp
     assert not any(folder in file for folder in table.superseded() for file in table.read().inputFiles())
 
 
+def test_an_upsert_made_during_a_compaction_is_not_lost(spark, workspace, monkeypatch):
+    table, publish = KeyedTable(spark, workspace, COLUMNS, ["name"]), Folder.publish
+    table.upsert(amounts(spark, x=1, y=1), "before")
+
+    def overtaken(folder: Folder, draft: str, name: str) -> None:
+        monkeypatch.undo()
+        table.upsert(amounts(spark, x=2), "during")
+        publish(folder, draft, name)
+
+    monkeypatch.setattr(Folder, "publish", overtaken)
+    table.compact()
+    assert as_dict(table.read()) == {"x": 2, "y": 1}
+
+
 def test_a_folder_topic_is_consumed_in_whole_batches(spark, workspace):
     topic, consumer, received = open_topic(spark, f"{workspace}/topic"), Consumer(spark, f"{workspace}/progress"), []
     for batches in ([], [(0, 30), (30, 40)], [(30, 40), (40, 90)]):
@@ -87,7 +103,11 @@ def test_kafka_records_carry_messages_in_order(spark):
     assert isinstance(topic, KafkaTopic)
     assert topic.read_options.items() >= {"subscribe": "bars", "maxOffsetsPerTrigger": "500"}.items()
     records = to_kafka_records(messages(spark, 0, 20).repartition(4)).selectExpr(
-        "binary(key) AS key", "binary(value) AS value", "headers", "monotonically_increasing_id() AS offset", "0 AS partition"
+        "binary(key) AS key",
+        "binary(value) AS value",
+        "headers",
+        "monotonically_increasing_id() AS offset",
+        "0 AS partition",
     )
     received = from_kafka_records(records)
     assert column(received, "value", "seq") == [str(seq) for seq in range(20)]

@@ -62,7 +62,8 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 @commands.add(DATA, OUTPUT)
 def build_bars(spark: SparkSession, options: Namespace) -> None:
     """Build all the bars that the settings ask for from the trade table."""
-    write_configured_bars(read_table(spark, options.data, "trades"), read_bar_rules(spark, options.data), options.output)
+    trades, rules = read_table(spark, options.data, "trades"), read_bar_rules(spark, options.data)
+    write_configured_bars(trades, rules, options.output)
 
 
 @commands.add(DATA, OUTPUT)

@@ -9,21 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.cli.model_commands import SERVED_MODEL, read_served_model
 from tickloom.cli.options import DATA, OUTPUT, STORE, TABLE, Commands, option
-from tickloom.operators.monitoring import FEED_HOUR, FEED_HOUR_KEY
 from tickloom.operators.running_indicators import RunningIndicators
-from tickloom.operators.time_bars import RAW_TIME_BAR, WINDOW_KEY
 from tickloom.plans.inputs import read_bar_rules
 from tickloom.schemas import EXCHANGES
-from tickloom.sources.batch_tables import AppendTable, KeyedTable
+from tickloom.sources.batch_tables import AppendTable
 from tickloom.sources.catalog import Catalog
 from tickloom.sources.messages import decode_trades, from_bar_archive
 from tickloom.sources.tables import stream_table
 from tickloom.sources.topics import open_topic
-from tickloom.streaming.bars import ReorderedTickBars, start_tick_bars, start_time_bars, start_volume_bars
+from tickloom.streaming.bars import (
+    ReorderedTickBars,
+    start_tick_bars,
+    start_time_bars,
+    start_volume_bars,
+    time_bar_table,
+)
 from tickloom.streaming.consumer import Consumer
-from tickloom.streaming.feeds import start_feed_health, start_trade_ingest
+from tickloom.streaming.feeds import feed_health_table, start_feed_health, start_trade_ingest
 from tickloom.streaming.live import start_live_path
-from tickloom.streaming.signals import BAR_FORECAST, indicator_columns, start_indicators, start_scoring
+from tickloom.streaming.signals import BAR_FORECAST, indicator_table, start_indicators, start_scoring
 from tickloom.streaming.stores import start_offline_load, start_online_load
 
 commands = Commands()
@@ -104,7 +108,7 @@ def stream_volume_bars(spark: SparkSession, options: Namespace) -> None:
 def stream_time_bars(spark: SparkSession, options: Namespace) -> None:
     """Keep a table of clock-time bars up to date."""
     trades, rules = _trades(spark, options), read_bar_rules(spark, options.data)
-    table = KeyedTable(spark, options.output, RAW_TIME_BAR, WINDOW_KEY)
+    table = time_bar_table(spark, options.output)
     start_time_bars(trades, rules, table, _consumer(spark, options)).awaitTermination()
 
 
@@ -141,14 +145,14 @@ def stream_forecasts(spark: SparkSession, options: Namespace) -> None:
 def stream_indicators(spark: SparkSession, options: Namespace) -> None:
     """Append the history-dependent indicators of each new bar to a table."""
     indicators = RunningIndicators()
-    rows = AppendTable(spark, options.output, indicator_columns(indicators))
+    rows = indicator_table(spark, options.output, indicators)
     start_indicators(_bar_messages(spark, options), indicators, rows, _consumer(spark, options)).awaitTermination()
 
 
 @commands.add(*STREAM, OUTPUT)
 def stream_feed_health(spark: SparkSession, options: Namespace) -> None:
     """Keep hourly figures on the live feeds."""
-    hours = KeyedTable(spark, options.output, FEED_HOUR, FEED_HOUR_KEY)
+    hours = feed_health_table(spark, options.output)
     start_feed_health(_frames(spark, options), hours, _consumer(spark, options)).awaitTermination()
 
 

@@ -115,5 +115,5 @@ def write_bars_and_features(
 
 
 def _last_covered(table: AppendTable) -> int | None:
-    labels = table.labels()
-    return int(labels[-1].removeprefix(_RUN_PREFIX)) if labels else None
+    batches = table.batches()
+    return int(batches[-1].label.removeprefix(_RUN_PREFIX)) if batches else None

@@ -82,14 +82,14 @@ def backfill(fetches: DataFrame, rules: BarRules, offline: KeyedTable, workspace
 
 
 def downloaded_pages(fetches: DataFrame) -> DataFrame:
-    """The pages of a download, without overlap, for jobs that keep no cache."""
-    return drop_overlap(materialize(choose_pages(parse_answers(spread(fetches, "fetch_id")))))
+    """The pages of a download, for jobs that keep no cache."""
+    return materialize(choose_pages(parse_answers(spread(fetches, "fetch_id"))))
 
 
 def archived_trades(frames: DataFrame, fetches: DataFrame, symbol_map: DataFrame) -> DataFrame:
     """The trades of archived live frames and of history pages, with their product if it is known."""
     live = derive(good_trades(offered_trades(spread(frames, "frame_id"))), source="'live'", source_id="frame_id")
-    history = derive(page_trades(downloaded_pages(fetches)), source="'history'", source_id="fetch_id")
+    history = derive(page_trades(drop_overlap(downloaded_pages(fetches))), source="'history'", source_id="fetch_id")
     return (
         union_all([live, history])
         .join(symbol_map, "symbol", "left")

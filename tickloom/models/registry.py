@@ -14,7 +14,7 @@ from tickloom.dataframes import derive, one_row, summarize
 from tickloom.models.challengers import FittedModel
 from tickloom.operators.feature_config import FeatureConfig
 from tickloom.schemas import MODEL_VERSION, Columns
-from tickloom.sources.batch_tables import KeyedTable
+from tickloom.sources.batch_tables import COMPACT_OFTEN, KeyedTable
 
 STANDARD_MODEL_NAME = "next_bar_return"
 DEVELOPMENT = "development"
@@ -112,7 +112,7 @@ class Registry:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._table = KeyedTable(spark, path, REGISTERED_VERSION, ["model_name", "version"], compact_every=32)
+        self._table = KeyedTable(spark, path, REGISTERED_VERSION, ["model_name", "version"], COMPACT_OFTEN)
 
     def versions(self) -> DataFrame:
         """All versions of all models."""

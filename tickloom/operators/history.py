@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tickloom.dataframes import derive, first_per_key, materialize, summarize
+from tickloom.dataframes import as_lookup, derive, first_per_key, materialize, summarize
 from tickloom.functions.times import MICROS_PER_DAY, epoch_micros, instant
 from tickloom.operators.series import Series, interleave
 from tickloom.schemas import KRAKEN, Columns
@@ -61,7 +61,7 @@ def page_trades(pages: DataFrame) -> DataFrame:
 
 
 def trades_in_range(pages: DataFrame, run_day: date, days: int) -> DataFrame:
-    """The trades of the ``days`` before ``run_day``, from pages without overlap.
+    """The trades of the ``days`` before ``run_day``.
 
     A download ends with the first page that reaches the run day. That page is kept whole, and its
     trades from the run day on are flagged as ``overshoot``.
@@ -69,9 +69,9 @@ def trades_in_range(pages: DataFrame, run_day: date, days: int) -> DataFrame:
     end = instant(epoch_micros(run_day))
     start = instant(epoch_micros(run_day) - days * MICROS_PER_DAY)
     reaching = pages.where(f"try_element_at(trades, -1).ts >= {end}")
-    final_pages = summarize(reaching, ["pair"], final_since_ns="min(since_ns)")
+    final_pages = as_lookup(summarize(reaching, ["pair"], final_since_ns="min(since_ns)"))
     downloaded = pages.join(final_pages, "pair", "left").where("(since_ns > final_since_ns) IS NOT TRUE")
-    return derive(page_trades(downloaded).where(f"ts >= {start}"), overshoot=f"ts >= {end}")
+    return derive(page_trades(drop_overlap(downloaded)).where(f"ts >= {start}"), overshoot=f"ts >= {end}")
 
 
 def resume_cursors(answers: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tickloom.dataframes import derive, summarize
+from tickloom.dataframes import as_lookup, derive, summarize
 from tickloom.functions.times import micros_between
 from tickloom.operators.series import Series
 from tickloom.schemas import ARRIVAL_ORDER
@@ -37,5 +37,5 @@ def triage_trades(trades: DataFrame, tolerance: timedelta) -> DataFrame:
         WHEN {micros_between("ts", "newest")} >= {micros} THEN '{READY}'
         ELSE '{WAITING}'
     END"""
-    newest = summarize(trades, ["symbol"], newest="max(ts)")
+    newest = as_lookup(summarize(trades, ["symbol"], newest="max(ts)"))
     return derive(arrived.join(newest, "symbol"), status=status).drop("newest_so_far", "newest")

@@ -13,7 +13,7 @@ from tickloom.operators.series import over
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 # Targets are compared with thresholds at 8 decimals, so that float noise cannot tip one over.
-_EXACT_TARGET = "CAST(target AS decimal(26, 8))"
+_EXACT_TARGET = "CAST(target AS decimal(32, 8))"
 
 # Pooling targets into cells this narrow, and ignoring the kernel beyond this many bandwidths,
 # changes no density value by more than 1% of the curve's peak.

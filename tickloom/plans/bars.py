@@ -17,13 +17,12 @@ from tickloom.operators.tick_bars import (
     fold_tick_bars,
     sweep_thresholds,
 )
-from tickloom.operators.time_bars import RAW_TIME_BAR, TIME_BAR, WINDOW_KEY, fold_time_bars
+from tickloom.operators.time_bars import TIME_BAR, fold_time_bars
 from tickloom.operators.trades import TICK_IMBALANCE, TIME, VOLUME
 from tickloom.operators.volume_bars import VOLUME_BAR, fold_volume_bars, full_bars
 from tickloom.plans.inputs import read_bar_rules, read_usable_trades
 from tickloom.schemas import BAR_OHLCV, BAR_ORDER_FLOW
 from tickloom.session import new_workspace
-from tickloom.sources.batch_tables import KeyedTable
 from tickloom.sources.tables import read_table, stream_table, write_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.bars import (
@@ -34,6 +33,7 @@ from tickloom.streaming.bars import (
     start_tick_bars,
     start_time_bars,
     start_volume_bars,
+    time_bar_table,
 )
 from tickloom.streaming.consumer import Consumer
 
@@ -130,7 +130,7 @@ def volume_bars_stream(spark: SparkSession, data_dir: str, workspace: str | None
 def time_bars_stream(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Stream the trades into a table of clock-time bars that late trades correct, and return it."""
     workspace = workspace or new_workspace(spark)
-    table = KeyedTable(spark, f"{workspace}/time_bars", RAW_TIME_BAR, WINDOW_KEY)
+    table = time_bar_table(spark, f"{workspace}/time_bars")
     trades, rules = stream_table(spark, data_dir, "trades"), read_bar_rules(spark, data_dir)
     start_time_bars(trades, rules, table, Consumer(spark, f"{workspace}/progress")).awaitTermination()
     return table.read().selectExpr(*TIME_BAR)

@@ -16,11 +16,10 @@ from tickloom.operators.running_indicators import RunningIndicators
 from tickloom.plans.inputs import read_bar_rules
 from tickloom.schemas import BAR_KEY
 from tickloom.session import new_workspace
-from tickloom.sources.batch_tables import AppendTable
 from tickloom.sources.messages import decode_lists, from_bar_archive
 from tickloom.sources.tables import read_table, stream_table, write_table
 from tickloom.streaming.consumer import Consumer
-from tickloom.streaming.signals import indicator_columns, start_indicators
+from tickloom.streaming.signals import indicator_table, start_indicators
 
 
 def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +102,7 @@ def indicator_stream(spark: SparkSession, data_dir: str, workspace: str | None =
     """Stream the bar topic into a table of history-dependent indicators, in arrival order."""
     workspace = workspace or new_workspace(spark)
     indicators = RunningIndicators()
-    rows = AppendTable(spark, f"{workspace}/indicators", indicator_columns(indicators))
+    rows = indicator_table(spark, f"{workspace}/indicators", indicators)
     messages = from_bar_archive(stream_table(spark, data_dir, "bar_messages"))
     start_indicators(messages, indicators, rows, Consumer(spark, f"{workspace}/progress")).awaitTermination()
     return rows.read()

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.dataframes import spread
 from tickloom.operators.monitoring import (
-    FEED_HOUR,
-    FEED_HOUR_KEY,
     STANDARD_FLUSH_POLICIES,
     FlushPolicy,
     buffered_writes,
@@ -17,10 +15,9 @@ from tickloom.operators.monitoring import (
     read_totals,
 )
 from tickloom.session import new_workspace
-from tickloom.sources.batch_tables import KeyedTable
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming.consumer import Consumer
-from tickloom.streaming.feeds import start_feed_health
+from tickloom.streaming.feeds import feed_health_table, start_feed_health
 
 
 def ingest_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +34,7 @@ def fetch_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_health_stream(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Stream the live frames into a table of hourly figures per exchange, and return it."""
     workspace = workspace or new_workspace(spark)
-    hours = KeyedTable(spark, f"{workspace}/feed_health", FEED_HOUR, FEED_HOUR_KEY)
+    hours = feed_health_table(spark, f"{workspace}/feed_health")
     frames = stream_table(spark, data_dir, "feed_frames")
     start_feed_health(frames, hours, Consumer(spark, f"{workspace}/progress")).awaitTermination()
     return hours.read()

@@ -2,14 +2,15 @@
 
 A batch is a folder ``batch=<number>-<label>`` that appears in one step and never changes. The
 label names the unit of work, such as a micro-batch, so repeating that work adds nothing. Nothing
-is overwritten or deleted, which also means that readers are never disturbed by a writer. A table
-has one writer at a time.
+is overwritten or deleted, which also means that readers are never disturbed by a writer. One job
+at a time may write to a table, though another may compact it meanwhile.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +18,24 @@ from tickloom.dataframes import last_per_key, no_rows
 from tickloom.schemas import Columns, casts, ddl
 from tickloom.sources.files import Folder
 
-_LABEL = re.compile(r"[A-Za-z0-9_.-]+")
+# Upserts between snapshots, for tables that stay small and for those that grow with history.
+COMPACT_OFTEN = 16
+COMPACT_RARELY = 512
+
+_BATCH_FOLDER = re.compile(r"batch=(\d+)-([A-Za-z0-9_.-]+)")
 _SNAPSHOT_PREFIX = "snapshot."
 
 
-def _label_of(batch: str) -> str:
-    return batch.partition("-")[2]
+class Batch(NamedTuple):
+    """One write to a table."""
+
+    number: int
+    label: str
+
+    @property
+    def folder(self) -> str:
+        """The name of its folder, which sorts in writing order."""
+        return f"batch={self.number:010d}-{self.label}"
 
 
 class AppendTable:
@@ -33,47 +46,50 @@ class AppendTable:
         self.folder = Folder(spark, path)
         self.columns = columns
 
-    def batches(self) -> list[str]:
-        """The folder names of the batches, oldest first."""
-        return [name for name in self.folder.names() if name.startswith("batch=")]
-
-    def labels(self) -> list[str]:
-        """The labels of the batches, oldest first."""
-        return [_label_of(batch) for batch in self.batches()]
+    def batches(self) -> list[Batch]:
+        """The batches written so far, oldest first."""
+        matches = map(_BATCH_FOLDER.fullmatch, self.folder.names())
+        return [Batch(int(match[1]), match[2]) for match in matches if match]
 
     def has(self, label: str) -> bool:
         """Whether the batch with this label has been written."""
-        return label in self.labels()
+        return any(batch.label == label for batch in self.batches())
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add a batch unless one with this label is there already."""
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"A batch label may hold only letters, digits and '_.-', not {label!r}.")
         batches = self.batches()
-        if label in map(_label_of, batches):
-            return
-        number = int(batches[-1].removeprefix("batch=").partition("-")[0]) + 1 if batches else 0
+        if all(batch.label != label for batch in batches):
+            self.write(rows, Batch(batches[-1].number + 1 if batches else 0, label))
+
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        """Write one batch out of sight and then publish it."""
+        if not _BATCH_FOLDER.fullmatch(batch.folder):
+            raise ValueError(f"A batch label may hold only letters, digits and '_.-', not {batch.label!r}.")
         draft = self.folder.draft_name()
         rows.selectExpr(*casts(self.columns)).write.parquet(f"{self.folder.path}/{draft}")
-        self.folder.publish(draft, f"batch={number:010d}-{label}")
+        self.folder.publish(draft, batch.folder)
 
-    def read(self, other_than: str | None = None) -> DataFrame:
-        """All rows so far. Work that is being repeated can leave out the batch with its own label."""
-        return self.read_batches([batch for batch in self.batches() if _label_of(batch) != other_than]).drop("batch")
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return self.read_batches(self.batches()).drop("batch")
 
-    def read_batches(self, batches: Sequence[str]) -> DataFrame:
+    def read_batches(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows of some batches, with a column ``batch`` that sorts in writing order."""
         columns = {**self.columns, "batch": "string"}
         if not batches:
             return no_rows(self.spark, columns)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder.path)
-        return reader.parquet(*(f"{self.folder.path}/{batch}" for batch in batches))
+        return reader.parquet(*map(self.path_of, batches))
 
     def newest(self) -> DataFrame | None:
         """The last batch, if any. It is all that counts where each batch is a job's whole state."""
         batches = self.batches()
         return self.read_batches(batches[-1:]).drop("batch") if batches else None
 
+    def path_of(self, batch: Batch) -> str:
+        """Where a batch lies."""
+        return f"{self.folder.path}/{batch.folder}"
+
 
 class KeyedTable:
     """A table with one row per key, in which a later batch replaces the rows of an earlier one.
@@ -101,11 +117,7 @@ class KeyedTable:
     def seed(self, rows: DataFrame) -> None:
         """Copy in the first content, one row per key. A table that has content stays as it is."""
         if not self._table.batches():
-            self.replace(rows, "seed")
-
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows``, one per key, the table's whole content."""
-        self._table.append(rows.sortWithinPartitions(*self.keys), _SNAPSHOT_PREFIX + label)
+            self._table.append(rows.sortWithinPartitions(*self.keys), f"{_SNAPSHOT_PREFIX}seed")
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, one per key."""
@@ -115,30 +127,36 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current content. Later writes do not change the returned DataFrame."""
-        snapshot, upserts = self._live_batches()
-        if not upserts:
-            return self._table.read_batches(snapshot).drop("batch")
-        written = self._table.read_batches(upserts)
-        newest = (last_per_key(written, self.keys, ["batch"]) if len(upserts) > 1 else written).drop("batch")
-        if not snapshot:
-            return newest
-        kept = self._table.read_batches(snapshot).drop("batch").join(written, self.keys, "left_anti")
-        return newest.unionByName(kept)
+        return self._merged(*self._live_batches())
 
     def compact(self) -> None:
-        """Take a snapshot with files in key order, so that reads by key range skip most of them."""
-        upserts = self._live_batches()[1]
+        """Take a snapshot with files in key order, so that reads by key range skip most of them.
+
+        It gets the number of the last upsert it holds, so upserts made meanwhile still come after it.
+        """
+        snapshot, upserts = self._live_batches()
         if upserts:
-            self.replace(self.read().repartitionByRange(*self.keys), _label_of(upserts[-1]))
+            rows = self._merged(snapshot, upserts).orderBy(*self.keys)
+            self._table.write(rows, Batch(upserts[-1].number, _SNAPSHOT_PREFIX + upserts[-1].label))
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need and that a retention rule may expire."""
         snapshot = self._live_batches()[0]
-        older = (batch for batch in self._table.batches() if snapshot and batch < snapshot[0])
-        return [f"{self._table.folder.path}/{batch}" for batch in older]
+        older = (batch for batch in self._table.batches() if snapshot and batch.number < snapshot[0].number)
+        return [self._table.path_of(batch) for batch in older]
 
-    def _live_batches(self) -> tuple[list[str], list[str]]:
+    def _live_batches(self) -> tuple[list[Batch], list[Batch]]:
         """The newest snapshot, if there is one, and the upserts after it."""
         batches = self._table.batches()
-        snapshot = [batch for batch in batches if _label_of(batch).startswith(_SNAPSHOT_PREFIX)][-1:]
-        return snapshot, [batch for batch in batches if not snapshot or batch > snapshot[0]]
+        snapshot = [batch for batch in batches if batch.label.startswith(_SNAPSHOT_PREFIX)][-1:]
+        return snapshot, [batch for batch in batches if not snapshot or batch.number > snapshot[0].number]
+
+    def _merged(self, snapshot: Sequence[Batch], upserts: Sequence[Batch]) -> DataFrame:
+        if not upserts:
+            return self._table.read_batches(snapshot).drop("batch")
+        written = self._table.read_batches(upserts)
+        newest = (last_per_key(written, self.keys, ["batch"]) if len(upserts) > 1 else written).drop("batch")
+        if not snapshot:
+            return newest
+        kept = self._table.read_batches(snapshot).drop("batch").join(written, self.keys, "left_anti")
+        return newest.unionByName(kept)

@@ -4,17 +4,13 @@ from __future__ import annotations
 
 import re
 from dataclasses import asdict, dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import BAR_KEY, ONLINE_LIST, STORED_BAR, ddl
-from tickloom.sources.batch_tables import KeyedTable
+from tickloom.sources.batch_tables import COMPACT_OFTEN, KeyedTable
 from tickloom.sources.files import Folder
 
-# The online table has one row per product, so taking snapshots often is cheap.
-ONLINE_UPSERTS_PER_SNAPSHOT = 16
-
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 
@@ -85,17 +81,17 @@ class Catalog:
     def offline_table(self, table: Versioned) -> KeyedTable:
         """The table of all bars by product and start time, created if it is missing."""
         path = f"{self.root}/offline/{table}"
-        self._declare(table, {"external_path": None, "primary_key": list(BAR_KEY), "event_time": "start_time"})
+        self._declare(table, external_path=None)
         return KeyedTable(self.spark, path, STORED_BAR, BAR_KEY)
 
     def online_table(self, table: Versioned) -> KeyedTable:
         """The table of each product's latest bars as a JSON list."""
         path = f"{self.root}/online/{table}"
-        return KeyedTable(self.spark, path, ONLINE_LIST, ["product_id"], ONLINE_UPSERTS_PER_SNAPSHOT)
+        return KeyedTable(self.spark, path, ONLINE_LIST, ["product_id"], COMPACT_OFTEN)
 
     def register(self, table: Versioned, path: str) -> None:
         """Make existing Parquet bars readable under a name, without copying or changing them."""
-        self._declare(table, {"external_path": path, "primary_key": list(BAR_KEY), "event_time": "start_time"})
+        self._declare(table, external_path=path)
 
     def read(self, table: Versioned) -> DataFrame:
         """The bars of an offline or registered table."""
@@ -120,7 +116,8 @@ class Catalog:
             raise ParentMismatchError(f"The view {view} belongs to {parent}, not to {table}.")
         return View(view, parent, self.read(parent), created=False)
 
-    def _declare(self, table: Versioned, record: dict[str, Any]) -> None:
+    def _declare(self, table: Versioned, external_path: str | None) -> None:
+        record = {"external_path": external_path, "primary_key": list(BAR_KEY), "event_time": "start_time"}
         existing = self._tables.read_record(f"{table}.json")
         if existing is None:
             self._tables.write_record(f"{table}.json", record)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.dataframes import cached, derive, materialize
@@ -13,10 +13,10 @@ from tickloom.functions.times import instant
 from tickloom.jobs.bars import NUMBERED_TICK_BAR, VOLUME_FOLD, BarFold, tick_fold
 from tickloom.operators.lateness import READY, TOO_LATE, WAITING, triage_trades
 from tickloom.operators.tick_bars import CLOSING_ORDER
-from tickloom.operators.time_bars import WINDOW_KEY, fold_time_bars, merge_time_bars
+from tickloom.operators.time_bars import RAW_TIME_BAR, WINDOW_KEY, fold_time_bars, merge_time_bars
 from tickloom.operators.trades import REJECTED_TRADE, SIZED_TRADE, TICK_IMBALANCE, TIME, BarRules
 from tickloom.operators.volume_bars import COMPLETION_ORDER, VOLUME_BAR
-from tickloom.sources.batch_tables import AppendTable, KeyedTable
+from tickloom.sources.batch_tables import COMPACT_RARELY, AppendTable, KeyedTable
 from tickloom.sources.messages import decode_bars, encode_bars
 from tickloom.sources.topics import Topic
 from tickloom.streaming.consumer import Consumer
@@ -65,6 +65,11 @@ def read_volume_bars(bars: Topic) -> DataFrame:
     return decode_bars(bars.read(), VOLUME_BAR).selectExpr(*VOLUME_BAR)
 
 
+def time_bar_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`start_time_bars` maintains."""
+    return KeyedTable(spark, path, RAW_TIME_BAR, WINDOW_KEY, COMPACT_RARELY)
+
+
 def start_time_bars(trades: DataFrame, rules: BarRules, bars: KeyedTable, consumer: Consumer) -> StreamingQuery:
     """Upsert the clock-time bars that each micro-batch changes.
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.dataframes import cached, spread
-from tickloom.operators.monitoring import hourly_feed_health
+from tickloom.operators.monitoring import FEED_HOUR, FEED_HOUR_KEY, hourly_feed_health
 from tickloom.schemas import EXCHANGES
-from tickloom.sources.batch_tables import AppendTable, KeyedTable
+from tickloom.sources.batch_tables import COMPACT_OFTEN, AppendTable, KeyedTable
 from tickloom.sources.live_frames import FRAME_FAULT, frame_faults, good_trades, offered_trades
 from tickloom.sources.messages import encode_trades
 from tickloom.sources.topics import Topic
@@ -38,6 +38,11 @@ def start_trade_ingest(
     return consumer.start(frames.where(F.col("exchange").isin(*exchanges)), process)
 
 
+def feed_health_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`start_feed_health` maintains."""
+    return KeyedTable(spark, path, FEED_HOUR, FEED_HOUR_KEY, COMPACT_OFTEN)
+
+
 def start_feed_health(frames: DataFrame, hours: KeyedTable, consumer: Consumer) -> StreamingQuery:
     """Keep hourly figures per exchange up to date.
 

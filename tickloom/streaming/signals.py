@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.dataframes import derive, first_per_key, materialize
@@ -12,21 +12,21 @@ from tickloom.models.serving import FORECAST, forecast_appends
 from tickloom.operators.features import priced
 from tickloom.operators.running_indicators import INDICATOR_STATE, RunningIndicators
 from tickloom.schemas import BAR_KEY, MESSAGE_ORDER, Columns
-from tickloom.sources.batch_tables import AppendTable, KeyedTable
+from tickloom.sources.batch_tables import COMPACT_RARELY, AppendTable, KeyedTable
 from tickloom.streaming.consumer import Consumer
 from tickloom.streaming.stores import start_on_bars, start_online_load
 
 BAR_FORECAST: Columns = {"message_seq": "bigint", **FORECAST}
 
 
-def indicator_columns(indicators: RunningIndicators) -> Columns:
-    """The columns of the table that :func:`start_indicators` appends to."""
+def indicator_table(spark: SparkSession, path: str, indicators: RunningIndicators) -> KeyedTable:
+    """The table that :func:`start_indicators` adds to."""
     key = {"message_seq": "bigint", "product_id": "string", "start_time": "timestamp"}
-    return key | dict.fromkeys(indicators.columns, "double")
+    return KeyedTable(spark, path, key | dict.fromkeys(indicators.columns, "double"), BAR_KEY, COMPACT_RARELY)
 
 
 def start_indicators(
-    messages: DataFrame, indicators: RunningIndicators, rows: AppendTable, consumer: Consumer
+    messages: DataFrame, indicators: RunningIndicators, rows: KeyedTable, consumer: Consumer
 ) -> StreamingQuery:
     """Append each new bar's indicators. Repeats and revisions of a bar that has a row are ignored."""
     state = consumer.table("running_values", INDICATOR_STATE)
@@ -36,10 +36,12 @@ def start_indicators(
         oldest = offered.selectExpr("unix_micros(min(start_time))").first()[0]
         if oldest is None or state.has(label):
             return
-        seen = rows.read(other_than=label).where(f"start_time >= {instant(oldest)}")
-        new = materialize(first_per_key(offered, BAR_KEY, MESSAGE_ORDER).join(seen, list(BAR_KEY), "left_anti"))
+        seen = rows.read().where(f"start_time >= {instant(oldest)}").select(*BAR_KEY, "message_seq")
+        candidates = first_per_key(offered, BAR_KEY, MESSAGE_ORDER).join(seen, list(BAR_KEY), "left")
+        # A row from the very same message stems from an attempt at this batch that did not finish.
+        new = materialize(candidates.where("message_seq IS NULL OR message_seq = seq"))
         extended = materialize(indicators.extend(new, state.newest()))
-        rows.append(derive(extended.where("is_new"), message_seq="seq"), label)
+        rows.upsert(derive(extended.where("is_new"), message_seq="seq"), label)
         state.append(indicators.carried_state(extended), label)
 
     return start_on_bars(messages, process, consumer)

@@ -68,7 +68,8 @@ def start_online_load(
     def process(bars: DataFrame, label: str) -> None:
         if online.has(label):
             return
-        appended = append_bars(decode_lists(online.read().join(bars, "product_id", "left_semi")), bars)
+        touched = online.read().join(bars.select("product_id").distinct(), "product_id")
+        appended = append_bars(decode_lists(touched), bars)
         if on_append:
             appended = materialize(appended)
             on_append(appended, label)
