@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import Tables
 from tickloom import build_session
-from tickloom.operators.series import MIN_SPAN_ROWS_SETTING
+from tickloom.operators.series import ALWAYS_WHOLE_SETTING
 from tickloom.sources.files import Folder
 
 
@@ -54,9 +54,9 @@ def workspace(tmp_path) -> str:
 @pytest.fixture
 def cut_series(spark):
     """Have even short series cut into spans, as hot ones are on a cluster."""
-    spark.conf.set(MIN_SPAN_ROWS_SETTING, "3")
+    spark.conf.set(ALWAYS_WHOLE_SETTING, "3")
     yield
-    spark.conf.unset(MIN_SPAN_ROWS_SETTING)
+    spark.conf.unset(ALWAYS_WHOLE_SETTING)
 
 
 @pytest.fixture(params=["whole", "cut"])

@@ -9,14 +9,14 @@ import pytest
 from tests.by_hand import grouped
 from tests.support import assert_rows, column, frame, rows_of
 from tickloom.dataframes import derive
-from tickloom.operators.series import SPAN, Series, interleave, number_rows
+from tickloom.operators.series import Series, interleave, number_rows
 
 
 def skewed_rows(spark, count: int):
     """Half of the rows have one key, and most of those also share their first order value."""
     return spark.range(count).selectExpr(
         "id",
-        r"IF(id % 2 = 0, 'hot \\ é\"', concat('cold', id % 41)) AS name",
+        r"IF(id % 2 = 0, 'hot \\ é\" \' ${x}', concat('cold', id % 41)) AS name",
         "timestamp_micros(IF(id % 10 = 0, id * id - 50000, 7)) AS moment",
         "IF(id % 13 = 0, NULL, id % 17 - 8) AS amount",
     )
@@ -26,15 +26,17 @@ def test_balanced_series_are_not_cut(spark, cut_series):
     assert not Series.measure(spark.range(5000).selectExpr("id", "id % 100 AS name"), ["name"], ["id"]).is_cut
 
 
-def test_a_hot_series_is_spread_evenly_even_through_ties(spark, cut_series):
-    series = Series.measure(skewed_rows(spark, 20_000), ["name"], ["moment", "id"])
-    sizes = column(series.spans(look_back=5).groupBy("name", SPAN).count(), "count")
-    assert series.is_cut
-    assert max(sizes) < 2 * series.span_rows < 20_000 / 8
-    assert sum(sizes) < 1.2 * 20_000
+def test_a_hot_series_is_spread_evenly_over_the_tasks_even_through_ties(spark):
+    series = Series.measure(skewed_rows(spark, 400_000), ["name"], ["moment", "id"])
+    windowed = derive(series.spans(look_back=5), before=f"lag(id, 5) {series.in_order}")
+    tasks = derive(windowed, task="spark_partition_id()").groupBy("task").agg({"before": "count"})
+    sizes = column(tasks, "count(before)")
+    assert len(sizes) == 8
+    assert max(sizes) < 1.3 * 400_000 / 8
+    assert sum(sizes) < 1.1 * 400_000
 
 
-@pytest.mark.parametrize(("look_back", "look_ahead"), [(1, 1), (9, 0), (0, 7)])
+@pytest.mark.parametrize(("look_back", "look_ahead"), [(0, 0), (1, 1), (9, 0), (0, 7), (70, 30)])
 def test_windows_reach_across_span_edges(spark, cut_series, look_back, look_ahead):
     rows = skewed_rows(spark, 400)
     series = Series.measure(rows, ["name"], ["moment", "id"])

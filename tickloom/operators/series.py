@@ -1,19 +1,18 @@
 """Ordered work on series that may be too long for one task.
 
 Bars and indicators are window functions over one product's rows, and one product can hold a large
-part of all rows. A plain ``PARTITION BY product`` would hand that part to a single task. Here a
-long series is cut into *spans* of consecutive rows, and windows are partitioned by span:
-
-1. Cut points are taken from a sample of (key, order) values. They divide the rows into *blocks*
-   of similar size, however keys and times are distributed.
-2. One aggregation counts and sums each block. From that small table follow the span of each block
-   and what precedes each span.
-3. The rows are joined with it. A block at the edge of a span is also sent to the neighbouring
-   span if windows there need to look into it.
-
-The rows themselves are shuffled once. The sample decides only how even the spans are, never a
-result, and a row's span depends on its values alone, so recomputed tasks agree with lost ones.
-When no series exceeds a task's fair share, nothing is cut and each series is its own span.
+part of all rows. A plain ``PARTITION BY product`` would hand that part to a single task. Here the
+rows are instead divided into *spans*, equally large ranges of (key, order), one for each task:
+
+1. One pass counts the series and samples cut points. If no series exceeds a task's share, that is
+   all: nothing is cut and windows are partitioned by key as usual.
+2. Otherwise a second pass counts and sums the *blocks* between cut points. From that small table
+   follows what precedes each span in the series that it begins in.
+3. The rows are shuffled, once, to their spans. A block at the edge of a span also goes to the
+   neighbouring span if windows there need to look into it.
+
+The sample decides only how even the spans are, never a result. A row's span depends on its values
+alone, so a recomputed task agrees with a lost one.
 """
 
 from __future__ import annotations
@@ -26,20 +25,19 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tickloom.dataframes import derive, materialize, quoted, summarize, union_all
 
 SPAN = "_span"
 
-# Series up to this length are never cut: the extra passes would cost more than they save.
-MIN_SPAN_ROWS_SETTING = "spark.tickloom.minSpanRows"
-DEFAULT_MIN_SPAN_ROWS = 32_768
+# Series up to this length are never cut: the extra pass would cost more than it saves.
+ALWAYS_WHOLE_SETTING = "spark.tickloom.alwaysWholeRows"
+DEFAULT_ALWAYS_WHOLE = 32_768
 
-_SPANS_PER_TASK = 4
-_BLOCKS_PER_SPAN = 8
-_CANDIDATES_PER_BLOCK = 8
-_MAX_BLOCKS = 65_536
+_BLOCKS_PER_SPAN = 16
+_CANDIDATES_PER_BLOCK = 64
+_MAX_BLOCKS = 131_072
+_MAX_CANDIDATES = 1_000_000
 
 _BLOCK = "_block"
 _OWNED = "_owned"
@@ -71,47 +69,48 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     longest: int
-    span_rows: int
     cuts: tuple[dict[str, Any], ...] = ()
+    block_rows: float = 1
+    blocks_per_span: int = 1
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Count the series and, if one is too long, choose where to cut.
 
-        ``rows`` is read once here and twice more if it is cut, so materialize it if it is costly.
+        ``rows`` is read here and up to twice more, so materialize it first if it is costly.
         """
         settings = rows.sparkSession.conf
-        min_rows = int(settings.get(MIN_SPAN_ROWS_SETTING, str(DEFAULT_MIN_SPAN_ROWS)))
+        always_whole = int(settings.get(ALWAYS_WHOLE_SETTING, str(DEFAULT_ALWAYS_WHOLE)))
         n_tasks = int(settings.get("spark.sql.shuffle.partitions"))
+        smallest_span = math.ceil(always_whole / 4)
 
-        # One pass counts each series and keeps enough candidate cut points for the smallest spans.
-        one_in = max(1, min_rows // (_BLOCKS_PER_SPAN * _CANDIDATES_PER_BLOCK))
+        # Rows are counted by key. A few keep their order values too, as candidates for cut points.
+        one_in = math.ceil(smallest_span / (2 * _BLOCKS_PER_SPAN))
         is_candidate = f"pmod(xxhash64({', '.join([*keys, *order])}), {one_in}) = 0"
         masked = rows.selectExpr(*keys, *(f"IF({is_candidate}, {name}, NULL) AS {name}" for name in order))
         census = materialize(summarize(masked, [*keys, *order], length="count(*)"))
-
         lengths = summarize(census, keys, length="sum(length)")
         n_rows, longest = lengths.selectExpr("coalesce(sum(length), 0)", "coalesce(max(length), 0)").first()
-        if longest <= max(min_rows, n_rows / n_tasks):
+        if longest <= max(always_whole, n_rows / n_tasks):
             return cls.short(rows, keys, order, at_most=longest)
-        span_rows = max(min_rows, n_rows // (n_tasks * _SPANS_PER_TASK), n_rows // _MAX_BLOCKS)
-        n_blocks = min(_BLOCKS_PER_SPAN * math.ceil(n_rows / span_rows), _MAX_BLOCKS)
-        share = min(1.0, n_blocks * _CANDIDATES_PER_BLOCK * one_in / n_rows)
-        candidates = census.where(f"{order[0]} IS NOT NULL").sample(share, seed=0)
-        listed = candidates.selectExpr(f"to_json(sort_array(collect_list({_place(rows, [*keys, *order])})))")
-        places = json.loads(listed.first()[0])
-        stride = max(1, math.ceil(len(places) / n_blocks))
-        return cls(rows, tuple(keys), tuple(order), longest, span_rows, tuple(places[stride::stride]))
+
+        n_spans = min(n_tasks, n_rows // smallest_span, _MAX_BLOCKS // 2)
+        blocks_per_span = min(_BLOCKS_PER_SPAN, _MAX_BLOCKS // n_spans)
+        n_blocks = n_spans * blocks_per_span
+        n_candidates = min(n_blocks * _CANDIDATES_PER_BLOCK, _MAX_CANDIDATES)
+        candidates = census.where(f"{order[0]} IS NOT NULL").sample(min(1.0, n_candidates * one_in / n_rows), seed=0)
+        cuts = _evenly_spaced(candidates, [*keys, *order], n_blocks)
+        return cls(rows, tuple(keys), tuple(order), longest, cuts, n_rows / n_blocks, blocks_per_span)
 
     @classmethod
     def short(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int) -> Series:
         """Describe series that are known to be short enough, without reading them."""
-        return cls(rows, tuple(keys), tuple(order), longest=at_most, span_rows=at_most)
+        return cls(rows, tuple(keys), tuple(order), longest=at_most)
 
     @property
     def is_cut(self) -> bool:
-        """Whether some series is longer than one span."""
-        return self.longest > self.span_rows
+        """Whether a series may lie in several spans."""
+        return bool(self.cuts)
 
     @property
     def in_order(self) -> str:
@@ -125,7 +124,7 @@ class Series:
 
     @property
     def whole_span(self) -> str:
-        """The window of all rows of the span."""
+        """The window of all rows of the series in the span."""
         return self._over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
 
     def so_far(self, restart_with: str | None = None) -> str:
@@ -140,6 +139,11 @@ class Series:
         """The window of the rows whose single order value is this far from the current row's."""
         return self._over(f"RANGE BETWEEN {lowest} FOLLOWING AND {highest} FOLLOWING")
 
+    @property
+    def starts_here(self) -> str:
+        """The condition that the span holds the first row of the series."""
+        return f"{_BEFORE}rows IS NULL"
+
     @property
     def position(self) -> str:
         """A row's place in its whole series, from 0."""
@@ -158,21 +162,25 @@ class Series:
     ) -> DataFrame:
         """Lay the rows out for windows that reach ``look_back`` and ``look_ahead`` rows far."""
         totals = {"rows": "sum", **dict.fromkeys(sums, "sum"), **dict.fromkeys(maxima, "max")}
-        span_rows = max(self.span_rows, 2 * (look_back + look_ahead))
-        if self.longest <= span_rows:
-            nothing_before = {_BEFORE + column: "NULL" for column in totals}
-            return derive(self.rows, **{SPAN: "0L", _OWNED: "true"}, **nothing_before)
-
-        blocked = self._with_blocks()
-        routes = self._routes(blocked, totals, span_rows, look_back, look_ahead)
-        # Only series that contain a cut point have routes: a few rows for each of _MAX_BLOCKS.
+        if not self.is_cut:
+            return derive(self.rows, **{SPAN: "0", _OWNED: "true"}, **{_BEFORE + column: "NULL" for column in totals})
+
+        if look_back or look_ahead:
+            # A span is kept at least as long as what it borrows.
+            cuts, per_span = self.cuts, max(self.blocks_per_span, math.ceil((look_back + look_ahead) / self.block_rows))
+        else:
+            cuts, per_span = self.cuts[self.blocks_per_span - 1 :: self.blocks_per_span], 1
+        home = f"int({_BLOCK} div {per_span})"
+        blocked = _with_blocks(self.rows, [*self.keys, *self.order], cuts)
+        routes = _routes(blocked, self.keys, home, totals, look_back, look_ahead)
+        # Only series that hold a cut point have routes, so there are at most a few per block.
         routed = blocked.join(F.broadcast(routes), [*self.keys, _BLOCK], "left")
         return routed.selectExpr(
             *self.rows.columns,
             *(_BEFORE + column for column in totals),
-            f"coalesce({SPAN}, 0L) AS {SPAN}",
-            f"coalesce({_OWNED}, true) AS {_OWNED}",
-        )
+            f"coalesce({SPAN}, {home}) AS {SPAN}",
+            f"coalesce({SPAN}, {home}) = {home} AS {_OWNED}",
+        ).repartitionById(len(cuts) // per_span + 1, SPAN)
 
     @staticmethod
     def own_rows(rows: DataFrame) -> DataFrame:
@@ -182,55 +190,6 @@ class Series:
     def _over(self, frame: str, restart_with: str | None = None) -> str:
         return over([*self.keys, SPAN, *([restart_with] if restart_with else [])], self.order, frame)
 
-    def _with_blocks(self) -> DataFrame:
-        """Number each row's block by a binary search over the cut points, one projection per step."""
-        rows = derive(self.rows, _place=_place(self.rows, [*self.keys, *self.order]), **{_BLOCK: "0"})
-        cuts_type = ArrayType(rows.schema["_place"].dataType).simpleString()
-        for depth in reversed(range(len(self.cuts).bit_length())):
-            middles = json.dumps(self.cuts[2**depth - 1 :: 2 ** (depth + 1)])
-            middle = f"get(from_json({quoted(middles)}, '{cuts_type}'), {_BLOCK})"
-            rows = derive(rows, **{_BLOCK: f"shiftleft({_BLOCK}, 1) | IF({middle} <= _place, 1, 0)"})
-        return rows.drop("_place")
-
-    def _routes(
-        self, blocked: DataFrame, totals: Mapping[str, str], span_rows: int, look_back: int, look_ahead: int
-    ) -> DataFrame:
-        """One row per block and span that needs it, with the totals before that span's first row."""
-        keys = self.keys
-        per_block = {f"_total_{column}": f"{combine}({column})" for column, combine in totals.items()}
-        blocks = summarize(blocked, [*keys, _BLOCK], **(per_block | {"_total_rows": "count(*)"}))
-        earlier_blocks = over_earlier(keys, [_BLOCK])
-        blocks = derive(
-            blocks,
-            _start=f"coalesce(sum(_total_rows) {earlier_blocks}, 0)",
-            **{_BEFORE + column: f"{combine}(_total_{column}) {earlier_blocks}" for column, combine in totals.items()},
-        )
-
-        # A block belongs to the span in which it starts.
-        home = f"_start div {span_rows}"
-        looking_ahead = over(keys, ["_start"], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {look_ahead} PRECEDING")
-        blocks = derive(
-            blocks,
-            _first_span=f"coalesce(max({home}) {looking_ahead}, 0)",
-            _last_span=f"(_start + _total_rows - 1 + {look_back}) div {span_rows}" if look_back else home,
-            _final_span=f"max({home}) {over(keys)}",
-        ).where("_final_span > 0")
-        routes = derive(blocks, **{SPAN: "explode(sequence(_first_span, least(_last_span, _final_span)))"})
-        first_block = over([*keys, SPAN], [_BLOCK])
-        return routes.selectExpr(
-            *keys,
-            _BLOCK,
-            SPAN,
-            f"{SPAN} = {home} AS {_OWNED}",
-            *(f"first({_BEFORE}{column}) {first_block} AS {_BEFORE}{column}" for column in totals),
-        )
-
-
-def _place(rows: DataFrame, columns: Sequence[str]) -> str:
-    """One value that sorts like the columns and survives JSON unchanged."""
-    types = dict(rows.dtypes)
-    return f"struct({', '.join(f'unix_micros({name})' if types[name] == 'timestamp' else name for name in columns)})"
-
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``: each row's place in its series, from 0 and without gaps."""
@@ -251,3 +210,61 @@ def interleave(
     series = Series.measure(derive(stacked, _tie=tie_break), keys, [moment, "_probe", "_tie"])
     counted = derive(series.spans(sums=["_event"]), n_events=series.running_sum("_event"), is_event="_event = 1")
     return series.own_rows(counted).drop("_event", "_probe", "_tie")
+
+
+def _place(rows: DataFrame, columns: Sequence[str]) -> str:
+    """One value that sorts like the columns and survives JSON unchanged."""
+    types = dict(rows.dtypes)
+    return f"struct({', '.join(f'unix_micros({name})' if types[name] == 'timestamp' else name for name in columns)})"
+
+
+def _evenly_spaced(candidates: DataFrame, columns: Sequence[str], n_blocks: int) -> tuple[dict[str, Any], ...]:
+    """The places that divide a bounded sample into ``n_blocks`` equal parts."""
+    in_order = candidates.selectExpr(f"to_json(sort_array(collect_list({_place(candidates, columns)})))")
+    places = json.loads(in_order.first()[0])
+    return tuple(places[block * len(places) // n_blocks] for block in range(1, n_blocks)) if places else ()
+
+
+def _with_blocks(rows: DataFrame, columns: Sequence[str], cuts: Sequence[dict[str, Any]]) -> DataFrame:
+    """Number each row's block by a binary search over the cut points, one projection per step."""
+    rows = derive(rows, _place=_place(rows, columns), **{_BLOCK: "0"})
+    cuts_type = f"array<{dict(rows.dtypes)['_place']}>"
+    for depth in reversed(range(len(cuts).bit_length())):
+        middles = json.dumps(cuts[2**depth - 1 :: 2 ** (depth + 1)])
+        middle = f"get(from_json({quoted(middles)}, '{cuts_type}'), {_BLOCK})"
+        rows = derive(rows, **{_BLOCK: f"shiftleft({_BLOCK}, 1) | IF({middle} <= _place, 1, 0)"})
+    return rows.drop("_place")
+
+
+def _routes(
+    blocked: DataFrame, keys: Sequence[str], home: str, totals: Mapping[str, str], look_back: int, look_ahead: int
+) -> DataFrame:
+    """One row per block and span that needs it, with the totals before that span's first row."""
+    per_block = {f"_total_{column}": f"{combine}({column})" for column, combine in totals.items()}
+    blocks = summarize(blocked, [*keys, _BLOCK], **(per_block | {"_total_rows": "count(*)"}))
+    earlier = over_earlier(keys, [_BLOCK])
+    blocks = derive(
+        blocks,
+        **{_BEFORE + column: f"{combine}(_total_{column}) {earlier}" for column, combine in totals.items()},
+        **{SPAN: home},
+        _is_cut=f"min({home}) {over(keys)} < max({home}) {over(keys)}",
+    ).where("_is_cut")
+    if look_back or look_ahead:
+        first_block = over([*keys, SPAN], [_BLOCK])
+        firsts = {_BEFORE + column: f"first({_BEFORE}{column}) {first_block}" for column in totals}
+        blocks = derive(_lend(blocks, keys, look_back, look_ahead), **firsts)
+    return blocks.selectExpr(*keys, _BLOCK, SPAN, *(_BEFORE + column for column in totals))
+
+
+def _lend(blocks: DataFrame, keys: Sequence[str], look_back: int, look_ahead: int) -> DataFrame:
+    """Repeat each block for all spans that own a row within reach of it."""
+    blocks, by_start = derive(blocks, _start=f"coalesce({_BEFORE}rows, 0)"), ["_start"]
+
+    def owner(offset: int) -> str:
+        """The span of the row that lies ``offset`` rows after the block's first."""
+        return f"max({SPAN}) {over(keys, by_start, f'RANGE BETWEEN UNBOUNDED PRECEDING AND {offset} FOLLOWING')}"
+
+    first = f"coalesce({owner(-look_ahead)}, first({SPAN}) {over(keys, by_start)})"
+    reach = derive(blocks, _first=first, _far=owner(look_back - 1))
+    reach = derive(reach, _last=f"greatest(lead(_far) {over(keys, by_start)}, {SPAN})")
+    return derive(reach, **{SPAN: "explode(sequence(_first, _last))"})

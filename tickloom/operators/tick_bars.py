@@ -215,7 +215,7 @@ def _cut(series: Series, walked: DataFrame) -> DataFrame:
     mark = "CASE WHEN walk % ceil(threshold) = 0 THEN walk END"
     marked = derive(
         walked,
-        mark_before=f"coalesce(last({mark}) IGNORE NULLS {series.earlier}, IF({SPAN} = 0, 0, NULL))",
+        mark_before=f"coalesce(last({mark}) IGNORE NULLS {series.earlier}, IF({series.starts_here}, 0, NULL))",
         turn=f"max(IF(sign <=> sign_before, NULL, n)) {series.so_far()}",
     )
     numbered = derive(
@@ -253,7 +253,7 @@ def _bars(series: Series, cut: DataFrame, measures: Iterable[str], previous: Dat
 def _place(series: Series, rows: DataFrame, pieces: DataFrame) -> DataFrame:
     """Give trades or pieces their ``bar_seq`` in the whole series and say which close a bar."""
     if series.is_cut:
-        # One row per span of a series that was cut, so fewer than the layout has blocks.
+        # Only series that were cut have entries, and a span holds at most two of those.
         rows = rows.join(F.broadcast(_span_entries(series.keys, pieces)), [*series.keys, SPAN], "left")
     else:
         rows = derive(rows, entry_mark="0L", entry_time="NULL", false_cuts="0", bars_before="0L", series_bars="NULL")
@@ -300,5 +300,5 @@ def _continue_from(previous: DataFrame, keys: Sequence[str], pieces: DataFrame)
         bar_seq="bar_seq + coalesce(first_bar, 0)",
         entry_time="coalesce(entry_time, resume_time)",
     )
-    open_bars = derive(previous.where("NOT closed"), **{SPAN: "-1L"}, piece="0L", first_run="last_run")
+    open_bars = derive(previous.where("NOT closed"), **{SPAN: "-1"}, piece="0L", first_run="last_run")
     return union_all([renumbered, open_bars])

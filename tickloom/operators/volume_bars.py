@@ -59,7 +59,8 @@ def fold_volume_bars(trades: DataFrame, previous: DataFrame | None = None) -> Da
             # A bar that is past a since lowered size resumes just short of it.
             total="total + least(coalesce(filled_units, 0), size - 1)",
         )
-    reach = derive(running, from_bar="first_bar + (total - units) div size", to_bar="first_bar + total div size")
+    reach = derive(derive(running, to_bar="first_bar + total div size"), rest="total - (to_bar - first_bar) * size")
+    reach = derive(reach, from_bar="IF(units <= rest, to_bar, first_bar + (total - units) div size)")
     slices = derive(reach, from_bar=f"explode(sequence(from_bar, to_bar, {_BARS_PER_SLICE}))")
     parts = derive(slices, bar_seq=f"explode(sequence(from_bar, least(to_bar, from_bar + {_BARS_PER_SLICE - 1})))")
     bars = summarize(
@@ -75,7 +76,7 @@ def fold_volume_bars(trades: DataFrame, previous: DataFrame | None = None) -> Da
         start_time="min_by(ts, n)",
         end_time="max_by(ts, n)",
         closed="max(to_bar) > bar_seq",
-        filled_units="IF(max(to_bar) > bar_seq, max(size), max(total) % max(size))",
+        filled_units="IF(max(to_bar) > bar_seq, max(size), max(rest))",
         last_trade_seq="max(trade_seq)",
     )
     return bars if previous is None else _with_earlier_trades(bars, previous)
