@@ -13,7 +13,7 @@ from itertools import groupby, pairwise
 from typing import Any
 
 from tests.support import Row
-from tickloom.schemas import BAR
+from tickloom.schemas import BAR, BAR_KEY, STORED_BAR
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -252,6 +252,13 @@ def featured(bars: Iterable[Row], feature_config: str, order: Iterable[str] = ("
     ]
 
 
+def long_features(bars: Iterable[Row], feature_config: str) -> Iterator[Row]:
+    """One row per priced bar and feature."""
+    for row in featured(bars, feature_config):
+        for name in row.keys() - STORED_BAR.keys():
+            yield {key: row[key] for key in BAR_KEY} | {"feature": name, "feature_value": row[name]}
+
+
 def forecast(entries: list[Row], version: Row) -> Row | None:
     """A registered linear model's forecast from one online list, if that has a complete row."""
     complete = [row for row in featured(entries, version["feature_config"], order=()) if None not in row.values()]

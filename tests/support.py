@@ -7,12 +7,13 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 from typing import Any
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import MODEL_VERSION, Columns
-from tickloom.sources.tables import INPUT_TABLES
+from tickloom.sources.tables import INPUT_TABLES, table_path
 
 Row = dict[str, Any]
 
@@ -51,6 +52,13 @@ class Tables:
             pq.write_table(_arrow_table(reversed(list(rows)), INPUT_TABLES[name]), file)
         return self
 
+    def sql(self, statement: str) -> pa.Table:
+        """Run DuckDB SQL over the tables."""
+        with duckdb.connect() as database:
+            for name in INPUT_TABLES:
+                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(self.dir, name)}'")
+            return database.sql(statement).to_arrow_table()
+
     def rows(self, name: str) -> list[Row]:
         """All rows of a table."""
         return pq.read_table(self.folder / f"{name}.parquet").to_pylist()

@@ -66,12 +66,7 @@ def test_incomplete_bars_shape_their_neighbours_before_they_are_dropped(spark, t
 def test_a_registered_configuration_decides_the_features(spark, tables, either_layout, caplog):
     versions = [model_version("2.9.0", {}, UNUSUAL, status="staging"), model_version("2.10.0", {}, status="staging")]
     result = features.configured_features(spark, tables.add(stored_bars=BARS, model_versions=versions).dir)
-    expected = [
-        row | {"feature": name, "feature_value": row[name]}
-        for row in by_hand.featured(BARS, UNUSUAL.to_json())
-        for name in row.keys() - STORED_BAR.keys()
-    ]
-    assert_rows(result, expected, [*BAR_KEY, "feature"])
+    assert_rows(result, by_hand.long_features(BARS, UNUSUAL.to_json()), [*BAR_KEY, "feature"])
     assert "tide_gauge" in caplog.text and "season" in caplog.text
 
 

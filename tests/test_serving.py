@@ -12,7 +12,7 @@ from tests.made_up import SYMBOL_MAP, at, bar, bar_messages, model_version, onli
 from tests.support import assert_rows, column, in_parts
 from tickloom.models.registry import served_model
 from tickloom.operators.feature_config import STANDARD_FEATURES, FeatureConfig
-from tickloom.plans import serving
+from tickloom.plans import features, serving, stores_sql
 from tickloom.sources.tables import read_table
 
 BARS = made_up.bars(200, seed=5)
@@ -110,13 +110,49 @@ def test_replayed_requests_see_only_the_bars_that_had_ended(spark, tables, cut_s
     assert_rows(serving.replay_requests(spark, tables.dir), replayed_by_hand(requests, BARS, SERVED), ["request_id"])
 
 
-def test_replayed_requests_of_the_sample(spark, sample):
+def served_version(sample, status: str = "production") -> dict:
     candidates = by_hand.grouped(sample.rows("model_versions"), "model_name", "status", order=["version"])
-    version = candidates["next_bar_return", "production"][-1]
-    expected = replayed_by_hand(sample.rows("predict_requests"), sample.rows("stored_bars"), version)
+    return candidates["next_bar_return", status][-1]
+
+
+def held_lists(sample) -> dict[str, list[dict]]:
+    entries = sample.sql(f"SELECT * EXCLUDE (pos) FROM ({stores_sql.ONLINE_STORE_READ}) ORDER BY pos")
+    return by_hand.grouped(entries.to_pylist(), "product_id")
+
+
+def test_replayed_requests_of_the_sample(spark, sample):
+    expected = replayed_by_hand(sample.rows("predict_requests"), sample.rows("stored_bars"), served_version(sample))
     assert_rows(serving.replay_requests(spark, sample.dir), expected, ["request_id"])
 
 
+def test_latest_forecasts_and_answers_of_the_sample(spark, sample):
+    version, lists = served_version(sample), held_lists(sample)
+    supported = {row["product_id"] for row in sample.rows("symbol_map")}
+    forecasts = {product: by_hand.forecast(lists.get(product, []), version) for product in supported}
+    latest = [row | {"product_id": name, "model_version": version["version"]} for name, row in forecasts.items() if row]
+    assert_rows(serving.score_latest(spark, sample.dir), latest, ["product_id"])
+
+    requests = {row["request_id"]: row for row in sample.rows("predict_requests")}.values()
+    servable = (row for row in requests if row["prediction_horizon"] == 1 and forecasts.get(row["product_id"]))
+    expected = [row | forecasts[row["product_id"]] | {"outcome": "ok"} for row in servable]
+    answers = serving.answer_predict_requests(spark, sample.dir)
+    assert answers.count() == len(requests)
+    assert_rows(answers.where("outcome = 'ok'"), expected, ["request_id"])
+
+
+def test_streamed_forecasts_of_the_sample(spark, sample):
+    version, lists, expected = served_version(sample), held_lists(sample), []
+    for row in sample.sql(f"WITH {stores_sql.BAR_MESSAGES} FROM counting ORDER BY message_seq").to_pylist():
+        if by_hand.offer(lists, row) and (forecast := by_hand.forecast(lists[row["product_id"]], version)):
+            expected.append(row | forecast)
+    assert_rows(serving.score_stream(spark, sample.dir), expected, ["message_seq"])
+
+
+def test_staged_features_of_the_sample(spark, sample):
+    expected = by_hand.long_features(sample.rows("stored_bars"), served_version(sample, "staging")["feature_config"])
+    assert_rows(features.configured_features(spark, sample.dir), expected, ["product_id", "start_time", "feature"])
+
+
 def test_any_number_of_versions_is_backtested(spark, tables):
     versions = [model_version(f"1.{minor}.0", {"pct_change": minor / 10}) for minor in range(20)]
     expected = []

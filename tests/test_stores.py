@@ -52,11 +52,14 @@ def test_the_last_message_replaces_the_whole_stored_row(spark, tables, workspace
 
     expected = [bar(0), bar(1, 11), bar(2, open=None, high=None, ticks=None, low=3), bar(3, 14)]
     assert_rows(stores.offline_store_load(spark, tables.dir, workspace), expected, BAR_KEY)
-    assert_rows(stores.offline_store_load(spark, tables.dir, workspace, from_start=True), expected, BAR_KEY)
     consumer = Consumer(spark, f"{workspace}/progress")
     assert column(write_log(consumer).read(), "n_faulty", "first_seq") == [1, 0]
     assert column(faulty_messages(consumer).read(), "seq") == [20]
 
+    for from_start in (True, False):
+        assert_rows(stores.offline_store_load(spark, tables.dir, workspace, from_start), expected, BAR_KEY)
+    assert column(write_log(consumer).read(), "n_messages") == [3, 3, 6]
+
 
 def test_merging_the_same_messages_again_changes_nothing(spark, tables, workspace):
     arrivals = [bar(0, 99), bar(0, None), bar(1, None), bar(2)]

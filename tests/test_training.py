@@ -75,6 +75,12 @@ def test_without_train_rows_a_model_forecasts_no_change(spark, tables):
     assert column(training.linear_model(spark, tables.dir), "forecast") == [0, 0, 0]
 
 
+@pytest.mark.parametrize("challenger", [LeastSquares(), BoostedTrees(n_trees=1)], ids=["linear", "trees"])
+def test_a_single_train_row_is_enough_to_fit(rows, challenger):
+    single = materialize(rows.where("split = 'train'").limit(1))
+    assert np.isfinite(column(fit_model(challenger, single, STANDARD_FEATURES).predict(rows), "forecast")).all()
+
+
 def test_each_fold_sees_only_its_own_past(spark, sample, rows):
     folds = rows_of(training.walk_forward_validation(spark, sample.dir).orderBy("fold"))
     newest = rows.toArrow().to_pandas()

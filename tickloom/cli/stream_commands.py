@@ -115,11 +115,8 @@ def stream_time_bars(spark: SparkSession, options: Namespace) -> None:
 @commands.add(*STREAM, BARS_IN, STORE, TABLE, option("--from-start", "forget earlier progress", action="store_true"))
 def load_offline(spark: SparkSession, options: Namespace) -> None:
     """Upsert bar messages into the offline table."""
-    consumer = _consumer(spark, options)
-    if options.from_start:
-        consumer = consumer.afresh()
-    offline = Catalog(spark, options.store).offline_table(options.table)
-    start_offline_load(_bar_messages(spark, options), offline, consumer).awaitTermination()
+    messages, offline = _bar_messages(spark, options), Catalog(spark, options.store).offline_table(options.table)
+    start_offline_load(messages, offline, _consumer(spark, options), options.from_start).awaitTermination()
 
 
 @commands.add(*STREAM, BARS_IN, STORE, TABLE)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.dataframes import derive, materialize, spread, union_all
@@ -47,7 +45,7 @@ class PageCache:
 
     def label(self, run: int) -> str:
         """A batch label for work on this cache as a run left it."""
-        return f"history.{hashlib.sha256(self.path.encode()).hexdigest()[:12]}.{run}"
+        return f"{Folder(self.spark, self.path).identity()}.{run}"
 
 
 def publish_history(fetches: DataFrame, cache: PageCache, trades: Topic) -> None:

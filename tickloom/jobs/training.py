@@ -94,13 +94,12 @@ def train(bars: DataFrame, settings: TrainingSettings, experiments: Experiments)
     settings.features.report_skipped()
     bars = of_products(bars, settings.products)
     rows = materialize(training_rows(bars, settings.periods, settings.features))
+    horizon = settings.periods.horizon
     _, simple, *models = side_by_side(
         bars.sparkSession,
         lambda: experiments.runs.append(_describe_run(key, bars, rows, settings), key),
-        lambda: baselines.with_baselines(
-            label_bars(bars, settings.periods), settings.moving_average_window, settings.periods.horizon
-        ),
-        *(partial(fit_model, challenger, rows, settings.features) for challenger in settings.challengers.values()),
+        lambda: baselines.with_baselines(label_bars(bars, settings.periods), settings.moving_average_window, horizon),
+        *(partial(fit_model, kind, rows, settings.features, horizon) for kind in settings.challengers.values()),
     )
     fitted = dict(zip(settings.challengers, models))
     forecasts = union_all(

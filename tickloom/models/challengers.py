@@ -22,15 +22,16 @@ LINEAR = "linear"
 BOOSTED_TREES = "boosted_trees"
 CHALLENGERS = (LINEAR, BOOSTED_TREES)
 
-_FEATURES_RECORD = "feature_config.json"
+_RECORD = "model.json"
 
 
 @dataclass(frozen=True)
 class FittedModel:
-    """A model with all that scoring needs: its product coding, scaling and feature configuration."""
+    """A model with all that scoring needs: its product coding, scaling, features and horizon."""
 
     pipeline: PipelineModel
     features: FeatureConfig
+    horizon: int
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``forecast`` to complete feature rows."""
@@ -39,15 +40,16 @@ class FittedModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
         self.pipeline.save(f"{path}/pipeline")
-        Folder(spark, path).write_record(_FEATURES_RECORD, {"feature_config": self.features.to_json()})
+        Folder(spark, path).write_record(_RECORD, {"feature_config": self.features.to_json(), "horizon": self.horizon})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedModel:
         """Read a saved model. Nothing but its folder is needed."""
-        record = Folder(spark, path).read_record(_FEATURES_RECORD)
+        record = Folder(spark, path).read_record(_RECORD)
         if record is None:
             raise FileNotFoundError(f"{path} holds no completely saved model.")
-        return cls(PipelineModel.load(f"{path}/pipeline"), FeatureConfig.from_json(record["feature_config"]))
+        features = FeatureConfig.from_json(record["feature_config"])
+        return cls(PipelineModel.load(f"{path}/pipeline"), features, record["horizon"])
 
 
 class Challenger(Protocol):
@@ -101,7 +103,9 @@ class BoostedTrees:
         """Grow the trees. Every tree level is a Spark job, so small inputs use few tasks."""
         n_tasks = min(math.ceil(n_rows / self.rows_per_task), train.sparkSession.sparkContext.defaultParallelism)
         coding = _product_coding().fit(train)
-        assembler = VectorAssembler(inputCols=[*inputs, "_product"], outputCol="_inputs")
+        n_codes = len(coding.labels) + 1
+        # Spark refuses a category with more values than there are rows.
+        assembler = VectorAssembler(inputCols=inputs + ["_product"] * (n_codes <= n_rows), outputCol="_inputs")
         trees = GBTRegressor(
             featuresCol="_inputs",
             labelCol="target",
@@ -113,7 +117,7 @@ class BoostedTrees:
             minInstancesPerNode=self.min_leaf_rows,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(self.input_share),
-            maxBins=max(32, len(coding.labels) + 1),
+            maxBins=max(32, n_codes),
             seed=self.seed,
         )
         # A fixed row order makes the row samples, and so the model, repeatable.
@@ -122,14 +126,14 @@ class BoostedTrees:
         return PipelineModel([coding, assembler, trees.fit(vectors)])
 
 
-def fit_model(challenger: Challenger, rows: DataFrame, features: FeatureConfig) -> FittedModel:
+def fit_model(challenger: Challenger, rows: DataFrame, features: FeatureConfig, horizon: int = 1) -> FittedModel:
     """Fit on the train split of ``rows``. Without train rows the model forecasts no change."""
     train = rows.where(f"split = '{TRAIN}'")
     n_rows = train.count()
     if n_rows == 0:
         no_change = SQLTransformer(statement="SELECT *, 0D AS forecast FROM __THIS__")
-        return FittedModel(PipelineModel([no_change]), features)
-    return FittedModel(challenger.fit(train, model_inputs(features), n_rows), features)
+        return FittedModel(PipelineModel([no_change]), features, horizon)
+    return FittedModel(challenger.fit(train, model_inputs(features), n_rows), features, horizon)
 
 
 def _product_coding() -> StringIndexer:

@@ -22,6 +22,9 @@ STAGING = "staging"
 PRODUCTION = "production"
 STATUSES = (DEVELOPMENT, STAGING, PRODUCTION)
 
+# The horizon of the versions that are registered as a formula.
+NEXT_BAR = 1
+
 # A version is either a formula (intercept and weights) or the path of a saved model.
 REGISTERED_VERSION: Columns = {**MODEL_VERSION, "model_path": "string"}
 
@@ -29,9 +32,10 @@ _VERSION_NUMBERS = "transform(split(version, '[.]'), part -> try_cast(part AS bi
 
 
 class Predictor(Protocol):
-    """A model that can score feature rows."""
+    """A model that forecasts, from a feature row, the percent change over ``horizon`` bars."""
 
     features: FeatureConfig
+    horizon: int
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``forecast`` to complete feature rows."""
@@ -44,6 +48,7 @@ class WeightedSum:
     intercept: float
     weights: tuple[tuple[str, float], ...]
     features: FeatureConfig
+    horizon: int = NEXT_BAR
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``forecast`` to complete feature rows."""
@@ -77,6 +82,11 @@ def served_model(
     return None if row is None else ServedModel(row.version, _predictor(versions.sparkSession, row))
 
 
+def served_horizon(model: ServedModel | None) -> int:
+    """The only horizon for which requests can be answered."""
+    return model.predictor.horizon if model else NEXT_BAR
+
+
 def with_status(versions: DataFrame, name: str, status: str) -> DataFrame:
     """The versions of one model that have one status. Both are matched exactly."""
     return versions.where((F.col("model_name") == name) & (F.col("status") == status))

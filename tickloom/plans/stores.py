@@ -54,7 +54,7 @@ def offline_store_load(
     offline.seed(read_table(spark, data_dir, "stored_bars"))
     consumer = Consumer(spark, f"{workspace}/progress")
     messages = from_bar_archive(stream_table(spark, data_dir, "bar_messages"))
-    start_offline_load(messages, offline, consumer.afresh() if from_start else consumer).awaitTermination()
+    start_offline_load(messages, offline, consumer, from_start).awaitTermination()
     return offline.read()
 
 

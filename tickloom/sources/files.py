@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_IDENTITY = "identity.json"
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -65,3 +67,11 @@ class Folder:
         finally:
             stream.close()
         self.publish(draft, name)
+
+    def identity(self) -> str:
+        """A random name that stays with this folder, and that a new folder at the same path lacks."""
+        record = self.read_record(_IDENTITY)
+        if record is None:
+            record = {"id": uuid.uuid4().hex[:16]}
+            self.write_record(_IDENTITY, record)
+        return record["id"]

@@ -10,8 +10,8 @@ per-key state operator would give all its trades to one.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,8 +20,6 @@ from tickloom.schemas import Columns
 from tickloom.sources.batch_tables import AppendTable
 from tickloom.sources.files import Folder
 
-_IDENTITY = "consumer.json"
-
 
 class Consumer:
     """One job's progress through a stream, and its state, kept together in one folder.
@@ -34,10 +32,11 @@ class Consumer:
         self.spark = spark
         self.path = path.rstrip("/")
         self.every_seconds = every_seconds
+        self._rewinds = Folder(spark, f"{self.path}/rewinds")
 
-    def afresh(self) -> Consumer:
-        """A consumer without any progress, which reads the stream again from its start."""
-        return Consumer(self.spark, f"{self.path}-{uuid.uuid4().hex}", self.every_seconds)
+    def rewind(self) -> None:
+        """Forget how far the stream has been read. Its tables stay, so this suits jobs without state."""
+        self._rewinds.write_record(f"{self._reading() + 1}.json", {"at": datetime.now(UTC).isoformat()})
 
     def stage(self, name: str) -> Consumer:
         """A consumer for one stage of a job that has several."""
@@ -49,20 +48,20 @@ class Consumer:
 
     def label(self, unit: int | str) -> str:
         """The batch label of one unit of this consumer's work. No other consumer uses it."""
-        folder = Folder(self.spark, self.path)
-        identity = folder.read_record(_IDENTITY)
-        if identity is None:
-            identity = {"id": uuid.uuid4().hex[:16]}
-            folder.write_record(_IDENTITY, identity)
-        return f"{identity['id']}.{unit}"
+        return f"{Folder(self.spark, self.path).identity()}.{self._reading()}.{unit}"
 
     def start(
         self, stream: DataFrame, process: Callable[[DataFrame, str], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Call ``process(rows, label)`` for each micro-batch."""
-        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{self.path}/checkpoint")
+        checkpoint = f"{self.path}/checkpoints/{self._reading()}"
+        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
         if self.every_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self.every_seconds * 1000)} milliseconds")
         return writer.foreachBatch(lambda rows, number: process(rows, self.label(number))).start()
+
+    def _reading(self) -> int:
+        """Which reading of the stream this is, counting from 0."""
+        return len(self._rewinds.names())

@@ -48,8 +48,15 @@ def write_log(consumer: Consumer) -> AppendTable:
     return consumer.table("write_log", WRITE_LOG)
 
 
-def start_offline_load(messages: DataFrame, offline: KeyedTable, consumer: Consumer) -> StreamingQuery:
-    """Upsert bars by product and start time. The last message of a key replaces its whole row."""
+def start_offline_load(
+    messages: DataFrame, offline: KeyedTable, consumer: Consumer, from_start: bool = False
+) -> StreamingQuery:
+    """Upsert bars by product and start time. The last message of a key replaces its whole row.
+
+    ``from_start`` forgets the consumer's progress and reads the whole topic again.
+    """
+    if from_start:
+        consumer.rewind()
     return start_on_bars(messages, lambda bars, label: offline.upsert(latest_versions(bars), label), consumer)
 
 
