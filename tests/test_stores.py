@@ -130,6 +130,16 @@ def test_offline_reads_include_both_bounds(spark, tables):
     assert column(result, "start_time", "row_id") == [at(7200), at(3600), at(14_400)]
 
 
+def test_missing_bars_are_found_from_the_gaps_of_their_successors(spark, tables):
+    gap = {"inter_bar_gap_seconds": 1799.999001}
+    other = [bar(7, product_id="B", inter_bar_gap_seconds=0.0), bar(9, product_id="B", inter_bar_gap_seconds=None)]
+    tables.add(stored_bars=[*(bar(number, **gap) for number in (1, 2, 5, 6)), *other])
+    assert [list(row.values()) for row in rows_of(stores.offline_store_gaps(spark, tables.dir).orderBy("until"))] == [
+        ["HOT-USD", None, bar(0)["end_time"]],
+        ["HOT-USD", bar(2)["end_time"], bar(4)["end_time"]],
+    ]
+
+
 def test_candles_of_one_product_in_a_half_open_range(spark, tables):
     shapes = [bar(0), bar(1, 11), bar(2, 9, end_time=at(7199.999997)), bar(3, None), bar(4), bar(2, product_id="B")]
     tables.add(stored_bars=shapes)

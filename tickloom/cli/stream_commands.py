@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.cli.model_commands import SERVED_MODEL, read_served_model
 from tickloom.cli.options import DATA, OUTPUT, STORE, TABLE, Commands, option
+from tickloom.operators.lateness import STANDARD_LATENESS
 from tickloom.operators.running_indicators import RunningIndicators
 from tickloom.plans.inputs import read_bar_rules
 from tickloom.schemas import EXCHANGES
@@ -85,7 +86,7 @@ def stream_tick_bars(spark: SparkSession, options: Namespace) -> None:
     *STREAM,
     TRADES_IN,
     BARS_OUT,
-    option("--lateness", "seconds that a trade may be late", type=float, default=600),
+    option("--lateness", "seconds that a trade may be late", type=float, default=STANDARD_LATENESS.total_seconds()),
     option("--finish", "release the waiting trades at the end; the stream cannot go on then", action="store_true"),
 )
 def stream_reordered_bars(spark: SparkSession, options: Namespace) -> None:

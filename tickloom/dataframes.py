@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from tickloom.schemas import Columns
 from tickloom.session import shared_folder
 
+T = TypeVar("T")
+
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -95,7 +98,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side[T](spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
     """Run independent pieces of Spark work at once, so that one's small stages do not idle the cluster."""
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tickloom.dataframes import derive, materialize, summarize, union_all
 from tickloom.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_time, seconds_between, utc_date
 from tickloom.operators.series import Series
 from tickloom.schemas import KRAKEN, Columns
-from tickloom.sources.live_frames import classify_frames
+from tickloom.sources.live_frames import classify_frames, good_trades, offered_trades
 
 LATENCY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -73,19 +74,43 @@ def daily_latency(frames: DataFrame, fetches: DataFrame) -> DataFrame:
     return derive(days, **{name: f"found[{i}]" for i, name in enumerate(LATENCY_QUANTILES)}).drop("found")
 
 
-def hourly_feed_health(frames: DataFrame) -> DataFrame:
-    """Frame counts and waiting times per exchange and UTC hour, for a table or a stream."""
+def delivery_lag(frames: DataFrame, tolerance: timedelta) -> DataFrame:
+    """Per exchange and UTC hour of receipt, the seconds that trades took to arrive, and how many were late."""
+    trades = derive(
+        good_trades(offered_trades(frames)),
+        hour_start=floor_time("received_at", MICROS_PER_HOUR),
+        lag=seconds_between("ts", "received_at"),
+    )
     return summarize(
-        derive(classify_frames(frames), hour_start=floor_time("received_at", MICROS_PER_HOUR)),
+        trades,
         FEED_HOUR_KEY,
-        request_count="count(*)",
-        unreadable_count="count_if(unreadable)",
-        heartbeat_count="count_if(heartbeat)",
-        wait_sum="sum(wait_seconds)",
-        wait_max="max(wait_seconds)",
+        n_trades="count(*)",
+        lag_mean="avg(lag)",
+        lag_max="max(lag)",
+        n_late=f"count_if(lag > {tolerance.total_seconds()})",
     )
 
 
+def hourly_feed_health(frames: DataFrame) -> DataFrame:
+    """Frame counts and waiting times per exchange and UTC hour."""
+    one_frame_hours = derive(
+        classify_frames(frames),
+        hour_start=floor_time("received_at", MICROS_PER_HOUR),
+        request_count="1",
+        unreadable_count="int(unreadable)",
+        heartbeat_count="int(heartbeat)",
+        wait_sum="wait_seconds",
+        wait_max="wait_seconds",
+    )
+    return merge_feed_hours(one_frame_hours)
+
+
+def merge_feed_hours(hours: DataFrame) -> DataFrame:
+    """Combine figures of the same exchange and hour that were taken from different frames."""
+    sums = {name: f"sum({name})" for name in ("request_count", "unreadable_count", "heartbeat_count", "wait_sum")}
+    return summarize(hours, FEED_HOUR_KEY, **sums, wait_max="max(wait_max)")
+
+
 def buffered_writes(archive: DataFrame, policies: Sequence[FlushPolicy] = STANDARD_FLUSH_POLICIES) -> DataFrame:
     """Group the logged bar messages into the writes that each store's policy makes of them.
 

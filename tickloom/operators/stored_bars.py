@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import derive, last_per_key, summarize
+from tickloom.dataframes import derive, last_per_key, materialize, summarize
 from tickloom.functions.times import MICROS_PER_DAY, MICROS_PER_MILLI, epoch_micros, floor_div, instant, micros_between
-from tickloom.operators.series import number_rows
+from tickloom.operators.series import interleave, number_rows
 from tickloom.schemas import BAR, BAR_KEY, MESSAGE_ORDER, STORED_BAR
 
 _WHOLE_BAR = f"struct({', '.join(BAR)})"
@@ -71,6 +71,21 @@ def last_days(bars: DataFrame, days: int, latest_micros: int) -> DataFrame:
     return bars.where(f"end_time >= {instant(latest_micros - days * MICROS_PER_DAY)}")
 
 
+def missing_stretches(bars: DataFrame) -> DataFrame:
+    """Find where bars are missing, and the stretch of trades to backfill for each hole.
+
+    A bar's gap tells when the bar before it ended. If no bar of the product ended then, something
+    is missing ``until`` that time, ``after`` the last end before it (null if there is none).
+    """
+    ends = materialize(bars.select("product_id", "end_time").distinct())
+    end_before = "timestamp_micros(unix_micros(start_time) - bigint(rint(inter_bar_gap_seconds * 1e6)))"
+    implied = bars.where("inter_bar_gap_seconds != 0").selectExpr("product_id", f"{end_before} AS end_time")
+    timeline = materialize(interleave(ends, materialize(implied.subtract(ends)), ["product_id"], "end_time"))
+    last_ends = timeline.where("is_event").selectExpr("product_id", "n_events", "end_time AS after")
+    placed = timeline.where("NOT is_event").join(last_ends, ["product_id", "n_events"], "left")
+    return placed.selectExpr("product_id", "after", "end_time AS until")
+
+
 def candles(bars: DataFrame, after: datetime, until: datetime) -> DataFrame:
     """Place and shape a candle for each bar that starts after ``after`` and no later than ``until``."""
     in_range = f"start_time > {instant(epoch_micros(after))} AND start_time <= {instant(epoch_micros(until))}"

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.bars import IncrementalTickBars, write_configured_bars
+from tickloom.operators.lateness import STANDARD_LATENESS
 from tickloom.operators.tick_bars import (
     assign_trades,
     carried_state,
@@ -26,7 +27,6 @@ from tickloom.session import new_workspace
 from tickloom.sources.tables import read_table, stream_table, write_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.bars import (
-    STANDARD_LATENESS,
     ReorderedTickBars,
     read_tick_bars,
     read_volume_bars,

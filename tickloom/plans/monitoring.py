@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.dataframes import spread
+from tickloom.operators.lateness import STANDARD_LATENESS
 from tickloom.operators.monitoring import (
     STANDARD_FLUSH_POLICIES,
     FlushPolicy,
     buffered_writes,
     daily_latency,
+    delivery_lag,
     read_totals,
 )
 from tickloom.session import new_workspace
@@ -31,6 +34,11 @@ def fetch_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_latency(read_table(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "history_pages"))
 
 
+def trade_delivery_lag(spark: SparkSession, data_dir: str, lateness: timedelta = STANDARD_LATENESS) -> DataFrame:
+    """How long live trades take to arrive, per exchange and hour, to choose the lateness to tolerate."""
+    return delivery_lag(spread(read_table(spark, data_dir, "feed_frames"), "frame_id"), lateness)
+
+
 def feed_health_stream(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Stream the live frames into a table of hourly figures per exchange, and return it."""
     workspace = workspace or new_workspace(spark)

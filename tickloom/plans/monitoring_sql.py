@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from tickloom.plans.common_sql import seconds
-from tickloom.plans.ingest_sql import FRAMES
+from tickloom.plans.ingest_sql import FRAMES, LIVE_OFFERS
 
 _IS_HEARTBEAT = """CASE exchange WHEN 'Kraken' THEN doc ->> '$.channel' WHEN 'Coinbase' THEN doc ->> '$.type' END
     = 'heartbeat'"""
+_HOUR_OF_RECEIPT = "make_timestamptz(epoch_us(date_trunc('hour', make_timestamp(epoch_us(received_at)))))"
 
 INGEST_MONITORING = f"""WITH {FRAMES}
 SELECT exchange, count(*) AS request_count, count(wait_seconds) AS timed_count, sum(wait_seconds) AS wait_sum,
@@ -16,12 +17,18 @@ FROM (SELECT exchange, wait_seconds, {_IS_HEARTBEAT} AS heartbeat FROM frames
 GROUP BY exchange"""
 
 FEED_HEALTH_STREAM = f"""WITH {FRAMES}
-SELECT exchange, make_timestamptz(epoch_us(date_trunc('hour', make_timestamp(epoch_us(received_at))))) AS hour_start,
+SELECT exchange, {_HOUR_OF_RECEIPT} AS hour_start,
        count(*) AS request_count, count(*) FILTER (WHERE doc IS NULL) AS unreadable_count,
        count(*) FILTER (WHERE {_IS_HEARTBEAT}) AS heartbeat_count,
        sum(wait_seconds) AS wait_sum, max(wait_seconds) AS wait_max
 FROM frames GROUP BY exchange, hour_start"""
 
+TRADE_DELIVERY_LAG = f"""WITH {LIVE_OFFERS}
+SELECT exchange, {_HOUR_OF_RECEIPT} AS hour_start, count(*) AS n_trades,
+       avg(delay) AS lag_mean, max(delay) AS lag_max, count(*) FILTER (WHERE delay > 600) AS n_late
+FROM (SELECT *, {seconds("ts", "received_at")} AS delay FROM live_trades JOIN feed_frames USING (frame_id, exchange))
+GROUP BY exchange, hour_start"""
+
 STORE_FLUSH_MONITOR = f"""WITH
 paused AS (
     SELECT *, {seconds("lag(published_at) OVER (ORDER BY message_seq)", "published_at")} AS pause FROM bar_messages

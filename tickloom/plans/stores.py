@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.dataframes import spread
 from tickloom.jobs.history import backfill
 from tickloom.jobs.stores import merge_bars, rebuild_online_store
-from tickloom.operators.stored_bars import candles, in_time_order, of_products, recent_bars, with_epoch_millis
+from tickloom.operators.stored_bars import (
+    candles,
+    in_time_order,
+    missing_stretches,
+    of_products,
+    recent_bars,
+    with_epoch_millis,
+)
 from tickloom.plans.inputs import BARS_TABLE, read_bar_rules, read_bars_view
 from tickloom.session import new_workspace
 from tickloom.sources.catalog import Catalog
@@ -93,6 +100,11 @@ def offline_store_read(
     return in_time_order(recent_bars(read_table(spark, data_dir, "stored_bars"), products, days, now))
 
 
+def offline_store_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of time for which the offline table lacks bars and needs a backfill."""
+    return missing_stretches(read_table(spark, data_dir, "stored_bars"))
+
+
 def online_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of every product's online list as typed rows."""
     return decode_lists(read_table(spark, data_dir, "online_bars"))

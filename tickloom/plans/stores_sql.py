@@ -76,6 +76,14 @@ FROM stored_bars
 WHERE product_id IN ('BTC-USD', 'ETH-USD')
   AND end_timestamp_unix BETWEEN epoch_ms(TIMESTAMP '2025-01-14') AND epoch_ms(TIMESTAMP '2025-04-14')"""
 
+OFFLINE_STORE_GAPS = """
+SELECT product_id,
+       (SELECT max(end_time) FROM stored_bars b WHERE b.product_id = holes.product_id AND end_time < until) AS after,
+       until
+FROM (SELECT product_id, make_timestamptz(epoch_us(start_time) - (inter_bar_gap_seconds * 1e6)::BIGINT) AS until
+      FROM stored_bars WHERE inter_bar_gap_seconds != 0
+      EXCEPT SELECT product_id, end_time FROM stored_bars) holes"""
+
 ONLINE_STORE_READ = f"""
 SELECT product_id, pos::INT AS pos, {_fields({name: kind for name, kind in STORED_BAR.items() if kind != "string"})}
 FROM (SELECT product_id, unnest(range(len(items))) AS pos, unnest(items) AS doc

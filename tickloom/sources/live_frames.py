@@ -57,9 +57,7 @@ def offered_trades(frames: DataFrame) -> DataFrame:
     the others in its frame. Faulty rows keep the raw ``payload``.
     """
     parsed = with_document(frames, "payload", f"struct<{KRAKEN_FRAME}, {COINBASE_FRAME}>")
-    offers = parsed.selectExpr(
-        "frame_id", "exchange", "payload", "document IS NULL AS unreadable", f"posexplode({_OFFERS}) AS (pos, offer)"
-    )
+    offers = derive(parsed, unreadable="document IS NULL").selectExpr("*", f"posexplode({_OFFERS}) AS (pos, offer)")
     typed = derive(
         offers,
         pos=f"IF(unreadable, {WHOLE_FRAME}, pos)",
@@ -70,7 +68,7 @@ def offered_trades(frames: DataFrame) -> DataFrame:
         ts=parse_iso("offer.timestamp"),
     )
     return derive(typed, reason=_FAULT).selectExpr(
-        "frame_id", "pos", *TRADE, "reason", "IF(reason IS NULL, NULL, payload) AS payload"
+        "frame_id", "pos", *TRADE, "received_at", "reason", "IF(reason IS NULL, NULL, payload) AS payload"
     )
 
 

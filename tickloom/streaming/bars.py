@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.dataframes import cached, derive, materialize
-from tickloom.functions.times import instant
 from tickloom.jobs.bars import NUMBERED_TICK_BAR, VOLUME_FOLD, BarFold, tick_fold
-from tickloom.operators.lateness import READY, TOO_LATE, WAITING, triage_trades
+from tickloom.operators.lateness import READY, STANDARD_LATENESS, TOO_LATE, WAITING, triage_trades
 from tickloom.operators.tick_bars import CLOSING_ORDER
 from tickloom.operators.time_bars import RAW_TIME_BAR, WINDOW_KEY, fold_time_bars, merge_time_bars
 from tickloom.operators.trades import REJECTED_TRADE, SIZED_TRADE, TICK_IMBALANCE, TIME, BarRules
@@ -20,8 +19,7 @@ from tickloom.sources.batch_tables import COMPACT_RARELY, AppendTable, KeyedTabl
 from tickloom.sources.messages import decode_bars, encode_bars
 from tickloom.sources.topics import Topic
 from tickloom.streaming.consumer import Consumer
-
-STANDARD_LATENESS = timedelta(minutes=10)
+from tickloom.streaming.totals import add_to_totals
 
 _TICK_HEADERS = ("symbol", "bar_seq")
 
@@ -36,7 +34,8 @@ def start_tick_bars(
 ) -> StreamingQuery:
     """Publish tick-imbalance bars, keyed by product. A late trade joins the bar that is open.
 
-    ``open_bars`` is a state saved by a batch job, which a new consumer takes over.
+    A new consumer can take over the ``open_bars`` that a batch job has saved. The stream must then
+    hold only the trades after those of the batch job.
     """
 
     def publish(closed: DataFrame, label: str) -> None:
@@ -71,19 +70,10 @@ def time_bar_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_time_bars(trades: DataFrame, rules: BarRules, bars: KeyedTable, consumer: Consumer) -> StreamingQuery:
-    """Upsert the clock-time bars that each micro-batch changes.
-
-    The table itself is the state, so a trade can correct its bar however late it is.
-    """
+    """Upsert the clock-time bars that each micro-batch changes. A trade counts however late it is."""
 
     def process(usable: DataFrame, label: str) -> None:
-        if bars.has(label):
-            return
-        additions = materialize(fold_time_bars(usable))
-        oldest = additions.selectExpr("unix_micros(min(window_start))").first()[0]
-        if oldest is not None:
-            begun = bars.read().where(f"window_start >= {instant(oldest)}").join(additions, list(WINDOW_KEY), "semi")
-            bars.upsert(merge_time_bars(additions.unionByName(begun)), label)
+        add_to_totals(bars, fold_time_bars(usable), merge_time_bars, "window_start", label)
 
     return _start_on_usable(trades, rules, TIME, process, consumer)
 

@@ -50,12 +50,10 @@ class Consumer:
         """The batch label of one unit of this consumer's work. No other consumer uses it."""
         return f"{Folder(self.spark, self.path).identity()}.{self._reading()}.{unit}"
 
-    def start(
-        self, stream: DataFrame, process: Callable[[DataFrame, str], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, process: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Call ``process(rows, label)`` for each micro-batch."""
         checkpoint = f"{self.path}/checkpoints/{self._reading()}"
-        writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+        writer = stream.writeStream.option("checkpointLocation", checkpoint)
         if self.every_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.dataframes import cached, spread
-from tickloom.operators.monitoring import FEED_HOUR, FEED_HOUR_KEY, hourly_feed_health
+from tickloom.operators.monitoring import FEED_HOUR, FEED_HOUR_KEY, hourly_feed_health, merge_feed_hours
 from tickloom.schemas import EXCHANGES
 from tickloom.sources.batch_tables import COMPACT_OFTEN, AppendTable, KeyedTable
 from tickloom.sources.live_frames import FRAME_FAULT, frame_faults, good_trades, offered_trades
 from tickloom.sources.messages import encode_trades
 from tickloom.sources.topics import Topic
 from tickloom.streaming.consumer import Consumer
+from tickloom.streaming.totals import add_to_totals
 
 
 def skipped_frames(consumer: Consumer) -> AppendTable:
@@ -44,9 +45,9 @@ def feed_health_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_feed_health(frames: DataFrame, hours: KeyedTable, consumer: Consumer) -> StreamingQuery:
-    """Keep hourly figures per exchange up to date.
+    """Keep hourly figures per exchange up to date. A frame counts however late it is."""
 
-    There is no watermark, so a frame counts however late it is. The state grows by one row per
-    exchange and hour, whatever the traffic.
-    """
-    return consumer.start(hourly_feed_health(frames), hours.upsert, output_mode="update")
+    def process(batch: DataFrame, label: str) -> None:
+        add_to_totals(hours, hourly_feed_health(spread(batch, "frame_id")), merge_feed_hours, "hour_start", label)
+
+    return consumer.start(frames, process)
