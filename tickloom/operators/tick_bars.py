@@ -104,8 +104,9 @@ def fold_tick_bars(trades: DataFrame, previous: DataFrame | None = None, by_trad
     ``previous`` is the :func:`carried_state` of earlier trades. Trades count in arrival order
     unless ``by_trade_time`` is set.
     """
-    series = _signed_series(trades, SYMBOL_SERIES, TRADE_TIME_ORDER if by_trade_time else ARRIVAL_ORDER)
-    return _bars(series, _cut(series, _walk(series, previous)), _RAW_MEASURES, previous).selectExpr(*RAW_TICK_BAR)
+    series = _signed_series(trades, ["symbol"], TRADE_TIME_ORDER if by_trade_time else ARRIVAL_ORDER)
+    cut = _cut(series, _walk(series, previous))
+    return _bars(replace(series, keys=SYMBOL_SERIES), cut, _RAW_MEASURES, previous).selectExpr(*RAW_TICK_BAR)
 
 
 def finished_bars(raw_bars: DataFrame) -> DataFrame:
@@ -204,10 +205,10 @@ def _walk(series: Series, previous: DataFrame | None = None) -> DataFrame:
     )
     if previous is None:
         return walked
-    open_bars = previous.where("NOT closed").selectExpr(*series.keys, "tick_imbalance AS carried")
+    open_bars = previous.where("NOT closed").selectExpr(*SYMBOL_SERIES, "tick_imbalance AS carried")
     # A bar that is past a since lowered threshold resumes one trade short of it.
     carried = "greatest(1 - ceil(threshold), least(ceil(threshold) - 1, coalesce(carried, 0)))"
-    return derive(walked.join(open_bars, list(series.keys), "left"), walk=f"walk + {carried}")
+    return derive(walked.join(open_bars, list(SYMBOL_SERIES), "left"), walk=f"walk + {carried}")
 
 
 def _cut(series: Series, walked: DataFrame) -> DataFrame:

@@ -40,7 +40,15 @@ _BARS_PER_SLICE = 65_536
 
 
 def _units(volume: str) -> str:
-    return f"CAST(CAST({volume} AS decimal(28, 8)) * 100000000 AS decimal(28, 0))"
+    """A volume in units of 1e-8. Most scale exactly as doubles, which spares a slow decimal cast."""
+    scaled = f"rint({volume} * 1e8)"
+    exact = f"CAST(CAST({volume} AS decimal(28, 8)) * 100000000 AS decimal(28, 0))"
+    return f"IF({volume} < 1e7 AND {scaled} / 1e8 = {volume}, bigint({scaled}), {exact})"
+
+
+def _whole_bars(units: str) -> str:
+    """How many bars some units fill. Decimals are divided only where 64 bits do not suffice."""
+    return f"IF(greatest(total, size) < {2**63}, bigint({units}) div bigint(size), ({units}) div size)"
 
 
 def fold_volume_bars(trades: DataFrame, previous: DataFrame | None = None) -> DataFrame:
@@ -59,8 +67,9 @@ def fold_volume_bars(trades: DataFrame, previous: DataFrame | None = None) -> Da
             # A bar that is past a since lowered size resumes just short of it.
             total="total + least(coalesce(filled_units, 0), size - 1)",
         )
-    reach = derive(derive(running, to_bar="first_bar + total div size"), rest="total - (to_bar - first_bar) * size")
-    reach = derive(reach, from_bar="IF(units <= rest, to_bar, first_bar + (total - units) div size)")
+    reach = derive(
+        running, from_bar=f"first_bar + {_whole_bars('total - units')}", to_bar=f"first_bar + {_whole_bars('total')}"
+    )
     slices = derive(reach, from_bar=f"explode(sequence(from_bar, to_bar, {_BARS_PER_SLICE}))")
     parts = derive(slices, bar_seq=f"explode(sequence(from_bar, least(to_bar, from_bar + {_BARS_PER_SLICE - 1})))")
     bars = summarize(
@@ -76,7 +85,7 @@ def fold_volume_bars(trades: DataFrame, previous: DataFrame | None = None) -> Da
         start_time="min_by(ts, n)",
         end_time="max_by(ts, n)",
         closed="max(to_bar) > bar_seq",
-        filled_units="IF(max(to_bar) > bar_seq, max(size), max(rest))",
+        filled_units="IF(max(to_bar) > bar_seq, max(size), max(total) % max(size))",
         last_trade_seq="max(trade_seq)",
     )
     return bars if previous is None else _with_earlier_trades(bars, previous)

@@ -53,14 +53,21 @@ def backfill_job(spark: SparkSession, data_dir: str, workspace: str | None = Non
 
 
 def offline_store_load(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, from_start: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    from_start: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Drain the bar topic into a copy of the stored bars. ``from_start`` forgets earlier progress."""
+    """Drain the bar topic into a copy of the stored bars, and return that table.
+
+    ``from_start`` forgets earlier progress, and ``files_per_batch`` bounds the size of each upsert.
+    """
     workspace = workspace or new_workspace(spark)
     offline = Catalog(spark, f"{workspace}/store").offline_table(BARS_TABLE)
     offline.seed(read_table(spark, data_dir, "stored_bars"))
     consumer = Consumer(spark, f"{workspace}/progress")
-    messages = from_bar_archive(stream_table(spark, data_dir, "bar_messages"))
+    messages = from_bar_archive(stream_table(spark, data_dir, "bar_messages", files_per_batch))
     start_offline_load(messages, offline, consumer, from_start).awaitTermination()
     return offline.read()
 
