@@ -142,16 +142,16 @@ class Series:
     @property
     def starts_here(self) -> str:
         """The condition that the span holds the first row of the series."""
-        return f"{_BEFORE}rows IS NULL"
+        return f"{_BEFORE}rows = 0"
 
     @property
     def position(self) -> str:
         """A row's place in its whole series, from 0."""
-        return f"(row_number() {self.in_order} - 1 + coalesce({_BEFORE}rows, 0L))"
+        return f"(row_number() {self.in_order} - 1L + {_BEFORE}rows)"
 
     def running_sum(self, column: str) -> str:
         """The sum over the whole series so far, for a column named in ``sums``."""
-        return f"(coalesce(sum({column}) {self.so_far()}, 0) + coalesce({_BEFORE}{column}, 0))"
+        return f"(coalesce(sum({column}) {self.so_far()}, 0) + {_BEFORE}{column})"
 
     def running_max(self, column: str) -> str:
         """The maximum over the whole series so far, for a column named in ``maxima``."""
@@ -162,8 +162,9 @@ class Series:
     ) -> DataFrame:
         """Lay the rows out for windows that reach ``look_back`` and ``look_ahead`` rows far."""
         totals = {"rows": "sum", **dict.fromkeys(sums, "sum"), **dict.fromkeys(maxima, "max")}
+        nothing_before = {_BEFORE + column: "0" if combine == "sum" else "NULL" for column, combine in totals.items()}
         if not self.is_cut:
-            return derive(self.rows, **{SPAN: "0", _OWNED: "true"}, **{_BEFORE + column: "NULL" for column in totals})
+            return derive(self.rows, **{SPAN: "0", _OWNED: "true"}, **nothing_before)
 
         if look_back or look_ahead:
             # A span is kept at least as long as what it borrows.
@@ -177,7 +178,7 @@ class Series:
         routed = blocked.join(F.broadcast(routes), [*self.keys, _BLOCK], "left")
         return routed.selectExpr(
             *self.rows.columns,
-            *(_BEFORE + column for column in totals),
+            *(f"coalesce({name}, {nothing}) AS {name}" for name, nothing in nothing_before.items()),
             f"coalesce({SPAN}, {home}) AS {SPAN}",
             f"coalesce({SPAN}, {home}) = {home} AS {_OWNED}",
         ).repartitionById(len(cuts) // per_span + 1, SPAN)
