@@ -112,8 +112,13 @@ def test_the_first_named_model_wins_ties_and_missing_models_decide_nothing(spark
         [4, None, "linear", None, 70, False, False],
         [5, None, None, None, None, False, False],
     ]
-    sensible = choose_models(table, "run_id", RegistrationRule.CHALLENGER_BETTER)
-    assert column(sensible.where("registered"), "run_id") == [1]
+    for rule, runs in [(RegistrationRule.CHALLENGER_BETTER, [1]), (RegistrationRule.ALWAYS, [1, 2, 3, 4])]:
+        assert column(choose_models(table, "run_id", rule).where("registered"), "run_id") == runs
+
+
+def test_a_challenger_that_could_never_be_chosen_is_refused():
+    with pytest.raises(ValueError, match="ridge"):
+        TrainingSettings(challengers={"ridge": LeastSquares(jitter=1.0)})
 
 
 def test_a_training_run_leaves_a_model_that_can_be_promoted_and_served(spark, sample, rows, workspace):
@@ -137,7 +142,7 @@ def test_a_training_run_leaves_a_model_that_can_be_promoted_and_served(spark, sa
     assert forecasts and all(np.isfinite(row["predicted_pct_change"]) for row in forecasts)
 
 
-def test_the_registry_numbers_versions_per_model_and_checks_promotions(spark, workspace):
+def test_the_registry_numbers_versions_per_model_and_refuses_bad_promotions(spark, workspace):
     registry = Registry(spark, workspace)
     versions = [registry.register(name, "run", STANDARD_FEATURES, "/models/run") for name in ("a", "b", "a")]
     assert versions == ["1.0.0", "1.0.0", "2.0.0"]

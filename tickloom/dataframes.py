@@ -22,6 +22,7 @@ from tickloom.session import shared_folder
 T = TypeVar("T")
 
 MAX_BROADCAST_ROWS = 500_000
+_MAX_FAN_OUT = 8
 
 
 def quoted(text: str) -> str:
@@ -73,9 +74,12 @@ def as_lookup(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
 
 
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Share rows among all cores before costly parsing, if they come from too few files to do so."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_column) if rows.rdd.getNumPartitions() <= cores else rows
+    """Share rows among more cores before costly parsing, if they come from too few files to use them.
+
+    The fan-out is limited, so that a small micro-batch does not become thousands of tiny files.
+    """
+    cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(min(cores, _MAX_FAN_OUT * partitions), unique_column) if 0 < partitions <= cores else rows
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,12 +51,10 @@ class BarFold:
         state.append(self.carry(raw_bars, previous), label)
 
 
-def tick_fold(by_trade_time: bool = False) -> BarFold:
-    """Tick-imbalance bars, in arrival or in trade-time order."""
-    fold = partial(tick_bars.fold_tick_bars, by_trade_time=by_trade_time)
-    return BarFold(TICK_IMBALANCE, tick_bars.RAW_TICK_BAR, fold, tick_bars.finished_bars, tick_bars.carried_state)
-
-
+TICK_FOLD = BarFold(
+    TICK_IMBALANCE, tick_bars.RAW_TICK_BAR, tick_bars.fold_tick_bars, tick_bars.finished_bars, tick_bars.carried_state
+)
+TICK_FOLD_BY_TRADE_TIME = replace(TICK_FOLD, fold=partial(tick_bars.fold_tick_bars, by_trade_time=True))
 VOLUME_FOLD = BarFold(
     VOLUME, volume_bars.RAW_VOLUME_BAR, volume_bars.fold_volume_bars, volume_bars.full_bars, volume_bars.carried_state
 )
@@ -90,7 +88,7 @@ class IncrementalTickBars:
         progress = self.progress
         if through is not None and (progress is None or through > progress):
             usable = rules.usable_trades(self._unread(trades).where(f"trade_seq <= {through}"), TICK_IMBALANCE)
-            tick_fold().step(usable, self.state, self.bars.append, f"{_RUN_PREFIX}{through}")
+            TICK_FOLD.step(usable, self.state, self.bars.append, f"{_RUN_PREFIX}{through}")
 
 
 def write_configured_bars(trades: DataFrame, rules: BarRules, path: str) -> DataFrame:

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from tickloom.dataframes import derive, materialize, one_row, side_by_side, union_all
 from tickloom.models import baselines
-from tickloom.models.challengers import BOOSTED_TREES, LINEAR, BoostedTrees, Challenger, LeastSquares, fit_model
+from tickloom.models.challengers import (
+    BOOSTED_TREES,
+    CHALLENGERS,
+    LINEAR,
+    BoostedTrees,
+    Challenger,
+    LeastSquares,
+    fit_model,
+)
 from tickloom.models.evaluation import RegistrationRule, choose_models, scores
 from tickloom.models.registry import STANDARD_MODEL_NAME, Registry
 from tickloom.operators.feature_config import STANDARD_FEATURES, FeatureConfig
@@ -64,6 +72,10 @@ class TrainingSettings:
     model_name: str = STANDARD_MODEL_NAME
     registration_rule: RegistrationRule = RegistrationRule.CHALLENGER_BETTER
 
+    def __post_init__(self) -> None:
+        if unknown := sorted(self.challengers.keys() - set(CHALLENGERS)):
+            raise ValueError(f"Challengers must be named one of {CHALLENGERS}, not {unknown}.")
+
     def to_json(self) -> str:
         """The settings other than the features, which are recorded on their own."""
         described = asdict(self) | {"registration_rule": self.registration_rule.value}
@@ -120,6 +132,8 @@ def train(bars: DataFrame, settings: TrainingSettings, experiments: Experiments)
         if decision.registered:
             version = experiments.registry.register(settings.model_name, key, settings.features, path)
             logger.info("Registered it as version %s of %s.", version, settings.model_name)
+        else:
+            logger.info("It is not registered, as the rule is %s.", settings.registration_rule.value)
     return metrics.join(choice, "experiment_key").selectExpr(
         *RUN_METRIC,
         "model <=> best_baseline OR model <=> best_challenger AS is_best",

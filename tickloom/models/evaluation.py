@@ -29,6 +29,7 @@ class RegistrationRule(Enum):
 
     CHALLENGER_BETTER = "challenger_better"
     BASELINE_BETTER = "baseline_better"
+    ALWAYS = "always"
 
 
 def error_metrics(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,7 +63,7 @@ def logged_errors(forecast_log: DataFrame, bars: DataFrame) -> DataFrame:
 def choose_models(metrics: DataFrame, run_key: str, rule: RegistrationRule) -> DataFrame:
     """Per run, the baseline and the challenger with the lowest test ``mape``, and what follows.
 
-    The model named first wins a tie. Nothing is better than, or registered against, a missing model.
+    The model named first wins a tie. Neither side is better if one of them is missing.
     """
     tested = {
         name: f"max(mape) FILTER (WHERE model = '{name}' AND split = '{TEST}')" for name in (*BASELINES, *CHALLENGERS)
@@ -72,6 +73,7 @@ def choose_models(metrics: DataFrame, run_key: str, rule: RegistrationRule) -> D
         best,
         challenger_better=_lower("challenger.mape", "baseline.mape"),
         baseline_better=_lower("baseline.mape", "challenger.mape"),
+        always="challenger IS NOT NULL",
     )
     return compared.selectExpr(
         run_key,

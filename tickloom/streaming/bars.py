@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.dataframes import cached, derive, materialize
-from tickloom.jobs.bars import NUMBERED_TICK_BAR, VOLUME_FOLD, BarFold, tick_fold
+from tickloom.jobs.bars import NUMBERED_TICK_BAR, TICK_FOLD, TICK_FOLD_BY_TRADE_TIME, VOLUME_FOLD, BarFold
 from tickloom.operators.lateness import READY, STANDARD_LATENESS, TOO_LATE, WAITING, triage_trades
 from tickloom.operators.tick_bars import CLOSING_ORDER
 from tickloom.operators.time_bars import RAW_TIME_BAR, WINDOW_KEY, fold_time_bars, merge_time_bars
@@ -41,7 +41,7 @@ def start_tick_bars(
     def publish(closed: DataFrame, label: str) -> None:
         bars.publish(encode_bars(closed, CLOSING_ORDER, headers=_TICK_HEADERS), label)
 
-    return _start_fold(trades, rules, tick_fold(), publish, consumer, open_bars)
+    return _start_fold(trades, rules, TICK_FOLD, publish, consumer, open_bars)
 
 
 def read_tick_bars(bars: Topic) -> DataFrame:
@@ -86,7 +86,7 @@ class ReorderedTickBars:
         self.consumer = consumer
         self.lateness = lateness
         self.too_late = consumer.table("too_late_trades", SIZED_TRADE)
-        self._fold = tick_fold(by_trade_time=True)
+        self._fold = TICK_FOLD_BY_TRADE_TIME
         self._waiting = consumer.table("waiting_trades", SIZED_TRADE)
         self._open_bars = consumer.table("open_bars", self._fold.state_columns)
 
