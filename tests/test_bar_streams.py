@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 from tests import by_hand, made_up
 from tests.made_up import RULES, trade
 from tests.support import Tables, assert_rows, column, in_parts, rows_of
+from tickloom.operators.lateness import triage_trades
 from tickloom.plans import bars
-from tickloom.plans.inputs import read_bar_rules
+from tickloom.plans.inputs import read_bar_rules, read_usable_trades
 from tickloom.schemas import BAR
 from tickloom.sources.tables import stream_table
 from tickloom.sources.topics import FolderTopic
@@ -72,6 +74,20 @@ def test_partly_filled_volume_bars_survive_restarts(spark, tables, workspace):
     assert_rows(result.drop("unique_id"), expected, ["product_id", "bar_seq"])
 
 
+def test_a_hot_products_volume_bars_go_on_from_the_open_bar(spark, tables, workspace, cut_series):
+    tables.add(**RULES)
+    for part in in_parts(TRADES, 310):
+        result = bars.volume_bars_stream(spark, tables.add(trades=part).dir, workspace)
+    assert_rows(result, rows_of(bars.volume_bars(spark, tables.dir)), ["product_id", "bar_seq"])
+
+
+def test_lateness_is_judged_across_the_spans_of_a_hot_symbol(spark, tables, cut_series):
+    usable = read_usable_trades(spark, tables.add(trades=TRADES, **RULES).dir, "tick imbalance")
+    too_late = triage_trades(usable, timedelta(seconds=30)).where("status = 'too_late'")
+    expected = by_hand.split_late(TICK_TRADES, timedelta(seconds=30))[1]
+    assert column(too_late, "trade_seq") == [row["trade_seq"] for row in expected]
+
+
 def test_late_trades_correct_their_time_bar(spark, tables, workspace, crash_before):
     first, second = in_parts(TRADES, 350)
     bars.time_bars_stream(spark, tables.add(trades=first, **RULES).dir, workspace)
