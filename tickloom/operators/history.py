@@ -23,6 +23,9 @@ PAGE: Columns = {
     "trades": PAGE_TRADES,
 }
 
+# A page holds up to 1,000 trades, so a pair's pages are cut into spans sooner than other rows.
+_PAGE_WEIGHT = 16
+
 
 def answer_stats(answers: DataFrame) -> DataFrame:
     """Per fetch: its outcome, how many trades it brought and the times of the first and last."""
@@ -48,7 +51,7 @@ def drop_overlap(pages: DataFrame) -> DataFrame:
 
     The exchange includes the trade at the cursor in both pages. Other repeats are real trades.
     """
-    series = Series.measure(pages.where("size(trades) > 0"), ["pair"], ["since_ns"])
+    series = Series.measure(pages.where("size(trades) > 0"), ["pair"], ["since_ns"], row_weight=_PAGE_WEIGHT)
     linked = derive(series.spans(look_back=1), handed_over=f"lag(element_at(trades, -1)) {series.in_order}")
     repeats = " AND ".join(f"trades[0].{name} = handed_over.{name}" for name in ("side", "price", "volume", "ts"))
     trimmed = derive(linked, trades=f"IF({repeats}, slice(trades, 2, size(trades)), trades)")

@@ -74,13 +74,14 @@ class Series:
     blocks_per_span: int = 1
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_weight: int = 1) -> Series:
         """Count the series and, if one is too long, choose where to cut.
 
         ``rows`` is read here and up to twice more, so materialize it first if it is costly.
+        A ``row_weight`` says that one row is as much work as that many ordinary ones.
         """
         settings = rows.sparkSession.conf
-        always_whole = int(settings.get(ALWAYS_WHOLE_SETTING, str(DEFAULT_ALWAYS_WHOLE)))
+        always_whole = math.ceil(int(settings.get(ALWAYS_WHOLE_SETTING, str(DEFAULT_ALWAYS_WHOLE))) / row_weight)
         n_tasks = int(settings.get("spark.sql.shuffle.partitions"))
         smallest_span = math.ceil(always_whole / 4)
 
