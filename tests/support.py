@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import MODEL_VERSION, Columns
-from tickloom.sources.tables import INPUT_TABLES, table_path
+from tickloom.sources.tables import INPUT_TABLES
 
 Row = dict[str, Any]
 
@@ -55,8 +55,8 @@ class Tables:
     def sql(self, statement: str) -> pa.Table:
         """Run DuckDB SQL over the tables."""
         with duckdb.connect() as database:
-            for name in INPUT_TABLES:
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(self.dir, name)}'")
+            for table in self.folder.glob("*.parquet"):
+                database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
             return database.sql(statement).to_arrow_table()
 
     def rows(self, name: str) -> list[Row]:
