@@ -13,7 +13,7 @@ from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.schemas import Columns
@@ -23,6 +23,7 @@ T = TypeVar("T")
 
 MAX_BROADCAST_ROWS = 500_000
 _MAX_FAN_OUT = 8
+_SALTS_PER_TASK = 4
 
 
 def quoted(text: str) -> str:
@@ -73,6 +74,33 @@ def as_lookup(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def with_group_totals(rows: DataFrame, key: str, id_column: str, /, **totals: tuple[str, str]) -> DataFrame:
+    """Give each row totals over the rows with its non-null ``key``, as ``name=(sum|min|max, formula)``.
+
+    A group is totalled in salted parts and its rows meet only their part, so no task gets a whole group.
+    """
+    salted, group = _salted(rows, id_column), Window.partitionBy(key)
+    parts = summarize(salted, [key, "_salt"], **{name: f"{how}({what})" for name, (how, what) in totals.items()})
+    whole = parts.withColumns({name: F.expr(f"{how}({name})").over(group) for name, (how, _) in totals.items()})
+    return salted.join(whole, [key, "_salt"]).drop("_salt")
+
+
+def salted_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """Left-join a table with one row per key to rows among which one key may be very common.
+
+    Null matches null. A lookup row is copied only to the salts that ask for it.
+    """
+    salted = _salted(rows, id_column).withColumn("_key", F.struct(*keys))
+    lookup = lookup.withColumn("_key", F.struct(*keys)).drop(*keys)
+    wanted = salted.select("_key", "_salt").distinct().join(lookup, "_key")
+    return salted.join(wanted, ["_key", "_salt"], "left").drop("_key", "_salt")
+
+
+def _salted(rows: DataFrame, id_column: str) -> DataFrame:
+    n_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(id_column), F.lit(n_salts)))
+
+
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     """Share rows among more cores before costly parsing, if they come from too few files to use them.
 
