@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tickloom.llm.blocks import BLOCK_BYTES_SETTING
+from tickloom.llm.blocks import BLOCK_BYTES_SETTING, FAN_OUT_SETTING
 
 
 @pytest.fixture
@@ -13,3 +13,11 @@ def small_blocks(spark):
     spark.conf.set(BLOCK_BYTES_SETTING, "40000")
     yield
     spark.conf.unset(BLOCK_BYTES_SETTING)
+
+
+@pytest.fixture
+def relays(spark, small_blocks):
+    """Send the keys through two levels of relays, as in a very large corpus."""
+    spark.conf.set(FAN_OUT_SETTING, "3")
+    yield
+    spark.conf.unset(FAN_OUT_SETTING)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 #: Names that the operators use for their own columns.
 CLASHING = (
     "block shard size length prefix word bit bits digest keep_id kept tokens signature copies weight target rate "
-    "row piece start offset sequence_id number lot host template score limit count spans fingerprint dropped_id _salt _key"
+    "row piece start offset sequence_id number lot host template score limit count spans fingerprint "
+    "dropped_id _salt _key"
 ).split()
 
 _SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
@@ -45,7 +46,15 @@ def odd_rows(seed: int = 1) -> list[tuple]:
     rng = random.Random(seed)
     base, passage, long_text, hot = prose(rng, 120), prose(rng, 60), prose(rng, 40_000), prose(rng, 50)
     texts = [None, None, "", " \t\r\n", "\x0b\x0c", "a", "A", "É", "é", "a b", "A\nB", "a b", "\0", "😀 " * 70]
-    texts += ["x" * 5000, "x" * 4999 + "y", "x" * 200 + " y", "ab " * 300, "ab " * 34, "one two three four", "one two three four five"]
+    texts += [
+        "x" * 5000,
+        "x" * 4999 + "y",
+        "x" * 200 + " y",
+        "ab " * 300,
+        "ab " * 34,
+        "one two three four",
+        "one two three four five",
+    ]
     texts += [long_text, long_text.upper(), long_text[:-1] + "#", f"{passage}\n{prose(rng, 3)}\n{passage}"]
     texts += [edited(rng, base, rng.randint(1, 5)) for _ in range(30)]
     texts += [f"{prose(rng, rng.randint(0, 30))} {passage}\t{prose(rng, rng.randint(0, 30))}" for _ in range(20)]

@@ -20,7 +20,9 @@ def test_words_and_their_hashes(texts):
     batch = Texts(pa.array(["cut off", *texts], pa.string())[1:])
     words = batch.words()
     found = [bytes(batch.data[start : start + length]).decode() for start, length in zip(words.starts, words.lengths)]
-    assert [found[start:end] for start, end in zip(words.offsets, words.offsets[1:])] == [words_of(text) for text in texts]
+    assert [
+        found[start:end] for start, end in zip(words.offsets, words.offsets[1:])
+    ] == [words_of(text) for text in texts]
     hashes = batch.hashes(words.starts, words.lengths).tolist()
     assert len(set(zip(found, hashes))) == len(set(found)) == len(set(hashes))
 
@@ -44,7 +46,9 @@ def test_windows_over_values(values, width):
 @given(st.sets(st.integers(0, 60)), st.integers(1, 9))
 def test_covered_runs_are_maximal(starts, width):
     runs = arrays.covered_runs(np.array(sorted(starts), np.int64), width)
-    assert set(np.flatnonzero(arrays.run_mask(*runs, 70))) == {start + step for start in starts for step in range(width)}
+    assert set(np.flatnonzero(arrays.run_mask(*runs, 70))) == {
+        start + step for start in starts for step in range(width)
+    }
     assert (runs[0][1:] > runs[1][:-1]).all()
 
 

@@ -12,7 +12,15 @@ import pytest
 
 from tests.llm.corpora import by_id, frame, odd_rows, prose
 from tickloom.llm import fingerprints
-from tickloom.llm.fingerprints import MAX_SCORE, MIN_POPULARITY, WINDOW, entropy_scores, fingerprint_texts, learn_rarity, likeness
+from tickloom.llm.fingerprints import (
+    MAX_SCORE,
+    MIN_POPULARITY,
+    WINDOW,
+    entropy_scores,
+    fingerprint_texts,
+    learn_rarity,
+    likeness,
+)
 from tickloom.llm.texts import Texts
 
 
@@ -24,7 +32,9 @@ def _scores(text: str) -> list[int]:
 def test_scores_are_the_entropy_of_each_window():
     text = prose(random.Random(0), 80) + "a" * 40 + "".join(map(chr, range(40, 90)))
     for start, score in enumerate(_scores(text)):
-        entropy = -sum(n / WINDOW * math.log2(n / WINDOW) for n in Counter(text.encode()[start : start + WINDOW]).values())
+        entropy = -sum(
+            n / WINDOW * math.log2(n / WINDOW) for n in Counter(text.encode()[start : start + WINDOW]).values()
+        )
         assert score == pytest.approx(MAX_SCORE * entropy / math.log2(WINDOW), abs=1.1)
 
 
@@ -47,7 +57,9 @@ def test_likeness_follows_the_shared_part(spark):
     rng = random.Random(2)
     text = prose(rng, 3000)
     others = [text[: len(text) * quarters // 4] + prose(rng, 3000 - 750 * quarters) for quarters in range(5)]
-    docs = frame(spark, [(quarters, text, other) for quarters, other in enumerate(others)]).withColumnRenamed("lang", "other")
+    docs = frame(
+        spark, [(quarters, text, other) for quarters, other in enumerate(others)]
+    ).withColumnRenamed("lang", "other")
     compared = fingerprint_texts(docs, learn_rarity(docs), ["other"])
     found = by_id(compared.withColumn("stored", likeness("other_fingerprint", "fingerprint")))
     near = [found[quarters].near_other for quarters in range(5)]

@@ -14,7 +14,9 @@ from tickloom.llm.html_extraction import extract_main_text, main_text
 
 def pages_frame(spark, rows):
     schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
-    return with_clashing_columns(spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)))
+    return with_clashing_columns(
+        spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+    )
 
 
 @pytest.mark.parametrize(
@@ -30,10 +32,17 @@ def pages_frame(spark, rows):
         ("<nav>n</nav><header>h</header><div>kept</div><aside>s</aside><form>f</form><footer>f</footer>", "kept"),
         ("x<article><header><h1>T</h1></header><p>a</p><div class='adSlot'>ad</div><p>b</article>y", "T a b"),
         ("<main><p>a</p><section id=comments><article>a long comment</article></section></main>", "a"),
-        ("<form><div class='has-sidebar'><h1>T</h1><p>the whole story</p><aside>s</aside></div></form>", "T the whole story"),
+        (
+            "<form><div class='has-sidebar'><h1>T</h1><p>the whole story</p><aside>s</aside></div></form>",
+            "T the whole story",
+        ),
         ("<div hidden>x</div><p style='display: none'>y</p><p>a <span class=ad><span>b</span>c</span>d", "a d"),
         ("<div><a href=/>Home</a> | <a href=/x>More</a></div><p>see <a href=/y>this</a> page", "see this page"),
-        ("<div class=x>stray</div><div class=y><h1>T</h1><div class=z><p>one long paragraph</p></div></div>", "T one long paragraph"),
+        (
+            "<div class=x>stray</div><div class=y><h1>T</h1><div class=z><p>one long paragraph</p></div></div>",
+            "T one long paragraph",
+        ),
+        ("<article><h1>T</h1><p><a href=/>a</a><ul><li><a href=/>more</a></ul></article><article>b</article>", "T a"),
         ("<nav>only a menu</nav>", ""),
     ],
     ids=lambda value: value[:20],
@@ -47,7 +56,8 @@ def test_deep_and_broken_markup_is_read_without_error():
     assert main_text("<div>a" * 20_000) == " ".join("a" * 20_000)
     assert main_text("kept" + '<a b="' * 20_000) == "kept"
     rng = random.Random(0)
-    bits = "< > / = ' \" <p> </p> <div </div> <article> </article> <header> <h1> <li> <td> <table> <!-- --> &# x <main> <nav>".split()
+    bits = "< > / = ' \" <p> </p> <div </div> <article> </article> <header> <h1>".split()
+    bits += "<li> <td> <table> <!-- --> &# x <main> <nav>".split()
     for _ in range(3000):
         text = main_text("".join(rng.choices([*bits, " "], k=rng.randint(1, 25))))
         assert text == " ".join(text.split())
@@ -64,7 +74,9 @@ def test_templates_without_any_telling_markup_go_by_host(spark, max_broadcast):
         html = f"<div><div><p>{notice}</p></div>{story}<p>{byline}</p></div>"
         cases.append((n, f"https://{'user@News' if n % 2 else 'news'}.example.org:80/{n}", html, text))
     cases.append((30, "http://other.example.org/", f"<div><p>{notice}</p></div>", notice))
-    cases += [(40 + n, "//copies.example.org", f"<aside>{n}</aside><div><p>{copied}</p></div>", copied) for n in range(9)]
+    cases += [
+        (40 + n, "//copies.example.org", f"<aside>{n}</aside><div><p>{copied}</p></div>", copied) for n in range(9)
+    ]
     cases += [(50 + n, None, f"<div><p>{notice}</p></div><div><p>{n}</p></div>", f"{notice} {n}") for n in range(6)]
     cases += [cases[1], (None, "no url", "", ""), (60, "https://news.example.org/gone", None, "")]
 

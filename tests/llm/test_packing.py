@@ -21,7 +21,9 @@ from tickloom.llm.tokenizing import TextEncoder, WordEncoder, tokenizer_path
 def plain_pieces(rows, capacity: int = 2048) -> list[tuple]:
     tokenizer = Tokenizer.from_file(str(tokenizer_path(TOKENIZER)))
     pieces = []
-    for (doc_id, *_), encoding in zip(rows, tokenizer.encode_batch([row[1] or "" for row in rows], add_special_tokens=False)):
+    for (doc_id, *_), encoding in zip(
+        rows, tokenizer.encode_batch([row[1] or "" for row in rows], add_special_tokens=False)
+    ):
         ids = np.array([*encoding.ids, 0], "<u4")
         for piece, start in enumerate(range(0, len(ids), capacity)):
             own = ids[start : start + capacity]
@@ -31,7 +33,9 @@ def plain_pieces(rows, capacity: int = 2048) -> list[tuple]:
 
 @pytest.mark.parametrize(("kind", "name"), [(WordEncoder, TOKENIZER), (TextEncoder, "byte_bpe_50k.json")])
 def test_encoders_give_the_ids_of_the_tokenizer(kind, name):
-    rng, tokenizer, encoder = random.Random(0), Tokenizer.from_file(str(tokenizer_path(name))), kind(tokenizer_path(name))
+    rng, tokenizer, encoder = random.Random(0), Tokenizer.from_file(
+        str(tokenizer_path(name))
+    ), kind(tokenizer_path(name))
     bits = [*"aeΣİ's1.!😀́  \x1f\x85\0 \n\t\x0b", "the ", "<|endoftext|>", "'ll", "한"]
     for extra in ([], [], ["^", " ^ "], []):
         texts = [None, "", *("".join(rng.choices(bits + extra, k=rng.randint(0, 30))) for _ in range(400))]
@@ -69,7 +73,9 @@ def test_sequences_of_odd_rows_give_back_every_piece(spark):
     packed = pack_pieces(pieces.selectExpr("*", "'old' AS offset", "7 AS lot"), capacity=256, pieces_per_lot=500)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     placed = packed.collect()
-    restored = [(*row[:4], sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]) for row in placed]
+    restored = [
+        (*row[:4], sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]) for row in placed
+    ]
     assert Counter(restored) == Counter(plain_pieces(rows, 256))
     assert sum(map(len, sequences.values())) == 4 * sum(row.length for row in placed)
     assert max(map(len, sequences.values())) == 4 * 256

@@ -34,7 +34,28 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 def test_base_kinds_match_their_definitions_in_any_context(spark):
     rng = random.Random(3)
-    bits = ["4111", "1111", "0000", "1", "25", "256", "007", ".", ".", "-", " ", "+", "(", ")", "@", "a", "b.c", "😀", "٣", "\n"]
+    bits = [
+        "4111",
+        "1111",
+        "0000",
+        "1",
+        "25",
+        "256",
+        "007",
+        ".",
+        ".",
+        "-",
+        " ",
+        "+",
+        "(",
+        ")",
+        "@",
+        "a",
+        "b.c",
+        "😀",
+        "٣",
+        "\n",
+    ]
     bits += ["1.2.3.4", "4111 1111 1111 1111", "+1 (202) 555-0100", "x@example.org", " version ", " order ", " card "]
     texts = ["".join(rng.choices(bits, k=rng.randint(0, 25))) for _ in range(3000)]
     found = by_id(find_personal_data(frame(spark, list(enumerate(texts)))))
@@ -71,5 +92,7 @@ def test_context_moves_the_score_both_ways(spark):
 def test_every_row_gives_a_row_and_long_runs_take_linear_time(spark):
     long_text = "a" * 300_000 + "@ " + "1" * 300_000 + " " + "0" * 5000 + ".0.0.1 z@example.org"
     rows = [(1, None), (2, ""), (None, "a@b.c"), (3, "a@b.c"), (3, "a@b.c"), (4, long_text)]
-    found = [(row.doc_id, [span.kind for span in row.spans]) for row in find_personal_data(frame(spark, rows)).collect()]
+    found = [
+        (row.doc_id, [span.kind for span in row.spans]) for row in find_personal_data(frame(spark, rows)).collect()
+    ]
     assert found == [(1, []), (2, []), (None, ["email"]), (3, ["email"]), (3, ["email"]), (4, ["ip", "email"])]

@@ -17,7 +17,9 @@ from tickloom.sources.tables import write_table
 def _assert_stages_follow(outputs: list[list]) -> None:
     good, unique, distinct, mixed = ([(row.doc_id, row.text) for row in rows] for rows in outputs[:4])
     assert all(words_of(text) for _, text in good)
-    assert sorted(doc_id for doc_id, _ in unique) == sorted({folded(text): doc_id for doc_id, text in sorted(good)}.values())
+    assert sorted(doc_id for doc_id, _ in unique) == sorted(
+        {folded(text): doc_id for doc_id, text in sorted(good)}.values()
+    )
     assert sorted(doc_id for doc_id, _ in distinct) == sorted({row[2] for row in all_pairs_join(dict(unique)).values()})
     assert len(good) > len(unique) > len(distinct)
     assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 2

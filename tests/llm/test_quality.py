@@ -40,7 +40,9 @@ class Textbook:
             return lower
         least = self.min_count if len(gram) == self.order else 1
         freed = {token: n if n < least else self.discounts[len(gram)][min(n, 3) - 1] for token, n in followers.items()}
-        return (followers.get(gram[-1], 0) - freed.get(gram[-1], 0) + sum(freed.values()) * lower) / sum(followers.values())
+        return (
+            followers.get(gram[-1], 0) - freed.get(gram[-1], 0) + sum(freed.values()) * lower
+        ) / sum(followers.values())
 
 
 def test_discounts_follow_the_counts_of_counts():
@@ -52,7 +54,10 @@ def test_discounts_follow_the_counts_of_counts():
 def test_sharded_scores_equal_the_recursion(spark, order, min_count):
     rng = random.Random(order)
     words = prose(rng, 150).split()
-    texts = [" ".join(rng.choices(words, [1 / rank**1.5 for rank in range(1, 151)], k=rng.randint(0, 120))) for _ in range(90)]
+    texts = [
+        " ".join(rng.choices(words, [1 / rank**1.5 for rank in range(1, 151)], k=rng.randint(0, 120)))
+        for _ in range(90)
+    ]
     texts += [None, "NEVER!! seen|| 123", "a a a a a a"]
     model = train_model(frame(spark, list(enumerate(texts[:60]))), order, max_words=30, min_count=min_count)
     tokens = [model.vocabulary.tokens(pa.array([text], pa.string()))[0].tolist() for text in texts]
@@ -79,7 +84,9 @@ def test_each_language_has_its_own_limit(spark):
     rng = random.Random(0)
     plain = [" ".join(["one two three"] * (60 + n)) for n in range(60)]
     varied = [prose(rng, 200, "aB3.,#") for _ in range(61)]
-    rows = [(n, text, "plain") for n, text in enumerate(plain)] + [(100 + n, text, "varied") for n, text in enumerate(varied)]
+    rows = [(n, text, "plain") for n, text in enumerate(plain)] + [
+        (100 + n, text, "varied") for n, text in enumerate(varied)
+    ]
     rows.append((999, varied[-2], "plain"))
     found = by_id(classify_quality(frame(spark, rows), spark.range(0, 200, 2).toDF("doc_id")))
     assert [doc_id for doc_id, row in found.items() if not row.kept] == [999]

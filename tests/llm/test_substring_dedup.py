@@ -32,3 +32,8 @@ def test_odd_rows_do_not_depend_on_the_sketch(spark, small_blocks, window, depth
 def test_a_corpus_without_any_window(spark):
     found = remove_repeated_passages(frame(spark, [(1, None), (2, " a\n b ")]))
     assert by_id(found) == {1: (1, 0, 0, ""), 2: (2, 2, 0, "a b")}
+
+
+def test_relays_change_nothing(spark, relays):
+    rows = odd_rows()
+    assert by_id(remove_repeated_passages(frame(spark, rows))) == _by_counting(as_documents(rows), 35)

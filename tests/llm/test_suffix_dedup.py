@@ -55,3 +55,8 @@ def test_odd_rows_do_not_depend_on_crowded_buckets(spark, small_blocks, span, ma
 def test_a_corpus_without_any_string_of_that_length(spark):
     rows = [(1, None), (2, "é" * 24), (3, "é" * 24)]
     assert by_id(remove_earlier_seen_bytes(frame(spark, rows))) == by_remembering(as_documents(rows))
+
+
+def test_relays_change_nothing(spark, relays):
+    rows = odd_rows()
+    assert by_id(remove_earlier_seen_bytes(frame(spark, rows))) == by_remembering(as_documents(rows))

@@ -5,6 +5,10 @@ blocks. A block pre-aggregates its keys and sends one compressed row to each sha
 the shard sees a key's entries from all blocks and sends one value for each back. A key reaches its
 shard at most once per block, however common it is.
 
+With very many shards a block's rows would hold next to nothing. Blocks then send to wider key
+ranges, where a *relay* pools the rows of many blocks and divides them further. So the number of rows
+stays in proportion to the corpus, at the price of one more shuffle of the keys per level.
+
 Blocks follow from the document ids alone, so a task that is run again sends the same rows. The
 texts are shuffled once, and every visit to the blocks reuses that shuffle.
 """
@@ -27,10 +31,13 @@ from tickloom.llm.frames import Arrays, one_per_id, table_maker, text_bytes
 #: The text in one block. A task needs about 30 times as much memory.
 BLOCK_BYTES_SETTING = "spark.tickloom.llm.blockBytes"
 DEFAULT_BLOCK_BYTES = 6 << 20
+#: The most rows that one block or relay sends.
+FAN_OUT_SETTING = "spark.tickloom.llm.maxFanOut"
+DEFAULT_FAN_OUT = 4096
 
 _SMALLEST_SHARE = 256 << 10
-_QUESTIONS = "block long, shard long, parts array<binary>"
-_ANSWERS = "block long, shard long, answer binary"
+_QUESTIONS = "sender long, shard long, parts array<binary>"
+_ANSWERS = "sender long, shard long, answer binary"
 
 
 class Blocks:
@@ -46,6 +53,9 @@ class Blocks:
         #: A range for hashed keys that grows with the corpus, so that few keys collide at any size.
         self.key_space = self.count << 32
         self._rows = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)))
+        max_fan_out = int(self._spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
+        self._relay_levels = max(math.ceil(math.log(self.count, max_fan_out)) - 1, 0)
+        self._fan_out = math.ceil(self.count ** (1 / (self._relay_levels + 1)))
 
     def ask(
         self,
@@ -57,45 +67,89 @@ class Blocks:
         """Let every block put entries to the shards, and return the answers for a later visit.
 
         ``question(documents, *earlier answers)`` gives ascending keys below ``key_space`` and further
-        arrays with one element per key. ``decide`` gets these arrays, joined over all blocks, for one
-        shard, and gives one whole number per entry.
+        arrays with one element or row per key. ``decide`` gets these arrays, flat and joined over all
+        blocks, for one shard, and gives one whole number per entry.
         """
-        shard_width = np.uint64(-(-(key_space or self.key_space) // self.count))
-        as_answers = table_maker(self._spark, _ANSWERS)
+        width = -(-(key_space or self.key_space) // self.count) * self._fan_out**self._relay_levels
 
         def send(documents: pa.Table, *answers: np.ndarray) -> Arrays:
-            keys, *columns = question(documents, *answers)
-            shards = keys // shard_width
-            starts = np.flatnonzero(run_starts(shards))
-            pieces = map(slice, starts, [*starts[1:], len(keys)])
-            parts = [[pack_sorted(keys[piece]), *(pack(column[piece]) for column in columns)] for piece in pieces]
-            return {"block": [documents["block"][0]] * len(parts), "shard": shards[starts], "parts": parts}
-
-        def reply(questions: pa.Table) -> pa.Table:
-            keys, *columns = zip(*questions["parts"].to_pylist())
-            keys = [unpack_sorted(part) for part in keys]
-            values = decide(np.concatenate(keys), *(np.concatenate([unpack(part) for part in parts]) for parts in columns))
-            answers = [pack(part) for part in np.split(values, offsets_of([len(part) for part in keys])[1:-1])]
-            return as_answers({"block": questions["block"], "shard": questions["shard"], "answer": answers})
-
-        return self.visit(send, _QUESTIONS, *earlier).groupBy("shard").applyInArrow(reply, _ANSWERS).repartition("block")
+            return _divided(documents["block"][0], width, *question(documents, *answers))
+
+        questions = self.visit(send, _QUESTIONS, *earlier)
+        return self._answered(questions, decide, width, self._relay_levels).repartition("sender")
 
     def visit(self, function: Callable[..., Arrays], schema: str, *answers: DataFrame) -> DataFrame:
         """Apply ``function(documents, *answers)`` to each block; answers line up with the entries it sent."""
-        as_table, n_rounds = table_maker(self._spark, schema), len(answers)
+        as_table, n_questions = table_maker(self._spark, schema), len(answers)
         blocks = self._rows.toDF(*self._rows.columns).groupBy("block")
         if not answers:
             return blocks.applyInArrow(lambda documents: as_table(function(documents)), schema)
 
         def run(documents: pa.Table, received: pa.Table) -> pa.Table:
-            return as_table(function(documents, *(_answers_of(received, number) for number in range(n_rounds))))
+            by_question = (received.filter(pc.equal(received["question"], number)) for number in range(n_questions))
+            return as_table(function(documents, *map(_in_key_order, by_question)))
 
         received = union_all(rows.withColumn("question", F.lit(number)) for number, rows in enumerate(answers))
-        return blocks.cogroup(received.groupBy("block")).applyInArrow(run, schema)
-
-
-def _answers_of(received: pa.Table, question: int) -> np.ndarray:
-    payloads = received.filter(pc.equal(received["question"], question)).sort_by("shard")["answer"].to_pylist()
+        return blocks.cogroup(received.groupBy("sender")).applyInArrow(run, schema)
+
+    def _answered(self, questions: DataFrame, decide: Callable[..., np.ndarray], width: int, levels: int) -> DataFrame:
+        as_questions, as_answers = table_maker(self._spark, _QUESTIONS), table_maker(self._spark, _ANSWERS)
+        fan_out = self._fan_out
+
+        def reply(asked: pa.Table) -> pa.Table:
+            pool = _Pool(asked)
+            return as_answers(pool.answers(decide(pool.keys, *pool.columns())))
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            pool = _Pool(asked)
+            order = np.argsort(pool.keys, kind="stable")
+            columns = (column.reshape(len(order), -1)[order] for column in pool.columns())
+            return as_questions(_divided(asked["relay"][0], width // fan_out, pool.keys[order], *columns))
+
+        def pass_back(asked: pa.Table, received: pa.Table) -> pa.Table:
+            pool, by_key = _Pool(asked), _in_key_order(received)
+            values = np.empty_like(by_key)
+            values[np.argsort(pool.keys, kind="stable")] = by_key
+            return as_answers(pool.answers(values))
+
+        if not levels:
+            return questions.groupBy("shard").applyInArrow(reply, _ANSWERS)
+        relayed = questions.selectExpr("*", f"sender DIV {fan_out} AS relay")
+        passed_on = relayed.toDF(*relayed.columns).groupBy("shard", "relay").applyInArrow(pass_on, _QUESTIONS)
+        received = self._answered(passed_on, decide, width // fan_out, levels - 1)
+        received = received.selectExpr("*", f"shard DIV {fan_out} AS wider").groupBy("wider", "sender")
+        return relayed.toDF(*relayed.columns).groupBy("shard", "relay").cogroup(received).applyInArrow(
+            pass_back, _ANSWERS
+        )
+
+
+class _Pool:
+    """The entries that several senders have put to one key range."""
+
+    def __init__(self, asked: pa.Table) -> None:
+        self._asked = asked.sort_by("sender")
+        keys, *self._columns = zip(*self._asked["parts"].to_pylist())
+        keys = [unpack_sorted(part) for part in keys]
+        self.keys, self._offsets = np.concatenate(keys), offsets_of([len(part) for part in keys])
+
+    def columns(self) -> list[np.ndarray]:
+        return [np.concatenate([unpack(part) for part in parts]) for parts in self._columns]
+
+    def answers(self, values: np.ndarray) -> Arrays:
+        packed = [pack(part) for part in np.split(values, self._offsets[1:-1])]
+        return {"sender": self._asked["sender"], "shard": self._asked["shard"], "answer": packed}
+
+
+def _divided(sender: pa.Scalar, width: int, keys: np.ndarray, *columns: np.ndarray) -> Arrays:
+    shards = keys // np.uint64(width)
+    starts = np.flatnonzero(run_starts(shards))
+    pieces = map(slice, starts, [*starts[1:], len(keys)])
+    parts = [[pack_sorted(keys[piece]), *(pack(column[piece]) for column in columns)] for piece in pieces]
+    return {"sender": pa.repeat(sender, len(parts)), "shard": shards[starts], "parts": parts}
+
+
+def _in_key_order(answers: pa.Table) -> np.ndarray:
+    payloads = answers.sort_by("shard")["answer"].to_pylist()
     return np.concatenate([unpack(payload) for payload in payloads] or [np.zeros(0, np.uint8)])
 
 

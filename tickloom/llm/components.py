@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import salted_left_join, settle, with_group_totals
+from tickloom.dataframes import salted_left_join, with_group_totals
+from tickloom.llm.frames import settle
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,9 +40,11 @@ def _clusters(edges: DataFrame, step: int) -> DataFrame:
 def _contract(edges: DataFrame, clusters: DataFrame) -> DataFrame:
     """Both sides of these joins are plain shuffles, so adaptive execution can split a hub's edges."""
     moved = edges.join(clusters.toDF("a", "new_a"), "a").join(clusters.toDF("b", "new_b"), "b")
-    return moved.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    return moved.where("new_a != new_b").selectExpr(
+        "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
+    ).distinct()
 
 
 def _follow(labels: DataFrame, clusters: DataFrame) -> DataFrame:
-    followed = salted_left_join(labels, clusters.toDF("label", "next"), "label", "node")
+    followed = salted_left_join(labels, clusters.toDF("label", "next"), ["label"], "node")
     return followed.selectExpr("node", "coalesce(next, label) AS label")

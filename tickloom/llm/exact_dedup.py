@@ -7,7 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import one_per_id, settle, with_group_totals
+from tickloom.dataframes import with_group_totals
+from tickloom.llm.frames import one_per_id, settle
 
 #: The survivors of a step are broadcast as a bitmap of at most so many 64-bit words.
 BITMAP_WORDS = 1 << 20
@@ -42,7 +43,9 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 128, bitmap_words: int
     outlines = settle(docs.select("doc_id", length, prefix))
 
     same_length = _survivors(outlines, outlines, ["length"], bitmap_words)
-    same_prefix = _survivors(docs.select("doc_id", "text", length, prefix), same_length, ["length", "prefix"], bitmap_words)
+    same_prefix = _survivors(
+        docs.select("doc_id", "text", length, prefix), same_length, ["length", "prefix"], bitmap_words
+    )
     digests = settle(same_prefix.select("doc_id", F.unhex(text_digest(F.col("text"))).alias("digest")))
     groups = with_group_totals(digests, "digest", "doc_id", keep_id=("max", "doc_id"), group_size=("sum", "1"))
 

@@ -105,7 +105,9 @@ def compare_digests(left: str | None, right: str | None) -> float:
         return 1.0
     if not left or not right:
         return 0.0
-    chains = [np.frombuffer(base64.b64decode(own), np.uint64).reshape(-1, FILTER_BITS // 64) for own in sorted((left, right))]
+    chains = [
+        np.frombuffer(base64.b64decode(own), np.uint64).reshape(-1, FILTER_BITS // 64) for own in sorted((left, right))
+    ]
     smaller, larger = sorted(chains, key=lambda filters: np.bitwise_count(filters).sum())
     fill = np.bitwise_count(larger).sum(axis=1) / FILTER_BITS
     n_bits, found = np.bitwise_count(smaller).sum(axis=1), 0.0

@@ -10,20 +10,21 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, compress, groupby
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import MAX_BROADCAST_ROWS, summarize
-from tickloom.llm.frames import Arrays, map_chunks, salted_left_join, settle
+from tickloom.dataframes import MAX_BROADCAST_ROWS, salted_left_join, summarize
+from tickloom.llm.frames import Arrays, map_chunks, settle
 from tickloom.llm.html_tree import PARAGRAPHS, Element, Page
 
 _CHUNK_BYTES = 1 << 20
 _MAX_LINK_SHARE = 0.6
 _WRAPPER_SHARE = 2 / 3
+_PROSE = PARAGRAPHS - {"li", "td"}
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,9 @@ class Recurrence:
 
 def host_of(url: Column) -> Column:
     """The lower-cased host name of a URL; null if it has none."""
-    host = F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]{1,45}\]|[^/?#:\s]{1,253})", 1)
+    host = F.regexp_extract(
+        url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]{1,45}\]|[^/?#:\s]{1,253})", 1
+    )
     return F.nullif(F.lower(host), F.lit(""))
 
 
@@ -57,9 +60,11 @@ def site_templates(
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host IS NOT NULL")
     outlines = map_chunks(hosted, _outlines, "host string, content long, subtrees array<long>", _CHUNK_BYTES, "html")
     outlines = settle(summarize(outlines, ["host", "content"], subtrees="max(subtrees)"))
-    counts = summarize(outlines.selectExpr("host", "explode(subtrees) AS subtree"), ["host", "subtree"], n_pages="count(*)")
+    counts = summarize(
+        outlines.selectExpr("host", "explode(subtrees) AS subtree"), ["host", "subtree"], n_pages="count(*)"
+    )
     counts = counts.where(F.col("n_pages") >= min(boxes.pages, paragraphs.pages))
-    counts = salted_left_join(counts, summarize(outlines, ["host"], host_pages="count(*)"), "host", "subtree")
+    counts = salted_left_join(counts, summarize(outlines, ["host"], host_pages="count(*)"), ["host"], "subtree")
     recurring = counts.where(f"if(subtree < 0, {paragraphs.holds()}, {boxes.holds()})")
     return summarize(recurring, ["host"], template="collect_list(subtree)")
 
@@ -83,7 +88,7 @@ def extract_main_text(
     if (templates.agg(F.sum(F.size("template"))).first()[0] or 0) <= max_broadcast:
         hosted = hosted.join(F.broadcast(templates), "host", "left")
     else:
-        hosted = salted_left_join(hosted, templates, "host", "page_id")
+        hosted = salted_left_join(hosted, templates, ["host"], "page_id")
     return map_chunks(hosted, _extract, "page_id long, url string, text string", _CHUNK_BYTES, "html")
 
 
@@ -99,7 +104,7 @@ def _outlines(chunk: pa.RecordBatch) -> Arrays:
         kept = _outside(page, _furniture(page))
         articles = _landmarks(page, kept)
         kept = _within(page, articles, kept) if articles else kept
-        contents.append(xxhash.xxh3_64_intdigest("".join(run.text for run, keep in zip(page.runs, kept) if keep).encode()) >> 1)
+        contents.append(xxhash.xxh3_64_intdigest(_text(page, kept).encode()) >> 1)
         subtrees.append(sorted({_subtree_key(element) for element in page.elements}))
     return {"host": chunk["host"], "content": contents, "subtrees": subtrees}
 
@@ -113,12 +118,15 @@ def _extract(chunk: pa.RecordBatch) -> Arrays:
 def main_text(html: str, template: Collection[int] = ()) -> str:
     """The article of one page, given the template subtrees of its host."""
     page = Page(html)
-    kept = _outside(page, [*_furniture(page), *(element for element in page.elements if _subtree_key(element) in template)])
+    recurring = [element for element in page.elements if _subtree_key(element) in template]
+    kept = _outside(page, recurring + _furniture(page))
     articles = _landmarks(page, kept)
-    if not any(element.tag == "article" for element in articles):
-        kept = _without_link_lists(page, kept)
-    kept = _within(page, articles or [_densest_region(page, kept)], kept)
-    blocks = groupby((run for run, keep in zip(page.runs, kept) if keep), lambda run: run.block)
+    kept = _without_link_lists(page, kept, _PROSE if articles else {"h1"})
+    return _text(page, _within(page, articles or [_densest_region(page, kept)], kept))
+
+
+def _text(page: Page, kept: Sequence[bool]) -> str:
+    blocks = groupby(compress(page.runs, kept), lambda run: run.block)
     return " ".join(" ".join("".join(run.text for run in runs) for _, runs in blocks).split())
 
 
@@ -149,7 +157,8 @@ def _furniture(page: Page) -> list[Element]:
         is_most = chars[element.end] - chars[element.start] >= _WRAPPER_SHARE * chars[-1] and element.tag != "header"
         return bool(main and element.holds(main) or title and is_most and element.holds(title))
 
-    return [element for element in page.elements if element.is_furniture and not wraps(element) and not _heads_article(element)]
+    marked = (element for element in page.elements if element.is_furniture)
+    return [element for element in marked if not wraps(element) and not _heads_article(element)]
 
 
 def _heads_article(element: Element) -> bool:
@@ -158,17 +167,24 @@ def _heads_article(element: Element) -> bool:
 
 
 def _landmarks(page: Page, kept: Sequence[bool]) -> list[Element]:
-    """The elements that declare themselves the article, or else the main part, and have text left."""
+    """The elements that declare themselves an article, or else the main part, and have text left.
+
+    Teasers and comments are often articles too, so the one with the headline is taken alone.
+    """
     chars = _chars_before(page, kept)
     filled = [element for element in page.elements if chars[element.end] > chars[element.start]]
-    return [element for element in filled if element.tag == "article"] or [element for element in filled if element.is_main]
+    articles = [element for element in filled if element.tag == "article"]
+    headline = next((element for element in filled if element.tag == "h1"), None)
+    headed = [article for article in articles if headline and article.holds(headline)]
+    return headed or articles or [element for element in filled if element.is_main]
 
 
-def _without_link_lists(page: Page, kept: Sequence[bool]) -> list[bool]:
-    """Drop the blocks that consist mostly of links, but for a linked headline."""
+def _without_link_lists(page: Page, kept: Sequence[bool], spared: Collection[str]) -> list[bool]:
+    """Drop the blocks that consist mostly of links. Links in the ``spared`` elements count as text."""
     excess: Counter[int] = Counter()
-    for run in page.runs:
-        excess[run.block] += len(run.text.strip()) * ((run.in_link and run.element.tag != "h1") - _MAX_LINK_SHARE)
+    for run in compress(page.runs, kept):
+        is_link = run.in_link and run.element.tag not in spared
+        excess[run.block] += len(run.text.strip()) * (is_link - _MAX_LINK_SHARE)
     return [keep and excess[run.block] <= 0 for run, keep in zip(page.runs, kept)]
 
 

@@ -17,7 +17,14 @@ _BLOCKS = PARAGRAPHS | frozenset(
 _BREAKS = frozenset("br hr".split())
 _WITHOUT_SUBTREE = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _FURNITURE = frozenset("aside audio button canvas dialog footer form header menu nav object select svg video".split())
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 
 # Words in a class, id or role that name something other than the article.
 _FURNITURE_WORDS = frozenset(
@@ -55,7 +62,9 @@ class Element:
             self.classes = values.get("class", "")
             self.is_main |= values.get("role") == "main"
             names = _WORDS.findall(f"{self.classes} {values.get('id', '')} {values.get('role', '')}")
-            hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+            hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(
+                values.get("style", "")
+            )
             self.is_furniture |= bool(hidden) or not _FURNITURE_WORDS.isdisjoint(map(str.lower, names))
 
     def holds(self, other: Element) -> bool:

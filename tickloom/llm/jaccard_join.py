@@ -21,11 +21,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import summarize
+from tickloom.dataframes import salted_left_join, summarize, with_group_totals
 from tickloom.llm.arrays import group_sums, mix, offsets_of, owners_of, ranges, run_starts, sequence_hashes, sort_groups
 from tickloom.llm.blocks import Blocks, count_keys, key_numbers, total_counts
 from tickloom.llm.components import connected_components
-from tickloom.llm.frames import Arrays, salted_left_join, settle, with_group_totals
+from tickloom.llm.frames import Arrays, settle
 from tickloom.llm.set_similarity import Cell, least_overlap, least_reachable, similar_pairs
 from tickloom.llm.texts import Texts, list_column
 
@@ -52,7 +52,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     shingling = _Shingling(shingle_words, percent, blocks.key_space)
     sets = settle(blocks.visit(shingling.order_sets, _SETS, blocks.ask(shingling.count, _frequency_grades)))
 
-    open_sets = sets.where("signature IS NOT NULL").selectExpr("doc_id", "signature", "family", "size(tokens) AS listed")
+    open_sets = sets.where("signature IS NOT NULL").selectExpr(
+        "doc_id", "signature", "family", "size(tokens) AS listed"
+    )
     members = with_group_totals(open_sets, "signature", "doc_id", leader=("min", "doc_id"), copies=("sum", "1"))
     members = settle(members.drop("signature"))
     cells = settle(_cells(members.where("doc_id = leader"), sets, cell_places))
@@ -60,7 +62,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     components = connected_components(forest.selectExpr("doc_id AS a", "root AS b")).toDF("leader", "component")
     links = summarize(forest, ["doc_id"], links="sum(links)").toDF("leader", "links")
-    members = salted_left_join(members, links.join(components, "leader"), "leader", "doc_id")
+    members = salted_left_join(members, links.join(components, "leader"), ["leader"], "doc_id")
     return (
         sets.select("doc_id", "size")
         .join(members, "doc_id", "left")
@@ -94,7 +96,9 @@ class _Shingling:
         n_shared = group_sums(grades > 0, offsets_of(sizes))
         listed = np.where(n_shared >= least_overlap(sizes, self.percent), n_shared, 0)
         chosen = (grades > 0) & np.repeat(listed > 0, sizes)
-        tokens = grades[chosen].astype(np.uint64) << np.uint64(_HASH_BITS) | hashes[chosen] >> np.uint64(64 - _HASH_BITS)
+        tokens = grades[chosen].astype(np.uint64) << np.uint64(_HASH_BITS) | hashes[chosen] >> np.uint64(
+            64 - _HASH_BITS
+        )
         offsets = offsets_of(listed)
         sort_groups(tokens, offsets)
 
@@ -137,7 +141,9 @@ def _family(tokens: np.ndarray) -> int:
 def _cells(leaders: DataFrame, sets: DataFrame, cell_places: int) -> DataFrame:
     """Deal each family into as many cells as it needs. A cell is named after its least id."""
     sized = with_group_totals(leaders, "family", "doc_id", places=("sum", f"greatest(listed / {_TOKENS_PER_PLACE}, 1)"))
-    dealt = sized.selectExpr("doc_id", "copies", "family", f"pmod(xxhash64(doc_id), ceil(places / {cell_places})) AS part")
+    dealt = sized.selectExpr(
+        "doc_id", "copies", "family", f"pmod(xxhash64(doc_id), ceil(places / {cell_places})) AS part"
+    )
     return summarize(
         dealt.join(sets.where("signature IS NOT NULL").select("doc_id", "size", "tokens"), "doc_id"),
         ["family", "part"],
@@ -176,7 +182,9 @@ def _verify(pairs: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
     between = pairs.join(cells.selectExpr("cell AS lighter", "members AS left"), "lighter")
     between = between.join(cells.selectExpr("cell AS heavier", "members AS right"), "heavier").select("left", "right")
     within = cells.where("size(members) > 1").selectExpr("members AS left")
-    return between.unionByName(within, allowMissingColumns=True).mapInArrow(verify, "doc_id long, root long, links long")
+    return between.unionByName(within, allowMissingColumns=True).mapInArrow(
+        verify, "doc_id long, root long, links long"
+    )
 
 
 def _forest(members: pa.StructArray, others: pa.StructArray | None, percent: int) -> tuple[np.ndarray, ...]:

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.dataframes import derive, summarize, union_all
 from tickloom.llm.arrays import pack, pack_sorted, run_starts, unpack, unpack_sorted
-from tickloom.llm.frames import Arrays, map_chunks, shuffles_released, text_bytes
+from tickloom.llm.frames import Arrays, map_chunks, settle, shuffles_released, text_bytes
 from tickloom.llm.vocabulary import CHUNK_BYTES, START, Vocabulary, learn_vocabulary
 from tickloom.session import new_workspace
 
@@ -26,6 +27,10 @@ WEIGHT_UNIT = 2.0**-16
 #: The discounts of n-grams seen once, twice and more often, where there are too few to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Beyond this many shards a chunk's rows get small, so only a larger model calls for more.
+_SHARDS_PER_CHUNK = 1024
+_WEIGHTS_PER_SHARD = 2_000_000
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -56,7 +61,9 @@ def train_model(texts: DataFrame, order: int = 3, max_words: int = 8000, min_cou
 
         def with_parts(counts: DataFrame, length: int) -> DataFrame:
             shorter = f"gram & {-1 << bits * (order - length + 1)}L"
-            return derive(counts, shorter=shorter, context=f"shiftleft(gram & {(1 << bits * (order - 1)) - 1}L, {bits})")
+            return derive(
+                counts, shorter=shorter, context=f"shiftleft(gram & {(1 << bits * (order - 1)) - 1}L, {bits})"
+            )
 
         # Below the highest order, an n-gram counts the different tokens that precede it.
         seen = map_chunks(texts.select("text"), count, "gram long, n long", 2 * CHUNK_BYTES)
@@ -70,7 +77,9 @@ def train_model(texts: DataFrame, order: int = 3, max_words: int = 8000, min_cou
         for length in range(1, order + 1):
             contexts, grams = _smooth(counts[length], lower, min_count if length == order else 1)
             terms.append(contexts.selectExpr("context AS gram", "ln(backoff) AS weight"))
-            terms.append(grams.selectExpr("gram", "ln(p / (backoff * lower)) AS weight", f"n * {int(length == order)} AS n"))
+            terms.append(
+                grams.selectExpr("gram", "ln(p / (backoff * lower)) AS weight", f"n * {int(length == order)} AS n")
+            )
             lower = grams.selectExpr("gram AS shorter", "p AS lower")
         weights = summarize(union_all(terms), ["gram"], weight=f"int(round(sum(weight) / {WEIGHT_UNIT}D))", n="sum(n)")
         return NgramModel(order, vocabulary, _stored(weights))
@@ -79,7 +88,9 @@ def train_model(texts: DataFrame, order: int = 3, max_words: int = 8000, min_cou
 def _stored(rows: DataFrame) -> DataFrame:
     """Write a table to the shared folder, sorted by its first column so that it compresses well."""
     path = new_workspace(rows.sparkSession)
-    rows.sortWithinPartitions(rows.columns[0]).write.option("parquet.writer.version", "v2").parquet(path, compression="zstd")
+    rows.sortWithinPartitions(rows.columns[0]).write.option(
+        "parquet.writer.version", "v2"
+    ).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -106,13 +117,16 @@ def _smooth(counts: DataFrame, lower: DataFrame, min_count: int) -> tuple[DataFr
 def log_probabilities(docs: DataFrame, model: NgramModel, shard_bytes: int = 48 << 20) -> DataFrame:
     """Score texts with unique ids: ``doc_id``, ``n_tokens`` (its words and its end) and ``log_probability``.
 
-    The weights are sharded by the last two tokens of their n-grams, one shard per ``shard_bytes`` of
-    text. Each chunk of texts sends its n-gram counts per document to the shards, which send sums back;
-    no text is shuffled. A shard with very common word pairs is copied to several lanes that share its
-    work. Only the single tokens, which the vocabulary bounds, are on every executor.
+    The weights are sharded by the last two tokens of their n-grams. Each chunk of texts sends its n-gram
+    counts per document to the shards, which send sums back; no text is shuffled. A shard is copied to one
+    *lane* per ``shard_bytes`` of the text that it expects, so very common word pairs are shared out, and
+    each input partition keeps to one lane. Only the single tokens, which the vocabulary bounds, are on
+    every executor.
     """
     spark, order, vocabulary, bits = docs.sparkSession, model.order, model.vocabulary, model.vocabulary.bits
-    n_shards = max(spark.sparkContext.defaultParallelism, text_bytes(docs) // shard_bytes) | 1
+    n_weights, n_trained = model.weights.selectExpr("count(*)", "coalesce(sum(n), 1)").first()
+    n_lanes = max(spark.sparkContext.defaultParallelism, text_bytes(docs) // shard_bytes)
+    n_shards = max(min(n_lanes, _SHARDS_PER_CHUNK), n_weights // _WEIGHTS_PER_SHARD) | 1
     last_token, last_pair = bits * (order - 1), bits * (order - 2)
     is_longer = F.col("gram").bitwiseAND((1 << last_token) - 1) != 0
 
@@ -122,22 +136,25 @@ def log_probabilities(docs: DataFrame, model: NgramModel, shard_bytes: int = 48
     per_token = float(singles[0] * WEIGHT_UNIT - np.log(vocabulary.n_tokens))
 
     longer = derive(model.weights.where(is_longer), shard=f"shiftright(gram, {last_pair}) % {n_shards}")
-    lanes = _lanes(longer, n_shards)
+    shares = summarize(longer, ["shard"], lanes=f"round(coalesce(sum(n), 0) / {n_trained} * {n_lanes})")
+    lanes = spark.range(n_shards).toDF("shard").join(shares, "shard", "left")
+    lanes = settle(derive(lanes, lanes=f"bigint(greatest(lanes, {max(n_lanes // n_shards, 1)}))"))
     lanes_of_shard = spark.sparkContext.broadcast(dict(lanes.collect()))
-    copied = longer.join(F.broadcast(lanes), "shard", "left")
-    copied = copied.selectExpr("shard", "explode(sequence(0L, coalesce(lanes, 1) - 1)) AS lane", "gram", "weight")
+    copied = longer.join(F.broadcast(lanes), "shard")
+    copied = copied.selectExpr("shard", "explode(sequence(0L, lanes - 1)) AS lane", "gram", "weight")
 
     def ask(chunk: pa.RecordBatch) -> Arrays:
         grams, rows = vocabulary.ngrams(chunk["text"], order)
-        doc_ids = chunk["doc_id"].to_numpy()
-        shards, parts = _by_shard(grams, rows, doc_ids, last_pair, n_shards)
-        turn = hash(tuple(doc_ids[:2].tolist()))
-        return {"shard": shards, "lane": [turn % lanes_of_shard.value.get(shard, 1) for shard in shards], "parts": parts}
+        shards, parts = _by_shard(grams, rows, chunk["doc_id"].to_numpy(), last_pair, n_shards)
+        partition = TaskContext.get().partitionId()
+        return {"shard": shards, "lane": [partition % lanes_of_shard.value[shard] for shard in shards], "parts": parts}
 
     def look_up(questions: pa.Table, weights: pa.Table) -> pa.Table:
         return _sum_weights(questions, weights, singles, order, bits)
 
-    questions = map_chunks(docs.select("doc_id", "text"), ask, "shard long, lane long, parts array<binary>", CHUNK_BYTES)
+    questions = map_chunks(
+        docs.select("doc_id", "text"), ask, "shard long, lane long, parts array<binary>", CHUNK_BYTES
+    )
     sums = questions.groupBy("shard", "lane").cogroup(copied.groupBy("shard", "lane"))
     return summarize(
         sums.applyInArrow(look_up, "doc_id long, n_grams long, weight long"),
@@ -147,19 +164,15 @@ def log_probabilities(docs: DataFrame, model: NgramModel, shard_bytes: int = 48
     )
 
 
-def _lanes(weights: DataFrame, n_shards: int) -> DataFrame:
-    """The shards that had over 1.5 even shares of the training text, at most one row per shard."""
-    total = weights.agg(F.sum("n")).first()[0] or 1
-    return summarize(weights, ["shard"], lanes=f"bigint(round(sum(n) / {total} * {n_shards}))").where("lanes > 1")
-
-
 def _by_shard(
     grams: np.ndarray, rows: np.ndarray, doc_ids: np.ndarray, last_pair: int, n_shards: int
 ) -> tuple[list[int], list[list[bytes]]]:
     """Count each n-gram per document, and compress the counts for each shard."""
     order = np.argsort(grams, kind="stable")
     starts = np.flatnonzero(run_starts(grams[order], rows[order]))
-    grams, rows, counts = grams[order[starts]], rows[order[starts]], np.diff(starts, append=len(order)).astype(np.uint32)
+    grams, rows, counts = grams[order[starts]], rows[order[starts]], np.diff(
+        starts, append=len(order)
+    ).astype(np.uint32)
     shards = ((grams >> last_pair) % n_shards).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
     starts = np.flatnonzero(run_starts(shards[order]))

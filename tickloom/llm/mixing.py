@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import derive, summarize, union_all
-from tickloom.llm.frames import Arrays, map_chunks, one_per_id, salted_left_join, settle
+from tickloom.dataframes import derive, salted_left_join, summarize, union_all
+from tickloom.llm.frames import Arrays, map_chunks, one_per_id, settle
 from tickloom.llm.texts import Texts
 
 #: Gives the weight of each source, as a column of the table of distinct sources.
@@ -61,7 +61,7 @@ def mix_sources(
     sources = summarize(sizes, ["source"], source_size="sum(size)", n_leaves=f"ceil(count(*) / {fan_in})")
     sources = settle(sources.withColumn("weight", weighting(F.col("source")).cast("double")))
 
-    rated = salted_left_join(sizes, _with_targets(sources, budget, max_copies), "source", "doc_id")
+    rated = salted_left_join(sizes, _with_targets(sources, budget, max_copies), ["source"], "doc_id")
     rated = settle(derive(rated, rate="coalesce(try_divide(target, source_size), 0)"))
     undecided = rated.where("size > 0 AND rate % 1 > 0").selectExpr(
         "source", "pmod(xxhash64(doc_id), n_leaves) AS node", "doc_id", "size", "rate % 1 * size AS mass"

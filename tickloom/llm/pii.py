@@ -93,9 +93,15 @@ _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono tél
 # (*SKIP) leaves a run that cannot start a match instead of trying again from each of its characters.
 # Kinds from 0.7 up pass the default threshold in any context; those below 0.5 need a context word.
 DETECTORS = (
-    Detector("email", "@", r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+", bool, 0.8, "contact email mail"),
-    Detector("ip", r"[0-9]\.[0-9]+\.[0-9]", r"[0-9]++(*SKIP)(?:\.[0-9]++){3}", _is_ipv4, 0.7, "address client host ip server"),
-    Detector("card", r"([0-9][ -]?){14}", r"[0-9](?:[ -]?[0-9])++", _is_card, 0.8, "amex card credit debit mastercard visa"),
+    Detector(
+        "email", "@", r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+", bool, 0.8, "contact email mail"
+    ),
+    Detector(
+        "ip", r"[0-9]\.[0-9]+\.[0-9]", r"[0-9]++(*SKIP)(?:\.[0-9]++){3}", _is_ipv4, 0.7, "address client host ip server"
+    ),
+    Detector(
+        "card", r"([0-9][ -]?){14}", r"[0-9](?:[ -]?[0-9])++", _is_card, 0.8, "amex card credit debit mastercard visa"
+    ),
     Detector("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.7, _PHONE_WORDS),
     Detector(
         "iban",
@@ -105,7 +111,14 @@ DETECTORS = (
         0.8,
         "account bank iban konto transfer",
     ),
-    Detector("ssn", r"-[0-9]{2}-[0-9]{4}", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _is_ssn, 0.5, "security social ssn"),
+    Detector(
+        "ssn",
+        r"-[0-9]{2}-[0-9]{4}",
+        r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
+        _is_ssn,
+        0.5,
+        "security social ssn",
+    ),
     Detector(
         "national_phone",
         r"[0-9]{3}[ .-][0-9]{4}",
@@ -144,7 +157,9 @@ def find_personal_data(docs: DataFrame, detectors: Sequence[Detector] = DETECTOR
         for detector in detectors:
             pattern = regex.compile(detector.pattern)
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, detector.trigger)).to_pylist():
-                spans[row] += (span for span in _spans(texts[row].as_py(), pattern, detector) if span["score"] >= min_score)
+                spans[row] += (
+                    span for span in _spans(texts[row].as_py(), pattern, detector) if span["score"] >= min_score
+                )
         spans = [sorted(found, key=lambda span: span["start"]) for found in spans]
         redacted = [_redact(texts[row].as_py(), found) if found else None for row, found in enumerate(spans)]
         return {"doc_id": chunk["doc_id"], "spans": spans, "redacted": redacted}

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import as_lookup, derive, summarize
-from tickloom.llm.frames import one_per_id, salted_left_join, settle
+from tickloom.dataframes import as_lookup, derive, salted_left_join, summarize
+from tickloom.llm.frames import one_per_id, settle
 from tickloom.llm.kneser_ney import NgramModel, log_probabilities, train_model
 
 
@@ -67,7 +67,7 @@ def classify_quality(
             break
     limits = summarize(scores, ["lang"], limit=f"if(count(*) >= {fence.min_texts}, {fence.limit()}, NULL)")
     limit = F.coalesce("limit", F.lit(pooled).cast("double")) + fence.leeway / F.sqrt("n_tokens")
-    return salted_left_join(scored, limits, "lang", "doc_id").select(
+    return salted_left_join(scored, limits, ["lang"], "doc_id").select(
         "doc_id",
         "lang",
         (F.col("n_tokens") - 1).alias("n_words"),

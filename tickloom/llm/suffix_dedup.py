@@ -105,7 +105,9 @@ class _Passes:
         content *= np.arange(self._width) < (sent.sizes + self.span - 1)[:, None]
         return sent.buckets, sent.sizes.astype(np.uint8), sent.doc_ids, content
 
-    def sort_buckets(self, buckets: np.ndarray, sizes: np.ndarray, doc_ids: np.ndarray, content: np.ndarray) -> np.ndarray:
+    def sort_buckets(
+        self, buckets: np.ndarray, sizes: np.ndarray, doc_ids: np.ndarray, content: np.ndarray
+    ) -> np.ndarray:
         """For each segment in a shard, one bit for each suffix whose head is in an earlier document."""
         text = Bytes(content)
         segments = _Segments(buckets, np.arange(len(buckets)) * self._width, sizes.astype(np.int64), doc_ids)
@@ -121,7 +123,9 @@ class _Passes:
         heads = _Outgoing(self, texts, self._segments(texts, documents), grades).seen_suffixes(seen)
         starts, ends = covered_runs(heads, self.span)
         owners = texts.owners(starts)
-        removed = pa.StructArray.from_arrays([starts - texts.starts[owners], ends - texts.starts[owners]], ["start", "end"])
+        removed = pa.StructArray.from_arrays(
+            [starts - texts.starts[owners], ends - texts.starts[owners]], ["start", "end"]
+        )
         kept = ~run_mask(starts, ends, texts.size)
         kept[texts.starts + texts.lengths] = False
         n_removed = np.bincount(owners, ends - starts, len(documents)).astype(np.int64)
@@ -141,7 +145,9 @@ class _Passes:
         opens = run_starts(segments.buckets)
         sizes = np.where(opens & np.roll(opens, -1), 0, segments.sizes)
         owners, starts = owners_of(sizes), ranges(segments.starts, sizes)
-        order, first = sort_suffixes(text, starts, np.full(len(starts), self.span), run_starts(segments.buckets[owners]))
+        order, first = sort_suffixes(
+            text, starts, np.full(len(starts), self.span), run_starts(segments.buckets[owners])
+        )
         doc_ids = segments.doc_ids[owners[order]]
         later = order[doc_ids > np.minimum.reduceat(doc_ids, np.flatnonzero(first))[np.cumsum(first) - 1]]
         bits = 1 << (starts[later] - segments.starts[owners[later]])

@@ -81,7 +81,9 @@ class WordEncoder(TextEncoder):
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Encode many words as one text, with a divider after each; one by one if it cannot be told apart."""
-        divider, ids = (own.values.to_numpy() for own in self._encode_each([_DIVIDER, f" {_DIVIDER} ".join([*words, ""])]))
+        divider, ids = (
+            own.values.to_numpy() for own in self._encode_each([_DIVIDER, f" {_DIVIDER} ".join([*words, ""])])
+        )
         ends = np.flatnonzero(np.isin(ids, divider))
         if len(divider) != 1 or len(ends) != len(words):
             return self._encode_each(words)

@@ -22,8 +22,16 @@ CHUNK_BYTES = 8 << 20
 START, END, STUTTER, _FIRST_SHAPE = 1, 2, 3, 4
 
 # The kinds of byte that make up a word's shape; any other ASCII byte is of kind 0.
-_KINDS = (string.ascii_lowercase.encode() + bytes(range(128, 256)), string.ascii_uppercase.encode(), b"0123456789", b".?!", b",;:")
-_KIND_OF_BYTE = np.array([next((n for n, kind in enumerate(_KINDS, 1) if byte in kind), 0) for byte in range(256)], np.int32)
+_KINDS = (
+    string.ascii_lowercase.encode() + bytes(range(128, 256)),
+    string.ascii_uppercase.encode(),
+    b"0123456789",
+    b".?!",
+    b",;:",
+)
+_KIND_OF_BYTE = np.array(
+    [next((n for n, kind in enumerate(_KINDS, 1) if byte in kind), 0) for byte in range(256)], np.int32
+)
 _BAND_OF_LENGTH = np.array([length.bit_length() for length in range(33)], np.int32)
 _N_KINDS, _N_BANDS = len(_KINDS) + 1, 7
 _FIRST_WORD = _FIRST_SHAPE + _N_KINDS**3 * _N_BANDS
