@@ -6,6 +6,7 @@ need both distinctions, so texts are parsed to variants, once, and then cast to
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -14,16 +15,20 @@ from tickloom.dataframes import derive
 from tickloom.functions.times import parse_iso
 from tickloom.schemas import Columns
 
-_END_MARK = "end of the document"
+# Random, so that no text can bring its own.
+_END_MARK = uuid.uuid4().hex
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def with_document(rows: DataFrame, text: str, shape: str) -> DataFrame:
     """Add ``document``: the JSON in column ``text`` as the Spark type ``shape``.
 
-    It is null unless the text is exactly one well-formed value of the right outer kind, with no
-    key repeated in an object. Inner parts that are missing or do not fit are null on their own.
+    It is null unless the text is exactly one well-formed value of the right outer kind. Inner parts
+    that are missing or do not fit are null on their own. Of a repeated key the last value counts;
+    Spark offers that only as a setting of the session, which is turned on here.
     """
+    rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
     # The parser stops after the first value. A mark behind the text exposes anything in between.
     marked = derive(rows, _marked=f"""try_parse_json(concat('[', {text}, ', "{_END_MARK}"]'))""")
     document = f"""CASE WHEN try_variant_get(_marked, '$[1]', 'string') = '{_END_MARK}'

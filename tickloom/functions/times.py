@@ -11,8 +11,10 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_ISO_DATE_AND_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?"
-_ISO_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
+_ISO_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
+# The spelling that Spark reads as it is, and all others: without separators, seconds or zone, or with a comma.
+_USUAL_ISO = rf"^\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?{_ISO_ZONE}\z"
+_ANY_ISO = rf"^(\d\d\d\d)-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?{_ISO_ZONE}?\z"
 
 
 def epoch_micros(moment: datetime | date) -> int:
@@ -30,10 +32,13 @@ def instant(micros: int) -> str:
 
 
 def parse_iso(text: str) -> str:
-    """Read an ISO-8601 date and time, cut to microseconds; anything else is null."""
+    """Read an ISO-8601 calendar date and time, cut to microseconds and in UTC if it has no zone; else null."""
+    separated = f"regexp_replace({text}, r'{_ANY_ISO}', '$1-$2-$3T$4:$5:$6.$7$8')"
+    filled = rf"regexp_replace({separated}, r'(?<=[:.])(?!\d)', '00')"
+    zoned = rf"regexp_replace({filled}, r'\.\d+\z', '$0Z')"
     return f"""CASE
-        WHEN {text} RLIKE r'{_ISO_DATE_AND_TIME}{_ISO_ZONE}\\z' THEN try_cast({text} AS timestamp)
-        WHEN {text} RLIKE r'{_ISO_DATE_AND_TIME}\\z' THEN try_cast(concat({text}, 'Z') AS timestamp)
+        WHEN {text} RLIKE r'{_USUAL_ISO}' THEN try_cast({text} AS timestamp)
+        WHEN {text} RLIKE r'{_ANY_ISO}' THEN try_cast({zoned} AS timestamp)
     END"""
 
 
