@@ -165,7 +165,8 @@ def rsi(closes: list[float], period: int) -> list[float]:
     gains = smooth((max(change, 0) for change in changes), period, 1 / period)
     losses = smooth((max(-change, 0) for change in changes), period, 1 / period)
     ratios = [100 * gain / (gain + loss) if gain + loss else 0 for gain, loss in zip(gains, losses)]
-    return ([50] * 7 + ratios[6:])[: len(closes)]
+    n_neutral = min(7, period)
+    return ([50] * n_neutral + ratios[n_neutral - 1 :])[: len(closes)]
 
 
 def _vwap(bars: list[Row]) -> Iterator[float | None]:

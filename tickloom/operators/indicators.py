@@ -14,7 +14,7 @@ from tickloom.operators.formulas import BAR_NO, Formula
 from tickloom.operators.series import Series
 from tickloom.operators.smoothing import Smoothed
 
-# Fewer price changes than this would always give an extreme RSI, so it stays neutral.
+# Fewer price changes than this would always give an extreme RSI, so it stays neutral unless its period is over.
 RSI_MIN_CHANGES = 7
 NEUTRAL_RSI = 50
 # The kurtosis of bars with too few returns to estimate one.
@@ -42,9 +42,10 @@ def future_change(series: Series, n_bars: int) -> Formula:
     return Formula(percent_change("close", f"lead(close, {n_bars}) {series.in_order}"), look_ahead=n_bars)
 
 
-def relative_strength(gain: str, movement: str, n_changes: str) -> str:
+def relative_strength(gain: str, movement: str, n_changes: str, period: int) -> str:
     """The share of gains in all price movement, in percent; 0 without movement."""
-    return f"IF({n_changes} < {RSI_MIN_CHANGES}, {NEUTRAL_RSI}, coalesce(100 * try_divide({gain}, {movement}), 0))"
+    enough = min(RSI_MIN_CHANGES, period)
+    return f"IF({n_changes} < {enough}, {NEUTRAL_RSI}, coalesce(100 * try_divide({gain}, {movement}), 0))"
 
 
 def wilder_averages(period: int, change: str, n_changes: str) -> tuple[Smoothed, Smoothed]:
@@ -98,7 +99,7 @@ def _volatility(series: Series, feature: Feature) -> Formula:
 def _rsi(series: Series, feature: Feature) -> Formula:
     gain, movement = wilder_averages(feature.period, "_change", BAR_NO)
     return Formula(
-        relative_strength(gain.value(series, BAR_NO), movement.value(series, BAR_NO), BAR_NO),
+        relative_strength(gain.value(series, BAR_NO), movement.value(series, BAR_NO), BAR_NO, feature.period),
         gain.look_back + 1,
         inputs={"_change": f"close - lag(close) {series.in_order}"},
         helpers=gain.helpers(series, BAR_NO) | movement.helpers(series, BAR_NO),

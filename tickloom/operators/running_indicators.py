@@ -57,7 +57,7 @@ class RunningIndicators:
         formulas = {"pct_change": Formula(past_change(series, 1), look_back=1), "running": self._running(series)}
         _, rsi, ema, vwap = self.columns
         indicators = {
-            rsi: relative_strength("running.gain", "running.movement", "running.n_bars - 1"),
+            rsi: relative_strength("running.gain", "running.movement", "running.n_bars - 1", self.rsi_period),
             ema: "running.ema",
             vwap: weighted_price("running.amount", "running.volume"),
         }
@@ -74,10 +74,11 @@ class RunningIndicators:
         series = bar_series(bars)
         gain, movement = wilder_averages(self.rsi_period, "_change", BAR_NO)
         listed, n_changes = series.last(length), length - 1
+        short_averages = gain.of_last(series, n_changes), movement.of_last(series, n_changes)
         whole_and_short = {
             "rsi_gap": (
                 Feature("rsi", "rsi_indicator", self.rsi_period),
-                relative_strength(gain.of_last(series, n_changes), movement.of_last(series, n_changes), str(n_changes)),
+                relative_strength(*short_averages, str(n_changes), self.rsi_period),
             ),
             "ema_gap": (
                 Feature("ema", "ema", self.ema_period),
