@@ -6,10 +6,11 @@ import math
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.dataframes import materialize
 from tickloom.operators.feature_config import CALENDAR_PERIODS, FeatureConfig
@@ -23,6 +24,8 @@ BOOSTED_TREES = "boosted_trees"
 CHALLENGERS = (LINEAR, BOOSTED_TREES)
 
 _RECORD = "model.json"
+_COLUMNS = {"featuresCol": "_inputs", "labelCol": "target", "predictionCol": "forecast"}
+_ROWS_FOR_ONE_TASK = 500
 
 
 @dataclass(frozen=True)
@@ -65,30 +68,34 @@ class LeastSquares:
 
     Calendar positions are not quantities and are left out unless ``with_calendar`` is set. Prices
     and their averages are nearly collinear; ``jitter`` keeps the normal equations solvable and is
-    far too small to act as a penalty.
+    far too small to act as a penalty. Spark solves them for up to 4,096 inputs and products together
+    and fails beyond that; choose the iterative ``solver`` ``l-bfgs`` then.
     """
 
     with_calendar: bool = False
     jitter: float = 1e-11
+    solver: str = "normal"
 
     def fit(self, train: DataFrame, inputs: list[str], n_rows: int) -> PipelineModel:
         """Solve the normal equations, which are summed in one distributed pass."""
         numbers = [name for name in inputs if self.with_calendar or name not in CALENDAR_PERIODS.values()]
         stages = [
-            _product_coding(),
-            # The last code is that of unseen products, which thus set no indicator.
-            OneHotEncoder(inputCol="_product", outputCol="_indicators", dropLast=True),
+            *_product_indicators(),
             VectorAssembler(inputCols=numbers, outputCol="_numbers"),
             StandardScaler(inputCol="_numbers", outputCol="_scaled", withMean=True),
             VectorAssembler(inputCols=["_scaled", "_indicators"], outputCol="_inputs"),
-            LinearRegression(featuresCol="_inputs", labelCol="target", predictionCol="forecast", regParam=self.jitter),
+            LinearRegression(**_COLUMNS, regParam=self.jitter, solver=self.solver),
         ]
         return Pipeline(stages=stages).fit(train)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees with absolute loss, which outlying returns cannot dominate."""
+    """Gradient-boosted trees on the inputs and one indicator per product, which outliers cannot dominate.
+
+    Spark fits the first tree by squared error at full weight and the others by absolute loss. So for
+    the fit the ``outlier_share`` of lowest and of highest targets is pulled in to the rest. No row is lost.
+    """
 
     n_trees: int = 300
     learning_rate: float = 0.01
@@ -96,20 +103,16 @@ class BoostedTrees:
     min_leaf_rows: int = 8
     row_share: float = 0.7
     input_share: float = 0.7
+    n_bins: int = 32
+    outlier_share: float = 0.01
     seed: int = 0
-    rows_per_task: int = 5_000
 
     def fit(self, train: DataFrame, inputs: list[str], n_rows: int) -> PipelineModel:
-        """Grow the trees. Every tree level is a Spark job, so small inputs use few tasks."""
-        n_tasks = min(math.ceil(n_rows / self.rows_per_task), train.sparkSession.sparkContext.defaultParallelism)
-        coding = _product_coding().fit(train)
-        n_codes = len(coding.labels) + 1
-        # Spark refuses a category with more values than there are rows.
-        assembler = VectorAssembler(inputCols=inputs + ["_product"] * (n_codes <= n_rows), outputCol="_inputs")
+        """Grow the trees. The same rows give the same model on any cluster."""
+        assembler = VectorAssembler(inputCols=[*inputs, "_indicators"], outputCol="_inputs")
+        coding = Pipeline(stages=[*_product_indicators(), assembler]).fit(train)
         trees = GBTRegressor(
-            featuresCol="_inputs",
-            labelCol="target",
-            predictionCol="forecast",
+            **_COLUMNS,
             lossType="absolute",
             maxIter=self.n_trees,
             stepSize=self.learning_rate,
@@ -117,13 +120,23 @@ class BoostedTrees:
             minInstancesPerNode=self.min_leaf_rows,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(self.input_share),
-            maxBins=max(32, n_codes),
+            maxBins=self.n_bins,
             seed=self.seed,
         )
-        # A fixed row order makes the row samples, and so the model, repeatable.
+        # Rounding bounds the state of the exact percentiles, which unlike sketches ignore the partitioning.
+        shares = f"array({self.outlier_share}, {1 - self.outlier_share})"
+        lowest, highest = train.selectExpr(f"percentile(round(target, 4), {shares})").first()[0]
+        target = F.greatest(F.lit(lowest), F.least(F.lit(highest), "target")).alias("target")
+        # Without their metadata the indicators count as numbers, which Spark accepts for any number of rows.
+        numbers = F.col("_inputs").alias("_inputs", metadata={"all_numeric": True})
+        # Rows are sampled per partition, so the layout follows from the rows alone. Every tree level is a
+        # Spark job, which makes few tasks best for few rows.
+        n_tasks = math.ceil(math.sqrt(n_rows / _ROWS_FOR_ONE_TASK))
         rows = train.repartition(n_tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
-        vectors = materialize(assembler.transform(coding.transform(rows)).select("_inputs", "target"))
-        return PipelineModel([coding, assembler, trees.fit(vectors)])
+        return PipelineModel([*coding.stages, trees.fit(materialize(coding.transform(rows).select(numbers, target)))])
+
+
+CHALLENGER_KINDS = {LINEAR: LeastSquares, BOOSTED_TREES: BoostedTrees}
 
 
 def fit_model(challenger: Challenger, rows: DataFrame, features: FeatureConfig, horizon: int = 1) -> FittedModel:
@@ -136,7 +149,9 @@ def fit_model(challenger: Challenger, rows: DataFrame, features: FeatureConfig,
     return FittedModel(challenger.fit(train, model_inputs(features), n_rows), features, horizon)
 
 
-def _product_coding() -> StringIndexer:
-    return StringIndexer(
-        inputCol="product_id", outputCol="_product", handleInvalid="keep", stringOrderType="alphabetAsc"
-    )
+def _product_indicators() -> list[Estimator]:
+    """The last code is that of unseen products, which thus set no indicator."""
+    return [
+        StringIndexer(inputCol="product_id", outputCol="_product", handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCol="_product", outputCol="_indicators", dropLast=True),
+    ]
