@@ -121,3 +121,11 @@ def test_reordered_bars_do_not_depend_on_batch_cuts(spark, tables, workspace, cr
     assert column(job.too_late.read(), "trade_seq") == [row["trade_seq"] for row in late] != []
     with pytest.raises(RuntimeError, match="finished"):
         run()
+
+
+@pytest.mark.parametrize("stream", [bars.tick_bars_stream, bars.volume_bars_stream])
+def test_a_trade_from_before_the_folded_ones_is_refused(spark, tables, workspace, stream):
+    stream(spark, tables.add(trades=[trade(5)], **RULES).dir, workspace)
+    assert rejected_trades(Consumer(spark, f"{workspace}/progress")).batches() == []
+    with pytest.raises(StreamingQueryException, match="Trade 3 of LOW/USD came after later trades"):
+        stream(spark, tables.add(trades=[trade(3)]).dir, workspace)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 
 import pytest
 
-from tests.made_up import RULES, at, element, fetch
-from tests.support import column, rows_of
-from tickloom.jobs.history import PageCache
+from tests.made_up import RULES, at, bar, element, fetch
+from tests.support import assert_rows, column, frame, rows_of
+from tickloom.jobs.history import PageCache, repair_backfill
 from tickloom.plans import ingest, stores
+from tickloom.plans.inputs import BARS_TABLE, read_bar_rules
+from tickloom.schemas import BAR_KEY, STORED_BAR
+from tickloom.sources.catalog import Catalog
 from tickloom.sources.tables import read_table
 
 CURSOR = 1_741_478_400_000_000_001
@@ -130,3 +134,33 @@ def test_a_backfill_is_completed_by_a_rerun_and_keeps_one_bar_per_start_time(spa
     for _ in range(2):
         result = stores.backfill_job(spark, tables.dir, workspace)
         assert values(result.select("start_time", "open", "close"), "start_time") == [[at(1), 12, 13], [at(3), 10, 14]]
+
+
+def test_pages_that_fill_holes_leave_the_trades_of_a_fresh_run(spark, tables, workspace):
+    dice, runs = random.Random(0), [[], [], []]
+    for number in range(600):
+        trades = [element(dice.randrange(2)) for _ in range(dice.choice([1, 1, 2, 3]))]
+        dice.choice(runs).append(fetch(number, number % 10, trades, 0, pair=f"P{number // 10}"))
+    for fetches in runs:
+        result = ingest.history_trade_ingest(spark, tables.add(history_pages=fetches).dir, workspace)
+    fresh = ingest.union_trade_sources(spark, tables.add(feed_frames=[], **RULES).dir)
+    assert values(result.select("symbol", "ts"), "symbol", "ts") == values(fresh.select("symbol", "ts"), "symbol", "ts")
+
+
+def test_a_repair_retires_stale_bars_and_leaves_other_products_and_writers_alone(spark, tables, workspace):
+    def page(fetch_id: int, first: int, last: int, pair: str = "LOW/USD") -> dict:
+        return fetch(fetch_id, first, [element(second) for second in range(first, last + 1)], last, pair)
+
+    tables.add(history_pages=[page(1, 1, 2), page(2, 4, 8), page(3, DAY, DAY + 3, "MID/USD")], **RULES)
+    stores.backfill_job(spark, tables.dir, workspace)
+    offline, foreign = Catalog(spark, f"{workspace}/store").offline_table(BARS_TABLE), bar(3, product_id="LOW-USD")
+    offline.upsert(frame(spark, [foreign], STORED_BAR), "foreign")
+    untouched = {file for file in offline.read().inputFiles() if "2025-03-10" in file}
+
+    fetches = read_table(spark, tables.add(history_pages=[page(4, 2, 4)]).dir, "history_pages")
+    report = repair_backfill(fetches, read_bar_rules(spark, tables.dir), offline, workspace)
+    assert column(report, "action", "start_time") == "kept added retired added retired added kept kept".split()
+    assert_rows(offline.read(), [*rows_of(stores.backfill_job(spark, tables.dir)), foreign], BAR_KEY)
+    files = set(offline.read().inputFiles())
+    assert untouched and untouched < files
+    assert set(stores.backfill_job(spark, tables.dir, workspace).inputFiles()) == files

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests import by_hand, made_up
 from tests.made_up import RULES, at, coinbase_frame, frames, kraken_frame, trade
 from tests.support import assert_rows, column, in_parts, rows_of
-from tickloom.plans import ingest, monitoring, stores
+from tickloom.plans import ingest, monitoring, serving, stores
 from tickloom.plans.inputs import BARS_TABLE, read_bar_rules
 from tickloom.sources.catalog import Catalog
 from tickloom.sources.messages import decode_lists
@@ -83,6 +83,55 @@ def test_times_are_cut_to_microseconds_and_only_chosen_exchanges_are_read(spark,
         ingest.live_trade_ingest(spark, tables.dir, exchanges=["Bazaar"])
 
 
+def test_repeated_keys_trailing_text_and_rare_time_spellings(spark, tables):
+    good = json.dumps(coinbase_frame()[1])
+    texts = [good[:-1] + extra for extra in (', "x": 1, "x": 2}', ', "x": {"y": 1, "y": 2}}', ', "price": "7"}')]
+    texts += [good + rest for rest in (', "end of the document"', ', "end of the document"]', "]")]
+    times = {"2025-03-09T00:01Z": 60, "2025-03-09T00:00:01,5Z": 1.5, "20250309T020003+0200": 3, "2025-03-09T01": 3600}
+    wrong = ["2025-03-09", "2025-03-09T24:61Z", "2025-03-09T00:00:01.Z"]
+    payloads = [("Coinbase", text) for text in texts] + [coinbase_frame(time=text) for text in [*times, *wrong]]
+    trades = rows_of(ingest.live_trade_ingest(spark, tables.add(feed_frames=frames(payloads)).dir).orderBy("frame_id"))
+    assert [(row["frame_id"], row["price"]) for row in trades[:3]] == [(0, 9.5), (1, 9.5), (2, 7)]
+    assert [row["ts"] for row in trades[3:]] == list(map(at, times.values()))
+
+
+def test_read_totals_and_delivery_lag_by_hand(spark, tables):
+    late = kraken_frame({}, {"timestamp": at(900).isoformat()}, {"side": "hold"})
+    tables.add(feed_frames=frames([coinbase_frame(), coinbase_frame(type="heartbeat"), late, ("Kraken", None)]))
+    tables.add(history_pages=[made_up.fetch(1, 0, [], 0, wait_seconds=1.75)])
+    assert sorted(map(list, monitoring.ingest_monitoring(spark, tables.dir).collect())) == [
+        ["Coinbase", 2, 2, 0.125, 0.0625, 1],
+        ["Kraken", 3, 2, 2, 1, 0],
+    ]
+    assert [
+        list(row.values()) for row in rows_of(monitoring.trade_delivery_lag(spark, tables.dir).orderBy("exchange"))
+    ] == [
+        ["Coinbase", at(0), 1, -1, -1, 0],
+        ["Kraken", at(0), 2, 750, 1200, 1],
+    ]
+
+
+def test_live_forecasts_are_written_at_once_and_settled_across_a_crash(spark, tables, workspace, crash_before):
+    trades, version = made_up.trades(450, seed=4), made_up.model_version("1.0.0", {"ema_10": 0.001, "ticks": 0.5})
+    first, second = in_parts(as_frames(trades), 90)
+    early = serving.live_forecast_job(
+        spark, tables.add(feed_frames=first, model_versions=[version], **RULES).dir, workspace
+    )
+    crash_before("unsettled_forecasts")
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        serving.live_forecast_job(spark, tables.add(feed_frames=second).dir, workspace)
+
+    for result, arrived in ((early, trades[:270]), (serving.live_forecast_job(spark, tables.dir, workspace), trades)):
+        closed, expected = by_hand.tick_bars(by_hand.usable(arrived, "tick imbalance", **RULES)), []
+        for product, bars in by_hand.grouped(closed, "product_id", order=["trade_seq"]).items():
+            for n, (bar, following) in enumerate(zip(bars, [*bars[1:], None]), 1):
+                outcome = following and 100 * (following["close"] / bar["close"] - 1)
+                place = dict(zip(["frame_id", "pos"], divmod(bar["trade_seq"] // 1000, 3)))
+                forecast = by_hand.forecast([by_hand.stored(entry) for entry in bars[:n][-14:]], version)
+                expected.append(place | forecast | {"product_id": product, "actual_pct_change": outcome})
+        assert_rows(result, expected, ["frame_id", "pos"])
+
+
 def test_any_trade_survives_the_topic_unchanged(spark, tables, workspace):
     symbols = ["", " ETH\\USD\t", 'É"\u0000\U0001f4c8', "null", None]
     trades = [trade(i, symbol=symbol, price=0.1 + 0.2, volume=5e-324) for i, symbol in enumerate(symbols)]

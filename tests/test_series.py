@@ -9,6 +9,7 @@ import pytest
 from tests.by_hand import grouped
 from tests.support import assert_rows, column, frame, rows_of
 from tickloom.dataframes import derive
+from tickloom.operators import series as series_module
 from tickloom.operators.series import Series, interleave, number_rows
 
 
@@ -73,3 +74,15 @@ def test_probes_count_the_events_up_to_and_including_their_moment(spark, either_
     probes = [{"name": "a", "moment": moment} for moment in (9, 10, 11, 100, 999)] + [{"name": "b", "moment": 50}]
     counted = interleave(events, frame(spark, probes, columns), ["name"], "moment")
     assert column(counted.where("NOT is_event"), "n_events", "name", "moment") == [0, 1, 1, 10, 19, 0]
+
+
+def test_many_cut_points_are_searched_without_being_in_the_plan(spark, capsys):
+    plan_sizes = []
+    for n_cuts in (4100, 40_000):
+        blocked = series_module._with_blocks(
+            spark.range(130_000), ["id"], [{"id": 3 * n} for n in range(1, n_cuts + 1)]
+        )
+        assert blocked.where(f"_block != least(id div 3, {n_cuts})").count() == 0
+        blocked.explain(extended=True)
+        plan_sizes.append(len(capsys.readouterr().out))
+    assert plan_sizes[1] < 1.5 * plan_sizes[0]

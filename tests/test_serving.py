@@ -166,3 +166,23 @@ def test_any_number_of_versions_is_backtested(spark, tables):
             expected.append(version | {"product_id": product, "n_rows": len(pairs), "mae": mae, "mape": mape})
     tables.add(stored_bars=BARS, model_versions=[*versions, SERVED])
     assert_rows(serving.registry_backtest(spark, tables.dir), expected, ["version", "product_id"])
+
+
+def test_served_entries_by_hand(spark, tables):
+    config = '{"01_ema": [{"window": 3}, {"window": 4}], "00_log_return": {"n_bars": 2}}'
+    tables.add(model_versions=[model_version("2.9.0", {}, feature_config=config), *VERSIONS[1:3]])
+    served = ["2.9.0", "2.10.0", "run-2.9.0"]
+    assert sorted(map(list, serving.registry_resolve(spark, tables.dir).collect())) == [
+        ["next_bar_return", "production", 0, *served, "log_return", 1],
+        ["next_bar_return", "production", 1, *served, "ema", 2],
+    ]
+
+
+def test_a_short_rsi_is_neutral_only_until_its_period_is_over(spark, tables):
+    staged = model_version("1.0.0", {}, FeatureConfig.of({"rsi_indicator": {"rsi_timeperiod": 2}}), status="staging")
+    tables.add(
+        stored_bars=[bar(number, close) for number, close in enumerate([10, 13, 12, 10])], model_versions=[staged]
+    )
+    assert column(
+        features.configured_features(spark, tables.dir), "feature_value", "start_time"
+    ) == pytest.approx([50, 50, 75, 37.5])

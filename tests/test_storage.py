@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import made_up
-from tests.support import column, frame, rows_of
-from tickloom.dataframes import as_lookup
+from tests.support import assert_rows, column, frame, rows_of
+from tickloom.dataframes import as_lookup, salted_left_join, with_group_totals
 from tickloom.jobs.views import open_views
-from tickloom.schemas import STORED_BAR
+from tickloom.operators.stored_bars import recent_bars
+from tickloom.schemas import BAR_KEY, STORED_BAR
 from tickloom.session import shared_folder
 from tickloom.sources.batch_tables import AppendTable, KeyedTable
 from tickloom.sources.catalog import Catalog, CatalogError, Versioned
-from tickloom.sources.files import Folder
+from tickloom.sources.daily_tables import DailyTable, TableLayout
+from tickloom.sources.files import Folder, Journal
 from tickloom.sources.tables import table_path
 from tickloom.sources.topics import KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from tickloom.streaming.consumer import Consumer
@@ -98,6 +102,84 @@ def test_a_folder_topic_is_consumed_in_whole_batches(spark, workspace):
         open_topic(spark, f"{workspace}/topic", messages_per_batch=3)
 
 
+def test_a_backlog_is_worked_off_in_ordered_steps_that_a_restart_does_not_repeat(spark, workspace):
+    topic, received = open_topic(spark, f"{workspace}/topic"), []
+    topic.publish(messages(spark, 0, 25).repartition(5), "all")
+
+    def process(rows, label: str) -> None:
+        received.append(column(rows, "seq"))
+        if len(received) == 2:
+            raise OSError("made-up crash")
+
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        Consumer(spark, f"{workspace}/progress", rows_per_step=10).start(topic.stream(), process).awaitTermination()
+    Consumer(spark, f"{workspace}/progress", rows_per_step=3).start(topic.stream(), process).awaitTermination()
+    assert received == [list(range(first, min(first + 10, 25))) for first in (0, 10, 10, 20)]
+
+
+def test_a_journal_of_any_length_finds_its_end(spark, workspace):
+    journal = Journal(Folder(spark, workspace))
+    for number in range(18):
+        assert journal.length() == Journal(Folder(spark, workspace)).length() == number
+        journal.append({"number": number})
+    assert next(journal.newest_first()) == (17, {"number": 17})
+
+
+def test_writes_and_state_lookups_list_no_folder(spark, workspace, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    state, totals = AppendTable(spark, f"{workspace}/a", COLUMNS), KeyedTable(
+        spark, f"{workspace}/b", COLUMNS, ["name"]
+    )
+    for amount in (1, 2):
+        state.append(amounts(spark, x=amount), label := Consumer(spark, workspace).label(amount))
+        totals.upsert(amounts(spark, x=amount), label)
+    assert as_dict(state.newest()) == as_dict(totals.read()) == {"x": 2}
+
+
+def test_upserts_rewrite_only_their_days_and_time_filters_reach_every_scan(spark, workspace, capsys):
+    table, bars = DailyTable(spark, workspace), [made_up.bar(12 * number) for number in range(10)]
+    table.seed(frame(spark, bars, STORED_BAR))
+    for number in (2, 3, 8):
+        bars[number] = made_up.bar(12 * number, close=99)
+        table.upsert(frame(spark, [bars[number]], STORED_BAR), f"fix{number}")
+    assert_rows(table.read(), bars, BAR_KEY)
+    assert sum("batch=seed" in file for file in table.read().inputFiles()) == 3
+    assert len(table.superseded()) == 3
+    assert not any(folder in file for folder in table.superseded() for file in table.read().inputFiles())
+
+    recent_bars(table.read(), None, 1, made_up.at(0)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert ["GreaterThanOrEqual(end_timestamp_unix" in line for line in re.findall("PushedFilters.*", plan)] == [True]
+    assert "Exchange" not in plan
+
+
+def test_a_table_keeps_its_own_key_even_when_a_row_changes_its_day(spark, workspace):
+    layout = TableLayout({**COLUMNS, "at": "timestamp"}, ("name",), "at")
+
+    def dated(**days):
+        rows = [{"name": name, "amount": day, "at": day and made_up.at(86_400 * day)} for name, day in days.items()]
+        return frame(spark, rows, layout.columns)
+
+    Catalog(spark, workspace).offline_table(Versioned("own"), layout).upsert(dated(x=1, y=2, z=None), "first")
+    reopened = Catalog(spark, workspace).offline_table(Versioned("own"))
+    reopened.upsert(dated(x=5), "second", retired=dated(y=2))
+    assert (reopened.layout, reopened.read().count(), as_dict(reopened.read())) == (layout, 2, {"x": 5, "z": None})
+    with pytest.raises(CatalogError, match="another definition"):
+        Catalog(spark, workspace).offline_table(Versioned("own"), TableLayout(layout.columns, ("amount",), "at"))
+    with pytest.raises(ValueError, match="event time"):
+        TableLayout(COLUMNS, ("name",), "amount")
+
+
+def test_salted_totals_and_joins_equal_plain_ones(spark):
+    rows = spark.range(300).selectExpr("id", "CASE WHEN id < 200 THEN 'hot' WHEN id < 299 THEN string(id) END AS name")
+    totals = with_group_totals(rows, "name", "id", n=("sum", "1"), last=("max", "id"))
+    assert sorted(map(tuple, totals.select("id", "n", "last").collect())) == [
+        (number, 200, 199) if number < 200 else (number, 1, number) for number in range(299)
+    ]
+    lookup = frame(spark, [{"name": "hot", "amount": 1}, {"name": None, "amount": 2}], COLUMNS)
+    assert column(salted_left_join(rows, lookup, ["name"], "id"), "amount", "id") == [1] * 200 + [None] * 99 + [2]
+
+
 def test_kafka_records_carry_messages_in_order(spark):
     topic = open_topic(spark, "kafka://broker.invalid:9092/bars", messages_per_batch=500)
     assert isinstance(topic, KafkaTopic)

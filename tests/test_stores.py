@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 
 import pytest
@@ -11,8 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests import by_hand, made_up
 from tests.made_up import at, bar, bar_json, bar_messages, online_lists
 from tests.support import assert_rows, column, frame, in_parts, rows_of
-from tickloom.operators.monitoring import FlushPolicy
-from tickloom.operators.online_lists import append_bars
+from tickloom.operators.online_lists import append_bars, final_lists
 from tickloom.plans import monitoring, stores
 from tickloom.schemas import BAR, BAR_KEY
 from tickloom.streaming.consumer import Consumer
@@ -61,6 +61,22 @@ def test_the_last_message_replaces_the_whole_stored_row(spark, tables, workspace
     assert column(write_log(consumer).read(), "n_messages") == [3, 3, 6]
 
 
+def test_the_offline_table_does_not_depend_on_the_ages_of_the_files(spark, tables):
+    for message in bar_messages([bar(1, 10), bar(1, 20)]):
+        tables.add(bar_messages=[message])
+    older, newer = sorted((tables.folder / "bar_messages.parquet").iterdir())
+    os.utime(newer, (older.stat().st_mtime - 60,) * 2)
+    assert column(stores.offline_store_load(spark, tables.add(stored_bars=[]).dir, files_per_batch=1), "close") == [20]
+
+
+def test_the_online_store_refuses_messages_that_come_out_of_order(spark, tables, workspace):
+    first, second = bar_messages([bar(1), bar(2)])
+    stores.online_store_load(spark, tables.add(online_bars=[], bar_messages=[second]).dir, workspace)
+    with pytest.raises(StreamingQueryException, match="Arrival 0 came after arrival 10"):
+        stores.online_store_load(spark, tables.add(bar_messages=[first]).dir, workspace)
+    assert faulty_messages(Consumer(spark, f"{workspace}/progress")).batches() == []
+
+
 def test_merging_the_same_messages_again_changes_nothing(spark, tables, workspace):
     arrivals = [bar(0, 99), bar(0, None), bar(1, None), bar(2)]
     tables.add(stored_bars=[bar(0, None), bar(1), bar(5)], bar_messages=bar_messages(arrivals))
@@ -79,6 +95,9 @@ def assert_appended_like_by_hand(spark, held: list[dict], bars: list[dict]) -> N
     appended = rows_of(append_bars(entries, frame(spark, arrivals, columns)))
     assert sorted(row["seq"] for row in appended if row["is_new"]) == expected
     assert sum(not row["is_new"] for row in appended) == len(held)
+    assert {
+        row["product_id"]: row["bars"] for row in rows_of(final_lists(entries, frame(spark, arrivals, columns)))
+    } == lists
 
 
 def test_exactly_the_bars_absent_from_the_list_are_appended(spark):
@@ -87,6 +106,11 @@ def test_exactly_the_bars_absent_from_the_list_are_appended(spark):
     assert_appended_like_by_hand(spark, held, made_up.with_repeats(made_up.bars(500)) + cycles)
 
 
+def test_a_long_run_of_repeats_does_not_hide_the_bars_before_it(spark):
+    numbers = {"A": [*range(20), *[5, 19] * 150], "B": [*range(300), *[5, 299] * 50], "C": [n % 28 for n in range(400)]}
+    assert_appended_like_by_hand(spark, [], [bar(n, product_id=name) for name, own in numbers.items() for n in own])
+
+
 def test_a_hot_product_with_replays_floods_and_shuffled_resends(spark, cut_series):
     dice, numbers = random.Random(7), list(range(200))
     while len(numbers) < 20_000:
@@ -132,11 +156,13 @@ def test_offline_reads_include_both_bounds(spark, tables):
 
 def test_missing_bars_are_found_from_the_gaps_of_their_successors(spark, tables):
     gap = {"inter_bar_gap_seconds": 1799.999001}
-    other = [bar(7, product_id="B", inter_bar_gap_seconds=0.0), bar(9, product_id="B", inter_bar_gap_seconds=None)]
+    other = [bar(n, product_id="B", inter_bar_gap_seconds=seconds) for n, seconds in [(7, 0.0), (9, None), (12, 0.0)]]
     tables.add(stored_bars=[*(bar(number, **gap) for number in (1, 2, 5, 6)), *other])
     assert [list(row.values()) for row in rows_of(stores.offline_store_gaps(spark, tables.dir).orderBy("until"))] == [
-        ["HOT-USD", None, bar(0)["end_time"]],
-        ["HOT-USD", bar(2)["end_time"], bar(4)["end_time"]],
+        ["HOT-USD", None, bar(0)["end_time"], "missing"],
+        ["HOT-USD", bar(2)["end_time"], bar(4)["end_time"], "missing"],
+        ["B", bar(7)["end_time"], bar(9)["start_time"], "unverifiable"],
+        ["B", bar(9)["end_time"], bar(12)["start_time"], "unverifiable"],
     ]
 
 
@@ -151,15 +177,14 @@ def test_candles_of_one_product_in_a_half_open_range(spark, tables):
     ]
 
 
-def test_writes_are_triggered_by_a_full_buffer_or_a_pause(spark, tables, either_layout):
-    seconds = [0, 1, 2, 3, 4, 5, 6, 16, 17, 18, 100]
-    log = [row | {"published_at": at(second)} for row, second in zip(bar_messages(["é"] * 11), seconds)]
-    result = monitoring.store_flush_monitor(spark, tables.add(bar_messages=log).dir, [FlushPolicy("offline", 3, 10)])
-    writes = rows_of(result.orderBy("first_seq"))
-    assert [(row["trigger"], row["n_messages"], row["n_bytes"], row["flushed_at"]) for row in writes] == [
-        ("full", 3, 6, at(2)),
-        ("full", 3, 6, at(5)),
-        ("idle", 1, 2, at(16)),
-        ("full", 3, 6, at(18)),
-        ("idle", 1, 2, at(110)),
-    ]
+def test_the_flush_monitor_reports_the_writes_that_the_loaders_made(spark, tables, tmp_path, workspace):
+    log = bar_messages([bar(0), bar(1), "é", bar(2), bar(3)])
+    writes = rows_of(monitoring.store_flush_monitor(spark, tables.add(bar_messages=log).dir, workspace, buffer_size=3))
+    for store, own in by_hand.grouped(writes, "store", order=["first_seq"]).items():
+        assert [(row["trigger"], row["n_messages"], row["n_faulty"], row["last_seq"]) for row in own] == [
+            ("full", 3, 1, 20),
+            ("idle", 2, 0, 40),
+        ]
+        assert sum(row["n_bytes"] for row in own) == sum(len(row["payload"].encode()) for row in log)
+        assert len(list((tmp_path / "workspace/store" / store / "bars.v1").glob("batch=*"))) == len(own)
+    assert len(writes) == 4

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import statistics
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests import made_up
+from tests import by_hand, made_up
 from tests.support import assert_rows, column, frame, rows_of
 from tickloom.dataframes import derive, materialize
 from tickloom.jobs.training import Experiments, TrainingSettings
@@ -20,7 +22,7 @@ from tickloom.operators.feature_config import CALENDAR_PERIODS, STANDARD_FEATURE
 from tickloom.operators.features import model_inputs
 from tickloom.operators.labels import training_rows
 from tickloom.plans import features, training
-from tickloom.schemas import BAR_KEY
+from tickloom.schemas import BAR_KEY, STORED_BAR
 from tickloom.sources.tables import read_table
 
 
@@ -64,6 +66,24 @@ def test_boosted_trees_beat_the_median_on_unseen_days(spark, sample_root, worksp
     assert FittedModel.load(spark, f"{workspace}/model").features == STANDARD_FEATURES
 
 
+def test_one_wild_price_does_not_spoil_the_trees(spark, sample, tables):
+    bars = sample.rows("stored_bars")
+    complete = [bar for bar in by_hand.priced_series(bars)["BTC-USD"] if None not in bar.values()]
+    complete[len(complete) // 2]["close"] *= 10
+    # Only the first tree can be led astray, and few later ones have the least chance to make up for it.
+    result = training.boosted_tree_model(spark, tables.add(stored_bars=bars).dir, trees=BoostedTrees(n_trees=10))
+    train = result.where("split = 'train'").toArrow().to_pandas()
+    assert train.target.max() > 800 and train.forecast.abs().max() < 5
+    assert (train.target - train.forecast).abs().mean() < (train.target - train.target.median()).abs().mean()
+
+
+def test_the_trees_use_the_product_even_if_each_has_one_row(rows):
+    few = rows.where("split = 'train'").limit(1).selectExpr("*", "explode(sequence(0, 3)) AS n")
+    few = materialize(derive(few, product_id="string(n)", target="double(n = 2)"))
+    trees = BoostedTrees(n_trees=1, min_leaf_rows=1, row_share=1.0, input_share=1.0, outlier_share=0.0)
+    assert column(fit_model(trees, few, STANDARD_FEATURES).predict(few), "forecast", "n") == [0, 0, 1, 0]
+
+
 def test_a_loaded_model_forecasts_like_the_fitted_one(spark, sample):
     scored = rows_of(training.train_save_load_score(spark, sample.dir))
     assert len(scored) == features.serving_features(spark, sample.dir).count()
@@ -81,14 +101,20 @@ def test_a_single_train_row_is_enough_to_fit(rows, challenger):
     assert np.isfinite(column(fit_model(challenger, single, STANDARD_FEATURES).predict(rows), "forecast")).all()
 
 
-def test_each_fold_sees_only_its_own_past(spark, sample, rows):
+def test_each_fold_sees_only_its_own_past(spark, sample):
     folds = rows_of(training.walk_forward_validation(spark, sample.dir).orderBy("fold"))
-    newest = rows.toArrow().to_pandas()
-    train, test = (newest[newest.split == split] for split in ("train", "test"))
     assert [fold["fold"] for fold in folds] == [0, 1, 2] and len({fold["n_train"] for fold in folds}) == 3
-    assert (folds[0]["n_train"], folds[0]["n_test"]) == (len(train), len(test))
-    assert folds[0]["baseline_mae"] == pytest.approx((test.target - train["pct_change"].mean()).abs().mean())
-    assert folds[0]["linear_train_mse"] == pytest.approx(least_possible_error(train), rel=0.01)
+    bars = [bar for bar in sample.rows("stored_bars") if (bar["close"] or 0) > 0]
+    latest = max(bar["end_time"] for bar in bars)
+    for fold in folds:
+        known = [bar for bar in bars if bar["end_time"] <= latest - timedelta(days=10 * fold["fold"])]
+        rows = materialize(training_rows(frame(spark, known, STORED_BAR)))
+        scored = fit_model(LeastSquares(), rows, STANDARD_FEATURES).predict(rows).toArrow().to_pandas()
+        train, test = (scored[scored.split == split] for split in ("train", "test"))
+        assert (fold["n_train"], fold["n_test"]) == (len(train), len(test))
+        assert fold["baseline_mae"] == pytest.approx((test.target - train["pct_change"].mean()).abs().mean())
+        assert fold["linear_train_mse"] == pytest.approx(least_possible_error(train), rel=0.01)
+        assert fold["linear_test_mae"] == pytest.approx((test.target - test.forecast).abs().mean(), rel=0.001)
 
 
 def test_the_first_named_model_wins_ties_and_missing_models_decide_nothing(spark):
@@ -150,3 +176,60 @@ def test_the_registry_numbers_versions_per_model_and_refuses_bad_promotions(spar
         registry.set_status("b", "2.0.0", "production")
     with pytest.raises(ValueError, match="status"):
         registry.set_status("a", "2.0.0", "live")
+
+
+def test_the_compatible_rule_registers_a_challenger_that_lost(spark, tables, workspace):
+    # Prices swing during the train days and then stand still, which suits only the moving average.
+    closes = [10 + day % 2 for day in range(30)] + [10] * 10 + [10.01]
+    tables.add(stored_bars=[made_up.bar(24 * day, close) for day, close in enumerate(closes)])
+    settings = TrainingSettings(challengers={"linear": LeastSquares()}, registration_rule=training.COMPATIBLE_RULE)
+    result = training.train_and_register(spark, tables.dir, workspace, settings)
+    assert {(row.challenger_better, row.registered) for row in result.collect()} == {(False, True)}
+    version = Experiments(spark, f"{workspace}/experiments").registry.versions().first()
+    assert version.version == "1.0.0" and FittedModel.load(spark, version.model_path).horizon == 1
+
+
+def test_experiments_follow_their_settings_file(spark, sample, workspace):
+    result = by_hand.grouped(rows_of(training.configured_experiments(spark, sample.dir, workspace)), "experiment")
+    for number, models, metric in [
+        (1, {"train_mean", "linear"}, "mape"), (2, {"moving_average", "train_mean", "linear"}, "mae")
+    ]:
+        errors = {row["model"]: row[metric] for row in result[number] if row["split"] == "test"}
+        assert errors.keys() == models and {row["metric"] for row in result[number]} == {metric}
+        assert [row["model"] for row in result[number] if row["is_best"]] == [min(errors, key=errors.get)] * 2
+
+    bars = [bar for bar in sample.rows("stored_bars") if (bar["close"] or 0) > 0]
+    latest = max(bar["end_time"] for bar in bars)
+    train = [bar for bar in bars if timedelta(days=10) < latest - bar["end_time"] <= timedelta(days=90)]
+    series = ([bar["close"] for bar in own] for own in by_hand.priced_series(train).values())
+    changes = [[100 * (after / before - 1) for before, after in zip(closes, closes[5:])] for closes in series]
+    targets = [target for own in changes for target in own]
+    mean = sum(change for own in changes for change in own[:-5]) / len(targets)
+    found = by_hand.grouped(result[2], "model", "split")["train_mean", "train"][0]
+    assert (found["horizon"], found["n_rows"]) == (5, len(targets))
+    assert found["mae"] == pytest.approx(statistics.fmean(abs(target - mean) for target in targets))
+
+    experiments = Experiments(spark, f"{workspace}/experiments")
+    saved = (
+        FittedModel.load(spark, experiments.model_path(key))
+        for key in column(experiments.runs.read(), "experiment_key")
+    )
+    assert sorted(model.horizon for model in saved) == [1, 5] and experiments.registry.versions().isEmpty()
+
+
+def test_without_train_rows_only_baselines_compete_and_the_first_listed_wins_a_tie(spark, tables, tmp_path):
+    listed = [{"metric": "mae", "models": {"linear": None, "train_mean": None, "moving_average": {"window": 1}}}]
+    (tmp_path / "tie.json").write_text(json.dumps({"experiments": listed}))
+    tables.add(stored_bars=[made_up.bar(0, 10), made_up.bar(1, 15)])
+    result = training.configured_experiments(spark, tables.dir, settings_file=tmp_path / "tie.json")
+    assert sorted((row.model, row.mae, row.is_best) for row in result.collect()) == [
+        ("moving_average", 50, False),
+        ("train_mean", 50, True),
+    ]
+
+
+def test_unknown_models_and_metrics_are_refused():
+    with pytest.raises(ValueError, match="forest"):
+        TrainingSettings.for_models({"linear": {}, "forest": {}})
+    with pytest.raises(ValueError, match="rmse"):
+        TrainingSettings(metric="rmse")

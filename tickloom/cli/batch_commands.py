@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tickloom.cli.model_commands import read_feature_config
 from tickloom.cli.options import (
+    BAR_SIZES,
     DATA,
     FEATURES,
     OPTIONAL_OUTPUT,
@@ -22,6 +23,7 @@ from tickloom.cli.options import (
     Commands,
     deliver,
     option,
+    read_rules,
     read_view,
 )
 from tickloom.jobs import history
@@ -30,7 +32,6 @@ from tickloom.jobs.stores import rebuild_online_store
 from tickloom.operators import stored_bars
 from tickloom.operators.features import feature_rows
 from tickloom.plans import bars, datasets, features, ingest, monitoring, serving, stores, training
-from tickloom.plans.inputs import read_bar_rules
 from tickloom.sources.catalog import Catalog
 from tickloom.sources.tables import read_table
 from tickloom.sources.topics import open_topic
@@ -52,24 +53,24 @@ def ingest_history(spark: SparkSession, options: Namespace) -> None:
     history.publish_history(fetches, history.PageCache(spark, options.cache), open_topic(spark, options.trades))
 
 
-@commands.add(DATA, option("--progress", "folder for the stages' results; the same folder resumes"), STORE, TABLE)
+@commands.add(DATA, BAR_SIZES, option("--progress", "folder for the stages; the same folder resumes"), STORE, TABLE)
 def backfill(spark: SparkSession, options: Namespace) -> None:
-    """Run the whole backfill, from history answers to the offline table."""
-    fetches, rules = read_table(spark, options.data, "history_pages"), read_bar_rules(spark, options.data)
+    """Run the backfill from history answers to the offline table, or repair it after retried requests."""
+    fetches, rules = read_table(spark, options.data, "history_pages"), read_rules(spark, options)
     history.backfill(fetches, rules, Catalog(spark, options.store).offline_table(options.table), options.progress)
 
 
-@commands.add(DATA, OUTPUT)
+@commands.add(DATA, BAR_SIZES, OUTPUT)
 def build_bars(spark: SparkSession, options: Namespace) -> None:
     """Build all the bars that the settings ask for from the trade table."""
-    trades, rules = read_table(spark, options.data, "trades"), read_bar_rules(spark, options.data)
+    trades, rules = read_table(spark, options.data, "trades"), read_rules(spark, options)
     write_configured_bars(trades, rules, options.output)
 
 
-@commands.add(DATA, OUTPUT)
+@commands.add(DATA, BAR_SIZES, OUTPUT)
 def extend_bars(spark: SparkSession, options: Namespace) -> None:
     """Extend a tick-imbalance bar table by the trades that arrived since the last run."""
-    trades, rules = read_table(spark, options.data, "trades"), read_bar_rules(spark, options.data)
+    trades, rules = read_table(spark, options.data, "trades"), read_rules(spark, options)
     IncrementalTickBars(spark, options.output).extend(trades, rules)
 
 
@@ -89,11 +90,9 @@ def rebuild_online(spark: SparkSession, options: Namespace) -> None:
 
 
 @commands.add(STORE, TABLE)
-def compact(spark: SparkSession, options: Namespace) -> None:
-    """Take a snapshot of the offline table and print the folders that it makes unnecessary."""
-    offline = Catalog(spark, options.store).offline_table(options.table)
-    offline.compact()
-    print(*offline.superseded(), sep="\n")
+def list_superseded(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders of the offline table that later upserts have made unnecessary."""
+    print(*Catalog(spark, options.store).offline_table(options.table).superseded(), sep="\n")
 
 
 @commands.add(

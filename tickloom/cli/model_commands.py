@@ -18,18 +18,18 @@ from tickloom.cli.options import (
     VIEW,
     Commands,
     option,
-    read_settings,
     read_view,
 )
 from tickloom.jobs import training
 from tickloom.jobs.scoring import write_answers, write_forecasts
-from tickloom.models.baselines import MOVING_AVERAGE, STANDARD_WINDOW
-from tickloom.models.challengers import BOOSTED_TREES, LINEAR, BoostedTrees, LeastSquares
-from tickloom.models.evaluation import RegistrationRule
+from tickloom.models.baselines import BASELINES
+from tickloom.models.challengers import CHALLENGERS
+from tickloom.models.evaluation import METRICS, RegistrationRule
 from tickloom.models.registry import PRODUCTION, STANDARD_MODEL_NAME, STATUSES, ServedModel, served_model
 from tickloom.operators.feature_config import STANDARD_FEATURES, FeatureConfig
 from tickloom.operators.labels import STANDARD_PERIODS, Periods
 from tickloom.sources.catalog import Catalog
+from tickloom.sources.settings import read_settings
 from tickloom.sources.tables import read_table
 
 commands = Commands()
@@ -43,8 +43,6 @@ SERVED_MODEL = (
     STATUS,
 )
 
-_CHALLENGER_KINDS = {LINEAR: LeastSquares, BOOSTED_TREES: BoostedTrees}
-
 
 @commands.add(
     STORE,
@@ -56,7 +54,8 @@ _CHALLENGER_KINDS = {LINEAR: LeastSquares, BOOSTED_TREES: BoostedTrees}
     option("--test-days", "last days of those to test on", type=int, default=STANDARD_PERIODS.test_days),
     option("--horizon", "bars to look ahead", type=int, default=STANDARD_PERIODS.horizon),
     FEATURES,
-    option("--models", "JSON or YAML file with the settings of each model to fit", type=Path, default=None),
+    option("--models", "JSON or YAML file with the baselines and challengers to run", type=Path, default=None),
+    option("--metric", "test error by which models are compared", choices=METRICS, default=METRICS[0]),
     MODEL_NAME,
     option(
         "--register-when",
@@ -67,20 +66,27 @@ _CHALLENGER_KINDS = {LINEAR: LeastSquares, BOOSTED_TREES: BoostedTrees}
 )
 def train(spark: SparkSession, options: Namespace) -> None:
     """Train and compare the models, then save and perhaps register the best challenger."""
-    models = read_settings(options.models) if options.models else {name: {} for name in _CHALLENGER_KINDS}
-    if unknown := sorted(models.keys() - {MOVING_AVERAGE, *_CHALLENGER_KINDS}):
-        raise SystemExit(f"{options.models} names unknown models: {unknown}.")
-    settings = training.TrainingSettings(
+    settings = training.TrainingSettings.for_models(
+        read_settings(options.models) if options.models else dict.fromkeys((*BASELINES, *CHALLENGERS)),
         products=options.products,
         periods=Periods(options.days, options.test_days, options.horizon),
         features=read_feature_config(options),
-        moving_average_window=models.get(MOVING_AVERAGE, {}).get("window", STANDARD_WINDOW),
-        challengers={name: kind(**models[name]) for name, kind in _CHALLENGER_KINDS.items() if name in models},
+        metric=options.metric,
         model_name=options.model_name,
         registration_rule=RegistrationRule(options.register_when),
     )
     result = training.train(read_view(spark, options), settings, training.Experiments(spark, options.experiments))
-    result.orderBy("split", "mape").show(truncate=False)
+    result.orderBy("split", options.metric).show(truncate=False)
+
+
+@commands.add(STORE, VIEW, PARENT, EXPERIMENTS, option("--settings", "JSON or YAML file that lists them", type=Path))
+def run_experiments(spark: SparkSession, options: Namespace) -> None:
+    """Run several experiments, each with its own models, horizon and metric."""
+    listed, experiments = read_settings(options.settings)["experiments"], training.Experiments(
+        spark, options.experiments
+    )
+    result = training.run_experiments(read_view(spark, options), listed, experiments)
+    result.orderBy("experiment", "split", "model").show(result.count(), truncate=False)
 
 
 @commands.add(EXPERIMENTS, MODEL_NAME, option("--version", "version to change"), STATUS)

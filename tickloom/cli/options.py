@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from argparse import Namespace
 from collections.abc import Callable
 from pathlib import Path
@@ -10,7 +9,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.operators.trades import BarRules
+from tickloom.plans.inputs import read_bar_rules
 from tickloom.sources.catalog import Catalog, Versioned
+from tickloom.sources.settings import read_settings
 from tickloom.sources.tables import write_table
 
 Option = tuple[str, dict[str, Any]]
@@ -60,6 +62,14 @@ PRODUCTS = option("--products", "products to use instead of all", nargs="+", def
 OUTPUT = option("--output", "folder to write to")
 OPTIONAL_OUTPUT = option("--output", "new Parquet folder to write to, instead of showing some rows", default=None)
 FEATURES = option("--features", "JSON or YAML file with the feature entries in order", type=Path, default=None)
+BAR_SIZES = option(
+    "--bar-settings", "JSON or YAML file to use instead of the bar_settings table", type=Path, default=None
+)
+
+
+def read_rules(spark: SparkSession, options: Namespace) -> BarRules:
+    """The rules behind the options ``DATA`` and ``BAR_SIZES``."""
+    return read_bar_rules(spark, options.data, options.bar_settings and read_settings(options.bar_settings))
 
 
 def read_view(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -73,14 +83,3 @@ def deliver(rows: DataFrame, output: str | None) -> None:
         write_table(rows, output)
     else:
         rows.show(truncate=False)
-
-
-def read_settings(path: Path) -> dict[str, Any]:
-    """Read a local JSON or YAML file."""
-    if path.suffix not in (".yaml", ".yml"):
-        return json.loads(path.read_text())
-    try:
-        import yaml
-    except ImportError as error:
-        raise SystemExit("Reading YAML needs PyYAML; install it or use JSON.") from error
-    return yaml.safe_load(path.read_text())

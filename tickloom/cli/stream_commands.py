@@ -8,16 +8,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.cli.model_commands import SERVED_MODEL, read_served_model
-from tickloom.cli.options import DATA, OUTPUT, STORE, TABLE, Commands, option
+from tickloom.cli.options import BAR_SIZES, DATA, OUTPUT, STORE, TABLE, Commands, option, read_rules
 from tickloom.operators.lateness import STANDARD_LATENESS
 from tickloom.operators.running_indicators import RunningIndicators
-from tickloom.plans.inputs import read_bar_rules
 from tickloom.schemas import EXCHANGES
 from tickloom.sources.batch_tables import AppendTable
-from tickloom.sources.catalog import Catalog
+from tickloom.sources.catalog import Catalog, Versioned
 from tickloom.sources.messages import decode_trades, from_bar_archive
 from tickloom.sources.tables import stream_table
-from tickloom.sources.topics import open_topic
+from tickloom.sources.topics import KAFKA_SCHEME, open_topic
 from tickloom.streaming.bars import (
     ReorderedTickBars,
     start_tick_bars,
@@ -27,8 +26,14 @@ from tickloom.streaming.bars import (
 )
 from tickloom.streaming.consumer import Consumer
 from tickloom.streaming.feeds import feed_health_table, start_feed_health, start_trade_ingest
-from tickloom.streaming.live import start_live_path
-from tickloom.streaming.signals import BAR_FORECAST, indicator_table, start_indicators, start_scoring
+from tickloom.streaming.live import VOLUME_BAR_LAYOUT, start_live_path, start_volume_path
+from tickloom.streaming.signals import (
+    BAR_FORECAST,
+    indicator_table,
+    start_indicators,
+    start_scoring,
+    tracked_forecast_table,
+)
 from tickloom.streaming.stores import start_offline_load, start_online_load
 
 commands = Commands()
@@ -37,32 +42,46 @@ STREAM = (
     DATA,
     option("--progress", "folder for the job's progress and state; the same folder resumes it"),
     option("--every", "seconds between micro-batches; without it the job drains its input", type=float, default=None),
-    option("--batch-limit", "most files of a table, or Kafka messages, in a micro-batch", type=int, default=None),
+    option("--batch-limit", "most rows or messages to work off in one step", type=int, default=None),
 )
 TRADES_OUT = option("--trades", "trade topic to publish to: a folder or kafka://BROKERS/TOPIC")
 BARS_OUT = option("--bars", "bar topic to publish to: a folder or kafka://BROKERS/TOPIC")
-TRADES_IN = option("--trades", "trade topic to read instead of the trades table", default=None)
-BARS_IN = option("--bars", "bar topic to read instead of the bar_messages table", default=None)
+TRADES_IN = option("--trades", "trade topic to read instead of the trades table", default=None, dest="topic")
+BARS_IN = option("--bars", "bar topic to read instead of the bar_messages table", default=None, dest="topic")
 FEEDS = option("--exchanges", "exchanges whose frames to use", nargs="+", choices=EXCHANGES, default=EXCHANGES)
+FORECASTS = option("--forecasts", "folder for a forecast at each bar, settled by the next", default=None)
+VOLUME_TABLE = option("--table", "table in the store, as NAME[:VERSION]", type=Versioned.parse, default="volume_bars:1")
 
 
-@commands.add(*STREAM, FEEDS, TRADES_OUT, BARS_OUT, STORE, TABLE)
+@commands.add(*STREAM, BAR_SIZES, FEEDS, TRADES_OUT, BARS_OUT, STORE, TABLE, FORECASTS, *SERVED_MODEL)
 def live(spark: SparkSession, options: Namespace) -> None:
-    """Run the whole live path, from exchange frames to the online store."""
+    """Run the whole live path, from exchange frames to the online store and, if asked, to forecasts."""
     consumer = _consumer(spark, options)
     start_live_path(
         _frames(spark, options),
-        read_bar_rules(spark, options.data),
+        read_rules(spark, options),
         open_topic(spark, options.trades),
         open_topic(spark, options.bars),
         Catalog(spark, options.store).online_table(options.table),
         consumer,
         options.exchanges,
+        forecasts=options.forecasts and tracked_forecast_table(spark, options.forecasts),
+        model=options.forecasts and read_served_model(spark, options),
     )
     if consumer.every_seconds is not None:
         spark.streams.awaitAnyTermination()
 
 
+@commands.add(*STREAM, BAR_SIZES, TRADES_IN, BARS_OUT, STORE, VOLUME_TABLE)
+def store_volume_bars(spark: SparkSession, options: Namespace) -> None:
+    """Publish volume bars and load them into an offline table of their own."""
+    offline = Catalog(spark, options.store).offline_table(options.table, VOLUME_BAR_LAYOUT)
+    bars, consumer = open_topic(spark, options.bars), _consumer(spark, options)
+    start_volume_path(_trades(spark, options), read_rules(spark, options), bars, offline, consumer)
+    if consumer.every_seconds is not None:
+        spark.streams.awaitAnyTermination()
+
+
 @commands.add(*STREAM, FEEDS, TRADES_OUT)
 def ingest_live(spark: SparkSession, options: Namespace) -> None:
     """Publish the trades in the live frames."""
@@ -70,12 +89,12 @@ def ingest_live(spark: SparkSession, options: Namespace) -> None:
     start_trade_ingest(frames, topic, _consumer(spark, options), options.exchanges).awaitTermination()
 
 
-@commands.add(*STREAM, TRADES_IN, BARS_OUT, option("--open-bars", "saved open bars to go on from", default=None))
+@commands.add(*STREAM, BAR_SIZES, TRADES_IN, BARS_OUT, option("--open-bars", "saved bars to go on from", default=None))
 def stream_tick_bars(spark: SparkSession, options: Namespace) -> None:
     """Publish tick-imbalance bars in arrival order."""
     start_tick_bars(
         _trades(spark, options),
-        read_bar_rules(spark, options.data),
+        read_rules(spark, options),
         open_topic(spark, options.bars),
         _consumer(spark, options),
         spark.read.parquet(options.open_bars) if options.open_bars else None,
@@ -84,6 +103,7 @@ def stream_tick_bars(spark: SparkSession, options: Namespace) -> None:
 
 @commands.add(
     *STREAM,
+    BAR_SIZES,
     TRADES_IN,
     BARS_OUT,
     option("--lateness", "seconds that a trade may be late", type=float, default=STANDARD_LATENESS.total_seconds()),
@@ -93,22 +113,22 @@ def stream_reordered_bars(spark: SparkSession, options: Namespace) -> None:
     """Publish tick-imbalance bars in trade-time order."""
     lateness = timedelta(seconds=options.lateness)
     job = ReorderedTickBars(open_topic(spark, options.bars), _consumer(spark, options), lateness)
-    job.start(_trades(spark, options), read_bar_rules(spark, options.data)).awaitTermination()
+    job.start(_trades(spark, options), read_rules(spark, options)).awaitTermination()
     if options.finish:
         job.finish()
 
 
-@commands.add(*STREAM, TRADES_IN, BARS_OUT)
+@commands.add(*STREAM, BAR_SIZES, TRADES_IN, BARS_OUT)
 def stream_volume_bars(spark: SparkSession, options: Namespace) -> None:
     """Publish volume bars."""
-    trades, rules = _trades(spark, options), read_bar_rules(spark, options.data)
+    trades, rules = _trades(spark, options), read_rules(spark, options)
     start_volume_bars(trades, rules, open_topic(spark, options.bars), _consumer(spark, options)).awaitTermination()
 
 
-@commands.add(*STREAM, TRADES_IN, OUTPUT)
+@commands.add(*STREAM, BAR_SIZES, TRADES_IN, OUTPUT)
 def stream_time_bars(spark: SparkSession, options: Namespace) -> None:
     """Keep a table of clock-time bars up to date."""
-    trades, rules = _trades(spark, options), read_bar_rules(spark, options.data)
+    trades, rules = _trades(spark, options), read_rules(spark, options)
     table = time_bar_table(spark, options.output)
     start_time_bars(trades, rules, table, _consumer(spark, options)).awaitTermination()
 
@@ -155,20 +175,24 @@ def stream_feed_health(spark: SparkSession, options: Namespace) -> None:
 
 
 def _consumer(spark: SparkSession, options: Namespace) -> Consumer:
-    return Consumer(spark, options.progress, options.every)
+    reads_table = not vars(options).get("topic")
+    return Consumer(spark, options.progress, options.every, options.batch_limit, one_sequence=reads_table)
 
 
 def _frames(spark: SparkSession, options: Namespace) -> DataFrame:
-    return stream_table(spark, options.data, "feed_frames", options.batch_limit)
+    return stream_table(spark, options.data, "feed_frames")
 
 
 def _trades(spark: SparkSession, options: Namespace) -> DataFrame:
-    if options.trades:
-        return decode_trades(open_topic(spark, options.trades, options.batch_limit).stream())
-    return stream_table(spark, options.data, "trades", options.batch_limit)
+    return decode_trades(_topic(spark, options)) if options.topic else stream_table(spark, options.data, "trades")
 
 
 def _bar_messages(spark: SparkSession, options: Namespace) -> DataFrame:
-    if options.bars:
-        return open_topic(spark, options.bars, options.batch_limit).stream()
-    return from_bar_archive(stream_table(spark, options.data, "bar_messages", options.batch_limit))
+    if options.topic:
+        return _topic(spark, options)
+    return from_bar_archive(stream_table(spark, options.data, "bar_messages"))
+
+
+def _topic(spark: SparkSession, options: Namespace) -> DataFrame:
+    limit = options.batch_limit if options.topic.startswith(KAFKA_SCHEME) else None
+    return open_topic(spark, options.topic, limit).stream()

@@ -113,5 +113,5 @@ def write_bars_and_features(
 
 
 def _last_covered(table: AppendTable) -> int | None:
-    batches = table.batches()
-    return int(batches[-1].label.removeprefix(_RUN_PREFIX)) if batches else None
+    last = table.last_batch()
+    return int(last.label.removeprefix(_RUN_PREFIX)) if last else None

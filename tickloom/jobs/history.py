@@ -2,42 +2,65 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.dataframes import derive, materialize, spread, union_all
-from tickloom.operators.history import PAGE, PAGE_ID, choose_pages, drop_overlap, page_trades
-from tickloom.operators.stored_bars import with_epoch_millis
-from tickloom.operators.tick_bars import CLOSING_ORDER, finished_bars, fold_tick_bars, one_bar_per_key
+from tickloom.dataframes import as_lookup, derive, materialize, spread, union_all
+from tickloom.operators.history import (
+    EDGES,
+    PAGE,
+    PAGE_ID,
+    added_trades,
+    as_trades,
+    choose_pages,
+    later_trades,
+    mark_overlap,
+    page_trades,
+    with_edges,
+)
+from tickloom.operators.stored_bars import compare_contents, with_epoch_millis
+from tickloom.operators.tick_bars import finished_bars, fold_tick_bars, one_bar_per_key
 from tickloom.operators.trades import TICK_IMBALANCE, BarRules
-from tickloom.schemas import BAR, TRADE, Columns
+from tickloom.schemas import BAR, BAR_KEY, TRADE, Columns
 from tickloom.sources.batch_tables import AppendTable, KeyedTable
+from tickloom.sources.daily_tables import DailyTable
 from tickloom.sources.files import Folder
 from tickloom.sources.history_answers import parse_answers
 from tickloom.sources.live_frames import good_trades, offered_trades
 from tickloom.sources.messages import encode_trades
 from tickloom.sources.topics import Topic
 
-_BACKFILL_TRADE: Columns = {"trade_seq": "bigint", "pos": "bigint", **TRADE}
-_BACKFILL_BAR: Columns = {"symbol": "string", "bar_seq": "bigint", **BAR, **dict.fromkeys(CLOSING_ORDER, "bigint")}
+_PAGE_TRADE: Columns = {"since_ns": "bigint", "pos": "bigint", **TRADE}
+_OPENING_TRADE: Columns = {**_PAGE_TRADE, "repeats": "boolean"}
+_BACKFILLED_BAR: Columns = {**BAR, "run": "int", "retired": "boolean"}
 
 
 class PageCache:
     """The pages downloaded so far, parsed. A cached page is never added again or changed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-        self._table = AppendTable(spark, f"{path}/pages", {**PAGE, "added_in_run": "int"})
+        self.folder = Folder(spark, path)
+        self._table = AppendTable(spark, f"{path}/pages", {**PAGE, **EDGES, "added_in_run": "int"})
 
     def add(self, fetches: DataFrame) -> None:
         """Make a run that adds the missing pages. Fetches of cached pages are not even parsed."""
-        run = len(self._table.batches()) + 1
+        last = self._table.last_batch()
+        run = int(last.label) + 1 if last else 1
         missing = spread(fetches, "fetch_id").join(self.pages(), list(PAGE_ID), "left_anti")
-        self._table.append(derive(choose_pages(parse_answers(missing)), added_in_run=str(run)), self.label(run))
+        self._table.append(derive(with_edges(choose_pages(parse_answers(missing))), added_in_run=str(run)), str(run))
+
+    def pages(self, run: int | None = None) -> DataFrame:
+        """All pages, or those of one run, with their trades, next cursor and the run that added them."""
+        return (self._table.read() if run is None else self._table.read_batches([str(run)])).drop(*EDGES, "batch")
 
-    def pages(self) -> DataFrame:
-        """All pages with their trades, next cursor and the run that added them."""
-        return self._table.read()
+    def edges_around(self, run: int) -> DataFrame:
+        """The edges of the pages that the cache held after a run, for the pairs to which it added one."""
+        edges = self._table.read().where(f"added_in_run <= {run}").join(
+            self.pages(run).select("pair").distinct(), "pair"
+        )
+        return materialize(edges.selectExpr(*PAGE_ID, "fetch_id", *EDGES, f"added_in_run = {run} AS is_new"))
 
     def fruitful_runs(self) -> list[int]:
         """The runs that added at least one page, in order."""
@@ -45,38 +68,71 @@ class PageCache:
 
     def label(self, run: int) -> str:
         """A batch label for work on this cache as a run left it."""
-        return f"{Folder(self.spark, self.path).identity()}.{run}"
+        return f"{self.folder.identity()}.{run}"
 
 
 def publish_history(fetches: DataFrame, cache: PageCache, trades: Topic) -> None:
-    """Cache new pages and publish the trades of every page that has not been published yet."""
+    """Cache new pages and publish what they add, so that the topic holds each trade of all pages once."""
     cache.add(fetches)
-    published = Folder(cache.spark, f"{cache.path}/published")
+    published = cache.folder.child("published")
     for run in cache.fruitful_runs():
-        if published.read_record(f"{run}.json") is None:
-            pages = drop_overlap(cache.pages().where(f"added_in_run <= {run}")).where(f"added_in_run = {run}")
-            trades.publish(encode_trades(page_trades(pages), ("since_ns", "pos")), cache.label(run))
+        if not published.has(f"{run}.json"):
+            added = added_trades(cache.pages(run), cache.edges_around(run))
+            trades.publish(encode_trades(added, ("since_ns", "pos")), cache.label(run))
             published.write_record(f"{run}.json", {"label": cache.label(run)})
 
 
-def backfill(fetches: DataFrame, rules: BarRules, offline: KeyedTable, workspace: str) -> None:
+def backfill(fetches: DataFrame, rules: BarRules, offline: DailyTable, workspace: str) -> None:
     """Go from history answers through trades and tick-imbalance bars to the offline table.
 
-    Each stage writes its result under ``workspace``, labelled with the state of the page cache.
-    A rerun skips the stages that are done, and starts over only if there are new pages.
+    Each stage writes under ``workspace``, and a rerun goes on from there. New pages, also those that
+    fill a hole, add only their own trades. Their products' bars are built again, and those that an
+    earlier run wrote and that no longer exist are retired. Other products and other jobs' keys are left alone.
     """
-    spark = fetches.sparkSession
-    cache = PageCache(spark, f"{workspace}/page_cache")
+    stages = _BackfillStages(fetches.sparkSession, workspace)
+    cache = stages.cache
     cache.add(fetches)
-    label = cache.label(max(cache.fruitful_runs(), default=0))
-
-    trades = AppendTable(spark, f"{workspace}/trades", _BACKFILL_TRADE)
-    if not trades.has(label):
-        trades.append(derive(page_trades(drop_overlap(cache.pages())), trade_seq="since_ns"), label)
-    bars = AppendTable(spark, f"{workspace}/bars", _BACKFILL_BAR)
-    if not bars.has(label):
-        bars.append(finished_bars(fold_tick_bars(rules.usable_trades(trades.newest(), TICK_IMBALANCE))), label)
-    offline.upsert(with_epoch_millis(one_bar_per_key(bars.newest())), label)
+    unfinished = takewhile(lambda run: not offline.has(cache.label(run)), reversed(cache.fruitful_runs()))
+    for run in sorted(unfinished):
+        if not stages.bars.has(cache.label(run)):
+            stages.add_trades(run)
+            stages.rebuild_bars(run, rules)
+        changes = with_epoch_millis(stages.bars.read().where(f"run = {run}"))
+        offline.upsert(changes.where("NOT retired"), cache.label(run), retired=changes.where("retired"))
+
+
+def repair_backfill(fetches: DataFrame, rules: BarRules, offline: DailyTable, workspace: str) -> DataFrame:
+    """Run :func:`backfill` again after retried requests, and report each bar as added, kept or retired."""
+    before = offline.read()
+    backfill(fetches, rules, offline, workspace)
+    return compare_contents(before, offline.read())
+
+
+class _BackfillStages:
+    """The tables between answers and offline table. Only a page's opening trade can change its standing."""
+
+    def __init__(self, spark: SparkSession, workspace: str) -> None:
+        self.cache = PageCache(spark, f"{workspace}/page_cache")
+        self.openings = KeyedTable(spark, f"{workspace}/opening_trades", _OPENING_TRADE, ["symbol", "since_ns"])
+        self.later = AppendTable(spark, f"{workspace}/later_trades", _PAGE_TRADE)
+        self.bars = KeyedTable(spark, f"{workspace}/bars", _BACKFILLED_BAR, BAR_KEY)
+
+    def add_trades(self, run: int) -> None:
+        label = self.cache.label(run)
+        self.later.append(later_trades(self.cache.pages(run)), label)
+        self.openings.upsert(as_trades(mark_overlap(self.cache.edges_around(run)), "array(opening)", "repeats"), label)
+
+    def rebuild_bars(self, run: int, rules: BarRules) -> None:
+        pairs = self.cache.pages(run).selectExpr("pair AS symbol").distinct()
+        products = rules.symbol_map.join(pairs, "symbol").select("product_id")
+        spellings = as_lookup(rules.symbol_map.join(products, "product_id", "left_semi"))
+        trades = derive(union_all([self.later.read(), self.openings.read().where("NOT repeats")]), trade_seq="since_ns")
+        usable = replace(rules, symbol_map=spellings).usable_trades(trades, TICK_IMBALANCE)
+        built = materialize(one_bar_per_key(finished_bars(fold_tick_bars(usable))).select(*BAR))
+        earlier = self.bars.read().where("NOT retired").join(spellings, "product_id", "left_semi")
+        stale = earlier.join(built, list(BAR_KEY), "left_anti")
+        changes = union_all([derive(built, retired="false"), derive(stale, retired="true")])
+        self.bars.upsert(derive(changes, run=str(run)), self.cache.label(run))
 
 
 def downloaded_pages(fetches: DataFrame) -> DataFrame:
@@ -87,7 +143,7 @@ def downloaded_pages(fetches: DataFrame) -> DataFrame:
 def archived_trades(frames: DataFrame, fetches: DataFrame, symbol_map: DataFrame) -> DataFrame:
     """The trades of archived live frames and of history pages, with their product if it is known."""
     live = derive(good_trades(offered_trades(spread(frames, "frame_id"))), source="'live'", source_id="frame_id")
-    history = derive(page_trades(drop_overlap(downloaded_pages(fetches))), source="'history'", source_id="fetch_id")
+    history = derive(page_trades(downloaded_pages(fetches)), source="'history'", source_id="fetch_id")
     return (
         union_all([live, history])
         .join(symbol_map, "symbol", "left")

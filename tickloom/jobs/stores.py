@@ -7,14 +7,15 @@ import uuid
 from pyspark.sql import DataFrame
 
 from tickloom.dataframes import materialize
-from tickloom.operators.online_lists import last_entries
+from tickloom.operators.online_lists import gather_lists, last_entries
 from tickloom.operators.stored_bars import classify_changes
 from tickloom.schemas import BAR_KEY, STORED_BAR
 from tickloom.sources.batch_tables import KeyedTable
+from tickloom.sources.daily_tables import DailyTable
 from tickloom.sources.messages import encode_lists
 
 
-def merge_bars(arrivals: DataFrame, offline: KeyedTable) -> DataFrame:
+def merge_bars(arrivals: DataFrame, offline: DailyTable) -> DataFrame:
     """Apply the inserts and updates among arriving bars, and report what each key underwent."""
     changes = materialize(classify_changes(arrivals, offline.read()))
     offline.upsert(changes.where("action != 'unchanged'").selectExpr(*STORED_BAR), uuid.uuid4().hex)
@@ -23,4 +24,4 @@ def merge_bars(arrivals: DataFrame, offline: KeyedTable) -> DataFrame:
 
 def rebuild_online_store(stored: DataFrame, online: KeyedTable) -> None:
     """Set the list of every product that has stored bars to the last of them."""
-    online.upsert(encode_lists(last_entries(stored)), uuid.uuid4().hex)
+    online.upsert(encode_lists(gather_lists(last_entries(stored))), uuid.uuid4().hex)

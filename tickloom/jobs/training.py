@@ -8,22 +8,15 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import derive, materialize, one_row, side_by_side, union_all
-from tickloom.models import baselines
-from tickloom.models.challengers import (
-    BOOSTED_TREES,
-    CHALLENGERS,
-    LINEAR,
-    BoostedTrees,
-    Challenger,
-    LeastSquares,
-    fit_model,
-)
-from tickloom.models.evaluation import RegistrationRule, choose_models, scores
+from tickloom.dataframes import derive, materialize, no_rows, one_row, side_by_side, union_all
+from tickloom.models.baselines import BASELINE_KINDS, MOVING_AVERAGE, MovingAverage, TrainMean, by_model, with_baselines
+from tickloom.models.challengers import CHALLENGER_KINDS, Challenger, fit_model
+from tickloom.models.evaluation import METRICS, RegistrationRule, best_model, choose_models, scores
 from tickloom.models.registry import STANDARD_MODEL_NAME, Registry
 from tickloom.operators.feature_config import STANDARD_FEATURES, FeatureConfig
 from tickloom.operators.features import model_inputs
@@ -56,6 +49,17 @@ RUN_METRIC: Columns = {
     "mae": "double",
     "mape": "double",
 }
+EXPERIMENT_RESULT: Columns = {
+    "experiment": "int",
+    "model": "string",
+    "split": "string",
+    "horizon": "int",
+    "metric": "string",
+    "n_rows": "bigint",
+    "mae": "double",
+    "mape": "double",
+    "is_best": "boolean",
+}
 
 
 @dataclass(frozen=True)
@@ -65,16 +69,27 @@ class TrainingSettings:
     products: Sequence[str] | None = None
     periods: Periods = STANDARD_PERIODS
     features: FeatureConfig = STANDARD_FEATURES
-    moving_average_window: int = baselines.STANDARD_WINDOW
-    challengers: Mapping[str, Challenger] = field(
-        default_factory=lambda: {LINEAR: LeastSquares(), BOOSTED_TREES: BoostedTrees()}
-    )
+    baselines: Mapping[str, MovingAverage | TrainMean] = field(default_factory=lambda: _all_of(BASELINE_KINDS))
+    challengers: Mapping[str, Challenger] = field(default_factory=lambda: _all_of(CHALLENGER_KINDS))
+    metric: str = "mape"
     model_name: str = STANDARD_MODEL_NAME
     registration_rule: RegistrationRule = RegistrationRule.CHALLENGER_BETTER
 
     def __post_init__(self) -> None:
-        if unknown := sorted(self.challengers.keys() - set(CHALLENGERS)):
-            raise ValueError(f"Challengers must be named one of {CHALLENGERS}, not {unknown}.")
+        _refuse_unknown(self.baselines, BASELINE_KINDS)
+        _refuse_unknown(self.challengers, CHALLENGER_KINDS)
+        if self.metric not in METRICS:
+            raise ValueError(f"The metric must be one of {METRICS}, not {self.metric!r}.")
+
+    @classmethod
+    def for_models(cls, models: Mapping[str, Mapping[str, Any] | None], **others: Any) -> TrainingSettings:
+        """Settings that run exactly the named baselines and challengers, each with its arguments."""
+        _refuse_unknown(models, BASELINE_KINDS | CHALLENGER_KINDS)
+        baselines, challengers = (
+            {name: kinds[name](**(arguments or {})) for name, arguments in models.items() if name in kinds}
+            for kinds in (BASELINE_KINDS, CHALLENGER_KINDS)
+        )
+        return cls(baselines=baselines, challengers=challengers, **others)
 
     def to_json(self) -> str:
         """The settings other than the features, which are recorded on their own."""
@@ -110,20 +125,21 @@ def train(bars: DataFrame, settings: TrainingSettings, experiments: Experiments)
     _, simple, *models = side_by_side(
         bars.sparkSession,
         lambda: experiments.runs.append(_describe_run(key, bars, rows, settings), key),
-        lambda: baselines.with_baselines(label_bars(bars, settings.periods), settings.moving_average_window, horizon),
+        lambda: _baseline_forecasts(bars, settings),
         *(partial(fit_model, kind, rows, settings.features, horizon) for kind in settings.challengers.values()),
     )
     fitted = dict(zip(settings.challengers, models))
     forecasts = union_all(
         [
-            derive(baselines.by_model(simple), role="'baseline'"),
+            derive(simple, role="'baseline'"),
             *(derive(model.predict(rows), model=f"'{name}'", role="'challenger'") for name, model in fitted.items()),
         ]
     )
     metrics = materialize(scores(forecasts, ["model", "split", "role"]).withColumn("experiment_key", F.lit(key)))
     experiments.metrics.append(metrics, key)
 
-    choice = choose_models(metrics, "experiment_key", settings.registration_rule)
+    names = [*settings.baselines, *settings.challengers]
+    choice = choose_models(metrics, "experiment_key", settings.registration_rule, settings.metric, names)
     decision = choice.first()
     if decision and decision.best_challenger:
         path = experiments.model_path(key)
@@ -142,6 +158,55 @@ def train(bars: DataFrame, settings: TrainingSettings, experiments: Experiments)
     )
 
 
+def run_experiments(bars: DataFrame, listed: Sequence[Mapping[str, Any]], experiments: Experiments) -> DataFrame:
+    """Make one run per entry of a settings file, and mark each one's best model of any role.
+
+    An entry has ``models`` with their arguments, and may have a ``metric``, ``features`` and the fields of
+    :class:`Periods`. All are checked before the first starts. Each run saves its best challenger but
+    registers nothing. Without train rows a challenger is not reported. The model listed first wins a tie.
+    """
+
+    def run(number: int, models: Sequence[str], settings: TrainingSettings) -> DataFrame:
+        metrics = train(bars, settings, experiments)
+        if metrics.where(f"role = 'challenger' AND split = '{TRAIN}'").isEmpty():
+            metrics = metrics.where("role = 'baseline'")
+        best = metrics.selectExpr(f"{best_model(models, settings.metric)}.model").first()[0]
+        described = derive(
+            metrics, experiment=str(number), horizon=str(settings.periods.horizon), metric=f"'{settings.metric}'"
+        )
+        return described.withColumn("is_best", F.col("model").eqNullSafe(best)).select(*EXPERIMENT_RESULT)
+
+    planned = [(number, list(entry["models"]), _settings_of(**entry)) for number, entry in enumerate(listed, 1)]
+    return union_all([no_rows(bars.sparkSession, EXPERIMENT_RESULT), *(run(*plan) for plan in planned)])
+
+
+def _settings_of(
+    models: Mapping[str, Any], metric: str = "mape", features: Mapping[str, Any] | None = None, **periods: int
+) -> TrainingSettings:
+    return TrainingSettings.for_models(
+        models,
+        periods=Periods(**periods),
+        features=STANDARD_FEATURES if features is None else FeatureConfig.of(features),
+        metric=metric,
+        registration_rule=RegistrationRule.NEVER,
+    )
+
+
+def _all_of(kinds: Mapping[str, type]) -> dict[str, Any]:
+    return {name: kind() for name, kind in kinds.items()}
+
+
+def _refuse_unknown(models: Mapping[str, Any], kinds: Mapping[str, type]) -> None:
+    if unknown := sorted(models.keys() - kinds.keys()):
+        raise ValueError(f"Models must be named one of {list(kinds)}, not {unknown}.")
+
+
+def _baseline_forecasts(bars: DataFrame, settings: TrainingSettings) -> DataFrame:
+    window = settings.baselines.get(MOVING_AVERAGE, MovingAverage()).window
+    both = with_baselines(label_bars(bars, settings.periods), window, settings.periods.horizon)
+    return by_model(both, list(settings.baselines))
+
+
 def _describe_run(key: str, bars: DataFrame, rows: DataFrame, settings: TrainingSettings) -> DataFrame:
     data = fingerprint(last_days(bars, settings.periods.days, latest_end_micros(bars))).first()
     per_split = [f"count_if(split = '{split}')" for split in (TRAIN, TEST)]

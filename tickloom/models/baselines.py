@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,21 @@ BASELINES = (MOVING_AVERAGE, TRAIN_MEAN)
 STANDARD_WINDOW = 10
 
 
+@dataclass(frozen=True)
+class MovingAverage:
+    """The baseline that expects the close to return to its mean over ``window`` bars."""
+
+    window: int = STANDARD_WINDOW
+
+
+@dataclass(frozen=True)
+class TrainMean:
+    """The baseline that always forecasts the mean past change of the train rows."""
+
+
+BASELINE_KINDS = {MOVING_AVERAGE: MovingAverage, TRAIN_MEAN: TrainMean}
+
+
 def with_baselines(labelled: DataFrame, window: int = STANDARD_WINDOW, horizon: int = 1) -> DataFrame:
     """Add both baselines' forecasts of the target to labelled bars.
 
@@ -37,10 +55,11 @@ def with_baselines(labelled: DataFrame, window: int = STANDARD_WINDOW, horizon:
     )
 
 
-def by_model(forecasts: DataFrame) -> DataFrame:
-    """Turn the result of :func:`with_baselines` into one row per bar and model."""
-    pairs = ", ".join(f"'{model}', {model}_forecast" for model in BASELINES)
-    return forecasts.selectExpr(*BAR_KEY, "split", "target", f"stack({len(BASELINES)}, {pairs}) AS (model, forecast)")
+def by_model(forecasts: DataFrame, models: Sequence[str] = BASELINES) -> DataFrame:
+    """Turn the result of :func:`with_baselines` into one row per bar and model. The others are not computed."""
+    pairs = ", ".join(f"'{model}', {model}_forecast" for model in models)
+    each = f"explode(CAST(map({pairs}) AS map<string, double>)) AS (model, forecast)"
+    return forecasts.selectExpr(*BAR_KEY, "split", "target", each)
 
 
 def multistep_forecasts(bars: DataFrame, window: int = STANDARD_WINDOW, horizons: int = 5) -> DataFrame:

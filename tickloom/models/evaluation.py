@@ -16,6 +16,8 @@ from tickloom.operators.indicators import future_change
 from tickloom.operators.labels import TEST
 from tickloom.schemas import BAR_KEY
 
+METRICS = ("mape", "mae")
+
 # Sums of doubles vary in their last digits with the order of summation. Errors this close are a tie.
 _TIE_TOLERANCE = 1e-12
 
@@ -30,6 +32,7 @@ class RegistrationRule(Enum):
     CHALLENGER_BETTER = "challenger_better"
     BASELINE_BETTER = "baseline_better"
     ALWAYS = "always"
+    NEVER = "never"
 
 
 def error_metrics(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,42 +60,56 @@ def logged_errors(forecast_log: DataFrame, bars: DataFrame) -> DataFrame:
     """Set logged forecasts against the next close of their bar, per run, model and split."""
     series = bar_series(bars)
     targets = apply_formulas(series, {"target": future_change(series, 1)}).selectExpr(*BAR_KEY, "target")
-    return error_metrics(forecast_log.distinct().join(targets, list(BAR_KEY), "left"), ["run_id", "model", "split"])
+    # One shuffle by bar serves both the removal of repeats and the join.
+    logged = forecast_log.repartition(*BAR_KEY).distinct()
+    return error_metrics(logged.join(targets, list(BAR_KEY), "left"), ["run_id", "model", "split"])
 
 
-def choose_models(metrics: DataFrame, run_key: str, rule: RegistrationRule) -> DataFrame:
-    """Per run, the baseline and the challenger with the lowest test ``mape``, and what follows.
+def choose_models(
+    metrics: DataFrame,
+    run_key: str,
+    rule: RegistrationRule,
+    metric: str = "mape",
+    models: Sequence[str] = (*BASELINES, *CHALLENGERS),
+) -> DataFrame:
+    """Per run, the baseline and the challenger with the lowest test ``metric``, and what follows.
 
-    The model named first wins a tie. Neither side is better if one of them is missing.
+    The one that comes first in ``models`` wins a tie. Neither side is better if one of them is missing.
     """
-    tested = {
-        name: f"max(mape) FILTER (WHERE model = '{name}' AND split = '{TEST}')" for name in (*BASELINES, *CHALLENGERS)
-    }
-    best = derive(summarize(metrics, [run_key], **tested), baseline=_best(BASELINES), challenger=_best(CHALLENGERS))
+    best = summarize(
+        metrics,
+        [run_key],
+        baseline=best_model([name for name in models if name in BASELINES], metric),
+        challenger=best_model([name for name in models if name in CHALLENGERS], metric),
+    )
     compared = derive(
         best,
-        challenger_better=_lower("challenger.mape", "baseline.mape"),
-        baseline_better=_lower("baseline.mape", "challenger.mape"),
+        challenger_better=_lower("challenger.error", "baseline.error"),
+        baseline_better=_lower("baseline.error", "challenger.error"),
         always="challenger IS NOT NULL",
+        never="false",
     )
     return compared.selectExpr(
         run_key,
         "baseline.model AS best_baseline",
         "challenger.model AS best_challenger",
-        "baseline.mape AS baseline_mape",
-        "challenger.mape AS challenger_mape",
+        f"baseline.error AS baseline_{metric}",
+        f"challenger.error AS challenger_{metric}",
         "challenger_better",
         f"{rule.value} AS registered",
     )
 
 
-def _lower(error: str, other: str) -> str:
-    return f"coalesce({error} < {other} * (1 - {_TIE_TOLERANCE}), false)"
+def best_model(models: Sequence[str], metric: str) -> str:
+    """An aggregate over rows of metrics: the first ``model`` with the lowest test ``error``, or null."""
+    nothing = "CAST(NULL AS struct<model: string, error: double>)"
+    errors = {name: f"max({metric}) FILTER (WHERE model = '{name}' AND split = '{TEST}')" for name in models}
+    candidates = [f"named_struct('model', '{name}', 'error', {error})" for name, error in errors.items()]
+    return f"""aggregate(
+        filter(array({", ".join([nothing, *candidates])}), candidate -> candidate.error IS NOT NULL),
+        {nothing},
+        (best, candidate) -> IF(best IS NULL OR {_lower("candidate.error", "best.error")}, candidate, best))"""
 
 
-def _best(models: Sequence[str]) -> str:
-    candidates = ", ".join(f"named_struct('model', '{model}', 'mape', {model})" for model in models)
-    return f"""aggregate(
-        filter(array({candidates}), candidate -> candidate.mape IS NOT NULL),
-        CAST(NULL AS struct<model: string, mape: double>),
-        (best, candidate) -> IF(best IS NULL OR {_lower("candidate.mape", "best.mape")}, candidate, best))"""
+def _lower(error: str, other: str) -> str:
+    return f"coalesce({error} < {other} * (1 - {_TIE_TOLERANCE}), false)"

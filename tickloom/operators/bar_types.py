@@ -7,31 +7,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tickloom.dataframes import derive, materialize, union_all
-from tickloom.operators.series import number_rows
-from tickloom.operators.tick_bars import finished_bars, fold_tick_bars
+from tickloom.operators.series import Census, number_rows, take_census
+from tickloom.operators.tick_bars import SYMBOL_SERIES, finished_bars, fold_tick_bars
 from tickloom.operators.time_bars import TIME_BAR, fold_time_bars
 from tickloom.operators.trades import TICK_IMBALANCE, TIME, VOLUME, BarRules
 from tickloom.operators.volume_bars import fold_volume_bars, full_bars
+from tickloom.schemas import ARRIVAL_ORDER
 
 COMMON_COLUMNS = ("series", "bar_seq", "product_id", "open", "high", "low", "close", "volume", "start_time", "end_time")
 
 
-def _tick_imbalance_bars(trades: DataFrame) -> DataFrame:
-    return derive(finished_bars(fold_tick_bars(trades)), series="symbol")
+def _tick_imbalance_bars(trades: DataFrame, census: Census) -> DataFrame:
+    return derive(finished_bars(fold_tick_bars(trades, census=census)), series="symbol")
 
 
-def _volume_bars(trades: DataFrame) -> DataFrame:
-    return derive(full_bars(fold_volume_bars(trades)), series="product_id")
+def _volume_bars(trades: DataFrame, census: Census) -> DataFrame:
+    return derive(full_bars(fold_volume_bars(trades, census=census)), series="product_id")
 
 
-def _time_bars(trades: DataFrame) -> DataFrame:
+def _time_bars(trades: DataFrame, census: Census) -> DataFrame:
     bars = materialize(fold_time_bars(trades).selectExpr(*TIME_BAR))
     numbered = number_rows(bars, ["product_id"], ["window_start"], "bar_seq")
     return derive(numbered, series="product_id", start_time="window_start", end_time="window_end")
 
 
 # A new bar type needs an entry here and one in ``USABLE_THRESHOLD``.
-BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
+BUILDERS: dict[str, Callable[[DataFrame, Census], DataFrame]] = {
     TICK_IMBALANCE: _tick_imbalance_bars,
     VOLUME: _volume_bars,
     TIME: _time_bars,
@@ -40,7 +41,6 @@ BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def build_configured_bars(trades: DataFrame, rules: BarRules) -> DataFrame:
     """Build, for every product, the bars of each type that it has a usable setting for."""
-    return union_all(
-        build(rules.usable_trades(trades, bar_type)).selectExpr(f"'{bar_type}' AS bar_type", *COMMON_COLUMNS)
-        for bar_type, build in BUILDERS.items()
-    )
+    with take_census(rules.mapped_trades(trades).dropna(subset="product_id"), SYMBOL_SERIES, ARRIVAL_ORDER) as census:
+        built = {bar_type: build(rules.usable_trades(trades, bar_type), census) for bar_type, build in BUILDERS.items()}
+    return union_all(bars.selectExpr(f"'{bar_type}' AS bar_type", *COMMON_COLUMNS) for bar_type, bars in built.items())

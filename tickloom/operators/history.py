@@ -10,7 +10,7 @@ from tickloom.dataframes import as_lookup, derive, first_per_key, materialize, s
 from tickloom.functions.times import MICROS_PER_DAY, epoch_micros, instant
 from tickloom.operators.series import Series, interleave
 from tickloom.schemas import KRAKEN, Columns
-from tickloom.sources.history_answers import PAGE_TRADES
+from tickloom.sources.history_answers import PAGE_TRADE
 
 PAGE_ID = ("pair", "since_ns")
 PAGE: Columns = {
@@ -20,11 +20,10 @@ PAGE: Columns = {
     "fetch_id": "bigint",
     "next_cursor": "bigint",
     "n_elements": "bigint",
-    "trades": PAGE_TRADES,
+    "trades": f"array<{PAGE_TRADE}>",
 }
-
-# A page holds up to 1,000 trades, so a pair's pages are cut into spans sooner than other rows.
-_PAGE_WEIGHT = 16
+# A page's first and last trade. Overlap is settled on these alone, so no other trade is shuffled for it.
+EDGES: Columns = {"opening": PAGE_TRADE, "closing": PAGE_TRADE}
 
 
 def answer_stats(answers: DataFrame) -> DataFrame:
@@ -46,21 +45,55 @@ def choose_pages(answers: DataFrame) -> DataFrame:
     return derive(pages, page_key="md5(concat('pair=', pair, '&since=', since_ns))").selectExpr(*PAGE)
 
 
-def drop_overlap(pages: DataFrame) -> DataFrame:
-    """Remove a page's first trade if it repeats the last trade of the pair's page before.
+def with_edges(pages: DataFrame) -> DataFrame:
+    """Add the columns of ``EDGES``, which are null for a page without trades."""
+    return derive(pages, opening="try_element_at(trades, 1)", closing="try_element_at(trades, -1)")
+
+
+def mark_overlap(edges: DataFrame) -> DataFrame:
+    """Say for each page with trades whether its opening trade ``repeats`` the close of the pair's page before.
 
     The exchange includes the trade at the cursor in both pages. Other repeats are real trades.
     """
-    series = Series.measure(pages.where("size(trades) > 0"), ["pair"], ["since_ns"], row_weight=_PAGE_WEIGHT)
-    linked = derive(series.spans(look_back=1), handed_over=f"lag(element_at(trades, -1)) {series.in_order}")
-    repeats = " AND ".join(f"trades[0].{name} = handed_over.{name}" for name in ("side", "price", "volume", "ts"))
-    trimmed = derive(linked, trades=f"IF({repeats}, slice(trades, 2, size(trades)), trades)")
-    return series.own_rows(trimmed).drop("handed_over")
+    series = Series.measure(edges.where("opening IS NOT NULL"), ["pair"], ["since_ns"])
+    linked = derive(series.spans(look_back=1), handed_over=f"lag(closing) {series.in_order}")
+    same = " AND ".join(f"opening.{name} <=> handed_over.{name}" for name in ("side", "price", "volume", "ts"))
+    return series.own_rows(derive(linked, repeats=same)).drop("handed_over")
+
+
+def as_trades(pages: DataFrame, trades: str, *others: str) -> DataFrame:
+    """One row per element of the array ``trades``. A symbol's trades are in order by ``(since_ns, pos)``."""
+    return pages.selectExpr(
+        "pair AS symbol", "since_ns", f"inline({trades})", f"'{KRAKEN}' AS exchange", "fetch_id", *others
+    )
+
+
+def later_trades(pages: DataFrame) -> DataFrame:
+    """All trades but each page's first. They do not depend on any other page."""
+    return as_trades(pages, "slice(trades, 2, size(trades))")
 
 
 def page_trades(pages: DataFrame) -> DataFrame:
-    """One row per trade. A symbol's trades are in order by ``(since_ns, pos)``."""
-    return pages.selectExpr("pair AS symbol", "since_ns", "inline(trades)", f"'{KRAKEN}' AS exchange", "fetch_id")
+    """The trades of the pages, without their overlap."""
+    openings = mark_overlap(with_edges(pages).drop("trades")).where("NOT repeats")
+    return later_trades(pages).union(as_trades(openings, "array(opening)"))
+
+
+def added_trades(new_pages: DataFrame, edges: DataFrame) -> DataFrame:
+    """What to add to the trades of the old pages to get those of all pages, if none can be taken back.
+
+    ``edges`` are those of the old and the new pages, flagged ``is_new``. A page that fills a hole may
+    close with the trade that the old page after it has brought already, and then leaves it out. Or it may
+    part two old pages that seemed to overlap, and then the second one's opening trade is added.
+    """
+    known = mark_overlap(edges.where("NOT is_new")).selectExpr(*PAGE_ID, "NOT repeats AS brought")
+    marked = derive(mark_overlap(edges).join(known, list(PAGE_ID), "left"), single="opening.pos = closing.pos")
+    series = Series.measure(materialize(marked.where("NOT (is_new AND single AND repeats)")), ["pair"], ["since_ns"])
+    linked = derive(series.spans(look_ahead=1), has_close=f"(lead(repeats AND brought) {series.in_order}) IS TRUE")
+    opening = "IF(repeats OR brought IS TRUE OR single AND has_close, NULL, opening)"
+    closing = "IF(NOT is_new OR single OR has_close, NULL, closing)"
+    outer = as_trades(series.own_rows(linked), f"array_compact(array({opening}, {closing}))")
+    return as_trades(new_pages, "slice(trades, 2, greatest(size(trades) - 2, 0))").union(outer)
 
 
 def trades_in_range(pages: DataFrame, run_day: date, days: int) -> DataFrame:
@@ -74,7 +107,7 @@ def trades_in_range(pages: DataFrame, run_day: date, days: int) -> DataFrame:
     reaching = pages.where(f"try_element_at(trades, -1).ts >= {end}")
     final_pages = as_lookup(summarize(reaching, ["pair"], final_since_ns="min(since_ns)"))
     downloaded = pages.join(final_pages, "pair", "left").where("(since_ns > final_since_ns) IS NOT TRUE")
-    return derive(page_trades(drop_overlap(downloaded)).where(f"ts >= {start}"), overshoot=f"ts >= {end}")
+    return derive(page_trades(downloaded).where(f"ts >= {start}"), overshoot=f"ts >= {end}")
 
 
 def resume_cursors(answers: DataFrame) -> DataFrame:

@@ -1,17 +1,13 @@
-"""Figures on how the feeds are read and how the stores are written."""
+"""Figures on how the feeds are read."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.dataframes import derive, materialize, summarize, union_all
-from tickloom.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_time, seconds_between, utc_date
-from tickloom.operators.series import Series
+from tickloom.dataframes import derive, summarize, union_all
+from tickloom.functions.times import MICROS_PER_HOUR, floor_time, seconds_between, utc_date
 from tickloom.schemas import KRAKEN, Columns
 from tickloom.sources.live_frames import classify_frames, good_trades, offered_trades
 
@@ -29,19 +25,6 @@ FEED_HOUR: Columns = {
 }
 
 
-@dataclass(frozen=True)
-class FlushPolicy:
-    """A store's buffer is written when it is full, or when no message has come for a while."""
-
-    store: str
-    buffer_size: int
-    idle_seconds: int
-
-
-# Backfills are written in bulk; live bars go out one by one.
-STANDARD_FLUSH_POLICIES = (FlushPolicy("offline", 40_000, 120), FlushPolicy("online", 1, 600))
-
-
 def _all_reads(frames: DataFrame, fetches: DataFrame) -> DataFrame:
     live = derive(frames, source="'live'", read_at="received_at")
     history = derive(fetches, source="'history'", read_at="fetched_at", exchange=f"'{KRAKEN}'")
@@ -109,46 +92,3 @@ def merge_feed_hours(hours: DataFrame) -> DataFrame:
     """Combine figures of the same exchange and hour that were taken from different frames."""
     sums = {name: f"sum({name})" for name in ("request_count", "unreadable_count", "heartbeat_count", "wait_sum")}
     return summarize(hours, FEED_HOUR_KEY, **sums, wait_max="max(wait_max)")
-
-
-def buffered_writes(archive: DataFrame, policies: Sequence[FlushPolicy] = STANDARD_FLUSH_POLICIES) -> DataFrame:
-    """Group the logged bar messages into the writes that each store's policy makes of them.
-
-    A *burst* is a run of messages without an idle pause. It is written in full buffers, and what is
-    left over follows once the pause after it has lasted long enough.
-    """
-    log = archive.selectExpr("message_seq", "published_at", "coalesce(octet_length(payload), 0) AS n_bytes")
-    settings = F.array(
-        *(F.struct(*(F.lit(value).alias(name) for name, value in asdict(policy).items())) for policy in policies)
-    )
-    topic = Series.measure(log.select("*", F.inline(settings)), ["store"], ["message_seq"])
-    pause = seconds_between(f"lag(published_at) {topic.in_order}", "published_at")
-    numbered = derive(
-        topic.spans(look_back=1),
-        message_no=topic.position,
-        opens_burst=f"IF({pause} < idle_seconds, NULL, {topic.position})",
-    )
-    bursts = Series.measure(materialize(topic.own_rows(numbered)), ["store"], ["message_no"])
-    placed = derive(bursts.spans(maxima=["opens_burst"]), burst=bursts.running_max("opens_burst"))
-    writes = summarize(
-        derive(placed, buffer_no="(message_no - burst) div buffer_size"),
-        ["store", "buffer_size", "idle_seconds", "burst", "buffer_no"],
-        first_seq="min(message_seq)",
-        last_seq="max(message_seq)",
-        n_messages="count(*)",
-        n_bytes="sum(n_bytes)",
-        opened_at="min(published_at)",
-        last_at="max(published_at)",
-    )
-    delay = f"IF(n_messages = buffer_size, 0, idle_seconds * {MICROS_PER_SECOND}L)"
-    return derive(writes, flushed_at=f"timestamp_micros(unix_micros(last_at) + {delay})").selectExpr(
-        "store",
-        "first_seq",
-        "last_seq",
-        "IF(n_messages = buffer_size, 'full', 'idle') AS trigger",
-        "n_messages",
-        "n_bytes",
-        "opened_at",
-        "flushed_at",
-        f"{seconds_between('opened_at', 'flushed_at')} AS longest_wait_seconds",
-    )

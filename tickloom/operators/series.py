@@ -19,14 +19,16 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import derive, materialize, quoted, summarize, union_all
+from tickloom.dataframes import cached, derive, materialize, quoted, summarize, union_all
 
 SPAN = "_span"
 
@@ -38,6 +40,9 @@ _BLOCKS_PER_SPAN = 16
 _CANDIDATES_PER_BLOCK = 64
 _MAX_BLOCKS = 131_072
 _MAX_CANDIDATES = 1_000_000
+# Steps of the search for a block that use constants in the plan, and that use each joined table after them.
+_PLAN_STEPS = 7
+_JOINED_STEPS = 5
 
 _BLOCK = "_block"
 _OWNED = "_owned"
@@ -74,34 +79,13 @@ class Series:
     blocks_per_span: int = 1
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_weight: int = 1) -> Series:
+    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Count the series and, if one is too long, choose where to cut.
 
         ``rows`` is read here and up to twice more, so materialize it first if it is costly.
-        A ``row_weight`` says that one row is as much work as that many ordinary ones.
         """
-        settings = rows.sparkSession.conf
-        always_whole = math.ceil(int(settings.get(ALWAYS_WHOLE_SETTING, str(DEFAULT_ALWAYS_WHOLE))) / row_weight)
-        n_tasks = int(settings.get("spark.sql.shuffle.partitions"))
-        smallest_span = math.ceil(always_whole / 4)
-
-        # Rows are counted by key. A few keep their order values too, as candidates for cut points.
-        one_in = math.ceil(smallest_span / (2 * _BLOCKS_PER_SPAN))
-        is_candidate = f"pmod(xxhash64({', '.join([*keys, *order])}), {one_in}) = 0"
-        masked = rows.selectExpr(*keys, *(f"IF({is_candidate}, {name}, NULL) AS {name}" for name in order))
-        census = materialize(summarize(masked, [*keys, *order], length="count(*)"))
-        lengths = summarize(census, keys, length="sum(length)")
-        n_rows, longest = lengths.selectExpr("coalesce(sum(length), 0)", "coalesce(max(length), 0)").first()
-        if longest <= max(always_whole, n_rows / n_tasks):
-            return cls.short(rows, keys, order, at_most=longest)
-
-        n_spans = min(n_tasks, n_rows // smallest_span, _MAX_BLOCKS // 2)
-        blocks_per_span = min(_BLOCKS_PER_SPAN, _MAX_BLOCKS // n_spans)
-        n_blocks = n_spans * blocks_per_span
-        n_candidates = min(n_blocks * _CANDIDATES_PER_BLOCK, _MAX_CANDIDATES)
-        candidates = census.where(f"{order[0]} IS NOT NULL").sample(min(1.0, n_candidates * one_in / n_rows), seed=0)
-        cuts = _evenly_spaced(candidates, [*keys, *order], n_blocks)
-        return cls(rows, tuple(keys), tuple(order), longest, cuts, n_rows / n_blocks, blocks_per_span)
+        with take_census(rows, keys, order) as census:
+            return census.series(rows, keys)
 
     @classmethod
     def short(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int) -> Series:
@@ -193,6 +177,45 @@ class Series:
         return over([*self.keys, SPAN, *([restart_with] if restart_with else [])], self.order, frame)
 
 
+@dataclass(frozen=True)
+class Census:
+    """Row counts by key. About one row in ``one_in`` is counted on its own, as a candidate for a cut point."""
+
+    counts: DataFrame
+    order: tuple[str, ...]
+    always_whole: int
+    smallest_span: int
+    one_in: int
+
+    def series(self, rows: DataFrame, keys: Sequence[str]) -> Series:
+        """Lay out the counted rows, or some of them, by all or some of the counted keys."""
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lengths = summarize(self.counts, keys, length="sum(length)")
+        n_rows, longest = lengths.selectExpr("coalesce(sum(length), 0)", "coalesce(max(length), 0)").first()
+        if longest <= max(self.always_whole, n_rows / n_tasks):
+            return Series.short(rows, keys, self.order, at_most=longest)
+
+        n_spans = min(n_tasks, n_rows // self.smallest_span, _MAX_BLOCKS // 2)
+        blocks_per_span = min(_BLOCKS_PER_SPAN, _MAX_BLOCKS // n_spans)
+        n_blocks = n_spans * blocks_per_span
+        share = min(n_blocks * _CANDIDATES_PER_BLOCK, _MAX_CANDIDATES) * self.one_in / n_rows
+        candidates = self.counts.where(f"{self.order[0]} IS NOT NULL").sample(min(1.0, share), seed=0)
+        cuts = _evenly_spaced(candidates, [*keys, *self.order], n_blocks)
+        return Series(rows, tuple(keys), self.order, longest, cuts, n_rows / n_blocks, blocks_per_span)
+
+
+@contextmanager
+def take_census(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Iterator[Census]:
+    """Read the rows once, for all the series that are laid out within the block."""
+    always_whole = int(rows.sparkSession.conf.get(ALWAYS_WHOLE_SETTING, str(DEFAULT_ALWAYS_WHOLE)))
+    smallest_span = math.ceil(always_whole / 4)
+    one_in = math.ceil(smallest_span / (2 * _BLOCKS_PER_SPAN))
+    is_candidate = f"pmod(xxhash64({', '.join([*keys, *order])}), {one_in}) = 0"
+    masked = rows.selectExpr(*keys, *(f"IF({is_candidate}, {name}, NULL) AS {name}" for name in order))
+    with cached(summarize(masked, [*keys, *order], length="count(*)")) as counts:
+        yield Census(counts, tuple(order), always_whole, smallest_span, one_in)
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``: each row's place in its series, from 0 and without gaps."""
     series = Series.measure(rows, keys, order)
@@ -228,13 +251,31 @@ def _evenly_spaced(candidates: DataFrame, columns: Sequence[str], n_blocks: int)
 
 
 def _with_blocks(rows: DataFrame, columns: Sequence[str], cuts: Sequence[dict[str, Any]]) -> DataFrame:
-    """Number each row's block by a binary search over the cut points, one projection per step."""
+    """Number each row's block by a binary search over the cut points, one projection per step.
+
+    Every task unpacks the plan anew, so only the few cut points of the first steps are in it. The
+    others, at most ``_MAX_BLOCKS``, are broadcast, and a row is joined to those inside its block so far.
+    """
     rows = derive(rows, _place=_place(rows, columns), **{_BLOCK: "0"})
     cuts_type = f"array<{dict(rows.dtypes)['_place']}>"
-    for depth in reversed(range(len(cuts).bit_length())):
-        middles = json.dumps(cuts[2**depth - 1 :: 2 ** (depth + 1)])
-        middle = f"get(from_json({quoted(middles)}, '{cuts_type}'), {_BLOCK})"
-        rows = derive(rows, **{_BLOCK: f"shiftleft({_BLOCK}, 1) | IF({middle} <= _place, 1, 0)"})
+
+    def halve(rows: DataFrame, middle: str) -> DataFrame:
+        return derive(rows, **{_BLOCK: f"shiftleft({_BLOCK}, 1) | IF({middle} <= _place, 1, 0)"})
+
+    strides = [2**depth for depth in reversed(range(len(cuts).bit_length()))]
+    for stride in strides[:_PLAN_STEPS]:
+        middles = json.dumps(cuts[stride - 1 :: 2 * stride])
+        rows = halve(rows, f"get(from_json({quoted(middles)}, '{cuts_type}'), {_BLOCK})")
+    for first in range(_PLAN_STEPS, len(strides), _JOINED_STEPS):
+        steps = strides[first : first + _JOINED_STEPS]
+        width, finest = 2 * steps[0], steps[-1]
+        inner = [json.dumps(cuts[at + finest - 1 : at + width - 1 : finest]) for at in range(0, len(cuts) + 1, width)]
+        table = rows.sparkSession.createDataFrame(pa.table({"block": range(len(inner)), "cuts": inner}))
+        table = materialize(table.selectExpr(f"int(block) AS {_BLOCK}", f"from_json(cuts, '{cuts_type}') AS _cuts"))
+        rows = rows.join(F.broadcast(table), _BLOCK, "left")
+        for taken, stride in enumerate(steps):
+            rows = halve(rows, f"get(_cuts, (2 * ({_BLOCK} % {2**taken}) + 1) * {stride // finest} - 1)")
+        rows = rows.drop("_cuts")
     return rows.drop("_place")
 
 

@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import derive, last_per_key, materialize, summarize
+from tickloom.dataframes import derive, materialize, summarize
 from tickloom.functions.times import MICROS_PER_DAY, MICROS_PER_MILLI, epoch_micros, floor_div, instant, micros_between
 from tickloom.operators.series import interleave, number_rows
-from tickloom.schemas import BAR, BAR_KEY, MESSAGE_ORDER, STORED_BAR
+from tickloom.schemas import BAR, BAR_KEY, MESSAGE_ORDER
 
 _WHOLE_BAR = f"struct({', '.join(BAR)})"
 
@@ -21,11 +21,6 @@ def with_epoch_millis(bars: DataFrame) -> DataFrame:
     return derive(bars, end_timestamp_unix="unix_millis(end_time)", start_timestamp_unix="unix_millis(start_time)")
 
 
-def latest_versions(arrivals: DataFrame) -> DataFrame:
-    """The stored bar that each key ends up with: the one that arrived last."""
-    return with_epoch_millis(last_per_key(arrivals, BAR_KEY, MESSAGE_ORDER)).selectExpr(*STORED_BAR)
-
-
 def classify_changes(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The last arrival per key, with the ``action`` that storing it amounts to."""
     winners = summarize(
@@ -40,6 +35,14 @@ def classify_changes(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     return with_epoch_millis(compared.selectExpr("bar.*", "n_messages", "winning_seq", f"{action} AS action"))
 
 
+def compare_contents(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every bar of either content with its newest values, and as ``action``: added, kept or retired."""
+    old, new = (bars.selectExpr(*BAR_KEY, f"struct(*) AS {name}") for name, bars in (("old", before), ("new", after)))
+    action = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'retired' ELSE 'kept' END"
+    both = derive(old.join(new, list(BAR_KEY), "full"), action=action, bar="coalesce(new, old)")
+    return both.select(*BAR_KEY, "action", *(f"bar.{name}" for name in after.columns if name not in BAR_KEY))
+
+
 def of_products(bars: DataFrame, products: Sequence[str] | None) -> DataFrame:
     """Keep the given products, or all of them for None."""
     return bars if products is None else bars.where(F.col("product_id").isin(*products))
@@ -72,18 +75,23 @@ def last_days(bars: DataFrame, days: int, latest_micros: int) -> DataFrame:
 
 
 def missing_stretches(bars: DataFrame) -> DataFrame:
-    """Find where bars are missing, and the stretch of trades to backfill for each hole.
+    """Find where bars are or may be missing, and the stretch of trades to backfill for each hole.
 
     A bar's gap tells when the bar before it ended. If no bar of the product ended then, something
-    is missing ``until`` that time, ``after`` the last end before it (null if there is none).
+    is ``missing`` ``until`` that time, ``after`` the last end before it (null if there is none). A null
+    gap tells nothing, and neither does 0, which is also the gap after a fresh start. The time between
+    such a bar and the last end before it has the ``status`` ``unverifiable``.
     """
     ends = materialize(bars.select("product_id", "end_time").distinct())
-    end_before = "timestamp_micros(unix_micros(start_time) - bigint(rint(inter_bar_gap_seconds * 1e6)))"
-    implied = bars.where("inter_bar_gap_seconds != 0").selectExpr("product_id", f"{end_before} AS end_time")
-    timeline = materialize(interleave(ends, materialize(implied.subtract(ends)), ["product_id"], "end_time"))
+    end_before = "timestamp_micros(unix_micros(start_time) - bigint(rint(coalesce(inter_bar_gap_seconds, 0) * 1e6)))"
+    status = "IF(bool_or(inter_bar_gap_seconds != 0), 'missing', 'unverifiable')"
+    implied = summarize(derive(bars, end_time=end_before), ends.columns, status=status)
+    holes = materialize(implied.join(ends, ends.columns, "left_anti"))
+    timeline = materialize(interleave(ends, holes, ["product_id"], "end_time"))
     last_ends = timeline.where("is_event").selectExpr("product_id", "n_events", "end_time AS after")
     placed = timeline.where("NOT is_event").join(last_ends, ["product_id", "n_events"], "left")
-    return placed.selectExpr("product_id", "after", "end_time AS until")
+    reported = placed.where("status = 'missing' OR after IS NOT NULL")
+    return reported.selectExpr("product_id", "after", "end_time AS until", "status")
 
 
 def candles(bars: DataFrame, after: datetime, until: datetime) -> DataFrame:
@@ -102,14 +110,19 @@ def candles(bars: DataFrame, after: datetime, until: datetime) -> DataFrame:
     )
 
 
+def content_hashes(columns: Sequence[str]) -> list[str]:
+    """Two 64-bit hashes of the columns. Spark's hash passes over nulls, so null flags are hashed as well."""
+    values = ", ".join(f"isnull({name}), {name}" for name in columns)
+    return [f"xxhash64({seed}, {values})" for seed in (1, 2)]
+
+
 def fingerprint(bars: DataFrame) -> DataFrame:
     """Describe a set of bars in one row whose ``fingerprint`` does not depend on their order.
 
-    It is built from two exact sums of 64-bit row hashes. Spark's hash passes over nulls, so each
-    column's null flag is hashed as well.
+    It is built from two exact sums of 64-bit row hashes.
     """
-    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in sorted(bars.columns))
-    sums = ", ".join(f"sum(CAST(xxhash64({seed}, {values}) AS decimal(28, 0)))" for seed in (1, 2))
+    hashes = content_hashes([f"`{name}`" for name in sorted(bars.columns)])
+    sums = ", ".join(f"sum(CAST({row_hash} AS decimal(28, 0)))" for row_hash in hashes)
     return summarize(
         bars,
         [],

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tickloom.dataframes import derive, last_per_key, materialize, summarize, union_all
 from tickloom.functions.times import seconds_between
-from tickloom.operators.series import SPAN, Series, over, over_earlier
+from tickloom.operators.series import SPAN, Census, Series, over, over_earlier
+from tickloom.operators.trades import unless_out_of_order
 from tickloom.schemas import ARRIVAL_ORDER, BAR_KEY, BAR_OHLCV, TRADE_TIME_ORDER, Columns
 
 # Each raw spelling of a product builds bars of its own.
@@ -98,13 +99,15 @@ _ROUNDED_TOTALS = {
 _SECONDS = seconds_between("start_time", "end_time")
 
 
-def fold_tick_bars(trades: DataFrame, previous: DataFrame | None = None, by_trade_time: bool = False) -> DataFrame:
+def fold_tick_bars(
+    trades: DataFrame, previous: DataFrame | None = None, by_trade_time: bool = False, census: Census | None = None
+) -> DataFrame:
     """Fold usable trades into raw bars per symbol, the last of which may be open.
 
-    ``previous`` is the :func:`carried_state` of earlier trades. Trades count in arrival order
-    unless ``by_trade_time`` is set.
+    ``previous`` is the :func:`carried_state` of earlier trades; a trade that belongs before its end is
+    an error. Trades count in arrival order unless ``by_trade_time`` is set. A ``census`` saves a pass.
     """
-    series = _signed_series(trades, ["symbol"], TRADE_TIME_ORDER if by_trade_time else ARRIVAL_ORDER)
+    series = _signed_series(trades, ["symbol"], TRADE_TIME_ORDER if by_trade_time else ARRIVAL_ORDER, census)
     cut = _cut(series, _walk(series, previous))
     return _bars(replace(series, keys=SYMBOL_SERIES), cut, _RAW_MEASURES, previous).selectExpr(*RAW_TICK_BAR)
 
@@ -190,8 +193,11 @@ def sweep_thresholds(trades: DataFrame, factors: Iterable[float]) -> DataFrame:
     )
 
 
-def _signed_series(trades: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-    return Series.measure(derive(trades, sign="IF(side = 'buy', 1, -1)"), keys, order)
+def _signed_series(
+    trades: DataFrame, keys: Sequence[str], order: Sequence[str], census: Census | None = None
+) -> Series:
+    signed = derive(trades, sign="IF(side = 'buy', 1, -1)")
+    return census.series(signed, keys) if census else Series.measure(signed, keys, order)
 
 
 def _walk(series: Series, previous: DataFrame | None = None) -> DataFrame:
@@ -205,10 +211,13 @@ def _walk(series: Series, previous: DataFrame | None = None) -> DataFrame:
     )
     if previous is None:
         return walked
-    open_bars = previous.where("NOT closed").selectExpr(*SYMBOL_SERIES, "tick_imbalance AS carried")
+    last_trade = "struct(end_time AS ts, last_trade_seq AS trade_seq, last_pos AS pos) AS folded"
+    state = previous.selectExpr(*SYMBOL_SERIES, "IF(closed, 0, tick_imbalance) AS carried", last_trade)
     # A bar that is past a since lowered threshold resumes one trade short of it.
     carried = "greatest(1 - ceil(threshold), least(ceil(threshold) - 1, coalesce(carried, 0)))"
-    return derive(walked.join(open_bars, list(SYMBOL_SERIES), "left"), walk=f"walk + {carried}")
+    is_older = f"struct({', '.join(series.order)}) < struct({', '.join(f'folded.{name}' for name in series.order)})"
+    resumed = walked.join(state, list(SYMBOL_SERIES), "left")
+    return derive(resumed, walk=unless_out_of_order(is_older, f"walk + {carried}"))
 
 
 def _cut(series: Series, walked: DataFrame) -> DataFrame:

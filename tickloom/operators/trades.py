@@ -57,11 +57,20 @@ class BarRules:
         fit = self._looked_up(trades, bar_type, any_threshold).where(" AND ".join(_REQUIREMENTS.values()))
         return fit.selectExpr(*SIZED_TRADE)
 
-    def rejected_trades(self, trades: DataFrame, bar_type: str) -> DataFrame:
-        """All other trades, with the first requirement they fail as ``verdict``."""
+    def judged_trades(self, trades: DataFrame, bar_type: str) -> DataFrame:
+        """All trades, with the first requirement they fail as ``verdict``, or ``ok``."""
         cases = " ".join(f"WHEN ({met}) IS NOT TRUE THEN '{reason}'" for reason, met in _REQUIREMENTS.items())
-        judged = derive(self._looked_up(trades, bar_type), verdict=f"CASE {cases} END")
-        return judged.where("verdict IS NOT NULL").selectExpr(*REJECTED_TRADE)
+        return derive(self._looked_up(trades, bar_type), verdict=f"CASE {cases} ELSE 'ok' END")
+
+    def rejected_trades(self, trades: DataFrame, bar_type: str) -> DataFrame:
+        """The trades that are not usable, with their ``verdict``."""
+        return self.judged_trades(trades, bar_type).where("verdict != 'ok'").selectExpr(*REJECTED_TRADE)
+
+    def mapped_trades(self, trades: DataFrame) -> DataFrame:
+        """All trades, with the ``product_id`` of their symbol if it has one."""
+        if "pos" not in trades.columns:
+            trades = derive(trades, pos="0L")
+        return trades.selectExpr(*ARRIVAL_ORDER, *TRADE).join(self.symbol_map, "symbol", "left")
 
     def unusable_settings(self) -> DataFrame:
         """The settings that yield no bars, with the reason."""
@@ -78,15 +87,15 @@ class BarRules:
             logger.warning("%d '%s' thresholds are unusable; their products get no bars.", n_unusable, bar_type)
 
     def _looked_up(self, trades: DataFrame, bar_type: str, any_threshold: bool = False) -> DataFrame:
-        if "pos" not in trades.columns:
-            trades = derive(trades, pos="0L")
         admitted = "true" if any_threshold else USABLE_THRESHOLD[bar_type]
         sizes = self.settings.where(f"bar_type = '{bar_type}' AND {admitted}").drop("bar_type")
-        return (
-            trades.selectExpr(*ARRIVAL_ORDER, *TRADE)
-            .join(self.symbol_map, "symbol", "left")
-            .join(sizes, "product_id", "left")
-        )
+        return self.mapped_trades(trades).join(sizes, "product_id", "left")
+
+
+def unless_out_of_order(is_older: str, value: str) -> str:
+    """``value``, but a failure of the job for a trade that ``is_older`` than one already in a bar."""
+    message = "concat('Trade ', trade_seq, ' of ', symbol, ' came after later trades had been folded into bars.')"
+    return f"IF({is_older}, raise_error({message}), {value})"
 
 
 def connection_loads(trades: DataFrame) -> DataFrame:

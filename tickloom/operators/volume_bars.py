@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom.dataframes import derive, summarize
-from tickloom.operators.series import Series
+from tickloom.operators.series import Census, Series
+from tickloom.operators.trades import unless_out_of_order
 from tickloom.schemas import ARRIVAL_ORDER, Columns
 
 VOLUME_BAR: Columns = {
@@ -51,19 +52,21 @@ def _whole_bars(units: str) -> str:
     return f"IF(greatest(total, size) < {2**63}, bigint({units}) div bigint(size), ({units}) div size)"
 
 
-def fold_volume_bars(trades: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+def fold_volume_bars(trades: DataFrame, previous: DataFrame | None = None, census: Census | None = None) -> DataFrame:
     """Fold usable trades into raw bars per product, the last of which is open.
 
-    ``previous`` is the :func:`carried_state` of earlier trades.
+    ``previous`` is the :func:`carried_state` of earlier trades; a trade that belongs before its end is
+    an error. A ``census`` saves a pass.
     """
-    series = Series.measure(derive(trades, units=_units("volume")), ["product_id"], ARRIVAL_ORDER)
+    sized = derive(trades, units=_units("volume"))
+    series = census.series(sized, ["product_id"]) if census else Series.measure(sized, ["product_id"], ARRIVAL_ORDER)
     running = derive(series.spans(sums=["units"]), n=series.position, total=series.running_sum("units"))
     running = derive(running, size=_units("threshold"), first_bar="0L")
     if previous is not None:
-        open_bars = previous.selectExpr("product_id", "bar_seq AS open_bar", "filled_units")
+        open_bars = previous.selectExpr("product_id", "bar_seq AS open_bar", "filled_units", "last_trade_seq")
         running = derive(
             running.join(open_bars, "product_id", "left"),
-            first_bar="coalesce(open_bar, 0)",
+            first_bar=unless_out_of_order("trade_seq < last_trade_seq", "coalesce(open_bar, 0)"),
             # A bar that is past a since lowered size resumes just short of it.
             total="total + least(coalesce(filled_units, 0), size - 1)",
         )

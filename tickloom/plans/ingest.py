@@ -105,10 +105,9 @@ def validate_trades(spark: SparkSession, data_dir: str, workspace: str | None =
     """Write the trades fit for tick-imbalance bars and the rejects, and return the verdict on each."""
     workspace = workspace or new_workspace(spark)
     trades, rules = read_table(spark, data_dir, "trades"), read_bar_rules(spark, data_dir)
-    accepted = write_table(rules.usable_trades(trades, TICK_IMBALANCE), f"{workspace}/accepted")
-    rejected = write_table(rules.rejected_trades(trades, TICK_IMBALANCE), f"{workspace}/rejected")
-    columns = ["trade_seq", "product_id", "verdict"]
-    return derive(accepted, verdict="'ok'").selectExpr(*columns).union(rejected.selectExpr(*columns))
+    judged = derive(rules.judged_trades(trades, TICK_IMBALANCE), outcome="IF(verdict = 'ok', 'accepted', 'rejected')")
+    written = write_table(judged, f"{workspace}/trades", partition_by=["outcome"])
+    return written.select("trade_seq", "product_id", "verdict")
 
 
 def connection_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

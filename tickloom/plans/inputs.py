@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.trades import BarRules
 from tickloom.sources.catalog import Catalog, Versioned
+from tickloom.sources.settings import bar_settings_from
 from tickloom.sources.tables import read_table, table_path
 
 BARS_TABLE = Versioned("bars")
 BARS_VIEW = Versioned("bars_view")
 
 
-def read_bar_rules(spark: SparkSession, data_dir: str) -> BarRules:
-    """The symbol map and the bar settings."""
-    return BarRules(read_table(spark, data_dir, "symbol_map"), read_table(spark, data_dir, "bar_settings"))
+def read_bar_rules(spark: SparkSession, data_dir: str, settings: Mapping[str, Any] | None = None) -> BarRules:
+    """The symbol map, with the bar sizes of a settings file's content or else of the ``bar_settings`` table."""
+    sizes = read_table(spark, data_dir, "bar_settings") if settings is None else bar_settings_from(spark, settings)
+    return BarRules(read_table(spark, data_dir, "symbol_map"), sizes)
 
 
 def read_usable_trades(spark: SparkSession, data_dir: str, bar_type: str) -> DataFrame:

@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.dataframes import spread
+from tickloom.dataframes import derive, spread, union_all
 from tickloom.operators.lateness import STANDARD_LATENESS
-from tickloom.operators.monitoring import (
-    STANDARD_FLUSH_POLICIES,
-    FlushPolicy,
-    buffered_writes,
-    daily_latency,
-    delivery_lag,
-    read_totals,
-)
+from tickloom.operators.monitoring import daily_latency, delivery_lag, read_totals
+from tickloom.plans.inputs import BARS_TABLE
 from tickloom.session import new_workspace
+from tickloom.sources.catalog import Catalog
+from tickloom.sources.messages import from_bar_archive
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming.consumer import Consumer
 from tickloom.streaming.feeds import feed_health_table, start_feed_health
+from tickloom.streaming.stores import start_offline_load, start_online_load, write_log
 
 
 def ingest_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +45,21 @@ def feed_health_stream(spark: SparkSession, data_dir: str, workspace: str | None
 
 
 def store_flush_monitor(
-    spark: SparkSession, data_dir: str, policies: Sequence[FlushPolicy] = STANDARD_FLUSH_POLICIES
+    spark: SparkSession, data_dir: str, workspace: str | None = None, buffer_size: int = 40_000
 ) -> DataFrame:
-    """Size, time and trigger of each buffered write that the logged bar messages cause per store."""
-    return buffered_writes(read_table(spark, data_dir, "bar_messages"), policies)
+    """Load the bar topic into both stores, and return the size, duration and trigger of every write they made."""
+    workspace = workspace or new_workspace(spark)
+    catalog = Catalog(spark, f"{workspace}/store")
+    consumers = {
+        store: Consumer(spark, f"{workspace}/progress/{store}", rows_per_step=buffer_size)
+        for store in ("offline", "online")
+    }
+    messages = from_bar_archive(stream_table(spark, data_dir, "bar_messages"))
+    loads = [
+        start_offline_load(messages, catalog.offline_table(BARS_TABLE), consumers["offline"]),
+        start_online_load(messages, catalog.online_table(BARS_TABLE), consumers["online"]),
+    ]
+    for load in loads:
+        load.awaitTermination()
+    logs = (derive(write_log(consumer).read(), label=f"'{store}'") for store, consumer in consumers.items())
+    return union_all(logs).withColumnRenamed("label", "store")

@@ -28,24 +28,3 @@ SELECT exchange, {_HOUR_OF_RECEIPT} AS hour_start, count(*) AS n_trades,
        avg(delay) AS lag_mean, max(delay) AS lag_max, count(*) FILTER (WHERE delay > 600) AS n_late
 FROM (SELECT *, {seconds("ts", "received_at")} AS delay FROM live_trades JOIN feed_frames USING (frame_id, exchange))
 GROUP BY exchange, hour_start"""
-
-STORE_FLUSH_MONITOR = f"""WITH
-paused AS (
-    SELECT *, {seconds("lag(published_at) OVER (ORDER BY message_seq)", "published_at")} AS pause FROM bar_messages
-),
-bursts AS (
-    SELECT *, count(*) FILTER (WHERE pause >= idle_seconds) OVER (PARTITION BY store ORDER BY message_seq) AS burst
-    FROM (SELECT *, unnest(['offline', 'online']) AS store, unnest([40000, 1]) AS buffer_size,
-                 unnest([120, 600]) AS idle_seconds
-          FROM paused)
-),
-buffers AS (
-    SELECT *, (row_number() OVER (PARTITION BY store, burst ORDER BY message_seq) - 1) // buffer_size AS buffer_no
-    FROM bursts
-)
-SELECT store, min(message_seq) AS first_seq, max(message_seq) AS last_seq,
-       IF(count(*) = buffer_size, 'full', 'idle') AS "trigger", count(*) AS n_messages,
-       coalesce(sum(strlen(payload)), 0)::BIGINT AS n_bytes, min(published_at) AS opened_at,
-       max(published_at) + to_seconds(IF(count(*) = buffer_size, 0, idle_seconds)) AS flushed_at,
-       {seconds("opened_at", "flushed_at")} AS longest_wait_seconds
-FROM buffers GROUP BY store, buffer_size, idle_seconds, burst, buffer_no"""

@@ -108,7 +108,7 @@ def offline_store_read(
 
 
 def offline_store_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of time for which the offline table lacks bars and needs a backfill."""
+    """The stretches of time for which the offline table lacks bars, or cannot show that it has them all."""
     return missing_stretches(read_table(spark, data_dir, "stored_bars"))
 
 

@@ -79,10 +79,12 @@ WHERE product_id IN ('BTC-USD', 'ETH-USD')
 OFFLINE_STORE_GAPS = """
 SELECT product_id,
        (SELECT max(end_time) FROM stored_bars b WHERE b.product_id = holes.product_id AND end_time < until) AS after,
-       until
-FROM (SELECT product_id, make_timestamptz(epoch_us(start_time) - (inter_bar_gap_seconds * 1e6)::BIGINT) AS until
-      FROM stored_bars WHERE inter_bar_gap_seconds != 0
-      EXCEPT SELECT product_id, end_time FROM stored_bars) holes"""
+       until, IF(has_gap, 'missing', 'unverifiable') AS status
+FROM (SELECT product_id, bool_or(inter_bar_gap_seconds != 0) AS has_gap,
+             make_timestamptz(epoch_us(start_time) - (coalesce(inter_bar_gap_seconds, 0) * 1e6)::BIGINT) AS until
+      FROM stored_bars GROUP BY ALL) holes
+WHERE NOT EXISTS (FROM stored_bars b WHERE b.product_id = holes.product_id AND end_time = until)
+  AND (has_gap OR EXISTS (FROM stored_bars b WHERE b.product_id = holes.product_id AND end_time < until))"""
 
 ONLINE_STORE_READ = f"""
 SELECT product_id, pos::INT AS pos, {_fields({name: kind for name, kind in STORED_BAR.items() if kind != "string"})}

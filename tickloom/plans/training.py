@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.dataframes import materialize
-from tickloom.jobs.training import Experiments, TrainingSettings, train
+from tickloom.jobs.training import Experiments, TrainingSettings, run_experiments, train
 from tickloom.models.backtests import walk_forward
 from tickloom.models.baselines import by_model, multistep_forecasts, with_baselines
 from tickloom.models.challengers import BoostedTrees, Challenger, FittedModel, LeastSquares, fit_model
@@ -17,11 +19,13 @@ from tickloom.plans.inputs import read_bars_view
 from tickloom.schemas import BAR_KEY
 from tickloom.session import new_workspace
 from tickloom.sources.messages import decode_lists
+from tickloom.sources.settings import read_settings
 from tickloom.sources.tables import read_table, write_table
 
 # Existing deployments register a challenger when the baseline was better. The queries here decide
 # likewise so that their results compare, and report the sensible verdict beside it.
 COMPATIBLE_RULE = RegistrationRule.BASELINE_BETTER
+STANDARD_EXPERIMENTS = Path(__file__).with_name("experiments.json")
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +90,15 @@ def train_and_register(
     return train(read_bars_view(spark, data_dir, workspace), settings, experiments).drop("experiment_key")
 
 
+def configured_experiments(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, settings_file: Path = STANDARD_EXPERIMENTS
+) -> DataFrame:
+    """Run the experiments that a settings file lists, and return their errors with each one's best model."""
+    experiments = Experiments(spark, f"{workspace or new_workspace(spark)}/experiments")
+    listed = read_settings(settings_file)["experiments"]
+    return run_experiments(read_table(spark, data_dir, "stored_bars"), listed, experiments)
+
+
 def forecast_metrics(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Write the errors of the logged forecasts per run, model and split."""
     return write_table(_logged_errors(spark, data_dir), f"{workspace or new_workspace(spark)}/metrics")

@@ -45,7 +45,8 @@ BAR_ORDER_FLOW: Columns = {
     "inter_bar_gap_seconds": "double",
 }
 BAR: Columns = {"product_id": "string", **BAR_OHLCV, **BAR_ORDER_FLOW}
-STORED_BAR: Columns = {**BAR, "end_timestamp_unix": "bigint", "start_timestamp_unix": "bigint"}
+EPOCH_MILLIS: Columns = {"end_timestamp_unix": "bigint", "start_timestamp_unix": "bigint"}
+STORED_BAR: Columns = {**BAR, **EPOCH_MILLIS}
 
 BAR_KEY = ("product_id", "start_time")
 BAR_ORDER = ("end_time", "start_time")

@@ -1,29 +1,33 @@
 """Parquet tables that jobs add to batch by batch, safely under retries.
 
-A batch is a folder ``batch=<number>-<label>`` that appears in one step and never changes. The
-label names the unit of work, such as a micro-batch, so repeating that work adds nothing. Nothing
-is overwritten or deleted, which also means that readers are never disturbed by a writer. One job
-at a time may write to a table, though another may compact it meanwhile.
+A batch is a folder ``batch=<label>`` that appears in one step and never changes. The label names
+the unit of work, such as a micro-batch, so repeating that work adds nothing. A journal keeps the
+order of the batches, so neither a write nor a look at the newest batch lists the table. Nothing is
+overwritten or deleted, which also means that readers are never disturbed by a writer. One job at a
+time may write to a table, though another may compact it meanwhile.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.dataframes import last_per_key, no_rows
 from tickloom.schemas import Columns, casts, ddl
-from tickloom.sources.files import Folder
+from tickloom.sources.files import Folder, Journal
 
 # Upserts between snapshots, for tables that stay small and for those that grow with history.
 COMPACT_OFTEN = 16
 COMPACT_RARELY = 512
 
-_BATCH_FOLDER = re.compile(r"batch=(\d+)-([A-Za-z0-9_.-]+)")
+_LABEL = re.compile(r"[A-Za-z0-9_.-]+")
+_BATCH_PREFIX = "batch="
 _SNAPSHOT_PREFIX = "snapshot."
+_SEED = f"{_SNAPSHOT_PREFIX}seed"
 
 
 class Batch(NamedTuple):
@@ -32,10 +36,12 @@ class Batch(NamedTuple):
     number: int
     label: str
 
-    @property
-    def folder(self) -> str:
-        """The name of its folder, which sorts in writing order."""
-        return f"batch={self.number:010d}-{self.label}"
+
+def batch_folder(label: str) -> str:
+    """The name of the folder that holds a batch."""
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"A batch label may hold only letters, digits and '_.-', not {label!r}.")
+    return _BATCH_PREFIX + label
 
 
 class AppendTable:
@@ -45,57 +51,72 @@ class AppendTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.columns = columns
-
-    def batches(self) -> list[Batch]:
-        """The batches written so far, oldest first."""
-        matches = map(_BATCH_FOLDER.fullmatch, self.folder.names())
-        return [Batch(int(match[1]), match[2]) for match in matches if match]
+        self._order = Journal(self.folder.child("_order"))
 
     def has(self, label: str) -> bool:
         """Whether the batch with this label has been written."""
-        return any(batch.label == label for batch in self.batches())
+        return self.folder.has(batch_folder(label))
+
+    def labels(self) -> list[str]:
+        """The labels of all batch folders, in no useful order."""
+        return [name.removeprefix(_BATCH_PREFIX) for name in self.folder.names() if name.startswith(_BATCH_PREFIX)]
+
+    def newest_first(self) -> Iterator[Batch]:
+        """The batches written so far. Attempts that were never published are passed over."""
+        seen = set()
+        for number, record in self._order.newest_first():
+            if record["label"] not in seen and self.has(record["label"]):
+                seen.add(record["label"])
+                yield Batch(number, record["label"])
+
+    def batches(self) -> list[Batch]:
+        """All batches, oldest first."""
+        return sorted(self.newest_first())
+
+    def last_batch(self) -> Batch | None:
+        """The newest batch, if any."""
+        return next(self.newest_first(), None)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add a batch unless one with this label is there already."""
-        batches = self.batches()
-        if all(batch.label != label for batch in batches):
-            self.write(rows, Batch(batches[-1].number + 1 if batches else 0, label))
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        """Write one batch out of sight and then publish it."""
-        if not _BATCH_FOLDER.fullmatch(batch.folder):
-            raise ValueError(f"A batch label may hold only letters, digits and '_.-', not {batch.label!r}.")
+        if not self.has(label):
+            self._order.append({"label": label})
+            self.write(rows, label)
+
+    def write(self, rows: DataFrame, label: str) -> None:
+        """Write one batch folder out of sight and then publish it."""
         draft = self.folder.draft_name()
         rows.selectExpr(*casts(self.columns)).write.parquet(f"{self.folder.path}/{draft}")
-        self.folder.publish(draft, batch.folder)
+        self.folder.publish(draft, batch_folder(label))
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return self.read_batches(self.batches()).drop("batch")
+        return self.read_batches(self.labels()).drop("batch")
 
-    def read_batches(self, batches: Sequence[Batch]) -> DataFrame:
-        """The rows of some batches, with a column ``batch`` that sorts in writing order."""
+    def read_batches(self, labels: Sequence[str]) -> DataFrame:
+        """The rows of some batches, with their label as the column ``batch``."""
         columns = {**self.columns, "batch": "string"}
-        if not batches:
+        if not labels:
             return no_rows(self.spark, columns)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.folder.path)
-        return reader.parquet(*map(self.path_of, batches))
+        return reader.parquet(*map(self.path_of, labels))
 
     def newest(self) -> DataFrame | None:
         """The last batch, if any. It is all that counts where each batch is a job's whole state."""
-        batches = self.batches()
-        return self.read_batches(batches[-1:]).drop("batch") if batches else None
+        last = self.last_batch()
+        return self.read_batches([last.label]).drop("batch") if last else None
 
-    def path_of(self, batch: Batch) -> str:
+    def path_of(self, label: str) -> str:
         """Where a batch lies."""
-        return f"{self.folder.path}/{batch.folder}"
+        return f"{self.folder.path}/{batch_folder(label)}"
 
 
 class KeyedTable:
     """A table with one row per key, in which a later batch replaces the rows of an earlier one.
 
     An upsert writes only its own rows, however large the table is. Readers merge the batches
-    written since the last snapshot into that snapshot, and :meth:`compact` takes a new one.
+    written since the last snapshot into that snapshot, and :meth:`compact` takes a new one. Filters
+    on the key pass that merge; tables that are read by other columns should be daily tables.
     """
 
     def __init__(
@@ -104,7 +125,7 @@ class KeyedTable:
         path: str,
         columns: Columns,
         keys: Sequence[str],
-        compact_every: int | None = None,
+        compact_every: int = COMPACT_OFTEN,
     ) -> None:
         self.keys = list(keys)
         self.compact_every = compact_every
@@ -116,47 +137,54 @@ class KeyedTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Copy in the first content, one row per key. A table that has content stays as it is."""
-        if not self._table.batches():
-            self._table.append(rows.sortWithinPartitions(*self.keys), f"{_SNAPSHOT_PREFIX}seed")
+        if not self._table.last_batch():
+            self._table.append(rows.sortWithinPartitions(*self.keys), _SEED)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, one per key."""
         self._table.append(rows.sortWithinPartitions(*self.keys), label)
-        if self.compact_every and len(self._live_batches()[1]) >= self.compact_every:
+        if len(self._live_labels()[1]) >= self.compact_every:
             self.compact()
 
     def read(self) -> DataFrame:
         """The current content. Later writes do not change the returned DataFrame."""
-        return self._merged(*self._live_batches())
+        return self._merged(*self._live_labels())
 
     def compact(self) -> None:
         """Take a snapshot with files in key order, so that reads by key range skip most of them.
 
-        It gets the number of the last upsert it holds, so upserts made meanwhile still come after it.
+        It is named after the last upsert it holds, so upserts made meanwhile still come after it.
         """
-        snapshot, upserts = self._live_batches()
+        snapshot, upserts = self._live_labels()
         if upserts:
-            rows = self._merged(snapshot, upserts).orderBy(*self.keys)
-            self._table.write(rows, Batch(upserts[-1].number, _SNAPSHOT_PREFIX + upserts[-1].label))
+            self._table.write(self._merged(snapshot, upserts).orderBy(*self.keys), _SNAPSHOT_PREFIX + upserts[-1])
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need and that a retention rule may expire."""
-        snapshot = self._live_batches()[0]
-        older = (batch for batch in self._table.batches() if snapshot and batch.number < snapshot[0].number)
-        return [self._table.path_of(batch) for batch in older]
-
-    def _live_batches(self) -> tuple[list[Batch], list[Batch]]:
-        """The newest snapshot, if there is one, and the upserts after it."""
-        batches = self._table.batches()
-        snapshot = [batch for batch in batches if batch.label.startswith(_SNAPSHOT_PREFIX)][-1:]
-        return snapshot, [batch for batch in batches if not snapshot or batch.number > snapshot[0].number]
-
-    def _merged(self, snapshot: Sequence[Batch], upserts: Sequence[Batch]) -> DataFrame:
+        labels, (snapshot, upserts) = self._table.labels(), self._live_labels()
+        needed = {*snapshot, *upserts, *(label.removeprefix(_SNAPSHOT_PREFIX) for label in snapshot)}
+        return [self._table.path_of(label) for label in labels if label not in needed]
+
+    def _live_labels(self) -> tuple[list[str], list[str]]:
+        """The newest snapshot, if there is one, and the upserts after it in order."""
+        upserts: list[str] = []
+        for _, label in self._table.newest_first():
+            snapshot = label if label == _SEED else _SNAPSHOT_PREFIX + label
+            if self._table.has(snapshot):
+                return [snapshot], upserts
+            upserts.insert(0, label)
+        return [], upserts
+
+    def _merged(self, snapshot: list[str], upserts: list[str]) -> DataFrame:
         if not upserts:
             return self._table.read_batches(snapshot).drop("batch")
-        written = self._table.read_batches(upserts)
-        newest = (last_per_key(written, self.keys, ["batch"]) if len(upserts) > 1 else written).drop("batch")
+        newest = written = self._table.read_batches(upserts)
+        if len(upserts) > 1:
+            ranked = written.withColumn(
+                "batch", F.array_position(F.split(F.lit(" ".join(upserts)), " "), F.col("batch"))
+            )
+            newest = last_per_key(ranked, self.keys, ["batch"])
         if not snapshot:
-            return newest
+            return newest.drop("batch")
         kept = self._table.read_batches(snapshot).drop("batch").join(written, self.keys, "left_anti")
-        return newest.unionByName(kept)
+        return newest.drop("batch").unionByName(kept)

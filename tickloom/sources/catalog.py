@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.schemas import BAR_KEY, ONLINE_LIST, STORED_BAR, ddl
+from tickloom.schemas import ONLINE_LIST, ddl
 from tickloom.sources.batch_tables import COMPACT_OFTEN, KeyedTable
+from tickloom.sources.daily_tables import TICK_BAR_LAYOUT, DailyTable, TableLayout
 from tickloom.sources.files import Folder
 
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
@@ -78,20 +80,24 @@ class Catalog:
         self._tables = Folder(spark, f"{self.root}/tables")
         self._views = Folder(spark, f"{self.root}/views")
 
-    def offline_table(self, table: Versioned) -> KeyedTable:
-        """The table of all bars by product and start time, created if it is missing."""
-        path = f"{self.root}/offline/{table}"
-        self._declare(table, external_path=None)
-        return KeyedTable(self.spark, path, STORED_BAR, BAR_KEY)
+    def offline_table(self, table: Versioned, layout: TableLayout | None = None) -> DailyTable:
+        """A table of all bars. If it is missing it is created, by default for tick-imbalance bars.
+
+        Its layout is kept with it, so later callers need not know it; a different one is refused.
+        """
+        record = self._tables.read_record(f"{table}.json")
+        layout = layout or (_layout_of(record) if record else TICK_BAR_LAYOUT)
+        self._declare(table, layout, external_path=None)
+        return DailyTable(self.spark, f"{self.root}/offline/{table}", layout)
 
     def online_table(self, table: Versioned) -> KeyedTable:
         """The table of each product's latest bars as a JSON list."""
         path = f"{self.root}/online/{table}"
         return KeyedTable(self.spark, path, ONLINE_LIST, ["product_id"], COMPACT_OFTEN)
 
-    def register(self, table: Versioned, path: str) -> None:
+    def register(self, table: Versioned, path: str, layout: TableLayout = TICK_BAR_LAYOUT) -> None:
         """Make existing Parquet bars readable under a name, without copying or changing them."""
-        self._declare(table, external_path=path)
+        self._declare(table, layout, external_path=path)
 
     def read(self, table: Versioned) -> DataFrame:
         """The bars of an offline or registered table."""
@@ -99,7 +105,7 @@ class Catalog:
         if record is None:
             raise MissingTableError(f"There is no table {table}.")
         if record["external_path"]:
-            return self.spark.read.schema(ddl(STORED_BAR)).parquet(record["external_path"])
+            return self.spark.read.schema(ddl(record["columns"])).parquet(record["external_path"])
         return self.offline_table(table).read()
 
     def view(self, view: Versioned, table: Versioned | None = None) -> View:
@@ -116,10 +122,11 @@ class Catalog:
             raise ParentMismatchError(f"The view {view} belongs to {parent}, not to {table}.")
         return View(view, parent, self.read(parent), created=False)
 
-    def _declare(self, table: Versioned, external_path: str | None) -> None:
-        record = {"external_path": external_path, "primary_key": list(BAR_KEY), "event_time": "start_time"}
-        existing = self._tables.read_record(f"{table}.json")
-        if existing is None:
-            self._tables.write_record(f"{table}.json", record)
-        elif existing != record:
+    def _declare(self, table: Versioned, layout: TableLayout, external_path: str | None) -> None:
+        record = {**asdict(layout), "key": list(layout.key), "external_path": external_path}
+        if (existing := self._tables.record_once(f"{table}.json", record)) != record:
             raise CatalogError(f"The table {table} already exists with another definition: {existing}.")
+
+
+def _layout_of(record: dict[str, Any]) -> TableLayout:
+    return TableLayout(record["columns"], tuple(record["key"]), record["event_time"])

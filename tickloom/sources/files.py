@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,6 +25,16 @@ class Folder:
     def _entry(self, name: str) -> Any:
         return self._as_path(f"{self.path}/{name}")
 
+    def child(self, name: str) -> Folder:
+        """A folder inside this one."""
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._files.exists(self._entry(name))
+
     def names(self) -> list[str]:
         """List the visible entries in text order, with a fixed number of calls into the JVM."""
         folder = self._as_path(self.path)
@@ -47,17 +59,18 @@ class Folder:
         if not self._files.rename(self._entry(draft), target):
             raise OSError(f"Could not publish {self.path}/{name}.")
 
-    def read_record(self, name: str) -> dict[str, Any] | None:
-        """Read a small JSON record, or return None if there is none."""
-        entry = self._entry(name)
-        if not self._files.exists(entry):
-            return None
-        stream = self._files.open(entry)
+    def read_text(self, name: str) -> str:
+        """Read a small UTF-8 file."""
+        stream = self._files.open(self._entry(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def read_record(self, name: str) -> dict[str, Any] | None:
+        """Read a small JSON record, or return None if there is none."""
+        return json.loads(self.read_text(name)) if self.has(name) else None
+
     def write_record(self, name: str, record: dict[str, Any]) -> None:
         """Write a small JSON record. An existing record is never replaced."""
         draft = self.draft_name()
@@ -68,10 +81,40 @@ class Folder:
             stream.close()
         self.publish(draft, name)
 
+    def record_once(self, name: str, record: dict[str, Any]) -> dict[str, Any]:
+        """Write a record unless there is one of that name, and return the one that is there now."""
+        existing = self.read_record(name)
+        if existing is None:
+            self.write_record(name, record)
+        return record if existing is None else existing
+
     def identity(self) -> str:
         """A random name that stays with this folder, and that a new folder at the same path lacks."""
-        record = self.read_record(_IDENTITY)
-        if record is None:
-            record = {"id": uuid.uuid4().hex[:16]}
-            self.write_record(_IDENTITY, record)
-        return record["id"]
+        return self.record_once(_IDENTITY, {"id": uuid.uuid4().hex[:16]})["id"]
+
+
+class Journal:
+    """Records numbered from 0 without gaps, so that a few probes find the newest and nothing is listed."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
+        self._known = 0
+
+    def length(self) -> int:
+        """The number of records: search on in doubling and then in halving steps."""
+        known, step = self._known, 1
+        while self._folder.has(f"{known + step - 1}.json"):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step * self._folder.has(f"{known + step - 1}.json")
+        self._known = known
+        return known
+
+    def append(self, record: dict[str, Any]) -> None:
+        """Add a record."""
+        self._folder.write_record(f"{self.length()}.json", record)
+
+    def newest_first(self) -> Iterator[tuple[int, dict[str, Any]]]:
+        """The records with their numbers, each read only when it is asked for."""
+        for number in reversed(range(self.length())):
+            yield number, json.loads(self._folder.read_text(f"{number}.json"))

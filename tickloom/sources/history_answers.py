@@ -12,7 +12,7 @@ from tickloom.functions.times import parse_epoch_seconds
 ANSWER = "struct<error: array<string>, result: map<string, variant>>"
 THROTTLED_ERROR = "EGeneral:Too many requests"
 
-PAGE_TRADES = "array<struct<pos: int, side: string, price: double, volume: double, ts: timestamp>>"
+PAGE_TRADE = "struct<pos: int, side: string, price: double, volume: double, ts: timestamp>"
 
 # An element is [price, volume, epoch seconds, side flag, ...].
 _TRADES = f"""filter(

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.dataframes import derive, summarize
+from tickloom.dataframes import derive
 from tickloom.functions.json_values import finite, json_object, json_text, record_shape, typed_fields, with_document
 from tickloom.functions.times import parse_iso
-from tickloom.schemas import BAR, MESSAGE_ORDER, STORED_BAR, Columns
+from tickloom.schemas import BAR, BAR_KEY, MESSAGE_ORDER, STORED_BAR, Columns
 
 # A trade message. Its product_id is the exchange's own spelling, which is also the message key.
 TRADE_MESSAGE = "product_id string, side string, price double, volume double, timestamp string, exchange string"
@@ -21,6 +21,7 @@ _BAR_FAULT = """CASE
     WHEN product_id IS NULL THEN 'no_product'
     WHEN start_time IS NULL THEN 'bad_start_time'
     WHEN end_time IS NULL THEN 'bad_end_time'
+    WHEN {lacks_key} THEN 'no_key'
 END"""
 
 
@@ -67,15 +68,16 @@ def encode_bars(bars: DataFrame, order: Sequence[str], fields: Columns = BAR, he
     return _messages(bars, order, "product_id", json_object(fields), headers)
 
 
-def decode_bars(messages: DataFrame, fields: Columns = BAR) -> DataFrame:
-    """Add the bar ``fields`` to each message, and a ``reason`` if it lacks its product or a time."""
+def decode_bars(messages: DataFrame, fields: Columns = BAR, key: Sequence[str] = BAR_KEY) -> DataFrame:
+    """Add the bar ``fields`` to each message, and a ``reason`` if it lacks its product, a time or its ``key``."""
     parsed = with_document(messages, "value", record_shape(fields))
-    return derive(derive(parsed, **typed_fields("document", fields)), reason=_BAR_FAULT).drop("document")
+    fault = _BAR_FAULT.format(lacks_key=" OR ".join(f"{name} IS NULL" for name in key))
+    return derive(derive(parsed, **typed_fields("document", fields)), reason=fault).drop("document")
 
 
-def usable_bars(decoded: DataFrame) -> DataFrame:
+def usable_bars(decoded: DataFrame, fields: Columns = BAR) -> DataFrame:
     """The bars of the decoded messages that have no fault, with their arrival order."""
-    return decoded.where("reason IS NULL").selectExpr(*MESSAGE_ORDER, *BAR)
+    return decoded.where("reason IS NULL").selectExpr(*MESSAGE_ORDER, *fields)
 
 
 def bar_message_faults(decoded: DataFrame) -> DataFrame:
@@ -88,10 +90,9 @@ def from_bar_archive(archive: DataFrame) -> DataFrame:
     return _messages(archive, ("message_seq", "0"), "message_key", "payload")
 
 
-def encode_lists(entries: DataFrame) -> DataFrame:
-    """Write each product's few stored bars, ordered by ``pos``, as one JSON array."""
-    bars = f"transform(array_sort(collect_list(struct(pos, struct({', '.join(STORED_BAR)}) AS bar))), e -> e.bar)"
-    return summarize(entries, ["product_id"], bars_array=json_text(bars, zone_suffix="+00:00"))
+def encode_lists(lists: DataFrame) -> DataFrame:
+    """Write each product's array of stored ``bars`` as JSON."""
+    return lists.selectExpr("product_id", f"{json_text('bars', zone_suffix='+00:00')} AS bars_array")
 
 
 def decode_lists(lists: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def stream_files(spark: SparkSession, path: str, columns: Columns, files_per_bat
     """Read Parquet files as a stream.
 
     Without ``files_per_batch`` a micro-batch takes all new files. With it Spark takes the oldest
-    files first, so older files must hold earlier arrivals.
+    files first, and jobs that depend on order refuse the stream unless those hold the earlier arrivals.
+    A consumer's ``rows_per_step`` has no such condition.
     """
     reader = spark.readStream.schema(ddl(columns))
     if files_per_batch is not None:

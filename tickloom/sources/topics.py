@@ -27,12 +27,15 @@ class Topic(Protocol):
 
 
 def open_topic(spark: SparkSession, address: str, messages_per_batch: int | None = None) -> Topic:
-    """Open ``kafka://<brokers>/<topic>`` or a folder. Only Kafka can limit the size of micro-batches."""
+    """Open ``kafka://<brokers>/<topic>`` or a folder. Only Kafka limits micro-batches itself.
+
+    A limit on files would cut a folder topic out of order; its consumer's ``rows_per_step`` does not.
+    """
     if address.startswith(KAFKA_SCHEME):
         brokers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
         return KafkaTopic(spark, brokers, name, messages_per_batch)
     if messages_per_batch is not None:
-        raise ValueError("A folder topic is read in the batches that its producer has published.")
+        raise ValueError("A folder topic is limited by its consumer's rows_per_step.")
     return FolderTopic(spark, address)
 
 

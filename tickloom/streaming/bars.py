@@ -15,6 +15,7 @@ from tickloom.operators.tick_bars import CLOSING_ORDER
 from tickloom.operators.time_bars import RAW_TIME_BAR, WINDOW_KEY, fold_time_bars, merge_time_bars
 from tickloom.operators.trades import REJECTED_TRADE, SIZED_TRADE, TICK_IMBALANCE, TIME, BarRules
 from tickloom.operators.volume_bars import COMPLETION_ORDER, VOLUME_BAR
+from tickloom.schemas import ARRIVAL_ORDER
 from tickloom.sources.batch_tables import COMPACT_RARELY, AppendTable, KeyedTable
 from tickloom.sources.messages import decode_bars, encode_bars
 from tickloom.sources.topics import Topic
@@ -105,6 +106,8 @@ class ReorderedTickBars:
     def _process(self, usable: DataFrame, label: str) -> None:
         if self._waiting.has(label):
             return
+        arrival = f"struct({', '.join(ARRIVAL_ORDER)})"
+        self.consumer.check_order(label, *usable.selectExpr(f"min({arrival})", f"max({arrival})").first())
         waiting = self._waiting.newest()
         triaged = materialize(triage_trades(usable if waiting is None else usable.unionByName(waiting), self.lateness))
         self.too_late.append(triaged.where(f"status = '{TOO_LATE}'"), label)
@@ -124,7 +127,7 @@ def _start_fold(
     open_bars: DataFrame | None = None,
 ) -> StreamingQuery:
     state = consumer.table("open_bars", fold.state_columns)
-    if open_bars is not None and not state.batches():
+    if open_bars is not None and not state.last_batch():
         state.append(open_bars, "handover")
     return _start_on_usable(
         trades, rules, fold.bar_type, lambda usable, label: fold.step(usable, state, publish, label), consumer
@@ -136,10 +139,13 @@ def _start_on_usable(
 ) -> StreamingQuery:
     """Set each micro-batch's unfit trades aside and hand the others to ``process``."""
     rules.report_unusable(bar_type)
+    set_aside = rejected_trades(consumer)
 
     def screen(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            rejected_trades(consumer).append(rules.rejected_trades(batch, bar_type), label)
+            rejected = rules.rejected_trades(batch, bar_type)
+            if not rejected.isEmpty():
+                set_aside.append(rejected, label)
             process(rules.usable_trades(batch, bar_type), label)
 
     return consumer.start(trades, screen)

@@ -10,15 +10,24 @@ per-key state operator would give all its trades to one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.dataframes import cached, derive
+from tickloom.operators.series import number_rows
 from tickloom.schemas import Columns
 from tickloom.sources.batch_tables import AppendTable
-from tickloom.sources.files import Folder
+from tickloom.sources.files import Folder, Journal
+
+# The columns that give the arrival order of frames, trades and messages.
+_ARRIVAL_COLUMNS = ("frame_id", "trade_seq", "seq", "pos")
+
+
+class OutOfOrderError(RuntimeError):
+    """Rows have come that belong before rows which have already taken effect."""
 
 
 class Consumer:
@@ -26,40 +35,103 @@ class Consumer:
 
     With ``every_seconds`` the job runs until it is stopped. Without, it works off what is there
     and ends. A job started on the same folder goes on where the last one stopped.
+
+    A micro-batch of more than ``rows_per_step`` rows is worked off in steps of that size, in arrival
+    order whatever its files are, and a restart resumes at the unfinished step.
+
+    ``one_sequence`` says that arrival numbers rise throughout the stream, as in the input tables, so
+    that a fall is an error. Turn it off for topics, which number each key on its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, every_seconds: float | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        every_seconds: float | None = None,
+        rows_per_step: int | None = None,
+        one_sequence: bool = True,
+    ) -> None:
+        if rows_per_step is not None and rows_per_step < 1:
+            raise ValueError("A step must take at least one row.")
         self.spark = spark
-        self.path = path.rstrip("/")
         self.every_seconds = every_seconds
-        self._rewinds = Folder(spark, f"{self.path}/rewinds")
+        self.rows_per_step = rows_per_step
+        self.one_sequence = one_sequence
+        self._folder = Folder(spark, path)
+        self._rewinds = Journal(self._folder.child("rewinds"))
 
     def rewind(self) -> None:
         """Forget how far the stream has been read. Its tables stay, so this suits jobs without state."""
-        self._rewinds.write_record(f"{self._reading() + 1}.json", {"at": datetime.now(UTC).isoformat()})
-
-    def stage(self, name: str) -> Consumer:
-        """A consumer for one stage of a job that has several."""
-        return Consumer(self.spark, f"{self.path}/{name}", self.every_seconds)
+        self._rewinds.append({"at": datetime.now(UTC).isoformat()})
 
     def table(self, name: str, columns: Columns) -> AppendTable:
         """A table of the job's own, such as its state or the rows it sets aside."""
-        return AppendTable(self.spark, f"{self.path}/{name}", columns)
+        return AppendTable(self.spark, f"{self._folder.path}/{name}", columns)
+
+    def reading(self) -> str:
+        """A name for this consumer's current pass through the stream. No other consumer uses it."""
+        return f"{self._folder.identity()}.{self._rewinds.length()}"
 
     def label(self, unit: int | str) -> str:
-        """The batch label of one unit of this consumer's work. No other consumer uses it."""
-        return f"{Folder(self.spark, self.path).identity()}.{self._reading()}.{unit}"
+        """The batch label of one unit of this consumer's work."""
+        return f"{self.reading()}.{unit}"
 
     def start(self, stream: DataFrame, process: Callable[[DataFrame, str], None]) -> StreamingQuery:
-        """Call ``process(rows, label)`` for each micro-batch."""
-        checkpoint = f"{self.path}/checkpoints/{self._reading()}"
-        writer = stream.writeStream.option("checkpointLocation", checkpoint)
+        """Call ``process(rows, label)`` for each micro-batch, or for each of its steps."""
+        reading = self.reading()
+        writer = stream.writeStream.option(
+            "checkpointLocation", f"{self._folder.path}/checkpoints/{self._rewinds.length()}"
+        )
         if self.every_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self.every_seconds * 1000)} milliseconds")
-        return writer.foreachBatch(lambda rows, number: process(rows, self.label(number))).start()
-
-    def _reading(self) -> int:
-        """Which reading of the stream this is, counting from 0."""
-        return len(self._rewinds.names())
+        return writer.foreachBatch(lambda rows, number: self._work_off(rows, f"{reading}.{number}", process)).start()
+
+    def start_stages(self, **stages: Callable[[Consumer], StreamingQuery]) -> list[StreamingQuery]:
+        """Start a chain of jobs that topics connect, each with its own progress under this folder.
+
+        If this consumer only works off what is there, each stage ends before the next one starts.
+        """
+        queries: list[StreamingQuery] = []
+        for name, start in stages.items():
+            path, one_sequence = f"{self._folder.path}/{name}", self.one_sequence and not queries
+            queries.append(start(Consumer(self.spark, path, self.every_seconds, self.rows_per_step, one_sequence)))
+            if self.every_seconds is None:
+                queries[-1].awaitTermination()
+        return queries
+
+    def check_order(self, label: str, first: Sequence[int] | None, last: Sequence[int] | None) -> None:
+        """Refuse a unit of work whose ``first`` arrival is not after the ``last`` of the unit before."""
+        if first is None or not self.one_sequence:
+            return
+        marks = Journal(self._folder.child(f"marks/{self._rewinds.length()}"))
+        before = next((mark for _, mark in marks.newest_first() if mark["label"] != label), None)
+        if before and list(first) <= before["last"]:
+            raise OutOfOrderError(f"Arrival {first[0]} came after arrival {before['last'][0]} had taken effect.")
+        marks.append({"label": label, "last": list(last)})
+
+    def _work_off(self, rows: DataFrame, label: str, process: Callable[[DataFrame, str], None]) -> None:
+        backlog = self._folder.child("backlog")
+        # A replayed micro-batch must be divided as at its first attempt, even if the limit has changed.
+        limit = backlog.record_once(f"{label}.json", {"rows_per_step": self.rows_per_step})["rows_per_step"]
+        if limit is None or not (backlog.has(label) or _divide(rows, limit, backlog, label)):
+            process(rows, label)
+            return
+        steps = backlog.child(label)
+        done = Journal(steps.child("_done"))
+        while steps.has(f"step={(step := done.length())}"):
+            process(rows.sparkSession.read.schema(rows.schema).parquet(f"{steps.path}/step={step}"), f"{label}.{step}")
+            done.append({})
+
+
+def _divide(rows: DataFrame, limit: int, backlog: Folder, name: str) -> bool:
+    """Write the rows in steps of ``limit`` by arrival, if they are more than that."""
+    with cached(rows):
+        if rows.count() <= limit:
+            return False
+        numbered = number_rows(rows, [], [column for column in _ARRIVAL_COLUMNS if column in rows.columns], "step")
+        draft = backlog.draft_name()
+        derive(numbered, step=f"step div {limit}").write.partitionBy("step").parquet(f"{backlog.path}/{draft}")
+    backlog.publish(draft, name)
+    return True

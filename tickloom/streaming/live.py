@@ -1,4 +1,4 @@
-"""The whole live path: exchange frames to trades, trades to bars, bars to the online store."""
+"""Whole paths of streaming jobs, each started from one entry point."""
 
 from __future__ import annotations
 
@@ -7,15 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.models.registry import ServedModel
 from tickloom.operators.trades import BarRules
-from tickloom.schemas import EXCHANGES
+from tickloom.operators.volume_bars import VOLUME_BAR
+from tickloom.schemas import EPOCH_MILLIS, EXCHANGES
 from tickloom.sources.batch_tables import KeyedTable
+from tickloom.sources.daily_tables import DailyTable, TableLayout
 from tickloom.sources.messages import decode_trades
 from tickloom.sources.topics import Topic
-from tickloom.streaming.bars import start_tick_bars
+from tickloom.streaming.bars import start_tick_bars, start_volume_bars
 from tickloom.streaming.consumer import Consumer
 from tickloom.streaming.feeds import start_trade_ingest
-from tickloom.streaming.stores import start_online_load
+from tickloom.streaming.signals import start_settled_scoring
+from tickloom.streaming.stores import start_offline_load, start_online_load
+
+#: One trade can open several volume bars, so their start time does not identify them.
+VOLUME_BAR_LAYOUT = TableLayout({**VOLUME_BAR, **EPOCH_MILLIS}, ("product_id", "bar_seq"), "start_time")
 
 
 def start_live_path(
@@ -26,19 +33,32 @@ def start_live_path(
     online: KeyedTable,
     consumer: Consumer,
     exchanges: Sequence[str] = EXCHANGES,
+    forecasts: KeyedTable | None = None,
+    model: ServedModel | None = None,
 ) -> list[StreamingQuery]:
-    """Start the three stages, each with its own progress under the consumer's folder.
+    """Exchange frames to trades, trades to tick-imbalance bars, bars to the online store.
 
-    If the consumer only works off what is there, each stage ends before the next one starts.
+    Given a table of ``forecasts``, each bar that enters the store is also scored by ``model``, and
+    settles the forecast that was made at the bar before it.
     """
-    stages = {
-        "trades": lambda stage: start_trade_ingest(frames, trades, stage, exchanges),
-        "bars": lambda stage: start_tick_bars(decode_trades(trades.stream()), rules, bars, stage),
-        "online": lambda stage: start_online_load(bars.stream(), online, stage),
-    }
-    queries = []
-    for name, start in stages.items():
-        queries.append(start(consumer.stage(name)))
-        if consumer.every_seconds is None:
-            queries[-1].awaitTermination()
-    return queries
+
+    def load_online(stage: Consumer) -> StreamingQuery:
+        if forecasts is None:
+            return start_online_load(bars.stream(), online, stage)
+        return start_settled_scoring(bars.stream(), online, model, forecasts, stage)
+
+    return consumer.start_stages(
+        trades=lambda stage: start_trade_ingest(frames, trades, stage, exchanges),
+        bars=lambda stage: start_tick_bars(decode_trades(trades.stream()), rules, bars, stage),
+        online=load_online,
+    )
+
+
+def start_volume_path(
+    trades: DataFrame, rules: BarRules, bars: Topic, offline: DailyTable, consumer: Consumer
+) -> list[StreamingQuery]:
+    """Trades to volume bars, and those through their topic to an offline table of :data:`VOLUME_BAR_LAYOUT`."""
+    return consumer.start_stages(
+        bars=lambda stage: start_volume_bars(trades, rules, bars, stage),
+        offline=lambda stage: start_offline_load(bars.stream(), offline, stage),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.dataframes import derive, first_per_key, materialize
 from tickloom.functions.times import instant
 from tickloom.models.registry import ServedModel
-from tickloom.models.serving import FORECAST, forecast_appends
+from tickloom.models.serving import FORECAST, TRACKED_FORECAST, forecast_appends, track_forecasts
 from tickloom.operators.features import priced
 from tickloom.operators.running_indicators import INDICATOR_STATE, RunningIndicators
 from tickloom.schemas import BAR_KEY, MESSAGE_ORDER, Columns
@@ -56,3 +56,23 @@ def start_scoring(
         forecasts.append(forecast_appends(appended, model), label)
 
     return start_online_load(messages, online, consumer, on_append=score)
+
+
+def tracked_forecast_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`start_settled_scoring` maintains."""
+    return KeyedTable(spark, path, TRACKED_FORECAST, MESSAGE_ORDER, COMPACT_RARELY)
+
+
+def start_settled_scoring(
+    messages: DataFrame, online: KeyedTable, model: ServedModel | None, forecasts: KeyedTable, consumer: Consumer
+) -> StreamingQuery:
+    """Load the online store, write a forecast as each bar enters it, and add its outcome with the next bar."""
+    unsettled = consumer.table("unsettled_forecasts", TRACKED_FORECAST)
+
+    def score(appended: DataFrame, label: str) -> None:
+        if not unsettled.has(label):
+            tracked = materialize(track_forecasts(appended, model, unsettled.newest()))
+            forecasts.upsert(tracked.where("is_new OR settled"), label)
+            unsettled.append(tracked.where("NOT settled"), label)
+
+    return start_online_load(messages, online, consumer, on_append=score)

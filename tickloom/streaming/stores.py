@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.dataframes import cached, materialize, one_row, spread, summarize
-from tickloom.operators.online_lists import append_bars, last_entries
-from tickloom.operators.stored_bars import latest_versions
-from tickloom.schemas import Columns
+from tickloom.operators.online_lists import append_bars, final_lists, gather_lists, last_entries
+from tickloom.operators.stored_bars import with_epoch_millis
+from tickloom.schemas import BAR, BAR_KEY, EPOCH_MILLIS, Columns
 from tickloom.sources.batch_tables import AppendTable, KeyedTable
+from tickloom.sources.daily_tables import DailyTable
 from tickloom.sources.messages import (
     BAR_MESSAGE_FAULT,
     bar_message_faults,
@@ -29,7 +30,9 @@ logger = logging.getLogger(__name__)
 
 WRITE_LOG: Columns = {
     "label": "string",
+    "trigger": "string",
     "n_messages": "bigint",
+    "n_bytes": "bigint",
     "n_faulty": "bigint",
     "first_seq": "bigint",
     "last_seq": "bigint",
@@ -44,20 +47,30 @@ def faulty_messages(consumer: Consumer) -> AppendTable:
 
 
 def write_log(consumer: Consumer) -> AppendTable:
-    """The size and duration of each batch that a job on the bar topic has written."""
+    """The size and duration of each write of a job on the bar topic.
+
+    Its ``trigger`` is ``full`` if it took as many messages as a step may, and ``idle`` if no more were waiting.
+    """
     return consumer.table("write_log", WRITE_LOG)
 
 
 def start_offline_load(
-    messages: DataFrame, offline: KeyedTable, consumer: Consumer, from_start: bool = False
+    messages: DataFrame, offline: DailyTable, consumer: Consumer, from_start: bool = False
 ) -> StreamingQuery:
-    """Upsert bars by product and start time. The last message of a key replaces its whole row.
+    """Upsert bars with the table's own columns and key. The last message of a key replaces its whole row.
 
+    Last means by arrival number, in whatever order the micro-batches bring the messages.
     ``from_start`` forgets the consumer's progress and reads the whole topic again.
     """
     if from_start:
         consumer.rewind()
-    return start_on_bars(messages, lambda bars, label: offline.upsert(latest_versions(bars), label), consumer)
+    fields = {name: kind for name, kind in offline.layout.columns.items() if name not in EPOCH_MILLIS}
+    reading = consumer.reading()
+
+    def process(bars: DataFrame, label: str) -> None:
+        offline.upsert(with_epoch_millis(bars), label, source=reading)
+
+    return start_on_bars(messages, process, consumer, fields, offline.layout.key, needs_order=False)
 
 
 def start_online_load(
@@ -75,30 +88,60 @@ def start_online_load(
     def process(bars: DataFrame, label: str) -> None:
         if online.has(label):
             return
-        touched = online.read().join(bars.select("product_id").distinct(), "product_id")
-        appended = append_bars(decode_lists(touched), bars)
+        held = decode_lists(online.read().join(bars.select("product_id").distinct(), "product_id"))
         if on_append:
-            appended = materialize(appended)
+            appended = materialize(append_bars(held, bars))
             on_append(appended, label)
-        online.upsert(encode_lists(last_entries(appended, ("offer_no",))), label)
+            lists = gather_lists(last_entries(appended, ["offer_no"]))
+        else:
+            lists = final_lists(held, bars)
+        online.upsert(encode_lists(lists), label)
 
     return start_on_bars(messages, process, consumer)
 
 
-def start_on_bars(messages: DataFrame, process: Callable[[DataFrame, str], None], consumer: Consumer) -> StreamingQuery:
-    """Hand each micro-batch's usable bars to ``process``, set the rest aside and log the batch."""
+def start_on_bars(
+    messages: DataFrame,
+    process: Callable[[DataFrame, str], None],
+    consumer: Consumer,
+    fields: Columns = BAR,
+    key: Sequence[str] = BAR_KEY,
+    needs_order: bool = True,
+) -> StreamingQuery:
+    """Hand each step's usable bars to ``process``, set the rest aside and log the write."""
+    set_aside, log = faulty_messages(consumer), write_log(consumer)
 
     def decode(batch: DataFrame, label: str) -> None:
         started = time.monotonic()
-        with cached(decode_bars(spread(batch, "seq"))) as decoded:
-            faulty_messages(consumer).append(bar_message_faults(decoded), label)
-            process(usable_bars(decoded), label)
+        with cached(decode_bars(spread(batch, "seq"), fields, key)) as decoded:
             size = summarize(
-                decoded, [], n_messages="count(*)", n_faulty="count(reason)", first_seq="min(seq)", last_seq="max(seq)"
+                decoded,
+                [],
+                n_messages="count(*)",
+                n_bytes="coalesce(sum(octet_length(value)), 0)",
+                n_faulty="count(reason)",
+                first="min(struct(seq, pos))",
+                last="max(struct(seq, pos))",
             ).first()
+            if not size.n_messages:
+                return
+            if needs_order:
+                consumer.check_order(label, size.first, size.last)
+            if size.n_faulty:
+                set_aside.append(bar_message_faults(decoded), label)
+            process(usable_bars(decoded, fields), label)
         seconds = time.monotonic() - started
         logger.info("Wrote %d messages (%d faulty) in %.1f s.", size.n_messages, size.n_faulty, seconds)
-        entry = one_row(consumer.spark, label=label, **size.asDict(), seconds=seconds, written_at=F.current_timestamp())
-        write_log(consumer).append(entry, label)
+        entry = one_row(
+            consumer.spark,
+            label=label,
+            trigger="full" if size.n_messages == consumer.rows_per_step else "idle",
+            **{name: size[name] for name in ("n_messages", "n_bytes", "n_faulty")},
+            first_seq=size.first.seq,
+            last_seq=size.last.seq,
+            seconds=seconds,
+            written_at=F.current_timestamp(),
+        )
+        log.append(entry, label)
 
     return consumer.start(messages, decode)
