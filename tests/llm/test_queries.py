@@ -18,6 +18,7 @@ from tests.llm.test_pii import base_spans
 from tests.llm.test_suffix_dedup import by_remembering
 from tests.support import Tables, assert_rows
 from tickloom.llm import queries, queries_sql
+from tickloom.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +79,11 @@ def test_source_mixing(spark, sample):
     assert all(row.taken == row.copies * row.size for row in rows)
 
 
+def test_a_query_runs_from_the_command_line(spark, sample, texts, workspace):
+    main(["document_fingerprints", "--data", sample.dir, "--output", workspace], spark)
+    assert by_id(spark.read.parquet(workspace)).keys() == texts.keys()
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, sample, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
