@@ -8,6 +8,8 @@ language and a source like any other, texts of any length are used whole, and an
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.dataframes import as_lookup
@@ -18,7 +20,7 @@ from tickloom.llm.mixing import cyclic_weights, mix_sources, take_copies
 from tickloom.llm.quality import classify_quality
 from tickloom.llm.queries import SOURCE_WEIGHTS, packing_layout
 from tickloom.llm.tables import read_documents, read_trusted_ids
-from tickloom.session import new_workspace
+from tickloom.session import build_session, new_workspace
 from tickloom.sources.tables import write_table
 
 
@@ -78,3 +80,10 @@ def _documents(docs: DataFrame) -> DataFrame:
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     dropped = as_lookup(dropped.selectExpr("doc_id AS dropped_id"))
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("workspace", help="new folder for the tables of the stages")
+    run(build_session(), **vars(parser.parse_args()))
