@@ -43,6 +43,10 @@ def pages_frame(spark, rows):
             "T one long paragraph",
         ),
         ("<article><h1>T</h1><p><a href=/>a</a><ul><li><a href=/>more</a></ul></article><article>b</article>", "T a"),
+        ("<table><tr><td>side<br>bar<td>a longer story<br>in two lines</table>", "a longer story in two lines"),
+        ("<div><div>the story</div><div><p>goes on</div></div><div><p>a<p>remark</div>", "the story goes on"),
+        ("<i>x</i><div><section><p>a<p>long one</section><section><p>b<p>c</section></div>", "a long one b c"),
+        ("<nav>a very long menu</nav><article class=has-comments><h1>T</h1></article>", "T"),
         ("<nav>only a menu</nav>", ""),
     ],
     ids=lambda value: value[:20],

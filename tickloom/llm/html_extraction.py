@@ -7,6 +7,7 @@ comments and adverts, cannot be found that way, and is recognised by its markup
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
@@ -25,17 +26,22 @@ _CHUNK_BYTES = 1 << 20
 _MAX_LINK_SHARE = 0.6
 _WRAPPER_SHARE = 2 / 3
 _PROSE = PARAGRAPHS - {"li", "td"}
+# These group blocks inside an article, and are never the article themselves.
+_LISTS = frozenset("ul ol li dl tr tbody table blockquote p pre".split())
 
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree recurs if it is on at least so many of a host's distinct pages, and on this share of them."""
+    """A subtree recurs if it is on at least so many of a host's distinct pages and on this share of them.
+
+    On a host with fewer pages than that, it must be on all of them, and they must be three or more.
+    """
 
     pages: int
     share: float
 
     def holds(self) -> str:
-        return f"(n_pages >= {self.pages} AND n_pages >= {self.share} * host_pages)"
+        return f"(n_pages >= least({self.pages}, greatest(host_pages, 3)) AND n_pages >= {self.share} * host_pages)"
 
 
 def host_of(url: Column) -> Column:
@@ -63,7 +69,7 @@ def site_templates(
     counts = summarize(
         outlines.selectExpr("host", "explode(subtrees) AS subtree"), ["host", "subtree"], n_pages="count(*)"
     )
-    counts = counts.where(F.col("n_pages") >= min(boxes.pages, paragraphs.pages))
+    counts = counts.where(F.col("n_pages") >= min(boxes.pages, paragraphs.pages, 3))
     counts = salted_left_join(counts, summarize(outlines, ["host"], host_pages="count(*)"), ["host"], "subtree")
     recurring = counts.where(f"if(subtree < 0, {paragraphs.holds()}, {boxes.holds()})")
     return summarize(recurring, ["host"], template="collect_list(subtree)")
@@ -155,7 +161,8 @@ def _furniture(page: Page) -> list[Element]:
 
     def wraps(element: Element) -> bool:
         is_most = chars[element.end] - chars[element.start] >= _WRAPPER_SHARE * chars[-1] and element.tag != "header"
-        return bool(main and element.holds(main) or title and is_most and element.holds(title))
+        has_title = title and element.holds(title) and (is_most or element.tag == "article")
+        return bool(has_title or main and element.holds(main))
 
     marked = (element for element in page.elements if element.is_furniture)
     return [element for element in marked if not wraps(element) and not _heads_article(element)]
@@ -189,22 +196,27 @@ def _without_link_lists(page: Page, kept: Sequence[bool], spared: Collection[str
 
 
 def _densest_region(page: Page, kept: Sequence[bool]) -> Element:
-    """The smallest element around the headline and all boxes of the kind that has the most running text."""
-    chars: Counter[tuple[str, str]] = Counter()
-    boxes, headlines = [], []
-    for run, keep in zip(page.runs, kept):
-        if keep and run.text.strip():
-            box = run.element.parent if run.element.tag in PARAGRAPHS else run.element
-            chars[box.tag, box.classes] += len(run.text)
-            boxes.append(box)
-            headlines += [run.element] * (run.element.tag == "h1")
-    if not boxes:
-        return page.root
-    densest = chars.most_common(1)[0][0]
-    region, *others = [box for box in boxes if (box.tag, box.classes) == densest] + headlines[:1]
-    for other in others:
-        while not region.holds(other):
+    """The smallest element around the headline, the box with the most text, and the boxes named like it.
+
+    A block's *box* is the nearest element around it that has further blocks, whatever the tags are.
+    """
+    blocks = [list(runs) for _, runs in groupby(_filled_runs(page, kept), lambda at: page.runs[at].block)]
+    firsts, chars = [block[0] for block in blocks], Counter({page.root: 0})
+    for block in blocks:
+        box = page.runs[block[0]].element
+        while box.parent and (bisect_left(firsts, box.end) - bisect_left(firsts, box.start) < 2 or box.tag in _LISTS):
+            box = box.parent
+        chars[box] += sum(len(page.runs[at].text) for at in block)
+
+    region = densest = chars.most_common(1)[0][0]
+    is_named = densest.classes or densest.tag == "section"
+    alike = [box for box in chars if is_named and (box.tag, box.classes) == (densest.tag, densest.classes)]
+    headlines = [page.runs[at].element for at in firsts if page.runs[at].element.tag == "h1"]
+    for part in alike + headlines[:1]:
+        while not region.holds(part):
             region = region.parent
-    while region.tag in ("ul", "ol", "dl", "tr", "tbody", "table", "blockquote"):
-        region = region.parent
     return region
+
+
+def _filled_runs(page: Page, kept: Sequence[bool]) -> list[int]:
+    return [at for at, run in enumerate(page.runs) if kept[at] and not run.text.isspace()]
