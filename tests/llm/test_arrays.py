@@ -20,9 +20,7 @@ def test_words_and_their_hashes(texts):
     batch = Texts(pa.array(["cut off", *texts], pa.string())[1:])
     words = batch.words()
     found = [bytes(batch.data[start : start + length]).decode() for start, length in zip(words.starts, words.lengths)]
-    assert [
-        found[start:end] for start, end in zip(words.offsets, words.offsets[1:])
-    ] == [words_of(text) for text in texts]
+    assert [found[start:end] for start, end in zip(words.offsets, words.offsets[1:])] == list(map(words_of, texts))
     hashes = batch.hashes(words.starts, words.lengths).tolist()
     assert len(set(zip(found, hashes))) == len(set(found)) == len(set(hashes))
 

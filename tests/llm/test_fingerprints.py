@@ -57,9 +57,7 @@ def test_likeness_follows_the_shared_part(spark):
     rng = random.Random(2)
     text = prose(rng, 3000)
     others = [text[: len(text) * quarters // 4] + prose(rng, 3000 - 750 * quarters) for quarters in range(5)]
-    docs = frame(
-        spark, [(quarters, text, other) for quarters, other in enumerate(others)]
-    ).withColumnRenamed("lang", "other")
+    docs = frame(spark, [(n, text, other) for n, other in enumerate(others)]).withColumnRenamed("lang", "other")
     compared = fingerprint_texts(docs, learn_rarity(docs), ["other"])
     found = by_id(compared.withColumn("stored", likeness("other_fingerprint", "fingerprint")))
     near = [found[quarters].near_other for quarters in range(5)]
@@ -79,3 +77,11 @@ def test_odd_rows_have_one_fingerprint_per_text(spark):
     assert Counter(row[:2] for row in found) == Counter(row[:2] for row in rows)
     assert len({(row.text or "", row.fingerprint) for row in found}) == len({row.text or "" for row in found})
     assert all(bool(row.fingerprint) == bool(row.text) for row in found)
+
+
+def test_texts_shorter_than_a_window_can_be_alike():
+    texts = ["the quick brown fox", "the quick brown cat", "an unrelated remark", "x", "y", ""]
+    fox, cat, other, x, y, empty = fingerprints._digests(Texts(pa.array(texts)), np.arange(MAX_SCORE + 2))
+    assert fingerprints.compare_digests(fox, cat) > 0.5
+    assert {fingerprints.compare_digests(*pair) for pair in [(fox, other), (x, y), (x, empty), (None, x)]} == {0}
+    assert fingerprints.compare_digests(empty, None) == 1

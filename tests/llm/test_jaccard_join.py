@@ -71,8 +71,7 @@ def test_the_filters_lose_no_pair(percent):
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
-    links = [(n, n + 1) for n in range(200)] + [
-        (5000, n) for n in range(1000, 1300)
-    ] + [(-7, 900), (900, -7), (900, 900)]
+    links = [(n, n + 1) for n in range(200)] + [(5000, n) for n in range(1000, 1300)]
+    links += [(-7, 900), (900, -7), (900, 900)]
     edges = spark.createDataFrame(pa.table(list(zip(*links)), ["a", "b"]))
     assert dict(connected_components(edges).collect()) == _components({node for link in links for node in link}, links)

@@ -47,9 +47,8 @@ def test_odd_rows_meet_their_targets_through_a_deep_tree_on_any_partitioning(spa
 
 
 def test_equal_documents_meet_named_weights_exactly(spark):
-    rows = [
-        (n, "one two", None, "ab"[n % 2]) for n in range(600)
-    ] + [(-1, "x y", None, "other"), (-2, None, None, None)]
+    rows = [(n, "one two", None, "ab"[n % 2]) for n in range(600)]
+    rows += [(-1, "x y", None, "other"), (-2, None, None, None)]
     weights = named_weights({"a": 3, "b": 1, None: 9})
     taken = Counter()
     for row in mix_sources(frame(spark, rows), weights, budget=600 / 601, fan_in=16).collect():

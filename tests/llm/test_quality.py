@@ -40,9 +40,8 @@ class Textbook:
             return lower
         least = self.min_count if len(gram) == self.order else 1
         freed = {token: n if n < least else self.discounts[len(gram)][min(n, 3) - 1] for token, n in followers.items()}
-        return (
-            followers.get(gram[-1], 0) - freed.get(gram[-1], 0) + sum(freed.values()) * lower
-        ) / sum(followers.values())
+        own = followers.get(gram[-1], 0) - freed.get(gram[-1], 0)
+        return (own + sum(freed.values()) * lower) / sum(followers.values())
 
 
 def test_discounts_follow_the_counts_of_counts():

@@ -40,9 +40,7 @@ def _clusters(edges: DataFrame, step: int) -> DataFrame:
 def _contract(edges: DataFrame, clusters: DataFrame) -> DataFrame:
     """Both sides of these joins are plain shuffles, so adaptive execution can split a hub's edges."""
     moved = edges.join(clusters.toDF("a", "new_a"), "a").join(clusters.toDF("b", "new_b"), "b")
-    return moved.where("new_a != new_b").selectExpr(
-        "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
-    ).distinct()
+    return moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").where("a != b").distinct()
 
 
 def _follow(labels: DataFrame, clusters: DataFrame) -> DataFrame:

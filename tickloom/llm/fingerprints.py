@@ -27,6 +27,8 @@ FILTER_BITS, FEATURES_PER_FILTER, BITS_PER_FEATURE = 2048, 160, 5
 MAX_SCORE = 1000
 #: Windows up to this entropy score, such as rules and padding, are never features.
 WEAK_SCORE = 100
+#: A text shorter than this has hardly any windows, so all its runs of ``SNIPPET`` bytes are features too.
+SHORT_TEXT, SNIPPET = 3 * WINDOW, 8
 #: This share of the way from chance to full overlap still counts as no likeness.
 NOISE_SHARE = 0.3
 
@@ -65,7 +67,7 @@ def fingerprint_texts(
     column ``x`` in ``compare_with`` adds ``x_fingerprint`` and ``near_x``, its :func:`likeness` to the first.
 
     Equal texts have equal fingerprints. That of a null or empty text is empty. A text without
-    features, such as one shorter than a window, has itself as its one feature. Long texts are digested
+    any feature, such as a single short word, has itself as its one feature. Long texts are digested
     whole, in a longer chain. Of equally rare windows the first wins. Every row gives one row, also
     repeated rows and rows without an id. Other columns are ignored. An empty table gives no rows.
     """
@@ -154,13 +156,19 @@ def _feature_positions(texts: Texts, ranks: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _digests(texts: Texts, ranks: np.ndarray) -> list[str]:
-    positions = _feature_positions(texts, ranks)
-    owners = texts.owners(positions)
-    plain = np.setdiff1d(np.flatnonzero(texts.lengths), owners)
-    lengths = np.append(np.full(len(positions), WINDOW), texts.lengths[plain])
-    hashes, owners = texts.hashes(np.append(positions, texts.starts[plain]), lengths), np.append(owners, plain)
+def _features(texts: Texts, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every feature, and the number of its text."""
+    windows = _feature_positions(texts, ranks)
+    snippets = ranges(texts.starts, np.maximum(texts.lengths - SNIPPET + 1, 0) * (texts.lengths < SHORT_TEXT))
+    plain = np.setdiff1d(np.flatnonzero(texts.lengths), texts.owners(np.append(windows, snippets)))
+    starts = np.concatenate((windows, snippets, texts.starts[plain]))
+    lengths = np.append(np.repeat([WINDOW, SNIPPET], [len(windows), len(snippets)]), texts.lengths[plain])
+    return texts.hashes(starts, lengths), texts.owners(starts)
+
 
+def _digests(texts: Texts, ranks: np.ndarray) -> list[str]:
+    """Fill each text's chain of filters with its distinct features, in the order in which they first occur."""
+    hashes, owners = _features(texts, ranks)
     by_hash = np.lexsort((hashes, owners))
     firsts = np.sort(by_hash[run_starts(owners[by_hash], hashes[by_hash])])
     hashes = hashes[firsts[np.argsort(owners[firsts], kind="stable")]]
