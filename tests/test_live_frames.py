@@ -103,9 +103,8 @@ def test_read_totals_and_delivery_lag_by_hand(spark, tables):
         ["Coinbase", 2, 2, 0.125, 0.0625, 1],
         ["Kraken", 3, 2, 2, 1, 0],
     ]
-    assert [
-        list(row.values()) for row in rows_of(monitoring.trade_delivery_lag(spark, tables.dir).orderBy("exchange"))
-    ] == [
+    lags = rows_of(monitoring.trade_delivery_lag(spark, tables.dir).orderBy("exchange"))
+    assert [list(row.values()) for row in lags] == [
         ["Coinbase", at(0), 1, -1, -1, 0],
         ["Kraken", at(0), 2, 750, 1200, 1],
     ]

@@ -183,6 +183,5 @@ def test_a_short_rsi_is_neutral_only_until_its_period_is_over(spark, tables):
     tables.add(
         stored_bars=[bar(number, close) for number, close in enumerate([10, 13, 12, 10])], model_versions=[staged]
     )
-    assert column(
-        features.configured_features(spark, tables.dir), "feature_value", "start_time"
-    ) == pytest.approx([50, 50, 75, 37.5])
+    result = features.configured_features(spark, tables.dir)
+    assert column(result, "feature_value", "start_time") == pytest.approx([50, 50, 75, 37.5])

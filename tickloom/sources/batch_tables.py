@@ -83,6 +83,11 @@ class AppendTable:
             self._order.append({"label": label})
             self.write(rows, label)
 
+    def append_if_any(self, rows: DataFrame, label: str) -> None:
+        """Like :meth:`append` for rows that are cheap to compute twice, but no rows leave no batch."""
+        if not rows.isEmpty():
+            self.append(rows, label)
+
     def write(self, rows: DataFrame, label: str) -> None:
         """Write one batch folder out of sight and then publish it."""
         draft = self.folder.draft_name()

@@ -36,9 +36,8 @@ def bar_settings_from(spark: SparkSession, settings: Mapping[str, Any]) -> DataF
     """
     sizes: dict[tuple[str, str], float] = {}
     for entry in settings["product_ids"]:
-        product, bar_type, interval = entry["coin"], entry[
-            "aggregation"
-        ].get("type"), entry["aggregation"].get("interval")
+        product, aggregation = entry["coin"], entry["aggregation"]
+        bar_type, interval = aggregation.get("type"), aggregation.get("interval")
         if bar_type not in USABLE_THRESHOLD:
             raise ValueError(f"The bar type of {product} must be one of {list(USABLE_THRESHOLD)}, not {bar_type!r}.")
         if type(interval) not in (int, float) or not math.isfinite(interval):

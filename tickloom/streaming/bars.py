@@ -110,7 +110,7 @@ class ReorderedTickBars:
         self.consumer.check_order(label, *usable.selectExpr(f"min({arrival})", f"max({arrival})").first())
         waiting = self._waiting.newest()
         triaged = materialize(triage_trades(usable if waiting is None else usable.unionByName(waiting), self.lateness))
-        self.too_late.append(triaged.where(f"status = '{TOO_LATE}'"), label)
+        self.too_late.append_if_any(triaged.where(f"status = '{TOO_LATE}'"), label)
         self._fold.step(triaged.where(f"status = '{READY}'"), self._open_bars, self._publish, label)
         self._waiting.append(triaged.where(f"status = '{WAITING}'"), label)
 
@@ -143,9 +143,7 @@ def _start_on_usable(
 
     def screen(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            rejected = rules.rejected_trades(batch, bar_type)
-            if not rejected.isEmpty():
-                set_aside.append(rejected, label)
+            set_aside.append_if_any(rules.rejected_trades(batch, bar_type), label)
             process(rules.usable_trades(batch, bar_type), label)
 
     return consumer.start(trades, screen)

@@ -30,10 +30,11 @@ def start_trade_ingest(
     """Publish the good trades in the frames of ``exchanges``, keyed by raw symbol."""
     if unknown := sorted(set(exchanges) - set(EXCHANGES)):
         raise ValueError(f"Only the formats of {EXCHANGES} are known, not those of {unknown}.")
+    set_aside = skipped_frames(consumer)
 
     def process(batch: DataFrame, label: str) -> None:
         with cached(offered_trades(spread(batch, "frame_id"))) as offers:
-            skipped_frames(consumer).append(frame_faults(offers), label)
+            set_aside.append_if_any(frame_faults(offers), label)
             trades.publish(encode_trades(good_trades(offers), ("frame_id", "pos")), label)
 
     return consumer.start(frames.where(F.col("exchange").isin(*exchanges)), process)
