@@ -211,10 +211,13 @@ def _densest_region(page: Page, kept: Sequence[bool]) -> Element:
     region = densest = chars.most_common(1)[0][0]
     is_named = densest.classes or densest.tag == "section"
     alike = [box for box in chars if is_named and (box.tag, box.classes) == (densest.tag, densest.classes)]
-    headlines = [page.runs[at].element for at in firsts if page.runs[at].element.tag == "h1"]
-    for part in alike + headlines[:1]:
+    with_own_text = dict.fromkeys(page.runs[at].element for at in firsts)
+    for part in alike + [element for element in with_own_text if element.tag == "h1"][:1]:
         while not region.holds(part):
             region = region.parent
+    # Where end tags are missing, each paragraph lies inside the one before it.
+    while region.parent in with_own_text and region.parent.tag == region.tag:
+        region = region.parent
     return region
 
 
