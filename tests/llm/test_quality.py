@@ -13,7 +13,7 @@ from tests.llm.corpora import as_documents, by_id, frame, odd_rows, prose, words
 from tickloom.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, log_probabilities, train_model
 from tickloom.llm.quality import classify_quality
 from tickloom.llm.tables import read_documents, read_trusted_ids
-from tickloom.llm.vocabulary import END, START
+from tickloom.llm.vocabulary import END, START, STUTTER
 
 
 class Textbook:
@@ -22,7 +22,7 @@ class Textbook:
     def __init__(self, texts: list[list[int]], order: int, n_tokens: int, min_count: int) -> None:
         self.order, self.n_tokens, self.min_count = order, n_tokens, min_count
         self.followers, self.discounts = defaultdict(dict), {}
-        counts = Counter(gram for tokens in texts for gram in self.grams(tokens))
+        counts = Counter(gram for tokens in texts for gram in self.grams(tokens) if gram[-1] != STUTTER)
         for length in range(order, 0, -1):
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
@@ -57,7 +57,7 @@ def test_sharded_scores_equal_the_recursion(spark, order, min_count):
         " ".join(rng.choices(words, [1 / rank**1.5 for rank in range(1, 151)], k=rng.randint(0, 120)))
         for _ in range(90)
     ]
-    texts += [None, "NEVER!! seen|| 123", "a a a a a a"]
+    texts = ["a " * 500, *texts, None, "NEVER!! seen|| 123", "b " * 50]
     model = train_model(frame(spark, list(enumerate(texts[:60]))), order, max_words=30, min_count=min_count)
     tokens = [model.vocabulary.tokens(pa.array([text], pa.string()))[0].tolist() for text in texts]
     textbook = Textbook(tokens[:60], order, model.vocabulary.n_tokens, min_count)
@@ -68,6 +68,8 @@ def test_sharded_scores_equal_the_recursion(spark, order, min_count):
     for doc_id, own in enumerate(tokens):
         expected = sum(math.log(textbook.probability(gram)) for gram in textbook.grams(own))
         assert found[doc_id] == (doc_id, len(own) + 1, pytest.approx(expected, rel=1e-4))
+    stuttered = found[len(texts) - 1]
+    assert stuttered.log_probability / stuttered.n_tokens < -math.log(textbook.n_tokens)
 
 
 def test_held_out_labels_are_told_apart(spark, sample):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickloom.dataframes import derive, summarize, union_all
 from tickloom.llm.arrays import pack, pack_sorted, run_starts, unpack, unpack_sorted
 from tickloom.llm.frames import Arrays, map_chunks, settle, shuffles_released, text_bytes
-from tickloom.llm.vocabulary import CHUNK_BYTES, START, Vocabulary, learn_vocabulary
+from tickloom.llm.vocabulary import CHUNK_BYTES, START, STUTTER, Vocabulary, learn_vocabulary
 from tickloom.session import new_workspace
 
 #: Weights are whole multiples of this many nats, so that their sums do not depend on the order of adding.
@@ -46,6 +46,7 @@ def train_model(texts: DataFrame, order: int = 3, max_words: int = 8000, min_cou
 
     N-grams of the highest order that occur less than ``min_count`` times hand their whole count to the
     backoff, so the probabilities still add up to 1. Without any text all tokens are equally likely.
+    Stutters are not counted: a few in a large corpus would teach the model that one follows another.
     No join key has more rows than there are tokens.
     """
     spark = texts.sparkSession
@@ -57,13 +58,14 @@ def train_model(texts: DataFrame, order: int = 3, max_words: int = 8000, min_cou
 
         def count(chunk: pa.RecordBatch) -> Arrays:
             grams = vocabulary.ngrams(chunk["text"], order)[0]
-            return dict(zip(("gram", "n"), np.unique(grams[grams >> bits * (order - 1) != START], return_counts=True)))
+            predicted = grams >> bits * (order - 1)
+            grams, n = np.unique(grams[(predicted != START) & (predicted != STUTTER)], return_counts=True)
+            return {"gram": grams, "n": n}
 
         def with_parts(counts: DataFrame, length: int) -> DataFrame:
             shorter = f"gram & {-1 << bits * (order - length + 1)}L"
-            return derive(
-                counts, shorter=shorter, context=f"shiftleft(gram & {(1 << bits * (order - 1)) - 1}L, {bits})"
-            )
+            context = f"shiftleft(gram & {(1 << bits * (order - 1)) - 1}L, {bits})"
+            return derive(counts, shorter=shorter, context=context)
 
         # Below the highest order, an n-gram counts the different tokens that precede it.
         seen = map_chunks(texts.select("text"), count, "gram long, n long", 2 * CHUNK_BYTES)
@@ -88,9 +90,8 @@ def train_model(texts: DataFrame, order: int = 3, max_words: int = 8000, min_cou
 def _stored(rows: DataFrame) -> DataFrame:
     """Write a table to the shared folder, sorted by its first column so that it compresses well."""
     path = new_workspace(rows.sparkSession)
-    rows.sortWithinPartitions(rows.columns[0]).write.option(
-        "parquet.writer.version", "v2"
-    ).parquet(path, compression="zstd")
+    writer = rows.sortWithinPartitions(rows.columns[0]).write.option("parquet.writer.version", "v2")
+    writer.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -170,9 +171,8 @@ def _by_shard(
     """Count each n-gram per document, and compress the counts for each shard."""
     order = np.argsort(grams, kind="stable")
     starts = np.flatnonzero(run_starts(grams[order], rows[order]))
-    grams, rows, counts = grams[order[starts]], rows[order[starts]], np.diff(
-        starts, append=len(order)
-    ).astype(np.uint32)
+    counts = np.diff(starts, append=len(order)).astype(np.uint32)
+    grams, rows = grams[order[starts]], rows[order[starts]]
     shards = ((grams >> last_pair) % n_shards).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
     starts = np.flatnonzero(run_starts(shards[order]))
