@@ -13,7 +13,7 @@ from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.schemas import Columns
@@ -24,6 +24,7 @@ T = TypeVar("T")
 MAX_BROADCAST_ROWS = 500_000
 _MAX_FAN_OUT = 8
 _SALTS_PER_TASK = 4
+_SALTS = {"_salt": "collect_set(_salt)"}
 
 
 def quoted(text: str) -> str:
@@ -77,12 +78,11 @@ def as_lookup(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
 def with_group_totals(rows: DataFrame, key: str, id_column: str, /, **totals: tuple[str, str]) -> DataFrame:
     """Give each row totals over the rows with its non-null ``key``, as ``name=(sum|min|max, formula)``.
 
-    A group is totalled in salted parts and its rows meet only their part, so no task gets a whole group.
+    Every task totals its own rows first, and the totals come back by a salted join, so no task gets a whole group.
     """
-    salted, group = _salted(rows, id_column), Window.partitionBy(key)
-    parts = summarize(salted, [key, "_salt"], **{name: f"{how}({what})" for name, (how, what) in totals.items()})
-    whole = parts.withColumns({name: F.expr(f"{how}({name})").over(group) for name, (how, _) in totals.items()})
-    return salted.join(whole, [key, "_salt"]).drop("_salt")
+    salted = _salted(rows, id_column)
+    groups = summarize(salted, [key], **{name: f"{how}({what})" for name, (how, what) in totals.items()}, **_SALTS)
+    return salted.join(derive(groups, _salt="explode(_salt)"), [key, "_salt"]).drop("_salt")
 
 
 def salted_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
@@ -92,7 +92,7 @@ def salted_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], id
     """
     salted = _salted(rows, id_column).withColumn("_key", F.struct(*keys))
     lookup = lookup.withColumn("_key", F.struct(*keys)).drop(*keys)
-    wanted = salted.select("_key", "_salt").distinct().join(lookup, "_key")
+    wanted = derive(summarize(salted, ["_key"], **_SALTS).join(lookup, "_key"), _salt="explode(_salt)")
     return salted.join(wanted, ["_key", "_salt"], "left").drop("_key", "_salt")
 
 
