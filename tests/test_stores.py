@@ -111,6 +111,17 @@ def test_a_long_run_of_repeats_does_not_hide_the_bars_before_it(spark):
     assert_appended_like_by_hand(spark, [], [bar(n, product_id=name) for name, own in numbers.items() for n in own])
 
 
+def test_lists_decided_by_their_last_offers_alone(spark):
+    dice, offers = random.Random(3), []
+    for product in range(24):
+        numbers = [0]
+        while len(numbers) < 400:
+            resent = dice.random() < product / 30
+            numbers.append(dice.choice(numbers[-dice.choice([2, 20, 40]) :]) if resent else max(numbers) + 1)
+        offers += [bar(number, product_id=f"P{product}") for number in numbers]
+    assert_appended_like_by_hand(spark, [], offers)
+
+
 def test_a_hot_product_with_replays_floods_and_shuffled_resends(spark, cut_series):
     dice, numbers = random.Random(7), list(range(200))
     while len(numbers) < 20_000:
