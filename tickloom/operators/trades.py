@@ -62,10 +62,6 @@ class BarRules:
         cases = " ".join(f"WHEN ({met}) IS NOT TRUE THEN '{reason}'" for reason, met in _REQUIREMENTS.items())
         return derive(self._looked_up(trades, bar_type), verdict=f"CASE {cases} ELSE 'ok' END")
 
-    def rejected_trades(self, trades: DataFrame, bar_type: str) -> DataFrame:
-        """The trades that are not usable, with their ``verdict``."""
-        return self.judged_trades(trades, bar_type).where("verdict != 'ok'").selectExpr(*REJECTED_TRADE)
-
     def mapped_trades(self, trades: DataFrame) -> DataFrame:
         """All trades, with the ``product_id`` of their symbol if it has one."""
         if "pos" not in trades.columns:

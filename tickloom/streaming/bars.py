@@ -142,8 +142,8 @@ def _start_on_usable(
     set_aside = rejected_trades(consumer)
 
     def screen(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            set_aside.append_if_any(rules.rejected_trades(batch, bar_type), label)
-            process(rules.usable_trades(batch, bar_type), label)
+        with cached(rules.judged_trades(batch, bar_type)) as judged:
+            set_aside.append_if_any(judged.where("verdict != 'ok'"), label)
+            process(judged.where("verdict = 'ok'").select(*SIZED_TRADE), label)
 
     return consumer.start(trades, screen)
