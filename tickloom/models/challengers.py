@@ -25,7 +25,7 @@ CHALLENGERS = (LINEAR, BOOSTED_TREES)
 
 _RECORD = "model.json"
 _COLUMNS = {"featuresCol": "_inputs", "labelCol": "target", "predictionCol": "forecast"}
-_ROWS_FOR_ONE_TASK = 500
+_ROWS_FOR_ONE_TASK = 2_500
 
 
 @dataclass(frozen=True)
