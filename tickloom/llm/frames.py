@@ -21,23 +21,31 @@ from tickloom.llm.arrays import offsets_of, run_starts
 T = TypeVar("T")
 Arrays = Mapping[str, object]
 
-_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each query in the block as soon as that query ends."""
-    before = spark.conf.get(_RELEASE_SETTING)
-    spark.conf.set(_RELEASE_SETTING, "true")
+def lean_execution(spark: SparkSession) -> Iterator[None]:
+    """Within the block, each query frees its shuffle files as it ends and sends Python small batches.
+
+    A batch is held several times over, outside the JVM's heap and in the worker.
+    """
+    before = {setting: spark.conf.get(setting) for setting in _LEAN_SETTINGS}
     try:
+        for setting, value in _LEAN_SETTINGS.items():
+            spark.conf.set(setting, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SETTING, before)
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them."""
-    with shuffles_released(rows.sparkSession):
+    with lean_execution(rows.sparkSession):
         return materialize(rows)
 
 
@@ -71,12 +79,20 @@ def map_chunks(
         for batch in batches:
             before = offsets_of(pc.binary_length(batch[text]).fill_null(0).to_numpy())[:-1]
             cuts = [*np.flatnonzero(run_starts(before // chunk_bytes)), len(batch)]
+            _release_freed_memory()
             for start, end in zip(cuts, cuts[1:]):
                 yield from as_table(function(batch.slice(start, end - start))).to_batches()
+        _release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def _release_freed_memory() -> None:
+    """Workers are reused, and the allocators of Arrow and NumPy would each hold on to their own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
     """Broadcast a small object. Each Python worker unpickles it once and keeps its state between tasks."""
     shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickloom.dataframes import derive, summarize, union_all
 from tickloom.llm.arrays import pack, pack_sorted, run_starts, unpack, unpack_sorted
-from tickloom.llm.frames import Arrays, map_chunks, settle, shuffles_released, text_bytes
+from tickloom.llm.frames import Arrays, lean_execution, map_chunks, settle, text_bytes
 from tickloom.llm.vocabulary import CHUNK_BYTES, START, STUTTER, Vocabulary, learn_vocabulary
 from tickloom.session import new_workspace
 
@@ -50,7 +50,7 @@ def train_model(texts: DataFrame, order: int = 3, max_words: int = 8000, min_cou
     No join key has more rows than there are tokens.
     """
     spark = texts.sparkSession
-    with shuffles_released(spark):
+    with lean_execution(spark):
         vocabulary = learn_vocabulary(texts, max_words)
         bits = vocabulary.bits
         if order < 2 or order * bits > 63:
@@ -68,7 +68,7 @@ def train_model(texts: DataFrame, order: int = 3, max_words: int = 8000, min_cou
             return derive(counts, shorter=shorter, context=context)
 
         # Below the highest order, an n-gram counts the different tokens that precede it.
-        seen = map_chunks(texts.select("text"), count, "gram long, n long", 2 * CHUNK_BYTES)
+        seen = map_chunks(texts.select("text"), count, "gram long, n long", CHUNK_BYTES)
         counts = {order: with_parts(_stored(summarize(seen, ["gram"], n="sum(n)")), order)}
         for length in range(order - 1, 0, -1):
             preceded = summarize(counts[length + 1].selectExpr("shorter AS gram"), ["gram"], n="count(*)")

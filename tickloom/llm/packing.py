@@ -37,7 +37,7 @@ def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int = 2048,
     def cut(chunk: pa.RecordBatch) -> Arrays:
         encoded = own_encoder().encode(chunk["text"])
         bounds = encoded.offsets.to_numpy().astype(np.int64)
-        ids, n_ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id), np.diff(bounds) + 1
+        ids, n_ids = np.insert(encoded.values.to_numpy().astype("<u4"), bounds[1:], end_id), np.diff(bounds) + 1
         n_pieces = -(-n_ids // capacity)
         rows, pieces = owners_of(n_pieces), ranges(0, n_pieces)
         lengths = np.minimum(n_ids[rows] - pieces * capacity, capacity)
@@ -46,7 +46,7 @@ def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int = 2048,
             "piece": pieces,
             "start": pieces * capacity,
             "length": lengths,
-            "ids": binary_column(ids.astype("<u4", copy=False), 4 * lengths),
+            "ids": binary_column(ids, 4 * lengths),
         }
 
     schema = "doc_id long, piece int, start long, length long, ids binary"

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tickloom.llm.texts import list_column
 
 _WORDS_PER_CALL = 1024
-_MAX_REMEMBERED_BYTES = 64 << 20
+_MAX_REMEMBERED_BYTES = 48 << 20
 _DIVIDER = "^"
 
 
@@ -36,13 +36,17 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
+    @cached_property
+    def _id_type(self) -> np.dtype:
+        return np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The unsigned 32-bit ids of each text. A null text has none."""
+        """The ids of each text, in the smallest type that holds them. A null text has none."""
         return self._encode_each(texts.fill_null("").to_pylist())
 
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return list_column(np.fromiter(chain.from_iterable(ids), np.uint32), [len(own) for own in ids])
+        return list_column(np.fromiter(chain.from_iterable(ids), self._id_type), [len(own) for own in ids])
 
 
 class WordEncoder(TextEncoder):
@@ -54,8 +58,8 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, path: str | Path) -> None:
         super().__init__(path)
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._words: list[pa.Array] = []
+        self._ids: list[pa.ListArray] = []
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.string()))
@@ -65,19 +69,19 @@ class WordEncoder(TextEncoder):
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         # The distinct words of a chunk are fewer than the remembered ones, so they form the hash table.
-        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_at >= 0)
+        wanted_at = pc.index_in(pa.chunked_array(self._words, pa.string()), words).fill_null(-1).to_numpy()
+        known = pa.chunked_array(self._ids, pa.list_(pa.from_numpy_dtype(self._id_type))).filter(wanted_at >= 0)
         places = np.full(len(words), -1)
-        places[wanted_at[known]] = np.arange(len(known))
+        places[wanted_at[wanted_at >= 0]] = np.arange(len(known))
         new = words.filter(places < 0)
         places[places < 0] = len(known) + np.arange(len(new))
 
         calls = range(0, len(new), _WORDS_PER_CALL)
         new_ids = [self._encode_words(new.slice(start, _WORDS_PER_CALL).to_pylist()) for start in calls]
-        found = pa.concat_arrays([self._ids.take(known), *new_ids]).take(places)
-        if self._words.nbytes + self._ids.nbytes < _MAX_REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *new_ids])
-        return found
+        if new_ids and sum(part.nbytes for part in self._words + self._ids) < _MAX_REMEMBERED_BYTES:
+            self._words.append(pa.concat_arrays([new]))
+            self._ids.append(pa.concat_arrays(new_ids))
+        return pa.chunked_array(known.chunks + new_ids, known.type).combine_chunks().take(places)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Encode many words as one text, with a divider after each; one by one if it cannot be told apart."""

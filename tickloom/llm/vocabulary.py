@@ -97,7 +97,7 @@ def _shapes(texts: Texts, words: Words) -> np.ndarray:
 
 def learn_vocabulary(docs: DataFrame, max_words: int, min_count: int = 3) -> Vocabulary:
     """Count all words of all texts and keep the ``max_words`` most frequent."""
-    counts = map_chunks(docs.select("text"), _count_words, "word long, n long", 2 * CHUNK_BYTES)
+    counts = map_chunks(docs.select("text"), _count_words, "word long, n long", CHUNK_BYTES)
     counts = summarize(counts, ["word"], n="sum(n)").where(F.col("n") >= min_count)
     frequent = counts.orderBy(F.desc("n"), "word").limit(max_words).collect()
     return Vocabulary(np.array([row.word for row in frequent], np.int64).view(np.uint64))
