@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.dataframes import as_lookup
 from tickloom.llm.exact_dedup import exact_duplicates
-from tickloom.llm.frames import one_per_id, shuffles_released
+from tickloom.llm.frames import lean_execution, one_per_id
 from tickloom.llm.jaccard_join import near_duplicates
 from tickloom.llm.mixing import cyclic_weights, mix_sources, take_copies
 from tickloom.llm.quality import classify_quality
@@ -68,7 +68,7 @@ def run(spark: SparkSession, data_dir: str, workspace: str | None = None) -> Dat
     docs = read_documents(spark, data_dir)
     for name, stage in STAGES:
         kept = stage(spark, docs, data_dir)
-        with shuffles_released(spark):
+        with lean_execution(spark):
             docs = write_table(kept, f"{workspace}/{name}")
     return docs
 
