@@ -71,6 +71,8 @@ def test_checksums_and_context_decide(spark):
         "Konto DE89370400440532013000.": "Konto [IBAN].",
         "card 4111-1111-1111-1111": "card [CARD]",
         "card 4111-1111-1111-1112": None,
+        "4111 1111 1111 1111 12/29": "[EMBEDDED_CARD] 12/29",
+        "4111111111111111 378282246310005": "[EMBEDDED_CARD] [EMBEDDED_CARD]",
         "call (202) 555-0100 now": "call [NATIONAL_PHONE] now",
         "part 202-555-0100": None,
         "SSN 219-09-9999": "SSN [SSN]",

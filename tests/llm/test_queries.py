@@ -38,9 +38,9 @@ def test_personal_data(spark, sample, texts):
     for doc_id, text in texts.items():
         spans = base_spans(text)
         listed, counts = ",".join(":".join(map(str, span)) for span in spans), Counter(kind for kind, _, _ in spans)
-        assert found[doc_id] == (
-            doc_id, *map(counts.__getitem__, queries.BASE_KINDS), sha256(listed.encode()).hexdigest(), listed
-        )
+        row = found[doc_id]
+        assert row[:-1] == (doc_id, *map(counts.__getitem__, queries.BASE_KINDS), sha256(listed.encode()).hexdigest())
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("embedded_card:")) == listed
 
 
 def test_suffix_dedup_shuffles_the_texts_once(spark, sample, texts):

@@ -88,6 +88,8 @@ class Detector:
     context: str
 
 
+_USUAL_CARD = r"(?:[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3})"
+_CARD_WORDS = "amex card credit debit mastercard visa"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 
 # (*SKIP) leaves a run that cannot start a match instead of trying again from each of its characters.
@@ -99,10 +101,17 @@ DETECTORS = (
     Detector(
         "ip", r"[0-9]\.[0-9]+\.[0-9]", r"[0-9]++(*SKIP)(?:\.[0-9]++){3}", _is_ipv4, 0.7, "address client host ip server"
     ),
+    Detector("card", r"([0-9][ -]?){14}", r"[0-9](?:[ -]?[0-9])++", _is_card, 0.8, _CARD_WORDS),
+    Detector("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.7, _PHONE_WORDS),
+    # A card next to other digits, such as its expiry date, fails the check as one run.
     Detector(
-        "card", r"([0-9][ -]?){14}", r"[0-9](?:[ -]?[0-9])++", _is_card, 0.8, "amex card credit debit mastercard visa"
+        "embedded_card",
+        r"([0-9][ -]?){16}",
+        rf"(?<=[0-9][ -]){_USUAL_CARD}(?![0-9])|(?<![0-9]){_USUAL_CARD}(?=[ -][0-9])",
+        _is_card,
+        0.5,
+        _CARD_WORDS,
     ),
-    Detector("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.7, _PHONE_WORDS),
     Detector(
         "iban",
         r"[A-Z]{2}[0-9]{2}",
