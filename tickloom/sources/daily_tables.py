@@ -7,10 +7,13 @@ every filter reaches, and the cost of an upsert does not depend on how long the
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.dataframes import cached, derive, last_per_key, no_rows, quoted, union_all
 from tickloom.functions.times import utc_date
@@ -19,6 +22,7 @@ from tickloom.sources.batch_tables import batch_folder
 from tickloom.sources.files import Folder, Journal
 
 _DAY = "event_day"
+_ROWS_PER_FILE = 2_000_000
 # Which writer a row came from, and where it stood in that writer's input.
 _ORIGIN: Columns = {"_source": "string", "_seq": "bigint", "_pos": "bigint"}
 
@@ -61,7 +65,7 @@ class DailyTable:
     def seed(self, rows: DataFrame) -> None:
         """Copy in the first content, one row per key. A table that has content stays as it is."""
         if not self.has("seed") and not self._current():
-            self._publish(rows.selectExpr(*casts(self.layout.columns)), "seed", untouched={})
+            self._publish(rows.selectExpr(*casts(self.layout.columns)), self._rows_per_day(rows), "seed", untouched={})
 
     def upsert(self, rows: DataFrame, label: str, retired: DataFrame | None = None, source: str | None = None) -> None:
         """Insert or replace ``rows`` and remove the ``retired`` ones, unless this label has been applied.
@@ -80,14 +84,15 @@ class DailyTable:
 
         with cached(changes):
             current = self._current()
-            touched = self._days_of(changes)
+            touched = self._rows_per_day(changes)
             if current and self.layout.event_time not in self.layout.key:
-                touched |= self._days_of(self._scan(current).join(changes, list(self.layout.key), "left_semi"))
+                touched |= self._rows_per_day(self._scan(current).join(changes, list(self.layout.key), "left_semi"))
             held = self._scan({day: batch for day, batch in current.items() if day in touched})
             precedence = [f"_source <=> {writer}", "_seq", "_pos", "_stays"]
             merged = last_per_key(union_all([held, changes]), self.layout.key, precedence)
             untouched = {day: batch for day, batch in current.items() if day not in touched}
-            self._publish(merged.where("_stays IS NOT FALSE").drop("_stays"), label, untouched)
+            sizes = touched + self._rows_per_day(held)
+            self._publish(merged.where("_stays IS NOT FALSE").drop("_stays"), sizes, label, untouched)
 
     def superseded(self) -> list[str]:
         """The day folders that new readers no longer need and that a retention rule may expire."""
@@ -107,14 +112,16 @@ class DailyTable:
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return derive(rows, **{_DAY: f"coalesce(string({utc_date(self.layout.event_time)}), 'unknown')"})
 
-    def _days_of(self, rows: DataFrame) -> set[str]:
-        return {f"{_DAY}={day}" for (day,) in self._with_day(rows).select(_DAY).distinct().collect()}
+    def _rows_per_day(self, rows: DataFrame) -> Counter[str]:
+        return Counter({f"{_DAY}={day}": n for day, n in self._with_day(rows).groupBy(_DAY).count().collect()})
 
-    def _publish(self, rows: DataFrame, label: str, untouched: Mapping[str, str]) -> None:
-        draft, batch = self._folder.draft_name(), batch_folder(label)
-        # Rebalancing gathers small days and splits large ones.
-        by_day = self._with_day(rows).hint("rebalance", _DAY).sortWithinPartitions(_DAY, *self.layout.key)
-        by_day.write.partitionBy(_DAY).parquet(f"{self._folder.path}/{draft}")
+    def _publish(self, rows: DataFrame, sizes: Counter[str], label: str, untouched: Mapping[str, str]) -> None:
+        """Write the days side by side, each in as many files as the largest of them needs."""
+        draft, batch, key = self._folder.draft_name(), batch_folder(label), self.layout.key
+        files_per_day = math.ceil(max(sizes.values(), default=1) / _ROWS_PER_FILE)
+        n_tasks = max(self.spark.sparkContext.defaultParallelism, sizes.total() // _ROWS_PER_FILE)
+        dealt = self._with_day(rows).repartition(n_tasks, _DAY, F.pmod(F.xxhash64(*key), F.lit(files_per_day)))
+        dealt.sortWithinPartitions(_DAY, *key).write.partitionBy(_DAY).parquet(f"{self._folder.path}/{draft}")
         written = dict.fromkeys(self._folder.child(draft).names(), batch)
         self._versions.append({"label": label, "days": {**untouched, **written}})
         self._folder.publish(draft, batch)
