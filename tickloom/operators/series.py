@@ -212,7 +212,9 @@ def take_census(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> I
     one_in = math.ceil(smallest_span / (2 * _BLOCKS_PER_SPAN))
     is_candidate = f"pmod(xxhash64({', '.join([*keys, *order])}), {one_in}) = 0"
     masked = rows.selectExpr(*keys, *(f"IF({is_candidate}, {name}, NULL) AS {name}" for name in order))
-    with cached(summarize(masked, [*keys, *order], length="count(*)")) as counts:
+    # Spark does not merge the small partitions of a result that is cached.
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    with cached(summarize(masked, [*keys, *order], length="count(*)").coalesce(n_cores)) as counts:
         yield Census(counts, tuple(order), always_whole, smallest_span, one_in)
 
 
