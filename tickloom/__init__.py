@@ -3,4 +3,4 @@
 from tickloom.session import build_session
 
 __all__ = ["build_session"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
