@@ -13,7 +13,7 @@ from tests.llm.corpora import as_documents, by_id, frame, odd_rows, prose, words
 from tickloom.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, log_probabilities, train_model
 from tickloom.llm.quality import classify_quality
 from tickloom.llm.tables import read_documents, read_trusted_ids
-from tickloom.llm.vocabulary import END, START, STUTTER
+from tickloom.llm.vocabulary import END, START, STUTTER, learn_vocabulary, word_capacity
 
 
 class Textbook:
@@ -72,6 +72,20 @@ def test_sharded_scores_equal_the_recursion(spark, order, min_count):
     assert stuttered.log_probability / stuttered.n_tokens < -math.log(textbook.n_tokens)
 
 
+def test_the_vocabulary_grows_with_the_text(spark, sample_root):
+    small, large = (
+        len(learn_vocabulary(read_documents(spark, str(sample_root / scale)), word_capacity(3)).hashes)
+        for scale in ("sf0.01", "sf0.1")
+    )
+    assert 1000 < 2 * small < large
+
+
+@pytest.mark.parametrize(("order", "max_words"), [(1, None), (6, None), (4, 40_000)])
+def test_ngrams_that_do_not_fit_a_number_are_refused(spark, order, max_words):
+    with pytest.raises(ValueError, match="order"):
+        train_model(frame(spark, []), order, max_words)
+
+
 def test_held_out_labels_are_told_apart(spark, sample):
     trusted = read_trusted_ids(spark, sample.dir).where("doc_id % 2 = 0")
     found = by_id(classify_quality(read_documents(spark, sample.dir), trusted))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickloom.dataframes import derive, summarize, union_all
 from tickloom.llm.arrays import pack, pack_sorted, run_starts, unpack, unpack_sorted
 from tickloom.llm.frames import Arrays, lean_execution, map_chunks, settle, text_bytes
-from tickloom.llm.vocabulary import CHUNK_BYTES, START, STUTTER, Vocabulary, learn_vocabulary
+from tickloom.llm.vocabulary import CHUNK_BYTES, START, STUTTER, Vocabulary, learn_vocabulary, word_capacity
 from tickloom.session import new_workspace
 
 #: Weights are whole multiples of this many nats, so that their sums do not depend on the order of adding.
@@ -41,20 +41,21 @@ class NgramModel:
     weights: DataFrame
 
 
-def train_model(texts: DataFrame, order: int = 3, max_words: int = 8000, min_count: int = 2) -> NgramModel:
+def train_model(texts: DataFrame, order: int = 3, max_words: int | None = None, min_count: int = 2) -> NgramModel:
     """Count all n-grams of the ``text`` column and smooth them.
 
     N-grams of the highest order that occur less than ``min_count`` times hand their whole count to the
     backoff, so the probabilities still add up to 1. Without any text all tokens are equally likely.
     Stutters are not counted: a few in a large corpus would teach the model that one follows another.
-    No join key has more rows than there are tokens.
+    The vocabulary grows with the text, unless ``max_words`` holds it back. No join key has more rows
+    than there are tokens.
     """
-    spark = texts.sparkSession
+    spark, max_words = texts.sparkSession, word_capacity(order) if max_words is None else max_words
+    if order < 2 or not 0 <= max_words <= word_capacity(order):
+        raise ValueError("The order must be from 2 to 5, and so many tokens must fit into 63 bits.")
     with lean_execution(spark):
         vocabulary = learn_vocabulary(texts, max_words)
         bits = vocabulary.bits
-        if order < 2 or order * bits > 63:
-            raise ValueError(f"With this vocabulary the order must be from 2 to {63 // bits}.")
 
         def count(chunk: pa.RecordBatch) -> Arrays:
             grams = vocabulary.ngrams(chunk["text"], order)[0]
@@ -131,9 +132,8 @@ def log_probabilities(docs: DataFrame, model: NgramModel, shard_bytes: int = 48
     last_token, last_pair = bits * (order - 1), bits * (order - 2)
     is_longer = F.col("gram").bitwiseAND((1 << last_token) - 1) != 0
 
-    singles = np.zeros(1 << bits, np.int64)
-    for gram, weight in model.weights.where(~is_longer).select("gram", "weight").collect():
-        singles[gram >> last_token] = weight
+    singles, unigrams = np.zeros(1 << bits, np.int64), model.weights.where(~is_longer).toArrow()
+    singles[unigrams["gram"].to_numpy() >> last_token] = unigrams["weight"].to_numpy()
     per_token = float(singles[0] * WEIGHT_UNIT - np.log(vocabulary.n_tokens))
 
     longer = derive(model.weights.where(is_longer), shard=f"shiftright(gram, {last_pair}) % {n_shards}")

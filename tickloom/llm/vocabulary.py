@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.dataframes import summarize
 from tickloom.llm.arrays import offsets_of, owners_of, ranges
-from tickloom.llm.frames import Arrays, map_chunks
+from tickloom.llm.frames import Arrays, map_chunks, text_bytes
 from tickloom.llm.texts import Texts, Words
 
 CHUNK_BYTES = 8 << 20
@@ -35,6 +36,8 @@ _KIND_OF_BYTE = np.array(
 _BAND_OF_LENGTH = np.array([length.bit_length() for length in range(33)], np.int32)
 _N_KINDS, _N_BANDS = len(_KINDS) + 1, 7
 _FIRST_WORD = _FIRST_SHAPE + _N_KINDS**3 * _N_BANDS
+# A word needs a count of n to be a token of its own in n * n times this much text.
+_BYTES_PER_SQUARED_COUNT = 25_000
 
 
 @dataclass(frozen=True)
@@ -95,12 +98,22 @@ def _shapes(texts: Texts, words: Words) -> np.ndarray:
     return _FIRST_SHAPE + shapes
 
 
+def word_capacity(order: int) -> int:
+    """How many words can be told apart if ``order`` tokens share one 64-bit number: two million for trigrams."""
+    return (1 << 63 // max(order, 3)) - _FIRST_WORD
+
+
 def learn_vocabulary(docs: DataFrame, max_words: int, min_count: int = 3) -> Vocabulary:
-    """Count all words of all texts and keep the ``max_words`` most frequent."""
+    """Count all words of all texts, and make a token of each that is frequent enough to learn its contexts.
+
+    The count needed rises with the root of the amount of text, and so the number of words does too.
+    If they exceed ``max_words``, the rarest of them are left to their shapes as well.
+    """
+    needed = max(min_count, math.sqrt(text_bytes(docs) / _BYTES_PER_SQUARED_COUNT))
     counts = map_chunks(docs.select("text"), _count_words, "word long, n long", CHUNK_BYTES)
-    counts = summarize(counts, ["word"], n="sum(n)").where(F.col("n") >= min_count)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(max_words).collect()
-    return Vocabulary(np.array([row.word for row in frequent], np.int64).view(np.uint64))
+    counts = summarize(counts, ["word"], n="sum(n)").where(F.col("n") >= needed)
+    frequent = counts.orderBy(F.desc("n"), "word").limit(max_words).toArrow()
+    return Vocabulary(frequent["word"].to_numpy().view(np.uint64))
 
 
 def _count_words(chunk: pa.RecordBatch) -> Arrays:
