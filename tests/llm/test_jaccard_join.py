@@ -8,7 +8,8 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import as_documents, by_id, folded, frame, odd_rows, prose, words_of
+from tests.llm.corpora import as_documents, by_id, edited, folded, frame, odd_rows, prose, words_of
+from tickloom.llm import jaccard_join
 from tickloom.llm.components import connected_components
 from tickloom.llm.jaccard_join import near_duplicates
 from tickloom.llm.set_similarity import Cell, similar_pairs
@@ -50,6 +51,32 @@ def test_dense_small_sets_with_other_parameters(spark, small_blocks):
     assert by_id(found) == all_pairs_join(dict(rows), 2, 45)
 
 
+def test_groups_without_link_counts_are_the_same(spark, small_blocks):
+    rng = random.Random(6)
+    texts, base = [], prose(rng, 120)
+    for _ in range(6):
+        texts += [edited(rng, base, rng.randint(0, 4)) for _ in range(25)]
+        base = edited(rng, base, rng.choice([2, 8]))
+    rows = odd_rows() + list(enumerate(texts, 20_000))
+    expected = {doc_id: row[:3] for doc_id, row in all_pairs_join(as_documents(rows)).items()}
+    assert by_id(near_duplicates(frame(spark, rows), cell_places=3, count_links=False)) == expected
+
+
+def test_a_crowd_is_grouped_without_pairing_its_cells(spark, monkeypatch):
+    n_pairs, verify = [], jaccard_join._verify
+
+    def counting(pairs, percent):
+        n_pairs.append(pairs.count())
+        return verify(pairs, percent)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    base = prose(random.Random(7), 80)
+    crowd = frame(spark, [(doc_id, f"{base} {doc_id}") for doc_id in range(3000)])
+    found = near_duplicates(crowd, cell_places=10, count_links=False)
+    assert found.groupBy("component_id").count().collect() == [(0, 3000)]
+    assert sum(n_pairs) <= 300
+
+
 @pytest.mark.parametrize("percent", [30, 60, 80, 100])
 def test_the_filters_lose_no_pair(percent):
     rng = random.Random(percent)

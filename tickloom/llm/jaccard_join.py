@@ -7,6 +7,10 @@
    prefix shingles, so a crowd of near copies makes pairs of cells and never pairs of documents.
 4. A task filters and verifies the pairs of two cells. Each pair of documents belongs to one pair of
    cells, and so is verified once. Only link counts and a spanning forest leave the task.
+
+Where the groups are wanted but not the link counts, each family of several cells is first joined with
+its most typical set. The sets linked to that one are a *crowd*: they are connected already, so their
+cells meet all other cells but not each other.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import salted_left_join, summarize, with_group_totals
+from tickloom.dataframes import derive, salted_left_join, summarize, union_all, with_group_totals
 from tickloom.llm.arrays import group_sums, mix, offsets_of, owners_of, ranges, run_starts, sequence_hashes, sort_groups
 from tickloom.llm.blocks import Blocks, count_keys, key_numbers, total_counts
 from tickloom.llm.components import connected_components
@@ -34,12 +38,15 @@ _HASH_BITS = 57
 _TOKENS_PER_PLACE = 512
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, cell_places: int = 128) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, cell_places: int = 128, count_links: bool = True
+) -> DataFrame:
     """Link documents whose sets of word shingles have a Jaccard similarity of ``percent`` or more.
 
     A-Z are lower-cased, and shingles are compared by hash. A text with fewer than ``shingle_words``
     words has its whole word sequence as its one shingle. ``cell_places`` bounds the sets in a cell, a
-    long set taking several places; it does not change the result.
+    long set taking several places; it does not change the result. Without ``count_links`` the result
+    lacks ``n_links`` and is otherwise the same, and a crowd of near copies costs its size, not its square.
 
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the least id reachable
     by links) and ``n_links`` (the documents linked to it). A null or wordless text links with nothing,
@@ -57,22 +64,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     )
     members = with_group_totals(open_sets, "signature", "doc_id", leader=("min", "doc_id"), copies=("sum", "1"))
     members = settle(members.drop("signature"))
-    cells = settle(_cells(members.where("doc_id = leader"), sets, cell_places))
-    forest = settle(_verify(_cell_pairs(cells, percent), cells, percent))
-
-    components = connected_components(forest.selectExpr("doc_id AS a", "root AS b")).toDF("leader", "component")
-    links = summarize(forest, ["doc_id"], links="sum(links)").toDF("leader", "links")
-    members = salted_left_join(members, links.join(components, "leader"), ["leader"], "doc_id")
-    return (
-        sets.select("doc_id", "size")
-        .join(members, "doc_id", "left")
-        .selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "coalesce(component, leader, doc_id) AS component_id",
-            "coalesce(links, 0) + coalesce(copies, 1) - 1 AS n_links",
-        )
-    )
+    forest = _link(members.where("doc_id = leader"), sets, percent, cell_places, count_links)
+
+    found = connected_components(forest.selectExpr("doc_id AS a", "root AS b")).toDF("leader", "component")
+    columns = ["doc_id", "size AS n_shingles", "coalesce(component, leader, doc_id) AS component_id"]
+    if count_links:
+        found = summarize(forest, ["doc_id"], links="sum(links)").toDF("leader", "links").join(found, "leader")
+        columns.append("coalesce(links, 0) + coalesce(copies, 1) - 1 AS n_links")
+    members = salted_left_join(members, found, ["leader"], "doc_id")
+    return sets.select("doc_id", "size").join(members, "doc_id", "left").selectExpr(*columns)
 
 
 @dataclass(frozen=True)
@@ -138,39 +138,76 @@ def _family(tokens: np.ndarray) -> int:
     return int(mix(common, 1).min() ^ mix(common, 2).min()) >> 1
 
 
+def _link(leaders: DataFrame, sets: DataFrame, percent: int, cell_places: int, count_links: bool) -> DataFrame:
+    """A forest that spans the linked sets; see :func:`_verify`."""
+    cells, forests = settle(_cells(leaders, sets, cell_places)), []
+    has_crowds = not count_links and not cells.where("has_siblings").isEmpty()
+    if has_crowds:
+        forests.append(settle(_verify(_with_typical_sets(cells.where("has_siblings")), percent)))
+        cells = settle(_cells(_set_crowds_apart(leaders, forests[0]), sets, cell_places))
+    forests.append(settle(_verify(_with_members(_cell_pairs(cells, percent, has_crowds), cells), percent)))
+    return union_all(forests)
+
+
+def _with_typical_sets(cells: DataFrame) -> DataFrame:
+    """Put beside each cell the set of its family whose shingles are the most frequent."""
+    grade = f"aggregate(own.tokens, 0L, (total, token) -> total + shiftright(token, {_HASH_BITS})) / own.size"
+    candidates = cells.selectExpr("family", "explode(members) AS own")
+    typical = summarize(candidates, ["family"], right=f"array(max_by(own, struct({grade}, own.doc_id)))")
+    return salted_left_join(cells, typical, ["family"], "cell").selectExpr("members AS left", "right")
+
+
+def _set_crowds_apart(leaders: DataFrame, linked: DataFrame) -> DataFrame:
+    """Make the ``linked`` sets of each family a family of their own, marked by a negative label."""
+    in_crowds = summarize(linked, ["doc_id"], n_cells="count(*)")
+    return derive(leaders.join(in_crowds, "doc_id", "left"), family="if(n_cells > 0, ~family, family)")
+
+
 def _cells(leaders: DataFrame, sets: DataFrame, cell_places: int) -> DataFrame:
     """Deal each family into as many cells as it needs. A cell is named after its least id."""
     sized = with_group_totals(leaders, "family", "doc_id", places=("sum", f"greatest(listed / {_TOKENS_PER_PLACE}, 1)"))
-    dealt = sized.selectExpr(
-        "doc_id", "copies", "family", f"pmod(xxhash64(doc_id), ceil(places / {cell_places})) AS part"
-    )
+    dealt = sized.selectExpr("doc_id", "copies", "family", f"ceil(places / {cell_places}) AS n_parts")
+    dealt = derive(dealt, part="pmod(xxhash64(doc_id), n_parts)")
     return summarize(
         dealt.join(sets.where("signature IS NOT NULL").select("doc_id", "size", "tokens"), "doc_id"),
         ["family", "part"],
         cell="min(doc_id)",
+        crowd="least(family, 0)",
+        has_siblings="max(n_parts) > 1",
         weight="sum(size(tokens))",
         members="collect_list(struct(doc_id, size, copies, tokens))",
-    ).select("cell", "weight", "members")
+    ).drop("part")
 
 
-def _cell_pairs(cells: DataFrame, percent: int) -> DataFrame:
+def _cell_pairs(cells: DataFrame, percent: int, has_crowds: bool) -> DataFrame:
     """The pairs of different cells that share a prefix token and pass the length and positional filters."""
     prefix = f"slice(tokens, 1, int(size(tokens) - (size * {percent} + 99) DIV 100 + 1))"
-    entries = cells.selectExpr("cell", "weight", "inline(members)").selectExpr(
-        "cell", "weight", "size", "size(tokens) AS listed", f"posexplode({prefix}) AS (position, token)"
-    )
-    postings = summarize(
-        entries, ["token", "cell", "weight"], least="min(size)", most="max(size)", rest="max(listed - position)"
+    entries = cells.selectExpr("crowd", "cell", "weight", "inline(members)").selectExpr(
+        "crowd", "cell", "weight", "size", "size(tokens) AS listed", f"posexplode({prefix}) AS (position, token)"
     )
+    keys = ["token", "crowd", "cell", "weight"]
+    asking = postings = summarize(entries, keys, least="min(size)", most="max(size)", rest="max(listed - position)")
+    if has_crowds:
+        # A cell asks each other crowd that has the token, so the join never lists the pairs within one.
+        holders = postings.selectExpr("token", "crowd AS holder").distinct()
+        asking = derive(postings.join(holders, "token").where("crowd = 0 OR holder != crowd"), crowd="holder")
     may_link = f"""
-        a.token = b.token AND (a.weight, a.cell) < (b.weight, b.cell)
+        a.token = b.token AND a.crowd = b.crowd AND (a.weight, a.cell) < (b.weight, b.cell)
         AND 100 * a.most >= {percent} * b.least AND 100 * b.most >= {percent} * a.least
         AND {100 + percent} * least(a.rest, b.rest) >= {percent} * (a.least + b.least)"""
-    joined = postings.alias("a").join(postings.alias("b"), F.expr(may_link))
+    joined = asking.alias("a").join(postings.alias("b"), F.expr(may_link))
     return joined.selectExpr("a.cell AS lighter", "b.cell AS heavier").distinct()
 
 
-def _verify(pairs: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+def _with_members(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """The sets of each pair of cells as ``left`` and ``right``, and those of each cell outside crowds alone."""
+    # The heavier cell is joined last, so only the lighter one is shuffled once per partner.
+    between = pairs.join(cells.selectExpr("cell AS lighter", "members AS left"), "lighter")
+    between = between.join(cells.selectExpr("cell AS heavier", "members AS right"), "heavier").select("left", "right")
+    return union_all([between, cells.where("size(members) > 1 AND crowd = 0").selectExpr("members AS left")])
+
+
+def _verify(pairs: DataFrame, percent: int) -> DataFrame:
     """Per pair of cells and linked set: the least id it reaches there, and its links there."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,13 +215,7 @@ def _verify(pairs: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
             found = [_forest(left.values, right.values, percent) for left, right in zip(*batch.columns)]
             yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["doc_id", "root", "links"])
 
-    # The heavier cell is joined last, so only the lighter one is shuffled once per partner.
-    between = pairs.join(cells.selectExpr("cell AS lighter", "members AS left"), "lighter")
-    between = between.join(cells.selectExpr("cell AS heavier", "members AS right"), "heavier").select("left", "right")
-    within = cells.where("size(members) > 1").selectExpr("members AS left")
-    return between.unionByName(within, allowMissingColumns=True).mapInArrow(
-        verify, "doc_id long, root long, links long"
-    )
+    return pairs.mapInArrow(verify, "doc_id long, root long, links long")
 
 
 def _forest(members: pa.StructArray, others: pa.StructArray | None, percent: int) -> tuple[np.ndarray, ...]:
