@@ -39,7 +39,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the smallest id. Null and wordless texts all stay."""
     docs = _documents(docs)
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    return _without(docs, near_duplicates(docs, count_links=False).where("doc_id != component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
