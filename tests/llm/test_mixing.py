@@ -46,6 +46,14 @@ def test_odd_rows_meet_their_targets_through_a_deep_tree_on_any_partitioning(spa
     assert by_id(mix_sources(frame(spark, rows[::-1]).repartition(5), cyclic_weights([5, 2, 1]), fan_in=4)) == mix
 
 
+def test_many_sources_take_their_turns_across_tasks(spark, cut_series):
+    names = sorted(f"{letter}{n}" for letter in "aZä'\\\uffee😀" for n in range(40))
+    sources = ["", *names, None]
+    weighed = cyclic_weights([5, 2, 1])(spark.createDataFrame([(name,) for name in sources[::-1]], "source string"))
+    assert dict(weighed.collect()) == {name: (5, 2, 1)[turn % 3] for turn, name in enumerate(sources)}
+    assert weighed.selectExpr("spark_partition_id()", "weight").distinct().count() > 3
+
+
 def test_equal_documents_meet_named_weights_exactly(spark):
     rows = [(n, "one two", None, "ab"[n % 2]) for n in range(600)]
     rows += [(-1, "x y", None, "other"), (-2, None, None, None)]

@@ -7,34 +7,43 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.dataframes import derive, salted_left_join, summarize, union_all
 from tickloom.llm.frames import Arrays, map_chunks, one_per_id, settle
 from tickloom.llm.texts import Texts
+from tickloom.operators.series import number_rows
 
-#: Gives the weight of each source, as a column of the table of distinct sources.
-Weighting = Callable[[Column], Column]
+#: Adds the column ``weight`` to a table with one row per ``source``.
+Weighting = Callable[[DataFrame], DataFrame]
 
 _CHUNK_BYTES = 1 << 20
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:
     """Weigh the sources by name."""
-    return lambda source: F.coalesce(
-        *(F.when(source.eqNullSafe(name), weight) for name, weight in weights.items()), F.lit(others)
-    )
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        named = (F.when(F.col("source").eqNullSafe(name), weight) for name, weight in weights.items())
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(others)))
+
+    return weigh
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weighting:
-    """Hand the weights of ``cycle`` to the sources in turn, by code point and with null last."""
+    """Hand the weights of ``cycle`` to the sources in turn, by code point and with null last.
+
+    Very many sources, such as the hosts of a crawl, are numbered in ranges by several tasks.
+    """
 
-    def weight(source: Column) -> Column:
-        turn = (F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1) % len(cycle)
-        return F.get(F.array(*map(F.lit, cycle)), turn)
+    def weigh(sources: DataFrame) -> DataFrame:
+        sortable = derive(sources, corpus="0", is_null="int(source IS NULL)", name="coalesce(source, '')")
+        numbered = number_rows(sortable, ["corpus"], ["is_null", "name"], "turn")
+        weight = F.get(F.array(*map(F.lit, cycle)), (F.col("turn") % len(cycle)).cast("int"))
+        return numbered.select(*sources.columns, weight.alias("weight"))
 
-    return weight
+    return weigh
 
 
 def mix_sources(
@@ -59,7 +68,7 @@ def mix_sources(
     docs = one_per_id(docs.select("doc_id", "text", "source"))
     sizes = settle(map_chunks(docs, _count_words, "doc_id long, source string, size long", _CHUNK_BYTES))
     sources = summarize(sizes, ["source"], source_size="sum(size)", n_leaves=f"ceil(count(*) / {fan_in})")
-    sources = settle(sources.withColumn("weight", weighting(F.col("source")).cast("double")))
+    sources = settle(derive(weighting(settle(sources)), weight="double(weight)"))
 
     rated = salted_left_join(sizes, _with_targets(sources, budget, max_copies), ["source"], "doc_id")
     rated = settle(derive(rated, rate="coalesce(try_divide(target, source_size), 0)"))
