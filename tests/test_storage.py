@@ -136,8 +136,24 @@ def test_writes_and_state_lookups_list_no_folder(spark, workspace, monkeypatch):
     assert as_dict(state.newest()) == as_dict(totals.read()) == {"x": 2}
 
 
+def test_a_month_shares_one_folder_until_it_outgrows_it(spark, workspace):
+    layout = TableLayout({"name": "string", "at": "timestamp"}, ("name",), "at")
+    table = DailyTable(spark, workspace, layout, month_rows=3)
+
+    def upsert(label: str, **days: str | None) -> list[str]:
+        rows = spark.createDataFrame(list(days.items()), "name string, day string")
+        table.upsert(rows.selectExpr("name", "timestamp('2025-' || day || 'T00:00:00Z') AS at"), label)
+        return sorted(Path(file).parent.name.removeprefix("event_day=") for file in table.read().inputFiles())
+
+    assert upsert("first", a="01-01", b="01-02", c="02-01", d=None) == ["2025-01", "2025-02", "unknown"]
+    assert upsert("grown", e="01-02", f="01-03") == ["2025-01-01", "2025-01-02", "2025-01-03", "2025-02", "unknown"]
+    assert sum("batch=first" in file for file in table.read().inputFiles()) == 2
+    assert upsert("moved", a="02-07", g="01-09") == ["2025-01-02", "2025-01-03", "2025-01-09", "2025-02", "unknown"]
+    assert column(table.read(), "name") == list("abcdefg")
+
+
 def test_upserts_rewrite_only_their_days_and_time_filters_reach_every_scan(spark, workspace, capsys):
-    table, bars = DailyTable(spark, workspace), [made_up.bar(12 * number) for number in range(10)]
+    table, bars = DailyTable(spark, workspace, month_rows=9), [made_up.bar(12 * number) for number in range(10)]
     table.seed(frame(spark, bars, STORED_BAR))
     for number in (2, 3, 8):
         bars[number] = made_up.bar(12 * number, close=99)

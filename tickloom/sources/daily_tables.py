@@ -3,11 +3,14 @@
 An upsert merges only the days it touches and writes them anew, into a batch folder of its own. A
 journal says which batch holds the current version of each day. So a read is one plain scan that
 every filter reaches, and the cost of an upsert does not depend on how long the history is.
+
+Quiet days would make tiny files, so the days of a month share one folder until that month outgrows it.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -21,7 +24,11 @@ from tickloom.schemas import BAR_KEY, STORED_BAR, Columns, casts, ddl
 from tickloom.sources.batch_tables import batch_folder
 from tickloom.sources.files import Folder, Journal
 
+#: A month with up to so many rows is not divided into days.
+SMALL_MONTH_ROWS = 200_000
+
 _DAY = "event_day"
+_DAY_OF_MONTH = r"(?<=\d-\d\d)-\d\d$"
 _ROWS_PER_FILE = 2_000_000
 # Which writer a row came from, and where it stood in that writer's input.
 _ORIGIN: Columns = {"_source": "string", "_seq": "bigint", "_pos": "bigint"}
@@ -48,9 +55,12 @@ TICK_BAR_LAYOUT = TableLayout(STORED_BAR, BAR_KEY, "start_time")
 class DailyTable:
     """A table with one row per key. One job at a time may write to it; readers are never disturbed."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: TableLayout = TICK_BAR_LAYOUT) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: TableLayout = TICK_BAR_LAYOUT, month_rows: int = SMALL_MONTH_ROWS
+    ) -> None:
         self.spark = spark
         self.layout = layout
+        self._month_rows = month_rows
         self._folder = Folder(spark, path)
         self._versions = Journal(self._folder.child("_versions"))
 
@@ -87,10 +97,11 @@ class DailyTable:
             touched = self._rows_per_day(changes)
             if current and self.layout.event_time not in self.layout.key:
                 touched |= self._rows_per_day(self._scan(current).join(changes, list(self.layout.key), "left_semi"))
-            held = self._scan({day: batch for day, batch in current.items() if day in touched})
+            rewritten = {*touched, *map(_month_of, touched)}
+            held = self._scan({day: batch for day, batch in current.items() if day in rewritten})
             precedence = [f"_source <=> {writer}", "_seq", "_pos", "_stays"]
             merged = last_per_key(union_all([held, changes]), self.layout.key, precedence)
-            untouched = {day: batch for day, batch in current.items() if day not in touched}
+            untouched = {day: batch for day, batch in current.items() if day not in rewritten}
             sizes = touched + self._rows_per_day(held)
             self._publish(merged.where("_stays IS NOT FALSE").drop("_stays"), sizes, label, untouched)
 
@@ -115,13 +126,29 @@ class DailyTable:
     def _rows_per_day(self, rows: DataFrame) -> Counter[str]:
         return Counter({f"{_DAY}={day}": n for day, n in self._with_day(rows).groupBy(_DAY).count().collect()})
 
+    def _small_months(self, sizes: Counter[str], untouched: Mapping[str, str]) -> list[str]:
+        """The months that have few rows and are written whole."""
+        months: Counter[str] = Counter()
+        for day, n_rows in sizes.items():
+            months[_month_of(day)] += n_rows
+        whole = months.keys() - map(_month_of, untouched)
+        return sorted(month.removeprefix(f"{_DAY}=") for month in whole if months[month] <= self._month_rows)
+
     def _publish(self, rows: DataFrame, sizes: Counter[str], label: str, untouched: Mapping[str, str]) -> None:
         """Write the days side by side, each in as many files as the largest of them needs."""
         draft, batch, key = self._folder.draft_name(), batch_folder(label), self.layout.key
         files_per_day = math.ceil(max(sizes.values(), default=1) / _ROWS_PER_FILE)
         n_tasks = max(self.spark.sparkContext.defaultParallelism, sizes.total() // _ROWS_PER_FILE)
-        dealt = self._with_day(rows).repartition(n_tasks, _DAY, F.pmod(F.xxhash64(*key), F.lit(files_per_day)))
+        month = F.regexp_replace(_DAY, _DAY_OF_MONTH, "")
+        folder = F.when(month.isin(self._small_months(sizes, untouched)), month).otherwise(F.col(_DAY))
+        dealt = self._with_day(rows).withColumn(_DAY, folder)
+        dealt = dealt.repartition(n_tasks, _DAY, F.pmod(F.xxhash64(*key), F.lit(files_per_day)))
         dealt.sortWithinPartitions(_DAY, *key).write.partitionBy(_DAY).parquet(f"{self._folder.path}/{draft}")
         written = dict.fromkeys(self._folder.child(draft).names(), batch)
         self._versions.append({"label": label, "days": {**untouched, **written}})
         self._folder.publish(draft, batch)
+
+
+def _month_of(folder: str) -> str:
+    """The folder name of a day's month. Any other name stays as it is."""
+    return re.sub(_DAY_OF_MONTH, "", folder)
