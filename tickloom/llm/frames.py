@@ -6,9 +6,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import TypeVar
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.dataframes import materialize
-from tickloom.llm.arrays import offsets_of, run_starts
+from tickloom.llm.texts import row_runs
 
 T = TypeVar("T")
 Arrays = Mapping[str, object]
@@ -77,11 +75,9 @@ def map_chunks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            before = offsets_of(pc.binary_length(batch[text]).fill_null(0).to_numpy())[:-1]
-            cuts = [*np.flatnonzero(run_starts(before // chunk_bytes)), len(batch)]
             _release_freed_memory()
-            for start, end in zip(cuts, cuts[1:]):
-                yield from as_table(function(batch.slice(start, end - start))).to_batches()
+            for chunk in row_runs(batch[text], chunk_bytes):
+                yield from as_table(function(batch[chunk])).to_batches()
         _release_freed_memory()
 
     return rows.mapInArrow(run, schema)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tickloom.llm.arrays import mix, offsets_of
+from tickloom.llm.arrays import mix, offsets_of, run_starts
 
 #: A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -76,6 +76,13 @@ class Texts(Bytes):
         return np.searchsorted(self.starts, positions, "right") - 1
 
 
+def row_runs(column: pa.Array, n_bytes: int) -> list[slice]:
+    """Cut a column of texts into runs of whole rows that hold about ``n_bytes`` each."""
+    before = offsets_of(pc.binary_length(column).fill_null(0).to_numpy())[:-1]
+    cuts = [*np.flatnonzero(run_starts(before // n_bytes)).tolist(), len(column)]
+    return list(map(slice, cuts, cuts[1:]))
+
+
 def binary_column(content: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Cut the bytes of an array into consecutive values of the given lengths."""
     buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(content)]

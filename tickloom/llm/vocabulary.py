@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from tickloom.dataframes import summarize
 from tickloom.llm.arrays import offsets_of, owners_of, ranges
 from tickloom.llm.frames import Arrays, map_chunks, text_bytes
-from tickloom.llm.texts import Texts, Words
+from tickloom.llm.texts import Texts, row_runs
 
 CHUNK_BYTES = 8 << 20
+# Finding and hashing words takes ten times the memory of the text, so a chunk is read in short runs.
+_RUN_BYTES = 512 << 10
 
 #: Token 0 is never used, so that a shorter n-gram is a longer one with empty places.
 START, END, STUTTER, _FIRST_SHAPE = 1, 2, 3, 4
@@ -63,13 +65,12 @@ class Vocabulary:
 
     def tokens(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words, and the number of words in each text."""
-        texts = Texts(column)
-        words = texts.words()
-        hashes, n_words = texts.hashes(words.starts, words.lengths), np.diff(words.offsets)
+        runs = (_read_words(column[run]) for run in row_runs(column, _RUN_BYTES) or [slice(0)])
+        hashes, shapes, n_words = map(np.concatenate, zip(*runs))
         ranks = pc.index_in(hashes, pa.array(self.hashes)).fill_null(-1).to_numpy()
-        tokens = np.where(ranks >= 0, _FIRST_WORD + ranks, _shapes(texts, words))
+        tokens = np.where(ranks >= 0, _FIRST_WORD + ranks, shapes)
         again = np.append(False, hashes[1:] == hashes[:-1])
-        again[words.offsets[:-1][n_words > 0]] = False
+        again[offsets_of(n_words)[:-1][n_words > 0]] = False
         tokens[1:][again[1:] & again[:-1]] = STUTTER
         return tokens, n_words
 
@@ -90,12 +91,15 @@ class Vocabulary:
         return grams[ranges(offsets[:-1], n_words + 2)], owners_of(n_words + 2).astype(np.int32)
 
 
-def _shapes(texts: Texts, words: Words) -> np.ndarray:
+def _read_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the shape of every word, and the number of words in each text."""
+    texts = Texts(column)
+    words = texts.words()
     last = words.starts + words.lengths - 1
     shapes = _BAND_OF_LENGTH[np.minimum(words.lengths, len(_BAND_OF_LENGTH) - 1)]
     for place in (words.starts, np.maximum(last - 1, words.starts), last):
         shapes = shapes * _N_KINDS + _KIND_OF_BYTE[texts.data[place]]
-    return _FIRST_SHAPE + shapes
+    return texts.hashes(words.starts, words.lengths), _FIRST_SHAPE + shapes, np.diff(words.offsets)
 
 
 def word_capacity(order: int) -> int:
