@@ -9,6 +9,7 @@ text is scored by one join of its n-grams with the weights, and no term needs an
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import derive, summarize, union_all
+from tickloom.dataframes import MAX_BROADCAST_ROWS, derive, summarize, union_all
 from tickloom.llm.arrays import pack, pack_sorted, run_starts, unpack, unpack_sorted
 from tickloom.llm.frames import Arrays, lean_execution, map_chunks, settle, text_bytes
 from tickloom.llm.vocabulary import CHUNK_BYTES, START, STUTTER, Vocabulary, learn_vocabulary, word_capacity
@@ -30,6 +31,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Beyond this many shards a chunk's rows get small, so only a larger model calls for more.
 _SHARDS_PER_CHUNK = 1024
 _WEIGHTS_PER_SHARD = 2_000_000
+_QUESTIONS = "shard long, lane long, parts array<binary>"
+_SUMS = "doc_id long, n_grams long, weight long"
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,8 @@ def train_model(texts: DataFrame, order: int = 3, max_words: int | None = None,
         terms = []
         lower = spark.range(1).select(F.col("id").alias("shorter"), F.lit(1 / vocabulary.n_tokens).alias("lower"))
         for length in range(1, order + 1):
-            contexts, grams = _smooth(counts[length], lower, min_count if length == order else 1)
+            few_contexts = vocabulary.n_tokens ** (length - 1) < MAX_BROADCAST_ROWS
+            contexts, grams = _smooth(counts[length], lower, min_count if length == order else 1, few_contexts)
             terms.append(contexts.selectExpr("context AS gram", "ln(backoff) AS weight"))
             terms.append(
                 grams.selectExpr("gram", "ln(p / (backoff * lower)) AS weight", f"n * {int(length == order)} AS n")
@@ -105,29 +109,34 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _smooth(counts: DataFrame, lower: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
+def _smooth(counts: DataFrame, lower: DataFrame, min_count: int, few_contexts: bool) -> tuple[DataFrame, DataFrame]:
     """For one order: the contexts with their ``backoff``, and the n-grams with their probability ``p``."""
     once, twice, more = discounts(*counts.selectExpr(*(f"count_if(n = {n})" for n in range(1, 5))).first())
     discount = f"CASE WHEN n = 1 THEN {once}D WHEN n = 2 THEN {twice}D ELSE {more}D END"
     counts = derive(counts, own=f"if(n < {min_count}, 0, n - {discount})")
     contexts = summarize(counts, ["context"], total="sum(n)", backoff="1 - sum(own) / sum(n)").where("backoff < 1")
     contexts = _stored(contexts)
-    grams = counts.where(F.col("n") >= min_count).join(contexts, "context").join(lower, "shorter")
+    grams = counts.where(F.col("n") >= min_count)
+    for key, lookup in (("context", contexts), ("shorter", lower)):
+        grams = grams.join(F.broadcast(lookup) if few_contexts else lookup, key)
     return contexts, derive(grams, p="own / total + backoff * lower")
 
 
-def log_probabilities(docs: DataFrame, model: NgramModel, shard_bytes: int = 48 << 20) -> DataFrame:
+def log_probabilities(docs: DataFrame, model: NgramModel, shard_bytes: int = 32 << 20, passes: int = 2) -> DataFrame:
     """Score texts with unique ids: ``doc_id``, ``n_tokens`` (its words and its end) and ``log_probability``.
 
     The weights are sharded by the last two tokens of their n-grams. Each chunk of texts sends its n-gram
     counts per document to the shards, which send sums back; no text is shuffled. A shard is copied to one
     *lane* per ``shard_bytes`` of the text that it expects, so very common word pairs are shared out, and
     each input partition keeps to one lane. Only the single tokens, which the vocabulary bounds, are on
-    every executor.
+    every executor. Where the lanes outnumber the cores, the shards are served in up to ``passes`` turns.
+    Each reads the texts again, but only one turn's shuffle files are on disk at a time.
     """
     spark, order, vocabulary, bits = docs.sparkSession, model.order, model.vocabulary, model.vocabulary.bits
     n_weights, n_trained = model.weights.selectExpr("count(*)", "coalesce(sum(n), 1)").first()
-    n_lanes = max(spark.sparkContext.defaultParallelism, text_bytes(docs) // shard_bytes)
+    n_cores = spark.sparkContext.defaultParallelism
+    n_lanes = max(n_cores, text_bytes(docs) // shard_bytes)
+    n_turns = max(1, min(passes, n_lanes // n_cores))
     n_shards = max(min(n_lanes, _SHARDS_PER_CHUNK), n_weights // _WEIGHTS_PER_SHARD) | 1
     last_token, last_pair = bits * (order - 1), bits * (order - 2)
     is_longer = F.col("gram").bitwiseAND((1 << last_token) - 1) != 0
@@ -144,8 +153,10 @@ def log_probabilities(docs: DataFrame, model: NgramModel, shard_bytes: int = 48
     copied = longer.join(F.broadcast(lanes), "shard")
     copied = copied.selectExpr("shard", "explode(sequence(0L, lanes - 1)) AS lane", "gram", "weight")
 
-    def ask(chunk: pa.RecordBatch) -> Arrays:
+    def ask(chunk: pa.RecordBatch, turn: int) -> Arrays:
         grams, rows = vocabulary.ngrams(chunk["text"], order)
+        in_turn = (grams >> last_pair) % n_shards % n_turns == turn
+        grams, rows = grams[in_turn], rows[in_turn]
         shards, parts = _by_shard(grams, rows, chunk["doc_id"].to_numpy(), last_pair, n_shards)
         partition = TaskContext.get().partitionId()
         return {"shard": shards, "lane": [partition % lanes_of_shard.value[shard] for shard in shards], "parts": parts}
@@ -153,12 +164,14 @@ def log_probabilities(docs: DataFrame, model: NgramModel, shard_bytes: int = 48
     def look_up(questions: pa.Table, weights: pa.Table) -> pa.Table:
         return _sum_weights(questions, weights, singles, order, bits)
 
-    questions = map_chunks(
-        docs.select("doc_id", "text"), ask, "shard long, lane long, parts array<binary>", CHUNK_BYTES
-    )
-    sums = questions.groupBy("shard", "lane").cogroup(copied.groupBy("shard", "lane"))
+    def sums_of(turn: int) -> DataFrame:
+        questions = map_chunks(docs.select("doc_id", "text"), partial(ask, turn=turn), _QUESTIONS, CHUNK_BYTES)
+        served = copied.where(F.col("shard") % n_turns == turn).groupBy("shard", "lane")
+        sums = questions.groupBy("shard", "lane").cogroup(served).applyInArrow(look_up, _SUMS)
+        return settle(summarize(sums, ["doc_id"], n_grams="sum(n_grams)", weight="sum(weight)"))
+
     return summarize(
-        sums.applyInArrow(look_up, "doc_id long, n_grams long, weight long"),
+        union_all(map(sums_of, range(n_turns))),
         ["doc_id"],
         n_tokens="sum(n_grams) - 1",
         log_probability=f"sum(weight) * {WEIGHT_UNIT}D + (sum(n_grams) - 1) * {per_token}D",
@@ -177,7 +190,7 @@ def _by_shard(
     order = np.argsort(shards, kind="stable")
     starts = np.flatnonzero(run_starts(shards[order]))
     parts = []
-    for own in np.split(order, starts[1:]):
+    for own in np.split(order, starts)[1:]:
         present = np.bincount(rows[own], minlength=len(doc_ids)) > 0
         places = (np.cumsum(present, dtype=np.int32) - 1)[rows[own]]
         parts.append([pack_sorted(grams[own]), pack(counts[own]), pack(places), pack(doc_ids[present])])
