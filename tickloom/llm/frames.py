@@ -44,7 +44,8 @@ def lean_execution(spark: SparkSession) -> Iterator[None]:
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder and free the shuffle files that led to them."""
     with lean_execution(rows.sparkSession):
-        return materialize(rows)
+        # A DataFrame keeps the clean-up setting that it was made with, hence the new one.
+        return materialize(rows.select("*"))
 
 
 def one_per_id(rows: DataFrame, id_column: str = "doc_id", order: Sequence[str] | None = None) -> DataFrame:
