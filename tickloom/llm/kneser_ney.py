@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.dataframes import MAX_BROADCAST_ROWS, derive, summarize, union_all
 from tickloom.llm.arrays import pack, pack_sorted, run_starts, unpack, unpack_sorted
-from tickloom.llm.frames import Arrays, lean_execution, map_chunks, settle, text_bytes
+from tickloom.llm.frames import Arrays, lean_execution, map_chunks, settle, table_maker, text_bytes
 from tickloom.llm.vocabulary import CHUNK_BYTES, START, STUTTER, Vocabulary, learn_vocabulary, word_capacity
 from tickloom.session import new_workspace
 
@@ -31,7 +31,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Beyond this many shards a chunk's rows get small, so only a larger model calls for more.
 _SHARDS_PER_CHUNK = 1024
 _WEIGHTS_PER_SHARD = 2_000_000
-_QUESTIONS = "shard long, lane long, parts array<binary>"
+_QUESTIONS = "chunk long, shard long, lane long, parts array<binary>"
+_ANSWERS = "chunk long, parts array<binary>"
 _SUMS = "doc_id long, n_grams long, weight long"
 
 
@@ -126,11 +127,11 @@ def log_probabilities(docs: DataFrame, model: NgramModel, shard_bytes: int = 32
     """Score texts with unique ids: ``doc_id``, ``n_tokens`` (its words and its end) and ``log_probability``.
 
     The weights are sharded by the last two tokens of their n-grams. Each chunk of texts sends its n-gram
-    counts per document to the shards, which send sums back; no text is shuffled. A shard is copied to one
-    *lane* per ``shard_bytes`` of the text that it expects, so very common word pairs are shared out, and
-    each input partition keeps to one lane. Only the single tokens, which the vocabulary bounds, are on
-    every executor. Where the lanes outnumber the cores, the shards are served in up to ``passes`` turns.
-    Each reads the texts again, but only one turn's shuffle files are on disk at a time.
+    counts per document to the shards and gets a row of sums from each; no text is shuffled. A shard is
+    copied to one *lane* per ``shard_bytes`` of the text that it expects, so very common word pairs are
+    shared out, and each input partition keeps to one lane. Only the single tokens, which the vocabulary
+    bounds, are on every executor. Where the lanes outnumber the cores, the shards are served in up to
+    ``passes`` turns. Each reads the texts again, but only one turn's shuffle files are on disk at a time.
     """
     spark, order, vocabulary, bits = docs.sparkSession, model.order, model.vocabulary, model.vocabulary.bits
     n_weights, n_trained = model.weights.selectExpr("count(*)", "coalesce(sum(n), 1)").first()
@@ -159,16 +160,19 @@ def log_probabilities(docs: DataFrame, model: NgramModel, shard_bytes: int = 32
         grams, rows = grams[in_turn], rows[in_turn]
         shards, parts = _by_shard(grams, rows, chunk["doc_id"].to_numpy(), last_pair, n_shards)
         partition = TaskContext.get().partitionId()
-        return {"shard": shards, "lane": [partition % lanes_of_shard.value[shard] for shard in shards], "parts": parts}
+        own_lanes = [partition % lanes_of_shard.value[shard] for shard in shards]
+        return {"chunk": pa.repeat(chunk["doc_id"][0], len(parts)), "shard": shards, "lane": own_lanes, "parts": parts}
+
+    as_answers = table_maker(spark, _ANSWERS)
 
     def look_up(questions: pa.Table, weights: pa.Table) -> pa.Table:
-        return _sum_weights(questions, weights, singles, order, bits)
+        return as_answers(_sum_weights(questions, weights, singles, order, bits))
 
     def sums_of(turn: int) -> DataFrame:
         questions = map_chunks(docs.select("doc_id", "text"), partial(ask, turn=turn), _QUESTIONS, CHUNK_BYTES)
         served = copied.where(F.col("shard") % n_turns == turn).groupBy("shard", "lane")
-        sums = questions.groupBy("shard", "lane").cogroup(served).applyInArrow(look_up, _SUMS)
-        return settle(summarize(sums, ["doc_id"], n_grams="sum(n_grams)", weight="sum(weight)"))
+        answers = questions.groupBy("shard", "lane").cogroup(served).applyInArrow(look_up, _ANSWERS)
+        return settle(answers.groupBy("chunk").applyInArrow(_add_answers, _SUMS))
 
     return summarize(
         union_all(map(sums_of, range(n_turns))),
@@ -197,12 +201,12 @@ def _by_shard(
     return shards[order[starts]].tolist(), parts
 
 
-def _sum_weights(questions: pa.Table, weights: pa.Table, singles: np.ndarray, order: int, bits: int) -> pa.Table:
-    """Join one shard's n-gram counts with its weights and add them up by document."""
+def _sum_weights(questions: pa.Table, weights: pa.Table, singles: np.ndarray, order: int, bits: int) -> Arrays:
+    """Join one shard's n-gram counts with its weights, and give each chunk its sums by document."""
     weights = weights.sort_by("gram")
     known = np.append(weights["gram"].to_numpy(), np.iinfo(np.int64).max)
     values = np.append(weights["weight"].to_numpy(), 0)
-    sums = [np.zeros((3, 0), np.int64)]
+    sums = []
     for parts in questions["parts"]:
         grams, *others = parts.as_py()
         grams, (counts, places, doc_ids) = unpack_sorted(grams), map(unpack, others)
@@ -212,5 +216,13 @@ def _sum_weights(questions: pa.Table, weights: pa.Table, singles: np.ndarray, or
             at = np.searchsorted(known, endings)
             found += values[at] * (known[at] == endings)
         totals = (np.bincount(places, terms).astype(np.int64) for terms in (counts, found * counts))
-        sums.append(np.stack([doc_ids, *totals]))
-    return pa.table(list(np.concatenate(sums, axis=1)), ["doc_id", "n_grams", "weight"])
+        sums.append([pack(column) for column in (doc_ids, *totals)])
+    return {"chunk": questions["chunk"], "parts": sums}
+
+
+def _add_answers(answers: pa.Table) -> pa.Table:
+    """Add up what the shards found for the documents of one chunk."""
+    doc_ids, *terms = (np.concatenate(list(map(unpack, parts))) for parts in zip(*answers["parts"].to_pylist()))
+    by_shard = pa.table([doc_ids, *terms], ["doc_id", "n_grams", "weight"])
+    totals = by_shard.group_by("doc_id", use_threads=False).aggregate([("n_grams", "sum"), ("weight", "sum")])
+    return totals.select(["doc_id", "n_grams_sum", "weight_sum"]).rename_columns(by_shard.column_names)
