@@ -147,7 +147,9 @@ def test_pages_that_fill_holes_leave_the_trades_of_a_fresh_run(spark, tables, wo
     assert values(result.select("symbol", "ts"), "symbol", "ts") == values(fresh.select("symbol", "ts"), "symbol", "ts")
 
 
-def test_a_repair_retires_stale_bars_and_leaves_other_products_and_writers_alone(spark, tables, workspace):
+def test_a_repair_retires_stale_bars_and_leaves_other_products_and_writers_alone(spark, tables, workspace, monkeypatch):
+    # A file per day, as in a busy table, shows which days a repair rewrites.
+    monkeypatch.setattr("tickloom.sources.daily_tables.DailyTable._small_months", lambda *_: [])
     def page(fetch_id: int, first: int, last: int, pair: str = "LOW/USD") -> dict:
         return fetch(fetch_id, first, [element(second) for second in range(first, last + 1)], last, pair)
 
