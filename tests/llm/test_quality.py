@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tests.llm.corpora import as_documents, by_id, frame, odd_rows, prose, words
 from tickloom.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, log_probabilities, train_model
 from tickloom.llm.quality import classify_quality
 from tickloom.llm.tables import read_documents, read_trusted_ids
-from tickloom.llm.vocabulary import END, START, STUTTER, learn_vocabulary, word_capacity
+from tickloom.llm.vocabulary import END, N_SHAPES, SHAPE_MASK, START, STUTTER, read_tokens
 
 
 class Textbook:
@@ -28,13 +29,19 @@ class Textbook:
                 self.followers[gram[:-1]][gram[-1]] = count
             self.discounts[length] = discounts(*(list(counts.values()).count(n) for n in range(1, 5)))
             counts = Counter(gram[1:] for gram in counts)
+        self.shapes = Counter(token & SHAPE_MASK for token in self.followers[()])
+
+    def share(self, token: int) -> float:
+        if token in self.followers[()]:
+            return 1
+        return (self.shapes[token & SHAPE_MASK] + 1) / (self.shapes.total() + N_SHAPES - 1)
 
     def grams(self, tokens: list[int]) -> list[tuple]:
         padded = [START] * (self.order - 1) + tokens + [END]
         return [tuple(padded[at : at + self.order]) for at in range(len(tokens) + 1)]
 
     def probability(self, gram: tuple) -> float:
-        lower = self.probability(gram[1:]) if gram[1:] else 1 / self.n_tokens
+        lower = self.probability(gram[1:]) if gram[1:] else self.share(gram[0]) / self.n_tokens
         followers = self.followers.get(gram[:-1])
         if not followers:
             return lower
@@ -49,8 +56,8 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts(100, 0, 20, 10) == discounts(100, 1, 50, 1) == FALLBACK_DISCOUNTS
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(3, 2), (4, 1)])
-def test_sharded_scores_equal_the_recursion(spark, order, min_count):
+@pytest.mark.parametrize(("order", "min_count", "turn_bytes"), [(3, 2, 1), (4, 1, 1 << 20), (2, 2, 1 << 20)])
+def test_sharded_scores_equal_the_recursion(spark, order, min_count, turn_bytes):
     rng = random.Random(order)
     words = prose(rng, 150).split()
     texts = [
@@ -58,12 +65,14 @@ def test_sharded_scores_equal_the_recursion(spark, order, min_count):
         for _ in range(90)
     ]
     texts = ["a " * 500, *texts, None, "NEVER!! seen|| 123", "b " * 50]
-    model = train_model(frame(spark, list(enumerate(texts[:60]))), order, max_words=30, min_count=min_count)
-    tokens = [model.vocabulary.tokens(pa.array([text], pa.string()))[0].tolist() for text in texts]
-    textbook = Textbook(tokens[:60], order, model.vocabulary.n_tokens, min_count)
+    model = train_model(frame(spark, list(enumerate(texts[:60]))), order, min_count=min_count, turn_bytes=turn_bytes)
+    tokens = [read_tokens(pa.array([text], pa.string()))[0].tolist() for text in texts]
+    textbook = Textbook(tokens[:60], order, model.n_tokens, min_count)
 
     context = textbook.grams(max(tokens, key=len))[5][:-1]
-    assert sum(textbook.probability((*context, END + n)) for n in range(textbook.n_tokens)) == pytest.approx(1)
+    unknown_of_each_shape = set(range(N_SHAPES)) - {START & SHAPE_MASK}
+    possible = unknown_of_each_shape.union([END], *tokens[:60]) - {STUTTER}
+    assert sum(textbook.probability((*context, token)) for token in possible) == pytest.approx(1)
     found = by_id(log_probabilities(frame(spark, list(enumerate(texts))), model, shard_bytes=700))
     for doc_id, own in enumerate(tokens):
         expected = sum(math.log(textbook.probability(gram)) for gram in textbook.grams(own))
@@ -73,17 +82,26 @@ def test_sharded_scores_equal_the_recursion(spark, order, min_count):
 
 
 def test_the_vocabulary_grows_with_the_text(spark, sample_root):
-    small, large = (
-        len(learn_vocabulary(read_documents(spark, str(sample_root / scale)), word_capacity(3)).hashes)
-        for scale in ("sf0.01", "sf0.1")
-    )
+    sizes = []
+    for scale in ("sf0.01", "sf0.1"):
+        docs = read_documents(spark, str(sample_root / scale))
+        sizes.append(train_model(docs).n_tokens - 2)
+        assert sizes[-1] == len({word for row in docs.select("text").collect() for word in words_of(row.text)})
+    small, large = sizes
     assert 1000 < 2 * small < large
 
 
-@pytest.mark.parametrize(("order", "max_words"), [(1, None), (6, None), (4, 40_000)])
-def test_ngrams_that_do_not_fit_a_number_are_refused(spark, order, max_words):
+@pytest.mark.parametrize("order", [1, 6])
+def test_ngrams_that_do_not_fit_a_number_are_refused(spark, order):
     with pytest.raises(ValueError, match="order"):
-        train_model(frame(spark, []), order, max_words)
+        train_model(frame(spark, []), order)
+
+
+@pytest.mark.parametrize(("order", "n_words"), [(4, 40_000), (3, 2_200_000)])
+def test_any_number_of_words_fits(spark, order, n_words):
+    words = "transform(sequence(id * 100, id * 100 + 99), n -> concat('w', n))"
+    texts = spark.range(n_words // 100).selectExpr(f"array_join({words}, ' ') AS text")
+    assert train_model(texts, order).n_tokens == n_words + 2
 
 
 def test_held_out_labels_are_told_apart(spark, sample):
@@ -95,6 +113,24 @@ def test_held_out_labels_are_told_apart(spark, sample):
     assert sum(bad) <= 0.1 * len(bad)
 
 
+def test_texts_of_unknown_words_are_rejected(spark, sample):
+    # Random letters and deliberately misdecoded text, made up for the test.
+    rng = random.Random(7)
+    junk = [prose(rng, 200, string.ascii_lowercase), prose(rng, 200, "абвгдежзиклмнопрст").encode().decode("latin-1")]
+    docs = read_documents(spark, sample.dir).select("doc_id", "text", "lang")
+    cases = [(text, row.lang) for text in junk for row in docs.select("lang").distinct().collect()]
+    added = frame(spark, [(-n, *case) for n, case in enumerate(cases, 1)]).select(docs.columns)
+    found = classify_quality(docs.union(added), read_trusted_ids(spark, sample.dir)).where("doc_id < 0").collect()
+    assert [row.kept for row in found] == [False] * len(cases)
+
+
+def test_a_word_seen_once_is_likelier_than_one_never_seen(spark):
+    model = train_model(frame(spark, list(enumerate(["the cat sat"] * 5 + ["the dog sat"]))))
+    texts = ["the cat sat", "the dog sat", "the xqz sat"]
+    found = by_id(log_probabilities(frame(spark, list(enumerate(texts))), model))
+    assert found[0].log_probability > found[1].log_probability > found[2].log_probability
+
+
 def test_each_language_has_its_own_limit(spark):
     rng = random.Random(0)
     plain = [" ".join(["one two three"] * (60 + n)) for n in range(60)]

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.dataframes import materialize
 from tickloom.llm.texts import row_runs
+from tickloom.session import new_workspace
 
 T = TypeVar("T")
 Arrays = Mapping[str, object]
@@ -48,6 +49,20 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder that all executors share, and remove it when the block ends."""
+    name = new_workspace(spark)
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(folder) or not files.mkdirs(folder):
+        raise OSError(f"Could not make the new folder {name}.")
+    try:
+        yield name
+    finally:
+        files.delete(folder, True)
+
+
 def one_per_id(rows: DataFrame, id_column: str = "doc_id", order: Sequence[str] | None = None) -> DataFrame:
     """Make the id a key: leave out rows without one, and keep one of the rows that share one.
 

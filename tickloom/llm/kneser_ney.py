@@ -4,12 +4,19 @@ With ``p(w | h) = (count - discount) / total(h) + backoff(h) * p(w | shorter h)`
 of a text is a sum of one *weight* for each n-gram in it: the log of the factor by which the n-gram's
 own count raises its probability, plus the log of its backoff as the context of the next token. So a
 text is scored by one join of its n-grams with the weights, and no term needs another shard.
+
+Every word of the training text is in that table, however rare it is and however large the text. What
+the discounts of single words set free is shared equally among the known tokens and one more for all that
+are unknown. An unknown word gets only a part of that one share: as much as its shape has of the known words.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +26,18 @@ from pyspark.sql import functions as F
 
 from tickloom.dataframes import MAX_BROADCAST_ROWS, derive, summarize, union_all
 from tickloom.llm.arrays import pack, pack_sorted, run_starts, unpack, unpack_sorted
-from tickloom.llm.frames import Arrays, lean_execution, map_chunks, settle, table_maker, text_bytes
-from tickloom.llm.vocabulary import CHUNK_BYTES, START, STUTTER, Vocabulary, learn_vocabulary, word_capacity
+from tickloom.llm.frames import Arrays, lean_execution, map_chunks, scratch_folder, settle, table_maker, text_bytes
+from tickloom.llm.vocabulary import (
+    CHUNK_BYTES,
+    MAX_ORDER,
+    N_SHAPES,
+    SHAPE_MASK,
+    START,
+    STUTTER,
+    ending_keys,
+    key_formula,
+    read_ngrams,
+)
 from tickloom.session import new_workspace
 
 #: Weights are whole multiples of this many nats, so that their sums do not depend on the order of adding.
@@ -31,6 +48,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Beyond this many shards a chunk's rows get small, so only a larger model calls for more.
 _SHARDS_PER_CHUNK = 1024
 _WEIGHTS_PER_SHARD = 2_000_000
+# Large tables are built in up to so many turns, since only one turn's shuffle files are on disk at a time.
+_TRAINING_TURNS = 4
 _QUESTIONS = "chunk long, shard long, lane long, parts array<binary>"
 _ANSWERS = "chunk long, parts array<binary>"
 _SUMS = "doc_id long, n_grams long, weight long"
@@ -38,65 +57,94 @@ _SUMS = "doc_id long, n_grams long, weight long"
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``weights`` has one row per ``gram`` of any order: its ``weight`` and, for the longest, its count ``n``."""
+    """``weights`` has the key ``gram`` of each n-gram of any order, its ``weight`` and how often it was ``seen``.
+
+    An n-gram that is a context has a second row for its backoff, and each shape has a row too. A text can
+    continue with ``n_tokens`` tokens: a known word, the end or anything unknown. ``log_floor`` is the log
+    probability of the last of these without context.
+    """
 
     order: int
-    vocabulary: Vocabulary
+    n_tokens: int
+    log_floor: float
     weights: DataFrame
 
 
-def train_model(texts: DataFrame, order: int = 3, max_words: int | None = None, min_count: int = 2) -> NgramModel:
+def train_model(texts: DataFrame, order: int = 3, min_count: int = 2, turn_bytes: int = CHUNK_BYTES) -> NgramModel:
     """Count all n-grams of the ``text`` column and smooth them.
 
     N-grams of the highest order that occur less than ``min_count`` times hand their whole count to the
     backoff, so the probabilities still add up to 1. Without any text all tokens are equally likely.
     Stutters are not counted: a few in a large corpus would teach the model that one follows another.
-    The vocabulary grows with the text, unless ``max_words`` holds it back. No join key has more rows
-    than there are tokens.
+    No join key has more rows than there are tokens. The work is divided into turns where each gets
+    at least ``turn_bytes`` of text per core; the model is the same.
     """
-    spark, max_words = texts.sparkSession, word_capacity(order) if max_words is None else max_words
-    if order < 2 or not 0 <= max_words <= word_capacity(order):
-        raise ValueError("The order must be from 2 to 5, and so many tokens must fit into 63 bits.")
-    with lean_execution(spark):
-        vocabulary = learn_vocabulary(texts, max_words)
-        bits = vocabulary.bits
-
-        def count(chunk: pa.RecordBatch) -> Arrays:
-            grams = vocabulary.ngrams(chunk["text"], order)[0]
-            predicted = grams >> bits * (order - 1)
-            grams, n = np.unique(grams[(predicted != START) & (predicted != STUTTER)], return_counts=True)
-            return {"gram": grams, "n": n}
-
-        def with_parts(counts: DataFrame, length: int) -> DataFrame:
-            shorter = f"gram & {-1 << bits * (order - length + 1)}L"
-            context = f"shiftleft(gram & {(1 << bits * (order - 1)) - 1}L, {bits})"
-            return derive(counts, shorter=shorter, context=context)
-
-        # Below the highest order, an n-gram counts the different tokens that precede it.
-        seen = map_chunks(texts.select("text"), count, "gram long, n long", CHUNK_BYTES)
-        counts = {order: with_parts(_stored(summarize(seen, ["gram"], n="sum(n)")), order)}
+    if not 2 <= order <= MAX_ORDER:
+        raise ValueError(f"The order must be from 2 to {MAX_ORDER}.")
+    spark, places = texts.sparkSession, [f"token_{place}" for place in range(order)]
+
+    def count(chunk: pa.RecordBatch, turn: int) -> Arrays:
+        tokens = read_ngrams(chunk["text"], order)[0]
+        in_turn = (tokens[0] >> 32) % n_turns == turn
+        counted = np.flatnonzero(in_turn & (tokens[0] != START) & (tokens[0] != STUTTER))
+        *_, keys = ending_keys([column[counted] for column in tokens])
+        by_key = np.argsort(keys)
+        starts = np.flatnonzero(run_starts(keys[by_key]))
+        firsts, n = counted[by_key[starts]], np.diff(starts, append=len(keys))
+        # Rows with the same last token compress better side by side.
+        by_last = np.argsort(tokens[0][firsts])
+        return {**{name: column[firsts[by_last]] for name, column in zip(places, tokens)}, "n": n[by_last]}
+
+    def counts_of(turn: int) -> DataFrame:
+        schema = ", ".join(f"{name} long" for name in [*places, "n"])
+        seen = map_chunks(texts.select("text"), partial(count, turn=turn), schema, CHUNK_BYTES)
+        return summarize(seen, places, n="sum(n)")
+
+    n_turns = max(1, min(_TRAINING_TURNS, text_bytes(texts) // (turn_bytes * spark.sparkContext.defaultParallelism)))
+    folder, counts, contexts = new_workspace(spark), {}, {}
+    with lean_execution(spark), scratch_folder(spark) as scratch:
+        with scratch_folder(spark) as unpruned:
+            longest = [_stored(counts_of(turn), places, unpruned) for turn in range(n_turns)]
+            longest = _discounted([derive(part, seen="n", needed=f"n >= {min_count}") for part in longest], min_count)
+            contexts[order] = _contexts(longest, places, folder)
+            counts[order] = [_stored(union_all(longest).where("needed"), places, scratch)]
+            counts[order - 1] = _preceded(longest, places[:-1], scratch)
         for length in range(order - 1, 0, -1):
-            preceded = summarize(counts[length + 1].selectExpr("shorter AS gram"), ["gram"], n="count(*)")
-            counts[length] = with_parts(_stored(preceded), length)
+            contexts[length] = _contexts(counts[length], places[:length], folder)
+            if length > 1:
+                counts[length - 1] = _preceded(counts[length], places[: length - 1], scratch)
 
-        terms = []
-        lower = spark.range(1).select(F.col("id").alias("shorter"), F.lit(1 / vocabulary.n_tokens).alias("lower"))
+        shapes = union_all(counts[1]).groupBy(F.col(places[0]).bitwiseAND(SHAPE_MASK)).count()
+        n_of_shape = dict(shapes.collect())
+        n_tokens, shape_weights = max(sum(n_of_shape.values()), 1) + 1, _shape_weights(spark, n_of_shape)
+        log_floor = contexts[1].selectExpr("coalesce(sum(ln(backoff)), 0D)").first()[0] - math.log(n_tokens)
+
+        terms = [shape_weights.selectExpr("shape AS gram", "shape_weight AS weight")]
+        lower = spark.range(1).select(F.col("id").alias("shorter"), F.lit(1 / n_tokens).alias("lower"))
         for length in range(1, order + 1):
-            few_contexts = vocabulary.n_tokens ** (length - 1) < MAX_BROADCAST_ROWS
-            contexts, grams = _smooth(counts[length], lower, min_count if length == order else 1, few_contexts)
-            terms.append(contexts.selectExpr("context AS gram", "ln(backoff) AS weight"))
-            terms.append(
-                grams.selectExpr("gram", "ln(p / (backoff * lower)) AS weight", f"n * {int(length == order)} AS n")
-            )
-            lower = grams.selectExpr("gram AS shorter", "p AS lower")
-        weights = summarize(union_all(terms), ["gram"], weight=f"int(round(sum(weight) / {WEIGHT_UNIT}D))", n="sum(n)")
-        return NgramModel(order, vocabulary, _stored(weights))
-
-
-def _stored(rows: DataFrame) -> DataFrame:
-    """Write a table to the shared folder, sorted by its first column so that it compresses well."""
-    path = new_workspace(rows.sparkSession)
-    writer = rows.sortWithinPartitions(rows.columns[0]).write.option("parquet.writer.version", "v2")
+            few_contexts = n_tokens ** (length - 1) < MAX_BROADCAST_ROWS
+            parts = [_smooth(part, places[:length], contexts[length], lower, few_contexts) for part in counts[length]]
+            if length == 1:
+                # Every token is charged for its shape, so the weight of a known one gives that back.
+                own_shape = F.expr(f"shape = gram & {SHAPE_MASK}")
+                parts = [part.join(F.broadcast(shape_weights), own_shape) for part in parts]
+                parts = [derive(part, weight="weight - shape_weight") for part in parts]
+            else:
+                terms.append(contexts[length].selectExpr("context AS gram", f"{_weight('backoff')} AS weight"))
+            # A probability is stored only where a longer n-gram will ask for it.
+            asked_for = {order: "false", order - 1: "needed"}.get(length, "true")
+            columns = ["gram", "weight", "seen", f"if({asked_for}, p, NULL) AS p"]
+            grams = union_all(_stored(part.selectExpr(*columns), ["gram"], folder) for part in parts)
+            terms.append(grams.drop("p"))
+            lower = grams.where("p IS NOT NULL").selectExpr("gram AS shorter", "p AS lower")
+        return NgramModel(order, n_tokens, log_floor, union_all(terms))
+
+
+def _stored(rows: DataFrame, keys: list[str], folder: str) -> DataFrame:
+    """Write a new table into the folder, sorted by its keys so that it compresses well."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    # Version 2 stores differences. That suits one ascending key, but hides the repeats among further ones.
+    writer = rows.sortWithinPartitions(*keys).write.option("parquet.writer.version", "v1" if keys[1:] else "v2")
     writer.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -110,55 +158,82 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _smooth(counts: DataFrame, lower: DataFrame, min_count: int, few_contexts: bool) -> tuple[DataFrame, DataFrame]:
-    """For one order: the contexts with their ``backoff``, and the n-grams with their probability ``p``."""
-    once, twice, more = discounts(*counts.selectExpr(*(f"count_if(n = {n})" for n in range(1, 5))).first())
+def _discounted(counts: list[DataFrame], min_count: int = 1) -> list[DataFrame]:
+    """Add to the parts of one order's counts what each n-gram keeps as its ``own``."""
+    once, twice, more = discounts(*union_all(counts).selectExpr(*(f"count_if(n = {n})" for n in range(1, 5))).first())
     discount = f"CASE WHEN n = 1 THEN {once}D WHEN n = 2 THEN {twice}D ELSE {more}D END"
-    counts = derive(counts, own=f"if(n < {min_count}, 0, n - {discount})")
-    contexts = summarize(counts, ["context"], total="sum(n)", backoff="1 - sum(own) / sum(n)").where("backoff < 1")
-    contexts = _stored(contexts)
-    grams = counts.where(F.col("n") >= min_count)
-    for key, lookup in (("context", contexts), ("shorter", lower)):
-        grams = grams.join(F.broadcast(lookup) if few_contexts else lookup, key)
-    return contexts, derive(grams, p="own / total + backoff * lower")
+    return [derive(part, own=f"if(n < {min_count}, 0, n - {discount})") for part in counts]
+
+
+def _preceded(longer: list[DataFrame], places: list[str], folder: str) -> list[DataFrame]:
+    """Below the highest order, an n-gram counts the different tokens that precede it.
+
+    The parts have no last token in common, so each is counted by itself. Single tokens need no turns.
+    """
+    totals = {"n": "count(*)", "seen": "sum(seen)", "needed": "max(needed)"}
+    parts = longer if len(places) > 1 else [union_all(longer)]
+    return _discounted([_stored(summarize(part, places, **totals), places, folder) for part in parts])
+
+
+def _contexts(counts: list[DataFrame], places: list[str], folder: str) -> DataFrame:
+    """The contexts of one order with their ``total`` and ``backoff``, in as many turns as the counts took."""
+    grams = derive(union_all(counts), context=key_formula(places[1:]))
+    turns = (grams.where(f"pmod(shiftright(context, 32), {len(counts)}) = {turn}") for turn in range(len(counts)))
+    totals = (summarize(turn, ["context"], total="sum(n)", backoff="1 - sum(own) / sum(n)") for turn in turns)
+    return union_all(_stored(part.where("backoff < 1"), ["context"], folder) for part in totals)
+
+
+def _shape_weights(spark: SparkSession, n_of_shape: dict[int, int]) -> DataFrame:
+    """Each shape's share of the known tokens, as a weight. One token is added to each, so none is impossible."""
+    shapes = [shape for shape in range(N_SHAPES) if shape != START & SHAPE_MASK]
+    sizes = np.array([n_of_shape.get(shape, 0) + 1 for shape in shapes])
+    weights = np.rint(np.log(sizes / sizes.sum()) / WEIGHT_UNIT).astype(np.int32)
+    return spark.createDataFrame(pa.table({"shape": shapes, "shape_weight": weights}))
+
+
+def _smooth(
+    grams: DataFrame, places: list[str], contexts: DataFrame, lower: DataFrame, few_contexts: bool
+) -> DataFrame:
+    """Give n-grams of one order their key ``gram``, their probability ``p`` and their ``weight``."""
+    for key, tokens, lookup in (("context", places[1:], contexts), ("shorter", places[:-1], lower)):
+        grams = grams.join(F.broadcast(lookup) if few_contexts else lookup, F.col(key) == F.expr(key_formula(tokens)))
+    grams = derive(grams, gram=key_formula(places), p="own / total + backoff * lower")
+    return derive(grams, weight=_weight("p / (backoff * lower)"))
+
+
+def _weight(factor: str) -> str:
+    return f"int(rint(ln({factor}) / {WEIGHT_UNIT}D))"
 
 
 def log_probabilities(docs: DataFrame, model: NgramModel, shard_bytes: int = 32 << 20, passes: int = 2) -> DataFrame:
     """Score texts with unique ids: ``doc_id``, ``n_tokens`` (its words and its end) and ``log_probability``.
 
-    The weights are sharded by the last two tokens of their n-grams. Each chunk of texts sends its n-gram
+    The weights, those of single words too, are sharded by their keys. Each chunk of texts sends its n-gram
     counts per document to the shards and gets a row of sums from each; no text is shuffled. A shard is
-    copied to one *lane* per ``shard_bytes`` of the text that it expects, so very common word pairs are
-    shared out, and each input partition keeps to one lane. Only the single tokens, which the vocabulary
-    bounds, are on every executor. Where the lanes outnumber the cores, the shards are served in up to
-    ``passes`` turns. Each reads the texts again, but only one turn's shuffle files are on disk at a time.
+    copied to one *lane* per ``shard_bytes`` of the questions that it expects, so very common n-grams are
+    shared out, and each input partition keeps to one lane. No part of the model is on every executor.
+    With several chunks per core, the shards are served in up to ``passes`` turns for each order.
+    Each reads the texts again, but only one turn's shuffle files are on disk at a time.
     """
-    spark, order, vocabulary, bits = docs.sparkSession, model.order, model.vocabulary, model.vocabulary.bits
-    n_weights, n_trained = model.weights.selectExpr("count(*)", "coalesce(sum(n), 1)").first()
-    n_cores = spark.sparkContext.defaultParallelism
-    n_lanes = max(n_cores, text_bytes(docs) // shard_bytes)
-    n_turns = max(1, min(passes, n_lanes // n_cores))
+    spark, order = docs.sparkSession, model.order
+    n_weights, n_trained = model.weights.selectExpr("count(*)", "coalesce(sum(seen), 1)").first()
+    n_cores, n_bytes = spark.sparkContext.defaultParallelism, text_bytes(docs)
+    n_turns = max(1, min(passes * order, n_bytes // (n_cores * min(shard_bytes, CHUNK_BYTES))))
+    # The questions about each order above the first are about as large as the text.
+    n_lanes = max(n_cores * n_turns, (order - 1) * n_bytes // shard_bytes)
     n_shards = max(min(n_lanes, _SHARDS_PER_CHUNK), n_weights // _WEIGHTS_PER_SHARD) | 1
-    last_token, last_pair = bits * (order - 1), bits * (order - 2)
-    is_longer = F.col("gram").bitwiseAND((1 << last_token) - 1) != 0
-
-    singles, unigrams = np.zeros(1 << bits, np.int64), model.weights.where(~is_longer).toArrow()
-    singles[unigrams["gram"].to_numpy() >> last_token] = unigrams["weight"].to_numpy()
-    per_token = float(singles[0] * WEIGHT_UNIT - np.log(vocabulary.n_tokens))
 
-    longer = derive(model.weights.where(is_longer), shard=f"shiftright(gram, {last_pair}) % {n_shards}")
-    shares = summarize(longer, ["shard"], lanes=f"round(coalesce(sum(n), 0) / {n_trained} * {n_lanes})")
+    sharded = derive(model.weights, shard=f"pmod(gram, {n_shards})")
+    shares = summarize(sharded, ["shard"], lanes=f"round(coalesce(sum(seen), 0) / {n_trained} * {n_lanes})")
     lanes = spark.range(n_shards).toDF("shard").join(shares, "shard", "left")
     lanes = settle(derive(lanes, lanes=f"bigint(greatest(lanes, {max(n_lanes // n_shards, 1)}))"))
     lanes_of_shard = spark.sparkContext.broadcast(dict(lanes.collect()))
-    copied = longer.join(F.broadcast(lanes), "shard")
+    copied = sharded.join(F.broadcast(lanes), "shard")
     copied = copied.selectExpr("shard", "explode(sequence(0L, lanes - 1)) AS lane", "gram", "weight")
 
     def ask(chunk: pa.RecordBatch, turn: int) -> Arrays:
-        grams, rows = vocabulary.ngrams(chunk["text"], order)
-        in_turn = (grams >> last_pair) % n_shards % n_turns == turn
-        grams, rows = grams[in_turn], rows[in_turn]
-        shards, parts = _by_shard(grams, rows, chunk["doc_id"].to_numpy(), last_pair, n_shards)
+        grams, rows = _asked_in_turn(chunk["text"], order, np.arange(n_shards) % n_turns == turn)
+        shards, parts = _by_shard(grams, rows, chunk["doc_id"].to_numpy(), n_shards)
         partition = TaskContext.get().partitionId()
         own_lanes = [partition % lanes_of_shard.value[shard] for shard in shards]
         return {"chunk": pa.repeat(chunk["doc_id"][0], len(parts)), "shard": shards, "lane": own_lanes, "parts": parts}
@@ -166,7 +241,7 @@ def log_probabilities(docs: DataFrame, model: NgramModel, shard_bytes: int = 32
     as_answers = table_maker(spark, _ANSWERS)
 
     def look_up(questions: pa.Table, weights: pa.Table) -> pa.Table:
-        return as_answers(_sum_weights(questions, weights, singles, order, bits))
+        return as_answers(_sum_weights(questions, weights))
 
     def sums_of(turn: int) -> DataFrame:
         questions = map_chunks(docs.select("doc_id", "text"), partial(ask, turn=turn), _QUESTIONS, CHUNK_BYTES)
@@ -174,47 +249,56 @@ def log_probabilities(docs: DataFrame, model: NgramModel, shard_bytes: int = 32
         answers = questions.groupBy("shard", "lane").cogroup(served).applyInArrow(look_up, _ANSWERS)
         return settle(answers.groupBy("chunk").applyInArrow(_add_answers, _SUMS))
 
+    # Each token, and the start, is asked about once for its shape and once for each order.
+    n_tokens = f"(sum(n_grams) DIV {order + 1} - 1)"
     return summarize(
         union_all(map(sums_of, range(n_turns))),
         ["doc_id"],
-        n_tokens="sum(n_grams) - 1",
-        log_probability=f"sum(weight) * {WEIGHT_UNIT}D + (sum(n_grams) - 1) * {per_token}D",
+        n_tokens=n_tokens,
+        log_probability=f"sum(weight) * {WEIGHT_UNIT}D + {n_tokens} * {model.log_floor}D",
     )
 
 
+def _asked_in_turn(column: pa.Array, order: int, is_served: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the shapes and of the n-grams of all orders whose shard is served, and the numbers of their texts."""
+    tokens, rows = read_ngrams(column, order)
+    asked = []
+    for keys in chain([tokens[0] & SHAPE_MASK], ending_keys(tokens)):
+        in_turn = np.flatnonzero(is_served[keys % len(is_served)])
+        asked.append((keys[in_turn], rows[in_turn]))
+    return tuple(map(np.concatenate, zip(*asked)))
+
+
 def _by_shard(
-    grams: np.ndarray, rows: np.ndarray, doc_ids: np.ndarray, last_pair: int, n_shards: int
+    grams: np.ndarray, rows: np.ndarray, doc_ids: np.ndarray, n_shards: int
 ) -> tuple[list[int], list[list[bytes]]]:
-    """Count each n-gram per document, and compress the counts for each shard."""
-    order = np.argsort(grams, kind="stable")
-    starts = np.flatnonzero(run_starts(grams[order], rows[order]))
-    counts = np.diff(starts, append=len(order)).astype(np.uint32)
-    grams, rows = grams[order[starts]], rows[order[starts]]
-    shards = ((grams >> last_pair) % n_shards).astype(np.min_scalar_type(n_shards))
+    """Count each n-gram per document, and compress the counts for each shard. A key is sent once."""
+    shards = (grams % n_shards).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
     starts = np.flatnonzero(run_starts(shards[order]))
     parts = []
     for own in np.split(order, starts)[1:]:
-        present = np.bincount(rows[own], minlength=len(doc_ids)) > 0
-        places = (np.cumsum(present, dtype=np.int32) - 1)[rows[own]]
-        parts.append([pack_sorted(grams[own]), pack(counts[own]), pack(places), pack(doc_ids[present])])
+        keys, numbers = np.unique(grams[own], return_inverse=True)
+        entries, counts = np.unique(numbers << 32 | rows[own], return_counts=True)
+        n_docs, owners = np.bincount(entries >> 32), entries & 0xFFFFFFFF
+        present = np.bincount(owners, minlength=len(doc_ids)) > 0
+        places = (np.cumsum(present) - 1)[owners]
+        columns = (pack(column.astype(np.uint32)) for column in (n_docs, counts, places))
+        parts.append([pack_sorted(keys), *columns, pack(doc_ids[present])])
     return shards[order[starts]].tolist(), parts
 
 
-def _sum_weights(questions: pa.Table, weights: pa.Table, singles: np.ndarray, order: int, bits: int) -> Arrays:
+def _sum_weights(questions: pa.Table, weights: pa.Table) -> Arrays:
     """Join one shard's n-gram counts with its weights, and give each chunk its sums by document."""
-    weights = weights.sort_by("gram")
-    known = np.append(weights["gram"].to_numpy(), np.iinfo(np.int64).max)
-    values = np.append(weights["weight"].to_numpy(), 0)
+    known, numbers = np.unique(weights["gram"].to_numpy(), return_inverse=True)
+    known = np.append(known, np.iinfo(np.int64).max)
+    values = np.bincount(numbers, weights["weight"].to_numpy(), minlength=len(known))
     sums = []
     for parts in questions["parts"]:
         grams, *others = parts.as_py()
-        grams, (counts, places, doc_ids) = unpack_sorted(grams), map(unpack, others)
-        found = singles[grams >> bits * (order - 1)]
-        for dropped in range(order - 1):
-            endings = grams & (-1 << bits * dropped)
-            at = np.searchsorted(known, endings)
-            found += values[at] * (known[at] == endings)
+        grams, (n_docs, counts, places, doc_ids) = unpack_sorted(grams), map(unpack, others)
+        at = np.searchsorted(known, grams)
+        found = np.repeat(values[at] * (known[at] == grams), n_docs)
         totals = (np.bincount(places, terms).astype(np.int64) for terms in (counts, found * counts))
         sums.append([pack(column) for column in (doc_ids, *totals)])
     return {"chunk": questions["chunk"], "parts": sums}

@@ -1,29 +1,20 @@
-"""The tokens of the n-gram model: frequent words stand for themselves, all others for their shape."""
+"""The tokens of the n-gram model. Every word stands for itself, by its hash, so no list of words is needed."""
 
 from __future__ import annotations
 
-import math
 import string
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.dataframes import summarize
 from tickloom.llm.arrays import offsets_of, owners_of, ranges
-from tickloom.llm.frames import Arrays, map_chunks, text_bytes
 from tickloom.llm.texts import Texts, row_runs
 
 CHUNK_BYTES = 8 << 20
 # Finding and hashing words takes ten times the memory of the text, so a chunk is read in short runs.
 _RUN_BYTES = 512 << 10
 
-#: Token 0 is never used, so that a shorter n-gram is a longer one with empty places.
-START, END, STUTTER, _FIRST_SHAPE = 1, 2, 3, 4
-
 # The kinds of byte that make up a word's shape; any other ASCII byte is of kind 0.
 _KINDS = (
     string.ascii_lowercase.encode() + bytes(range(128, 256)),
@@ -37,91 +28,69 @@ _KIND_OF_BYTE = np.array(
 )
 _BAND_OF_LENGTH = np.array([length.bit_length() for length in range(33)], np.int32)
 _N_KINDS, _N_BANDS = len(_KINDS) + 1, 7
-_FIRST_WORD = _FIRST_SHAPE + _N_KINDS**3 * _N_BANDS
-# A word needs a count of n to be a token of its own in n * n times this much text.
-_BYTES_PER_SQUARED_COUNT = 25_000
+
+#: A token's lowest bits are its shape: the kinds of the word's first and last two bytes, and its rough length.
+N_SHAPES = _N_KINDS**3 * _N_BANDS
+SHAPE_MASK = (1 << N_SHAPES.bit_length()) - 1
+#: The tokens that are no words. They have the shapes 0 to 2, which would be those of empty words.
+START, END, STUTTER = 0x5851F42D4C957800, 0x2545F4914F6CD801, 0x369DEA0F31A53802
+
+# In an n-gram's key, each token is rotated by so many bits more than the token after it.
+_ROTATION = 13
+MAX_ORDER = 64 // _ROTATION + 1
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the known words, the most frequent first.
+def read_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all words, and the number of words in each text.
 
-    An unknown word is represented by the kinds of its first and last two bytes and by its rough
-    length. A word that equals both words before it is a token of its own, since an n-gram model
-    would otherwise find endless repetition of a common word likely.
+    A word that equals both words before it is a token of its own, since an n-gram model would
+    otherwise find endless repetition of a common word likely.
     """
+    runs = (_read_words(column[run]) for run in row_runs(column, _RUN_BYTES) or [slice(0)])
+    tokens, n_words = map(np.concatenate, zip(*runs))
+    again = np.append(False, tokens[1:] == tokens[:-1])
+    again[offsets_of(n_words)[:-1][n_words > 0]] = False
+    tokens[1:][again[1:] & again[:-1]] = STUTTER
+    return tokens, n_words
 
-    hashes: np.ndarray
-
-    @property
-    def n_tokens(self) -> int:
-        """How many tokens a text can continue with: all but 0 and the start."""
-        return _FIRST_WORD + len(self.hashes) - 2
-
-    @property
-    def bits(self) -> int:
-        """The width of one token in an n-gram's number."""
-        return (_FIRST_WORD + len(self.hashes) - 1).bit_length()
-
-    def tokens(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all words, and the number of words in each text."""
-        runs = (_read_words(column[run]) for run in row_runs(column, _RUN_BYTES) or [slice(0)])
-        hashes, shapes, n_words = map(np.concatenate, zip(*runs))
-        ranks = pc.index_in(hashes, pa.array(self.hashes)).fill_null(-1).to_numpy()
-        tokens = np.where(ranks >= 0, _FIRST_WORD + ranks, shapes)
-        again = np.append(False, hashes[1:] == hashes[:-1])
-        again[offsets_of(n_words)[:-1][n_words > 0]] = False
-        tokens[1:][again[1:] & again[:-1]] = STUTTER
-        return tokens, n_words
-
-    def ngrams(self, column: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each text's start, words and end, and the number of its text.
-
-        An n-gram is one number with its last token in the highest bits. Texts are padded with start tokens.
-        """
-        tokens, n_words = self.tokens(column)
-        offsets = offsets_of(n_words + order + 1)
-        padded = np.full(offsets[-1], START, np.int32)
-        padded[ranges(offsets[:-1] + order, n_words)] = tokens
-        padded[offsets[1:] - 1] = END
-        grams = np.zeros(len(padded) - order + 1, np.int64)
-        for place in reversed(range(order)):
-            grams <<= self.bits
-            grams |= padded[place : place + len(grams)]
-        return grams[ranges(offsets[:-1], n_words + 2)], owners_of(n_words + 2).astype(np.int32)
-
-
-def _read_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and the shape of every word, and the number of words in each text."""
+
+def _read_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and shape of every word as one number, and the number of words in each text."""
     texts = Texts(column)
     words = texts.words()
     last = words.starts + words.lengths - 1
     shapes = _BAND_OF_LENGTH[np.minimum(words.lengths, len(_BAND_OF_LENGTH) - 1)]
     for place in (words.starts, np.maximum(last - 1, words.starts), last):
         shapes = shapes * _N_KINDS + _KIND_OF_BYTE[texts.data[place]]
-    return texts.hashes(words.starts, words.lengths), _FIRST_SHAPE + shapes, np.diff(words.offsets)
-
+    return texts.hashes(words.starts, words.lengths).view(np.int64) & ~SHAPE_MASK | shapes, np.diff(words.offsets)
 
-def word_capacity(order: int) -> int:
-    """How many words can be told apart if ``order`` tokens share one 64-bit number: two million for trigrams."""
-    return (1 << 63 // max(order, 3)) - _FIRST_WORD
 
+def read_ngrams(column: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The n-gram that ends at each text's start, words and end, and the number of its text.
 
-def learn_vocabulary(docs: DataFrame, max_words: int, min_count: int = 3) -> Vocabulary:
-    """Count all words of all texts, and make a token of each that is frequent enough to learn its contexts.
-
-    The count needed rises with the root of the amount of text, and so the number of words does too.
-    If they exceed ``max_words``, the rarest of them are left to their shapes as well.
+    The n-grams come as one array for each place, the last token first. Texts are padded with start tokens.
     """
-    needed = max(min_count, math.sqrt(text_bytes(docs) / _BYTES_PER_SQUARED_COUNT))
-    counts = map_chunks(docs.select("text"), _count_words, "word long, n long", CHUNK_BYTES)
-    counts = summarize(counts, ["word"], n="sum(n)").where(F.col("n") >= needed)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(max_words).toArrow()
-    return Vocabulary(frequent["word"].to_numpy().view(np.uint64))
-
-
-def _count_words(chunk: pa.RecordBatch) -> Arrays:
-    texts = Texts(chunk["text"])
-    words = texts.words()
-    hashes, counts = np.unique(texts.hashes(words.starts, words.lengths), return_counts=True)
-    return {"word": hashes.view(np.int64), "n": counts}
+    tokens, n_words = read_tokens(column)
+    offsets = offsets_of(n_words + order + 1)
+    padded = np.full(offsets[-1], START, np.int64)
+    padded[ranges(offsets[:-1] + order, n_words)] = tokens
+    padded[offsets[1:] - 1] = END
+    firsts = ranges(offsets[:-1], n_words + 2)
+    return [padded[place:][firsts] for place in reversed(range(order))], owners_of(n_words + 2).astype(np.int32)
+
+
+def ending_keys(places: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """The 64-bit keys of the n-grams' last token, then of their last two tokens, and so on."""
+    yield (keys := places[0])
+    for place in range(1, len(places)):
+        tokens, bits = places[place].view(np.uint64), _ROTATION * place
+        yield (keys := keys ^ (tokens << bits | tokens >> 64 - bits).view(np.int64))
+
+
+def key_formula(columns: Sequence[str]) -> str:
+    """The same key as a formula over columns of tokens, the last token first. It is 0 for no tokens."""
+    rotated = (
+        f"(shiftleft({name}, {_ROTATION * place}) | shiftrightunsigned({name}, {64 - _ROTATION * place}))"
+        for place, name in enumerate(columns[1:], 1)
+    )
+    return " ^ ".join([*columns[:1], *rotated]) or "0L"
