@@ -88,5 +88,21 @@ def test_templates_without_any_telling_markup_go_by_host(spark, max_broadcast):
     assert Counter(found) == Counter((page_id, url, text) for page_id, url, _, text in cases)
 
 
+@pytest.mark.parametrize("max_broadcast", [1000, 0])
+def test_unmarked_boxes_of_small_sections_go_too(spark, max_broadcast):
+    rng, cases = random.Random(6), []
+    boxes, facts = [prose(rng, 15) for _ in range(12)], prose(rng, 15)
+    for n in range(120):
+        story = f"<p>{(text := prose(rng, 30))}</p>"
+        if n < 9:
+            story, text = f"{story}<div>{facts}</div>", f"{text} {facts}"
+        html = f"<article>{story}<div><p>{boxes[n % 12]}</p></div></article>"
+        cases.append((n, f"https://news.example.org/{n % 12}/{n}", html, text))
+    cases.append((120, "https://other.example.org/", f"<article><div><p>{boxes[0]}</p></div></article>", boxes[0]))
+
+    found = extract_main_text(pages_frame(spark, cases), max_broadcast=max_broadcast).collect()
+    assert Counter(found) == Counter((page_id, url, text) for page_id, url, _, text in cases)
+
+
 def test_an_empty_table_of_pages(spark):
     assert extract_main_text(pages_frame(spark, [])).collect() == []

@@ -8,7 +8,7 @@ comments and adverts, cannot be found that way, and is recognised by its markup
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, compress, groupby
@@ -35,13 +35,16 @@ class Recurrence:
     """A subtree recurs if it is on at least so many of a host's distinct pages and on this share of them.
 
     On a host with fewer pages than that, it must be on all of them, and they must be three or more.
+    With ``enough`` pages, if that is given, it recurs whatever its share.
     """
 
     pages: int
     share: float
+    enough: int | None = None
 
     def holds(self) -> str:
-        return f"(n_pages >= least({self.pages}, greatest(host_pages, 3)) AND n_pages >= {self.share} * host_pages)"
+        widely = f"(n_pages >= least({self.pages}, greatest(host_pages, 3)) AND n_pages >= {self.share} * host_pages)"
+        return widely if self.enough is None else f"({widely} OR n_pages >= {self.enough})"
 
 
 def host_of(url: Column) -> Column:
@@ -54,14 +57,15 @@ def host_of(url: Column) -> Column:
 
 def site_templates(
     pages: DataFrame,
-    boxes: Recurrence = Recurrence(pages=3, share=0.25),
+    boxes: Recurrence = Recurrence(pages=3, share=0.25, enough=10),
     paragraphs: Recurrence = Recurrence(pages=5, share=0.6),
 ) -> DataFrame:
-    """Per ``host``, the hashes of its ``template`` subtrees.
+    """One row for each ``host`` and hash of a ``subtree`` in its template.
 
     Articles quote the same sentence now and then, so paragraphs must recur more widely than other
     elements. Pages with the same content count once, so that copies of an article do not make it a
-    template. The shares bound a host's list by a few times the subtrees of its average page.
+    template. The boxes of one section may be on a tiny share of a large host's pages, so for them a
+    fixed number of pages is enough. A host's template can therefore grow with the host.
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host IS NOT NULL")
     outlines = map_chunks(hosted, _outlines, "host string, content long, subtrees array<long>", _CHUNK_BYTES, "html")
@@ -71,8 +75,7 @@ def site_templates(
     )
     counts = counts.where(F.col("n_pages") >= min(boxes.pages, paragraphs.pages, 3))
     counts = salted_left_join(counts, summarize(outlines, ["host"], host_pages="count(*)"), ["host"], "subtree")
-    recurring = counts.where(f"if(subtree < 0, {paragraphs.holds()}, {boxes.holds()})")
-    return summarize(recurring, ["host"], template="collect_list(subtree)")
+    return counts.where(f"if(subtree < 0, {paragraphs.holds()}, {boxes.holds()})").select("host", "subtree")
 
 
 def extract_main_text(
@@ -81,8 +84,8 @@ def extract_main_text(
     """Extract each page's article, without menus, sidebars, notices, adverts, forms and comments.
 
     ``templates`` default to the :func:`site_templates` of these pages. They are broadcast if they hold
-    at most ``max_broadcast`` hashes, and joined with salted hosts otherwise. Character references are
-    decoded, white space is collapsed, and blocks are joined in page order by one space.
+    at most ``max_broadcast`` hashes; otherwise a join finds for each page those that are on it. Character
+    references are decoded, white space is collapsed, and blocks are joined in page order by one space.
 
     Returns ``page_id``, ``url`` and ``text``. Every row gives one row, also repeated rows and rows
     without an id. Null or empty HTML gives an empty text, broken markup is read as far as it makes
@@ -91,11 +94,33 @@ def extract_main_text(
     """
     templates = settle(site_templates(pages) if templates is None else templates)
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    if (templates.agg(F.sum(F.size("template"))).first()[0] or 0) <= max_broadcast:
-        hosted = hosted.join(F.broadcast(templates), "host", "left")
+    by_host = defaultdict(set)
+    if templates.count() <= max_broadcast:
+        for host, subtree in templates.select("host", "subtree").collect():
+            by_host[host].add(subtree)
+        hosted = hosted.withColumn("template", F.lit(None).cast("array<long>"))
     else:
-        hosted = salted_left_join(hosted, templates, ["host"], "page_id")
-    return map_chunks(hosted, _extract, "page_id long, url string, text string", _CHUNK_BYTES, "html")
+        hosted = _with_own_template(hosted, templates)
+    shared = pages.sparkSession.sparkContext.broadcast(by_host)
+
+    def extract(chunk: pa.RecordBatch) -> Arrays:
+        rows = zip(*(chunk[name].to_pylist() for name in ("html", "host", "template")))
+        texts = [main_text(html or "", set(own) if own else shared.value.get(host, ())) for html, host, own in rows]
+        return {"page_id": chunk["page_id"], "url": chunk["url"], "text": texts}
+
+    return map_chunks(hosted, extract, "page_id long, url string, text string", _CHUNK_BYTES, "html")
+
+
+def _with_own_template(hosted: DataFrame, templates: DataFrame) -> DataFrame:
+    """Give each page the ``template`` subtrees that are on it, so that no row holds those of a whole host."""
+    hosted = hosted.withColumn("page", F.xxhash64("host", "html"))
+    parsed = hosted.where("host IS NOT NULL").select("host", "page", "html")
+    parsed = map_chunks(parsed, _subtrees, "host string, page long, subtrees array<long>", _CHUNK_BYTES, "html")
+    parsed = settle(summarize(parsed, ["host", "page"], subtrees="max(subtrees)"))
+    subtrees = parsed.selectExpr("host", "page", "explode(subtrees) AS subtree")
+    found = salted_left_join(subtrees, templates.withColumn("recurs", F.lit(True)), ["host", "subtree"], "page")
+    own = settle(summarize(found.where("recurs"), ["page"], template="collect_list(subtree)"))
+    return salted_left_join(hosted, own, ["page"], "page_id")
 
 
 def _subtree_key(element: Element) -> int:
@@ -115,10 +140,9 @@ def _outlines(chunk: pa.RecordBatch) -> Arrays:
     return {"host": chunk["host"], "content": contents, "subtrees": subtrees}
 
 
-def _extract(chunk: pa.RecordBatch) -> Arrays:
-    pages = zip(chunk["html"].to_pylist(), chunk["template"].to_pylist())
-    texts = [main_text(html or "", frozenset(template or ())) for html, template in pages]
-    return {"page_id": chunk["page_id"], "url": chunk["url"], "text": texts}
+def _subtrees(chunk: pa.RecordBatch) -> Arrays:
+    subtrees = [sorted(set(map(_subtree_key, Page(html or "").elements))) for html in chunk["html"].to_pylist()]
+    return {"host": chunk["host"], "page": chunk["page"], "subtrees": subtrees}
 
 
 def main_text(html: str, template: Collection[int] = ()) -> str:
