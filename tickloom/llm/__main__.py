@@ -24,6 +24,9 @@ QUERIES = {
         queries.document_fingerprints,
         queries.source_mixing,
         queries.sequence_packing,
+        queries.periodic_runs,
+        queries.embedding_whitening,
+        queries.sentence_pieces,
     )
 }
 

@@ -5,23 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import spread
+from tickloom.dataframes import derive, spread
 from tickloom.llm.exact_dedup import exact_duplicates, text_digest
 from tickloom.llm.fingerprints import fingerprint_texts, learn_rarity
-from tickloom.llm.frames import one_per_id
+from tickloom.llm.frames import one_per_id, settle
 from tickloom.llm.html_extraction import extract_main_text
 from tickloom.llm.jaccard_join import near_duplicates
 from tickloom.llm.mixing import cyclic_weights, mix_sources
 from tickloom.llm.packing import cut_into_pieces, pack_pieces
+from tickloom.llm.periodic_runs import collapse_runs
+from tickloom.llm.piece_models import PieceModel
 from tickloom.llm.pii import find_personal_data
 from tickloom.llm.quality import classify_quality
+from tickloom.llm.sentence_pieces import decode_ids, encode_texts
 from tickloom.llm.substring_dedup import remove_repeated_passages
 from tickloom.llm.suffix_dedup import remove_earlier_seen_bytes
-from tickloom.llm.tables import read_documents, read_pages, read_trusted_ids
+from tickloom.llm.tables import read_documents, read_embeddings, read_pages, read_trusted_ids
 from tickloom.llm.tokenizing import WordEncoder, tokenizer_path
+from tickloom.llm.whitening import fit_whitening, identity_error, whiten
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 #: The kinds of personal data that are counted one by one.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -98,3 +103,50 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similarity digest of each document."""
     docs = spread(read_documents(spark, data_dir), "doc_id")
     return fingerprint_texts(docs, learn_rarity(docs))
+
+
+def run_report(collapsed: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest and then first run, and digests of all runs and of the rest."""
+    longest = "array_min(transform(runs, run -> struct(-run.length AS brevity, run.start, run.period, run.length)))"
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || chr(10))"
+    return derive(collapsed, longest=longest).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        *(f"longest.{name}" for name in ("start", "length", "period")),
+        "1000 * longest.length div longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed_text, 256) AS collapsed_sha256",
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document repeats itself at least four times in a row, and a digest of it without the repeats."""
+    return run_report(collapse_runs(spread(read_documents(spark, data_dir), "doc_id")))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str, n_components: int = 8) -> DataFrame:
+    """Each vector's whitened coordinate on each leading component, and how white they are together."""
+    vectors = read_embeddings(spark, data_dir)
+    model = fit_whitening(vectors, n_components)
+    whitened = settle(whiten(vectors, model))
+    return whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)").select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long"),
+        "whitened",
+        F.get(F.lit(list(model.explained)).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error(whitened, len(model.explained))).alias("identity_error"),
+    )
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece tokens, with digests of their ids and of the text they decode to."""
+    model = PieceModel.read(tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    docs = spread(read_documents(spark, data_dir), "doc_id")
+    return decode_ids(encode_texts(docs, model), model).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )

@@ -20,6 +20,11 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(PAGES).parquet(table_path(data_dir, "pages"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of floats or doubles."""
+    return spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", "embedding")
+
+
 def read_trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``doc_id`` of documents that are labelled good and not labelled toxic."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
