@@ -49,7 +49,9 @@ class Tables:
             table = self.folder / f"{name}.parquet"
             table.mkdir(parents=True, exist_ok=True)
             file = table / f"part-{len(list(table.iterdir())):05d}.parquet"
-            pq.write_table(_arrow_table(reversed(list(rows)), INPUT_TABLES[name]), file)
+            # A running stream must not meet a file that is half written.
+            pq.write_table(_arrow_table(reversed(list(rows)), INPUT_TABLES[name]), draft := self.folder / "draft")
+            draft.rename(file)
         return self
 
     def sql(self, statement: str) -> pa.Table:

@@ -1,6 +1,13 @@
 """Market data on Spark: exchange messages to trades, bars, features and forecasts."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from tickloom.session import build_session
 
 __all__ = ["build_session"]
-__version__ = "0.2.0"
+__version__ = "0.3.0"
+
+# Tasks carry the functions they run, so this package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

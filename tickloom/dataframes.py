@@ -6,17 +6,20 @@ call into the JVM instead of one per operator, which matters when every micro-ba
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
-from typing import TypeVar
+from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tickloom.schemas import Columns
+from tickloom.schemas import Columns, ddl
 from tickloom.session import shared_folder
 
 T = TypeVar("T")
@@ -120,6 +123,28 @@ def one_row(spark: SparkSession, /, **values: object) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
+def arrow_schema(columns: Columns) -> pa.Schema:
+    """The columns as Arrow fields."""
+    return to_arrow_schema(StructType.fromDDL(ddl(columns)))
+
+
+def from_records(spark: SparkSession, records: Sequence[Mapping[str, object]], columns: Columns) -> DataFrame:
+    """A small DataFrame in one partition, from rows that are at hand."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema(columns))).coalesce(1)
+
+
+def measure_write(rows: DataFrame, write: Callable[[DataFrame], object], /, **aggregates: str) -> dict[str, Any]:
+    """Compute aggregates of the rows while ``write`` makes its one pass over them."""
+    observation = Observation()
+    write(rows.observe(observation, *(F.expr(formula).alias(name) for name, formula in aggregates.items())))
+    return observation.get
+
+
+def count_written(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
+    """Count the rows while ``write`` makes its one pass over them."""
+    return measure_write(rows, write, n_rows="count(*)")["n_rows"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the duration of a block that reads them several times."""

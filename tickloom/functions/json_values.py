@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from tickloom.dataframes import derive
 from tickloom.functions.times import parse_iso
 from tickloom.schemas import Columns
+from tickloom.session import REPEATED_JSON_KEYS, require_setting
 
 # Random, so that no text can bring its own.
 _END_MARK = uuid.uuid4().hex
-_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
@@ -28,7 +28,7 @@ def with_document(rows: DataFrame, text: str, shape: str) -> DataFrame:
     that are missing or do not fit are null on their own. Of a repeated key the last value counts;
     Spark offers that only as a setting of the session, which is turned on here.
     """
-    rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
+    require_setting(rows.sparkSession, REPEATED_JSON_KEYS)
     # The parser stops after the first value. A mark behind the text exposes anything in between.
     marked = derive(rows, _marked=f"""try_parse_json(concat('[', {text}, ', "{_END_MARK}"]'))""")
     document = f"""CASE WHEN try_variant_get(_marked, '$[1]', 'string') = '{_END_MARK}'

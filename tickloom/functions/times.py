@@ -26,6 +26,16 @@ def epoch_micros(moment: datetime | date) -> int:
     return (moment - _EPOCH) // timedelta(microseconds=1)
 
 
+def utc_day_of(moment: datetime) -> date:
+    """The UTC calendar day of a Python time."""
+    return (_EPOCH + timedelta(microseconds=epoch_micros(moment))).date()
+
+
+def duration_text(duration: timedelta) -> str:
+    """Spell a duration for a watermark."""
+    return f"{duration // timedelta(milliseconds=1)} milliseconds"
+
+
 def instant(micros: int) -> str:
     """A constant timestamp."""
     return f"timestamp_micros({micros}L)"

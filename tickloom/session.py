@@ -10,7 +10,20 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+#: Of a key that a JSON object repeats, the last value counts.
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+#: A job that drains a folder topic goes on to its end after it has repeated an unfinished micro-batch.
+DRAIN_ANY_SOURCE = "spark.sql.streaming.triggerAvailableNowWrapper.enabled"
+#: Rules with state need RocksDB. A stream that has begun with another store keeps it.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Each task merges the trades of a clock-time window before they are shuffled.
+MERGE_WINDOWS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+
 SESSION_DEFAULTS = {
+    REPEATED_JSON_KEYS: "true",
+    DRAIN_ANY_SOURCE: "true",
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    MERGE_WINDOWS_EARLY: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -25,6 +38,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def require_setting(spark: SparkSession, setting: str) -> None:
+    """Give a session of the caller's own one of the defaults, where Spark offers no option for a single job."""
+    spark.conf.set(setting, SESSION_DEFAULTS[setting])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make it the checkpoint folder.
 

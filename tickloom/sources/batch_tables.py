@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,12 +46,13 @@ def batch_folder(label: str) -> str:
 
 
 class AppendTable:
-    """A table that holds the rows of all its batches."""
+    """A table that holds the rows of all its batches, each in a folder per value of the ``partition_by`` columns."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns) -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.columns = columns
+        self._partition_by = partition_by
         self._order = Journal(self.folder.child("_order"))
 
     def has(self, label: str) -> bool:
@@ -69,9 +71,9 @@ class AppendTable:
                 seen.add(record["label"])
                 yield Batch(number, record["label"])
 
-    def batches(self) -> list[Batch]:
-        """All batches, oldest first."""
-        return sorted(self.newest_first())
+    def batches(self, first: int = 0) -> list[Batch]:
+        """The batches from the number ``first`` on, oldest first."""
+        return sorted(takewhile(lambda batch: batch.number >= first, self.newest_first()))
 
     def last_batch(self) -> Batch | None:
         """The newest batch, if any."""
@@ -91,7 +93,7 @@ class AppendTable:
     def write(self, rows: DataFrame, label: str) -> None:
         """Write one batch folder out of sight and then publish it."""
         draft = self.folder.draft_name()
-        rows.selectExpr(*casts(self.columns)).write.parquet(f"{self.folder.path}/{draft}")
+        rows.selectExpr(*casts(self.columns)).write.partitionBy(*self._partition_by).parquet(f"{self.folder.path}/{draft}")
         self.folder.publish(draft, batch_folder(label))
 
     def read(self) -> DataFrame:

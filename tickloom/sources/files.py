@@ -5,7 +5,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,6 +31,10 @@ class Folder:
         child.path = f"{self.path}/{name}"
         return child
 
+    def full_path(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._as_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         """Whether there is an entry of this name."""
         return self._files.exists(self._entry(name))
@@ -93,6 +97,16 @@ class Folder:
         return self.record_once(_IDENTITY, {"id": uuid.uuid4().hex[:16]})["id"]
 
 
+def first_missing(exists: Callable[[int], bool], known: int = 0) -> int:
+    """Count entries that are numbered from 0 without gaps: search on in doubling and then in halving steps."""
+    step = 1
+    while exists(known + step - 1):
+        known, step = known + step, 2 * step
+    while step := step // 2:
+        known += step * exists(known + step - 1)
+    return known
+
+
 class Journal:
     """Records numbered from 0 without gaps, so that a few probes find the newest and nothing is listed."""
 
@@ -101,14 +115,9 @@ class Journal:
         self._known = 0
 
     def length(self) -> int:
-        """The number of records: search on in doubling and then in halving steps."""
-        known, step = self._known, 1
-        while self._folder.has(f"{known + step - 1}.json"):
-            known, step = known + step, 2 * step
-        while step := step // 2:
-            known += step * self._folder.has(f"{known + step - 1}.json")
-        self._known = known
-        return known
+        """The number of records."""
+        self._known = first_missing(lambda number: self._folder.has(f"{number}.json"), self._known)
+        return self._known
 
     def append(self, record: dict[str, Any]) -> None:
         """Add a record."""
