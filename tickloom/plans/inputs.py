@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.trades import BarRules
 from tickloom.sources.catalog import Catalog, Versioned
+from tickloom.sources.daily_tables import Period
 from tickloom.sources.settings import bar_settings_from
 from tickloom.sources.tables import read_table, table_path
 
@@ -27,8 +28,8 @@ def read_usable_trades(spark: SparkSession, data_dir: str, bar_type: str) -> Dat
     return read_bar_rules(spark, data_dir).usable_trades(read_table(spark, data_dir, "trades"), bar_type)
 
 
-def read_bars_view(spark: SparkSession, data_dir: str, workspace: str) -> DataFrame:
+def read_bars_view(spark: SparkSession, data_dir: str, workspace: str, period: Period | None = None) -> DataFrame:
     """The stored bars through their versioned view in the workspace's catalog."""
     catalog = Catalog(spark, f"{workspace}/store")
     catalog.register(BARS_TABLE, table_path(data_dir, "stored_bars"))
-    return catalog.view(BARS_VIEW, BARS_TABLE).rows
+    return catalog.view(BARS_VIEW, BARS_TABLE, period).rows

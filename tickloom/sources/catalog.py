@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import ONLINE_LIST, ddl
 from tickloom.sources.batch_tables import COMPACT_OFTEN, KeyedTable
-from tickloom.sources.daily_tables import TICK_BAR_LAYOUT, DailyTable, TableLayout
+from tickloom.sources.daily_tables import TICK_BAR_LAYOUT, DailyTable, Period, TableLayout
 from tickloom.sources.files import Folder
 
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
@@ -63,7 +63,7 @@ class Versioned:
 
 @dataclass(frozen=True)
 class View:
-    """All rows and columns of one table version."""
+    """All columns of one table version, for all its rows or those of the period that was asked for."""
 
     name: Versioned
     parent: Versioned
@@ -99,28 +99,29 @@ class Catalog:
         """Make existing Parquet bars readable under a name, without copying or changing them."""
         self._declare(table, layout, external_path=path)
 
-    def read(self, table: Versioned) -> DataFrame:
-        """The bars of an offline or registered table."""
+    def read(self, table: Versioned, period: Period | None = None) -> DataFrame:
+        """The bars of an offline or registered table, or those of a ``period``."""
         record = self._tables.read_record(f"{table}.json")
         if record is None:
             raise MissingTableError(f"There is no table {table}.")
         if record["external_path"]:
-            return self.spark.read.schema(ddl(record["columns"])).parquet(record["external_path"])
-        return self.offline_table(table).read()
+            rows = self.spark.read.schema(ddl(record["columns"])).parquet(record["external_path"])
+            return period.of(rows) if period else rows
+        return self.offline_table(table).read(period)
 
-    def view(self, view: Versioned, table: Versioned | None = None) -> View:
+    def view(self, view: Versioned, table: Versioned | None = None, period: Period | None = None) -> View:
         """Get a view, or create it on ``table``. A view never moves to another table."""
         record = self._views.read_record(f"{view}.json")
         if record is None:
             if table is None:
                 raise MissingViewError(f"There is no view {view}; name a table to create it on.")
-            rows = self.read(table)
+            rows = self.read(table, period)
             self._views.write_record(f"{view}.json", {"parent": asdict(table)})
             return View(view, table, rows, created=True)
         parent = Versioned(**record["parent"])
         if table is not None and table != parent:
             raise ParentMismatchError(f"The view {view} belongs to {parent}, not to {table}.")
-        return View(view, parent, self.read(parent), created=False)
+        return View(view, parent, self.read(parent, period), created=False)
 
     def _declare(self, table: Versioned, layout: TableLayout, external_path: str | None) -> None:
         record = {**asdict(layout), "key": list(layout.key), "external_path": external_path}

@@ -5,31 +5,36 @@ journal says which batch holds the current version of each day. So a read is one
 every filter reaches, and the cost of an upsert does not depend on how long the history is.
 
 Quiet days would make tiny files, so the days of a month share one folder until that month outgrows it.
+A second partition column, the *reach*, says roughly how many days a row's other times lie from its event
+time. With it Spark also prunes the reads by those times, and misses no row that lasts unusually long.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import cached, derive, last_per_key, no_rows, quoted, union_all
-from tickloom.functions.times import utc_date
+from tickloom.dataframes import cached, count_written, derive, last_per_key, no_rows, quoted, summarize, union_all
+from tickloom.functions.times import MICROS_PER_DAY, epoch_micros, instant, micros_between, utc_date, utc_day_of
 from tickloom.schemas import BAR_KEY, STORED_BAR, Columns, casts, ddl
-from tickloom.sources.batch_tables import batch_folder
+from tickloom.sources.batch_tables import AppendTable, batch_folder
 from tickloom.sources.files import Folder, Journal
 
 #: A month with up to so many rows is not divided into days.
 SMALL_MONTH_ROWS = 200_000
 
-_DAY = "event_day"
+_DAY, _REACH = "event_day", "reach_days"
+_PARTITIONS: Columns = {"batch": "string", _DAY: "string", _REACH: "int"}
+_NO_DAY = "unknown"
 _DAY_OF_MONTH = r"(?<=\d-\d\d)-\d\d$"
-_ROWS_PER_FILE = 2_000_000
+# A reach is rounded up to one of these, so that a day has few files. Beyond the last it is null.
+_REACHES = (4, 64)
 # Which writer a row came from, and where it stood in that writer's input.
 _ORIGIN: Columns = {"_source": "string", "_seq": "bigint", "_pos": "bigint"}
 
@@ -52,6 +57,19 @@ class TableLayout:
 TICK_BAR_LAYOUT = TableLayout(STORED_BAR, BAR_KEY, "start_time")
 
 
+@dataclass(frozen=True)
+class Period:
+    """The rows whose timestamp ``column`` lies from ``first`` to ``last``, both included."""
+
+    column: str
+    first: datetime
+    last: datetime
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows of the period."""
+        return rows.where(f"`{self.column}` BETWEEN {instant(epoch_micros(self.first))} AND {instant(epoch_micros(self.last))}")
+
+
 class DailyTable:
     """A table with one row per key. One job at a time may write to it; readers are never disturbed."""
 
@@ -68,23 +86,41 @@ class DailyTable:
         """Whether the upsert with this label has been applied."""
         return self._folder.has(batch_folder(label))
 
-    def read(self) -> DataFrame:
-        """The current content. Later writes do not change the returned DataFrame."""
-        return self._scan(self._current()).drop(*_ORIGIN)
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The current content, or that of a ``period``. Later writes do not change the returned DataFrame.
+
+        Only files that can hold the period are opened. For a period of the event time no other folder is even listed.
+        """
+        days = self._current()
+        if period is None:
+            return self._scan(days).select(*self.layout.columns)
+        first, last = (utc_day_of(moment).isoformat() for moment in (period.first, period.last))
+        by_event_time = period.column == self.layout.event_time
+        if by_event_time:
+            lowest, highest = f"{_DAY}={first}", f"{_DAY}={last}"
+            days = {day: batch for day, batch in days.items() if lowest[: len(day)] <= day <= highest}
+        reach = "0" if by_event_time else _REACH
+        begins = f"try_cast({_DAY} AS date)"
+        ends = f"IF({_DAY} RLIKE r'{_DAY_OF_MONTH}', {begins}, last_day({begins}))"
+        too_far = f"datediff({begins}, DATE '{last}') > {reach} OR datediff(DATE '{first}', {ends}) > {reach}"
+        return period.of(self._scan(days).where(f"({too_far}) IS NOT TRUE")).select(*self.layout.columns)
 
     def seed(self, rows: DataFrame) -> None:
         """Copy in the first content, one row per key. A table that has content stays as it is."""
         if not self.has("seed") and not self._current():
             self._publish(rows.selectExpr(*casts(self.layout.columns)), self._rows_per_day(rows), "seed", untouched={})
 
-    def upsert(self, rows: DataFrame, label: str, retired: DataFrame | None = None, source: str | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, label: str, retired: DataFrame | None = None, source: str | None = None
+    ) -> int | None:
         """Insert or replace ``rows`` and remove the ``retired`` ones, unless this label has been applied.
 
         Without a ``source`` there is one row per key. With one, rows carry their arrival order as ``seq``
         and ``pos``, and a key keeps the source's last arrival even if the upserts come out of order.
+        Returns how many rows were written, with the others of their days.
         """
         if self.has(label):
-            return
+            return None
         writer = quoted(source or label)
         arrival = ["seq AS _seq", "pos AS _pos"] if source else []
         changes = rows.selectExpr(*casts(self.layout.columns), f"{writer} AS _source", *arrival, "true AS _stays")
@@ -95,15 +131,16 @@ class DailyTable:
         with cached(changes):
             current = self._current()
             touched = self._rows_per_day(changes)
-            if current and self.layout.event_time not in self.layout.key:
-                touched |= self._rows_per_day(self._scan(current).join(changes, list(self.layout.key), "left_semi"))
-            rewritten = {*touched, *map(_month_of, touched)}
-            held = self._scan({day: batch for day, batch in current.items() if day in rewritten})
+            if self.layout.event_time not in self.layout.key:
+                touched |= self._former_days(changes, current, touched, label)
+            rewritten = _folders_of(touched, current)
             precedence = [f"_source <=> {writer}", "_seq", "_pos", "_stays"]
+            held = self._scan(rewritten).drop(*_PARTITIONS)
             merged = last_per_key(union_all([held, changes]), self.layout.key, precedence)
-            untouched = {day: batch for day, batch in current.items() if day not in rewritten}
-            sizes = touched + self._rows_per_day(held)
-            self._publish(merged.where("_stays IS NOT FALSE").drop("_stays"), sizes, label, untouched)
+            months = {day: batch for day, batch in rewritten.items() if day == _month_of(day)}
+            sizes = touched + self._rows_per_day(self._scan(months)) if months else touched
+            untouched = dict(current.items() - rewritten.items())
+            return self._publish(merged.where("_stays IS NOT FALSE").drop("_stays"), sizes, label, untouched)
 
     def superseded(self) -> list[str]:
         """The day folders that new readers no longer need and that a retention rule may expire."""
@@ -116,12 +153,32 @@ class DailyTable:
         return next((record["days"] for _, record in self._versions.newest_first() if self.has(record["label"])), {})
 
     def _scan(self, days: Mapping[str, str]) -> DataFrame:
-        columns = {**self.layout.columns, **_ORIGIN}
+        columns = {**self.layout.columns, **_ORIGIN, **_PARTITIONS}
         paths = [f"{self._folder.path}/{batch}/{day}" for day, batch in sorted(days.items())]
-        return self.spark.read.schema(ddl(columns)).parquet(*paths) if paths else no_rows(self.spark, columns)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._folder.path)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, columns)
+
+    def _former_days(
+        self, changes: DataFrame, current: Mapping[str, str], touched: Counter[str], label: str
+    ) -> Counter[str]:
+        """The other days that hold a changed key, where the key does not tell the day.
+
+        A key past the greatest so far of its series, such as a product's next bar, is new, and a repeated one is
+        found in the day it names. Only for a key that is neither is the history searched.
+        """
+        *series, number = key = list(self.layout.key)
+        greatest = AppendTable(self.spark, f"{self._folder.path}/_greatest", {name: self.layout.columns[name] for name in key})
+        before = greatest.newest() or summarize(self._scan(current), series, **{number: f"max({number})"})
+        greatest.append(summarize(before.union(changes.select(key)), series, **{number: f"max({number})"}), label)
+
+        in_series = [F.col(f"asked.{name}").eqNullSafe(F.col(f"known.{name}")) for name in series]
+        is_old = [*in_series, F.expr(f"asked.{number} <= known.{number}")]
+        old = changes.select(key).alias("asked").join(before.alias("known"), is_old, "left_semi")
+        missing = old.join(self._scan(_folders_of(touched, current)), key, "left_anti")
+        return Counter() if missing.isEmpty() else self._rows_per_day(self._scan(current).join(missing, key, "left_semi"))
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
-        return derive(rows, **{_DAY: f"coalesce(string({utc_date(self.layout.event_time)}), 'unknown')"})
+        return derive(rows, **{_DAY: f"coalesce(string({utc_date(self.layout.event_time)}), '{_NO_DAY}')"})
 
     def _rows_per_day(self, rows: DataFrame) -> Counter[str]:
         return Counter({f"{_DAY}={day}": n for day, n in self._with_day(rows).groupBy(_DAY).count().collect()})
@@ -134,19 +191,31 @@ class DailyTable:
         whole = months.keys() - map(_month_of, untouched)
         return sorted(month.removeprefix(f"{_DAY}=") for month in whole if months[month] <= self._month_rows)
 
-    def _publish(self, rows: DataFrame, sizes: Counter[str], label: str, untouched: Mapping[str, str]) -> None:
-        """Write the days side by side, each in as many files as the largest of them needs."""
-        draft, batch, key = self._folder.draft_name(), batch_folder(label), self.layout.key
-        files_per_day = math.ceil(max(sizes.values(), default=1) / _ROWS_PER_FILE)
-        n_tasks = max(self.spark.sparkContext.defaultParallelism, sizes.total() // _ROWS_PER_FILE)
+    def _reach(self) -> str:
+        times = (name for name, kind in self.layout.columns.items() if kind == "timestamp")
+        farthest = f"greatest(0, {', '.join(f'abs({micros_between(self.layout.event_time, name)})' for name in times)})"
+        return f"CASE {' '.join(f'WHEN {farthest} <= {days * MICROS_PER_DAY} THEN {days}' for days in _REACHES)} END"
+
+    def _publish(self, rows: DataFrame, sizes: Counter[str], label: str, untouched: Mapping[str, str]) -> int:
+        """Write the days side by side. Spark splits the large ones and gives several small ones to a task."""
+        draft, batch = self._folder.draft_name(), batch_folder(label)
         month = F.regexp_replace(_DAY, _DAY_OF_MONTH, "")
         folder = F.when(month.isin(self._small_months(sizes, untouched)), month).otherwise(F.col(_DAY))
-        dealt = self._with_day(rows).withColumn(_DAY, folder)
-        dealt = dealt.repartition(n_tasks, _DAY, F.pmod(F.xxhash64(*key), F.lit(files_per_day)))
-        dealt.sortWithinPartitions(_DAY, *key).write.partitionBy(_DAY).parquet(f"{self._folder.path}/{draft}")
+        dealt = self._with_day(rows).withColumns({_DAY: folder, _REACH: F.expr(self._reach())}).hint("rebalance", _DAY)
+        n_written = count_written(
+            dealt.sortWithinPartitions(_DAY, _REACH, *self.layout.key),
+            lambda counted: counted.write.partitionBy(_DAY, _REACH).parquet(f"{self._folder.path}/{draft}"),
+        )
         written = dict.fromkeys(self._folder.child(draft).names(), batch)
         self._versions.append({"label": label, "days": {**untouched, **written}})
         self._folder.publish(draft, batch)
+        return n_written
+
+
+def _folders_of(days: Counter[str], current: Mapping[str, str]) -> dict[str, str]:
+    """The current folders that hold these days."""
+    wanted = {*days, *map(_month_of, days)}
+    return {day: batch for day, batch in current.items() if day in wanted}
 
 
 def _month_of(folder: str) -> str:
