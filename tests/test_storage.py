@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -18,7 +19,7 @@ from tickloom.schemas import BAR_KEY, STORED_BAR
 from tickloom.session import shared_folder
 from tickloom.sources.batch_tables import AppendTable, KeyedTable
 from tickloom.sources.catalog import Catalog, CatalogError, Versioned
-from tickloom.sources.daily_tables import DailyTable, TableLayout
+from tickloom.sources.daily_tables import DailyTable, Period, TableLayout
 from tickloom.sources.files import Folder, Journal
 from tickloom.sources.tables import table_path
 from tickloom.sources.topics import KafkaTopic, from_kafka_records, open_topic, to_kafka_records
@@ -97,7 +98,8 @@ def test_a_folder_topic_is_consumed_in_whole_batches(spark, workspace):
         for first, last in batches:
             topic.publish(messages(spark, first, last).repartition(5), f"from{first}")
         consumer.start(topic.stream(), lambda rows, _: received.append(column(rows, "seq"))).awaitTermination()
-    assert received == [list(range(40)), list(range(40, 90))]
+    # The first micro-batch of a new job only notes where it starts.
+    assert received == [[], list(range(40)), list(range(40, 90))]
     with pytest.raises(ValueError, match="folder topic"):
         open_topic(spark, f"{workspace}/topic", messages_per_batch=3)
 
@@ -143,7 +145,7 @@ def test_a_month_shares_one_folder_until_it_outgrows_it(spark, workspace):
     def upsert(label: str, **days: str | None) -> list[str]:
         rows = spark.createDataFrame(list(days.items()), "name string, day string")
         table.upsert(rows.selectExpr("name", "timestamp('2025-' || day || 'T00:00:00Z') AS at"), label)
-        return sorted(Path(file).parent.name.removeprefix("event_day=") for file in table.read().inputFiles())
+        return sorted(Path(file).parts[-3].removeprefix("event_day=") for file in table.read().inputFiles())
 
     assert upsert("first", a="01-01", b="01-02", c="02-01", d=None) == ["2025-01", "2025-02", "unknown"]
     assert upsert("grown", e="01-02", f="01-03") == ["2025-01-01", "2025-01-02", "2025-01-03", "2025-02", "unknown"]
@@ -186,6 +188,42 @@ def test_a_table_keeps_its_own_key_even_when_a_row_changes_its_day(spark, worksp
         TableLayout(COLUMNS, ("name",), "amount")
 
 
+def spoil(files) -> None:
+    for file in files:
+        file.write_text("deliberately corrupted for the test: reading this file is an error")
+
+
+@pytest.mark.parametrize("month_rows", [0, 1000], ids=["days", "months"])
+def test_a_period_is_read_whole_and_from_its_own_folders_alone(spark, tmp_path, capsys, month_rows):
+    lasting = {0: 100, 40: 60, 97: 3, 112: -3, 190: -85}
+    bars = [made_up.bar(24 * day, end_time=made_up.at(86_400 * (day + lasting.get(day, 0)))) for day in range(200)]
+    table = DailyTable(spark, str(tmp_path), month_rows=month_rows)
+    table.seed(frame(spark, [row for day, row in enumerate(bars) if day % 5 == 0 or 94 < day < 116], STORED_BAR))
+    first, last, stored = made_up.at(86_400 * 100), made_up.at(86_400 * 109), rows_of(table.read())
+
+    spoil(tmp_path.glob("batch=seed/event_day=2025-0[34589]*/reach_days=4/*.parquet"))
+    for name in ("end_time", "start_time"):
+        rows = table.read(Period(name, first, last))
+        assert_rows(rows, [row for row in stored if first <= row[name] <= last], BAR_KEY)
+        rows.explain("formatted")
+        assert re.search(rf"PartitionFilters: \[.*event_day.*\nPushedFilters: .*OrEqual\({name}", capsys.readouterr().out)
+    days = {str((first + timedelta(days=day)).date())[: 7 if month_rows else 10] for day in range(10)}
+    assert {Path(file).parts[-3].removeprefix("event_day=") for file in rows.inputFiles()} == days
+
+
+def test_new_and_repeated_keys_are_not_looked_for_in_the_history(spark, tmp_path):
+    layout = TableLayout({**COLUMNS, "at": "timestamp"}, ("name", "amount"), "at")
+    table = DailyTable(spark, str(tmp_path), layout, month_rows=0)
+
+    def dated(*rows: tuple[str, int, int]):
+        return frame(spark, [{"name": name, "amount": n, "at": made_up.at(86_400 * day)} for name, n, day in rows], layout.columns)
+
+    table.seed(dated(("busy", 0, 0), ("busy", 1, 0), ("busy", 2, 0), ("quiet", 0, 0)))
+    assert table.upsert(dated(("busy", 2, 1), ("busy", 3, 1)), "moved") == 5
+    spoil(tmp_path.glob("batch=*/event_day=2025-03-09/*/*.parquet"))
+    assert table.upsert(dated(("busy", 3, 1), ("busy", 4, 2), ("quiet", 1, 2), ("new", 0, 2)), "usual") == 5
+
+
 def test_salted_totals_and_joins_equal_plain_ones(spark):
     rows = spark.range(300).selectExpr("id", "CASE WHEN id < 200 THEN 'hot' WHEN id < 299 THEN string(id) END AS name")
     totals = with_group_totals(rows, "name", "id", n=("sum", "1"), last=("max", "id"))

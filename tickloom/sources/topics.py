@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
+import logging
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.schemas import MESSAGE, MESSAGE_ORDER
-from tickloom.sources.batch_tables import AppendTable
+from tickloom.dataframes import no_rows
+from tickloom.schemas import MESSAGE, MESSAGE_ORDER, casts, ddl
+from tickloom.session import DRAIN_ANY_SOURCE, require_setting
+from tickloom.sources.batch_tables import batch_folder
+from tickloom.sources.files import Folder, first_missing
 from tickloom.sources.tables import stream_files
+from tickloom.sources.topic_source import TopicSource, offset_folder, open_folder
+
+logger = logging.getLogger(__name__)
 
 KAFKA_SCHEME = "kafka://"
+#: Where a job that has no position yet begins: with the first message, or with the next one to be published.
+EARLIEST, LATEST = STARTS = ("earliest", "latest")
 
 
 class Topic(Protocol):
     """Anything that takes and yields rows with the columns of ``MESSAGE``."""
 
+    def has(self, label: str) -> bool:
+        """Whether the unit of work ``label`` is known to be published, so that publishing it would do nothing."""
+
     def publish(self, messages: DataFrame, label: str) -> None:
         """Append the messages of the unit of work ``label``."""
 
     def read(self) -> DataFrame:
         """All messages so far."""
 
-    def stream(self) -> DataFrame:
-        """All messages from the first on, as a stream."""
+    def stream(self, start: str = EARLIEST) -> DataFrame:
+        """The messages after a job's position, as a stream. ``start`` is one of :data:`STARTS`."""
 
 
 def open_topic(spark: SparkSession, address: str, messages_per_batch: int | None = None) -> Topic:
@@ -40,26 +53,61 @@ def open_topic(spark: SparkSession, address: str, messages_per_batch: int | None
 
 
 class FolderTopic:
-    """A topic in Parquet files. Publishing the same label twice delivers its messages once.
+    """A topic in Parquet files, as ``offset=<number>/batch=<label>``. Publishing a label twice delivers it once.
 
     A micro-batch always takes whole published batches. So messages stay in order without being
-    sorted, or gathered by key, when they are written.
+    sorted, or gathered by key, when they are written. A retention rule may empty the folders of old
+    offsets, but must leave the folders themselves.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = AppendTable(spark, path, MESSAGE)
+        self.spark = spark
+        self._folder = Folder(spark, path)
+        self._end = 0
+
+    def end_offset(self) -> int:
+        """The number of batches so far."""
+        self._end = first_missing(lambda offset: self._folder.has(offset_folder(offset)), self._end)
+        return self._end
+
+    def has(self, label: str) -> bool:
+        """Whether this label has been published. It lies where it was first tried, unless that attempt failed."""
+        attempt = self._folder.read_record(f"_attempts/{label}.json")
+        offsets = range(attempt["offset"], self.end_offset()) if attempt else ()
+        return any(self._folder.has(f"{offset_folder(offset)}/{batch_folder(label)}") for offset in offsets)
 
     def publish(self, messages: DataFrame, label: str) -> None:
-        """Append messages."""
-        self._table.append(messages, label)
+        """Append messages. They get their offset and become visible in one step."""
+        batch, draft = batch_folder(label), self._folder.draft_name()
+        if not self.has(label):
+            self._folder.child("_attempts").record_once(f"{label}.json", {"offset": self.end_offset()})
+            messages.selectExpr(*casts(MESSAGE)).write.parquet(f"{self._folder.path}/{draft}/{batch}")
+            self._folder.publish(draft, offset_folder(self.end_offset()))
 
     def read(self) -> DataFrame:
         """All messages so far."""
-        return self._table.read()
-
-    def stream(self) -> DataFrame:
-        """All messages from the first on, as a stream."""
-        return stream_files(self._table.spark, f"{self._table.folder.path}/batch=*", MESSAGE)
+        if not self.end_offset():
+            return no_rows(self.spark, MESSAGE)
+        return self.spark.read.schema(ddl(MESSAGE)).parquet(self._folder.path, recursiveFileLookup=True)
+
+    def stream(self, start: str = EARLIEST) -> DataFrame:
+        """The messages after a job's position, as a stream.
+
+        They are read by offset, through Arrow. On a file system that only Hadoop can open, Spark's file
+        source takes over, which lists all batches at every trigger and always starts with the first.
+        """
+        folder, first = self._folder.full_path(), {EARLIEST: 0, LATEST: self.end_offset()}[start]
+        try:
+            open_folder(folder)
+        except (OSError, pa.ArrowException) as refusal:
+            if start != EARLIEST:
+                raise
+            logger.warning("%s cannot be read by offset and is searched for new files instead: %s", folder, refusal)
+            return stream_files(self.spark, f"{folder}/offset=*/batch=*", MESSAGE)
+        require_setting(self.spark, DRAIN_ANY_SOURCE)
+        self.spark.dataSource.register(TopicSource)
+        reader = self.spark.readStream.format(TopicSource.name())
+        return reader.options(folder=folder, start=first, tasks=self.spark.sparkContext.defaultParallelism).load()
 
 
 class KafkaTopic:
@@ -77,6 +125,10 @@ class KafkaTopic:
         if messages_per_batch is not None:
             self.read_options["maxOffsetsPerTrigger"] = str(messages_per_batch)
 
+    def has(self, label: str) -> bool:
+        """Kafka remembers no labels."""
+        return False
+
     def publish(self, messages: DataFrame, label: str) -> None:
         """Append messages. Kafka has no use for the label."""
         to_kafka_records(messages).write.format("kafka").options(**self.write_options).save()
@@ -85,9 +137,10 @@ class KafkaTopic:
         """All messages so far."""
         return from_kafka_records(self.spark.read.format("kafka").options(**self.read_options).load())
 
-    def stream(self) -> DataFrame:
-        """All messages from the first on, as a stream."""
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.read_options).load())
+    def stream(self, start: str = EARLIEST) -> DataFrame:
+        """The messages after a job's position, as a stream."""
+        options = self.read_options | {"startingOffsets": start}
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
