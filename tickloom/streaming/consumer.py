@@ -3,7 +3,7 @@
 Spark replays an unfinished micro-batch with the same rows and number. Each micro-batch gets a
 label from that number, and every table ignores a label that it already has.
 
-Stateful jobs keep their state in such tables rather than in Spark's per-key state store. That lets
+The bar jobs keep their state in such tables rather than in Spark's per-key state store. That lets
 a micro-batch run through the batch operators, which spread a hot symbol over many tasks, where a
 per-key state operator would give all its trades to one.
 """
@@ -16,12 +16,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.dataframes import cached, derive
+from tickloom.dataframes import cached, derive, materialize
 from tickloom.operators.series import number_rows
 from tickloom.schemas import Columns
 from tickloom.sources.batch_tables import AppendTable
 from tickloom.sources.files import Folder, Journal
 
+FULL, MICRO_BATCH = "full", "micro_batch"
+
 # The columns that give the arrival order of frames, trades and messages.
 _ARRIVAL_COLUMNS = ("frame_id", "trade_seq", "seq", "pos")
 
@@ -54,6 +56,7 @@ class Consumer:
         if rows_per_step is not None and rows_per_step < 1:
             raise ValueError("A step must take at least one row.")
         self.spark = spark
+        self.path = path
         self.every_seconds = every_seconds
         self.rows_per_step = rows_per_step
         self.one_sequence = one_sequence
@@ -76,8 +79,16 @@ class Consumer:
         """The batch label of one unit of this consumer's work."""
         return f"{self.reading()}.{unit}"
 
+    def cause_of(self, label: str, n_rows: int) -> str:
+        """Why a unit of work was made when it was: its step was full, or its micro-batch had no more rows."""
+        return FULL if n_rows == self.rows_per_step else MICRO_BATCH
+
     def start(self, stream: DataFrame, process: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Call ``process(rows, label)`` for each micro-batch, or for each of its steps."""
+        return self.each_batch(stream, lambda rows, label: self.work_off(rows, label, process, self.rows_per_step))
+
+    def each_batch(self, stream: DataFrame, process: Callable[[DataFrame, str], None]) -> StreamingQuery:
+        """Call ``process(rows, label)`` for each whole micro-batch."""
         reading = self.reading()
         writer = stream.writeStream.option(
             "checkpointLocation", f"{self._folder.path}/checkpoints/{self._rewinds.length()}"
@@ -86,7 +97,16 @@ class Consumer:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self.every_seconds * 1000)} milliseconds")
-        return writer.foreachBatch(lambda rows, number: self._work_off(rows, f"{reading}.{number}", process)).start()
+        return writer.foreachBatch(lambda rows, number: process(rows, f"{reading}.{number}")).start()
+
+    def each_result(self, stateful: DataFrame, emit: Callable[[DataFrame, str], None]) -> StreamingQuery:
+        """Call ``emit(rows, label)`` with what one of Spark's stateful operators yields in each micro-batch.
+
+        Spark saves the state only as the rows are computed, so they are, even if ``emit`` has that label already.
+        """
+        if self.rows_per_step is not None:
+            raise ValueError("A job with state in Spark's store takes whole micro-batches; limit them at its source.")
+        return self.each_batch(stateful, lambda rows, label: emit(materialize(rows), label))
 
     def start_stages(self, **stages: Callable[[Consumer], StreamingQuery]) -> list[StreamingQuery]:
         """Start a chain of jobs that topics connect, each with its own progress under this folder.
@@ -94,13 +114,20 @@ class Consumer:
         If this consumer only works off what is there, each stage ends before the next one starts.
         """
         queries: list[StreamingQuery] = []
-        for name, start in stages.items():
-            path, one_sequence = f"{self._folder.path}/{name}", self.one_sequence and not queries
-            queries.append(start(Consumer(self.spark, path, self.every_seconds, self.rows_per_step, one_sequence)))
+        for number, (name, start) in enumerate(stages.items(), 1):
+            stage = self.last_stage if number == len(stages) else self._stage
+            queries.append(start(stage(f"{self._folder.path}/{name}", self.one_sequence and not queries)))
             if self.every_seconds is None:
                 queries[-1].awaitTermination()
         return queries
 
+    def last_stage(self, path: str, one_sequence: bool) -> Consumer:
+        """The consumer for the job that ends a chain."""
+        return self._stage(path, one_sequence)
+
+    def _stage(self, path: str, one_sequence: bool) -> Consumer:
+        return Consumer(self.spark, path, self.every_seconds, self.rows_per_step, one_sequence)
+
     def check_order(self, label: str, first: Sequence[int] | None, last: Sequence[int] | None) -> None:
         """Refuse a unit of work whose ``first`` arrival is not after the ``last`` of the unit before."""
         if first is None or not self.one_sequence:
@@ -111,10 +138,13 @@ class Consumer:
             raise OutOfOrderError(f"Arrival {first[0]} came after arrival {before['last'][0]} had taken effect.")
         marks.append({"label": label, "last": list(last)})
 
-    def _work_off(self, rows: DataFrame, label: str, process: Callable[[DataFrame, str], None]) -> None:
+    def work_off(
+        self, rows: DataFrame, label: str, process: Callable[[DataFrame, str], None], limit: int | None
+    ) -> None:
+        """Hand rows to ``process`` in arrival order, at most ``limit`` at a time, skipping steps that are done."""
         backlog = self._folder.child("backlog")
         # A replayed micro-batch must be divided as at its first attempt, even if the limit has changed.
-        limit = backlog.record_once(f"{label}.json", {"rows_per_step": self.rows_per_step})["rows_per_step"]
+        limit = backlog.record_once(f"{label}.json", {"rows_per_step": limit})["rows_per_step"]
         if limit is None or not (backlog.has(label) or _divide(rows, limit, backlog, label)):
             process(rows, label)
             return

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.dataframes import cached, materialize, one_row, spread, summarize
+from tickloom.dataframes import cached, count_written, materialize, one_row, spread, summarize
 from tickloom.operators.online_lists import append_bars, final_lists, gather_lists, last_entries
 from tickloom.operators.stored_bars import with_epoch_millis
 from tickloom.schemas import BAR, BAR_KEY, EPOCH_MILLIS, Columns
@@ -34,6 +34,7 @@ WRITE_LOG: Columns = {
     "n_messages": "bigint",
     "n_bytes": "bigint",
     "n_faulty": "bigint",
+    "n_written": "bigint",
     "first_seq": "bigint",
     "last_seq": "bigint",
     "seconds": "double",
@@ -49,7 +50,8 @@ def faulty_messages(consumer: Consumer) -> AppendTable:
 def write_log(consumer: Consumer) -> AppendTable:
     """The size and duration of each write of a job on the bar topic.
 
-    Its ``trigger`` is ``full`` if it took as many messages as a step may, and ``idle`` if no more were waiting.
+    ``trigger`` is the consumer's cause for it. ``n_written`` was counted by the write itself: the rows of the days or
+    the lists that it renewed. It is null where the write had been made before a restart.
     """
     return consumer.table("write_log", WRITE_LOG)
 
@@ -67,8 +69,8 @@ def start_offline_load(
     fields = {name: kind for name, kind in offline.layout.columns.items() if name not in EPOCH_MILLIS}
     reading = consumer.reading()
 
-    def process(bars: DataFrame, label: str) -> None:
-        offline.upsert(with_epoch_millis(bars), label, source=reading)
+    def process(bars: DataFrame, label: str) -> int | None:
+        return offline.upsert(with_epoch_millis(bars), label, source=reading)
 
     return start_on_bars(messages, process, consumer, fields, offline.layout.key, needs_order=False)
 
@@ -84,31 +86,34 @@ def start_online_load(
     ``on_append`` sees the result of ``append_bars`` before the lists change, so it too sees every
     bar exactly once.
     """
+    return start_on_bars(messages, lambda bars, label: add_to_lists(bars, online, label, on_append), consumer)
 
-    def process(bars: DataFrame, label: str) -> None:
-        if online.has(label):
-            return
-        held = decode_lists(online.read().join(bars.select("product_id").distinct(), "product_id"))
-        if on_append:
-            appended = materialize(append_bars(held, bars))
-            on_append(appended, label)
-            lists = gather_lists(last_entries(appended, ["offer_no"]))
-        else:
-            lists = final_lists(held, bars)
-        online.upsert(encode_lists(lists), label)
 
-    return start_on_bars(messages, process, consumer)
+def add_to_lists(
+    bars: DataFrame, online: KeyedTable, label: str, on_append: Callable[[DataFrame, str], None] | None = None
+) -> int | None:
+    """Offer bars to their products' lists, unless this label has been applied, and return how many lists were written."""
+    if online.has(label):
+        return None
+    held = decode_lists(online.read().join(bars.select("product_id").distinct(), "product_id"))
+    if on_append:
+        appended = materialize(append_bars(held, bars))
+        on_append(appended, label)
+        lists = gather_lists(last_entries(appended, ["offer_no"]))
+    else:
+        lists = final_lists(held, bars)
+    return count_written(encode_lists(lists), lambda counted: online.upsert(counted, label))
 
 
 def start_on_bars(
     messages: DataFrame,
-    process: Callable[[DataFrame, str], None],
+    process: Callable[[DataFrame, str], int | None],
     consumer: Consumer,
     fields: Columns = BAR,
     key: Sequence[str] = BAR_KEY,
     needs_order: bool = True,
 ) -> StreamingQuery:
-    """Hand each step's usable bars to ``process``, set the rest aside and log the write."""
+    """Hand each step's usable bars to ``process``, set the rest aside and log the write with the count it returns."""
     set_aside, log = faulty_messages(consumer), write_log(consumer)
 
     def decode(batch: DataFrame, label: str) -> None:
@@ -129,13 +134,14 @@ def start_on_bars(
                 consumer.check_order(label, size.first, size.last)
             if size.n_faulty:
                 set_aside.append(bar_message_faults(decoded), label)
-            process(usable_bars(decoded, fields), label)
+            n_written = process(usable_bars(decoded, fields), label)
         seconds = time.monotonic() - started
         logger.info("Wrote %d messages (%d faulty) in %.1f s.", size.n_messages, size.n_faulty, seconds)
         entry = one_row(
             consumer.spark,
             label=label,
-            trigger="full" if size.n_messages == consumer.rows_per_step else "idle",
+            trigger=consumer.cause_of(label, size.n_messages),
+            n_written=n_written,
             **{name: size[name] for name in ("n_messages", "n_bytes", "n_faulty")},
             first_seq=size.first.seq,
             last_seq=size.last.seq,
