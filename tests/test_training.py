@@ -46,6 +46,16 @@ def test_the_linear_model_reaches_the_least_squared_error(spark, sample, rows):
     assert abs(residuals.mean()) < 1e-6
 
 
+def test_ten_thousand_products_get_their_exact_terms(spark):
+    rows = spark.range(40_000).selectExpr("id % 10000 AS n", "sin(id) + n / 100 AS x", "cos(id * id) AS y", "0.1D AS flat")
+    rows = derive(rows, product_id="string(n)", fixed="sqrt(n)", twin="2 * x", target="3 * x - y + n % 7")
+    formula = LeastSquares().fit(rows, ["x", "y", "twin", "fixed", "flat"], 40_000)
+    assert formula.effects.count() == 10_000
+    assert formula.predict(rows).selectExpr("max(abs(target - forecast))").first()[0] < 1e-4
+    unseen = formula.predict(derive(rows, product_id="'new'")).selectExpr("avg(target - forecast)").first()[0]
+    assert abs(unseen) < 1e-9
+
+
 @pytest.mark.parametrize("challenger", [LeastSquares(), BoostedTrees(n_trees=4)], ids=["linear", "trees"])
 def test_test_rows_do_not_influence_a_fit(rows, challenger):
     spoiled = derive(rows, target="IF(split = 'test', 1000, target)", close="IF(split = 'test', 1e9, close)")
@@ -70,7 +80,7 @@ def test_one_wild_price_does_not_spoil_the_trees(spark, sample, tables):
     bars = sample.rows("stored_bars")
     complete = [bar for bar in by_hand.priced_series(bars)["BTC-USD"] if None not in bar.values()]
     complete[len(complete) // 2]["close"] *= 10
-    # Only the first tree can be led astray, and few later ones have the least chance to make up for it.
+    # Few trees have the least chance to make up for one that was led astray.
     result = training.boosted_tree_model(spark, tables.add(stored_bars=bars).dir, trees=BoostedTrees(n_trees=10))
     train = result.where("split = 'train'").toArrow().to_pandas()
     assert train.target.max() > 800 and train.forecast.abs().max() < 5
@@ -80,7 +90,8 @@ def test_one_wild_price_does_not_spoil_the_trees(spark, sample, tables):
 def test_the_trees_use_the_product_even_if_each_has_one_row(rows):
     few = rows.where("split = 'train'").limit(1).selectExpr("*", "explode(sequence(0, 3)) AS n")
     few = materialize(derive(few, product_id="string(n)", target="double(n = 2)"))
-    trees = BoostedTrees(n_trees=1, min_leaf_rows=1, row_share=1.0, input_share=1.0, outlier_share=0.0)
+    exact = {"loss": "squared", "learning_rate": 1.0, "l2": 0.0, "row_share": 1.0, "input_share": 1.0}
+    trees = BoostedTrees(n_trees=1, min_leaf_rows=1, min_product_rows=1, **exact)
     assert column(fit_model(trees, few, STANDARD_FEATURES).predict(few), "forecast", "n") == [0, 0, 1, 0]
 
 

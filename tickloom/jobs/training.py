@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.dataframes import derive, materialize, no_rows, one_row, side_by_side, union_all
 from tickloom.models.baselines import BASELINE_KINDS, MOVING_AVERAGE, MovingAverage, TrainMean, by_model, with_baselines
-from tickloom.models.challengers import CHALLENGER_KINDS, Challenger, fit_model
+from tickloom.models.challengers import CHALLENGER_KINDS, Challenger, fit_model, model_settings
 from tickloom.models.evaluation import METRICS, RegistrationRule, best_model, choose_models, scores
 from tickloom.models.registry import STANDARD_MODEL_NAME, Registry
 from tickloom.operators.feature_config import STANDARD_FEATURES, FeatureConfig
@@ -86,7 +86,7 @@ class TrainingSettings:
         """Settings that run exactly the named baselines and challengers, each with its arguments."""
         _refuse_unknown(models, BASELINE_KINDS | CHALLENGER_KINDS)
         baselines, challengers = (
-            {name: kinds[name](**(arguments or {})) for name, arguments in models.items() if name in kinds}
+            {name: model_settings(kinds[name], arguments) for name, arguments in models.items() if name in kinds}
             for kinds in (BASELINE_KINDS, CHALLENGER_KINDS)
         )
         return cls(baselines=baselines, challengers=challengers, **others)

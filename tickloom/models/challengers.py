@@ -2,48 +2,52 @@
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from typing import Protocol
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
+from typing import Any, TypeVar
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.dataframes import materialize
-from tickloom.operators.feature_config import CALENDAR_PERIODS, FeatureConfig
+from tickloom.models.boosting import BoostedTrees
+from tickloom.models.least_squares import LeastSquares, LinearFormula
+from tickloom.models.trees import Forest
+from tickloom.operators.feature_config import FeatureConfig
 from tickloom.operators.features import model_inputs
 from tickloom.operators.labels import TRAIN
-from tickloom.schemas import BAR_KEY
 from tickloom.sources.files import Folder
 
+T = TypeVar("T")
+
 LINEAR = "linear"
 BOOSTED_TREES = "boosted_trees"
 CHALLENGERS = (LINEAR, BOOSTED_TREES)
 
+#: The settings of one kind of model.
+Challenger = LeastSquares | BoostedTrees
+CHALLENGER_KINDS = {LINEAR: LeastSquares, BOOSTED_TREES: BoostedTrees}
+
+_FORECASTERS = {LINEAR: LinearFormula, BOOSTED_TREES: Forest}
 _RECORD = "model.json"
-_COLUMNS = {"featuresCol": "_inputs", "labelCol": "target", "predictionCol": "forecast"}
-_ROWS_FOR_ONE_TASK = 2_500
 
 
 @dataclass(frozen=True)
 class FittedModel:
     """A model with all that scoring needs: its product coding, scaling, features and horizon."""
 
-    pipeline: PipelineModel
+    forecaster: LinearFormula | Forest
     features: FeatureConfig
     horizon: int
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``forecast`` to complete feature rows."""
-        return self.pipeline.transform(rows).selectExpr(*rows.columns, "forecast")
+        return self.forecaster.predict(rows)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
-        self.pipeline.save(f"{path}/pipeline")
-        Folder(spark, path).write_record(_RECORD, {"feature_config": self.features.to_json(), "horizon": self.horizon})
+        self.forecaster.save(spark, path)
+        kind = next(name for name, kind in _FORECASTERS.items() if isinstance(self.forecaster, kind))
+        record = {"kind": kind, "feature_config": self.features.to_json(), "horizon": self.horizon}
+        Folder(spark, path).write_record(_RECORD, record)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedModel:
@@ -52,106 +56,19 @@ class FittedModel:
         if record is None:
             raise FileNotFoundError(f"{path} holds no completely saved model.")
         features = FeatureConfig.from_json(record["feature_config"])
-        return cls(PipelineModel.load(f"{path}/pipeline"), features, record["horizon"])
-
+        return cls(_FORECASTERS[record["kind"]].load(spark, path), features, record["horizon"])
 
-class Challenger(Protocol):
-    """The settings of one kind of model."""
 
-    def fit(self, train: DataFrame, inputs: list[str], n_rows: int) -> PipelineModel:
-        """Fit ``target`` on the ``n_rows`` train rows."""
-
-
-@dataclass(frozen=True)
-class LeastSquares:
-    """A linear model of the standardised inputs and one indicator per product.
-
-    Calendar positions are not quantities and are left out unless ``with_calendar`` is set. Prices
-    and their averages are nearly collinear; ``jitter`` keeps the normal equations solvable and is
-    far too small to act as a penalty. Spark solves them for up to 4,096 inputs and products together
-    and fails beyond that; choose the iterative ``solver`` ``l-bfgs`` then.
-    """
-
-    with_calendar: bool = False
-    jitter: float = 1e-11
-    solver: str = "normal"
-
-    def fit(self, train: DataFrame, inputs: list[str], n_rows: int) -> PipelineModel:
-        """Solve the normal equations, which are summed in one distributed pass."""
-        numbers = [name for name in inputs if self.with_calendar or name not in CALENDAR_PERIODS.values()]
-        stages = [
-            *_product_indicators(),
-            VectorAssembler(inputCols=numbers, outputCol="_numbers"),
-            StandardScaler(inputCol="_numbers", outputCol="_scaled", withMean=True),
-            VectorAssembler(inputCols=["_scaled", "_indicators"], outputCol="_inputs"),
-            LinearRegression(**_COLUMNS, regParam=self.jitter, solver=self.solver),
-        ]
-        return Pipeline(stages=stages).fit(train)
-
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """Gradient-boosted trees on the inputs and one indicator per product, which outliers cannot dominate.
-
-    Spark fits the first tree by squared error at full weight and the others by absolute loss. So for
-    the fit the ``outlier_share`` of lowest and of highest targets is pulled in to the rest. No row is lost.
-    """
-
-    n_trees: int = 300
-    learning_rate: float = 0.01
-    max_depth: int = 5
-    min_leaf_rows: int = 8
-    row_share: float = 0.7
-    input_share: float = 0.7
-    n_bins: int = 32
-    outlier_share: float = 0.01
-    seed: int = 0
-
-    def fit(self, train: DataFrame, inputs: list[str], n_rows: int) -> PipelineModel:
-        """Grow the trees. The same rows give the same model on any cluster."""
-        assembler = VectorAssembler(inputCols=[*inputs, "_indicators"], outputCol="_inputs")
-        coding = Pipeline(stages=[*_product_indicators(), assembler]).fit(train)
-        trees = GBTRegressor(
-            **_COLUMNS,
-            lossType="absolute",
-            maxIter=self.n_trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(self.input_share),
-            maxBins=self.n_bins,
-            seed=self.seed,
-        )
-        # Rounding bounds the state of the exact percentiles, which unlike sketches ignore the partitioning.
-        shares = f"array({self.outlier_share}, {1 - self.outlier_share})"
-        lowest, highest = train.selectExpr(f"percentile(round(target, 4), {shares})").first()[0]
-        target = F.greatest(F.lit(lowest), F.least(F.lit(highest), "target")).alias("target")
-        # Without their metadata the indicators count as numbers, which Spark accepts for any number of rows.
-        numbers = F.col("_inputs").alias("_inputs", metadata={"all_numeric": True})
-        # Rows are sampled per partition, so the layout follows from the rows alone. Every tree level is a
-        # Spark job, which makes few tasks best for few rows.
-        n_tasks = math.ceil(math.sqrt(n_rows / _ROWS_FOR_ONE_TASK))
-        rows = train.repartition(n_tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
-        return PipelineModel([*coding.stages, trees.fit(materialize(coding.transform(rows).select(numbers, target)))])
-
-
-CHALLENGER_KINDS = {LINEAR: LeastSquares, BOOSTED_TREES: BoostedTrees}
+def model_settings(kind: type[T], arguments: Mapping[str, Any] | None) -> T:
+    """The settings of a model from an entry of a settings file. A name that it does not know is refused."""
+    known = [field.name for field in fields(kind)]
+    if unknown := sorted((arguments or {}).keys() - set(known)):
+        raise ValueError(f"{kind.__name__} has the settings {known}, but not {unknown}.")
+    return kind(**(arguments or {}))
 
 
 def fit_model(challenger: Challenger, rows: DataFrame, features: FeatureConfig, horizon: int = 1) -> FittedModel:
-    """Fit on the train split of ``rows``. Without train rows the model forecasts no change."""
+    """Fit on the train split of ``rows``. Without train rows the model has no trees, and forecasts no change."""
     train = rows.where(f"split = '{TRAIN}'")
     n_rows = train.count()
-    if n_rows == 0:
-        no_change = SQLTransformer(statement="SELECT *, 0D AS forecast FROM __THIS__")
-        return FittedModel(PipelineModel([no_change]), features, horizon)
-    return FittedModel(challenger.fit(train, model_inputs(features), n_rows), features, horizon)
-
-
-def _product_indicators() -> list[Estimator]:
-    """The last code is that of unseen products, which thus set no indicator."""
-    return [
-        StringIndexer(inputCol="product_id", outputCol="_product", handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCol="_product", outputCol="_indicators", dropLast=True),
-    ]
+    return FittedModel(challenger.fit(train, model_inputs(features), n_rows) if n_rows else Forest(()), features, horizon)

@@ -10,8 +10,9 @@ from tickloom.dataframes import materialize
 from tickloom.jobs.training import Experiments, TrainingSettings, run_experiments, train
 from tickloom.models.backtests import walk_forward
 from tickloom.models.baselines import by_model, multistep_forecasts, with_baselines
-from tickloom.models.challengers import BoostedTrees, Challenger, FittedModel, LeastSquares, fit_model
+from tickloom.models.challengers import BoostedTrees, Challenger, FittedModel, LeastSquares, fit_model, model_settings
 from tickloom.models.evaluation import RegistrationRule, choose_models, logged_errors, scores
+from tickloom.models.trees import read_nodes
 from tickloom.operators.feature_config import STANDARD_FEATURES
 from tickloom.operators.features import serving_rows
 from tickloom.operators.labels import label_bars, training_rows
@@ -26,6 +27,7 @@ from tickloom.sources.tables import read_table, write_table
 # likewise so that their results compare, and report the sensible verdict beside it.
 COMPATIBLE_RULE = RegistrationRule.BASELINE_BETTER
 STANDARD_EXPERIMENTS = Path(__file__).with_name("experiments.json")
+STANDARD_TREES = Path(__file__).with_name("boosted_trees.json")
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +68,14 @@ def boosted_tree_model(
     return model.predict(rows).selectExpr(*BAR_KEY, "split", "target", "forecast")
 
 
+def huber_model_export(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, settings_file: Path = STANDARD_TREES
+) -> DataFrame:
+    """Fit the boosted trees that a settings file describes, and return their written table of nodes."""
+    *_, path = _fit_and_save(spark, data_dir, workspace, model_settings(BoostedTrees, read_settings(settings_file)))
+    return read_nodes(spark, path)
+
+
 def train_save_load_score(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Score the online store with the linear model as fitted and as loaded back from its files."""
     _, fitted, path = _fit_and_save(spark, data_dir, workspace, LeastSquares())
