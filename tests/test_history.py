@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date
 
 import pytest
 
 from tests.made_up import RULES, at, bar, element, fetch
 from tests.support import assert_rows, column, frame, rows_of
+from tests.test_storage import spoil
 from tickloom.jobs.history import PageCache, repair_backfill
 from tickloom.plans import ingest, stores
 from tickloom.plans.inputs import BARS_TABLE, read_bar_rules
 from tickloom.schemas import BAR_KEY, STORED_BAR
 from tickloom.sources.catalog import Catalog
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import INPUT_TABLES, read_table
 
 CURSOR = 1_741_478_400_000_000_001
 DAY = 86_400
@@ -91,6 +93,19 @@ def test_cached_pages_never_change(spark, tables, workspace):
     assert values(cache.pages().drop("trades"), "since_ns") == values(result, "since_ns")
 
 
+def test_a_rerun_neither_reads_other_pairs_nor_shuffles_the_cache(spark, tmp_path, capsys):
+    cache, columns = PageCache(spark, str(tmp_path)), INPUT_TABLES["history_pages"]
+    cache.add(frame(spark, [fetch(1, 10, [element(1)], 20, pair="MID/USD")], columns))
+    spoil(tmp_path.glob("pages/batch=1/*/*.parquet"))
+    fetches = frame(spark, [fetch(2, 10, [element(1)], 20), fetch(3, 20, [element(2)], 30)], columns)
+    cache.add(fetches.where("fetch_id = 2"))
+    cache.add(fetches)
+    assert column(cache.edges_around(3), "is_new", "since_ns") == [False, True]
+    cache.hits(fetches).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<pair:string,since_ns:bigint>" in plan and not re.search(r"\bExchange", plan)
+
+
 def test_the_range_ends_with_the_first_page_that_reaches_the_run_day(spark, tables):
     fetches = [
         fetch(1, 10, [element(-0.001), element(0), element(2 * DAY), element(DAY)], 20),
@@ -150,6 +165,7 @@ def test_pages_that_fill_holes_leave_the_trades_of_a_fresh_run(spark, tables, wo
 def test_a_repair_retires_stale_bars_and_leaves_other_products_and_writers_alone(spark, tables, workspace, monkeypatch):
     # A file per day, as in a busy table, shows which days a repair rewrites.
     monkeypatch.setattr("tickloom.sources.daily_tables.DailyTable._small_months", lambda *_: [])
+
     def page(fetch_id: int, first: int, last: int, pair: str = "LOW/USD") -> dict:
         return fetch(fetch_id, first, [element(second) for second in range(first, last + 1)], last, pair)
 
@@ -166,3 +182,17 @@ def test_a_repair_retires_stale_bars_and_leaves_other_products_and_writers_alone
     files = set(offline.read().inputFiles())
     assert untouched and untouched < files
     assert set(stores.backfill_job(spark, tables.dir, workspace).inputFiles()) == files
+
+
+def test_a_backfill_goes_on_from_the_last_bar_before_a_new_page(spark, tables, workspace):
+    dice, runs = random.Random(2), [[], [], []]
+    for number in range(60):
+        trades = [element(number // 2 + dice.randrange(2), dice.choice("bbs"), str(10 + number)) for _ in range(5)]
+        run = 2 if number == 57 else number % 7 == 3
+        runs[run].append(fetch(number, number, trades, 0, pair=("LOW/USD", "LOW-USD")[number % 2]))
+    tables.add(**RULES)
+    for fetches in runs:
+        result = stores.backfill_job(spark, tables.add(history_pages=fetches).dir, workspace)
+    assert_rows(result, rows_of(stores.backfill_job(spark, tables.dir)), BAR_KEY)
+    refolded = spark.read.parquet(f"{workspace}/bars").where("revision LIKE '%.3'")
+    assert set(column(refolded, "last_trade_seq")) == {57, 59}

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.dataframes import as_lookup, derive, materialize, spread, union_all
+from tickloom.dataframes import as_lookup, derive, materialize, spread, summarize, union_all
+from tickloom.jobs.bar_history import BarHistory
 from tickloom.operators.history import (
     EDGES,
     PAGE,
@@ -20,11 +20,11 @@ from tickloom.operators.history import (
     page_trades,
     with_edges,
 )
-from tickloom.operators.stored_bars import compare_contents, with_epoch_millis
-from tickloom.operators.tick_bars import finished_bars, fold_tick_bars, one_bar_per_key
+from tickloom.operators.stored_bars import compare_contents
+from tickloom.operators.tick_bars import RAW_TICK_BAR, carried_state, fold_tick_bars
 from tickloom.operators.trades import TICK_IMBALANCE, BarRules
-from tickloom.schemas import BAR, BAR_KEY, TRADE, Columns
-from tickloom.sources.batch_tables import AppendTable, KeyedTable
+from tickloom.schemas import TRADE, Columns
+from tickloom.sources.batch_tables import AppendTable, KeyedTable, batch_folder
 from tickloom.sources.daily_tables import DailyTable
 from tickloom.sources.files import Folder
 from tickloom.sources.history_answers import parse_answers
@@ -34,42 +34,63 @@ from tickloom.sources.topics import Topic
 
 _PAGE_TRADE: Columns = {"since_ns": "bigint", "pos": "bigint", **TRADE}
 _OPENING_TRADE: Columns = {**_PAGE_TRADE, "repeats": "boolean"}
-_BACKFILLED_BAR: Columns = {**BAR, "run": "int", "retired": "boolean"}
+_FOLDER = "pair_folder"
+# A pair is any text, so its folder is named by a hash. This many make it rare that two pairs share one.
+_FOLDER_OF_PAIR = "int(pmod(xxhash64(pair), 65536))"
 
 
 class PageCache:
-    """The pages downloaded so far, parsed. A cached page is never added again or changed."""
+    """The pages downloaded so far, parsed, in a folder per pair. A cached page is never added again or changed."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
-        self._table = AppendTable(spark, f"{path}/pages", {**PAGE, **EDGES, "added_in_run": "int"})
+        columns = {**PAGE, **EDGES, "added_in_run": "int", _FOLDER: "int"}
+        self._table = AppendTable(spark, f"{path}/pages", columns, partition_by=[_FOLDER])
 
     def add(self, fetches: DataFrame) -> None:
         """Make a run that adds the missing pages. Fetches of cached pages are not even parsed."""
         last = self._table.last_batch()
         run = int(last.label) + 1 if last else 1
-        missing = spread(fetches, "fetch_id").join(self.pages(), list(PAGE_ID), "left_anti")
-        self._table.append(derive(with_edges(choose_pages(parse_answers(missing))), added_in_run=str(run)), str(run))
+        missing = fetches.join(as_lookup(self.hits(fetches)), list(PAGE_ID), "left_anti") if last else fetches
+        pages = with_edges(choose_pages(parse_answers(spread(missing, "fetch_id"))))
+        placed = derive(pages, added_in_run=str(run), **{_FOLDER: _FOLDER_OF_PAIR})
+        self._table.append(placed.hint("rebalance", _FOLDER).sortWithinPartitions(_FOLDER, *PAGE_ID), str(run))
+
+    def hits(self, fetches: DataFrame) -> DataFrame:
+        """The pair and cursor of the fetches whose page is cached.
+
+        Only those two columns of the fetched pairs are read, and up to the broadcast limit the cursors go to them.
+        """
+        asked = as_lookup(fetches.select(*PAGE_ID).distinct())
+        return self._in_folders_of(asked).select(*PAGE_ID).join(asked, list(PAGE_ID), "left_semi")
 
     def pages(self, run: int | None = None) -> DataFrame:
         """All pages, or those of one run, with their trades, next cursor and the run that added them."""
-        return (self._table.read() if run is None else self._table.read_batches([str(run)])).drop(*EDGES, "batch")
+        pages = self._table.read() if run is None else self._table.read_batches([str(run)])
+        return pages.select(*PAGE, "added_in_run")
+
+    def trades(self, pairs: DataFrame) -> DataFrame:
+        """The trades of some pairs, without the overlap of their pages."""
+        return page_trades(self._in_folders_of(pairs).select(*PAGE).join(pairs, "pair", "left_semi"))
 
     def edges_around(self, run: int) -> DataFrame:
         """The edges of the pages that the cache held after a run, for the pairs to which it added one."""
-        edges = self._table.read().where(f"added_in_run <= {run}").join(
-            self.pages(run).select("pair").distinct(), "pair"
-        )
+        pairs = as_lookup(self.pages(run).select("pair").distinct())
+        edges = self._in_folders_of(pairs).where(f"added_in_run <= {run}").join(pairs, "pair")
         return materialize(edges.selectExpr(*PAGE_ID, "fetch_id", *EDGES, f"added_in_run = {run} AS is_new"))
 
     def fruitful_runs(self) -> list[int]:
         """The runs that added at least one page, in order."""
-        return self.pages().selectExpr("sort_array(collect_set(added_in_run))").first()[0]
+        return sorted(int(run) for run in self._table.labels() if self._table.folder.child(batch_folder(run)).names())
 
     def label(self, run: int) -> str:
         """A batch label for work on this cache as a run left it."""
         return f"{self.folder.identity()}.{run}"
 
+    def _in_folders_of(self, pairs: DataFrame) -> DataFrame:
+        folders = pairs.selectExpr(f"collect_set({_FOLDER_OF_PAIR})").first()[0]
+        return self._table.read().where(f"{_FOLDER} IN ({', '.join(map(str, folders)) or 'NULL'})")
+
 
 def publish_history(fetches: DataFrame, cache: PageCache, trades: Topic) -> None:
     """Cache new pages and publish what they add, so that the topic holds each trade of all pages once."""
@@ -86,8 +107,8 @@ def backfill(fetches: DataFrame, rules: BarRules, offline: DailyTable, workspace
     """Go from history answers through trades and tick-imbalance bars to the offline table.
 
     Each stage writes under ``workspace``, and a rerun goes on from there. New pages, also those that
-    fill a hole, add only their own trades. Their products' bars are built again, and those that an
-    earlier run wrote and that no longer exist are retired. Other products and other jobs' keys are left alone.
+    fill a hole, add only their own trades. A symbol's fold goes on from its last bar before the first new page,
+    and bars that an earlier run wrote and that no longer exist are retired. All other keys are left alone.
     """
     stages = _BackfillStages(fetches.sparkSession, workspace)
     cache = stages.cache
@@ -97,8 +118,7 @@ def backfill(fetches: DataFrame, rules: BarRules, offline: DailyTable, workspace
         if not stages.bars.has(cache.label(run)):
             stages.add_trades(run)
             stages.rebuild_bars(run, rules)
-        changes = with_epoch_millis(stages.bars.read().where(f"run = {run}"))
-        offline.upsert(changes.where("NOT retired"), cache.label(run), retired=changes.where("retired"))
+        stages.bars.deliver(offline, cache.label(run))
 
 
 def repair_backfill(fetches: DataFrame, rules: BarRules, offline: DailyTable, workspace: str) -> DataFrame:
@@ -115,7 +135,7 @@ class _BackfillStages:
         self.cache = PageCache(spark, f"{workspace}/page_cache")
         self.openings = KeyedTable(spark, f"{workspace}/opening_trades", _OPENING_TRADE, ["symbol", "since_ns"])
         self.later = AppendTable(spark, f"{workspace}/later_trades", _PAGE_TRADE)
-        self.bars = KeyedTable(spark, f"{workspace}/bars", _BACKFILLED_BAR, BAR_KEY)
+        self.bars = BarHistory(spark, f"{workspace}/bars")
 
     def add_trades(self, run: int) -> None:
         label = self.cache.label(run)
@@ -123,16 +143,28 @@ class _BackfillStages:
         self.openings.upsert(as_trades(mark_overlap(self.cache.edges_around(run)), "array(opening)", "repeats"), label)
 
     def rebuild_bars(self, run: int, rules: BarRules) -> None:
-        pairs = self.cache.pages(run).selectExpr("pair AS symbol").distinct()
-        products = rules.symbol_map.join(pairs, "symbol").select("product_id")
-        spellings = as_lookup(rules.symbol_map.join(products, "product_id", "left_semi"))
         trades = derive(union_all([self.later.read(), self.openings.read().where("NOT repeats")]), trade_seq="since_ns")
-        usable = replace(rules, symbol_map=spellings).usable_trades(trades, TICK_IMBALANCE)
-        built = materialize(one_bar_per_key(finished_bars(fold_tick_bars(usable))).select(*BAR))
-        earlier = self.bars.read().where("NOT retired").join(spellings, "product_id", "left_semi")
-        stale = earlier.join(built, list(BAR_KEY), "left_anti")
-        changes = union_all([derive(built, retired="false"), derive(stale, retired="true")])
-        self.bars.upsert(derive(changes, run=str(run)), self.cache.label(run))
+        stale, resumed = self.bars.read(), None
+        if not stale.isEmpty():
+            new_pages = self.cache.pages(run).withColumnRenamed("pair", "symbol")
+            changed = as_lookup(summarize(new_pages, ["symbol"], changed_from="min(since_ns)"))
+            known = self.bars.read().join(changed, "symbol")
+            stale = known.where("last_trade_seq >= changed_from").select(*RAW_TICK_BAR)
+            resumed = materialize(carried_state(known.where("last_trade_seq < changed_from").select(*RAW_TICK_BAR)))
+            trades = _after(trades, changed.join(rules.symbol_map, "symbol", "left_semi").join(resumed, "symbol", "left"))
+        built = materialize(fold_tick_bars(rules.usable_trades(trades, TICK_IMBALANCE), resumed))
+        self.bars.revise(stale, built, self.cache.label(run))
+
+
+def _after(trades: DataFrame, last_bars: DataFrame) -> DataFrame:
+    """The trades of some symbols after each one's last bar, or all of them where that is null.
+
+    The oldest of those cursors is a constant in the plan, so that the scan skips the files before it.
+    """
+    marks = as_lookup(last_bars.selectExpr("symbol", f"coalesce(last_trade_seq, {-(2**63)}) AS last_seq", "last_pos"))
+    oldest = marks.selectExpr("coalesce(min(last_seq), 0)").first()[0]
+    joined = trades.where(f"since_ns >= {oldest}").join(marks, "symbol")
+    return joined.where("struct(since_ns, pos) > struct(last_seq, last_pos)").select(*trades.columns)
 
 
 def downloaded_pages(fetches: DataFrame) -> DataFrame:
