@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests import by_hand, made_up
 from tests.made_up import bar, bar_messages, model_version, online_lists
 from tests.support import assert_rows, column, frame, in_parts, rows_of
+from tickloom.dataframes import derive, materialize
 from tickloom.operators.feature_config import STANDARD_FEATURES, FeatureConfig
 from tickloom.operators.features import bar_series, with_features
 from tickloom.operators.running_indicators import RunningIndicators
@@ -101,6 +102,21 @@ def test_running_values_carry_over_into_a_batch_of_many_spans(spark, cut_series)
     assert_rows(result, by_hand.featured(rows_of(bars), FeatureConfig.of(entries).to_json())[1200:], ["seq"])
 
 
+def test_the_rsi_keeps_its_value_through_any_number_of_unchanged_closes(spark, either_layout):
+    moving = [10 + number * 7 % 5 for number in range(40)]
+    closes = f"CASE WHEN id < 40 THEN 10 + id * 7 % 5 WHEN id < 40000 THEN {moving[-1]} ELSE 99 END"
+    bars = spark.range(40_002).selectExpr("'A' AS product_id", f"double({closes}) AS close", "1D AS volume", "id AS seq")
+    bars = derive(bars, pos="0L", start_time="timestamp_seconds(seq)", end_time="timestamp_seconds(seq)")
+    early = [row["rsi_14"] for row in by_hand.featured([bar(*numbered) for numbered in enumerate(moving)], STANDARD)]
+    expected = pytest.approx(early + early[-1:] * 39_960 + [100, 100])
+    assert column(with_features(bars, STANDARD_FEATURES.only("rsi_indicator")), "rsi_14", "seq") == expected
+
+    indicators = RunningIndicators()
+    first = materialize(indicators.extend(bars.where("seq < 20000")))
+    second = indicators.extend(bars.where("seq >= 20000"), indicators.carried_state(first)).where("is_new")
+    assert column(first.unionByName(second), "rsi_14", "seq") == expected
+
+
 def test_streamed_indicators_use_the_first_version_of_each_bar(spark, tables, workspace, crash_before):
     arrivals = made_up.with_repeats(BARS[:150])
     messages = bar_messages(arrivals)

@@ -20,7 +20,8 @@ class Formula:
 
     Intermediate columns come in stages, each of which may use those before: ``summed`` (per-row
     amounts for running sums), then ``inputs``, ``helpers`` and ``terms``. Formulas share
-    intermediate columns by giving them the same name.
+    intermediate columns by giving them the same name. If a formula ``holds``, a null value stands for that
+    of the bar before.
     """
 
     value: str
@@ -30,6 +31,7 @@ class Formula:
     inputs: Mapping[str, str] = field(default_factory=dict)
     helpers: Mapping[str, str] = field(default_factory=dict)
     terms: Mapping[str, str] = field(default_factory=dict)
+    holds: bool = False
 
 
 def apply_formulas(series: Series, formulas: Mapping[str, Formula]) -> DataFrame:
@@ -47,4 +49,5 @@ def apply_formulas(series: Series, formulas: Mapping[str, Formula]) -> DataFrame
     )
     for stage in (inputs, helpers, terms, {column: formula.value for column, formula in formulas.items()}):
         rows = derive(rows, **stage)
+    rows = series.fill_forward(rows, [column for column, formula in formulas.items() if formula.holds], BAR_NO)
     return series.own_rows(rows).drop(*summed, *inputs, *helpers, *terms)

@@ -48,6 +48,14 @@ def relative_strength(gain: str, movement: str, n_changes: str, period: int) ->
     return f"IF({n_changes} < {enough}, {NEUTRAL_RSI}, coalesce(100 * try_divide({gain}, {movement}), 0))"
 
 
+def unless_unchanged(strength: str, change: str, n_changes: str, period: int) -> str:
+    """Null where the strength is that of the bar before, as an unchanged close shrinks both averages alike.
+
+    After thousands of such bars the averages are too small for a double, so their ratio has to be held instead.
+    """
+    return f"IF({period > 1} AND {n_changes} > {period} AND {change} = 0, NULL, {strength})"
+
+
 def wilder_averages(period: int, change: str, n_changes: str) -> tuple[Smoothed, Smoothed]:
     """Wilder's averages of the gains and of all movement, given each bar's price ``change``."""
     return (
@@ -98,11 +106,14 @@ def _volatility(series: Series, feature: Feature) -> Formula:
 
 def _rsi(series: Series, feature: Feature) -> Formula:
     gain, movement = wilder_averages(feature.period, "_change", BAR_NO)
+    strength = relative_strength(gain.value(series, BAR_NO), movement.value(series, BAR_NO), BAR_NO, feature.period)
+    holds = gain.can_vanish(series.longest)
     return Formula(
-        relative_strength(gain.value(series, BAR_NO), movement.value(series, BAR_NO), BAR_NO, feature.period),
+        unless_unchanged(strength, "_change", BAR_NO, feature.period) if holds else strength,
         gain.look_back + 1,
         inputs={"_change": f"close - lag(close) {series.in_order}"},
         helpers=gain.helpers(series, BAR_NO) | movement.helpers(series, BAR_NO),
+        holds=holds,
     )
 
 

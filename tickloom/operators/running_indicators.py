@@ -19,6 +19,7 @@ from tickloom.operators.indicators import (
     formula_of,
     past_change,
     relative_strength,
+    unless_unchanged,
     weighted_price,
     wilder_averages,
 )
@@ -27,7 +28,7 @@ from tickloom.schemas import MESSAGE_ORDER, ONLINE_LIST_LENGTH, Columns
 
 # What is known after a bar and needed for the next.
 _RUNNING = "struct<n_bars: bigint, gain: double, movement: double, ema: double, amount: double, volume: double>"
-INDICATOR_STATE: Columns = {"product_id": "string", "close": "double", "running": _RUNNING}
+INDICATOR_STATE: Columns = {"product_id": "string", "close": "double", "strength": "double", "running": _RUNNING}
 
 _STATE_THEN_BARS = ("is_new", *MESSAGE_ORDER)
 
@@ -50,17 +51,13 @@ class RunningIndicators:
         Each state row stands in front of its product's bars for all that came before. It stays in
         the result, where ``is_new`` tells the bars from it.
         """
-        rows = derive(bars, is_new="true", running=f"CAST(NULL AS {_RUNNING})")
+        rows = derive(bars, is_new="true", strength="double(NULL)", running=f"CAST(NULL AS {_RUNNING})")
         if previous is not None:
             rows = union_all([rows, derive(previous, is_new="false", seq="0L", pos="0L")])
         series = Series.measure(rows, ["product_id"], _STATE_THEN_BARS)
-        formulas = {"pct_change": Formula(past_change(series, 1), look_back=1), "running": self._running(series)}
+        formulas = {"pct_change": Formula(past_change(series, 1), look_back=1), **self._running(series)}
         _, rsi, ema, vwap = self.columns
-        indicators = {
-            rsi: relative_strength("running.gain", "running.movement", "running.n_bars - 1", self.rsi_period),
-            ema: "running.ema",
-            vwap: weighted_price("running.amount", "running.volume"),
-        }
+        indicators = {rsi: "strength", ema: "running.ema", vwap: weighted_price("running.amount", "running.volume")}
         return derive(apply_formulas(series, formulas), **indicators)
 
     @staticmethod
@@ -91,12 +88,11 @@ class RunningIndicators:
         }
         formulas = {"outgrown": Formula(f"{BAR_NO} >= {length}", look_back=length)}
         for name, (feature, short) in whole_and_short.items():
-            whole = formula_of(feature, series)
-            formulas[name] = replace(whole, value=f"abs({whole.value} - {short})")
-        gaps = apply_formulas(series, formulas).where("outgrown")
-        return summarize(gaps, ["product_id"], n_bars="count(*)", **{name: f"avg({name})" for name in whole_and_short})
+            formulas |= {f"whole_{name}": formula_of(feature, series), f"short_{name}": Formula(short)}
+        gaps = {name: f"avg(abs(whole_{name} - short_{name}))" for name in whole_and_short}
+        return summarize(apply_formulas(series, formulas).where("outgrown"), ["product_id"], n_bars="count(*)", **gaps)
 
-    def _running(self, series: Series) -> Formula:
+    def _running(self, series: Series) -> dict[str, Formula]:
         gain, movement = wilder_averages(self.rsi_period, "_change", "(_n_bars - 1)")
         averages = {"gain": gain, "movement": movement, "ema": exponential_average(self.ema_period, "_n_bars")}
         averages = {name: replace(average, carried=f"running.{name}") for name, average in averages.items()}
@@ -106,7 +102,9 @@ class RunningIndicators:
             "amount": series.running_sum("_amount"),
             "volume": series.running_sum("_volume"),
         }
-        return Formula(
+        strength = relative_strength(fields["gain"], fields["movement"], gain.count, self.rsi_period)
+        held = f"coalesce(strength, {unless_unchanged(strength, '_change', gain.count, self.rsi_period)})"
+        running = Formula(
             f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})",
             look_back=max(average.look_back for average in averages.values()) + 1,
             summed={
@@ -121,3 +119,4 @@ class RunningIndicators:
                 for name, helper in average.helpers(series, BAR_NO).items()
             },
         )
+        return {"running": running, "strength": Formula(held, holds=True)}

@@ -168,6 +168,26 @@ class Series:
             f"coalesce({SPAN}, {home}) = {home} AS {_OWNED}",
         ).repartitionById(len(cuts) // per_span + 1, SPAN)
 
+    def fill_forward(self, rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
+        """Give each null in the columns the last value before it in the series, however far back that lies.
+
+        Values in borrowed rows may rest on too few rows, so each span is told those of the spans before it instead.
+        """
+        own = {name: f"IF({_OWNED}, {name}, NULL)" for name in columns}
+        filled = {name: f"last({value}) IGNORE NULLS {self.so_far()}" for name, value in own.items()}
+        if not (columns and self.is_cut):
+            return derive(rows, **filled)
+        lasts = {name: f"max_by({name}, IF({value} IS NULL, NULL, {position}))" for name, value in own.items()}
+        entries = summarize(rows, [*self.keys, SPAN], **lasts).selectExpr(
+            *self.keys,
+            SPAN,
+            *(f"last({name}) IGNORE NULLS {over_earlier(self.keys, [SPAN])} AS {_BEFORE}{name}" for name in columns),
+        )
+        # Only a series that began in an earlier span has a value to enter with, and a span holds one such series.
+        entries = entries.dropna(how="all", subset=[_BEFORE + name for name in columns])
+        entered = rows.join(F.broadcast(entries), [*self.keys, SPAN], "left")
+        return derive(entered, **{name: f"coalesce({value}, {_BEFORE}{name})" for name, value in filled.items()})
+
     @staticmethod
     def own_rows(rows: DataFrame) -> DataFrame:
         """Remove the rows borrowed from neighbouring spans and the columns of the layout."""

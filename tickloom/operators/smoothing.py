@@ -38,6 +38,10 @@ class Smoothed:
         """How many earlier rows can influence a value."""
         return self._lap + self.period
 
+    def can_vanish(self, n_rows: int) -> bool:
+        """Whether so many inputs of 0 can take the average near the smallest double, though not to 0 exactly."""
+        return self._lap > 1 and n_rows > self._lap // 2
+
     def helpers(self, series: Series, position: str) -> dict[str, str]:
         """The columns that :meth:`value` builds on. ``position`` numbers rows without gaps."""
         total = f"coalesce({self.carried} * {self.count}, {self.source})"
