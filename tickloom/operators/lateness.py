@@ -10,8 +10,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tickloom.dataframes import as_lookup, derive, summarize
-from tickloom.functions.times import micros_between
+from tickloom.dataframes import as_lookup, derive, materialize, summarize
+from tickloom.functions.times import instant, micros_between
 from tickloom.operators.series import Series
 from tickloom.schemas import ARRIVAL_ORDER
 
@@ -22,22 +22,35 @@ READY = "ready"
 WAITING = "waiting"
 
 
-def triage_trades(trades: DataFrame, tolerance: timedelta) -> DataFrame:
+def triage_trades(trades: DataFrame, tolerance: timedelta, quiet_after: timedelta | None = None) -> DataFrame:
     """Add a ``status`` to the trades that were waiting and those that have just arrived.
 
     A trade is too late if an earlier arrival of its symbol is more than ``tolerance`` ahead of it.
     It is ready once no acceptable trade can still come before it, and waits until then. A symbol's
     newest trade always waits, so the waiting trades are all the state there is.
+
+    That holds a quiet symbol's last trades back for good. ``quiet_after`` is a second, longer tolerance, by which
+    the trades of all symbols together are judged in the same way. They then release those of the quiet one.
     """
+    judged = derive(trades, status=f"'{WAITING}'")
+    if quiet_after is not None:
+        judged = materialize(_judge(judged, [], quiet_after))
+    return _judge(judged, ["symbol"], tolerance)
+
+
+def _judge(trades: DataFrame, keys: list[str], tolerance: timedelta) -> DataFrame:
     micros = tolerance // timedelta(microseconds=1)
     if micros <= 0:
         raise ValueError("The tolerated lateness must be positive.")
-    series = Series.measure(trades, ["symbol"], ARRIVAL_ORDER)
+    series = Series.measure(trades, keys, ARRIVAL_ORDER)
     arrived = series.own_rows(derive(series.spans(maxima=["ts"]), newest_so_far=series.running_max("ts")))
     status = f"""CASE
-        WHEN {micros_between("ts", "newest_so_far")} > {micros} THEN '{TOO_LATE}'
+        WHEN status = '{TOO_LATE}' OR {micros_between("ts", "newest_so_far")} > {micros} THEN '{TOO_LATE}'
         WHEN {micros_between("ts", "newest")} >= {micros} THEN '{READY}'
-        ELSE '{WAITING}'
+        ELSE status
     END"""
-    newest = as_lookup(summarize(trades, ["symbol"], newest="max(ts)"))
-    return derive(arrived.join(newest, "symbol"), status=status).drop("newest_so_far", "newest")
+    if keys:
+        arrived = arrived.join(as_lookup(summarize(trades, keys, newest="max(ts)")), keys)
+    else:
+        arrived = derive(arrived, newest=instant(trades.selectExpr("coalesce(unix_micros(max(ts)), 0)").first()[0]))
+    return derive(arrived, status=status).drop("newest_so_far", "newest")

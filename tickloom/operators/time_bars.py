@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.dataframes import summarize
-from tickloom.functions.times import MICROS_PER_SECOND, floor_time
+from tickloom.functions.times import MICROS_PER_SECOND, duration_text, floor_time, micros_between
 from tickloom.schemas import TRADE_TIME_ORDER, Columns
 
 WINDOW_KEY = ("product_id", "window_start", "window_end")
@@ -25,14 +28,47 @@ TIME_BAR: Columns = {
 _TRADE_PLACE = "struct<ts: timestamp, trade_seq: bigint, pos: bigint>"
 RAW_TIME_BAR: Columns = {**TIME_BAR, "first_trade": _TRADE_PLACE, "last_trade": _TRADE_PLACE}
 
+_MERGED = {
+    "open": "min_by(open, first_trade)",
+    "high": "max(high)",
+    "low": "min(low)",
+    "close": "max_by(close, last_trade)",
+    "volume": "sum(volume)",
+    "ticks": "sum(ticks)",
+    "first_trade": "min(first_trade)",
+    "last_trade": "max(last_trade)",
+}
+
 
 def fold_time_bars(trades: DataFrame) -> DataFrame:
     """One raw bar per product and window that holds a usable trade. Windows count from 1970 UTC."""
+    return merge_time_bars(_one_trade_bars(trades))
+
+
+def merge_time_bars(raw_bars: DataFrame) -> DataFrame:
+    """Combine raw bars of the same window that were built from different trades."""
+    return summarize(raw_bars, WINDOW_KEY, **_MERGED)
+
+
+def final_time_bars(trades: DataFrame, lateness: timedelta) -> DataFrame:
+    """From a stream of usable trades, each bar once: when a trade of any product is ``lateness`` past its end.
+
+    A trade for a bar that has been emitted is dropped. Spark's tumbling windows have one length for all keys. So each
+    trade opens a session that lasts to the end of its window, and the sessions of a window merge into one.
+    """
+    bars = _one_trade_bars(trades.withWatermark("ts", duration_text(lateness)))
+    rest = F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {micros_between('ts', 'window_end')} * 0.000001BD)")
+    windows = bars.groupBy(*WINDOW_KEY, F.session_window("ts", rest))
+    return windows.agg(*(F.expr(formula).alias(name) for name, formula in _MERGED.items() if name in TIME_BAR)).select(*TIME_BAR)
+
+
+def _one_trade_bars(trades: DataFrame) -> DataFrame:
     length = f"floor(threshold) * {MICROS_PER_SECOND}"
     start = floor_time("ts", length)
     place = f"struct({', '.join(TRADE_TIME_ORDER)})"
-    one_trade_bars = trades.selectExpr(
+    return trades.selectExpr(
         "product_id",
+        "ts",
         f"{start} AS window_start",
         f"timestamp_micros(unix_micros({start}) + {length}) AS window_end",
         *(f"price AS {name}" for name in ("open", "high", "low", "close")),
@@ -41,20 +77,3 @@ def fold_time_bars(trades: DataFrame) -> DataFrame:
         f"{place} AS first_trade",
         f"{place} AS last_trade",
     )
-    return merge_time_bars(one_trade_bars)
-
-
-def merge_time_bars(raw_bars: DataFrame) -> DataFrame:
-    """Combine raw bars of the same window that were built from different trades."""
-    return summarize(
-        raw_bars,
-        WINDOW_KEY,
-        open="min_by(open, first_trade)",
-        high="max(high)",
-        low="min(low)",
-        close="max_by(close, last_trade)",
-        volume="sum(volume)",
-        ticks="sum(ticks)",
-        first_trade="min(first_trade)",
-        last_trade="max(last_trade)",
-    )

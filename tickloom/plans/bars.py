@@ -8,6 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.bars import IncrementalTickBars, write_configured_bars
+from tickloom.operators.imbalance_rule import IMBALANCE_BAR, VOLUME_IMBALANCE, with_exact_volumes
+from tickloom.operators.keyed_rules import fold_by_key
 from tickloom.operators.lateness import STANDARD_LATENESS
 from tickloom.operators.tick_bars import (
     assign_trades,
@@ -24,18 +26,21 @@ from tickloom.operators.volume_bars import VOLUME_BAR, fold_volume_bars, full_ba
 from tickloom.plans.inputs import read_bar_rules, read_usable_trades
 from tickloom.schemas import BAR_OHLCV, BAR_ORDER_FLOW
 from tickloom.session import new_workspace
+from tickloom.sources.batch_tables import AppendTable
 from tickloom.sources.tables import read_table, stream_table, write_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.bars import (
     ReorderedTickBars,
     read_tick_bars,
     read_volume_bars,
+    start_final_time_bars,
     start_tick_bars,
     start_time_bars,
     start_volume_bars,
     time_bar_table,
 )
 from tickloom.streaming.consumer import Consumer
+from tickloom.streaming.rules import read_imbalance_bars, start_imbalance_bars
 
 _TICK_BAR_ID = ("symbol", "bar_seq", "product_id")
 
@@ -136,6 +141,32 @@ def time_bars_stream(spark: SparkSession, data_dir: str, workspace: str | None =
     return table.read().selectExpr(*TIME_BAR)
 
 
+def final_time_bars_stream(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, lateness: timedelta = STANDARD_LATENESS
+) -> DataFrame:
+    """Stream the trades into clock-time bars that are written once, when trading has gone ``lateness`` past their end."""
+    workspace = workspace or new_workspace(spark)
+    table = AppendTable(spark, f"{workspace}/time_bars", TIME_BAR)
+    trades, rules = stream_table(spark, data_dir, "trades"), read_bar_rules(spark, data_dir)
+    start_final_time_bars(trades, rules, table, Consumer(spark, f"{workspace}/progress"), lateness).awaitTermination()
+    return table.read()
+
+
+def volume_imbalance_bars(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Every volume-imbalance bar in the trade history. The rule's states are written too, for a stream to go on from."""
+    folded = fold_by_key(with_exact_volumes(read_usable_trades(spark, data_dir, VOLUME)), VOLUME_IMBALANCE)
+    write_table(folded.states, f"{workspace or new_workspace(spark)}/states")
+    return folded.emitted.select(*IMBALANCE_BAR)
+
+
+def custom_rule_stream(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Run the volume-imbalance rule over the trade stream, with its state in Spark's store, and return its topic's bars."""
+    topic, consumer = _topic_and_consumer(spark, workspace)
+    trades, rules = stream_table(spark, data_dir, "trades"), read_bar_rules(spark, data_dir)
+    start_imbalance_bars(trades, rules, topic, consumer).awaitTermination()
+    return read_imbalance_bars(topic)
+
+
 def _topic_and_consumer(spark: SparkSession, workspace: str | None) -> tuple[FolderTopic, Consumer]:
     workspace = workspace or new_workspace(spark)
     return FolderTopic(spark, f"{workspace}/bar_topic"), Consumer(spark, f"{workspace}/progress")

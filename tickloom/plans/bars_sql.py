@@ -137,6 +137,34 @@ GROUP BY product_id, start_us, length_us"""
 
 TIME_BARS_STREAM = TIME_BARS
 
+# For trades that all come in one micro-batch, so that none is too late. A watermark counts whole milliseconds.
+FINAL_TIME_BARS_STREAM = f"""
+SELECT * FROM ({TIME_BARS})
+WHERE epoch_us(window_end) // 1000 <= (SELECT epoch_us(max(ts)) // 1000 FROM {usable_trades("time", "threshold >= 1")}) - 600000"""
+
+VOLUME_IMBALANCE_BARS = f"""WITH RECURSIVE
+signed AS MATERIALIZED (
+    SELECT *, row_number() OVER w AS n, sum(IF(side = 'buy', amount, -amount)) OVER w AS walk
+    FROM (SELECT *, volume::VARCHAR::DECIMAL(28, 8) AS amount, threshold::VARCHAR::DECIMAL(28, 8) AS size
+          FROM {usable_trades("volume", "round(threshold, 8) > 0")})
+    WINDOW w AS (PARTITION BY symbol ORDER BY trade_seq)
+),
+edges AS (
+    SELECT DISTINCT symbol, 0::BIGINT AS bar_seq, 0::BIGINT AS n, 0::DECIMAL(38, 8) AS walk FROM signed
+    UNION ALL
+    SELECT e.symbol, e.bar_seq + 1, min(t.n), arg_min(t.walk, t.n)
+    FROM edges e JOIN signed t ON t.symbol = e.symbol AND t.n > e.n AND abs(t.walk - e.walk) >= t.size
+    GROUP BY e.symbol, e.bar_seq
+)
+SELECT t.symbol, bar_seq, product_id, arg_min(price, t.n) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, t.n) AS close, sum(amount)::DOUBLE AS volume,
+       sum(IF(side = 'buy', amount, -amount))::DOUBLE AS volume_imbalance,
+       arg_min(ts, t.n) AS start_time, arg_max(ts, t.n) AS end_time, count(*) AS ticks
+FROM signed t ASOF JOIN edges e ON t.symbol = e.symbol AND t.n > e.n
+GROUP BY t.symbol, bar_seq, product_id HAVING abs(sum(IF(side = 'buy', amount, -amount))) >= max(size)"""
+
+CUSTOM_RULE_STREAM = VOLUME_IMBALANCE_BARS
+
 CONFIGURED_BARS = f"""
 SELECT bar_type, series, bar_seq, product_id, open, high, low, close, volume, start_time, end_time FROM (
     SELECT 'tick imbalance' AS bar_type, symbol AS series, * FROM ({TICK_BARS})

@@ -6,14 +6,17 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.dataframes import derive, spread, union_all
+from tickloom.dataframes import derive, side_by_side, spread, union_all
 from tickloom.operators.lateness import STANDARD_LATENESS
 from tickloom.operators.monitoring import daily_latency, delivery_lag, read_totals
+from tickloom.operators.silences import SILENCE, STANDARD_SILENCE
 from tickloom.plans.inputs import BARS_TABLE
 from tickloom.session import new_workspace
 from tickloom.sources.catalog import Catalog
 from tickloom.sources.messages import from_bar_archive
 from tickloom.sources.tables import read_table, stream_table
+from tickloom.streaming.alerts import silence_table, start_silence_alerts
+from tickloom.streaming.buffers import BufferedConsumer, FlushRule
 from tickloom.streaming.consumer import Consumer
 from tickloom.streaming.feeds import feed_health_table, start_feed_health
 from tickloom.streaming.stores import start_offline_load, start_online_load, write_log
@@ -44,22 +47,40 @@ def feed_health_stream(spark: SparkSession, data_dir: str, workspace: str | None
     return hours.read()
 
 
-def store_flush_monitor(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, buffer_size: int = 40_000
+def feed_silence_alerts(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, limit: timedelta = STANDARD_SILENCE
 ) -> DataFrame:
-    """Load the bar topic into both stores, and return the size, duration and trigger of every write they made."""
+    """Stream the live frames into a table of the times that a product's trades stopped on an exchange, and return it."""
     workspace = workspace or new_workspace(spark)
+    alerts, consumer = silence_table(spark, f"{workspace}/alerts"), Consumer(spark, f"{workspace}/progress")
+    frames, symbol_map = stream_table(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "symbol_map")
+    start_silence_alerts(frames, symbol_map, alerts, consumer, limit).awaitTermination()
+    return alerts.read().select(*SILENCE)
+
+
+def store_flush_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    buffer_size: int = 40_000,
+    idle_seconds: float = 1,
+) -> DataFrame:
+    """Load the bar topic into both stores through buffers, and return the size, duration and cause of every write.
+
+    The loaders end once no message has come for ``idle_seconds``.
+    """
+    workspace, rule = workspace or new_workspace(spark), FlushRule(buffer_size, idle_seconds, exit_when_idle=True)
     catalog = Catalog(spark, f"{workspace}/store")
+    offline, online = catalog.offline_table(BARS_TABLE), catalog.online_table(BARS_TABLE)
     consumers = {
-        store: Consumer(spark, f"{workspace}/progress/{store}", rows_per_step=buffer_size)
+        store: BufferedConsumer(spark, f"{workspace}/progress/{store}", rule, every_seconds=idle_seconds / 2)
         for store in ("offline", "online")
     }
     messages = from_bar_archive(stream_table(spark, data_dir, "bar_messages"))
-    loads = [
-        start_offline_load(messages, catalog.offline_table(BARS_TABLE), consumers["offline"]),
-        start_online_load(messages, catalog.online_table(BARS_TABLE), consumers["online"]),
-    ]
-    for load in loads:
-        load.awaitTermination()
+    side_by_side(
+        spark,
+        lambda: start_offline_load(messages, offline, consumers["offline"]).awaitTermination(),
+        lambda: start_online_load(messages, online, consumers["online"]).awaitTermination(),
+    )
     logs = (derive(write_log(consumer).read(), label=f"'{store}'") for store, consumer in consumers.items())
     return union_all(logs).withColumnRenamed("label", "store")

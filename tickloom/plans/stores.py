@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.dataframes import spread
+from tickloom.dataframes import spread, union_all
 from tickloom.jobs.history import backfill
 from tickloom.jobs.stores import merge_bars, rebuild_online_store
 from tickloom.operators.stored_bars import (
@@ -18,13 +18,15 @@ from tickloom.operators.stored_bars import (
     recent_bars,
     with_epoch_millis,
 )
-from tickloom.plans.inputs import BARS_TABLE, read_bar_rules, read_bars_view
+from tickloom.plans.inputs import BARS_TABLE, BARS_VIEW, read_bar_rules, read_bars_view
 from tickloom.session import new_workspace
 from tickloom.sources.catalog import Catalog
+from tickloom.sources.daily_tables import Period
 from tickloom.sources.messages import bar_message_faults, decode_bars, decode_lists, from_bar_archive, usable_bars
 from tickloom.sources.tables import read_table, stream_table, write_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.consumer import Consumer
+from tickloom.streaming.handover import Handover
 from tickloom.streaming.live import start_live_path
 from tickloom.streaming.stores import start_offline_load, start_online_load
 
@@ -52,6 +54,22 @@ def backfill_job(spark: SparkSession, data_dir: str, workspace: str | None = Non
     return offline.read()
 
 
+def backfill_live_handover(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Fill both stores from the history, let the live frames continue its open bars, and return all closed bars."""
+    workspace = workspace or new_workspace(spark)
+    catalog = Catalog(spark, f"{workspace}/store")
+    handover = Handover(
+        read_bar_rules(spark, data_dir),
+        catalog.offline_table(BARS_TABLE),
+        catalog.online_table(BARS_TABLE),
+        FolderTopic(spark, f"{workspace}/bar_topic"),
+        Consumer(spark, f"{workspace}/progress"),
+    )
+    fetches, landed = (read_table(spark, data_dir, name) for name in ("history_pages", "feed_frames"))
+    handover.start(fetches, landed, stream_table(spark, data_dir, "feed_frames")).awaitTermination()
+    return handover.closed_bars()
+
+
 def offline_store_load(
     spark: SparkSession,
     data_dir: str,
@@ -107,6 +125,23 @@ def offline_store_read(
     return in_time_order(recent_bars(read_table(spark, data_dir, "stored_bars"), products, days, now))
 
 
+def offline_period_read(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    first: datetime = datetime(2025, 4, 4, tzinfo=UTC),
+    last: datetime = datetime(2025, 4, 14, tzinfo=UTC),
+) -> DataFrame:
+    """Copy the stored bars into the offline table, and read back those that start and those that end in a period.
+
+    Each read opens only the partitions that can hold it, and ``read_by`` names its time.
+    """
+    catalog = Catalog(spark, f"{workspace or new_workspace(spark)}/store")
+    catalog.offline_table(BARS_TABLE).seed(read_table(spark, data_dir, "stored_bars"))
+    reads = {time: catalog.view(BARS_VIEW, BARS_TABLE, Period(time, first, last)) for time in ("start_time", "end_time")}
+    return union_all(view.rows.selectExpr(f"'{time}' AS read_by", "*") for time, view in reads.items())
+
+
 def offline_store_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of time for which the offline table lacks bars, or cannot show that it has them all."""
     return missing_stretches(read_table(spark, data_dir, "stored_bars"))
@@ -133,7 +168,7 @@ def dashboard_candles(
     product: str | None = None,
 ) -> DataFrame:
     """The candles of the bars that start in a time range, for one product or for all."""
-    bars = read_bars_view(spark, data_dir, workspace or new_workspace(spark))
+    bars = read_bars_view(spark, data_dir, workspace or new_workspace(spark), Period("start_time", after, until))
     return candles(of_products(bars, None if product is None else [product]), after, until)
 
 

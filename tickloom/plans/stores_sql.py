@@ -123,3 +123,23 @@ SELECT product_id, start_time, make_timestamptz((epoch_us(start_time) + epoch_us
        open AS body_bottom, close AS body_top, high AS wick_high, low AS wick_low
 FROM stored_bars
 WHERE start_time > TIMESTAMPTZ '2025-03-15 00:00:00+00' AND start_time <= TIMESTAMPTZ '2025-04-14 00:00:00+00'"""
+
+OFFLINE_PERIOD_READ = " UNION ALL ".join(
+    f"""SELECT '{time}' AS read_by, * FROM stored_bars
+    WHERE {time} BETWEEN TIMESTAMPTZ '2025-04-04 00:00:00+00' AND TIMESTAMPTZ '2025-04-14 00:00:00+00'"""
+    for time in ("start_time", "end_time")
+)
+
+BACKFILL_LIVE_HANDOVER = f"""WITH {LIVE_OFFERS}, {HISTORY_TRADES},
+live AS (SELECT *, true AS is_live, frame_id AS trade_seq FROM {usable_trades("tick imbalance", "threshold > 1", "live_trades")}),
+seams AS (SELECT symbol, epoch_us(first(ts ORDER BY frame_id, pos)) // 1000 * 1000 AS seam FROM live GROUP BY symbol),
+both_sources AS (
+    SELECT *, false AS is_live, since_ns AS trade_seq
+    FROM {usable_trades("tick imbalance", "threshold > 1", "history_trades")} LEFT JOIN seams USING (symbol)
+    WHERE seam IS NULL OR epoch_us(ts) < seam
+    UNION ALL BY NAME SELECT * FROM live
+), {tick_bar_tables("both_sources", order="is_live, trade_seq, pos")}
+SELECT symbol, bar_seq, history_ticks, {_BAR}
+FROM closed_bars JOIN (
+    SELECT symbol, bar_seq, count(*) FILTER (WHERE NOT is_live) AS history_ticks FROM tagged GROUP BY symbol, bar_seq
+) USING (symbol, bar_seq)"""

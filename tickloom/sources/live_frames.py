@@ -56,10 +56,27 @@ def offered_trades(frames: DataFrame) -> DataFrame:
     ``reason`` names the first fault and is null for a good trade, so one bad trade never costs
     the others in its frame. Faulty rows keep the raw ``payload``.
     """
+    return _offers(frames, "posexplode").select("frame_id", "pos", *TRADE, "received_at", "reason", "payload")
+
+
+def frame_contents(frames: DataFrame) -> DataFrame:
+    """The :func:`offered_trades` with all columns of their frames, and a row for each frame that offers none.
+
+    ``opens_frame`` marks one row of every frame, ``heartbeat`` that of a heartbeat, and ``is_trade`` the good trades.
+    """
+    return derive(
+        _offers(frames, "posexplode_outer"),
+        opens_frame="coalesce(pos, 0) <= 0",
+        is_trade="reason IS NULL",
+        reason="IF(pos IS NULL, NULL, reason)",
+    )
+
+
+def _offers(frames: DataFrame, generator: str) -> DataFrame:
     parsed = with_document(frames, "payload", f"struct<{KRAKEN_FRAME}, {COINBASE_FRAME}>")
-    offers = derive(parsed, unreadable="document IS NULL").selectExpr("*", f"posexplode({_OFFERS}) AS (pos, offer)")
+    flagged = derive(parsed, unreadable="document IS NULL", heartbeat=f"{_FRAME_KIND} <=> 'heartbeat'")
     typed = derive(
-        offers,
+        flagged.selectExpr("*", f"{generator}({_OFFERS}) AS (pos, offer)"),
         pos=f"IF(unreadable, {WHOLE_FRAME}, pos)",
         symbol=text_value("offer.symbol"),
         side="offer.side",
@@ -67,9 +84,7 @@ def offered_trades(frames: DataFrame) -> DataFrame:
         volume=finite_number("offer.qty"),
         ts=parse_iso("offer.timestamp"),
     )
-    return derive(typed, reason=_FAULT).selectExpr(
-        "frame_id", "pos", *TRADE, "received_at", "reason", "IF(reason IS NULL, NULL, payload) AS payload"
-    )
+    return derive(derive(typed, reason=_FAULT), payload="IF(reason IS NULL, NULL, payload)").drop("document", "offer")
 
 
 def good_trades(offers: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.trades import USABLE_THRESHOLD
+from tickloom.schemas import EXCHANGES
 from tickloom.sources.files import Folder
 
 _BAR_SETTING = pa.schema({"product_id": pa.string(), "bar_type": pa.string(), "threshold": pa.float64()})
@@ -48,6 +49,23 @@ def bar_settings_from(spark: SparkSession, settings: Mapping[str, Any]) -> DataF
     return spark.createDataFrame(pa.Table.from_pylist(rows, _BAR_SETTING))
 
 
+def listed_symbols(settings: Mapping[str, Any]) -> dict[str, list[str]]:
+    """The raw symbols that a producer's settings list for each exchange, under the name that its frames have.
+
+    Their list ``exchanges`` has entries like ``{"name": "kraken", "product_ids": ["BTC/USD"]}``. Names are read in
+    any case, and unknown ones are refused.
+    """
+    known, symbols = {name.lower(): name for name in EXCHANGES}, {}
+    for entry in settings["exchanges"]:
+        name, listed = str(entry.get("name")).lower(), entry.get("product_ids")
+        if name not in known:
+            raise ValueError(f"An exchange must be named one of {list(known)}, not {entry.get('name')!r}.")
+        if not isinstance(listed, list) or not all(isinstance(symbol, str) for symbol in listed):
+            raise ValueError(f"The product_ids of {name} must be a list of symbols, not {listed!r}.")
+        symbols.setdefault(known[name], []).extend(listed)
+    return symbols
+
+
 def _parse(name: str, text: str) -> dict[str, Any]:
     if not name.endswith((".yaml", ".yml")):
         return json.loads(text)

@@ -12,10 +12,11 @@ from tickloom.dataframes import cached, derive, materialize
 from tickloom.jobs.bars import NUMBERED_TICK_BAR, TICK_FOLD, TICK_FOLD_BY_TRADE_TIME, VOLUME_FOLD, BarFold
 from tickloom.operators.lateness import READY, STANDARD_LATENESS, TOO_LATE, WAITING, triage_trades
 from tickloom.operators.tick_bars import CLOSING_ORDER
-from tickloom.operators.time_bars import RAW_TIME_BAR, WINDOW_KEY, fold_time_bars, merge_time_bars
+from tickloom.operators.time_bars import RAW_TIME_BAR, WINDOW_KEY, final_time_bars, fold_time_bars, merge_time_bars
 from tickloom.operators.trades import REJECTED_TRADE, SIZED_TRADE, TICK_IMBALANCE, TIME, BarRules
 from tickloom.operators.volume_bars import COMPLETION_ORDER, VOLUME_BAR
 from tickloom.schemas import ARRIVAL_ORDER
+from tickloom.session import MERGE_WINDOWS_EARLY, require_setting
 from tickloom.sources.batch_tables import COMPACT_RARELY, AppendTable, KeyedTable
 from tickloom.sources.messages import decode_bars, encode_bars
 from tickloom.sources.topics import Topic
@@ -40,11 +41,16 @@ def start_tick_bars(
     """
 
     def publish(closed: DataFrame, label: str) -> None:
-        bars.publish(encode_bars(closed, CLOSING_ORDER, headers=_TICK_HEADERS), label)
+        publish_tick_bars(closed, bars, label)
 
     return _start_fold(trades, rules, TICK_FOLD, publish, consumer, open_bars)
 
 
+def publish_tick_bars(closed: DataFrame, bars: Topic, label: str) -> None:
+    """Publish finished bars in the order in which they closed."""
+    bars.publish(encode_bars(closed, CLOSING_ORDER, headers=_TICK_HEADERS), label)
+
+
 def read_tick_bars(bars: Topic) -> DataFrame:
     """The published tick-imbalance bars, with the symbol and number that travel beside them."""
     decoded = derive(decode_bars(bars.read()), symbol="headers['symbol']", bar_seq="bigint(headers['bar_seq'])")
@@ -79,13 +85,36 @@ def start_time_bars(trades: DataFrame, rules: BarRules, bars: KeyedTable, consum
     return _start_on_usable(trades, rules, TIME, process, consumer)
 
 
+def start_final_time_bars(
+    trades: DataFrame, rules: BarRules, bars: AppendTable, consumer: Consumer, lateness: timedelta = STANDARD_LATENESS
+) -> StreamingQuery:
+    """Append each clock-time bar once, for readers that cannot take a correction. A quiet product's bar ends too.
+
+    A trade counts if it is at most ``lateness`` behind the newest of all, and beyond that as long as its bar is
+    unwritten, which depends on the micro-batches. A ``ProgressLog`` shows how often trades came too late.
+    """
+    require_setting(trades.sparkSession, MERGE_WINDOWS_EARLY)
+    rules.report_unusable(TIME)
+    return consumer.each_result(final_time_bars(rules.usable_trades(trades, TIME), lateness), bars.append_if_any)
+
+
 class ReorderedTickBars:
-    """Tick-imbalance bars in trade-time order. Each is published once and never revised."""
+    """Tick-imbalance bars in trade-time order. Each is published once and never revised.
+
+    With ``quiet_after`` no trade waits once any symbol has traded that much later, and none that late is taken.
+    """
 
-    def __init__(self, bars: Topic, consumer: Consumer, lateness: timedelta = STANDARD_LATENESS) -> None:
+    def __init__(
+        self,
+        bars: Topic,
+        consumer: Consumer,
+        lateness: timedelta = STANDARD_LATENESS,
+        quiet_after: timedelta | None = None,
+    ) -> None:
         self.bars = bars
         self.consumer = consumer
         self.lateness = lateness
+        self.quiet_after = quiet_after
         self.too_late = consumer.table("too_late_trades", SIZED_TRADE)
         self._fold = TICK_FOLD_BY_TRADE_TIME
         self._waiting = consumer.table("waiting_trades", SIZED_TRADE)
@@ -109,7 +138,8 @@ class ReorderedTickBars:
         arrival = f"struct({', '.join(ARRIVAL_ORDER)})"
         self.consumer.check_order(label, *usable.selectExpr(f"min({arrival})", f"max({arrival})").first())
         waiting = self._waiting.newest()
-        triaged = materialize(triage_trades(usable if waiting is None else usable.unionByName(waiting), self.lateness))
+        arrived = usable if waiting is None else usable.unionByName(waiting)
+        triaged = materialize(triage_trades(arrived, self.lateness, self.quiet_after))
         self.too_late.append_if_any(triaged.where(f"status = '{TOO_LATE}'"), label)
         self._fold.step(triaged.where(f"status = '{READY}'"), self._open_bars, self._publish, label)
         self._waiting.append(triaged.where(f"status = '{WAITING}'"), label)
