@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 from argparse import Namespace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +33,7 @@ from tickloom.operators import stored_bars
 from tickloom.operators.features import feature_rows
 from tickloom.plans import bars, datasets, features, ingest, monitoring, serving, stores, training
 from tickloom.sources.catalog import Catalog
+from tickloom.sources.daily_tables import Period
 from tickloom.sources.tables import read_table
 from tickloom.sources.topics import open_topic
 
@@ -107,7 +108,9 @@ def list_superseded(spark: SparkSession, options: Namespace) -> None:
 def read_offline(spark: SparkSession, options: Namespace) -> None:
     """Fetch recent bars from the offline table, numbered in time order."""
     now = options.now or datetime.now(UTC)
-    recent = stored_bars.recent_bars(read_view(spark, options), options.products, options.days, now)
+    # Bars are chosen by whole milliseconds, so the read takes one more on either side.
+    period = Period("end_time", now - timedelta(options.days, milliseconds=1), now + timedelta(milliseconds=1))
+    recent = stored_bars.recent_bars(read_view(spark, options, period), options.products, options.days, now)
     deliver(stored_bars.in_time_order(recent), options.output)
 
 
@@ -129,7 +132,8 @@ def build_features(spark: SparkSession, options: Namespace) -> None:
 )
 def candles(spark: SparkSession, options: Namespace) -> None:
     """Build the candle table for a dashboard."""
-    chosen = stored_bars.of_products(read_view(spark, options), options.products)
+    started = read_view(spark, options, Period("start_time", options.after, options.until))
+    chosen = stored_bars.of_products(started, options.products)
     deliver(stored_bars.candles(chosen, options.after, options.until), options.output)
 
 

@@ -20,14 +20,15 @@ from tickloom.cli.options import (
     option,
     read_view,
 )
+from tickloom.dataframes import materialize
 from tickloom.jobs import training
 from tickloom.jobs.scoring import write_answers, write_forecasts
 from tickloom.models.baselines import BASELINES
-from tickloom.models.challengers import CHALLENGERS
+from tickloom.models.challengers import CHALLENGERS, BoostedTrees, fit_model, model_settings
 from tickloom.models.evaluation import METRICS, RegistrationRule
 from tickloom.models.registry import PRODUCTION, STANDARD_MODEL_NAME, STATUSES, ServedModel, served_model
 from tickloom.operators.feature_config import STANDARD_FEATURES, FeatureConfig
-from tickloom.operators.labels import STANDARD_PERIODS, Periods
+from tickloom.operators.labels import STANDARD_PERIODS, Periods, training_rows
 from tickloom.sources.catalog import Catalog
 from tickloom.sources.settings import read_settings
 from tickloom.sources.tables import read_table
@@ -82,13 +83,28 @@ def train(spark: SparkSession, options: Namespace) -> None:
 @commands.add(STORE, VIEW, PARENT, EXPERIMENTS, option("--settings", "JSON or YAML file that lists them", type=Path))
 def run_experiments(spark: SparkSession, options: Namespace) -> None:
     """Run several experiments, each with its own models, horizon and metric."""
-    listed, experiments = read_settings(options.settings)["experiments"], training.Experiments(
-        spark, options.experiments
-    )
+    experiments = training.Experiments(spark, options.experiments)
+    listed = read_settings(options.settings)["experiments"]
     result = training.run_experiments(read_view(spark, options), listed, experiments)
     result.orderBy("experiment", "split", "model").show(result.count(), truncate=False)
 
 
+@commands.add(
+    STORE,
+    VIEW,
+    PARENT,
+    FEATURES,
+    option("--settings", "JSON or YAML file with the settings of the trees", type=Path, default=None),
+    OUTPUT,
+)
+def export_trees(spark: SparkSession, options: Namespace) -> None:
+    """Fit boosted trees and write them as a table of nodes, with the train loss after each tree."""
+    trees = model_settings(BoostedTrees, options.settings and read_settings(options.settings))
+    features = read_feature_config(options)
+    rows = materialize(training_rows(read_view(spark, options), config=features))
+    fit_model(trees, rows, features).save(spark, options.output)
+
+
 @commands.add(EXPERIMENTS, MODEL_NAME, option("--version", "version to change"), STATUS)
 def promote(spark: SparkSession, options: Namespace) -> None:
     """Set the status of a registered version."""

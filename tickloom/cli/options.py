@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators.trades import BarRules
 from tickloom.plans.inputs import read_bar_rules
 from tickloom.sources.catalog import Catalog, Versioned
+from tickloom.sources.daily_tables import Period
 from tickloom.sources.settings import read_settings
 from tickloom.sources.tables import write_table
 
@@ -72,9 +73,9 @@ def read_rules(spark: SparkSession, options: Namespace) -> BarRules:
     return read_bar_rules(spark, options.data, options.bar_settings and read_settings(options.bar_settings))
 
 
-def read_view(spark: SparkSession, options: Namespace) -> DataFrame:
+def read_view(spark: SparkSession, options: Namespace, period: Period | None = None) -> DataFrame:
     """The bars behind the options ``STORE``, ``VIEW`` and ``PARENT``."""
-    return Catalog(spark, options.store).view(options.view, options.table).rows
+    return Catalog(spark, options.store).view(options.view, options.table, period).rows
 
 
 def deliver(rows: DataFrame, output: str | None) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,22 +12,31 @@ from tickloom.cli.model_commands import SERVED_MODEL, read_served_model
 from tickloom.cli.options import BAR_SIZES, DATA, OUTPUT, STORE, TABLE, Commands, option, read_rules
 from tickloom.operators.lateness import STANDARD_LATENESS
 from tickloom.operators.running_indicators import RunningIndicators
+from tickloom.operators.silences import STANDARD_SILENCE
+from tickloom.operators.time_bars import TIME_BAR
 from tickloom.schemas import EXCHANGES
 from tickloom.sources.batch_tables import AppendTable
 from tickloom.sources.catalog import Catalog, Versioned
 from tickloom.sources.messages import decode_trades, from_bar_archive
-from tickloom.sources.tables import stream_table
-from tickloom.sources.topics import KAFKA_SCHEME, open_topic
+from tickloom.sources.settings import listed_symbols, read_settings
+from tickloom.sources.tables import read_table, stream_table
+from tickloom.sources.topics import EARLIEST, KAFKA_SCHEME, STARTS, open_topic
+from tickloom.streaming import archive
+from tickloom.streaming.alerts import silence_table, start_silence_alerts
 from tickloom.streaming.bars import (
     ReorderedTickBars,
+    start_final_time_bars,
     start_tick_bars,
     start_time_bars,
     start_volume_bars,
     time_bar_table,
 )
+from tickloom.streaming.buffers import BufferedConsumer, FlushRule
 from tickloom.streaming.consumer import Consumer
 from tickloom.streaming.feeds import feed_health_table, start_feed_health, start_trade_ingest
 from tickloom.streaming.live import VOLUME_BAR_LAYOUT, start_live_path, start_volume_path
+from tickloom.streaming.producer import producer_metrics, start_producer
+from tickloom.streaming.rules import start_imbalance_bars
 from tickloom.streaming.signals import (
     BAR_FORECAST,
     indicator_table,
@@ -38,11 +48,19 @@ from tickloom.streaming.stores import start_offline_load, start_online_load
 
 commands = Commands()
 
-STREAM = (
+WHOLE_BATCHES = (
     DATA,
     option("--progress", "folder for the job's progress and state; the same folder resumes it"),
     option("--every", "seconds between micro-batches; without it the job drains its input", type=float, default=None),
+    option("--start", "where a new job begins in the topic that it is given to read", choices=STARTS, default=EARLIEST),
+)
+STREAM = (
+    *WHOLE_BATCHES,
     option("--batch-limit", "most rows or messages to work off in one step", type=int, default=None),
+    option("--buffer", "gather this many rows or messages over several triggers for one write", type=int, default=None),
+    option("--idle", "seconds without input after which a buffer is written", type=float, default=FlushRule.idle_seconds),
+    option("--max-wait", "most seconds that a row stays in a buffer", type=float, default=FlushRule.max_wait_seconds),
+    option("--exit-when-idle", "end a buffered job once it is idle", action="store_true"),
 )
 TRADES_OUT = option("--trades", "trade topic to publish to: a folder or kafka://BROKERS/TOPIC")
 BARS_OUT = option("--bars", "bar topic to publish to: a folder or kafka://BROKERS/TOPIC")
@@ -50,6 +68,7 @@ TRADES_IN = option("--trades", "trade topic to read instead of the trades table"
 BARS_IN = option("--bars", "bar topic to read instead of the bar_messages table", default=None, dest="topic")
 FEEDS = option("--exchanges", "exchanges whose frames to use", nargs="+", choices=EXCHANGES, default=EXCHANGES)
 FORECASTS = option("--forecasts", "folder for a forecast at each bar, settled by the next", default=None)
+LATENESS = option("--lateness", "seconds that a trade may be late", type=float, default=STANDARD_LATENESS.seconds)
 VOLUME_TABLE = option("--table", "table in the store, as NAME[:VERSION]", type=Versioned.parse, default="volume_bars:1")
 
 
@@ -89,6 +108,26 @@ def ingest_live(spark: SparkSession, options: Namespace) -> None:
     start_trade_ingest(frames, topic, _consumer(spark, options), options.exchanges).awaitTermination()
 
 
+@commands.add(
+    *STREAM,
+    option("--settings", "JSON or YAML file with the exchanges and their symbols", type=Path),
+    TRADES_OUT,
+    option("--metrics", "folder of the table that gets the counters after every batch"),
+)
+def produce(spark: SparkSession, options: Namespace) -> None:
+    """Publish the live trades that a settings file lists, and keep counters per exchange."""
+    symbols, metrics = listed_symbols(read_settings(options.settings)), producer_metrics(spark, options.metrics)
+    frames, topic = _frames(spark, options), open_topic(spark, options.trades)
+    start_producer(frames, symbols, topic, metrics, _consumer(spark, options)).awaitTermination()
+
+
+@commands.add(option("--trades", "trade topic to read"), option("--group", "folder of the consumer group"), OUTPUT)
+def archive_trades(spark: SparkSession, options: Namespace) -> None:
+    """Append the trades after a consumer group's position to a table by trade day."""
+    topic, group = open_topic(spark, options.trades), Consumer(spark, options.group)
+    archive.archive_trades(topic, group, archive.trade_archive(spark, options.output)).show()
+
+
 @commands.add(*STREAM, BAR_SIZES, TRADES_IN, BARS_OUT, option("--open-bars", "saved bars to go on from", default=None))
 def stream_tick_bars(spark: SparkSession, options: Namespace) -> None:
     """Publish tick-imbalance bars in arrival order."""
@@ -106,13 +145,15 @@ def stream_tick_bars(spark: SparkSession, options: Namespace) -> None:
     BAR_SIZES,
     TRADES_IN,
     BARS_OUT,
-    option("--lateness", "seconds that a trade may be late", type=float, default=STANDARD_LATENESS.total_seconds()),
+    LATENESS,
+    option("--quiet-after", "seconds of other trading that release a quiet symbol's trades", type=float, default=None),
     option("--finish", "release the waiting trades at the end; the stream cannot go on then", action="store_true"),
 )
 def stream_reordered_bars(spark: SparkSession, options: Namespace) -> None:
     """Publish tick-imbalance bars in trade-time order."""
     lateness = timedelta(seconds=options.lateness)
-    job = ReorderedTickBars(open_topic(spark, options.bars), _consumer(spark, options), lateness)
+    quiet_after = None if options.quiet_after is None else timedelta(seconds=options.quiet_after)
+    job = ReorderedTickBars(open_topic(spark, options.bars), _consumer(spark, options), lateness, quiet_after)
     job.start(_trades(spark, options), read_rules(spark, options)).awaitTermination()
     if options.finish:
         job.finish()
@@ -133,6 +174,26 @@ def stream_time_bars(spark: SparkSession, options: Namespace) -> None:
     start_time_bars(trades, rules, table, _consumer(spark, options)).awaitTermination()
 
 
+@commands.add(*WHOLE_BATCHES, BAR_SIZES, TRADES_IN, LATENESS, OUTPUT)
+def stream_final_time_bars(spark: SparkSession, options: Namespace) -> None:
+    """Append each clock-time bar once, when no more trades are expected for it."""
+    trades, rules = _trades(spark, options), read_rules(spark, options)
+    table, consumer = AppendTable(spark, options.output, TIME_BAR), Consumer(spark, options.progress, options.every)
+    start_final_time_bars(trades, rules, table, consumer, timedelta(seconds=options.lateness)).awaitTermination()
+
+
+@commands.add(*WHOLE_BATCHES, BAR_SIZES, TRADES_IN, BARS_OUT, option("--states", "saved states to go on from", default=None))
+def stream_imbalance_bars(spark: SparkSession, options: Namespace) -> None:
+    """Publish volume-imbalance bars."""
+    start_imbalance_bars(
+        _trades(spark, options),
+        read_rules(spark, options),
+        open_topic(spark, options.bars),
+        Consumer(spark, options.progress, options.every),
+        spark.read.parquet(options.states) if options.states else None,
+    ).awaitTermination()
+
+
 @commands.add(*STREAM, BARS_IN, STORE, TABLE, option("--from-start", "forget earlier progress", action="store_true"))
 def load_offline(spark: SparkSession, options: Namespace) -> None:
     """Upsert bar messages into the offline table."""
@@ -174,9 +235,20 @@ def stream_feed_health(spark: SparkSession, options: Namespace) -> None:
     start_feed_health(_frames(spark, options), hours, _consumer(spark, options)).awaitTermination()
 
 
+@commands.add(*STREAM, option("--limit", "seconds of silence to allow", type=float, default=STANDARD_SILENCE.seconds), OUTPUT)
+def stream_silence_alerts(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table of the times that a product's live trades stopped on an exchange."""
+    symbol_map, alerts = read_table(spark, options.data, "symbol_map"), silence_table(spark, options.output)
+    limit = timedelta(seconds=options.limit)
+    start_silence_alerts(_frames(spark, options), symbol_map, alerts, _consumer(spark, options), limit).awaitTermination()
+
+
 def _consumer(spark: SparkSession, options: Namespace) -> Consumer:
     reads_table = not vars(options).get("topic")
-    return Consumer(spark, options.progress, options.every, options.batch_limit, one_sequence=reads_table)
+    if options.buffer is None:
+        return Consumer(spark, options.progress, options.every, options.batch_limit, reads_table)
+    rule = FlushRule(options.buffer, options.idle, options.max_wait, options.exit_when_idle)
+    return BufferedConsumer(spark, options.progress, rule, options.every, reads_table)
 
 
 def _frames(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -195,4 +267,4 @@ def _bar_messages(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _topic(spark: SparkSession, options: Namespace) -> DataFrame:
     limit = options.batch_limit if options.topic.startswith(KAFKA_SCHEME) else None
-    return open_topic(spark, options.topic, limit).stream()
+    return open_topic(spark, options.topic, limit).stream(options.start)
