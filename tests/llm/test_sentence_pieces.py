@@ -56,16 +56,14 @@ def test_any_ids_get_the_librarys_text(lists):
 
 def test_odd_rows_all_stay(spark):
     docs = frame(spark, rows := odd_rows()).selectExpr("*", "1 AS ids", "2 AS decoded")
-    found = decode_ids(encode_texts(docs, MODEL), MODEL)
-    assert found.columns == docs.columns
-    assert found.select("doc_id", "ids", "decoded").collect() == [
-        (doc_id, ids := LIBRARY.encode(text or ""), LIBRARY.decode(ids)) for doc_id, text, *_ in rows
-    ]
+    expected = [(doc_id, ids := LIBRARY.encode(text or ""), LIBRARY.decode(ids)) for doc_id, text, *_ in rows]
+    assert encode_texts(docs, MODEL, with_decoded=True).collect() == expected
+    assert decode_ids(encode_texts(docs, MODEL).selectExpr("*", "2 AS decoded"), MODEL).collect() == expected
 
 
 def test_broken_texts_and_ids(spark):
     # Made up: a text with a stray byte, and ids that no encoder gives.
-    broken = encode_texts(spark.sql("SELECT string(X'61FF62') AS text"), MODEL)
+    broken = encode_texts(spark.sql("SELECT string(X'61FF62') AS text, 1 AS doc_id"), MODEL)
     assert broken.first().ids == LIBRARY.encode(b"a\xffb")
     lists = spark.createDataFrame([(None,), ([None, -1, 32_000],)], "ids array<int>")
     assert [row.decoded for row in decode_ids(lists, MODEL).collect()] == ["", LIBRARY.decode([0, 0, 0])]

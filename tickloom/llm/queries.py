@@ -17,7 +17,7 @@ from tickloom.llm.periodic_runs import collapse_runs
 from tickloom.llm.piece_models import PieceModel
 from tickloom.llm.pii import find_personal_data
 from tickloom.llm.quality import classify_quality
-from tickloom.llm.sentence_pieces import decode_ids, encode_texts
+from tickloom.llm.sentence_pieces import encode_texts
 from tickloom.llm.substring_dedup import remove_repeated_passages
 from tickloom.llm.suffix_dedup import remove_earlier_seen_bytes
 from tickloom.llm.tables import read_documents, read_embeddings, read_pages, read_trusted_ids
@@ -144,7 +144,7 @@ def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """Each document's number of SentencePiece tokens, with digests of their ids and of the text they decode to."""
     model = PieceModel.read(tokenizer_path(PIECE_MODEL, tokenizer_dir))
     docs = spread(read_documents(spark, data_dir), "doc_id")
-    return decode_ids(encode_texts(docs, model), model).selectExpr(
+    return encode_texts(docs, model, with_decoded=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",

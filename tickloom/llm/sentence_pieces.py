@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, lru_cache
 from itertools import pairwise
 
@@ -19,51 +19,60 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import offsets_of, run_starts
-from tickloom.llm.frames import per_worker
+from tickloom.llm.frames import Arrays, map_chunks, per_worker
 from tickloom.llm.piece_models import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
-from tickloom.llm.texts import binary_column, list_column, row_runs
+from tickloom.llm.texts import binary_column, list_column
+from tickloom.schemas import ddl
 
-_RUN_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 _RUN_IDS = 1 << 20
 # A worker remembers so many segments, and as many pairs of tokens.
 _REMEMBERED = 1 << 18
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode_texts(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add the token ``ids`` of each whole ``text``, without begin or end ids.
+def encode_texts(
+    docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",), with_decoded: bool = False
+) -> DataFrame:
+    """Encode the whole ``text`` column, without begin or end ids and without a shuffle.
 
-    A null or empty text has none, and bytes that are no UTF-8 count as the replacement character. Every row
-    stays, repeated ones too, with all its columns; one that is named like the new one is replaced. An empty
-    table stays empty. Nothing is shuffled.
+    Returns the columns in ``keep`` and ``ids``. ``with_decoded`` adds the text that those ids stand for, as
+    :func:`decode_ids` would, but without a second Python worker beside each task.
+
+    A null or empty text has no ids, and bytes that are no UTF-8 count as the replacement character. Of two equally
+    good merges the left one is made. Every row gives one row, also repeated rows and rows without an id. Other
+    columns are ignored. An empty table gives no rows.
     """
-    valid = F.make_valid_utf8(F.coalesce(F.col(text), F.lit("")))
-    return docs.withColumn(ids, _in_workers(docs, PieceEncoder(model), "array<int>")(valid))
+    coders = per_worker(docs.sparkSession, (PieceEncoder(model), PieceDecoder(model)))
 
+    def encode(chunk: pa.RecordBatch) -> Arrays:
+        encoder, decoder = coders()
+        ids = encoder(chunk["text"])
+        return {"kept": chunk["kept"], "ids": ids} | ({"decoded": decoder(ids)} if with_decoded else {})
 
-def decode_ids(rows: DataFrame, model: PieceModel, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """Add the ``text`` that each list of ``ids`` stands for.
+    rows = docs.select(F.struct(*keep).alias("kept"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
+    added = {"ids": "array<int>"} | ({"decoded": "string"} if with_decoded else {})
+    return map_chunks(rows, encode, ddl({"kept": rows.dtypes[0][1], **added}), _CHUNK_BYTES).select("kept.*", *added)
 
-    A null or empty list gives an empty text. Control ids leave no trace, a null id or one that the model lacks
-    reads as its unknown piece, and each stray byte as the replacement character. Rows and columns are
-    treated as in :func:`encode_texts`.
-    """
-    listed = F.coalesce(F.col(ids), F.array()).cast("array<int>")
-    return rows.withColumn(text, _in_workers(rows, PieceDecoder(model), "string")(listed))
 
+def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
+    """Add ``decoded``, the text that each list of ``ids`` stands for, in place of any column of that name.
 
-def _in_workers(rows: DataFrame, coder: Callable[[pa.Array], pa.Array], result: str) -> Callable[[Column], Column]:
-    """A column function whose tables are built once in each worker."""
-    own_coder = per_worker(rows.sparkSession, coder)
+    A null or empty list gives an empty text, and long ones are read whole. Control ids leave no trace, a null id or
+    one that the model lacks reads as its unknown piece, and each stray byte as the replacement character. Every row
+    stays with all its columns, and an empty table stays empty.
+    """
+    decoder = per_worker(rows.sparkSession, PieceDecoder(model))
 
-    def convert(values: pa.Array) -> pa.Array:
-        return own_coder()(values)
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        return decoder()(lists)
 
-    return F.arrow_udf(convert, result)
+    return rows.withColumn("decoded", decode(F.coalesce("ids", F.array()).cast("array<int>")))
 
 
 class Backtracker:
@@ -132,9 +141,6 @@ class PieceEncoder:
         self._model = model
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([self._encode(texts[run]) for run in row_runs(texts, _RUN_BYTES) or [slice(0)]])
-
-    def _encode(self, texts: pa.Array) -> pa.Array:
         texts = pc.replace_substring(texts.cast(pa.string()), self._model.space_mark, " ")
         if self._model.leading_space:
             texts = pc.binary_join_element_wise("", texts, pc.if_else(pc.equal(texts, ""), "", " "))
