@@ -114,12 +114,11 @@ def whiten(vectors: DataFrame, model: Whitening, id_column: str = "vec_id", colu
 
 def identity_error(whitened: DataFrame, n_components: int) -> float:
     """The largest absolute entry of the covariance of ``whitened`` minus the identity; 0 if there is none."""
-    errors = [
-        f"abs(covar_pop(whitened[{row}], whitened[{column}]) - {int(row == column)})"
-        for row in range(n_components)
-        for column in range(row + 1)
-    ]
-    return whitened.selectExpr(f"greatest(0D, {', '.join(errors)})").first()[0] if errors else 0.0
+    # One row of the matrix per group keeps the generated code short enough to be compiled.
+    errors = (f"abs(covar_pop(value, whitened[{column}]) - int(row = {column}))" for column in range(n_components))
+    entries = whitened.selectExpr("whitened", "posexplode(whitened) AS (row, value)")
+    rows = summarize(entries, ["row"], error=f"array_max(array({', '.join(['0D', *errors])}))")
+    return rows.selectExpr("coalesce(max(error), 0D)").first()[0]
 
 
 def _usable(rows: DataFrame) -> DataFrame:
