@@ -7,12 +7,16 @@ import random
 import string
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import as_documents, by_id, frame, odd_rows, prose, words_of
+from tests.support import Tables
+from tickloom.llm import queries
+from tickloom.llm.blocks import BLOCK_BYTES_SETTING
 from tickloom.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, log_probabilities, train_model
-from tickloom.llm.quality import classify_quality
+from tickloom.llm.quality import Fence, classify_quality
 from tickloom.llm.tables import read_documents, read_trusted_ids
 from tickloom.llm.vocabulary import END, N_SHAPES, SHAPE_MASK, START, STUTTER, read_tokens
 
@@ -20,8 +24,8 @@ from tickloom.llm.vocabulary import END, N_SHAPES, SHAPE_MASK, START, STUTTER, r
 class Textbook:
     """Interpolated modified Kneser-Ney smoothing with dictionaries."""
 
-    def __init__(self, texts: list[list[int]], order: int, n_tokens: int, min_count: int) -> None:
-        self.order, self.n_tokens, self.min_count = order, n_tokens, min_count
+    def __init__(self, texts: list[list[int]], order: int, n_tokens: int) -> None:
+        self.order, self.n_tokens = order, n_tokens
         self.followers, self.discounts = defaultdict(dict), {}
         counts = Counter(gram for tokens in texts for gram in self.grams(tokens) if gram[-1] != STUTTER)
         for length in range(order, 0, -1):
@@ -29,6 +33,10 @@ class Textbook:
                 self.followers[gram[:-1]][gram[-1]] = count
             self.discounts[length] = discounts(*(list(counts.values()).count(n) for n in range(1, 5)))
             counts = Counter(gram[1:] for gram in counts)
+        self.totals = {
+            context: (sum(own.values()), sum(self.discount(len(context) + 1, count) for count in own.values()))
+            for context, own in self.followers.items()
+        }
         self.shapes = Counter(token & SHAPE_MASK for token in self.followers[()])
 
     def share(self, token: int) -> float:
@@ -45,10 +53,16 @@ class Textbook:
         followers = self.followers.get(gram[:-1])
         if not followers:
             return lower
-        least = self.min_count if len(gram) == self.order else 1
-        freed = {token: n if n < least else self.discounts[len(gram)][min(n, 3) - 1] for token, n in followers.items()}
-        own = followers.get(gram[-1], 0) - freed.get(gram[-1], 0)
-        return (own + sum(freed.values()) * lower) / sum(followers.values())
+        total, freed = self.totals[gram[:-1]]
+        count = followers.get(gram[-1], 0)
+        return (count - self.discount(len(gram), count) + freed * lower) / total
+
+    def discount(self, length: int, count: int) -> float:
+        return self.discounts[length][min(count, 3) - 1] if count else 0
+
+
+def tokens_of(text: str | None) -> list[int]:
+    return read_tokens(pa.array([text], pa.string()))[0].tolist()
 
 
 def test_discounts_follow_the_counts_of_counts():
@@ -56,8 +70,8 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts(100, 0, 20, 10) == discounts(100, 1, 50, 1) == FALLBACK_DISCOUNTS
 
 
-@pytest.mark.parametrize(("order", "min_count", "turn_bytes"), [(3, 2, 1), (4, 1, 1 << 20), (2, 2, 1 << 20)])
-def test_sharded_scores_equal_the_recursion(spark, order, min_count, turn_bytes):
+@pytest.mark.parametrize(("order", "block_bytes", "max_turns"), [(3, 4000, 2), (4, 10_000, 1), (2, 40_000, 1)])
+def test_sharded_scores_equal_the_recursion(spark, relays, order, block_bytes, max_turns):
     rng = random.Random(order)
     words = prose(rng, 150).split()
     texts = [
@@ -65,18 +79,21 @@ def test_sharded_scores_equal_the_recursion(spark, order, min_count, turn_bytes)
         for _ in range(90)
     ]
     texts = ["a " * 500, *texts, None, "NEVER!! seen|| 123", "b " * 50]
-    model = train_model(frame(spark, list(enumerate(texts[:60]))), order, min_count=min_count, turn_bytes=turn_bytes)
-    tokens = [read_tokens(pa.array([text], pa.string()))[0].tolist() for text in texts]
-    textbook = Textbook(tokens[:60], order, model.n_tokens, min_count)
+    spark.conf.set(BLOCK_BYTES_SETTING, str(block_bytes))
+    model = train_model(frame(spark, list(enumerate(texts[:60]))), order)
+    spark.conf.set(BLOCK_BYTES_SETTING, "4000")
+    tokens = list(map(tokens_of, texts))
+    textbook = Textbook(tokens[:60], order, model.smoothing.n_tokens)
 
     context = textbook.grams(max(tokens, key=len))[5][:-1]
     unknown_of_each_shape = set(range(N_SHAPES)) - {START & SHAPE_MASK}
     possible = unknown_of_each_shape.union([END], *tokens[:60]) - {STUTTER}
     assert sum(textbook.probability((*context, token)) for token in possible) == pytest.approx(1)
-    found = by_id(log_probabilities(frame(spark, list(enumerate(texts))), model, shard_bytes=700))
+    found = by_id(log_probabilities(frame(spark, list(enumerate(texts))), model, max_turns, turn_bytes=1))
     for doc_id, own in enumerate(tokens):
         expected = sum(math.log(textbook.probability(gram)) for gram in textbook.grams(own))
-        assert found[doc_id] == (doc_id, len(own) + 1, pytest.approx(expected, rel=1e-4))
+        counts = sum(token in textbook.followers[()] for token in own), len(set(textbook.grams(own)))
+        assert found[doc_id] == (doc_id, len(own) + 1, pytest.approx(expected), *counts)
     stuttered = found[len(texts) - 1]
     assert stuttered.log_probability / stuttered.n_tokens < -math.log(textbook.n_tokens)
 
@@ -85,7 +102,7 @@ def test_the_vocabulary_grows_with_the_text(spark, sample_root):
     sizes = []
     for scale in ("sf0.01", "sf0.1"):
         docs = read_documents(spark, str(sample_root / scale))
-        sizes.append(train_model(docs).n_tokens - 2)
+        sizes.append(train_model(docs).smoothing.n_tokens - 2)
         assert sizes[-1] == len({word for row in docs.select("text").collect() for word in words_of(row.text)})
     small, large = sizes
     assert 1000 < 2 * small < large
@@ -100,8 +117,8 @@ def test_ngrams_that_do_not_fit_a_number_are_refused(spark, order):
 @pytest.mark.parametrize(("order", "n_words"), [(4, 40_000), (3, 2_200_000)])
 def test_any_number_of_words_fits(spark, order, n_words):
     words = "transform(sequence(id * 100, id * 100 + 99), n -> concat('w', n))"
-    texts = spark.range(n_words // 100).selectExpr(f"array_join({words}, ' ') AS text")
-    assert train_model(texts, order).n_tokens == n_words + 2
+    texts = spark.range(n_words // 100).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    assert train_model(texts, order).smoothing.n_tokens == n_words + 2
 
 
 def test_held_out_labels_are_told_apart(spark, sample):
@@ -113,17 +130,57 @@ def test_held_out_labels_are_told_apart(spark, sample):
     assert sum(bad) <= 0.1 * len(bad)
 
 
-def test_texts_of_unknown_words_are_rejected(spark, sample):
-    # Random letters and deliberately misdecoded text, made up for the test.
+def test_unknown_words_and_loops_are_rejected_however_many_there_are(spark, sample):
+    # Random letters, deliberately misdecoded text and a loop, made up for the test.
     rng = random.Random(7)
     junk = [prose(rng, 200, string.ascii_lowercase), prose(rng, 200, "абвгдежзиклмнопрст").encode().decode("latin-1")]
+    junk += ["xqzt vvkp", "of the " * 300]
     docs = read_documents(spark, sample.dir).select("doc_id", "text", "lang")
     cases = [(text, row.lang) for text in junk for row in docs.select("lang").distinct().collect()]
+    cases += [(prose(rng, 100, string.ascii_lowercase), f"new{size}") for size in (1, 19, 20, 2000) for _ in range(size)]
     added = frame(spark, [(-n, *case) for n, case in enumerate(cases, 1)]).select(docs.columns)
     found = classify_quality(docs.union(added), read_trusted_ids(spark, sample.dir)).where("doc_id < 0").collect()
     assert [row.kept for row in found] == [False] * len(cases)
 
 
+def test_the_query_equals_its_definition(spark, sample_root):
+    data = Tables(sample_root / "sf0.001")
+    docs = data.sql("SELECT *, quality = 1 AND toxic = 0 AS trusted FROM documents LEFT JOIN labels USING (doc_id)")
+    docs = [doc | {"tokens": tuple(tokens_of(doc["text"]))} for doc in docs.to_pylist()]
+    trusted = [list(doc["tokens"]) for doc in docs if doc["trusted"]]
+    textbook = Textbook(trusted, 3, len(set().union(*trusted) - {STUTTER}) + 2)
+    for doc in docs:
+        grams = textbook.grams(list(doc["tokens"]))
+        surprise = -sum(math.log(textbook.probability(gram)) for gram in grams)
+        doc["figures"] = surprise / len(doc["tokens"]), len(set(grams)) / len(grams)
+
+    own, say = {}, {}
+    for lang in {doc["lang"] for doc in docs}:
+        known = {doc["tokens"] for doc in docs if doc["lang"] == lang and doc["trusted"]}
+        others = {doc["tokens"]: doc["figures"] for doc in docs if doc["lang"] == lang and doc["tokens"] not in known}
+        (lower, _), (middle, variety) = np.quantile(np.round(list(others.values()), 3), [0.25, 0.5], axis=0)
+        own[lang] = np.array([middle + np.clip(6 * (middle - lower), math.log(2), math.log(10)), variety / 4])
+        say[lang] = min(len(known), len(others))
+    mean = np.average(list(own.values()), axis=0, weights=list(say.values()))
+
+    found = by_id(queries.quality_classifier(spark, data.dir))
+    for doc in docs:
+        (score, variety), n = doc["figures"], say[doc["lang"]]
+        limit, min_variety = (n * own[doc["lang"]] + mean) / (n + 1)
+        limit += 8 * np.mean([token in textbook.followers[()] for token in doc["tokens"]]) / (len(doc["tokens"]) + 1) ** 0.5
+        row = found.pop(doc["doc_id"])
+        assert row[3:7] == pytest.approx((math.exp(score), math.exp(limit), variety, min_variety), rel=1e-5)
+        assert row.kept == (score <= limit and variety >= min_variety)
+    assert not found
+
+
+def test_a_text_at_its_limit_is_kept(spark):
+    docs = frame(spark, list(enumerate(["a b c", "a c b", "b c a", "a b a b a b"])))
+    fence = Fence(least_ratio=1e9, most_ratio=1e9, least_variety=1)
+    found = by_id(classify_quality(docs, spark.range(1).toDF("doc_id"), fence))
+    assert (found[1].variety, [found[doc_id].kept for doc_id in range(4)]) == (found[1].min_variety, [1, 1, 1, 0])
+
+
 def test_a_word_seen_once_is_likelier_than_one_never_seen(spark):
     model = train_model(frame(spark, list(enumerate(["the cat sat"] * 5 + ["the dog sat"]))))
     texts = ["the cat sat", "the dog sat", "the xqz sat"]

@@ -37,25 +37,25 @@ DEFAULT_FAN_OUT = 4096
 
 _SMALLEST_SHARE = 256 << 10
 _QUESTIONS = "sender long, shard long, parts array<binary>"
-_ANSWERS = "sender long, shard long, answer binary"
+ANSWERS = "sender long, shard long, answer binary"
 
 
 class Blocks:
-    """The ``doc_id`` and ``text`` of all documents, dealt into blocks of bounded size."""
+    """The ``doc_id`` and ``text`` of all documents, dealt into blocks of bounded size.
 
-    def __init__(self, docs: DataFrame) -> None:
-        docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-        self._spark = docs.sparkSession
-        self.n_bytes = text_bytes(docs)
+    A caller that has just these columns with unique ids can spare two passes by giving their rough ``n_bytes``.
+    """
+
+    def __init__(self, docs: DataFrame, n_bytes: int | None = None) -> None:
+        if n_bytes is None:
+            n_bytes = text_bytes(docs := one_per_id(docs.select(F.col("doc_id").cast("long"), "text")))
+        self._spark, self.n_bytes = docs.sparkSession, n_bytes
         block_bytes = int(self._spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
         to_fill_cores = min(4 * self._spark.sparkContext.defaultParallelism, self.n_bytes // _SMALLEST_SHARE)
         self.count = max(1, to_fill_cores, math.ceil(self.n_bytes / block_bytes))
         #: A range for hashed keys that grows with the corpus, so that few keys collide at any size.
         self.key_space = self.count << 32
         self._rows = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)))
-        max_fan_out = int(self._spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
-        self._relay_levels = max(math.ceil(math.log(self.count, max_fan_out)) - 1, 0)
-        self._fan_out = math.ceil(self.count ** (1 / (self._relay_levels + 1)))
 
     def ask(
         self,
@@ -70,13 +70,39 @@ class Blocks:
         arrays with one element or row per key. ``decide`` gets these arrays, flat and joined over all
         blocks, for one shard, and gives one whole number per entry.
         """
-        width = -(-(key_space or self.key_space) // self.count) * self._fan_out**self._relay_levels
+        as_answers = table_maker(self._spark, ANSWERS)
+
+        def reply(asked: pa.Table) -> pa.Table:
+            pool = Pool(asked)
+            return as_answers(pool.answers(decide(pool.keys, *pool.columns())))
+
+        def serve(questions: DataFrame) -> DataFrame:
+            return questions.groupBy("shard").applyInArrow(reply, ANSWERS)
+
+        return self.consult(question, serve, *earlier, key_space=key_space or self.key_space, n_shards=self.count)
+
+    def consult(
+        self,
+        question: Callable[..., Sequence[np.ndarray]],
+        serve: Callable[[DataFrame], DataFrame],
+        *earlier: DataFrame,
+        key_space: int,
+        n_shards: int,
+    ) -> DataFrame:
+        """Like :meth:`ask`, for shards that read or write a table of their own.
+
+        ``serve`` turns the rows that reach the shards into rows of :data:`ANSWERS`, by a :class:`Pool` per shard.
+        """
+        max_fan_out = int(self._spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
+        levels = max(math.ceil(math.log(n_shards, max_fan_out)) - 1, 0)
+        fan_out = math.ceil(n_shards ** (1 / (levels + 1)))
+        width = -(-key_space // n_shards) * fan_out**levels
 
         def send(documents: pa.Table, *answers: np.ndarray) -> Arrays:
             return _divided(documents["block"][0], width, *question(documents, *answers))
 
         questions = self.visit(send, _QUESTIONS, *earlier)
-        return self._answered(questions, decide, width, self._relay_levels).repartition("sender")
+        return self._answered(questions, serve, width, fan_out, levels).repartition("sender")
 
     def visit(self, function: Callable[..., Arrays], schema: str, *answers: DataFrame) -> DataFrame:
         """Apply ``function(documents, *answers)`` to each block; answers line up with the entries it sent."""
@@ -92,38 +118,35 @@ class Blocks:
         received = union_all(rows.withColumn("question", F.lit(number)) for number, rows in enumerate(answers))
         return blocks.cogroup(received.groupBy("sender")).applyInArrow(run, schema)
 
-    def _answered(self, questions: DataFrame, decide: Callable[..., np.ndarray], width: int, levels: int) -> DataFrame:
-        as_questions, as_answers = table_maker(self._spark, _QUESTIONS), table_maker(self._spark, _ANSWERS)
-        fan_out = self._fan_out
-
-        def reply(asked: pa.Table) -> pa.Table:
-            pool = _Pool(asked)
-            return as_answers(pool.answers(decide(pool.keys, *pool.columns())))
+    def _answered(
+        self, questions: DataFrame, serve: Callable[[DataFrame], DataFrame], width: int, fan_out: int, levels: int
+    ) -> DataFrame:
+        as_questions, as_answers = table_maker(self._spark, _QUESTIONS), table_maker(self._spark, ANSWERS)
 
         def pass_on(asked: pa.Table) -> pa.Table:
-            pool = _Pool(asked)
+            pool = Pool(asked)
             order = np.argsort(pool.keys, kind="stable")
             columns = (column.reshape(len(order), -1)[order] for column in pool.columns())
             return as_questions(_divided(asked["relay"][0], width // fan_out, pool.keys[order], *columns))
 
         def pass_back(asked: pa.Table, received: pa.Table) -> pa.Table:
-            pool, by_key = _Pool(asked), _in_key_order(received)
+            pool = Pool(asked)
+            by_key = _in_key_order(received).reshape(len(pool.keys), -1)
             values = np.empty_like(by_key)
             values[np.argsort(pool.keys, kind="stable")] = by_key
             return as_answers(pool.answers(values))
 
         if not levels:
-            return questions.groupBy("shard").applyInArrow(reply, _ANSWERS)
+            return serve(questions)
         relayed = questions.selectExpr("*", f"sender DIV {fan_out} AS relay")
         passed_on = relayed.toDF(*relayed.columns).groupBy("shard", "relay").applyInArrow(pass_on, _QUESTIONS)
-        received = self._answered(passed_on, decide, width // fan_out, levels - 1)
+        received = self._answered(passed_on, serve, width // fan_out, fan_out, levels - 1)
         received = received.selectExpr("*", f"shard DIV {fan_out} AS wider").groupBy("wider", "sender")
-        return relayed.toDF(*relayed.columns).groupBy("shard", "relay").cogroup(received).applyInArrow(
-            pass_back, _ANSWERS
-        )
+        pooled = relayed.toDF(*relayed.columns).groupBy("shard", "relay")
+        return pooled.cogroup(received).applyInArrow(pass_back, ANSWERS)
 
 
-class _Pool:
+class Pool:
     """The entries that several senders have put to one key range."""
 
     def __init__(self, asked: pa.Table) -> None:
@@ -133,9 +156,11 @@ class _Pool:
         self.keys, self._offsets = np.concatenate(keys), offsets_of([len(part) for part in keys])
 
     def columns(self) -> list[np.ndarray]:
+        """The arrays that came with the ``keys``, flat."""
         return [np.concatenate([unpack(part) for part in parts]) for parts in self._columns]
 
     def answers(self, values: np.ndarray) -> Arrays:
+        """One row per sender, from one value or one row of values per key."""
         packed = [pack(part) for part in np.split(values, self._offsets[1:-1])]
         return {"sender": self._asked["sender"], "shard": self._asked["shard"], "answer": packed}
 

@@ -1,12 +1,11 @@
-"""An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998) that lives in a table.
+"""An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998) that lives in a table of counts.
 
-With ``p(w | h) = (count - discount) / total(h) + backoff(h) * p(w | shorter h)``, the log probability
-of a text is a sum of one *weight* for each n-gram in it: the log of the factor by which the n-gram's
-own count raises its probability, plus the log of its backoff as the context of the next token. So a
-text is scored by one join of its n-grams with the weights, and no term needs another shard.
+``p(w | h) = (count(h w) - discount + freed(h) * p(w | shorter h)) / total(h)``, where ``freed(h)`` adds up the
+discounts of all that follows ``h``. The table holds the count of every n-gram of the training text, however rare,
+and its totals as a context. It is sharded by the hash of the whole n-gram, so no word or phrase burdens one shard.
+A block of texts asks the shards about its distinct n-grams and then applies the formula.
 
-Every word of the training text is in that table, however rare it is and however large the text. What
-the discounts of single words set free is shared equally among the known tokens and one more for all that
+What the discounts of single words set free is shared equally among the known tokens and one more for all that
 are unknown. An unknown word gets only a part of that one share: as much as its shape has of the known words.
 """
 
@@ -16,137 +15,93 @@ import math
 import uuid
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import MAX_BROADCAST_ROWS, derive, summarize, union_all
+from tickloom.dataframes import derive, union_all
 from tickloom.llm.arrays import pack, pack_sorted, run_starts, unpack, unpack_sorted
-from tickloom.llm.frames import Arrays, lean_execution, map_chunks, scratch_folder, settle, table_maker, text_bytes
-from tickloom.llm.vocabulary import (
-    CHUNK_BYTES,
-    MAX_ORDER,
-    N_SHAPES,
-    SHAPE_MASK,
-    START,
-    STUTTER,
-    ending_keys,
-    key_formula,
-    read_ngrams,
-)
+from tickloom.llm.blocks import ANSWERS, Blocks, Pool, key_numbers
+from tickloom.llm.frames import Arrays, lean_execution, one_per_id, settle, table_maker, text_bytes
+from tickloom.llm.vocabulary import MAX_ORDER, N_SHAPES, SHAPE_MASK, START, STUTTER, ending_keys, read_ngrams
 from tickloom.session import new_workspace
 
-#: Weights are whole multiples of this many nats, so that their sums do not depend on the order of adding.
-WEIGHT_UNIT = 2.0**-16
 #: The discounts of n-grams seen once, twice and more often, where there are too few to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# Beyond this many shards a chunk's rows get small, so only a larger model calls for more.
-_SHARDS_PER_CHUNK = 1024
-_WEIGHTS_PER_SHARD = 2_000_000
-# Large tables are built in up to so many turns, since only one turn's shuffle files are on disk at a time.
-_TRAINING_TURNS = 4
-_QUESTIONS = "chunk long, shard long, lane long, parts array<binary>"
-_ANSWERS = "chunk long, parts array<binary>"
-_SUMS = "doc_id long, n_grams long, weight long"
+_KEY_SPACE = 2**63
+_MAX_BUCKETS = 100_000
+# A shard answers about as many keys in one task as this many blocks have.
+_BLOCKS_PER_LOOKUP = 2
+# The n-grams of one length in one shard. ``parts`` holds their keys, their counts and, below the highest order, the
+# total of their followers' counts and how many of those are 1, 2 and more. ``tallies`` is described at `_tallies`.
+_SHARD = "length int, shard long, parts array<binary>, tallies array<long>, sender array<long>, answer array<binary>"
+_SCORES = "doc_id long, n_tokens long, log_probability double, n_known long, n_distinct long"
 
 
 @dataclass(frozen=True)
-class NgramModel:
-    """``weights`` has the key ``gram`` of each n-gram of any order, its ``weight`` and how often it was ``seen``.
+class Smoothing:
+    """The few numbers of a model that are the same for all texts.
 
-    An n-gram that is a context has a second row for its backoff, and each shape has a row too. A text can
-    continue with ``n_tokens`` tokens: a known word, the end or anything unknown. ``log_floor`` is the log
-    probability of the last of these without context.
+    ``discounts`` has those of the counts 0, 1, 2 and more for each order from 1. ``total`` and ``freed`` belong
+    to the empty context, and ``shapes`` counts the known tokens by shape.
     """
 
+    discounts: np.ndarray
+    total: int
+    freed: float
+    shapes: np.ndarray
+
+    @property
+    def n_tokens(self) -> int:
+        """With how many tokens a text can continue: a known word, the end or anything unknown."""
+        return max(int(self.shapes.sum()), 1) + 1
+
+
+@dataclass(frozen=True)
+class NgramModel:
+    """``counts`` is the table in ``folder``. It is bucketed by shard, so that scoring never shuffles it."""
+
     order: int
-    n_tokens: int
-    log_floor: float
-    weights: DataFrame
+    smoothing: Smoothing
+    n_shards: int
+    counts: DataFrame
+    folder: str
+
 
+def train_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> NgramModel:
+    """Count all n-grams of the documents into a new ``folder``, by default one in the shared folder.
 
-def train_model(texts: DataFrame, order: int = 3, min_count: int = 2, turn_bytes: int = CHUNK_BYTES) -> NgramModel:
-    """Count all n-grams of the ``text`` column and smooth them.
+    Below the highest order an n-gram counts the different tokens that precede it. So the orders are counted from
+    the top down, and a shard tells each count to just one block with that n-gram, which reports it to the next order.
 
-    N-grams of the highest order that occur less than ``min_count`` times hand their whole count to the
-    backoff, so the probabilities still add up to 1. Without any text all tokens are equally likely.
-    Stutters are not counted: a few in a large corpus would teach the model that one follows another.
-    No join key has more rows than there are tokens. The work is divided into turns where each gets
-    at least ``turn_bytes`` of text per core; the model is the same.
+    Without any text all tokens are equally likely. Stutters are not counted: a few in a large corpus would teach
+    the model that one follows another.
     """
     if not 2 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 2 to {MAX_ORDER}.")
-    spark, places = texts.sparkSession, [f"token_{place}" for place in range(order)]
-
-    def count(chunk: pa.RecordBatch, turn: int) -> Arrays:
-        tokens = read_ngrams(chunk["text"], order)[0]
-        in_turn = (tokens[0] >> 32) % n_turns == turn
-        counted = np.flatnonzero(in_turn & (tokens[0] != START) & (tokens[0] != STUTTER))
-        *_, keys = ending_keys([column[counted] for column in tokens])
-        by_key = np.argsort(keys)
-        starts = np.flatnonzero(run_starts(keys[by_key]))
-        firsts, n = counted[by_key[starts]], np.diff(starts, append=len(keys))
-        # Rows with the same last token compress better side by side.
-        by_last = np.argsort(tokens[0][firsts])
-        return {**{name: column[firsts[by_last]] for name, column in zip(places, tokens)}, "n": n[by_last]}
-
-    def counts_of(turn: int) -> DataFrame:
-        schema = ", ".join(f"{name} long" for name in [*places, "n"])
-        seen = map_chunks(texts.select("text"), partial(count, turn=turn), schema, CHUNK_BYTES)
-        return summarize(seen, places, n="sum(n)")
-
-    n_turns = max(1, min(_TRAINING_TURNS, text_bytes(texts) // (turn_bytes * spark.sparkContext.defaultParallelism)))
-    folder, counts, contexts = new_workspace(spark), {}, {}
-    with lean_execution(spark), scratch_folder(spark) as scratch:
-        with scratch_folder(spark) as unpruned:
-            longest = [_stored(counts_of(turn), places, unpruned) for turn in range(n_turns)]
-            longest = _discounted([derive(part, seen="n", needed=f"n >= {min_count}") for part in longest], min_count)
-            contexts[order] = _contexts(longest, places, folder)
-            counts[order] = [_stored(union_all(longest).where("needed"), places, scratch)]
-            counts[order - 1] = _preceded(longest, places[:-1], scratch)
-        for length in range(order - 1, 0, -1):
-            contexts[length] = _contexts(counts[length], places[:length], folder)
-            if length > 1:
-                counts[length - 1] = _preceded(counts[length], places[: length - 1], scratch)
-
-        shapes = union_all(counts[1]).groupBy(F.col(places[0]).bitwiseAND(SHAPE_MASK)).count()
-        n_of_shape = dict(shapes.collect())
-        n_tokens, shape_weights = max(sum(n_of_shape.values()), 1) + 1, _shape_weights(spark, n_of_shape)
-        log_floor = contexts[1].selectExpr("coalesce(sum(ln(backoff)), 0D)").first()[0] - math.log(n_tokens)
-
-        terms = [shape_weights.selectExpr("shape AS gram", "shape_weight AS weight")]
-        lower = spark.range(1).select(F.col("id").alias("shorter"), F.lit(1 / n_tokens).alias("lower"))
-        for length in range(1, order + 1):
-            few_contexts = n_tokens ** (length - 1) < MAX_BROADCAST_ROWS
-            parts = [_smooth(part, places[:length], contexts[length], lower, few_contexts) for part in counts[length]]
-            if length == 1:
-                # Every token is charged for its shape, so the weight of a known one gives that back.
-                own_shape = F.expr(f"shape = gram & {SHAPE_MASK}")
-                parts = [part.join(F.broadcast(shape_weights), own_shape) for part in parts]
-                parts = [derive(part, weight="weight - shape_weight") for part in parts]
-            else:
-                terms.append(contexts[length].selectExpr("context AS gram", f"{_weight('backoff')} AS weight"))
-            # A probability is stored only where a longer n-gram will ask for it.
-            asked_for = {order: "false", order - 1: "needed"}.get(length, "true")
-            columns = ["gram", "weight", "seen", f"if({asked_for}, p, NULL) AS p"]
-            grams = union_all(_stored(part.selectExpr(*columns), ["gram"], folder) for part in parts)
-            terms.append(grams.drop("p"))
-            lower = grams.where("p IS NOT NULL").selectExpr("gram AS shorter", "p AS lower")
-        return NgramModel(order, n_tokens, log_floor, union_all(terms))
-
-
-def _stored(rows: DataFrame, keys: list[str], folder: str) -> DataFrame:
-    """Write a new table into the folder, sorted by its keys so that it compresses well."""
-    path = f"{folder}/{uuid.uuid4().hex}"
-    # Version 2 stores differences. That suits one ascending key, but hides the repeats among further ones.
-    writer = rows.sortWithinPartitions(*keys).write.option("parquet.writer.version", "v1" if keys[1:] else "v2")
-    writer.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, blocks, table = docs.sparkSession, Blocks(docs), f"ngram_counts_{uuid.uuid4().hex}"
+    folder, as_shard = folder or new_workspace(spark), table_maker(spark, _SHARD)
+
+    def store(questions: DataFrame, length: int) -> DataFrame:
+        shards = questions.groupBy("shard").applyInArrow(lambda asked: as_shard(_add_up(asked, length)), _SHARD)
+        writer = shards.write.bucketBy(min(blocks.count, _MAX_BUCKETS), "shard")
+        writer.saveAsTable(table, "parquet", "error" if length == order else "append", path=folder, compression="none")
+        return spark.table(table).where(f"length = {length}").selectExpr("shard", "inline(arrays_zip(sender, answer))")
+
+    try:
+        with lean_execution(spark):
+            told: list[DataFrame] = []
+            for length in range(order, 0, -1):
+                count, serve = partial(_count, order=order, length=length), partial(store, length=length)
+                told = [blocks.consult(count, serve, *told, key_space=_KEY_SPACE, n_shards=blocks.count)]
+        counts = spark.table(table)
+    finally:
+        # Only the catalog can tell Spark of buckets. The DataFrame keeps that knowledge, and the files stay.
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return NgramModel(order, _smoothing(counts, order), blocks.count, counts.select("length", "shard", "parts"), folder)
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -158,155 +113,148 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _discounted(counts: list[DataFrame], min_count: int = 1) -> list[DataFrame]:
-    """Add to the parts of one order's counts what each n-gram keeps as its ``own``."""
-    once, twice, more = discounts(*union_all(counts).selectExpr(*(f"count_if(n = {n})" for n in range(1, 5))).first())
-    discount = f"CASE WHEN n = 1 THEN {once}D WHEN n = 2 THEN {twice}D ELSE {more}D END"
-    return [derive(part, own=f"if(n < {min_count}, 0, n - {discount})") for part in counts]
-
-
-def _preceded(longer: list[DataFrame], places: list[str], folder: str) -> list[DataFrame]:
-    """Below the highest order, an n-gram counts the different tokens that precede it.
-
-    The parts have no last token in common, so each is counted by itself. Single tokens need no turns.
-    """
-    totals = {"n": "count(*)", "seen": "sum(seen)", "needed": "max(needed)"}
-    parts = longer if len(places) > 1 else [union_all(longer)]
-    return _discounted([_stored(summarize(part, places, **totals), places, folder) for part in parts])
-
-
-def _contexts(counts: list[DataFrame], places: list[str], folder: str) -> DataFrame:
-    """The contexts of one order with their ``total`` and ``backoff``, in as many turns as the counts took."""
-    grams = derive(union_all(counts), context=key_formula(places[1:]))
-    turns = (grams.where(f"pmod(shiftright(context, 32), {len(counts)}) = {turn}") for turn in range(len(counts)))
-    totals = (summarize(turn, ["context"], total="sum(n)", backoff="1 - sum(own) / sum(n)") for turn in turns)
-    return union_all(_stored(part.where("backoff < 1"), ["context"], folder) for part in totals)
-
-
-def _shape_weights(spark: SparkSession, n_of_shape: dict[int, int]) -> DataFrame:
-    """Each shape's share of the known tokens, as a weight. One token is added to each, so none is impossible."""
-    shapes = [shape for shape in range(N_SHAPES) if shape != START & SHAPE_MASK]
-    sizes = np.array([n_of_shape.get(shape, 0) + 1 for shape in shapes])
-    weights = np.rint(np.log(sizes / sizes.sum()) / WEIGHT_UNIT).astype(np.int32)
-    return spark.createDataFrame(pa.table({"shape": shapes, "shape_weight": weights}))
-
-
-def _smooth(
-    grams: DataFrame, places: list[str], contexts: DataFrame, lower: DataFrame, few_contexts: bool
-) -> DataFrame:
-    """Give n-grams of one order their key ``gram``, their probability ``p`` and their ``weight``."""
-    for key, tokens, lookup in (("context", places[1:], contexts), ("shorter", places[:-1], lower)):
-        grams = grams.join(F.broadcast(lookup) if few_contexts else lookup, F.col(key) == F.expr(key_formula(tokens)))
-    grams = derive(grams, gram=key_formula(places), p="own / total + backoff * lower")
-    return derive(grams, weight=_weight("p / (backoff * lower)"))
-
-
-def _weight(factor: str) -> str:
-    return f"int(rint(ln({factor}) / {WEIGHT_UNIT}D))"
-
+def log_probabilities(docs: DataFrame, model: NgramModel, max_turns: int = 6, turn_bytes: int = 4 << 20) -> DataFrame:
+    """Score each document: ``doc_id``, ``n_tokens`` (its words and its end) and their ``log_probability``.
 
-def log_probabilities(docs: DataFrame, model: NgramModel, shard_bytes: int = 32 << 20, passes: int = 2) -> DataFrame:
-    """Score texts with unique ids: ``doc_id``, ``n_tokens`` (its words and its end) and ``log_probability``.
+    ``n_known`` of its words are in the model, and ``n_distinct`` of its longest n-grams differ from each other.
 
-    The weights, those of single words too, are sharded by their keys. Each chunk of texts sends its n-gram
-    counts per document to the shards and gets a row of sums from each; no text is shuffled. A shard is
-    copied to one *lane* per ``shard_bytes`` of the questions that it expects, so very common n-grams are
-    shared out, and each input partition keeps to one lane. No part of the model is on every executor.
-    With several chunks per core, the shards are served in up to ``passes`` turns for each order.
-    Each reads the texts again, but only one turn's shuffle files are on disk at a time.
+    The questions to the shards are several times as large as the text. So the documents are scored in up to
+    ``max_turns`` turns of at least ``turn_bytes`` per core, and only one turn's shuffle files are on disk at a time.
     """
-    spark, order = docs.sparkSession, model.order
-    n_weights, n_trained = model.weights.selectExpr("count(*)", "coalesce(sum(seen), 1)").first()
-    n_cores, n_bytes = spark.sparkContext.defaultParallelism, text_bytes(docs)
-    n_turns = max(1, min(passes * order, n_bytes // (n_cores * min(shard_bytes, CHUNK_BYTES))))
-    # The questions about each order above the first are about as large as the text.
-    n_lanes = max(n_cores * n_turns, (order - 1) * n_bytes // shard_bytes)
-    n_shards = max(min(n_lanes, _SHARDS_PER_CHUNK), n_weights // _WEIGHTS_PER_SHARD) | 1
-
-    sharded = derive(model.weights, shard=f"pmod(gram, {n_shards})")
-    shares = summarize(sharded, ["shard"], lanes=f"round(coalesce(sum(seen), 0) / {n_trained} * {n_lanes})")
-    lanes = spark.range(n_shards).toDF("shard").join(shares, "shard", "left")
-    lanes = settle(derive(lanes, lanes=f"bigint(greatest(lanes, {max(n_lanes // n_shards, 1)}))"))
-    lanes_of_shard = spark.sparkContext.broadcast(dict(lanes.collect()))
-    copied = sharded.join(F.broadcast(lanes), "shard")
-    copied = copied.selectExpr("shard", "explode(sequence(0L, lanes - 1)) AS lane", "gram", "weight")
-
-    def ask(chunk: pa.RecordBatch, turn: int) -> Arrays:
-        grams, rows = _asked_in_turn(chunk["text"], order, np.arange(n_shards) % n_turns == turn)
-        shards, parts = _by_shard(grams, rows, chunk["doc_id"].to_numpy(), n_shards)
-        partition = TaskContext.get().partitionId()
-        own_lanes = [partition % lanes_of_shard.value[shard] for shard in shards]
-        return {"chunk": pa.repeat(chunk["doc_id"][0], len(parts)), "shard": shards, "lane": own_lanes, "parts": parts}
-
-    as_answers = table_maker(spark, _ANSWERS)
-
-    def look_up(questions: pa.Table, weights: pa.Table) -> pa.Table:
-        return as_answers(_sum_weights(questions, weights))
-
-    def sums_of(turn: int) -> DataFrame:
-        questions = map_chunks(docs.select("doc_id", "text"), partial(ask, turn=turn), _QUESTIONS, CHUNK_BYTES)
-        served = copied.where(F.col("shard") % n_turns == turn).groupBy("shard", "lane")
-        answers = questions.groupBy("shard", "lane").cogroup(served).applyInArrow(look_up, _ANSWERS)
-        return settle(answers.groupBy("chunk").applyInArrow(_add_answers, _SUMS))
-
-    # Each token, and the start, is asked about once for its shape and once for each order.
-    n_tokens = f"(sum(n_grams) DIV {order + 1} - 1)"
-    return summarize(
-        union_all(map(sums_of, range(n_turns))),
-        ["doc_id"],
-        n_tokens=n_tokens,
-        log_probability=f"sum(weight) * {WEIGHT_UNIT}D + {n_tokens} * {model.log_floor}D",
-    )
-
-
-def _asked_in_turn(column: pa.Array, order: int, is_served: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the shapes and of the n-grams of all orders whose shard is served, and the numbers of their texts."""
-    tokens, rows = read_ngrams(column, order)
-    asked = []
-    for keys in chain([tokens[0] & SHAPE_MASK], ending_keys(tokens)):
-        in_turn = np.flatnonzero(is_served[keys % len(is_served)])
-        asked.append((keys[in_turn], rows[in_turn]))
-    return tuple(map(np.concatenate, zip(*asked)))
-
-
-def _by_shard(
-    grams: np.ndarray, rows: np.ndarray, doc_ids: np.ndarray, n_shards: int
-) -> tuple[list[int], list[list[bytes]]]:
-    """Count each n-gram per document, and compress the counts for each shard. A key is sent once."""
-    shards = (grams % n_shards).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    starts = np.flatnonzero(run_starts(shards[order]))
-    parts = []
-    for own in np.split(order, starts)[1:]:
-        keys, numbers = np.unique(grams[own], return_inverse=True)
-        entries, counts = np.unique(numbers << 32 | rows[own], return_counts=True)
-        n_docs, owners = np.bincount(entries >> 32), entries & 0xFFFFFFFF
-        present = np.bincount(owners, minlength=len(doc_ids)) > 0
-        places = (np.cumsum(present) - 1)[owners]
-        columns = (pack(column.astype(np.uint32)) for column in (n_docs, counts, places))
-        parts.append([pack_sorted(keys), *columns, pack(doc_ids[present])])
-    return shards[order[starts]].tolist(), parts
-
-
-def _sum_weights(questions: pa.Table, weights: pa.Table) -> Arrays:
-    """Join one shard's n-gram counts with its weights, and give each chunk its sums by document."""
-    known, numbers = np.unique(weights["gram"].to_numpy(), return_inverse=True)
-    known = np.append(known, np.iinfo(np.int64).max)
-    values = np.bincount(numbers, weights["weight"].to_numpy(), minlength=len(known))
-    sums = []
-    for parts in questions["parts"]:
-        grams, *others = parts.as_py()
-        grams, (n_docs, counts, places, doc_ids) = unpack_sorted(grams), map(unpack, others)
-        at = np.searchsorted(known, grams)
-        found = np.repeat(values[at] * (known[at] == grams), n_docs)
-        totals = (np.bincount(places, terms).astype(np.int64) for terms in (counts, found * counts))
-        sums.append([pack(column) for column in (doc_ids, *totals)])
-    return {"chunk": questions["chunk"], "parts": sums}
-
-
-def _add_answers(answers: pa.Table) -> pa.Table:
-    """Add up what the shards found for the documents of one chunk."""
-    doc_ids, *terms = (np.concatenate(list(map(unpack, parts))) for parts in zip(*answers["parts"].to_pylist()))
-    by_shard = pa.table([doc_ids, *terms], ["doc_id", "n_grams", "weight"])
-    totals = by_shard.group_by("doc_id", use_threads=False).aggregate([("n_grams", "sum"), ("weight", "sum")])
-    return totals.select(["doc_id", "n_grams_sum", "weight_sum"]).rename_columns(by_shard.column_names)
+    docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+    spark, n_bytes, order, smoothing = docs.sparkSession, text_bytes(docs), model.order, model.smoothing
+    n_turns = max(1, min(max_turns, n_bytes // (turn_bytes * spark.sparkContext.defaultParallelism)))
+    as_answers = table_maker(spark, ANSWERS)
+
+    def ask(documents: pa.Table) -> list[np.ndarray]:
+        keys = np.sort(_keys(documents, order)[0], axis=None)
+        return [keys[run_starts(keys)]]
+
+    def reply(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        if not len(asked):
+            return as_answers({"sender": [], "shard": [], "answer": []})
+        pool = Pool(asked)
+        return as_answers(pool.answers(_look_up(pool.keys, shard, smoothing.discounts)))
+
+    def serve(questions: DataFrame, n_lanes: int) -> DataFrame:
+        """A model that is small beside the texts is copied to several lanes, which share the questions."""
+        counts, keys = model.counts, ["shard"]
+        if n_lanes > 1:
+            questions, keys = derive(questions, lane=f"sender % {n_lanes}"), ["shard", "lane"]
+            counts = derive(counts, lane=f"explode(sequence(0L, {n_lanes - 1}))")
+        return questions.groupBy(*keys).cogroup(counts.groupBy(*keys)).applyInArrow(reply, ANSWERS)
+
+    def scores_of(turn: int) -> DataFrame:
+        blocks = Blocks(docs.where(F.pmod(F.hash("doc_id"), F.lit(n_turns)) == turn), n_bytes // n_turns)
+        in_lanes = partial(serve, n_lanes=math.ceil(blocks.count / (_BLOCKS_PER_LOOKUP * model.n_shards)))
+        found = blocks.consult(ask, in_lanes, key_space=_KEY_SPACE, n_shards=model.n_shards)
+        return settle(blocks.visit(partial(_score, order=order, smoothing=smoothing), _SCORES, found))
+
+    return union_all(map(scores_of, range(n_turns)))
+
+
+def _keys(documents: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """One row per length with the key of the n-gram that ends at each place, and the number of each place's text."""
+    tokens, texts = read_ngrams(documents["text"], order)
+    keys = np.stack([*ending_keys(tokens)]).view(np.uint64)
+    keys &= np.uint64(_KEY_SPACE - 1)
+    return keys, texts
+
+
+def _count(documents: pa.Table, told: np.ndarray | None = None, *, order: int, length: int) -> list[np.ndarray]:
+    """A block's distinct n-grams of one length, and what it has to add to their counts and totals."""
+    keys = _keys(documents, order)[0]
+    numbers = key_numbers(keys[length - 1])
+    distinct = np.empty(numbers.max() + 1, np.uint64)
+    distinct[numbers] = keys[length - 1]
+    tally = partial(np.bincount, minlength=len(distinct))
+    if told is None:
+        return [distinct, _narrowed(tally(numbers[(keys[0] != START) & (keys[0] != STUTTER)]))]
+
+    places = np.empty(len(told), np.int32)
+    places[key_numbers(keys[length])] = np.arange(len(numbers), dtype=np.int32)
+    places, counts = places[told > 0], told[told > 0]
+    contexts = numbers[places - 1]
+    followers = (tally(contexts[is_of_kind]) for is_of_kind in (counts == 1, counts == 2, counts > 2))
+    return [distinct, *map(_narrowed, (tally(numbers[places]), tally(contexts, counts), *followers))]
+
+
+def _add_up(asked: pa.Table, length: int) -> Arrays:
+    """A shard's row of the table. Each count is also an answer to the first block that has the n-gram."""
+    pool = Pool(asked)
+    by_key = np.argsort(pool.keys)
+    starts = np.flatnonzero(run_starts(pool.keys[by_key]))
+    firsts = np.minimum.reduceat(by_key, starts)
+    keys, sums = pool.keys[firsts], [np.add.reduceat(column[by_key], starts, dtype=np.int64) for column in pool.columns()]
+    told = np.zeros(len(by_key), np.int64)
+    told[firsts] = sums[0]
+    answers = pool.answers(_narrowed(told))
+    return {
+        "length": [length],
+        "shard": asked["shard"][:1],
+        "parts": [[pack_sorted(keys), *(pack(_narrowed(column)) for column in sums)]],
+        "tallies": [_tallies(keys, sums[0], length)],
+        "sender": [answers["sender"].to_pylist()],
+        "answer": [answers["answer"]],
+    }
+
+
+def _tallies(keys: np.ndarray, counts: np.ndarray, length: int) -> list[int]:
+    """The sum of the counts, how many are 1, 2, 3, 4 and more, and for single tokens how many have each shape."""
+    shapes = np.bincount(keys[counts > 0].view(np.int64) & SHAPE_MASK) if length == 1 else []
+    return [counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=6)[1:], *shapes]
+
+
+def _smoothing(counts: DataFrame, order: int) -> Smoothing:
+    tallies = np.zeros((order, 6 + N_SHAPES), np.int64)
+    for length, place, total in counts.selectExpr("length", "posexplode(tallies)").groupBy("length", "pos").sum("col").collect():
+        tallies[length - 1, place] = total
+    by_count = np.array([(0, *discounts(*own[1:5].tolist())) for own in tallies])
+    return Smoothing(by_count, int(tallies[0, 0]), tallies[0, 1:6] @ by_count[0, [1, 2, 3, 3, 3]], tallies[0, 6:])
+
+
+def _look_up(keys: np.ndarray, shard: pa.Table, by_count: np.ndarray) -> np.ndarray:
+    """For each key its discounted count, and its total and what is freed as a context; 0 if it is unknown."""
+    found = np.zeros((len(keys), 3), np.float32)
+    by_key = np.argsort(keys)
+    keys = keys[by_key]
+    for length, (known, *columns) in zip(shard["length"].to_pylist(), shard["parts"].to_pylist()):
+        known = unpack_sorted(known)
+        at = np.searchsorted(known, keys).clip(max=len(known) - 1)
+        is_known = known[at] == keys
+        entries, at = by_key[is_known], at[is_known]
+        counts, *context = (unpack(column)[at] for column in columns)
+        found[entries, 0] = counts - by_count[length - 1, np.minimum(counts, 3)]
+        if context:
+            total, *followers = context
+            found[entries, 1], found[entries, 2] = total, sum(map(np.multiply, by_count[length, 1:], followers))
+    return found
+
+
+def _score(documents: pa.Table, found: np.ndarray, *, order: int, smoothing: Smoothing) -> Arrays:
+    keys, texts = _keys(documents, order)
+    numbers, found = key_numbers(keys.ravel()).reshape(keys.shape), found.reshape(-1, 3)
+    per_text = partial(np.bincount, minlength=len(documents))
+
+    shape_shares = (smoothing.shapes + 1) / (smoothing.shapes.sum() + N_SHAPES - 1)
+    is_known = found[numbers[0], 0] > 0
+    p = np.where(is_known, 1, shape_shares[keys[0].view(np.int64) & SHAPE_MASK])[1:] / smoothing.n_tokens
+    total, freed = smoothing.total, smoothing.freed
+    for of_length in numbers:
+        own = found.take(of_length, axis=0)
+        np.divide(own[1:, 0] + freed * p, total, out=p, where=total > 0)
+        total, freed = own[:-1, 1], own[:-1, 2]
+
+    predicted = keys[0] != START
+    longest = np.sort((texts.astype(np.int64) << 32 | numbers[-1])[predicted])
+    return {
+        "doc_id": documents["doc_id"],
+        "n_tokens": per_text(texts[predicted]),
+        "log_probability": per_text(texts[predicted], np.log(p[predicted[1:]])),
+        "n_known": per_text(texts[is_known & np.append(predicted[1:], False)]),
+        "n_distinct": per_text(longest[run_starts(longest)] >> 32),
+    }
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max())))

@@ -9,19 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.dataframes import as_lookup, derive, salted_left_join, summarize
-from tickloom.llm.frames import one_per_id, settle
+from tickloom.llm.frames import one_per_id, scratch_folder, settle
 from tickloom.llm.kneser_ney import NgramModel, log_probabilities, train_model
 
 
 @dataclass(frozen=True)
 class Fence:
-    """Where a language's limit lies on the scale of log perplexity.
+    """Where a language's limits lie.
 
-    It is ``width`` times the distance from the ``lower`` to the ``middle`` quantile above the latter,
-    but from ``least_ratio`` to ``most_ratio`` times that perplexity. Unlike a fixed share, this spares
-    a corpus without junk, and junk cannot move the limit far while it is the minority. A language with
-    fewer than ``min_texts`` texts gets the limit of all languages together. The mean over few tokens is
-    noisy, so a text may exceed the limit by ``leeway`` over the root of its number of tokens.
+    On the scale of log perplexity the upper one is ``width`` times the distance from the ``lower`` to the ``middle``
+    quantile above the latter, but from ``least_ratio`` to ``most_ratio`` times that perplexity. Unlike a fixed share,
+    this spares a corpus without junk, and junk cannot move the limit far while it is the minority. The mean over
+    few tokens is noisy, so a text may exceed it by ``leeway`` over the root of its number of tokens, times the share
+    of its words that the model knows.
+
+    A phrase that is said over and over can be very likely. So the share of a text's n-grams that differ, its
+    *variety*, must be at least ``least_variety`` times the middle quantile of its language.
+
+    A language's own limits count with the weight ``n / (n + doubt)`` against the mean of all languages, where ``n`` is
+    the lesser of its numbers of trusted and of other texts. A language without trusted text thus has no say.
     """
 
     lower: float = 0.25
@@ -29,49 +35,67 @@ class Fence:
     width: float = 6.0
     least_ratio: float = 2.0
     most_ratio: float = 10.0
-    min_texts: int = 20
-    leeway: float = 6.0
-
-    def limit(self) -> str:
-        """The limit as an aggregate. Rounding the scores bounds the state of the exact quantiles."""
-        lower, middle = (f"percentile(round(score, 3), {share})" for share in (self.lower, self.middle))
-        reach = f"greatest({self.width} * ({middle} - {lower}), {math.log(self.least_ratio)}D)"
-        return f"{middle} + least({reach}, {math.log(self.most_ratio)}D)"
+    leeway: float = 8.0
+    least_variety: float = 0.25
+    doubt: float = 1.0
 
 
 def classify_quality(
     docs: DataFrame, trusted_ids: DataFrame, fence: Fence = Fence(), model: NgramModel | None = None
 ) -> DataFrame:
-    """Reject the documents that are far less likely than is usual in their language.
+    """Reject the documents that are far less likely, or far more repetitive, than is usual in their language.
 
     ``model`` defaults to one trained on all documents whose ``doc_id`` is in ``trusted_ids``. It knows
-    those by heart, so the quantiles are taken over all other documents, or over all if too few are left.
-    Copies count once there.
-
-    Returns one row per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``max_perplexity``
-    and ``kept``; a perplexity at the limit is kept. A null or wordless text has no perplexity and is
-    rejected, and long texts are scored whole. Null is a language like any other. Without trusted text
-    every document with words is kept. Rows without an id are left out, and rows that share an id are one
-    document, with the greatest text and language. Other columns are ignored. An empty table gives no rows.
+    those by heart, so the quantiles are taken over all other texts. Copies count once there.
+
+    Returns one row per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity`` per word, ``max_perplexity``,
+    ``variety``, ``min_variety`` and ``kept``; a value at its limit is kept. A null or wordless text has no perplexity and is
+    rejected, and long texts are scored whole. Null is a language like any other. If no language has both trusted
+    and other texts there are no limits, and every document with words is kept. Rows without an id are left out,
+    and rows that share an id are one document, with the greatest text and language. Other columns are ignored.
+    An empty table gives no rows.
     """
     docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text", "lang"))
-    trusted = as_lookup(trusted_ids.select("doc_id").distinct())
-    model = model or train_model(docs.join(trusted, "doc_id", "left_semi"))
-    scored = docs.select("doc_id", "lang").join(log_probabilities(docs, model), "doc_id")
-    scored = settle(derive(scored, score="if(n_tokens > 1, -log_probability / n_tokens, NULL)"))
-
-    for judged in (scored.join(trusted, "doc_id", "left_anti"), scored):
-        scores = judged.where("score IS NOT NULL").select("lang", "n_tokens", "score").distinct()
-        n_texts, pooled = scores.selectExpr("count(*)", fence.limit()).first()
-        if n_texts >= fence.min_texts:
-            break
-    limits = summarize(scores, ["lang"], limit=f"if(count(*) >= {fence.min_texts}, {fence.limit()}, NULL)")
-    limit = F.coalesce("limit", F.lit(pooled).cast("double")) + fence.leeway / F.sqrt("n_tokens")
-    return salted_left_join(scored, limits, ["lang"], "doc_id").select(
+    trusted = as_lookup(trusted_ids.selectExpr("doc_id", "true AS is_trusted").distinct())
+    with scratch_folder(docs.sparkSession) as folder:
+        model = model or train_model(docs.join(trusted, "doc_id", "left_semi"), folder=f"{folder}/model")
+        scored = docs.select("doc_id", "lang").join(log_probabilities(docs, model), "doc_id")
+    scored = derive(scored, score="try_divide(-log_probability, n_tokens - 1)", variety="n_distinct / n_tokens")
+    scored = settle(scored.join(trusted, "doc_id", "left"))
+
+    limit = f"limit + {fence.leeway} * coalesce(try_divide(n_known, n_tokens - 1), 0) / sqrt(n_tokens)"
+    return salted_left_join(scored, _limits(scored, fence), ["lang"], "doc_id").selectExpr(
         "doc_id",
         "lang",
-        (F.col("n_tokens") - 1).alias("n_words"),
-        F.exp("score").alias("perplexity"),
-        F.exp(limit).alias("max_perplexity"),
-        F.coalesce(F.col("score") <= limit, F.lit(False)).alias("kept"),
+        "n_tokens - 1 AS n_words",
+        "exp(score) AS perplexity",
+        f"exp({limit}) AS max_perplexity",
+        "variety",
+        "min_variety",
+        f"score IS NOT NULL AND (score > {limit} OR variety < min_variety) IS NOT TRUE AS kept",
+    )
+
+
+def _limits(scored: DataFrame, fence: Fence) -> DataFrame:
+    """Each language's ``limit`` of the score and its ``min_variety``."""
+
+    def quantile(column: str, share: float) -> str:
+        """Rounding the values bounds the state of the exact quantiles."""
+        return f"percentile(round({column}, 3), {share}) FILTER (WHERE NOT is_trusted)"
+
+    worded = scored.where("score IS NOT NULL")
+    texts = summarize(worded, ["lang", "n_tokens", "score", "variety"], is_trusted="count(is_trusted) > 0")
+    lower, middle = quantile("score", fence.lower), quantile("score", fence.middle)
+    reach = f"greatest({fence.width} * ({middle} - {lower}), {math.log(fence.least_ratio)}D)"
+    own = {
+        "limit": f"{middle} + least({reach}, {math.log(fence.most_ratio)}D)",
+        "min_variety": f"{fence.least_variety} * {quantile('variety', fence.middle)}",
+    }
+    languages = settle(summarize(texts, ["lang"], n="least(count_if(is_trusted), count_if(NOT is_trusted))", **own))
+    means = languages.selectExpr(*(f"try_divide(sum(n * {name}), sum(n))" for name in own)).first()
+    say = F.try_divide("n", F.col("n") + fence.doubt)
+    blended = (
+        F.coalesce(say * F.col(name) + (1 - say) * mean, F.lit(mean)).cast("double").alias(name)
+        for name, mean in zip(own, means)
     )
+    return languages.select("lang", *blended)

@@ -11,8 +11,7 @@ import pyarrow as pa
 from tickloom.llm.arrays import offsets_of, owners_of, ranges
 from tickloom.llm.texts import Texts, row_runs
 
-CHUNK_BYTES = 8 << 20
-# Finding and hashing words takes ten times the memory of the text, so a chunk is read in short runs.
+# Finding and hashing words takes ten times the memory of the text, so a block is read in short runs.
 _RUN_BYTES = 512 << 10
 
 # The kinds of byte that make up a word's shape; any other ASCII byte is of kind 0.
