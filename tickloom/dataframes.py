@@ -81,10 +81,11 @@ def as_lookup(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
 def with_group_totals(rows: DataFrame, key: str, id_column: str, /, **totals: tuple[str, str]) -> DataFrame:
     """Give each row totals over the rows with its non-null ``key``, as ``name=(sum|min|max, formula)``.
 
-    Every task totals its own rows first, and the totals come back by a salted join, so no task gets a whole group.
+    Each salt of a key is totalled first, and the totals come back by a salted join, so no task gets a whole group.
     """
     salted = _salted(rows, id_column)
-    groups = summarize(salted, [key], **{name: f"{how}({what})" for name, (how, what) in totals.items()}, **_SALTS)
+    parts = summarize(salted, [key, "_salt"], **{name: f"{how}({what})" for name, (how, what) in totals.items()})
+    groups = summarize(parts, [key], **{name: f"{how}({name})" for name, (how, _) in totals.items()}, **_SALTS)
     return salted.join(derive(groups, _salt="explode(_salt)"), [key, "_salt"]).drop("_salt")
 
 
@@ -95,7 +96,8 @@ def salted_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], id
     """
     salted = _salted(rows, id_column).withColumn("_key", F.struct(*keys))
     lookup = lookup.withColumn("_key", F.struct(*keys)).drop(*keys)
-    wanted = derive(summarize(salted, ["_key"], **_SALTS).join(lookup, "_key"), _salt="explode(_salt)")
+    wanted = salted.select("_key", "_salt").distinct()
+    wanted = derive(summarize(wanted, ["_key"], **_SALTS).join(lookup, "_key"), _salt="explode(_salt)")
     return salted.join(wanted, ["_key", "_salt"], "left").drop("_key", "_salt")
 
 
