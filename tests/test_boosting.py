@@ -32,8 +32,8 @@ def walk(tree: list[dict], rows: pd.DataFrame) -> tuple[np.ndarray, dict[int, in
         if node["feature"] is None:
             values[here] = node["leaf_value"]
             continue
-        column = rows[node["feature"]].to_numpy()
-        left = np.isin(column, json.loads(node["left_products"])) if node["left_products"] else column <= node["threshold"]
+        column, products = rows[node["feature"]].to_numpy(), node["left_products"]
+        left = np.isin(column, json.loads(products)) if products else column <= node["threshold"]
         reaching |= {2 * node["node"]: here & left, 2 * node["node"] + 1: here & ~left}
     return values, {number: here.sum() for number, here in reaching.items()}
 
@@ -89,8 +89,10 @@ def test_the_first_tree_takes_the_best_of_all_splits(simple_rows):
     for node in nodes:
         here = reaching[node.node]
         if node.feature:
-            assert node.gain == pytest.approx(max(drop(here & left) + drop(here & ~left) for left in lefts) - drop(here))
-            left = rows.product_id.isin(json.loads(node.left_products)) if node.left_products else rows.x <= node.threshold
+            best = max(drop(here & left) + drop(here & ~left) for left in lefts)
+            assert node.gain == pytest.approx(best - drop(here))
+            products = json.loads(node.left_products or "[]")
+            left = rows.product_id.isin(products) if products else rows.x <= node.threshold
             reaching |= {2 * node.node: here & left, 2 * node.node + 1: here & ~left}
         else:
             assert node.leaf_value == pytest.approx(0.01 * step(here), abs=1e-7)

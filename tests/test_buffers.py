@@ -95,7 +95,8 @@ def test_waiting_rows_outlast_a_restart(spark, tables, tmp_path, trickle):
     writes = rows_of(write_log(consumer).read().orderBy("first_seq"))
     assert [(write["trigger"], write["n_messages"]) for write in writes] == [("full", 3), ("drained", 1)]
     for write in writes:
-        assert spark.read.parquet(f"{tmp_path}/store/offline/bars.v1/batch={write['label']}").count() == write["n_written"]
+        written = spark.read.parquet(f"{tmp_path}/store/offline/bars.v1/batch={write['label']}")
+        assert written.count() == write["n_written"]
 
 
 def test_an_interrupted_flush_is_completed_as_it_began(spark, tables, workspace, crash_before):

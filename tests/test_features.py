@@ -105,8 +105,8 @@ def test_running_values_carry_over_into_a_batch_of_many_spans(spark, cut_series)
 def test_the_rsi_keeps_its_value_through_any_number_of_unchanged_closes(spark, either_layout):
     moving = [10 + number * 7 % 5 for number in range(40)]
     closes = f"CASE WHEN id < 40 THEN 10 + id * 7 % 5 WHEN id < 40000 THEN {moving[-1]} ELSE 99 END"
-    bars = spark.range(40_002).selectExpr("'A' AS product_id", f"double({closes}) AS close", "1D AS volume", "id AS seq")
-    bars = derive(bars, pos="0L", start_time="timestamp_seconds(seq)", end_time="timestamp_seconds(seq)")
+    bars = spark.range(40_002).selectExpr("'A' AS product_id", f"double({closes}) AS close", "id AS seq", "0L AS pos")
+    bars = derive(bars, volume="1D", start_time="timestamp_seconds(seq)", end_time="timestamp_seconds(seq)")
     early = [row["rsi_14"] for row in by_hand.featured([bar(*numbered) for numbered in enumerate(moving)], STANDARD)]
     expected = pytest.approx(early + early[-1:] * 39_960 + [100, 100])
     assert column(with_features(bars, STANDARD_FEATURES.only("rsi_indicator")), "rsi_14", "seq") == expected

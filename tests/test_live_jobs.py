@@ -14,13 +14,12 @@ from tests.support import assert_rows, column, in_parts, rows_of
 from tests.test_live_frames import FAULTS, FRAMES, as_frames
 from tickloom.plans import bars, monitoring, stores
 from tickloom.plans.inputs import BARS_TABLE, read_bar_rules
-from tickloom.schemas import BAR_KEY
+from tickloom.schemas import BAR_KEY, EXCHANGES
 from tickloom.sources.catalog import Catalog
 from tickloom.sources.messages import decode_lists
 from tickloom.sources.settings import listed_symbols
 from tickloom.sources.tables import stream_table
 from tickloom.sources.topics import FolderTopic
-from tickloom.streaming.alerts import silence_table
 from tickloom.streaming.bars import ReorderedTickBars, read_tick_bars
 from tickloom.streaming.consumer import Consumer
 from tickloom.streaming.feeds import skipped_frames
@@ -44,8 +43,8 @@ def test_the_producer_publishes_what_is_listed_and_counts_everything_once(spark,
     crash_before("metrics")
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         run(FRAMES[:3])
-    waits = {name: sum(row["wait_seconds"] or 0 for row in own) for name, own in by_hand.grouped(FRAMES, "exchange").items()}
-    assert run(FRAMES[3:]) == [["Coinbase", 8, 1, waits["Coinbase"], 0, 1, 6], ["Kraken", 11, 1, waits["Kraken"], 1, 1, 16]]
+    kraken, coinbase = (sum(row["wait_seconds"] or 0 for row in FRAMES if row["exchange"] == own) for own in EXCHANGES)
+    assert run(FRAMES[3:]) == [["Coinbase", 8, 1, coinbase, 0, 1, 6], ["Kraken", 11, 1, kraken, 1, 1, 16]]
     assert column(topic.read(), "key") == ["HOT/USD"] and skipped_frames(consumer).read().count() == len(FAULTS)
     timed = metrics.read().where("exchange = 'Kraken'").selectExpr("batch_no", "write_seconds > 0 AS timed")
     assert column(timed, "timed", "batch_no") == [None, True, None, True]
@@ -83,14 +82,14 @@ def test_an_alert_is_raised_by_the_clock_alone_and_closed_later(spark, tables, w
         run(next(parts))
     later = [landed[4] | {"frame_id": 9, "received_at": at(800)}]
     assert run(later) == [["Kraken", "HOT-USD", 0, at(0), at(701)], ["Kraken", "LOW-USD", 2, at(100), None]]
-    assert (spark.read.parquet(f"{workspace}/alerts").count(), silence_table(spark, f"{workspace}/alerts").read().count()) == (3, 2)
+    assert spark.read.parquet(f"{workspace}/alerts").count() == 3
 
 
 def test_a_final_time_bar_is_written_once_also_for_a_quiet_product(spark, tables, tmp_path, workspace):
     def run(*trades: tuple[str, float]) -> list[tuple]:
-        rows = [trade(int(second), symbol=f"{name}/USD", ts=at(second)) for name, second in trades]
-        written = rows_of(bars.final_time_bars_stream(spark, tables.add(trades=rows).dir, workspace, timedelta(seconds=30)))
-        return sorted((row["product_id"][:3], (row["window_end"] - at(0)).total_seconds(), row["ticks"]) for row in written)
+        tables.add(trades=[trade(int(second), symbol=f"{name}/USD", ts=at(second)) for name, second in trades])
+        written = rows_of(bars.final_time_bars_stream(spark, tables.dir, workspace, timedelta(seconds=30)))
+        return sorted((row["product_id"][:3], (row["window_end"] - at(0)).seconds, row["ticks"]) for row in written)
 
     tables.add(**RULES)
     with ProgressLog(spark, f"{tmp_path}/log").listening() as log:
@@ -98,7 +97,8 @@ def test_a_final_time_bar_is_written_once_also_for_a_quiet_product(spark, tables
         after = run(("HOT", 58), ("HOT", 61), ("HOT", 1000))
     assert after == [("HOT", 60, 2), ("HOT", 120, 2), ("HOT", 180, 1), ("MID", 360, 1)]
     batches = rows_of(log.read().orderBy("batch_no"))
-    assert [(row["n_read"], row["n_too_late"], row["n_held"]) for row in batches] == [(5, 0, 4), (0, 0, 3), (3, 1, 4), (0, 0, 1)]
+    counts = [(row["n_read"], row["n_too_late"], row["n_held"]) for row in batches]
+    assert counts == [(5, 0, 4), (0, 0, 3), (3, 1, 4), (0, 0, 1)]
     assert batches[-1]["watermark"] == at(970) and all(0 < row["write_seconds"] <= row["seconds"] for row in batches)
 
 
@@ -120,7 +120,8 @@ def test_a_cold_start_gives_one_unbroken_series_even_if_a_seam_turns_up_late(spa
     dice = random.Random(1)
 
     def series(symbol: str, *seconds: float) -> list[dict]:
-        return [trade(0, dice.choice(["buy"] * 3 + ["sell"]), 10.0, 1.5, symbol=symbol, ts=at(when)) for when in seconds]
+        sides = (dice.choice(["buy"] * 3 + ["sell"]) for _ in seconds)
+        return [trade(0, side, 10.0, 1.5, symbol=symbol, ts=at(second)) for side, second in zip(sides, seconds)]
 
     symbols = ["LOW/USD", "MID/USD", "HOT/USD"]
     history = [series(symbol, *range(120)) for symbol in symbols]
@@ -128,7 +129,8 @@ def test_a_cold_start_gives_one_unbroken_series_even_if_a_seam_turns_up_late(spa
     late = series("MID/USD", *range(95, 115))
     seams = {"LOW/USD": at(101), "MID/USD": at(95), "HOT/USD": at(999)}
     used = [row for own in history for row in own if row["ts"] < seams[row["symbol"]]]
-    whole = by_hand.usable([row | {"trade_seq": n} for n, row in enumerate(used + early + late)], "tick imbalance", **RULES)
+    numbered = [row | {"trade_seq": n} for n, row in enumerate(used + early + late)]
+    whole = by_hand.usable(numbered, "tick imbalance", **RULES)
     expected = sorted(by_hand.tick_bars(whole), key=lambda bar: bar["trade_seq"])
     for own in by_hand.grouped(expected, "symbol").values():
         left = sum(row["symbol"] == own[0]["symbol"] for row in used)

@@ -94,7 +94,8 @@ def test_a_timeout_ends_the_burst_of_a_quiet_symbol_once(spark, tables, workspac
 
     def run(*trades: dict) -> list[list]:
         stream, consumer = stream_table(spark, tables.add(trades=trades).dir, "trades"), Consumer(spark, workspace)
-        start_rule(stream, rule, lambda rows, _: emitted.extend(rows_of(rows)), consumer, timeout=timeout).awaitTermination()
+        job = start_rule(stream, rule, lambda rows, _: emitted.extend(rows_of(rows)), consumer, timeout=timeout)
+        job.awaitTermination()
         return [list(row.values()) for row in emitted]
 
     assert run(trade(1), trade(2), trade(66, symbol="HOT/USD")) == []

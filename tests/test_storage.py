@@ -206,7 +206,8 @@ def test_a_period_is_read_whole_and_from_its_own_folders_alone(spark, tmp_path,
         rows = table.read(Period(name, first, last))
         assert_rows(rows, [row for row in stored if first <= row[name] <= last], BAR_KEY)
         rows.explain("formatted")
-        assert re.search(rf"PartitionFilters: \[.*event_day.*\nPushedFilters: .*OrEqual\({name}", capsys.readouterr().out)
+        plan = capsys.readouterr().out
+        assert re.search(rf"PartitionFilters: \[.*event_day.*\nPushedFilters: .*OrEqual\({name}", plan)
     days = {str((first + timedelta(days=day)).date())[: 7 if month_rows else 10] for day in range(10)}
     assert {Path(file).parts[-3].removeprefix("event_day=") for file in rows.inputFiles()} == days
 
@@ -216,7 +217,8 @@ def test_new_and_repeated_keys_are_not_looked_for_in_the_history(spark, tmp_path
     table = DailyTable(spark, str(tmp_path), layout, month_rows=0)
 
     def dated(*rows: tuple[str, int, int]):
-        return frame(spark, [{"name": name, "amount": n, "at": made_up.at(86_400 * day)} for name, n, day in rows], layout.columns)
+        records = [{"name": name, "amount": number, "at": made_up.at(86_400 * day)} for name, number, day in rows]
+        return frame(spark, records, layout.columns)
 
     table.seed(dated(("busy", 0, 0), ("busy", 1, 0), ("busy", 2, 0), ("quiet", 0, 0)))
     assert table.upsert(dated(("busy", 2, 1), ("busy", 3, 1)), "moved") == 5

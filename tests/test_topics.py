@@ -75,7 +75,8 @@ def test_archive_runs_resume_and_lose_or_double_nothing(spark, tmp_path, crash_b
     group, parts = Consumer(spark, f"{tmp_path}/group"), in_parts(trades, 100, 200)
 
     def deliver(number: int) -> None:
-        topic.publish(encode_trades(frame(spark, parts[number], INPUT_TABLES["trades"]), ("trade_seq", "0")), str(number))
+        part = frame(spark, parts[number], INPUT_TABLES["trades"])
+        topic.publish(encode_trades(part, ("trade_seq", "0")), str(number))
 
     deliver(0)
     archive_trades(topic, group, archive)

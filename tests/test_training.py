@@ -47,8 +47,8 @@ def test_the_linear_model_reaches_the_least_squared_error(spark, sample, rows):
 
 
 def test_ten_thousand_products_get_their_exact_terms(spark):
-    rows = spark.range(40_000).selectExpr("id % 10000 AS n", "sin(id) + n / 100 AS x", "cos(id * id) AS y", "0.1D AS flat")
-    rows = derive(rows, product_id="string(n)", fixed="sqrt(n)", twin="2 * x", target="3 * x - y + n % 7")
+    rows = spark.range(40_000).selectExpr("id % 10000 AS n", "sin(id) + n / 100 AS x", "cos(id * id) AS y")
+    rows = derive(rows, product_id="string(n)", fixed="sqrt(n)", flat="0.1D", twin="2 * x", target="3 * x - y + n % 7")
     formula = LeastSquares().fit(rows, ["x", "y", "twin", "fixed", "flat"], 40_000)
     assert formula.effects.count() == 10_000
     assert formula.predict(rows).selectExpr("max(abs(target - forecast))").first()[0] < 1e-4

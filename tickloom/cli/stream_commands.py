@@ -34,6 +34,7 @@ from tickloom.streaming.bars import (
 from tickloom.streaming.buffers import BufferedConsumer, FlushRule
 from tickloom.streaming.consumer import Consumer
 from tickloom.streaming.feeds import feed_health_table, start_feed_health, start_trade_ingest
+from tickloom.streaming.handover import Handover
 from tickloom.streaming.live import VOLUME_BAR_LAYOUT, start_live_path, start_volume_path
 from tickloom.streaming.producer import producer_metrics, start_producer
 from tickloom.streaming.rules import start_imbalance_bars
@@ -58,7 +59,7 @@ STREAM = (
     *WHOLE_BATCHES,
     option("--batch-limit", "most rows or messages to work off in one step", type=int, default=None),
     option("--buffer", "gather this many rows or messages over several triggers for one write", type=int, default=None),
-    option("--idle", "seconds without input after which a buffer is written", type=float, default=FlushRule.idle_seconds),
+    option("--idle", "quiet seconds after which a buffer is written", type=float, default=FlushRule.idle_seconds),
     option("--max-wait", "most seconds that a row stays in a buffer", type=float, default=FlushRule.max_wait_seconds),
     option("--exit-when-idle", "end a buffered job once it is idle", action="store_true"),
 )
@@ -91,6 +92,16 @@ def live(spark: SparkSession, options: Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
+@commands.add(*STREAM, BAR_SIZES, BARS_OUT, STORE, TABLE)
+def cold_start(spark: SparkSession, options: Namespace) -> None:
+    """Backfill both stores from the history, then let the live frames continue its open bars."""
+    catalog, bars = Catalog(spark, options.store), open_topic(spark, options.bars)
+    stores = catalog.offline_table(options.table), catalog.online_table(options.table)
+    handover = Handover(read_rules(spark, options), *stores, bars, _consumer(spark, options))
+    fetches, landed = (read_table(spark, options.data, name) for name in ("history_pages", "feed_frames"))
+    handover.start(fetches, landed, _frames(spark, options)).awaitTermination()
+
+
 @commands.add(*STREAM, BAR_SIZES, TRADES_IN, BARS_OUT, STORE, VOLUME_TABLE)
 def store_volume_bars(spark: SparkSession, options: Namespace) -> None:
     """Publish volume bars and load them into an offline table of their own."""
@@ -182,7 +193,7 @@ def stream_final_time_bars(spark: SparkSession, options: Namespace) -> None:
     start_final_time_bars(trades, rules, table, consumer, timedelta(seconds=options.lateness)).awaitTermination()
 
 
-@commands.add(*WHOLE_BATCHES, BAR_SIZES, TRADES_IN, BARS_OUT, option("--states", "saved states to go on from", default=None))
+@commands.add(*WHOLE_BATCHES, BAR_SIZES, TRADES_IN, BARS_OUT, option("--states", "states to go on from", default=None))
 def stream_imbalance_bars(spark: SparkSession, options: Namespace) -> None:
     """Publish volume-imbalance bars."""
     start_imbalance_bars(
@@ -235,12 +246,12 @@ def stream_feed_health(spark: SparkSession, options: Namespace) -> None:
     start_feed_health(_frames(spark, options), hours, _consumer(spark, options)).awaitTermination()
 
 
-@commands.add(*STREAM, option("--limit", "seconds of silence to allow", type=float, default=STANDARD_SILENCE.seconds), OUTPUT)
+@commands.add(*STREAM, OUTPUT, option("--limit", "seconds of silence", type=float, default=STANDARD_SILENCE.seconds))
 def stream_silence_alerts(spark: SparkSession, options: Namespace) -> None:
     """Keep a table of the times that a product's live trades stopped on an exchange."""
     symbol_map, alerts = read_table(spark, options.data, "symbol_map"), silence_table(spark, options.output)
-    limit = timedelta(seconds=options.limit)
-    start_silence_alerts(_frames(spark, options), symbol_map, alerts, _consumer(spark, options), limit).awaitTermination()
+    frames, limit = _frames(spark, options), timedelta(seconds=options.limit)
+    start_silence_alerts(frames, symbol_map, alerts, _consumer(spark, options), limit).awaitTermination()
 
 
 def _consumer(spark: SparkSession, options: Namespace) -> Consumer:

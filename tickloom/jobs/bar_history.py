@@ -37,7 +37,8 @@ class BarHistory:
     def revise(self, stale: DataFrame, built: DataFrame, label: str) -> None:
         """Put the closed ones of the raw bars just ``built`` in place of the ``stale`` ones."""
         built = built.where("closed")
-        changes = union_all([derive(built, retired="false"), derive(stale.join(built, _KEY, "left_anti"), retired="true")])
+        gone = stale.join(built, _KEY, "left_anti")
+        changes = union_all([derive(built, retired="false"), derive(gone, retired="true")])
         self._table.upsert(changes.withColumn("revision", F.lit(label)), label)
 
     def deliver(self, offline: DailyTable, label: str) -> None:

@@ -151,7 +151,8 @@ class _BackfillStages:
             known = self.bars.read().join(changed, "symbol")
             stale = known.where("last_trade_seq >= changed_from").select(*RAW_TICK_BAR)
             resumed = materialize(carried_state(known.where("last_trade_seq < changed_from").select(*RAW_TICK_BAR)))
-            trades = _after(trades, changed.join(rules.symbol_map, "symbol", "left_semi").join(resumed, "symbol", "left"))
+            mapped = changed.join(rules.symbol_map, "symbol", "left_semi")
+            trades = _after(trades, mapped.join(resumed, "symbol", "left"))
         built = materialize(fold_tick_bars(rules.usable_trades(trades, TICK_IMBALANCE), resumed))
         self.bars.revise(stale, built, self.cache.label(run))
 

@@ -102,7 +102,7 @@ class BoostedTrees:
         lot = F.shiftrightunsigned(F.xxhash64(*BAR_KEY), 1)
         likely = train.where(lot < 2.0**64 * self.edge_rows / n_rows)
         sample = likely.orderBy(lot).limit(self.edge_rows).select(*inputs, "target").toArrow()
-        *columns, targets = (column.to_numpy().astype(float) if len(column) else np.zeros(1) for column in sample.columns)
+        *columns, targets = (np.array(column if len(column) else [0], float) for column in sample.columns)
         shares = np.arange(1, self.n_bins) / self.n_bins
         edges = [np.unique(np.quantile(column, shares, method="lower")) for column in columns]
         # These become part of the model, so they are as many as it may name.
@@ -111,7 +111,7 @@ class BoostedTrees:
         return Binning(inputs, edges, products), float(np.median(targets))
 
     def _grow(self, rows: TrainRows, binning: Binning, constant: Node) -> Iterator[Node]:
-        """Each pass starts a tree, deepens those under way, weighs the oldest and measures the loss of the one before."""
+        """Each pass starts a tree, deepens those under way, weighs the oldest and measures the loss before that one."""
         shapes: dict[int, Shape] = {}
         unmeasured = [constant]
         for oldest in range(1 - self.max_depth, self.n_trees + 2):

@@ -71,4 +71,5 @@ def fit_model(challenger: Challenger, rows: DataFrame, features: FeatureConfig,
     """Fit on the train split of ``rows``. Without train rows the model has no trees, and forecasts no change."""
     train = rows.where(f"split = '{TRAIN}'")
     n_rows = train.count()
-    return FittedModel(challenger.fit(train, model_inputs(features), n_rows) if n_rows else Forest(()), features, horizon)
+    forecaster = challenger.fit(train, model_inputs(features), n_rows) if n_rows else Forest(())
+    return FittedModel(forecaster, features, horizon)

@@ -82,7 +82,8 @@ class LeastSquares:
 
         off_own = ", ".join(f"{name} - _means[{at}]" for at, name in enumerate(columns))
         off_all = ", ".join(f"{name} - {mean!r}D" for name, mean in zip(columns, overall))
-        centred = train.join(products, "product_id").selectExpr(f"array({off_own}) AS own", f"array({off_all}) AS whole")
+        centred = train.join(products, "product_id")
+        centred = centred.selectExpr(f"array({off_own}) AS own", f"array({off_all}) AS whole")
         # One row of the matrix per group keeps the generated code short.
         moments = summarize(
             centred.selectExpr("*", "posexplode(own) AS (place, value)"),
@@ -96,11 +97,13 @@ class LeastSquares:
         matrix = table[:, 2:-1] / np.outer(scales, scales) + self.jitter * np.identity(len(names))
         weights = np.linalg.lstsq(matrix, table[:, -1] / scales, rcond=None)[0]
 
-        terms = tuple(term for term in map(Term, names, overall, scales.tolist(), weights.tolist()) if term.scale < np.inf)
+        all_terms = map(Term, names, overall, scales.tolist(), weights.tolist())
+        terms = tuple(term for term in all_terms if term.scale < np.inf)
         at_means = derive(products, **{name: f"_means[{at}]" for at, name in enumerate(columns)})
         effects = at_means.selectExpr("product_id", f"target - {overall[-1]!r}D - ({_weighted(terms)}) AS effect")
         return LinearFormula(overall[-1], terms, effects)
 
 
 def _weighted(terms: tuple[Term, ...]) -> str:
-    return " + ".join(f"{weight!r}D * (`{name}` - {mean!r}D) / {scale!r}D" for name, mean, scale, weight in terms) or "0"
+    products = (f"{weight!r}D * (`{name}` - {mean!r}D) / {scale!r}D" for name, mean, scale, weight in terms)
+    return " + ".join(products) or "0"

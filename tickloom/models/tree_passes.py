@@ -107,7 +107,9 @@ Addend = tuple[dict[int, Split], np.ndarray]
 class TrainRows:
     """The binned train rows on the executors, with their residuals under the trees that have been added."""
 
-    def __init__(self, train: DataFrame, binning: Binning, n_tasks: int, loss: Loss, row_share: float, seed: int) -> None:
+    def __init__(
+        self, train: DataFrame, binning: Binning, n_tasks: int, loss: Loss, row_share: float, seed: int
+    ) -> None:
         shared_folder(train.sparkSession)
         self._blocks = _kept(_blocks_of(train, binning, n_tasks, seed))
         self._pending: list[Addend] = []

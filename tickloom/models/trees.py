@@ -1,8 +1,9 @@
 """Regression trees as a table of nodes, and forecasting from that table alone.
 
 The root of a tree is node 1, and node ``n`` has the children ``2n`` (left) and ``2n + 1``, or none. A row goes left
-if its ``feature`` is at most the ``threshold`` or, for the feature ``product_id``, is in the JSON list ``left_products``.
-So a product that the fit never saw goes right. A forecast is the sum of the ``leaf_value`` of all leaves reached.
+if its ``feature`` is at most the ``threshold`` or, for the feature ``product_id``, is in the JSON list
+``left_products``. So a product that the fit never saw goes right. A forecast is the sum of the ``leaf_value`` of
+all leaves reached.
 """
 
 from __future__ import annotations

@@ -63,7 +63,7 @@ def fold_by_key(rows: DataFrame, rule: KeyedRule, states: DataFrame | None = Non
     stacked = rows.select(key, order, F.struct("*").alias("row"))
     if states is not None:
         stacked = union_all([stacked, states.select(key, F.struct(*map(F.expr, casts(rule.state))).alias("state"))])
-    parts = {"key": dict(stacked.dtypes)["key"], "state": f"struct<{ddl(rule.state)}>", "row": f"struct<{ddl(rule.output)}>"}
+    parts = {"key": stacked.dtypes[0][1], "state": f"struct<{ddl(rule.state)}>", "row": f"struct<{ddl(rule.output)}>"}
     schema = arrow_schema(parts)
 
     def results(records: Iterator[Record]) -> Iterator[Record]:
@@ -83,4 +83,5 @@ def fold_by_key(rows: DataFrame, rule: KeyedRule, states: DataFrame | None = Non
 
     # A saved state has no place, which sorts it in front of its key's rows.
     folded = materialize(stacked.repartition("key").sortWithinPartitions("key", "place").mapInArrow(fold, ddl(parts)))
-    return Folded(folded.where("row IS NOT NULL").select("row.*"), folded.where("row IS NULL").select("key.*", "state.*"))
+    final_states = folded.where("row IS NULL").select("key.*", "state.*")
+    return Folded(folded.where("row IS NOT NULL").select("row.*"), final_states)

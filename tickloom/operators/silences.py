@@ -34,8 +34,8 @@ def frame_clocks(frames: DataFrame, before_micros: int | None = None) -> DataFra
     """Each ``frame_id`` with its ``clock``, which goes on from that of the frames before, if given."""
     series = Series.measure(frames.select("frame_id", "received_at"), [], ["frame_id"])
     start = "NULL" if before_micros is None else instant(before_micros)
-    clocked = derive(series.spans(maxima=["received_at"]), clock=f"greatest({series.running_max('received_at')}, {start})")
-    return series.own_rows(clocked).select("frame_id", "clock")
+    clock = f"greatest({series.running_max('received_at')}, {start})"
+    return series.own_rows(derive(series.spans(maxima=["received_at"]), clock=clock)).select("frame_id", "clock")
 
 
 def find_pauses(

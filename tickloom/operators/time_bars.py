@@ -59,7 +59,8 @@ def final_time_bars(trades: DataFrame, lateness: timedelta) -> DataFrame:
     bars = _one_trade_bars(trades.withWatermark("ts", duration_text(lateness)))
     rest = F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {micros_between('ts', 'window_end')} * 0.000001BD)")
     windows = bars.groupBy(*WINDOW_KEY, F.session_window("ts", rest))
-    return windows.agg(*(F.expr(formula).alias(name) for name, formula in _MERGED.items() if name in TIME_BAR)).select(*TIME_BAR)
+    measures = (F.expr(formula).alias(name) for name, formula in _MERGED.items() if name in TIME_BAR)
+    return windows.agg(*measures).select(*TIME_BAR)
 
 
 def _one_trade_bars(trades: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def time_bars_stream(spark: SparkSession, data_dir: str, workspace: str | None =
 def final_time_bars_stream(
     spark: SparkSession, data_dir: str, workspace: str | None = None, lateness: timedelta = STANDARD_LATENESS
 ) -> DataFrame:
-    """Stream the trades into clock-time bars that are written once, when trading has gone ``lateness`` past their end."""
+    """Stream the trades into clock-time bars that are written once, when trading is ``lateness`` past their end."""
     workspace = workspace or new_workspace(spark)
     table = AppendTable(spark, f"{workspace}/time_bars", TIME_BAR)
     trades, rules = stream_table(spark, data_dir, "trades"), read_bar_rules(spark, data_dir)
@@ -153,14 +153,14 @@ def final_time_bars_stream(
 
 
 def volume_imbalance_bars(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Every volume-imbalance bar in the trade history. The rule's states are written too, for a stream to go on from."""
+    """Every volume-imbalance bar in the trade history. The rule's states are written, for a stream to go on from."""
     folded = fold_by_key(with_exact_volumes(read_usable_trades(spark, data_dir, VOLUME)), VOLUME_IMBALANCE)
     write_table(folded.states, f"{workspace or new_workspace(spark)}/states")
     return folded.emitted.select(*IMBALANCE_BAR)
 
 
 def custom_rule_stream(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Run the volume-imbalance rule over the trade stream, with its state in Spark's store, and return its topic's bars."""
+    """Run the volume-imbalance rule over the trade stream, with its state in Spark's store, and return the bars."""
     topic, consumer = _topic_and_consumer(spark, workspace)
     trades, rules = stream_table(spark, data_dir, "trades"), read_bar_rules(spark, data_dir)
     start_imbalance_bars(trades, rules, topic, consumer).awaitTermination()

@@ -140,7 +140,8 @@ TIME_BARS_STREAM = TIME_BARS
 # For trades that all come in one micro-batch, so that none is too late. A watermark counts whole milliseconds.
 FINAL_TIME_BARS_STREAM = f"""
 SELECT * FROM ({TIME_BARS})
-WHERE epoch_us(window_end) // 1000 <= (SELECT epoch_us(max(ts)) // 1000 FROM {usable_trades("time", "threshold >= 1")}) - 600000"""
+WHERE epoch_us(window_end) // 1000 + 600000
+    <= (SELECT epoch_us(max(ts)) // 1000 FROM {usable_trades("time", "threshold >= 1")})"""
 
 VOLUME_IMBALANCE_BARS = f"""WITH RECURSIVE
 signed AS MATERIALIZED (

@@ -50,7 +50,7 @@ def feed_health_stream(spark: SparkSession, data_dir: str, workspace: str | None
 def feed_silence_alerts(
     spark: SparkSession, data_dir: str, workspace: str | None = None, limit: timedelta = STANDARD_SILENCE
 ) -> DataFrame:
-    """Stream the live frames into a table of the times that a product's trades stopped on an exchange, and return it."""
+    """Stream the live frames into a table of the times that a product's trades stopped on an exchange."""
     workspace = workspace or new_workspace(spark)
     alerts, consumer = silence_table(spark, f"{workspace}/alerts"), Consumer(spark, f"{workspace}/progress")
     frames, symbol_map = stream_table(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "symbol_map")

@@ -138,8 +138,10 @@ def offline_period_read(
     """
     catalog = Catalog(spark, f"{workspace or new_workspace(spark)}/store")
     catalog.offline_table(BARS_TABLE).seed(read_table(spark, data_dir, "stored_bars"))
-    reads = {time: catalog.view(BARS_VIEW, BARS_TABLE, Period(time, first, last)) for time in ("start_time", "end_time")}
-    return union_all(view.rows.selectExpr(f"'{time}' AS read_by", "*") for time, view in reads.items())
+    return union_all(
+        catalog.view(BARS_VIEW, BARS_TABLE, Period(time, first, last)).rows.selectExpr(f"'{time}' AS read_by", "*")
+        for time in ("start_time", "end_time")
+    )
 
 
 def offline_store_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

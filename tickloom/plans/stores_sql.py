@@ -131,7 +131,10 @@ OFFLINE_PERIOD_READ = " UNION ALL ".join(
 )
 
 BACKFILL_LIVE_HANDOVER = f"""WITH {LIVE_OFFERS}, {HISTORY_TRADES},
-live AS (SELECT *, true AS is_live, frame_id AS trade_seq FROM {usable_trades("tick imbalance", "threshold > 1", "live_trades")}),
+live AS (
+    SELECT *, true AS is_live, frame_id AS trade_seq
+    FROM {usable_trades("tick imbalance", "threshold > 1", "live_trades")}
+),
 seams AS (SELECT symbol, epoch_us(first(ts ORDER BY frame_id, pos)) // 1000 * 1000 AS seam FROM live GROUP BY symbol),
 both_sources AS (
     SELECT *, false AS is_live, since_ns AS trade_seq

@@ -52,7 +52,7 @@ class AppendTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.columns = columns
-        self._partition_by = partition_by
+        self._partitions = list(partition_by)
         self._order = Journal(self.folder.child("_order"))
 
     def has(self, label: str) -> bool:
@@ -93,7 +93,7 @@ class AppendTable:
     def write(self, rows: DataFrame, label: str) -> None:
         """Write one batch folder out of sight and then publish it."""
         draft = self.folder.draft_name()
-        rows.selectExpr(*casts(self.columns)).write.partitionBy(*self._partition_by).parquet(f"{self.folder.path}/{draft}")
+        rows.selectExpr(*casts(self.columns)).write.parquet(f"{self.folder.path}/{draft}", partitionBy=self._partitions)
         self.folder.publish(draft, batch_folder(label))
 
     def read(self) -> DataFrame:

@@ -67,7 +67,8 @@ class Period:
 
     def of(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of the period."""
-        return rows.where(f"`{self.column}` BETWEEN {instant(epoch_micros(self.first))} AND {instant(epoch_micros(self.last))}")
+        first, last = (instant(epoch_micros(moment)) for moment in (self.first, self.last))
+        return rows.where(f"`{self.column}` BETWEEN {first} AND {last}")
 
 
 class DailyTable:
@@ -167,7 +168,7 @@ class DailyTable:
         found in the day it names. Only for a key that is neither is the history searched.
         """
         *series, number = key = list(self.layout.key)
-        greatest = AppendTable(self.spark, f"{self._folder.path}/_greatest", {name: self.layout.columns[name] for name in key})
+        greatest = AppendTable(self.spark, f"{self._folder.path}/_greatest", dict(changes.select(key).dtypes))
         before = greatest.newest() or summarize(self._scan(current), series, **{number: f"max({number})"})
         greatest.append(summarize(before.union(changes.select(key)), series, **{number: f"max({number})"}), label)
 
@@ -175,7 +176,9 @@ class DailyTable:
         is_old = [*in_series, F.expr(f"asked.{number} <= known.{number}")]
         old = changes.select(key).alias("asked").join(before.alias("known"), is_old, "left_semi")
         missing = old.join(self._scan(_folders_of(touched, current)), key, "left_anti")
-        return Counter() if missing.isEmpty() else self._rows_per_day(self._scan(current).join(missing, key, "left_semi"))
+        if missing.isEmpty():
+            return Counter()
+        return self._rows_per_day(self._scan(current).join(missing, key, "left_semi"))
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return derive(rows, **{_DAY: f"coalesce(string({utc_date(self.layout.event_time)}), '{_NO_DAY}')"})

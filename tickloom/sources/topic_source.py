@@ -74,9 +74,10 @@ class TopicReader(DataSourceStreamReader):
 
     def partitions(self, start: dict[str, int], end: dict[str, int]) -> Sequence[InputPartition]:
         """Deal the new files to tasks by size, so that many small batches do not become as many tasks."""
-        folders = (fs.FileSelector(self._path(offset), recursive=True) for offset in range(start["offset"], end["offset"]))
-        files = [file for folder in folders for file in self._files.get_file_info(folder) if file.extension == "parquet"]
-        paths = [file.path for file in sorted(files, key=lambda file: (file.size, file.path)) if file.is_file]
+        folders = map(self._path, range(start["offset"], end["offset"]))
+        listings = (self._files.get_file_info(fs.FileSelector(folder, recursive=True)) for folder in folders)
+        files = [file for listing in listings for file in listing if file.is_file and file.extension == "parquet"]
+        paths = [file.path for file in sorted(files, key=lambda file: (file.size, file.path))]
         n_tasks = max(self._min_tasks, math.ceil(sum(file.size for file in files) / _BYTES_PER_TASK))
         return [InputPartition(paths[task::n_tasks]) for task in range(min(n_tasks, len(paths)) or 1)]
 

@@ -20,7 +20,11 @@ def silence_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_silence_alerts(
-    frames: DataFrame, symbol_map: DataFrame, alerts: KeyedTable, consumer: Consumer, limit: timedelta = STANDARD_SILENCE
+    frames: DataFrame,
+    symbol_map: DataFrame,
+    alerts: KeyedTable,
+    consumer: Consumer,
+    limit: timedelta = STANDARD_SILENCE,
 ) -> StreamingQuery:
     """Write an alert as soon as an exchange has brought no trade of a product for more than ``limit``.
 
@@ -34,7 +38,8 @@ def start_silence_alerts(
         if state.has(label):
             return
         with cached(batch):
-            first, last, latest = batch.selectExpr("min(frame_id)", "max(frame_id)", "unix_micros(max(received_at))").first()
+            extremes = ("min(frame_id)", "max(frame_id)", "unix_micros(max(received_at))")
+            first, last, latest = batch.selectExpr(*extremes).first()
             if first is None:
                 return
             consumer.check_order(label, [first], [last])
@@ -47,6 +52,7 @@ def start_silence_alerts(
         changed = pauses.where(f"resumed_at IS NOT NULL OR {lasts_beyond(limit, instant(now))} AND NOT {was_raised}")
         if not changed.isEmpty():
             alerts.upsert(changed, label)
-        state.append(union_all([pauses.where("resumed_at IS NULL"), one_row(batch.sparkSession, clock_micros=now)]), label)
+        clock = one_row(batch.sparkSession, clock_micros=now)
+        state.append(union_all([pauses.where("resumed_at IS NULL"), clock]), label)
 
     return consumer.start(frames, process)

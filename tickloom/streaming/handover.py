@@ -37,7 +37,9 @@ _JOINT: Columns = {**RAW_TICK_BAR, "history_until": "timestamp"}
 class Handover:
     """Both stages of a cold start. All progress is in the consumer's folder, so a second start resumes either."""
 
-    def __init__(self, rules: BarRules, offline: DailyTable, online: KeyedTable, bars: Topic, consumer: Consumer) -> None:
+    def __init__(
+        self, rules: BarRules, offline: DailyTable, online: KeyedTable, bars: Topic, consumer: Consumer
+    ) -> None:
         self.rules, self.offline, self.online, self.bars, self.consumer = rules, offline, online, bars, consumer
         self._cache = PageCache(consumer.spark, f"{consumer.path}/page_cache")
         self._history = BarHistory(consumer.spark, f"{consumer.path}/history_bars")
@@ -74,7 +76,8 @@ class Handover:
         symbols = as_lookup(chosen.newest())
         history = derive(self._cache.trades(symbols.selectExpr("symbol AS pair")), trade_seq="since_ns")
         usable = replace(self.rules, symbol_map=symbols.drop("seam")).usable_trades(history, TICK_IMBALANCE)
-        usable = materialize(usable.join(symbols.drop("product_id"), "symbol").where("(ts >= seam) IS NOT TRUE").drop("seam"))
+        before_seam = usable.join(symbols.drop("product_id"), "symbol").where("(ts >= seam) IS NOT TRUE")
+        usable = materialize(before_seam.drop("seam"))
         built = materialize(fold_tick_bars(usable))
         self._history.revise(self._history.read().join(symbols, "symbol", "left_semi"), built, label)
         self._history.deliver(self.offline, label)
@@ -116,7 +119,8 @@ class Handover:
         self._open_bars.append(carried_state(raw_bars, previous), label)
 
     def _usable(self, offers: DataFrame) -> DataFrame:
-        return self.rules.usable_trades(derive(good_trades(offers), trade_seq="frame_id", pos="bigint(pos)"), TICK_IMBALANCE)
+        trades = derive(good_trades(offers), trade_seq="frame_id", pos="bigint(pos)")
+        return self.rules.usable_trades(trades, TICK_IMBALANCE)
 
 
 def _seams(live_trades: DataFrame) -> DataFrame:

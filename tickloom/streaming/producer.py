@@ -48,7 +48,8 @@ def start_producer(
     if not symbols:
         raise ValueError("The producer needs at least one exchange.")
     set_aside = skipped_frames(consumer)
-    is_listed = F.coalesce(*(F.when(F.col("exchange") == name, F.col("symbol").isin(*own)) for name, own in symbols.items()))
+    per_exchange = (F.when(F.col("exchange") == name, F.col("symbol").isin(*own)) for name, own in symbols.items())
+    is_listed = F.coalesce(*per_exchange)
     aggregates = {
         f"{exchange} {counter}": f"coalesce(sum(IF(exchange = {quoted(exchange)}, {amount}, NULL)), 0)"
         for exchange in symbols

@@ -79,7 +79,8 @@ def start_imbalance_bars(
         bars.publish(encode_bars(closed, ARRIVAL_ORDER, IMBALANCE_BAR), label)
 
     rules.report_unusable(VOLUME)
-    return start_rule(with_exact_volumes(rules.usable_trades(trades, VOLUME)), VOLUME_IMBALANCE, publish, consumer, states)
+    usable = with_exact_volumes(rules.usable_trades(trades, VOLUME))
+    return start_rule(usable, VOLUME_IMBALANCE, publish, consumer, states)
 
 
 def read_imbalance_bars(bars: Topic) -> DataFrame:
@@ -117,7 +118,9 @@ class _RuleProcessor(StatefulProcessor):
             own["_due"] = self._postpone(own["_due"], records)
         self._save(state | own | dict(zip(self._last, place(records[-1]))))
 
-    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
         state, own = self._load()
         yield from map(self._as_row, self._timeout.fire(dict(zip(self._rule.key, key)), state))
         self._save(state | own | {"_due": None})

@@ -92,7 +92,7 @@ def start_online_load(
 def add_to_lists(
     bars: DataFrame, online: KeyedTable, label: str, on_append: Callable[[DataFrame, str], None] | None = None
 ) -> int | None:
-    """Offer bars to their products' lists, unless this label has been applied, and return how many lists were written."""
+    """Offer bars to their products' lists, unless this label has been applied, and count the lists written."""
     if online.has(label):
         return None
     held = decode_lists(online.read().join(bars.select("product_id").distinct(), "product_id"))
