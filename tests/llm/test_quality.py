@@ -137,7 +137,8 @@ def test_unknown_words_and_loops_are_rejected_however_many_there_are(spark, samp
     junk += ["xqzt vvkp", "of the " * 300]
     docs = read_documents(spark, sample.dir).select("doc_id", "text", "lang")
     cases = [(text, row.lang) for text in junk for row in docs.select("lang").distinct().collect()]
-    cases += [(prose(rng, 100, string.ascii_lowercase), f"new{size}") for size in (1, 19, 20, 2000) for _ in range(size)]
+    for size in (1, 19, 20, 2000):
+        cases += [(prose(rng, 100, string.ascii_lowercase), f"new{size}") for _ in range(size)]
     added = frame(spark, [(-n, *case) for n, case in enumerate(cases, 1)]).select(docs.columns)
     found = classify_quality(docs.union(added), read_trusted_ids(spark, sample.dir)).where("doc_id < 0").collect()
     assert [row.kept for row in found] == [False] * len(cases)
@@ -167,7 +168,8 @@ def test_the_query_equals_its_definition(spark, sample_root):
     for doc in docs:
         (score, variety), n = doc["figures"], say[doc["lang"]]
         limit, min_variety = (n * own[doc["lang"]] + mean) / (n + 1)
-        limit += 8 * np.mean([token in textbook.followers[()] for token in doc["tokens"]]) / (len(doc["tokens"]) + 1) ** 0.5
+        known_share = np.mean([token in textbook.followers[()] for token in doc["tokens"]])
+        limit += 8 * known_share / math.sqrt(len(doc["tokens"]) + 1)
         row = found.pop(doc["doc_id"])
         assert row[3:7] == pytest.approx((math.exp(score), math.exp(limit), variety, min_variety), rel=1e-5)
         assert row.kept == (score <= limit and variety >= min_variety)

@@ -113,7 +113,7 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def log_probabilities(docs: DataFrame, model: NgramModel, max_turns: int = 6, turn_bytes: int = 4 << 20) -> DataFrame:
+def log_probabilities(docs: DataFrame, model: NgramModel, max_turns: int = 8, turn_bytes: int = 4 << 20) -> DataFrame:
     """Score each document: ``doc_id``, ``n_tokens`` (its words and its end) and their ``log_probability``.
 
     ``n_known`` of its words are in the model, and ``n_distinct`` of its longest n-grams differ from each other.
@@ -185,7 +185,8 @@ def _add_up(asked: pa.Table, length: int) -> Arrays:
     by_key = np.argsort(pool.keys)
     starts = np.flatnonzero(run_starts(pool.keys[by_key]))
     firsts = np.minimum.reduceat(by_key, starts)
-    keys, sums = pool.keys[firsts], [np.add.reduceat(column[by_key], starts, dtype=np.int64) for column in pool.columns()]
+    keys = pool.keys[firsts]
+    sums = [np.add.reduceat(column[by_key], starts, dtype=np.int64) for column in pool.columns()]
     told = np.zeros(len(by_key), np.int64)
     told[firsts] = sums[0]
     answers = pool.answers(_narrowed(told))
@@ -207,7 +208,8 @@ def _tallies(keys: np.ndarray, counts: np.ndarray, length: int) -> list[int]:
 
 def _smoothing(counts: DataFrame, order: int) -> Smoothing:
     tallies = np.zeros((order, 6 + N_SHAPES), np.int64)
-    for length, place, total in counts.selectExpr("length", "posexplode(tallies)").groupBy("length", "pos").sum("col").collect():
+    totals = counts.selectExpr("length", "posexplode(tallies)").groupBy("length", "pos").sum("col")
+    for length, place, total in totals.collect():
         tallies[length - 1, place] = total
     by_count = np.array([(0, *discounts(*own[1:5].tolist())) for own in tallies])
     return Smoothing(by_count, int(tallies[0, 0]), tallies[0, 1:6] @ by_count[0, [1, 2, 3, 3, 3]], tallies[0, 6:])

@@ -49,10 +49,10 @@ def classify_quality(
     those by heart, so the quantiles are taken over all other texts. Copies count once there.
 
     Returns one row per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity`` per word, ``max_perplexity``,
-    ``variety``, ``min_variety`` and ``kept``; a value at its limit is kept. A null or wordless text has no perplexity and is
-    rejected, and long texts are scored whole. Null is a language like any other. If no language has both trusted
-    and other texts there are no limits, and every document with words is kept. Rows without an id are left out,
-    and rows that share an id are one document, with the greatest text and language. Other columns are ignored.
+    ``variety``, ``min_variety`` and ``kept``; a value at its limit is kept. A null or wordless text has no perplexity
+    and is rejected, and long texts are scored whole. Null is a language like any other. If no language has both
+    trusted and other texts there are no limits, and every document with words is kept. Rows without an id are left
+    out, and rows that share an id are one document, with the greatest text and language. Other columns are ignored.
     An empty table gives no rows.
     """
     docs = one_per_id(docs.select(F.col("doc_id").cast("long"), "text", "lang"))
