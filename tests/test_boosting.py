@@ -96,7 +96,7 @@ def test_the_first_tree_takes_the_best_of_all_splits(simple_rows):
             reaching |= {2 * node.node: here & left, 2 * node.node + 1: here & ~left}
         else:
             assert node.leaf_value == pytest.approx(0.01 * step(here), abs=1e-7)
-    assert [(node.feature, node.threshold) for node in nodes[:3]] == [("product_id", None), ("x", 11), ("x", 11)]
+    assert [(node.feature, node.threshold) for node in nodes[:3]] == [("product_id", None), ("x", 11.5), ("x", 11.5)]
 
 
 def test_the_least_gain_and_the_loss_take_effect(simple_rows):

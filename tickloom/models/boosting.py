@@ -103,8 +103,7 @@ class BoostedTrees:
         likely = train.where(lot < 2.0**64 * self.edge_rows / n_rows)
         sample = likely.orderBy(lot).limit(self.edge_rows).select(*inputs, "target").toArrow()
         *columns, targets = (np.array(column if len(column) else [0], float) for column in sample.columns)
-        shares = np.arange(1, self.n_bins) / self.n_bins
-        edges = [np.unique(np.quantile(column, shares, method="lower")) for column in columns]
+        edges = [_edges(column, self.n_bins) for column in columns]
         # These become part of the model, so they are as many as it may name.
         frequent = train.groupBy(PRODUCT).count().where(F.col("count") >= self.min_product_rows).dropna()
         products = sorted(frequent.toArrow()[PRODUCT].to_pylist())
@@ -193,6 +192,14 @@ class BoostedTrees:
         return tallies[1] * UNIT * self._best_value(tallies) / 2
 
 
+def _edges(values: np.ndarray, n_bins: int) -> np.ndarray:
+    """Cut after each quantile, midway to the next clearly greater value, so that rounding never decides a branch."""
+    distinct = np.unique(values)
+    cuts = (distinct[:-1] / 2 + distinct[1:] / 2)[~np.isclose(distinct[:-1], distinct[1:], rtol=1e-9, atol=1e-9)]
+    chosen = np.unique(np.searchsorted(cuts, np.quantile(values, np.arange(1, n_bins) / n_bins, method="lower")))
+    return cuts[chosen[chosen < len(cuts)]]
+
+
 def _with_split(node: Node, split: Split, binning: Binning) -> Node:
     left_bins = np.flatnonzero(~split.goes_right)
     if split.feature == len(binning.inputs):

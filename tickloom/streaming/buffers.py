@@ -81,8 +81,8 @@ class BufferedConsumer(Consumer):
         def on_trigger(rows: DataFrame, label: str) -> None:
             seconds_quiet = buffer.take(rows, label)
             if self.rule.exit_when_idle and seconds_quiet >= self.rule.idle_seconds:
-                # Stopping waits for the micro-batch to end, so it cannot be done from within.
-                threading.Thread(target=lambda: started.wait() and query.stop()).start()
+                started.wait()
+                _end_with_this_batch(query)
 
         # Spark runs no micro-batch while nothing comes. A source that ticks but yields no row keeps them going.
         ticks = self.spark.readStream.format("rate").option("numPartitions", 1).load().where("value < 0").select()
@@ -100,6 +100,13 @@ class BufferedConsumer(Consumer):
         return BufferedConsumer(self.spark, path, self.rule, self.every_seconds, one_sequence, self.clock)
 
 
+def _end_with_this_batch(query: StreamingQuery) -> None:
+    """Stopping waits for the micro-batch, so another thread does it. No further one may begin, to be cut short."""
+    threading.Thread(target=query.stop).start()
+    while query.isActive:
+        time.sleep(0.01)
+
+
 class _Buffer:
     """The rows that wait: all batches of a table since the last flush."""
 

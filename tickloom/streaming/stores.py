@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.dataframes import cached, count_written, materialize, one_row, spread, summarize
+from tickloom.dataframes import cached, count_written, materialize, one_row, side_by_side, spread, summarize
 from tickloom.operators.online_lists import append_bars, final_lists, gather_lists, last_entries
 from tickloom.operators.stored_bars import with_epoch_millis
 from tickloom.schemas import BAR, BAR_KEY, EPOCH_MILLIS, Columns
@@ -132,9 +132,11 @@ def start_on_bars(
                 return
             if needs_order:
                 consumer.check_order(label, size.first, size.last)
-            if size.n_faulty:
-                set_aside.append(bar_message_faults(decoded), label)
-            n_written = process(usable_bars(decoded, fields), label)
+            n_written, _ = side_by_side(
+                batch.sparkSession,
+                lambda: process(usable_bars(decoded, fields), label),
+                lambda: size.n_faulty and set_aside.append(bar_message_faults(decoded), label),
+            )
         seconds = time.monotonic() - started
         logger.info("Wrote %d messages (%d faulty) in %.1f s.", size.n_messages, size.n_faulty, seconds)
         entry = one_row(
