@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import random
 from collections import Counter
@@ -85,3 +86,47 @@ def test_texts_shorter_than_a_window_can_be_alike():
     assert fingerprints.compare_digests(fox, cat) > 0.5
     assert {fingerprints.compare_digests(*pair) for pair in [(fox, other), (x, y), (x, empty), (None, x)]} == {0}
     assert fingerprints.compare_digests(empty, None) == 1
+
+
+def _digests_of(*texts: str) -> list[str]:
+    return fingerprints._digests(Texts(pa.array(texts)), np.arange(MAX_SCORE + 2))
+
+
+def test_chains_and_likeness_equal_those_made_with_sets():
+    def chain_of(text: str) -> list[set[int]]:
+        features = fingerprints._features(Texts(pa.array([text])), np.arange(MAX_SCORE + 2))[0]
+        hashes = list(dict.fromkeys(features.tolist()))
+        lots = (hashes[start : start + 160] for start in range(0, len(hashes), 160))
+        return [{value // 2048**digit % 2048 for value in lot for digit in range(5)} for lot in lots]
+
+    rng = random.Random(3)
+    text = prose(rng, 900)
+    texts = (text[2000:] + prose(rng, 150), text + prose(rng, 300))
+    (smaller, larger), digests = map(chain_of, texts), _digests_of(*texts)
+    for chain, digest in zip((smaller, larger), digests):
+        filters = (sum(1 << 2047 - bit for bit in bits).to_bytes(256) for bits in chain)
+        assert base64.b64decode(digest) == b"".join(filters)
+    best = [
+        max((2048 * len(own & other) / len(own) - len(other)) / (2048 - len(other)) for other in larger)
+        for own in smaller
+    ]
+    assert not any(0.1 < share < 0.25 for share in best), "every overlap should be plainly chance or plainly not"
+    expected = np.average([share * (share > 0.1) for share in best], weights=list(map(len, smaller)))
+    assert len(smaller) > 2 and 0.3 < expected == pytest.approx(fingerprints.compare_digests(*digests))
+
+
+def test_likeness_changes_smoothly_with_the_length():
+    rng, means = random.Random(4), []
+    for length in range(64, 129, 8):
+        texts = [prose(rng, 60, "abcdefghilmnoprstu")[:length] for _ in range(300)]
+        typed = [f"{text[:at]}#{text[at + 1 :]}" for text in texts for at in [rng.randrange(length)]]
+        means.append(np.mean(list(map(fingerprints.compare_digests, _digests_of(*texts), _digests_of(*typed)))))
+    assert min(means) > 0.6 and max(abs(np.diff(means))) < 0.06
+
+
+def test_a_few_bits_are_not_found_by_chance_in_a_long_chain():
+    rng = random.Random(5)
+    long_text = prose(rng, 20_000)
+    whole, excerpt, *words = _digests_of(long_text, long_text[5000:5200], *(f"{n:06}" for n in range(1000)))
+    assert {fingerprints.compare_digests(word, whole) for word in words} == {0}
+    assert fingerprints.compare_digests(excerpt, whole) > 0.5

@@ -21,16 +21,15 @@ from tickloom.llm.arrays import offsets_of, ranges, run_mask, run_starts, slidin
 from tickloom.llm.frames import Arrays, map_chunks
 from tickloom.llm.texts import Texts
 
-WINDOW = 32
-MIN_POPULARITY = 8
+#: A window is so short that a single sentence has a dozen features, and a typing error costs few of them.
+WINDOW = 8
+MIN_POPULARITY = 2
 FILTER_BITS, FEATURES_PER_FILTER, BITS_PER_FEATURE = 2048, 160, 5
 MAX_SCORE = 1000
 #: Windows up to this entropy score, such as rules and padding, are never features.
 WEAK_SCORE = 100
-#: A text shorter than this has hardly any windows, so all its runs of ``SNIPPET`` bytes are features too.
-SHORT_TEXT, SNIPPET = 3 * WINDOW, 8
-#: This share of the way from chance to full overlap still counts as no likeness.
-NOISE_SHARE = 0.3
+#: An overlap is no likeness if chance would give it more often than this, in any filter of the other digest.
+CHANCE = 1e-5
 
 _NO_WINDOW = MAX_SCORE + 1
 _CHUNK_BYTES = 2 << 20
@@ -114,11 +113,20 @@ def compare_digests(left: str | None, right: str | None) -> float:
     fill = np.bitwise_count(larger).sum(axis=1) / FILTER_BITS
     n_bits, found = np.bitwise_count(smaller).sum(axis=1), 0.0
     for own, n_own in zip(smaller, n_bits):
-        beyond_chance = (np.bitwise_count(larger & own).sum(axis=1) / n_own - fill) / (1 - fill)
-        found += n_own * max(0.0, (beyond_chance.max() - NOISE_SHARE) / (1 - NOISE_SHARE))
+        overlap = np.bitwise_count(larger & own).sum(axis=1) / n_own
+        beyond_chance = (overlap - fill) / (1 - fill)
+        best = beyond_chance.argmax()
+        if beyond_chance[best] > 0 and len(fill) * _chance(n_own, overlap[best], fill[best]) <= CHANCE:
+            found += n_own * beyond_chance[best]
     return float(min(1.0, found / n_bits.sum()))
 
 
+def _chance(n_bits: int, overlap: float, fill: float) -> float:
+    """Chernoff's bound on the probability that such a share of random bits is set in a filter with this fill."""
+    missing = 1 - overlap
+    return ((fill / overlap) ** overlap * (1 - fill) ** missing / missing**missing) ** n_bits
+
+
 def entropy_scores(content: np.ndarray) -> np.ndarray:
     """The entropy of every window, from 0 to ``MAX_SCORE``.
 
@@ -159,10 +167,9 @@ def _feature_positions(texts: Texts, ranks: np.ndarray) -> np.ndarray:
 def _features(texts: Texts, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every feature, and the number of its text."""
     windows = _feature_positions(texts, ranks)
-    snippets = ranges(texts.starts, np.maximum(texts.lengths - SNIPPET + 1, 0) * (texts.lengths < SHORT_TEXT))
-    plain = np.setdiff1d(np.flatnonzero(texts.lengths), texts.owners(np.append(windows, snippets)))
-    starts = np.concatenate((windows, snippets, texts.starts[plain]))
-    lengths = np.append(np.repeat([WINDOW, SNIPPET], [len(windows), len(snippets)]), texts.lengths[plain])
+    plain = np.setdiff1d(np.flatnonzero(texts.lengths), texts.owners(windows))
+    starts = np.append(windows, texts.starts[plain])
+    lengths = np.append(np.full(len(windows), WINDOW), texts.lengths[plain])
     return texts.hashes(starts, lengths), texts.owners(starts)
 
 
