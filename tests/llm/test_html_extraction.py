@@ -7,9 +7,10 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+import xxhash
 
 from tests.llm.corpora import prose, with_clashing_columns
-from tickloom.llm.html_extraction import extract_main_text, main_text
+from tickloom.llm.html_extraction import extract_main_text, main_text, site_templates
 
 
 def pages_frame(spark, rows):
@@ -48,6 +49,13 @@ def pages_frame(spark, rows):
         ("<i>x</i><div><section><p>a<p>long one</section><section><p>b<p>c</section></div>", "a long one b c"),
         ("<nav>a very long menu</nav><article class=has-comments><h1>T</h1></article>", "T"),
         ("<nav>only a menu</nav>", ""),
+        ("<article><p>a<section id=related-work><p>b</section><h2 id=binary-search>c</h2></article>", "a b c"),
+        ("<h1>Site</h1><article><div class=article-header><h1>T</h1></div><p>the story</article>", "T the story"),
+        ("<div><div class=entry-header><h1>T</h1></div><p>the story<div class=x-promo>y</div></div>", "T the story"),
+        ("<article><table><tr class=header><th>a<tr><td class=notice>b</table></article>", "a b"),
+        ("<article><p>It is <span class=share-price>42</span> now<ul class=share-links><li>x</ul>", "It is 42 now"),
+        ("<h1>Site</h1><article class='post tag-social-media'><p>the story</article>", "the story"),
+        ("<div><p>one<p>two</div><div><p>six<p>ten</div>", "one two"),
     ],
     ids=lambda value: value[:20],
 )
@@ -104,5 +112,38 @@ def test_unmarked_boxes_of_small_sections_go_too(spark, max_broadcast):
     assert Counter(found) == Counter((page_id, url, text) for page_id, url, _, text in cases)
 
 
+@pytest.mark.parametrize("max_broadcast", [1000, 0])
+def test_a_reprinted_story_keeps_its_body(spark, max_broadcast):
+    rng = random.Random(7)
+    parts, box = [prose(rng, 50) for _ in range(3)], prose(rng, 10)
+    bodies = {"whole": f"<div><p>{'<p>'.join(parts)}</div>", "split": "".join(f"<div>{part}</div>" for part in parts)}
+    pages = [(host, f"Edition {n}", body, " ".join(parts)) for host, body in bodies.items() for n in range(10)]
+    pages += [(host, "Daily", f"<p>{(text := prose(rng, 40))}", text) for host in bodies for _ in range(100)]
+    pages += [("tiny", f"Edition {n}", bodies["whole"], " ".join(parts)) for n in range(6)]
+    cases = [
+        (n, f"//{host}.example.org", f"<article><p>{line}</p>{body}<div>{box}</div></article>", f"{line} {text}")
+        for n, (host, line, body, text) in enumerate(pages)
+    ]
+    found = extract_main_text(pages_frame(spark, cases), max_broadcast=max_broadcast).collect()
+    assert Counter(found) == Counter((page_id, url, text.removeprefix("Daily ")) for page_id, url, _, text in cases)
+
+
+def test_templates_follow_a_plain_count_of_subtrees_per_host(spark):
+    rng, pages = random.Random(8), set()
+    parts = [(tag, f"text {n}") for tag in ("p", "div") for n in range(25)]
+    for host, n_pages in enumerate([2, 4, 12, 90]):
+        for n in range(n_pages):
+            chosen = (part for place, part in enumerate(parts) if rng.random() < 0.8 ** (place % 25))
+            pages.add((f"h{host}", (*chosen, ("p", f"page {n}"))))
+    sizes, counts = Counter(host for host, _ in pages), Counter((host, part) for host, own in pages for part in own)
+    expected = set()
+    for (host, (tag, text)), n in counts.items():
+        least, share, sign = (5, 0.6, -1) if tag == "p" else (3, 0.25, 1)
+        if (widespread := n >= max(least, share * sizes[host])) or tag == "div" and n >= 10:
+            expected.add((host, sign * (xxhash.xxh3_64_intdigest(f"{tag}\0{text}") >> 1 | 1), widespread))
+    rows = [(0, f"//{host}", "".join(f"<{tag}>{text}</{tag}>" for tag, text in own)) for host, own in pages]
+    assert set(site_templates(pages_frame(spark, rows * 2)).collect()) == expected
+
+
 def test_an_empty_table_of_pages(spark):
     assert extract_main_text(pages_frame(spark, [])).collect() == []

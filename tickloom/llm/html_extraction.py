@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, compress, groupby
 
@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import MAX_BROADCAST_ROWS, salted_left_join, summarize
+from tickloom.dataframes import MAX_BROADCAST_ROWS, derive, salted_left_join, summarize
 from tickloom.llm.frames import Arrays, map_chunks, settle
 from tickloom.llm.html_tree import PARAGRAPHS, Element, Page
 
@@ -32,19 +32,13 @@ _LISTS = frozenset("ul ol li dl tr tbody table blockquote p pre".split())
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree recurs if it is on at least so many of a host's distinct pages and on this share of them.
-
-    On a host with fewer pages than that, it must be on all of them, and they must be three or more.
-    With ``enough`` pages, if that is given, it recurs whatever its share.
-    """
+    """A subtree is widespread if it is on at least so many of a host's distinct pages and on this share of them."""
 
     pages: int
     share: float
-    enough: int | None = None
 
     def holds(self) -> str:
-        widely = f"(n_pages >= least({self.pages}, greatest(host_pages, 3)) AND n_pages >= {self.share} * host_pages)"
-        return widely if self.enough is None else f"({widely} OR n_pages >= {self.enough})"
+        return f"(n_pages >= {self.pages} AND n_pages >= {self.share} * host_pages)"
 
 
 def host_of(url: Column) -> Column:
@@ -57,15 +51,16 @@ def host_of(url: Column) -> Column:
 
 def site_templates(
     pages: DataFrame,
-    boxes: Recurrence = Recurrence(pages=3, share=0.25, enough=10),
+    boxes: Recurrence = Recurrence(pages=3, share=0.25),
     paragraphs: Recurrence = Recurrence(pages=5, share=0.6),
+    section_pages: int = 10,
 ) -> DataFrame:
-    """One row for each ``host`` and hash of a ``subtree`` in its template.
+    """One row for each ``host`` and hash of a ``subtree`` in its template, and whether it is ``widespread``.
 
     Articles quote the same sentence now and then, so paragraphs must recur more widely than other
     elements. Pages with the same content count once, so that copies of an article do not make it a
-    template. The boxes of one section may be on a tiny share of a large host's pages, so for them a
-    fixed number of pages is enough. A host's template can therefore grow with the host.
+    template. The boxes of one section may be on a tiny share of a large host's pages, so for them
+    ``section_pages`` are enough. A host's template can therefore grow with the host.
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host IS NOT NULL")
     outlines = map_chunks(hosted, _outlines, "host string, content long, subtrees array<long>", _CHUNK_BYTES, "html")
@@ -73,9 +68,11 @@ def site_templates(
     counts = summarize(
         outlines.selectExpr("host", "explode(subtrees) AS subtree"), ["host", "subtree"], n_pages="count(*)"
     )
-    counts = counts.where(F.col("n_pages") >= min(boxes.pages, paragraphs.pages, 3))
+    counts = counts.where(F.col("n_pages") >= min(boxes.pages, paragraphs.pages, section_pages))
     counts = salted_left_join(counts, summarize(outlines, ["host"], host_pages="count(*)"), ["host"], "subtree")
-    return counts.where(f"if(subtree < 0, {paragraphs.holds()}, {boxes.holds()})").select("host", "subtree")
+    judged = derive(counts, widespread=f"if(subtree < 0, {paragraphs.holds()}, {boxes.holds()})")
+    recurring = judged.where(f"widespread OR subtree > 0 AND n_pages >= {section_pages}")
+    return recurring.select("host", "subtree", "widespread")
 
 
 def extract_main_text(
@@ -89,23 +86,23 @@ def extract_main_text(
 
     Returns ``page_id``, ``url`` and ``text``. Every row gives one row, also repeated rows and rows
     without an id. Null or empty HTML gives an empty text, broken markup is read as far as it makes
-    sense, and long pages are read whole. A page without a host has no template. Other columns are
-    ignored. An empty table gives no rows.
+    sense, and long pages are read whole. A page without a host has no template, and of equally dense
+    regions the first is the article. Other columns are ignored. An empty table gives no rows.
     """
     templates = settle(site_templates(pages) if templates is None else templates)
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    by_host = defaultdict(set)
+    by_host = defaultdict(dict)
     if templates.count() <= max_broadcast:
-        for host, subtree in templates.select("host", "subtree").collect():
-            by_host[host].add(subtree)
-        hosted = hosted.withColumn("template", F.lit(None).cast("array<long>"))
+        for host, subtree, widespread in templates.select("host", "subtree", "widespread").collect():
+            by_host[host][subtree] = widespread
+        hosted = hosted.withColumn("template", F.lit(None).cast("map<long, boolean>"))
     else:
         hosted = _with_own_template(hosted, templates)
     shared = pages.sparkSession.sparkContext.broadcast(by_host)
 
     def extract(chunk: pa.RecordBatch) -> Arrays:
         rows = zip(*(chunk[name].to_pylist() for name in ("html", "host", "template")))
-        texts = [main_text(html or "", set(own) if own else shared.value.get(host, ())) for html, host, own in rows]
+        texts = [main_text(html or "", dict(own) if own else shared.value.get(host)) for html, host, own in rows]
         return {"page_id": chunk["page_id"], "url": chunk["url"], "text": texts}
 
     return map_chunks(hosted, extract, "page_id long, url string, text string", _CHUNK_BYTES, "html")
@@ -118,8 +115,8 @@ def _with_own_template(hosted: DataFrame, templates: DataFrame) -> DataFrame:
     parsed = map_chunks(parsed, _subtrees, "host string, page long, subtrees array<long>", _CHUNK_BYTES, "html")
     parsed = settle(summarize(parsed, ["host", "page"], subtrees="max(subtrees)"))
     subtrees = parsed.selectExpr("host", "page", "explode(subtrees) AS subtree")
-    found = salted_left_join(subtrees, templates.withColumn("recurs", F.lit(True)), ["host", "subtree"], "page")
-    own = settle(summarize(found.where("recurs"), ["page"], template="collect_list(subtree)"))
+    found = salted_left_join(subtrees, templates, ["host", "subtree"], "page").where("widespread IS NOT NULL")
+    own = settle(summarize(found, ["page"], template="map_from_entries(collect_list((subtree, widespread)))"))
     return salted_left_join(hosted, own, ["page"], "page_id")
 
 
@@ -145,14 +142,39 @@ def _subtrees(chunk: pa.RecordBatch) -> Arrays:
     return {"host": chunk["host"], "page": chunk["page"], "subtrees": subtrees}
 
 
-def main_text(html: str, template: Collection[int] = ()) -> str:
-    """The article of one page, given the template subtrees of its host."""
+def main_text(html: str, template: Mapping[int, bool] | None = None) -> str:
+    """The article of one page, given the template subtrees of its host and whether each is widespread."""
     page = Page(html)
-    recurring = [element for element in page.elements if _subtree_key(element) in template]
-    kept = _outside(page, recurring + _furniture(page))
+    furniture = _furniture(page)
+    recurring = [element for element in page.elements if _subtree_key(element) in (template or ())]
+    if recurring:
+        recurring = _unless_reprinted(page, recurring, template, furniture)
+    return _text(page, _article(page, recurring + furniture))
+
+
+def _article(page: Page, deleted: Iterable[Element]) -> list[bool]:
+    kept = _outside(page, deleted)
     articles = _landmarks(page, kept)
     kept = _without_link_lists(page, kept, _PROSE if articles else {"h1"})
-    return _text(page, _within(page, articles or [_densest_region(page, kept)], kept))
+    return _within(page, articles or [_densest_region(page, kept)], kept)
+
+
+def _unless_reprinted(
+    page: Page, recurring: list[Element], template: Mapping[int, bool], furniture: list[Element]
+) -> list[Element]:
+    """Spare what recurs because the story itself is on several pages, which shows in that it is most of the text.
+
+    That goes for the subtrees of a section together, and for any single one in a declared article.
+    """
+    widespread = [element for element in recurring if template[_subtree_key(element)]]
+    if any(element.in_article or element.tag == "article" or element.is_main for element in widespread):
+        chars = _chars_before(page, _article(page, furniture))
+        for story in [element for element in widespread if 2 * (chars[element.end] - chars[element.start]) > chars[-1]]:
+            widespread = [element for element in widespread if not story.holds(element)]
+    others = [element for element in recurring if not template[_subtree_key(element)]]
+    story = _article(page, widespread + furniture)
+    is_reprint = 2 * _chars_before(page, _within(page, others, story))[-1] > _chars_before(page, story)[-1]
+    return widespread if is_reprint else widespread + others
 
 
 def _text(page: Page, kept: Sequence[bool]) -> str:
@@ -185,16 +207,11 @@ def _furniture(page: Page) -> list[Element]:
 
     def wraps(element: Element) -> bool:
         is_most = chars[element.end] - chars[element.start] >= _WRAPPER_SHARE * chars[-1] and element.tag != "header"
-        has_title = title and element.holds(title) and (is_most or element.tag == "article")
+        has_title = title and element.holds(title) and (is_most or element.tag == "article" or element.in_article)
         return bool(has_title or main and element.holds(main))
 
     marked = (element for element in page.elements if element.is_furniture)
-    return [element for element in marked if not wraps(element) and not _heads_article(element)]
-
-
-def _heads_article(element: Element) -> bool:
-    """An article's own header holds its headline, unlike the header of the page."""
-    return element.tag == "header" and element.parent.tag == "article"
+    return [element for element in marked if not wraps(element)]
 
 
 def _landmarks(page: Page, kept: Sequence[bool]) -> list[Element]:

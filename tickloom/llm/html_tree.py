@@ -33,6 +33,18 @@ _FURNITURE_WORDS = frozenset(
     "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words that say only what kind of box something is, or where. Beside them a furniture word keeps its meaning.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container content entry form icons inline item left "
+    "links list main page panel post posts primary reader right secondary section site slot stories story thread top "
+    "unit user wrap wrapper".split()
+)
+# A name that starts with one of these tells an element's subject or state, not what it is.
+_TOPIC_WORDS = frozenset("cat category has is no tag topic with without".split())
+_STORY_WORDS = frozenset("article entry post section story".split())
+# Elements that are text whatever they are named, and those that lay a page out.
+_NEVER_NAMED = frozenset("h1 h2 h3 h4 h5 h6 caption thead tbody tfoot tr th".split())
+_CONTAINERS = frozenset("div dl ol table td ul".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -53,7 +65,10 @@ class Element:
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, start: int) -> None:
         self.tag, self.parent, self.start, self.end = tag, parent, start, start
-        self.classes, self.is_furniture, self.is_main = "", tag in _FURNITURE, tag == "main"
+        self.classes, self.is_main = "", tag == "main"
+        #: Whether it lies within an element that declares itself an article or the main part.
+        self.in_article = parent is not None and (parent.in_article or parent.is_main or parent.tag == "article")
+        self.is_furniture = tag in _FURNITURE and not (tag == "header" and self.in_article)
         #: A hash of the tags and texts in the subtree; 0 if it has no text.
         self.digest = 0
         self.content: list[str] = []
@@ -61,16 +76,29 @@ class Element:
             values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
             self.classes = values.get("class", "")
             self.is_main |= values.get("role") == "main"
-            names = _WORDS.findall(f"{self.classes} {values.get('id', '')} {values.get('role', '')}")
-            hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(
-                values.get("style", "")
-            )
-            self.is_furniture |= bool(hidden) or not _FURNITURE_WORDS.isdisjoint(map(str.lower, names))
+            names = f"{self.classes} {values.get('id', '')} {values.get('role', '')}".split()
+            is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+            is_hidden |= _INVISIBLE.search(values.get("style", "")) is not None
+            self.is_furniture |= is_hidden or any(map(self._is_furniture_name, names))
 
     def holds(self, other: Element) -> bool:
         """Whether all text of ``other`` is in this subtree."""
         return self.start <= other.start and other.end <= self.end
 
+    def _is_furniture_name(self, name: str) -> bool:
+        """A whole name such as ``share-buttons`` must say so, unlike ``share-price``.
+
+        One word is enough only for a container outside the article.
+        """
+        words = [word.lower() for word in _WORDS.findall(name)]
+        if self.tag in _NEVER_NAMED or self.tag == "td" and self.in_article or not words or words[0] in _TOPIC_WORDS:
+            return False
+        telling = _FURNITURE_WORDS.intersection(words)
+        if self.in_article or not _STORY_WORDS.isdisjoint(words):
+            telling -= {"header"}
+        is_outer_box = self.tag in _CONTAINERS and not self.in_article
+        return bool(telling) and (is_outer_box or _LAYOUT_WORDS.issuperset(set(words) - _FURNITURE_WORDS))
+
 
 class Run(NamedTuple):
     """Decoded text between two tags. Runs with the same ``block`` number belong to one block."""
