@@ -1,4 +1,4 @@
-"""Personal data. All addresses and numbers here are made up for the tests, or published test values."""
+"""Personal data. All addresses, keys and numbers here are made up for the tests, or published test values."""
 
 from __future__ import annotations
 
@@ -80,6 +80,9 @@ def test_checksums_and_context_decide(spark):
         "invoice 219-09-9999": None,
         "server 2001:db8::8a2e:370:7334 is up": "server [IPV6] is up",
         "the host spoke at 2024:12:30": None,
+        'api_token = "0a1b2c3d4e5f60718293"': 'api_token = "[SECRET]"',
+        "password: your-password-goes-here": None,
+        "commit=0a1b2c3d4e5f60718293": None,
         "é😀 10.0.0.1@example.org!": "é😀 [EMAIL]!",
     }
     found = by_id(find_personal_data(frame(spark, list(enumerate(expected)))))

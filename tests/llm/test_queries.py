@@ -40,7 +40,9 @@ def test_personal_data(spark, sample, texts):
         listed, counts = ",".join(":".join(map(str, span)) for span in spans), Counter(kind for kind, _, _ in spans)
         row = found[doc_id]
         assert row[:-1] == (doc_id, *map(counts.__getitem__, queries.BASE_KINDS), sha256(listed.encode()).hexdigest())
-        assert ",".join(span for span in row.spans.split(",") if not span.startswith("embedded_card:")) == listed
+        added = ("embedded_card:", "secret:")
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith(added)) == listed
+        assert row.spans.count("secret:") == len(re.findall('token = "[0-9a-f]{40}"', text))
 
 
 def test_suffix_dedup_shuffles_the_texts_once(spark, sample, texts):

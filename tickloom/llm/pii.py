@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import ipaddress
+import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -70,6 +72,12 @@ def _is_ssn(candidate: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
+def _looks_random(candidate: str) -> bool:
+    """A generated key mixes digits with letters and spreads evenly over them, unlike a name or a placeholder."""
+    shares = [n / len(candidate) for n in Counter(candidate).values()]
+    return 0 < len(_digits(candidate)) < len(candidate) and -sum(share * math.log2(share) for share in shares) >= 3
+
+
 @dataclass(frozen=True)
 class Detector:
     """How to find one kind of personal data.
@@ -89,6 +97,7 @@ class Detector:
 
 
 _USUAL_CARD = r"(?:[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3})"
+_ASSIGNED = r"""[:=] ?["']?"""
 _CARD_WORDS = "amex card credit debit mastercard visa"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 
@@ -144,6 +153,15 @@ DETECTORS = (
         0.4,
         "address client host ip ipv server",
     ),
+    # The value of an assignment, if a word nearby says that it is one to keep to oneself.
+    Detector(
+        "secret",
+        rf"{_ASSIGNED}[\w+/-]{{16}}",
+        rf"{_ASSIGNED}\K[A-Za-z0-9_+/-]{{16,}}+",
+        _looks_random,
+        0.4,
+        "apikey auth bearer credential key passwd password secret token",
+    ),
 )
 
 
