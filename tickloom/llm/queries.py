@@ -12,7 +12,7 @@ from tickloom.llm.frames import one_per_id, settle
 from tickloom.llm.html_extraction import extract_main_text
 from tickloom.llm.jaccard_join import near_duplicates
 from tickloom.llm.mixing import cyclic_weights, mix_sources
-from tickloom.llm.packing import cut_into_pieces, pack_pieces
+from tickloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from tickloom.llm.periodic_runs import collapse_runs
 from tickloom.llm.piece_models import PieceModel
 from tickloom.llm.pii import find_personal_data
@@ -50,8 +50,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates and its number of links."""
-    return near_duplicates(read_documents(spark, data_dir))
+    """Each document's group of near duplicates."""
+    return near_duplicates(read_documents(spark, data_dir), count_links=False)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,12 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that :func:`packing_layout` describes, with their token ids."""
+    pieces = cut_into_pieces(spread(docs, "doc_id"), WordEncoder(tokenizer_path(TOKENIZER, tokenizer_dir)))
+    return assemble_sequences(pack_pieces(pieces))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The layout of all documents in sequences of 2,048 tokens."""
     return packing_layout(read_documents(spark, data_dir), tokenizer_dir)

@@ -31,8 +31,7 @@ reach(doc_id, reached) AS (
     UNION
     SELECT reach.doc_id, other FROM reach JOIN links ON reached = links.doc_id)
 SELECT doc_id, len(shingles) AS n_shingles,
-       (SELECT min(reached) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+       (SELECT min(reached) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id
 FROM sets
 """
 
