@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import derive, salted_left_join, summarize, union_all, with_group_totals
+from tickloom.dataframes import as_lookup, derive, salted_left_join, summarize, union_all, with_group_totals
 from tickloom.llm.arrays import group_sums, mix, offsets_of, owners_of, ranges, run_starts, sequence_hashes, sort_groups
 from tickloom.llm.blocks import Blocks, count_keys, key_numbers, total_counts
 from tickloom.llm.components import connected_components
@@ -96,9 +96,7 @@ class _Shingling:
         n_shared = group_sums(grades > 0, offsets_of(sizes))
         listed = np.where(n_shared >= least_overlap(sizes, self.percent), n_shared, 0)
         chosen = (grades > 0) & np.repeat(listed > 0, sizes)
-        tokens = grades[chosen].astype(np.uint64) << np.uint64(_HASH_BITS) | hashes[chosen] >> np.uint64(
-            64 - _HASH_BITS
-        )
+        tokens = grades[chosen].astype(np.uint64) << _HASH_BITS | hashes[chosen] >> 64 - _HASH_BITS
         offsets = offsets_of(listed)
         sort_groups(tokens, offsets)
 
@@ -143,8 +141,11 @@ def _link(leaders: DataFrame, sets: DataFrame, percent: int, cell_places: int, c
     cells, forests = settle(_cells(leaders, sets, cell_places)), []
     has_crowds = not count_links and not cells.where("has_siblings").isEmpty()
     if has_crowds:
-        forests.append(settle(_verify(_with_typical_sets(cells.where("has_siblings")), percent)))
-        cells = settle(_cells(_set_crowds_apart(leaders, forests[0]), sets, cell_places))
+        large = cells.where("has_siblings")
+        forests.append(settle(_verify(_with_typical_sets(large), percent)))
+        own = large.selectExpr("family", "inline(members)").withColumn("listed", F.size("tokens"))
+        redealt = settle(_set_crowds_apart(own.drop("size", "tokens"), forests[0]))
+        cells = cells.where("NOT has_siblings").union(settle(_cells(redealt, sets, cell_places)))
     forests.append(settle(_verify(_with_members(_cell_pairs(cells, percent, has_crowds), cells), percent)))
     return union_all(forests)
 
@@ -167,7 +168,7 @@ def _cells(leaders: DataFrame, sets: DataFrame, cell_places: int) -> DataFrame:
     """Deal each family into as many cells as it needs. A cell is named after its least id."""
     sized = with_group_totals(leaders, "family", "doc_id", places=("sum", f"greatest(listed / {_TOKENS_PER_PLACE}, 1)"))
     dealt = sized.selectExpr("doc_id", "copies", "family", f"ceil(places / {cell_places}) AS n_parts")
-    dealt = derive(dealt, part="pmod(xxhash64(doc_id), n_parts)")
+    dealt = as_lookup(derive(dealt, part="pmod(xxhash64(doc_id), n_parts)"))
     return summarize(
         dealt.join(sets.where("signature IS NOT NULL").select("doc_id", "size", "tokens"), "doc_id"),
         ["family", "part"],
@@ -202,8 +203,10 @@ def _cell_pairs(cells: DataFrame, percent: int, has_crowds: bool) -> DataFrame:
 def _with_members(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """The sets of each pair of cells as ``left`` and ``right``, and those of each cell outside crowds alone."""
     # The heavier cell is joined last, so only the lighter one is shuffled once per partner.
-    between = pairs.join(cells.selectExpr("cell AS lighter", "members AS left"), "lighter")
-    between = between.join(cells.selectExpr("cell AS heavier", "members AS right"), "heavier").select("left", "right")
+    pairs = as_lookup(settle(pairs))
+    lighter = pairs.join(cells.selectExpr("cell AS lighter", "members AS left"), "lighter")
+    heavier = cells.selectExpr("cell AS heavier", "members AS right").join(pairs, "heavier", "left_semi")
+    between = lighter.join(heavier, "heavier").select("left", "right")
     return union_all([between, cells.where("size(members) > 1 AND crowd = 0").selectExpr("members AS left")])
 
 
