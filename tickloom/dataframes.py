@@ -27,7 +27,8 @@ T = TypeVar("T")
 MAX_BROADCAST_ROWS = 500_000
 _MAX_FAN_OUT = 8
 _SALTS_PER_TASK = 4
-_SALTS = {"_salt": "collect_set(_salt)"}
+# The salts are distinct already. Asked for a set, Spark would skip making them so, and gather all copies in one task.
+_SALTS = {"_salt": "collect_list(_salt)"}
 
 
 def quoted(text: str) -> str:
