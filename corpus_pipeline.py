@@ -18,7 +18,7 @@ from tickloom.llm.frames import lean_execution, one_per_id
 from tickloom.llm.jaccard_join import near_duplicates
 from tickloom.llm.mixing import cyclic_weights, mix_sources, take_copies
 from tickloom.llm.quality import classify_quality
-from tickloom.llm.queries import SOURCE_WEIGHTS, packing_layout
+from tickloom.llm.queries import SOURCE_WEIGHTS, packing_layout, training_sequences
 from tickloom.llm.tables import read_documents, read_trusted_ids
 from tickloom.session import build_session, new_workspace
 from tickloom.sources.tables import write_table
@@ -73,6 +73,11 @@ def run(spark: SparkSession, data_dir: str, workspace: str | None = None) -> Dat
     return docs
 
 
+def write_sequences(spark: SparkSession, workspace: str) -> DataFrame:
+    """Write the token ids that a finished run has laid out, one row per training sequence."""
+    return write_table(training_sequences(spark.read.parquet(f"{workspace}/source_mixing")), f"{workspace}/sequences")
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return one_per_id(docs, order=["text", "lang", "source"])
 
@@ -86,4 +91,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("workspace", help="new folder for the tables of the stages")
-    run(build_session(), **vars(parser.parse_args()))
+    parser.add_argument("--sequences", action="store_true", help="write the packed token ids, not only their layout")
+    options = parser.parse_args()
+    run(session := build_session(), options.data_dir, options.workspace)
+    if options.sequences:
+        write_sequences(session, options.workspace)
