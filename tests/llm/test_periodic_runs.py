@@ -74,7 +74,7 @@ def test_nested_and_overlapping_runs_are_all_found(spark, rule):
 
 def test_runs_of_the_least_length_are_found_at_every_place_and_shorter_ones_are_not(spark):
     texts = [
-        " ".join([*(f"h{n}" for n in range(head)), *(str(n % period) for n in range(max(6, 4 * period) - short)), *tail])
+        " ".join(map(str, [*range(-head, 0), *(n % period for n in range(max(6, 4 * period) - short)), *tail]))
         for period in (1, 2, 3, 4, 7, 8, 15, 16, 17)
         for head in range(3 * period + 2)
         for short in (0, 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 import pytest
@@ -36,6 +37,9 @@ def test_the_sample_corpus(spark, sample_root, workspace):
     kept = {row.doc_id for row in outputs[0]}
     verdicts = [(row["doc_id"] in kept) == row["quality"] for row in data.sql("SELECT * FROM labels").to_pylist()]
     assert sum(verdicts) >= 0.95 * len(verdicts)
+    sequences = {row.sequence_id: row.ids for row in corpus_pipeline.write_sequences(spark, workspace).collect()}
+    for row in outputs[4]:
+        assert zlib.crc32(sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]) == row.ids_crc32
 
 
 def test_odd_rows_keep_their_extra_columns(spark, workspace):

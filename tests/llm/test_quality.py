@@ -157,9 +157,9 @@ def test_the_query_equals_its_definition(spark, sample_root):
 
     own, say = {}, {}
     for lang in {doc["lang"] for doc in docs}:
-        known = {doc["tokens"] for doc in docs if doc["lang"] == lang and doc["trusted"]}
-        others = {doc["tokens"]: doc["figures"] for doc in docs if doc["lang"] == lang and doc["tokens"] not in known}
-        (lower, _), (middle, variety) = np.quantile(np.round(list(others.values()), 3), [0.25, 0.5], axis=0)
+        known = {doc["figures"] for doc in docs if doc["lang"] == lang and doc["trusted"]}
+        others = {doc["figures"] for doc in docs if doc["lang"] == lang} - known
+        (lower, _), (middle, variety) = np.quantile(np.round(list(others), 3), [0.25, 0.5], axis=0)
         own[lang] = np.array([middle + np.clip(6 * (middle - lower), math.log(2), math.log(10)), variety / 4])
         say[lang] = min(len(known), len(others))
     mean = np.average(list(own.values()), axis=0, weights=list(say.values()))

@@ -44,7 +44,8 @@ def test_any_text_gets_the_librarys_ids(texts):
 def test_glued_pieces_and_long_runs_get_the_librarys_ids():
     rng, pieces = random.Random(1), [piece.text for piece in MODEL.pieces]
     glued = ["".join(rng.choices(pieces, k=6)).replace(" ", rng.choice(["", " "])) for _ in range(20_000)]
-    runs = [unit * n + end for unit in (" ", "-", "a", "ab", "=-", "\r") for n in (*range(70), 5001) for end in ("", "x")]
+    units = (" ", "-", "a", "ab", "=-", "\r")
+    runs = [unit * n + end for unit in units for n in (*range(70), 5001) for end in ("", "x")]
     assert_encoded([*pieces, *glued, *runs])
 
 

@@ -50,7 +50,8 @@ def plain_whitening(grid: np.ndarray, n_components: int) -> tuple[np.ndarray, li
 @settings(deadline=None, max_examples=60)
 @given(st.integers(1, 7), st.integers(1, 9), st.sampled_from([1, 3, 10**15]), st.randoms())
 def test_the_polynomial_is_exact_also_for_sparse_and_singular_matrices(size, n_rows, reach, rng):
-    rows = np.array([[rng.randint(-reach, reach) * rng.randint(0, 1) for _ in range(size)] for _ in range(n_rows)], object)
+    entries = [rng.randint(-reach, reach) * rng.randint(0, 1) for _ in range(size * n_rows)]
+    rows = np.array(entries, object).reshape(n_rows, size)
     assert polynomial_of(rows.T @ rows) == by_traces(rows.T @ rows)
 
 

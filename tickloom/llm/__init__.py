@@ -1,8 +1 @@
 """Operators that turn a raw text corpus into training data for language models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the functions they run, so this package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

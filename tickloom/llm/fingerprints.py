@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.dataframes import summarize
-from tickloom.llm.arrays import offsets_of, ranges, run_mask, run_starts, sliding_min
+from tickloom.llm.arrays import mix, offsets_of, ranges, run_mask, run_starts, sliding_min
 from tickloom.llm.frames import Arrays, map_chunks
 from tickloom.llm.texts import Texts
 
@@ -176,8 +176,8 @@ def _features(texts: Texts, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _digests(texts: Texts, ranks: np.ndarray) -> list[str]:
     """Fill each text's chain of filters with its distinct features, in the order in which they first occur."""
     hashes, owners = _features(texts, ranks)
-    by_hash = np.lexsort((hashes, owners))
-    firsts = np.sort(by_hash[run_starts(owners[by_hash], hashes[by_hash])])
+    by_hash = np.argsort(hashes ^ mix(owners.view(np.uint64)))
+    firsts = np.sort(np.minimum.reduceat(by_hash, np.flatnonzero(run_starts(owners[by_hash], hashes[by_hash]))))
     hashes = hashes[firsts[np.argsort(owners[firsts], kind="stable")]]
     n_features = np.bincount(owners[firsts], minlength=len(texts.starts))
     chains = offsets_of(-(-n_features // FEATURES_PER_FILTER))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import derive, salted_left_join, summarize, union_all
+from tickloom.dataframes import as_lookup, derive, salted_left_join, summarize, union_all
 from tickloom.llm.frames import Arrays, map_chunks, one_per_id, settle
 from tickloom.llm.texts import Texts
 from tickloom.operators.series import number_rows
@@ -55,7 +55,8 @@ def mix_sources(
     size, and the excess is shared among the others. Each document is taken target / size times, rounded
     up or down. The roundings depend on each other: a source misses its target by at most half of one
     document. They are made in groups of about ``fan_in`` documents, and each group's one undecided
-    document moves up a tree. The draws are hashes of the ids, so reruns agree on any partitioning.
+    document moves up a tree. The last one goes to the nearer side, and up at exactly half. The draws
+    are hashes of the ids, so reruns agree on any partitioning.
 
     Returns one row per document: ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's
     ``target`` and ``copies``. Null is a source like any other. A null or empty text has size 0 and is
@@ -83,8 +84,11 @@ def mix_sources(
 
 
 def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """Repeat each row of ``docs`` as often as ``mix`` says; the columns stay as they are."""
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(mix.select("doc_id", "copies"), "doc_id")
+    """Repeat each row of ``docs`` as often as ``mix`` says; the columns stay as they are, whatever their names.
+
+    A row whose id is null or not in ``mix`` is left out, and each of several rows with one id is repeated.
+    """
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(as_lookup(mix.select("doc_id", "copies")), "doc_id")
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 

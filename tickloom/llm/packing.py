@@ -84,7 +84,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pieces_per_lot: int = 1
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    Repeated documents stay repeated, other columns are ignored, and no pieces give no rows.
+    """
     pieces = summarize(packed, ["sequence_id"], pieces="array_sort(collect_list(struct(offset, doc_id, ids)))")
     return pieces.selectExpr(
         "sequence_id",

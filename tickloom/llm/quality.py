@@ -46,7 +46,8 @@ def classify_quality(
     """Reject the documents that are far less likely, or far more repetitive, than is usual in their language.
 
     ``model`` defaults to one trained on all documents whose ``doc_id`` is in ``trusted_ids``. It knows
-    those by heart, so the quantiles are taken over all other texts. Copies count once there.
+    those by heart, so the quantiles are taken over all other texts. Copies, and other texts that the model
+    cannot tell apart, count once there.
 
     Returns one row per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity`` per word, ``max_perplexity``,
     ``variety``, ``min_variety`` and ``kept``; a value at its limit is kept. A null or wordless text has no perplexity
