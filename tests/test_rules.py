@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import json
+import random
+import zlib
 from collections.abc import Iterator
 from datetime import timedelta
 from decimal import Decimal
@@ -102,6 +105,28 @@ def test_a_timeout_ends_the_burst_of_a_quiet_symbol_once(spark, tables, workspac
     assert run(trade(126, symbol="HOT/USD"), trade(140, symbol="HOT/USD")) == [["LOW/USD", 2, at(2)]]
 
 
+def test_a_busy_key_comes_in_order_without_being_held_in_memory(spark, tables, workspace):
+    def follow(row, state):
+        state["checksum"] = zlib.crc32(str(row["trade_seq"]).encode(), state["checksum"] or 0)
+        if row["trade_seq"] % 1000 == 0:
+            held = sum(type(thing) is dict and thing.keys() == row.keys() for thing in gc.get_objects())
+            yield row | state | {"held": held}
+
+    output, emitted = {"trade_seq": "bigint", "ts": "timestamp", "checksum": "bigint", "held": "int"}, []
+    rule = KeyedRule(("symbol",), ("trade_seq",), {"checksum": "bigint"}, output, follow)
+    shuffled = [trade(number) for number in random.Random(0).sample(range(3001), 3001)]
+    # Python's collector only knows the rows that hold something mutable.
+    stream = stream_table(spark, tables.add(trades=shuffled).dir, "trades").selectExpr("*", "array(1) AS tracked")
+    consumer = Consumer(spark, workspace)
+    start_rule(stream, rule, lambda rows, _: emitted.extend(rows_of(rows)), consumer, run_rows=700).awaitTermination()
+
+    assert [(row["trade_seq"], row["ts"], row["checksum"]) for row in emitted] == [
+        (last, at(last), zlib.crc32("".join(map(str, range(last + 1))).encode())) for last in range(0, 3001, 1000)
+    ]
+    assert 0 < max(row["held"] for row in emitted) <= 700
+    assert spark.read.format("statestore").load(f"{workspace}/checkpoints/0", stateVarName="pages").isEmpty()
+
+
 def test_a_state_that_repeats_the_key_is_refused():
     with pytest.raises(ValueError, match="symbol"):
         KeyedRule(("symbol",), ("n",), {"symbol": "string"}, {"n": "int"}, lambda row, state: ())

@@ -1,15 +1,19 @@
 """Running a caller's own rule on a stream, with each key's state in Spark's state store.
 
-Only the keys that a micro-batch brings are read and saved, so there may be any number of keys. But Spark hands a
-key's rows over unsorted, and one task holds them all to sort them: reckon with 1 GB for a million trades of one
-key in one micro-batch. Work a larger backlog off with ``fold_by_key`` and start the stream from its states.
+Only the keys that a micro-batch brings are read and saved, so there may be any number of keys. Spark hands a key's
+rows over unsorted. Those of a busy key are sorted a run at a time, and the runs wait in the state store, which is on
+disk, until they are merged. So a task holds one run and a page of each other one, and not the key's whole backlog.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import chain, islice
 from typing import Any
 
 import pyarrow as pa
@@ -29,6 +33,8 @@ from tickloom.sources.messages import decode_bars, encode_bars
 from tickloom.sources.topics import Topic
 from tickloom.streaming.consumer import Consumer, OutOfOrderError
 
+_PAGES_PER_RUN = 512
+
 
 @dataclass(frozen=True)
 class Timeout:
@@ -51,17 +57,20 @@ def start_rule(
     consumer: Consumer,
     states: DataFrame | None = None,
     timeout: Timeout | None = None,
+    run_rows: int = 100_000,
 ) -> StreamingQuery:
     """Call ``emit(output, label)`` with what the rule yields in each micro-batch.
 
     A new consumer begins with the given ``states``. A row that belongs before one that its key has already seen is
-    an error.
+    an error. A task sorts ``run_rows`` rows at a time, which sets its memory and does not change the result.
     """
+    if run_rows < 1:
+        raise ValueError("A run must hold at least one row.")
     require_setting(rows.sparkSession, STATE_STORE)
     if timeout:
         rows = rows.withWatermark(timeout.event_time, duration_text(timeout.lateness))
     emitted = rows.groupBy(*rule.key).transformWithState(
-        _RuleProcessor(rule, dict(rows.select(*rule.order).dtypes), timeout),
+        _RuleProcessor(rule, dict(rows.select(*rule.order).dtypes), timeout, run_rows),
         StructType.fromDDL(ddl(rule.output)),
         outputMode="append",
         timeMode="eventTime" if timeout else "none",
@@ -91,32 +100,34 @@ def read_imbalance_bars(bars: Topic) -> DataFrame:
 class _RuleProcessor(StatefulProcessor):
     """Beside the rule's state it keeps the order values of the key's last row, and when its timer is due."""
 
-    def __init__(self, rule: KeyedRule, order: Columns, timeout: Timeout | None) -> None:
-        self._rule, self._timeout = rule, timeout
+    def __init__(self, rule: KeyedRule, order: Columns, timeout: Timeout | None, run_rows: int) -> None:
+        self._rule, self._timeout, self._run_rows = rule, timeout, run_rows
         self._last = [f"_last_{name}" for name in order]
         columns = {**rule.state, **dict(zip(self._last, order.values())), "_due": "bigint"}
         self._schema, self._as_record = StructType.fromDDL(ddl(columns)), pa.struct(arrow_schema(columns))
+        self._page_schemas = StructType.fromDDL("run int, first_row int"), StructType.fromDDL("records binary")
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle, self._saved = handle, handle.getValueState("state", self._schema)
+        self._pages = handle.getMapState("pages", *self._page_schemas)
 
     def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
         self._save(initialState.asDict(recursive=True))
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        def place(record: Record) -> tuple:
-            return tuple(record[name] for name in self._rule.order)
-
-        records = sorted((row.asDict() for row in rows), key=place)
         state, own = self._load()
-        last = tuple(own[name] for name in self._last)
-        if None not in last and place(records[0]) < last:
-            raise OutOfOrderError(f"Row {place(records[0])} of {key} came after row {last} had taken effect.")
-        for record in records:
+        last, due = tuple(own[name] for name in self._last), own["_due"]
+        for record in self._in_order(row.asDict() for row in rows):
+            place = self._place(record)
+            if None not in last and place < last:
+                raise OutOfOrderError(f"Row {place} of {key} came after row {last} had taken effect.")
+            last, due = place, self._postponed(due, record)
             yield from map(self._as_row, self._rule.step(record, state))
-        if self._timeout:
-            own["_due"] = self._postpone(own["_due"], records)
-        self._save(state | own | dict(zip(self._last, place(records[-1]))))
+        if due != own["_due"]:
+            if own["_due"] is not None:
+                self._handle.deleteTimer(own["_due"])
+            self._handle.registerTimer(due)
+        self._save(state | dict(zip(self._last, last), _due=due))
 
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
@@ -125,15 +136,35 @@ class _RuleProcessor(StatefulProcessor):
         yield from map(self._as_row, self._timeout.fire(dict(zip(self._rule.key, key)), state))
         self._save(state | own | {"_due": None})
 
-    def _postpone(self, due: int | None, records: list[Record]) -> int | None:
-        times = [record[self._timeout.event_time] for record in records if record[self._timeout.event_time]]
-        later = epoch_micros(max(times) + self._timeout.after) // MICROS_PER_MILLI if times else due
-        if later is None or due is not None and later <= due:
+    def _place(self, record: Record) -> tuple:
+        return tuple(map(record.get, self._rule.order))
+
+    def _in_order(self, records: Iterator[Record]) -> Iterator[Record]:
+        """The last run, which for most keys is the only one, never leaves memory."""
+        waiting: list[Iterator[Record]] = []
+        while len(run := sorted(islice(records, self._run_rows), key=self._place)) == self._run_rows:
+            waiting.append(self._set_down(run, len(waiting)))
+            run.clear()
+        return heapq.merge(*waiting, run, key=self._place)
+
+    def _set_down(self, run: list[Record], number: int) -> Iterator[Record]:
+        """Move a run to the store. Each page leaves it again when the returned iterator reaches it."""
+        page_rows = math.ceil(len(run) / _PAGES_PER_RUN)
+        pages = [(number, first) for first in range(0, len(run), page_rows)]
+        for _, first in pages:
+            self._pages.updateValue((number, first), (pickle.dumps(run[first : first + page_rows]),))
+        return chain.from_iterable(map(self._take_up, pages))
+
+    def _take_up(self, page: tuple[int, int]) -> list[Record]:
+        (records,) = self._pages.getValue(page)
+        self._pages.removeKey(page)
+        return pickle.loads(records)
+
+    def _postponed(self, due: int | None, record: Record) -> int | None:
+        if not (self._timeout and record[self._timeout.event_time]):
             return due
-        if due is not None:
-            self._handle.deleteTimer(due)
-        self._handle.registerTimer(later)
-        return later
+        later = epoch_micros(record[self._timeout.event_time] + self._timeout.after) // MICROS_PER_MILLI
+        return later if due is None else max(due, later)
 
     def _load(self) -> tuple[Record, Record]:
         """The rule's state and the processor's own. The store gives times back as numbers, which Arrow converts."""
