@@ -31,32 +31,56 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The ``pieces`` by id, with plain spaces for the ``space_mark``. A text may first get a ``leading_space``."""
+    """The ``pieces`` by id, with plain spaces for the ``space_mark``.
+
+    A text first goes through the compiled ``character_map``, if there is one. ``squeeze_spaces`` then leaves
+    one space of each run and none at the ends, and the text may get a ``leading_space``.
+    """
 
     pieces: tuple[Piece, ...]
     leading_space: bool = True
     unknown_surface: str = " \N{DOUBLE QUESTION MARK} "
     space_mark: str = _SPACE_MARK
+    squeeze_spaces: bool = False
+    character_map: bytes = b""
+
+    @property
+    def unknown_id(self) -> int:
+        """The id of the piece that stands for what the model cannot spell."""
+        return next(number for number, piece in enumerate(self.pieces) if piece.kind == UNKNOWN)
+
+    def texts_of(self, *kinds: int) -> list[str]:
+        """The texts of all pieces of some kinds."""
+        return [piece.text for piece in self.pieces if piece.kind in kinds]
 
     @classmethod
     def read(cls, path: str | Path) -> PieceModel:
         """Read a file on this machine. Models that would not be encoded exactly are refused."""
         fields = list(_fields(Path(path).read_bytes()))
         trainer, normalizer, denormalizer = (
-            dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+            dict(_fields(b"".join(value for number, value in fields if number == part)))
+            for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+        )
+        entries = [dict(_fields(value)) for number, value in fields if number == _PIECE]
+        model = cls(
+            tuple(map(_piece, entries)),
+            leading_space=bool(normalizer.get(_LEADING_SPACE, True)),
+            unknown_surface=trainer.get(_UNKNOWN_SURFACE, cls.unknown_surface.encode()).decode(),
+            squeeze_spaces=bool(normalizer.get(_SQUEEZE_SPACES, True)),
+            character_map=normalizer.get(_CHARACTER_MAP, b""),
         )
-        pieces = tuple(_piece(dict(_fields(value))) for number, value in fields if number == _PIECE)
+        replacements = model.character_map[4 + int.from_bytes(model.character_map[:4], "little") :]
         unsupported = {
             "another method than merging": trainer.get(_MODEL_TYPE) != _MERGE_TYPE,
-            "character maps": normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP),
-            "removal of extra spaces": normalizer.get(_SQUEEZE_SPACES, True),
+            "a character map for decoding": denormalizer.get(_CHARACTER_MAP),
+            "a character map that puts in runs of spaces": model.squeeze_spaces and b"  " in replacements,
             "unmarked or trailing spaces": not normalizer.get(_MARK_SPACES, True) or trainer.get(_SPACE_AS_SUFFIX),
-            "user-defined or unused pieces": any(piece.kind in (USER_DEFINED, UNUSED) for piece in pieces),
+            "plain spaces in pieces": any(b" " in entry[_TEXT] for entry in entries),
+            "unused pieces": model.texts_of(UNUSED),
         }
         if used := [feature for feature, is_used in unsupported.items() if is_used]:
             raise ValueError(f"{path} needs what is not supported: {', '.join(used)}.")
-        surface = trainer.get(_UNKNOWN_SURFACE, cls.unknown_surface.encode()).decode()
-        return cls(pieces, bool(normalizer.get(_LEADING_SPACE, True)), surface)
+        return model
 
 
 def _piece(fields: dict[int, int | bytes]) -> Piece:

@@ -12,7 +12,7 @@ import math
 import re
 from array import array
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 
 import ahocorasick
@@ -22,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import offsets_of, run_starts
+from tickloom.llm.arrays import group_sums, offsets_of, owners_of, ranges, run_starts
 from tickloom.llm.frames import Arrays, map_chunks, per_worker
-from tickloom.llm.piece_models import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from tickloom.llm.piece_models import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
+from tickloom.llm.piece_normalizing import Normalizer, longest_of
 from tickloom.llm.texts import binary_column, list_column
 from tickloom.schemas import ddl
 
@@ -132,18 +133,25 @@ class PieceEncoder:
     """Turns an Arrow array of texts without nulls into lists of ids.
 
     No token spans two bytes that are neighbours in no piece. Texts are cut there into *segments*, mostly words,
-    and each distinct segment is encoded once.
+    and each distinct segment is encoded once. A user-defined piece is always a token of its own. A character without
+    a piece is spelt in bytes; if the model has none, each run of such characters is one unknown piece.
     """
 
     def __init__(self, model: PieceModel) -> None:
-        if sum(piece.kind == BYTE for piece in model.pieces) != 256:
-            raise ValueError("The model must have a piece for every byte, to spell unknown characters with.")
-        self._model = model
+        if (n_bytes := len(model.texts_of(BYTE))) not in (0, 256):
+            raise ValueError("The model must have a piece for every byte or for none.")
+        self._model, self._normalize = model, Normalizer(model)
+        self._unknown = None if n_bytes else model.unknown_id
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        texts = pc.replace_substring(texts.cast(pa.string()), self._model.space_mark, " ")
-        if self._model.leading_space:
-            texts = pc.binary_join_element_wise("", texts, pc.if_else(pc.equal(texts, ""), "", " "))
+        lists = self._cut(self._normalize(texts))
+        if self._unknown is None:
+            return lists
+        ids, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        kept = (ids != self._unknown) | run_starts(ids, owners_of(sizes))
+        return list_column(ids[kept], group_sums(kept, offsets_of(sizes)))
+
+    def _cut(self, texts: pa.Array) -> pa.Array:
         text_starts = offsets_of(pc.binary_length(texts).to_numpy())
         content = np.frombuffer(texts.buffers()[2] or b"", np.uint8, text_starts[-1])
         is_edge = np.ones(len(content) + 1, bool)
@@ -160,18 +168,21 @@ class PieceEncoder:
     def _never_neighbours(self) -> np.ndarray:
         apart = np.ones((256, 256), bool)
         apart[:, 0x80:0xC0] = False
-        for piece in self._model.pieces:
-            for pair in pairwise(piece.text.encode()) if piece.kind == NORMAL else ():
+        for text in self._model.texts_of(NORMAL, USER_DEFINED):
+            for pair in pairwise(text.encode()):
                 apart[pair] = False
         return apart.ravel()
 
     @cached_property
     def _segment_ids(self) -> Callable[[bytes], bytes]:
-        """From a segment to its ids as 32-bit numbers. A character without a piece is spelt in bytes."""
+        """From a segment to its ids as 32-bit numbers."""
         packed = {piece: array("i", [number]).tobytes() for number, piece in enumerate(self._model.pieces)}
-        of_token = {piece.text: own for piece, own in packed.items() if piece.kind == NORMAL}
-        of_byte = {_byte_of(piece.text)[0]: own for piece, own in packed.items() if piece.kind == BYTE}
+        of_token = {piece.text: own for piece, own in packed.items() if piece.kind in (NORMAL, USER_DEFINED)}
+        of_byte = dict.fromkeys(range(256), array("i", [self._model.unknown_id]).tobytes())
+        of_byte |= {_byte_of(piece.text)[0]: own for piece, own in packed.items() if piece.kind == BYTE}
         split = Backtracker({piece.text: piece.score for piece in packed if piece.kind == NORMAL}).split
+        if whole := self._model.texts_of(USER_DEFINED):
+            split = partial(_split_around, re.compile(f"({longest_of(whole)})"), split)
 
         @lru_cache(_REMEMBERED)
         def segment_ids(segment: bytes) -> bytes:
@@ -185,8 +196,7 @@ class PieceDecoder:
     """Turns an Arrow array of lists of ids into texts."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._model = model
-        self._unknown = next(number for number, piece in enumerate(model.pieces) if piece.kind == UNKNOWN)
+        self._model, self._unknown = model, model.unknown_id
 
     def __call__(self, lists: pa.Array) -> pa.Array:
         cuts = [*np.flatnonzero(run_starts(lists.offsets.to_numpy()[:-1] // _RUN_IDS)), len(lists)]
@@ -198,9 +208,9 @@ class PieceDecoder:
         ids = lists.flatten().fill_null(self._unknown).to_numpy()
         ids = np.where((0 <= ids) & (ids < n_pieces), ids, self._unknown)
         offsets, is_control = offsets_of(sizes), self._is_control[ids]
-        visible = np.append(np.flatnonzero(~is_control), len(ids))
+        visible = np.append(np.flatnonzero(self._opens_text[ids]), len(ids))
         openers = visible[np.searchsorted(visible, offsets[:-1])]
-        ids[openers[openers < offsets[1:]]] += n_pieces
+        ids[ranges(offsets[:-1], np.minimum(openers + 1 - offsets[:-1], sizes))] += n_pieces
         # A control piece ends a run of byte pieces, so the parts between them are read as UTF-8 one by one.
         edges = np.union1d(offsets, np.flatnonzero(is_control))
         joined = pc.binary_join(list_column(self._surfaces.take(ids), np.diff(edges)), b"")
@@ -211,6 +221,12 @@ class PieceDecoder:
     def _is_control(self) -> np.ndarray:
         return np.array([piece.kind == CONTROL for piece in self._model.pieces])
 
+    @cached_property
+    def _opens_text(self) -> np.ndarray:
+        """The pieces after which a space no longer counts as leading."""
+        is_space = np.array([piece.text == " " for piece in self._model.pieces])
+        return ~(self._is_control | is_space & self._model.squeeze_spaces)
+
     @cached_property
     def _surfaces(self) -> pa.Array:
         """The bytes of each piece, and then once more as they are at the start of a text."""
@@ -218,11 +234,16 @@ class PieceDecoder:
         fixed = {CONTROL: b"", UNKNOWN: model.unknown_surface.encode()}
         return pa.array(
             _byte_of(text) if kind == BYTE else fixed.get(kind, text.removeprefix(added).encode())
-            for added in ("", " " if model.leading_space else "")
+            for added in ("", " " if model.leading_space or model.squeeze_spaces else "")
             for text, _, kind in model.pieces
         )
 
 
+def _split_around(whole: re.Pattern[str], split: Callable[[str], list[str]], text: str) -> list[str]:
+    """Take each match of ``whole`` as one token, and ``split`` what lies between them."""
+    return [token for place, part in enumerate(whole.split(text)) for token in ([part] if place % 2 else split(part))]
+
+
 def _byte_of(name: str) -> bytes:
     """The byte that a piece such as ``<0x0A>`` stands for."""
     return bytes.fromhex(name[3:-1])
