@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import with_clashing_columns
 from tickloom.llm import queries, spectrum
-from tickloom.llm.whitening import fit_whitening, identity_error, whiten
+from tickloom.llm.whitening import Whitening, fit_whitening, identity_error, whiten
 
 
 def polynomial_of(matrix: np.ndarray) -> list[int]:
@@ -110,6 +110,18 @@ def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
     assert queries.embedding_whitening(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("n_vectors", [0, 30])
+def test_a_saved_model_whitens_new_vectors_as_before(spark, workspace, n_vectors):
+    vectors = list(enumerate((np.random.default_rng(3).normal(size=(40, 4)) + [2e15, 0, 0, 0]).tolist()))
+    old, new = (vectors_frame(spark, part).coalesce(2) for part in (vectors[:n_vectors], vectors[30:]))
+    model = fit_whitening(old)
+    with pytest.raises(FileNotFoundError):
+        Whitening.load(spark, workspace)
+    model.save(spark, workspace)
+    whitened = whiten(new, Whitening.load(spark, workspace)).collect()
+    assert whitened == whiten(new, model).collect() and len(whitened) == min(n_vectors, 10)
+
+
 def test_the_query_on_the_sample_table(spark, sample):
     table = sample.sql("SELECT vec_id, embedding FROM embeddings ORDER BY vec_id").to_pydict()
     whitened, deviations, explained = plain_whitening(on_grid(table["embedding"]), 8)

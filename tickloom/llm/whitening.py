@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import chain, islice
 from typing import TypeVar
 
@@ -23,6 +23,7 @@ from tickloom.dataframes import summarize
 from tickloom.llm import spectrum
 from tickloom.llm.frames import table_maker
 from tickloom.llm.texts import list_column
+from tickloom.sources.files import Folder
 
 T = TypeVar("T")
 U = TypeVar("U")
@@ -34,6 +35,7 @@ _LIMB_BITS = 18
 _BLOCK_ROWS = 1 << 16
 _DIGIT_BITS = 62
 _MOMENTS = "cell long, place int, digit long"
+_RECORD = "whitening.json"
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,20 @@ class Whitening:
     variances: tuple[float, ...]
     explained: tuple[float, ...]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder, so that later vectors and search queries can be whitened to the same axes."""
+        Folder(spark, path).write_record(_RECORD, asdict(self) | {"components": self.components.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """Read a saved model. It gives the very same coordinates as before."""
+        record = Folder(spark, path).read_record(_RECORD)
+        if record is None:
+            raise FileNotFoundError(f"{path} holds no saved whitening.")
+        sums, variances, explained = (tuple(record[name]) for name in ("sums", "variances", "explained"))
+        components = np.array(record["components"]).reshape(len(variances), len(sums))
+        return cls(record["resolution"], record["n"], sums, components, variances, explained)
+
 
 def fit_whitening(
     vectors: DataFrame, n_components: int = 8, resolution: int = 1024, column: str = "embedding"
