@@ -11,10 +11,11 @@ import pandas as pd
 import pytest
 
 from tests import by_hand
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 from tickloom.dataframes import derive, materialize
 from tickloom.models import tree_passes
 from tickloom.models.challengers import BoostedTrees, fit_model, model_settings
+from tickloom.models.diagnostics import input_importance, learning_curve
 from tickloom.models.trees import Forest
 from tickloom.operators.feature_config import STANDARD_FEATURES
 from tickloom.operators.labels import training_rows
@@ -118,6 +119,62 @@ def test_the_trees_do_not_depend_on_how_the_rows_are_divided(simple_rows, monkey
     assert fitted(simple_rows.repartition(13), rows_per_task=100) == in_one_task
 
 
+@pytest.fixture(scope="module")
+def judged(simple_rows):
+    """Trees, their nodes by tree, and two splits with an unseen product and rows that lack a target."""
+    forest = BoostedTrees(n_trees=4, max_depth=3, learning_rate=0.5).fit(simple_rows, ["x", "y"], 600)
+    rows = derive(
+        simple_rows,
+        split="IF(id < 400, 'train', 'test')",
+        product_id="IF(id % 50 = 0, 'unseen', product_id)",
+        target="CASE WHEN id < 400 THEN target WHEN id < 590 THEN target / 4 + 1 END",
+    )
+    return forest, by_hand.grouped([node._asdict() for node in forest.nodes], "tree", order=["tree", "node"]), rows
+
+
+def test_the_learning_curve_equals_the_errors_of_each_shorter_model(judged):
+    forest, trees, rows = judged
+    expected = []
+    for split, own in rows.toPandas().dropna().groupby("split"):
+        errors = abs(np.cumsum([walk(tree, own)[0] for tree in trees.values()], axis=0) - own.target.values).mean(1)
+        expected += [
+            {"split": split, "tree": tree, "n_rows": len(own), "mae": mae, "mape": 100 * mae / own.target.abs().mean()}
+            | {"is_best": bool(tree == errors.argmin())}
+            for tree, mae in enumerate(errors.tolist())
+        ]
+    assert len({row["tree"] for row in expected if row["is_best"]}) == 2
+    assert_rows(learning_curve(forest, rows), expected, ["split", "tree"])
+
+
+def test_contributions_add_up_to_the_forecast_and_give_the_importance(judged, simple_rows):
+    forest, trees, rows = judged
+    train, found = simple_rows.toPandas(), forest.explain(forest.predict(rows)).toPandas()
+    both, parts = pd.concat([train, found]), pd.DataFrame(0.0, found.index, sorted(found.contributions[0]))
+    for tree in trees.values():
+        values, leaves = walk(tree, train)[0], walk([node | {"leaf_value": node["node"]} for node in tree], both)[0]
+        paths = pd.Series(leaves.astype(int)).map(bin)
+        reach = {node["node"]: np.split(paths.str.startswith(bin(node["node"])).values, 2) for node in tree}
+        for node in (node for node in tree if node["feature"]):
+            for trained, asked in (reach[2 * node["node"] + side] for side in (0, 1)):
+                parts.loc[asked, node["feature"]] += values[trained].mean() - values[reach[node["node"]][0]].mean()
+    assert np.allclose(pd.DataFrame(list(found.contributions))[parts.columns], parts)
+    assert np.allclose(found.mean_forecast + parts.sum(axis=1), found.forecast)
+
+    gains, expected = pd.DataFrame(forest.nodes).groupby("feature").gain, []
+    for split, own in found.dropna().groupby("split"):
+        for name, part in parts.loc[own.index].items():
+            gain, error = gains.sum()[name], own.target - own.forecast
+            believed = {"n_splits": gains.size()[name], "gain": gain, "gain_share": gain / gains.sum().sum()}
+            measured = {"mean_effect": part.abs().mean(), "mae_rise": (error + part).abs().mean() - error.abs().mean()}
+            expected.append({"split": split, "feature": name, "n_rows": len(own), **believed, **measured})
+    assert_rows(input_importance(forest, rows), expected, ["split", "feature"])
+
+
+@pytest.mark.parametrize("report", [learning_curve, input_importance])
+def test_a_model_without_trees_has_empty_reports(simple_rows, report):
+    assert report(Forest(()), derive(simple_rows, split="'test'")).collect() == []
+
+
 def test_each_tree_draws_its_own_sample():
     hashes = np.random.default_rng(0).integers(2**64, size=100_000, dtype=np.uint64)
     first, second = (tree_passes.in_sample(hashes, tree, 0.7) for tree in (1, 2))

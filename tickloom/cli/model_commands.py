@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -24,14 +25,16 @@ from tickloom.dataframes import materialize
 from tickloom.jobs import training
 from tickloom.jobs.scoring import write_answers, write_forecasts
 from tickloom.models.baselines import BASELINES
-from tickloom.models.challengers import CHALLENGERS, BoostedTrees, fit_model, model_settings
+from tickloom.models.challengers import CHALLENGERS, BoostedTrees, FittedModel, fit_model, model_settings
+from tickloom.models.diagnostics import input_importance, learning_curve
 from tickloom.models.evaluation import METRICS, RegistrationRule
 from tickloom.models.registry import PRODUCTION, STANDARD_MODEL_NAME, STATUSES, ServedModel, served_model
+from tickloom.models.trees import Forest
 from tickloom.operators.feature_config import STANDARD_FEATURES, FeatureConfig
 from tickloom.operators.labels import STANDARD_PERIODS, Periods, training_rows
 from tickloom.sources.catalog import Catalog
 from tickloom.sources.settings import read_settings
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, write_table
 
 commands = Commands()
 
@@ -105,6 +108,18 @@ def export_trees(spark: SparkSession, options: Namespace) -> None:
     fit_model(trees, rows, features).save(spark, options.output)
 
 
+@commands.add(STORE, VIEW, PARENT, option("--model", "folder of the saved trees"), OUTPUT)
+def inspect_trees(spark: SparkSession, options: Namespace) -> None:
+    """Write the errors of saved trees after each tree, and what each of their inputs is worth."""
+    model = FittedModel.load(spark, options.model)
+    if not isinstance(model.forecaster, Forest):
+        raise ValueError(f"{options.model} holds a model without trees.")
+    periods = replace(STANDARD_PERIODS, horizon=model.horizon)
+    rows = materialize(training_rows(read_view(spark, options), periods, model.features))
+    for report in (learning_curve, input_importance):
+        write_table(report(model.forecaster, rows), f"{options.output}/{report.__name__}")
+
+
 @commands.add(EXPERIMENTS, MODEL_NAME, option("--version", "version to change"), STATUS)
 def promote(spark: SparkSession, options: Namespace) -> None:
     """Set the status of a registered version."""

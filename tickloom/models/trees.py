@@ -9,14 +9,14 @@ all leaves reached.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.dataframes import from_records
@@ -52,6 +52,10 @@ class Node(NamedTuple):
     train_loss: float | None = None
 
 
+#: Each node, with the numbers of the rows that reach it.
+Visits = Iterator[tuple[Node, np.ndarray]]
+
+
 @dataclass(frozen=True)
 class Forest:
     """The nodes by tree and number. How many there are follows from the settings, not from the data."""
@@ -68,21 +72,43 @@ class Forest:
         """Read the table that :meth:`save` wrote."""
         return cls.from_table(read_nodes(spark, path))
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The nodes with the columns of :data:`TREE_NODE`."""
+        return from_records(spark, [node._asdict() for node in self.nodes], TREE_NODE)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the nodes as a Parquet table under a model's folder."""
-        from_records(spark, [node._asdict() for node in self.nodes], TREE_NODE).write.parquet(f"{path}/nodes")
+        self.table(spark).write.parquet(f"{path}/nodes")
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``forecast`` to rows that have the inputs. Thousands of branches are too many for generated code."""
-        inputs = sorted({node.feature for node in self.nodes} - {None, PRODUCT})
-        shared = rows.sparkSession.sparkContext.broadcast([tuple(node) for node in self.nodes])
+        """Add ``forecast`` to rows that have the inputs."""
+        return rows.withColumn("forecast", self._walk(rows.sparkSession, _sum_of_leaves, "double"))
+
+    def predict_by_tree(self, rows: DataFrame) -> DataFrame:
+        """Add ``forecasts``, which holds the forecast of the trees up to each one."""
+        return rows.withColumn("forecasts", self._walk(rows.sparkSession, _sums_by_tree, "array<double>"))
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add the train rows' ``mean_forecast``, and the ``contributions`` by input that lead from it to a row's own.
+
+        Each step down a tree changes the mean leaf value that lies ahead, and the deciding input gets the change.
+        """
+        names = F.lit(_features_of(self.nodes)).cast("array<string>")
+        parts = F.map_from_arrays(names, self._walk(rows.sparkSession, _contributions, "array<double>"))
+        mean = sum((value for (_, number), value in _mean_values(self.nodes).items() if number == 1), 0.0)
+        return rows.withColumns({"mean_forecast": F.lit(mean), "contributions": parts})
 
-        def forecast(products: pa.Array, *columns: pa.Array) -> pa.Array:
+    def _walk(self, spark: SparkSession, total: Callable[[list[Node], Visits, int], pa.Array], kind: str) -> Column:
+        """Send each batch of rows down the trees. Thousands of branches are too many for generated code."""
+        inputs = [name for name in _features_of(self.nodes) if name != PRODUCT]
+        shared = spark.sparkContext.broadcast([tuple(node) for node in self.nodes])
+
+        def walk(products: pa.Array, *columns: pa.Array) -> pa.Array:
             numbers = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(inputs, columns)}
-            return pa.array(_sum_of_leaves(shared.value, products.dictionary_encode(null_encoding="encode"), numbers))
+            nodes, coded = list(map(Node._make, shared.value)), products.dictionary_encode(null_encoding="encode")
+            return total(nodes, _visits(nodes, coded, numbers), len(products))
 
-        as_doubles = (F.col(name).cast("double") for name in inputs)
-        return rows.withColumn("forecast", F.arrow_udf(forecast, "double")(PRODUCT, *as_doubles))
+        return F.arrow_udf(walk, kind)(PRODUCT, *(F.col(name).cast("double") for name in inputs))
 
 
 def read_nodes(spark: SparkSession, path: str) -> DataFrame:
@@ -90,12 +116,57 @@ def read_nodes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ddl(TREE_NODE)).parquet(f"{path}/nodes")
 
 
-def _sum_of_leaves(nodes: list[tuple], products: pa.DictionaryArray, numbers: Mapping[str, np.ndarray]) -> np.ndarray:
-    totals, codes, arrived = np.zeros(len(products)), products.indices.to_numpy(), {}
-    for node in map(Node._make, nodes):
-        rows = np.arange(len(totals)) if node.node == 1 else arrived.pop(node.node)
+def _features_of(nodes: Sequence[Node]) -> list[str]:
+    return sorted({node.feature for node in nodes} - {None})
+
+
+def _mean_values(nodes: Sequence[Node]) -> dict[tuple[int, int], float]:
+    """By tree and node, the mean leaf value of the train rows that reach it."""
+    sums: dict[tuple[int, int], float] = {}
+    for node in reversed(nodes):
+        below = (sums[node.tree, 2 * node.node + side] for side in (0, 1))
+        sums[node.tree, node.node] = sum(below) if node.feature else node.leaf_value * node.n_rows
+    return {(node.tree, node.node): sums[node.tree, node.node] / node.n_rows for node in nodes}
+
+
+def _sum_of_leaves(nodes: Sequence[Node], visits: Visits, n_rows: int) -> pa.Array:
+    totals = np.zeros(n_rows)
+    for node, rows in visits:
         if node.feature is None:
             totals[rows] += node.leaf_value
+    return pa.array(totals)
+
+
+def _sums_by_tree(nodes: Sequence[Node], visits: Visits, n_rows: int) -> pa.Array:
+    values = np.zeros((len({node.tree for node in nodes}), n_rows))
+    for node, rows in visits:
+        if node.feature is None:
+            values[node.tree, rows] = node.leaf_value
+    return _columns_as_lists(values.cumsum(axis=0))
+
+
+def _contributions(nodes: Sequence[Node], visits: Visits, n_rows: int) -> pa.Array:
+    features, means, deciding = _features_of(nodes), _mean_values(nodes), {}
+    parts = np.zeros((len(features), n_rows))
+    for node, rows in visits:
+        if parent := node.node // 2:
+            parts[deciding[parent], rows] += means[node.tree, node.node] - means[node.tree, parent]
+        if node.feature:
+            deciding[node.node] = features.index(node.feature)
+    return _columns_as_lists(parts)
+
+
+def _columns_as_lists(matrix: np.ndarray) -> pa.Array:
+    length, n_lists = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n_lists + 1) * length, matrix.T.ravel())
+
+
+def _visits(nodes: Sequence[Node], products: pa.DictionaryArray, numbers: Mapping[str, np.ndarray]) -> Visits:
+    codes, arrived = products.indices.to_numpy(), {}
+    for node in nodes:
+        rows = np.arange(len(codes)) if node.node == 1 else arrived.pop(node.node)
+        yield node, rows
+        if node.feature is None:
             continue
         if node.feature == PRODUCT:
             listed = pa.array(json.loads(node.left_products), products.dictionary.type)
@@ -103,4 +174,3 @@ def _sum_of_leaves(nodes: list[tuple], products: pa.DictionaryArray, numbers: Ma
         else:
             left = numbers[node.feature][rows] <= node.threshold
         arrived[2 * node.node], arrived[2 * node.node + 1] = rows[left], rows[~left]
-    return totals

@@ -11,6 +11,7 @@ from tickloom.jobs.training import Experiments, TrainingSettings, run_experiment
 from tickloom.models.backtests import walk_forward
 from tickloom.models.baselines import by_model, multistep_forecasts, with_baselines
 from tickloom.models.challengers import BoostedTrees, Challenger, FittedModel, LeastSquares, fit_model, model_settings
+from tickloom.models.diagnostics import input_importance, learning_curve
 from tickloom.models.evaluation import RegistrationRule, choose_models, logged_errors, scores
 from tickloom.models.trees import read_nodes
 from tickloom.operators.feature_config import STANDARD_FEATURES
@@ -76,6 +77,22 @@ def huber_model_export(
     return read_nodes(spark, path)
 
 
+def boosted_tree_learning_curve(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, trees: BoostedTrees | None = None
+) -> DataFrame:
+    """Fit and save the boosted trees, and return the errors of both splits after every tree."""
+    rows, model, _ = _fit_and_save(spark, data_dir, workspace, trees or BoostedTrees())
+    return learning_curve(model.forecaster, rows)
+
+
+def boosted_tree_importance(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, trees: BoostedTrees | None = None
+) -> DataFrame:
+    """Fit and save the boosted trees, and return what each input is worth on both splits."""
+    rows, model, _ = _fit_and_save(spark, data_dir, workspace, trees or BoostedTrees())
+    return input_importance(model.forecaster, rows)
+
+
 def train_save_load_score(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Score the online store with the linear model as fitted and as loaded back from its files."""
     _, fitted, path = _fit_and_save(spark, data_dir, workspace, LeastSquares())
