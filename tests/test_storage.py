@@ -188,6 +188,21 @@ def test_a_table_keeps_its_own_key_even_when_a_row_changes_its_day(spark, worksp
         TableLayout(COLUMNS, ("name",), "amount")
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10], ids=["shuffled", "broadcast"])
+def test_an_upsert_keeps_each_keys_last_arrival_whatever_its_size(spark, workspace, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("tickloom.sources.daily_tables.MAX_BROADCAST_ROWS", broadcast_rows)
+    table = DailyTable(spark, workspace, TableLayout({**COLUMNS, "at": "timestamp"}, ("name", "at"), "at"))
+
+    def arrivals(*rows: tuple[str | None, int]):
+        named = frame(spark, [dict(zip(COLUMNS, row)) for row in rows], COLUMNS)
+        return named.selectExpr("*", "timestamp_seconds(0) AS at", "amount AS seq", "0L AS pos")
+
+    table.upsert(arrivals(("spared", 1), (None, 2), ("ahead", 9), ("renewed", 3)), "first", source="topic")
+    later = arrivals((None, 4), ("ahead", 5), ("renewed", 7), ("renewed", 6), ("new", 8))
+    assert table.upsert(later, "second", source="topic") == 5
+    assert as_dict(table.read()) == {"spared": 1, None: 4, "ahead": 9, "renewed": 7, "new": 8}
+
+
 def spoil(files) -> None:
     for file in files:
         file.write_text("deliberately corrupted for the test: reading this file is an error")

@@ -20,7 +20,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.dataframes import cached, count_written, derive, last_per_key, no_rows, quoted, summarize, union_all
+from tickloom.dataframes import (
+    MAX_BROADCAST_ROWS,
+    cached,
+    count_written,
+    derive,
+    last_per_key,
+    no_rows,
+    quoted,
+    summarize,
+    union_all,
+)
 from tickloom.functions.times import MICROS_PER_DAY, epoch_micros, instant, micros_between, utc_date, utc_day_of
 from tickloom.schemas import BAR_KEY, STORED_BAR, Columns, casts, ddl
 from tickloom.sources.batch_tables import AppendTable, batch_folder
@@ -132,14 +142,13 @@ class DailyTable:
         with cached(changes):
             current = self._current()
             touched = self._rows_per_day(changes)
+            n_changes = touched.total()
             if self.layout.event_time not in self.layout.key:
                 touched |= self._former_days(changes, current, touched, label)
             rewritten = _folders_of(touched, current)
-            precedence = [f"_source <=> {writer}", "_seq", "_pos", "_stays"]
-            held = self._scan(rewritten).drop(*_PARTITIONS)
-            merged = last_per_key(union_all([held, changes]), self.layout.key, precedence)
+            merged = self._merge(self._scan(rewritten).drop(*_PARTITIONS), changes, n_changes, writer)
             months = {day: batch for day, batch in rewritten.items() if day == _month_of(day)}
-            sizes = touched + self._rows_per_day(self._scan(months)) if months else touched
+            sizes = touched + _rows_per_folder(self._scan(months)) if months else touched
             untouched = dict(current.items() - rewritten.items())
             return self._publish(merged.where("_stays IS NOT FALSE").drop("_stays"), sizes, label, untouched)
 
@@ -159,6 +168,16 @@ class DailyTable:
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self._folder.path)
         return reader.parquet(*paths) if paths else no_rows(self.spark, columns)
 
+    def _merge(self, held: DataFrame, changes: DataFrame, n_changes: int, writer: str) -> DataFrame:
+        """One row per key. Where the changed keys can be broadcast, all other held rows pass by unsorted."""
+        key, precedence = self.layout.key, [f"_source <=> {writer}", "_seq", "_pos", "_stays"]
+        if n_changes > MAX_BROADCAST_ROWS:
+            return last_per_key(union_all([held, changes]), key, precedence)
+        changed = F.broadcast(changes.selectExpr(*(f"`{name}` AS `_changed_{name}`" for name in key)))
+        is_changed = F.expr(" AND ".join(f"`{name}` <=> `_changed_{name}`" for name in key))
+        contested, spared = (held.join(changed, is_changed, how) for how in ("left_semi", "left_anti"))
+        return union_all([spared, last_per_key(union_all([contested, changes]), key, precedence)])
+
     def _former_days(
         self, changes: DataFrame, current: Mapping[str, str], touched: Counter[str], label: str
     ) -> Counter[str]:
@@ -184,7 +203,7 @@ class DailyTable:
         return derive(rows, **{_DAY: f"coalesce(string({utc_date(self.layout.event_time)}), '{_NO_DAY}')"})
 
     def _rows_per_day(self, rows: DataFrame) -> Counter[str]:
-        return Counter({f"{_DAY}={day}": n for day, n in self._with_day(rows).groupBy(_DAY).count().collect()})
+        return _rows_per_folder(self._with_day(rows))
 
     def _small_months(self, sizes: Counter[str], untouched: Mapping[str, str]) -> list[str]:
         """The months that have few rows and are written whole."""
@@ -215,6 +234,10 @@ class DailyTable:
         return n_written
 
 
+def _rows_per_folder(rows: DataFrame) -> Counter[str]:
+    return Counter({f"{_DAY}={day}": n_rows for day, n_rows in rows.groupBy(_DAY).count().collect()})
+
+
 def _folders_of(days: Counter[str], current: Mapping[str, str]) -> dict[str, str]:
     """The current folders that hold these days."""
     wanted = {*days, *map(_month_of, days)}
