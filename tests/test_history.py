@@ -104,6 +104,7 @@ def test_a_rerun_neither_reads_other_pairs_nor_shuffles_the_cache(spark, tmp_pat
     cache.hits(fetches).explain("formatted")
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<pair:string,since_ns:bigint>" in plan and not re.search(r"\bExchange", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(since_ns,10\), LessThanOrEqual\(since_ns,20\)", plan)
 
 
 def test_the_range_ends_with_the_first_page_that_reaches_the_run_day(spark, tables):

@@ -59,10 +59,13 @@ class PageCache:
     def hits(self, fetches: DataFrame) -> DataFrame:
         """The pair and cursor of the fetches whose page is cached.
 
-        Only those two columns of the fetched pairs are read, and up to the broadcast limit the cursors go to them.
+        Only those two columns of the fetched pairs are read, and only from files within the range of the fetched
+        cursors. Up to the broadcast limit the cursors go to them.
         """
         asked = as_lookup(fetches.select(*PAGE_ID).distinct())
-        return self._in_folders_of(asked).select(*PAGE_ID).join(asked, list(PAGE_ID), "left_semi")
+        first, last = asked.selectExpr("coalesce(min(since_ns), 0)", "coalesce(max(since_ns), 0)").first()
+        in_range = self._in_folders_of(asked).where(f"since_ns BETWEEN {first} AND {last}")
+        return in_range.select(*PAGE_ID).join(asked, list(PAGE_ID), "left_semi")
 
     def pages(self, run: int | None = None) -> DataFrame:
         """All pages, or those of one run, with their trades, next cursor and the run that added them."""
