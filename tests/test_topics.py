@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import UTC, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +16,7 @@ from tests.test_storage import messages
 from tickloom.sources import topic_source, topics
 from tickloom.sources.messages import encode_trades
 from tickloom.sources.tables import INPUT_TABLES
-from tickloom.sources.topics import LATEST, FolderTopic
+from tickloom.sources.topics import LATEST, FolderTopic, KafkaTopic, parse_start
 from tickloom.streaming.archive import archive_runs, archive_trades, trade_archive
 from tickloom.streaming.consumer import Consumer
 
@@ -51,6 +52,21 @@ def test_a_new_job_can_start_at_the_end_and_keeps_its_position_from_then_on(spar
     assert drain(spark, topic.stream(LATEST), f"{tmp_path}/job") == [3, 4]
 
 
+def test_a_new_job_can_replay_what_was_published_since_a_time(spark, tmp_path):
+    # The first offset is as a retention rule leaves it.
+    (tmp_path / "topic/offset=0").mkdir(parents=True)
+    topic, moments = FolderTopic(spark, f"{tmp_path}/topic"), []
+    for number in range(3):
+        moments.append(datetime.now(UTC))
+        topic.publish(messages(spark, 2 * number, 2 * number + 2), str(number))
+    starts = ["earliest", "2001-01-01", *(moment.isoformat() for moment in moments), "2999-01-01T00:00Z", "latest"]
+    assert [topic.offset_of(parse_start(start)) for start in starts] == [0, 1, 1, 2, 3, 4, 4]
+    assert drain(spark, topic.stream(moments[1]), f"{tmp_path}/job") == [2, 3, 4, 5]
+    assert column(topic.read(), "seq") == list(range(6))
+    options = KafkaTopic(spark, "broker.invalid:9092", "bars").options_from(parse_start("1970-01-01T01:00:02+01:00"))
+    assert options["startingTimestamp"] == "2000"
+
+
 def test_a_batch_that_failed_and_was_overtaken_is_still_delivered_once(spark, workspace, crash_before):
     topic = FolderTopic(spark, f"{workspace}/topic")
     crash_before("topic")

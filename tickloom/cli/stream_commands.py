@@ -20,7 +20,7 @@ from tickloom.sources.catalog import Catalog, Versioned
 from tickloom.sources.messages import decode_trades, from_bar_archive
 from tickloom.sources.settings import listed_symbols, read_settings
 from tickloom.sources.tables import read_table, stream_table
-from tickloom.sources.topics import EARLIEST, KAFKA_SCHEME, STARTS, open_topic
+from tickloom.sources.topics import EARLIEST, KAFKA_SCHEME, open_topic, parse_start
 from tickloom.streaming import archive
 from tickloom.streaming.alerts import silence_table, start_silence_alerts
 from tickloom.streaming.bars import (
@@ -53,7 +53,7 @@ WHOLE_BATCHES = (
     DATA,
     option("--progress", "folder for the job's progress and state; the same folder resumes it"),
     option("--every", "seconds between micro-batches; without it the job drains its input", type=float, default=None),
-    option("--start", "where a new job begins in the topic that it is given to read", choices=STARTS, default=EARLIEST),
+    option("--start", "a new job's start in a topic: earliest, latest or a time", type=parse_start, default=EARLIEST),
 )
 STREAM = (
     *WHOLE_BATCHES,

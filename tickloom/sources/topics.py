@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
+from bisect import bisect_left
+from datetime import UTC, datetime
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.dataframes import no_rows
+from tickloom.functions.times import MICROS_PER_MILLI, epoch_micros
 from tickloom.schemas import MESSAGE, MESSAGE_ORDER, casts, ddl
 from tickloom.session import DRAIN_ANY_SOURCE, require_setting
 from tickloom.sources.batch_tables import batch_folder
@@ -21,6 +24,10 @@ logger = logging.getLogger(__name__)
 KAFKA_SCHEME = "kafka://"
 #: Where a job that has no position yet begins: with the first message, or with the next one to be published.
 EARLIEST, LATEST = STARTS = ("earliest", "latest")
+#: One of those two, or a time, to replay what has been published since then.
+Start = str | datetime
+
+_PUBLISHED = "_published.json"
 
 
 class Topic(Protocol):
@@ -35,8 +42,13 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages so far."""
 
-    def stream(self, start: str = EARLIEST) -> DataFrame:
-        """The messages after a job's position, as a stream. ``start`` is one of :data:`STARTS`."""
+    def stream(self, start: Start = EARLIEST) -> DataFrame:
+        """The messages after a job's position, as a stream. A job without one begins at ``start``."""
+
+
+def parse_start(text: str) -> Start:
+    """Read one of :data:`STARTS` or an ISO-8601 time, which is in UTC unless it has a zone."""
+    return text if text in STARTS else datetime.fromisoformat(text)
 
 
 def open_topic(spark: SparkSession, address: str, messages_per_batch: int | None = None) -> Topic:
@@ -70,6 +82,18 @@ class FolderTopic:
         self._end = first_missing(lambda offset: self._folder.has(offset_folder(offset)), self._end)
         return self._end
 
+    def offset_of(self, start: Start) -> int:
+        """The first batch from a start on. A time is found by halving, and emptied offsets count as older than any."""
+        end = self.end_offset()
+        if not isinstance(start, datetime):
+            return {EARLIEST: 0, LATEST: end}[start]
+
+        def is_due(offset: int) -> bool:
+            published = self._folder.read_record(f"{offset_folder(offset)}/{_PUBLISHED}")
+            return published is not None and published["micros"] >= epoch_micros(start)
+
+        return bisect_left(range(end), True, key=is_due)
+
     def has(self, label: str) -> bool:
         """Whether this label has been published. It lies where it was first tried, unless that attempt failed."""
         attempt = self._folder.read_record(f"_attempts/{label}.json")
@@ -82,6 +106,7 @@ class FolderTopic:
         if not self.has(label):
             self._folder.child("_attempts").record_once(f"{label}.json", {"offset": self.end_offset()})
             messages.selectExpr(*casts(MESSAGE)).write.parquet(f"{self._folder.path}/{draft}/{batch}")
+            self._folder.child(draft).write_record(_PUBLISHED, {"micros": epoch_micros(datetime.now(UTC))})
             self._folder.publish(draft, offset_folder(self.end_offset()))
 
     def read(self) -> DataFrame:
@@ -90,13 +115,13 @@ class FolderTopic:
             return no_rows(self.spark, MESSAGE)
         return self.spark.read.schema(ddl(MESSAGE)).parquet(self._folder.path, recursiveFileLookup=True)
 
-    def stream(self, start: str = EARLIEST) -> DataFrame:
+    def stream(self, start: Start = EARLIEST) -> DataFrame:
         """The messages after a job's position, as a stream.
 
         They are read by offset, through Arrow. On a file system that only Hadoop can open, Spark's file
         source takes over, which lists all batches at every trigger and always starts with the first.
         """
-        folder, first = self._folder.full_path(), {EARLIEST: 0, LATEST: self.end_offset()}[start]
+        folder, first = self._folder.full_path(), self.offset_of(start)
         try:
             open_folder(folder)
         except (OSError, pa.ArrowException) as refusal:
@@ -137,10 +162,16 @@ class KafkaTopic:
         """All messages so far."""
         return from_kafka_records(self.spark.read.format("kafka").options(**self.read_options).load())
 
-    def stream(self, start: str = EARLIEST) -> DataFrame:
+    def stream(self, start: Start = EARLIEST) -> DataFrame:
         """The messages after a job's position, as a stream."""
-        options = self.read_options | {"startingOffsets": start}
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.options_from(start)).load())
+
+    def options_from(self, start: Start) -> dict[str, str]:
+        """The connector's options for a start. A time takes precedence there over the starting offsets."""
+        if not isinstance(start, datetime):
+            return self.read_options | {"startingOffsets": start}
+        millis = epoch_micros(start) // MICROS_PER_MILLI
+        return self.read_options | {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
