@@ -27,6 +27,7 @@ T = TypeVar("T")
 MAX_BROADCAST_ROWS = 500_000
 _MAX_FAN_OUT = 8
 _SALTS_PER_TASK = 4
+_SALTS_PER_BAND = 32
 # The salts are distinct already. Asked for a set, Spark would skip making them so, and gather all copies in one task.
 _SALTS = {"_salt": "collect_list(_salt)"}
 
@@ -93,12 +94,15 @@ def with_group_totals(rows: DataFrame, key: str, id_column: str, /, **totals: tu
 def salted_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """Left-join a table with one row per key to rows among which one key may be very common.
 
-    Null matches null. A lookup row is copied only to the salts that ask for it.
+    Null matches null. A lookup row is copied only to the salts that ask for it. They ask in bands, as the bits of
+    one number, so that even the requests for a common key are few.
     """
     salted = _salted(rows, id_column).withColumn("_key", F.struct(*keys))
     lookup = lookup.withColumn("_key", F.struct(*keys)).drop(*keys)
-    wanted = salted.select("_key", "_salt").distinct()
-    wanted = derive(summarize(wanted, ["_key"], **_SALTS).join(lookup, "_key"), _salt="explode(_salt)")
+    banded = salted.selectExpr("_key", "_salt", f"_salt - _salt % {_SALTS_PER_BAND} AS _band")
+    requests = summarize(banded, ["_key", "_band"], _bits="bit_or(shiftleft(1L, int(_salt - _band)))")
+    asking = f"filter(sequence(_band, _band + {_SALTS_PER_BAND - 1}), (salt, bit) -> getbit(_bits, bit) = 1)"
+    wanted = derive(requests.join(lookup, "_key"), _salt=f"explode({asking})").drop("_band", "_bits")
     return salted.join(wanted, ["_key", "_salt"], "left").drop("_key", "_salt")
 
 
