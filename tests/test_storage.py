@@ -191,7 +191,7 @@ def test_a_table_keeps_its_own_key_even_when_a_row_changes_its_day(spark, worksp
 @pytest.mark.parametrize("broadcast_rows", [0, 10], ids=["shuffled", "broadcast"])
 def test_an_upsert_keeps_each_keys_last_arrival_whatever_its_size(spark, workspace, monkeypatch, broadcast_rows):
     monkeypatch.setattr("tickloom.sources.daily_tables.MAX_BROADCAST_ROWS", broadcast_rows)
-    table = DailyTable(spark, workspace, TableLayout({**COLUMNS, "at": "timestamp"}, ("name", "at"), "at"))
+    table = DailyTable(spark, workspace, TableLayout({**COLUMNS, "at": "timestamp"}, ("name", "at"), "at"), month_rows=0)
 
     def arrivals(*rows: tuple[str | None, int]):
         named = frame(spark, [dict(zip(COLUMNS, row)) for row in rows], COLUMNS)

@@ -146,8 +146,9 @@ class DailyTable:
             if self.layout.event_time not in self.layout.key:
                 touched |= self._former_days(changes, current, touched, label)
             rewritten = _folders_of(touched, current)
-            merged = self._merge(self._scan(rewritten).drop(*_PARTITIONS), changes, n_changes, writer)
             months = {day: batch for day, batch in rewritten.items() if day == _month_of(day)}
+            sift = months != rewritten and n_changes <= MAX_BROADCAST_ROWS
+            merged = self._merge(self._scan(rewritten).drop(*_PARTITIONS), changes, writer, sift)
             sizes = touched + _rows_per_folder(self._scan(months)) if months else touched
             untouched = dict(current.items() - rewritten.items())
             return self._publish(merged.where("_stays IS NOT FALSE").drop("_stays"), sizes, label, untouched)
@@ -168,10 +169,14 @@ class DailyTable:
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self._folder.path)
         return reader.parquet(*paths) if paths else no_rows(self.spark, columns)
 
-    def _merge(self, held: DataFrame, changes: DataFrame, n_changes: int, writer: str) -> DataFrame:
-        """One row per key. Where the changed keys can be broadcast, all other held rows pass by unsorted."""
+    def _merge(self, held: DataFrame, changes: DataFrame, writer: str, sift: bool) -> DataFrame:
+        """One row per key.
+
+        With ``sift`` the changed keys are broadcast, and all other held rows pass by unsorted. Small months are
+        sorted whole in less time than that takes.
+        """
         key, precedence = self.layout.key, [f"_source <=> {writer}", "_seq", "_pos", "_stays"]
-        if n_changes > MAX_BROADCAST_ROWS:
+        if not sift:
             return last_per_key(union_all([held, changes]), key, precedence)
         changed = F.broadcast(changes.selectExpr(*(f"`{name}` AS `_changed_{name}`" for name in key)))
         is_changed = F.expr(" AND ".join(f"`{name}` <=> `_changed_{name}`" for name in key))
