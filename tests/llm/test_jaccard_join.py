@@ -77,6 +77,25 @@ def test_a_crowd_is_grouped_without_pairing_its_cells(spark, monkeypatch):
     assert sum(n_pairs) <= 300
 
 
+def test_any_two_cells_of_a_token_meet_on_one_tile_and_no_tile_has_them_all(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_CELLS_PER_TILE", 50)
+    postings = spark.range(230).selectExpr("id AS cell", "IF(id < 200, 1L, 2L) AS token")
+    asking, asked = jaccard_join._on_tiles(postings, postings)
+    met = asking.join(asked.withColumnRenamed("cell", "partner"), ["token", "tile"]).toPandas()
+    expected = [(a, b) for a in range(230) for b in range(230) if (a < 200) == (b < 200)]
+    assert sorted(zip(met.cell, met.partner)) == expected
+    assert met.groupby("token").tile.nunique().to_dict() == {1: 16, 2: 1}
+    assert met.groupby(["token", "tile"]).size().max() < 200**2 / 8
+
+
+def test_links_do_not_depend_on_the_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_CELLS_PER_TILE", 2)
+    rng = random.Random(8)
+    rows = [(doc_id, " ".join(rng.choices("abcd", k=rng.randint(0, 12)))) for doc_id in range(80)]
+    found = near_duplicates(frame(spark, rows), shingle_words=2, percent=45, cell_places=2)
+    assert by_id(found) == all_pairs_join(dict(rows), 2, 45)
+
+
 @pytest.mark.parametrize("percent", [30, 60, 80, 100])
 def test_the_filters_lose_no_pair(percent):
     rng = random.Random(percent)

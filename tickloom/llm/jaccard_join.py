@@ -15,6 +15,7 @@ cells meet all other cells but not each other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,6 +37,8 @@ from tickloom.llm.texts import Texts, list_column
 _SETS = "doc_id long, size long, tokens array<long>, signature binary, family long"
 _HASH_BITS = 57
 _TOKENS_PER_PLACE = 512
+_CELLS_PER_TILE = 1024
+_TILES_PER_TASK = 4
 
 
 def near_duplicates(
@@ -192,14 +195,32 @@ def _cell_pairs(cells: DataFrame, percent: int, has_crowds: bool) -> DataFrame:
         # A cell asks each other crowd that has the token, so the join never lists the pairs within one.
         holders = postings.selectExpr("token", "crowd AS holder").distinct()
         asking = derive(postings.join(holders, "token").where("crowd = 0 OR holder != crowd"), crowd="holder")
+    asking, postings = _on_tiles(asking, postings)
     may_link = f"""
-        a.token = b.token AND a.crowd = b.crowd AND (a.weight, a.cell) < (b.weight, b.cell)
+        a.token = b.token AND a.crowd = b.crowd AND a.tile = b.tile AND (a.weight, a.cell) < (b.weight, b.cell)
         AND 100 * a.most >= {percent} * b.least AND 100 * b.most >= {percent} * a.least
         AND {100 + percent} * least(a.rest, b.rest) >= {percent} * (a.least + b.least)"""
     joined = asking.alias("a").join(postings.alias("b"), F.expr(may_link))
     return joined.selectExpr("a.cell AS lighter", "b.cell AS heavier").distinct()
 
 
+def _on_tiles(asking: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spread the meetings on a common token over a square of tiles, so that no task gets all of its cells.
+
+    An asking cell goes to one row of the square and an asked cell to one column, so any two meet on exactly one tile.
+    """
+    widest = math.isqrt(_TILES_PER_TASK * int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sides = summarize(postings, ["token"], side=f"least(ceil(count(*) / {_CELLS_PER_TILE}), {widest})")
+    common = as_lookup(settle(sides.where("side > 1")))
+
+    def dealt(cells: DataFrame, tile: str) -> DataFrame:
+        sized = derive(cells.join(common, "token", "left"), side="coalesce(side, 1)")
+        lined = derive(sized, own="pmod(xxhash64(cell), side)", other="explode(sequence(0, side - 1))")
+        return derive(lined, tile=tile).drop("side", "own", "other")
+
+    return dealt(asking, "own * side + other"), dealt(postings, "other * side + own")
+
+
 def _with_members(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """The sets of each pair of cells as ``left`` and ``right``, and those of each cell outside crowds alone."""
     # The heavier cell is joined last, so only the lighter one is shuffled once per partner.
