@@ -11,9 +11,10 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from numbers import Real
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ logger = logging.getLogger(__name__)
 _START_STEPS = 3
 _TREES_PER_CHECKPOINT = 20
 _ROWS_WORTH_A_CORE = 10_000
+# One task is through fewer rows before several could exchange their sums.
+_ROWS_WORTH_A_SHUFFLE = 100_000
 # The whole-numbered settings with their least and greatest values.
 _COUNTS = {
     "n_trees": (0, math.inf),
@@ -85,18 +88,22 @@ class BoostedTrees:
     def fit(self, train: DataFrame, inputs: list[str], n_rows: int) -> Forest:
         """Grow the trees after a starting constant, which is tree 0, and log the train loss after each."""
         binning, start = self._survey(train, inputs, n_rows)
-        n_cores = train.sparkSession.sparkContext.defaultParallelism
+        n_cores = train.sparkSession.sparkContext.defaultParallelism if n_rows >= _ROWS_WORTH_A_SHUFFLE else 1
         n_tasks = max(math.ceil(n_rows / self.rows_per_task), min(n_cores, n_rows // _ROWS_WORTH_A_CORE))
-        rows = TrainRows(train, binning, n_tasks, LOSSES[self.loss], self.row_share, self.seed)
+        rows = TrainRows(train, binning, n_tasks, LOSSES[self.loss], self._judge.best_split, self.row_share, self.seed)
         try:
             rows.add({}, np.full(2, start))
             for _ in range(_START_STEPS):
-                rows.add({}, np.full(2, step := float(self._best_value(rows.sums().totals))))
+                rows.add({}, np.full(2, step := float(self._judge.best_value(rows.sums().totals))))
                 start += step
             return Forest(tuple(self._grow(rows, binning, Node(0, 1, leaf_value=start, n_rows=n_rows))))
         finally:
             rows.release()
 
+    @property
+    def _judge(self) -> _Judge:
+        return _Judge(self.l2, self.min_gain, self.min_leaf_rows, self.min_product_rows)
+
     def _survey(self, train: DataFrame, inputs: list[str], n_rows: int) -> tuple[Binning, float]:
         """The bins, and a median target to start from."""
         lot = F.shiftrightunsigned(F.xxhash64(*BAR_KEY), 1)
@@ -123,8 +130,8 @@ class BoostedTrees:
                 loss = float(sums.loss / constant.n_rows)
                 logger.info("Train loss after tree %d: %.6f", unmeasured[0].tree, loss)
                 yield from (node._replace(train_loss=loss) for node in unmeasured)
-            for shape, histograms in zip(growing, sums.histograms):
-                shapes[shape.number] = self._deepened(shape, histograms, binning)
+            for shape in growing:
+                shapes[shape.number] = _deepened(shape, sums.splits[shape.number])
             unmeasured = self._finish(grown, sums, binning, rows) if grown else []
             if grown and oldest % _TREES_PER_CHECKPOINT == 0 and oldest < self.n_trees:
                 rows.settle()
@@ -134,41 +141,13 @@ class BoostedTrees:
         shuffled = np.random.default_rng([self.seed, tree]).permutation(n_features).tolist()
         return sorted(shuffled[: max(1, int(self.input_share * n_features))])
 
-    def _deepened(self, shape: Shape, histograms: np.ndarray, binning: Binning) -> Shape:
-        """Give each open node its best split, if one is good enough. The first feature and bin win a tie."""
-        widths = np.take(binning.widths, shape.features)
-        firsts = np.cumsum(widths) - widths
-        ranks = np.tile(np.arange(widths.sum()) - np.repeat(firsts, widths), (len(shape.open_nodes), 1))
-        may_cut = histograms[0] > 0
-        if shape.features[-1] == len(binning.inputs):
-            # The best division of products is a cut in the order of their own best values.
-            products = np.s_[..., firsts[-1] :]
-            named = histograms[0][products] >= self.min_product_rows
-            named[:, -1] = False
-            order = np.argsort(np.where(named, self._best_value(histograms[products]), np.inf), kind="stable")
-            histograms[products] = np.take_along_axis(histograms[products], order[None], axis=2)
-            may_cut[products], ranks[products] = np.take_along_axis(named, order, axis=1), np.argsort(order)
-
-        whole = histograms[..., : widths[0]].sum(axis=2, keepdims=True)
-        left = histograms.cumsum(axis=2) - whole * np.repeat(np.arange(len(widths)), widths)
-        may_cut &= np.minimum(left[0], (whole - left)[0]) >= self.min_leaf_rows
-        gains = np.where(may_cut, self._drop(left) + self._drop(whole - left) - self._drop(whole), -np.inf)
-        splits = {}
-        for node, own_gains, own_ranks in zip(shape.open_nodes, gains, ranks):
-            if own_gains[cell := own_gains.argmax()] >= self.min_gain:
-                place = np.searchsorted(firsts, cell, "right") - 1
-                bins = own_ranks[firsts[place] : firsts[place] + widths[place]]
-                splits[node] = Split(shape.features[place], bins > cell - firsts[place])
-        children = [2 * node + side for node in splits for side in (0, 1)]
-        return shape._replace(splits=shape.splits | splits, open_nodes=children)
-
     def _finish(self, shape: Shape, sums: Sums, binning: Binning, rows: TrainRows) -> list[Node]:
         """Cut the tree back where a split no longer gains enough, weigh its leaves and add it to the model."""
         reached, tallies = sums.reached, sums.by_leaf
         for node in sorted(shape.splits, reverse=True):
             reached[node] = reached[2 * node : 2 * node + 2].sum()
             tallies[:, node] = tallies[:, 2 * node : 2 * node + 2].sum(axis=1)
-        drops, values = self._drop(tallies), self.learning_rate * self._best_value(tallies)
+        drops, values = self._judge.drop(tallies), self.learning_rate * self._judge.best_value(tallies)
 
         nodes, splits, numbers = [], {}, [1]
         for number in numbers:
@@ -183,13 +162,53 @@ class BoostedTrees:
         rows.add(splits, values)
         return nodes
 
-    def _best_value(self, tallies: np.ndarray) -> np.ndarray:
+
+class _Judge(NamedTuple):
+    """The settings that turn sums into splits and leaf values. They travel to the executors with every pass."""
+
+    l2: float
+    min_gain: float
+    min_leaf_rows: int
+    min_product_rows: int
+
+    def best_split(self, all_widths: Sequence[int], features: Sequence[int], histogram: np.ndarray) -> Split | None:
+        """A node's best split, if one is good enough. The first feature and bin win a tie."""
+        widths = np.take(all_widths, features)
+        firsts = np.cumsum(widths) - widths
+        ranks = np.arange(widths.sum()) - np.repeat(firsts, widths)
+        may_cut = histogram[0] > 0
+        if features[-1] == len(all_widths) - 1:
+            # The best division of products is a cut in the order of their own best values.
+            products = np.s_[..., firsts[-1] :]
+            named = histogram[0][products] >= self.min_product_rows
+            named[-1] = False
+            order = np.argsort(np.where(named, self.best_value(histogram[products]), np.inf), kind="stable")
+            histogram[products] = histogram[products][:, order]
+            may_cut[products], ranks[products] = named[order], np.argsort(order)
+
+        whole = histogram[:, : widths[0]].sum(axis=1, keepdims=True)
+        left = histogram.cumsum(axis=1) - whole * np.repeat(np.arange(len(widths)), widths)
+        may_cut &= np.minimum(left[0], (whole - left)[0]) >= self.min_leaf_rows
+        gains = np.where(may_cut, self.drop(left) + self.drop(whole - left) - self.drop(whole), -np.inf)
+        if gains[cell := gains.argmax()] < self.min_gain:
+            return None
+        place = np.searchsorted(firsts, cell, "right") - 1
+        bins = ranks[firsts[place] : firsts[place] + widths[place]]
+        return Split(features[place], bins > cell - firsts[place])
+
+    def best_value(self, tallies: np.ndarray) -> np.ndarray:
+        """What is best added to the forecasts of some rows."""
         _, slopes, curvatures = tallies
         return slopes / np.maximum(curvatures + self.l2 / UNIT, 1)
 
-    def _drop(self, tallies: np.ndarray) -> np.ndarray:
+    def drop(self, tallies: np.ndarray) -> np.ndarray:
         """By how much the summed loss of some rows falls at least if their best value is added to their forecasts."""
-        return tallies[1] * UNIT * self._best_value(tallies) / 2
+        return tallies[1] * UNIT * self.best_value(tallies) / 2
+
+
+def _deepened(shape: Shape, splits: dict[int, Split]) -> Shape:
+    children = [2 * node + side for node in splits for side in (0, 1)]
+    return shape._replace(splits=shape.splits | splits, open_nodes=children)
 
 
 def _edges(values: np.ndarray, n_bins: int) -> np.ndarray:

@@ -2,12 +2,15 @@
 
 All sums are of whole numbers, and a row's part in a sample follows from its key. So they, and with them the
 trees, are the same however the rows are partitioned and whichever tasks have to be repeated.
+
+Histograms never leave the executors. Those of a node meet in one task, which sends back only the split it chooses.
 """
 
 from __future__ import annotations
 
+import math
 import operator
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -26,8 +29,10 @@ from tickloom.session import shared_folder
 UNIT = 2.0**-20
 
 _BLOCK_ROWS = 1 << 17
-# Beyond so many partitions, executors add the tasks' sums up before they go to Spark's driver.
+# For every so many partitions, one more task takes a share of the nodes and adds their sums up.
 _DIRECT_SUMS = 16
+# In place of a tree and a node, the key of the sums that are no histogram.
+_OVERALL = (0, 0)
 
 
 class Loss(NamedTuple):
@@ -90,30 +95,35 @@ class Block(NamedTuple):
 class Sums(NamedTuple):
     """The result of a pass. The first axis of a table holds the number of rows, their slopes and their curvatures.
 
-    ``totals`` and ``reached`` are over all rows, and the other tables over each tree's sample.
+    ``totals`` and ``reached`` are over all rows, and ``by_leaf`` is over the tree's sample. ``splits`` holds,
+    by tree and node, those that were chosen for the open nodes.
     """
 
     loss: float
     totals: np.ndarray
     reached: np.ndarray
     by_leaf: np.ndarray
-    histograms: list[np.ndarray]
+    splits: dict[int, dict[int, Split]]
 
 
 #: A finished tree as its splits and the value of each node.
 Addend = tuple[dict[int, Split], np.ndarray]
+#: Finds a node's split, if it has one, from the widths of all features, its tree's features and its histogram.
+Chooser = Callable[[Sequence[int], Sequence[int], np.ndarray], Split | None]
+#: A tree and a node, with their sums over some of the rows.
+Part = tuple[tuple[int, int], list]
 
 
 class TrainRows:
     """The binned train rows on the executors, with their residuals under the trees that have been added."""
 
     def __init__(
-        self, train: DataFrame, binning: Binning, n_tasks: int, loss: Loss, row_share: float, seed: int
+        self, train: DataFrame, binning: Binning, n_tasks: int, loss: Loss, choose: Chooser, row_share: float, seed: int
     ) -> None:
         shared_folder(train.sparkSession)
         self._blocks = _kept(_blocks_of(train, binning, n_tasks, seed))
         self._pending: list[Addend] = []
-        self._widths, self._loss, self._row_share = binning.widths, loss, row_share
+        self._widths, self._loss, self._choose, self._row_share = binning.widths, loss, choose, row_share
 
     def add(self, splits: dict[int, Split], values: np.ndarray) -> None:
         """Take a tree off the residuals. Each pass does that anew until :meth:`settle` is called."""
@@ -132,12 +142,26 @@ class TrainRows:
     def sums(self, grown: Shape | None = None, growing: Sequence[Shape] = ()) -> Sums:
         """Make one pass, for the leaves of a ``grown`` tree and the open nodes of the ``growing`` ones."""
         pending, widths, loss, share = self._pending, self._widths, self._loss, self._row_share
-        parts = self._blocks.map(lambda block: _sums(_reduced(block, pending), grown, growing, widths, loss, share))
-        depth = max(1, int(np.ceil(np.emath.logn(_DIRECT_SUMS, parts.getNumPartitions()))))
-        loss_sum, totals, reached, by_leaf, *histograms = (
-            parts.reduce(_added) if depth == 1 else parts.treeReduce(_added, depth)
-        )
-        return Sums(loss_sum, totals, reached, by_leaf, histograms)
+        choose, features = self._choose, {shape.number: shape.features for shape in growing}
+
+        def decide(part: Part) -> tuple:
+            key, sums = part
+            return part if key == _OVERALL else (key, tuple(choose(widths, features[key[0]], *sums) or ()))
+
+        parts = self._blocks.flatMap(lambda block: _sums(_reduced(block, pending), grown, growing, widths, loss, share))
+        if (n_tasks := parts.getNumPartitions()) > 1:
+            parts = parts.mapPartitions(_added).partitionBy(math.ceil(n_tasks / _DIRECT_SUMS))
+        decided = parts.mapPartitions(_added).map(decide)
+        results = decided.collectAsMap()
+        # Left to the garbage collector, the shuffle files of hundreds of passes would pile up.
+        decided.cleanShuffleDependencies()
+
+        losses, totals, reached, by_leaf = results[_OVERALL]
+        splits = {
+            shape.number: {node: Split(*split) for node in shape.open_nodes if (split := results[shape.number, node])}
+            for shape in growing
+        }
+        return Sums(sum(sorted(losses)), totals, reached, by_leaf, splits)
 
 
 def _kept(blocks: RDD) -> RDD:
@@ -196,7 +220,7 @@ def in_sample(hashes: np.ndarray, tree: int, share: float) -> np.ndarray:
 
 def _sums(
     block: Block, grown: Shape | None, growing: Sequence[Shape], widths: Sequence[int], loss: Loss, share: float
-) -> list:
+) -> Iterator[Part]:
     curvatures = loss.curvature(block.residuals) / UNIT
     terms = np.rint([block.residuals * curvatures, curvatures])
     reached = by_leaf = np.zeros(0, np.int64)
@@ -205,8 +229,11 @@ def _sums(
         reached = np.bincount(nodes, minlength=2 * max(grown.splits, default=0) + 2)
         by_leaf = _tally(nodes[sampled], terms[:, sampled], len(reached))
     totals = np.array([len(curvatures), *terms.sum(axis=1)], np.int64)
-    histograms = (_histograms(block, terms, shape, widths, share) for shape in growing)
-    return [loss.value(block.residuals).sum(), totals, reached, by_leaf, *histograms]
+    # The blocks' losses are no whole numbers, so they are listed, to be added in a fixed order.
+    yield _OVERALL, [[float(loss.value(block.residuals).sum())], totals, reached, by_leaf]
+    for shape in growing:
+        histograms = _histograms(block, terms, shape, widths, share)
+        yield from (((shape.number, node), [histograms[:, slot]]) for slot, node in enumerate(shape.open_nodes))
 
 
 def _histograms(block: Block, terms: np.ndarray, shape: Shape, widths: Sequence[int], share: float) -> np.ndarray:
@@ -225,5 +252,8 @@ def _tally(cells: np.ndarray, terms: np.ndarray, n_cells: int) -> np.ndarray:
     return np.array([np.bincount(cells, weights, n_cells) for weights in (None, *terms)], np.int64)
 
 
-def _added(left: list, right: list) -> list:
-    return list(map(operator.add, left, right))
+def _added(parts: Iterable[Part]) -> Iterable[Part]:
+    totals: dict[tuple[int, int], list] = {}
+    for key, sums in parts:
+        totals[key] = list(map(operator.add, totals[key], sums)) if key in totals else sums
+    return totals.items()
