@@ -39,3 +39,8 @@ def test_many_tasks_send_back_no_histograms(spark, collected_bytes):
     forest = BoostedTrees(n_trees=2, max_depth=2, rows_per_task=300).fit(rows, list(inputs), 1200)
     assert len(forest.nodes) == 1 + 2 * 7
     assert 0 < max(collected_bytes) < MOST_BYTES
+
+
+def test_the_importance_of_inputs_collects_no_histograms(spark, sample, workspace, collected_bytes):
+    assert not training.boosted_tree_importance(spark, sample.dir, workspace, FEW_TREES).isEmpty()
+    assert 0 < max(collected_bytes) < MOST_BYTES
