@@ -44,3 +44,8 @@ def test_many_tasks_send_back_no_histograms(spark, collected_bytes):
 def test_the_importance_of_inputs_collects_no_histograms(spark, sample, workspace, collected_bytes):
     assert not training.boosted_tree_importance(spark, sample.dir, workspace, FEW_TREES).isEmpty()
     assert 0 < max(collected_bytes) < MOST_BYTES
+
+
+def test_the_learning_curve_collects_no_histograms(spark, sample, workspace, collected_bytes):
+    assert training.boosted_tree_learning_curve(spark, sample.dir, workspace, FEW_TREES).count() == 2 * 3
+    assert 0 < max(collected_bytes) < MOST_BYTES
