@@ -49,3 +49,8 @@ def test_the_importance_of_inputs_collects_no_histograms(spark, sample, workspac
 def test_the_learning_curve_collects_no_histograms(spark, sample, workspace, collected_bytes):
     assert training.boosted_tree_learning_curve(spark, sample.dir, workspace, FEW_TREES).count() == 2 * 3
     assert 0 < max(collected_bytes) < MOST_BYTES
+
+
+def test_fitting_and_scoring_collects_no_histograms(spark, sample, workspace, collected_bytes):
+    assert not training.boosted_tree_model(spark, sample.dir, workspace, FEW_TREES).isEmpty()
+    assert 0 < max(collected_bytes) < MOST_BYTES
