@@ -54,3 +54,10 @@ def test_the_learning_curve_collects_no_histograms(spark, sample, workspace, col
 def test_fitting_and_scoring_collects_no_histograms(spark, sample, workspace, collected_bytes):
     assert not training.boosted_tree_model(spark, sample.dir, workspace, FEW_TREES).isEmpty()
     assert 0 < max(collected_bytes) < MOST_BYTES
+
+
+def test_exporting_trees_collects_no_histograms(spark, sample, workspace, tmp_path, collected_bytes):
+    (settings := tmp_path / "trees.json").write_text('{"n_trees": 2, "max_depth": 2}')
+    nodes = training.huber_model_export(spark, sample.dir, workspace, settings).collect()
+    assert {node.tree for node in nodes} == {0, 1, 2}
+    assert 0 < max(collected_bytes) < MOST_BYTES
