@@ -127,6 +127,34 @@ def test_a_busy_key_comes_in_order_without_being_held_in_memory(spark, tables, w
     assert spark.read.format("statestore").load(f"{workspace}/checkpoints/0", stateVarName="pages").isEmpty()
 
 
+def test_interleaved_files_are_merged_in_order_from_a_few_parcels(spark, tables, workspace):
+    def number(row, state):
+        state["n_seen"] = (state["n_seen"] or 0) + 1
+        yield row | state
+
+    output, emitted = {"trade_seq": "bigint", "n_seen": "int"}, []
+    rule = KeyedRule(("symbol",), ("trade_seq",), {"n_seen": "int"}, output, number)
+    for first in (1000, 999):
+        tables.add(trades=[trade(seq) for seq in range(first, 0, -2)])
+    stream, consumer = stream_table(spark, tables.dir, "trades"), Consumer(spark, workspace)
+    job = start_rule(stream, rule, lambda rows, _: emitted.extend(rows_of(rows)), consumer, run_rows=250)
+    job.awaitTermination()
+
+    assert emitted == [{"trade_seq": seq, "n_seen": seq} for seq in range(1, 1001)]
+    # The store takes a few large pages of each of the four runs, and the key's state.
+    assert 0 < job.lastProgress["stateOperators"][0]["numRowsUpdated"] <= 4 * 32 + 1
+
+
+def test_a_timeout_drops_only_the_late_rows_of_a_key(spark, tables, workspace):
+    rule = KeyedRule(("symbol",), ("trade_seq",), {"unused": "int"}, {"trade_seq": "bigint"}, lambda row, state: [row])
+    timeout, emitted = Timeout("ts", timedelta(seconds=60), timedelta(seconds=5), lambda key, state: ()), []
+    for trades in ([trade(100)], [trade(101) | {"ts": at(1)}, trade(102), trade(103) | {"ts": None}]):
+        stream, consumer = stream_table(spark, tables.add(trades=trades).dir, "trades"), Consumer(spark, workspace)
+        job = start_rule(stream, rule, lambda rows, _: emitted.extend(rows_of(rows)), consumer, timeout=timeout)
+        job.awaitTermination()
+    assert [row["trade_seq"] for row in emitted] == [100, 102, 103]
+
+
 def test_a_state_that_repeats_the_key_is_refused():
     with pytest.raises(ValueError, match="symbol"):
         KeyedRule(("symbol",), ("n",), {"symbol": "string"}, {"n": "int"}, lambda row, state: ())

@@ -1,22 +1,21 @@
 """Running a caller's own rule on a stream, with each key's state in Spark's state store.
 
 Only the keys that a micro-batch brings are read and saved, so there may be any number of keys. Spark hands a key's
-rows over unsorted. Those of a busy key are sorted a run at a time, and the runs wait in the state store, which is on
-disk, until they are merged. So a task holds one run and a page of each other one, and not the key's whole backlog.
+rows over unsorted, in parcels. Those of a busy key are sorted a run at a time, and the runs wait in the state store,
+which is on disk, until they are merged. So a task holds a few runs and pages, and not the key's whole backlog.
+All that is done on Arrow columns, and a row becomes Python values only for the rule's step.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import chain, islice
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
@@ -32,8 +31,10 @@ from tickloom.session import STATE_STORE, require_setting
 from tickloom.sources.messages import decode_bars, encode_bars
 from tickloom.sources.topics import Topic
 from tickloom.streaming.consumer import Consumer, OutOfOrderError
+from tickloom.streaming.parcels import PARCEL, in_parcels, in_runs, pack, records_of, unpack
 
-_PAGES_PER_RUN = 512
+# The state store is slow by the call and by the byte, so pages are few and compressed.
+_PAGES_PER_RUN = 32
 
 
 @dataclass(frozen=True)
@@ -67,9 +68,11 @@ def start_rule(
     if run_rows < 1:
         raise ValueError("A run must hold at least one row.")
     require_setting(rows.sparkSession, STATE_STORE)
+    # Spark drops a late parcel as a whole, so under a timeout its rows must have the same time.
+    parcels = in_parcels(rows, [*rule.key, timeout.event_time] if timeout else rule.key, run_rows)
     if timeout:
-        rows = rows.withWatermark(timeout.event_time, duration_text(timeout.lateness))
-    emitted = rows.groupBy(*rule.key).transformWithState(
+        parcels = parcels.withWatermark(timeout.event_time, duration_text(timeout.lateness))
+    emitted = parcels.groupBy(*rule.key).transformWithState(
         _RuleProcessor(rule, dict(rows.select(*rule.order).dtypes), timeout, run_rows),
         StructType.fromDDL(ddl(rule.output)),
         outputMode="append",
@@ -117,12 +120,14 @@ class _RuleProcessor(StatefulProcessor):
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
         state, own = self._load()
         last, due = tuple(own[name] for name in self._last), own["_due"]
-        for record in self._in_order(row.asDict() for row in rows):
-            place = self._place(record)
-            if None not in last and place < last:
+        for table in filter(len, self._in_order(unpack(row[PARCEL]) for row in rows)):
+            if None not in last and (place := self._place(table, 0)) < last:
                 raise OutOfOrderError(f"Row {place} of {key} came after row {last} had taken effect.")
-            last, due = place, self._postponed(due, record)
-            yield from map(self._as_row, self._rule.step(record, state))
+            last = self._place(table, -1)
+            for record in records_of(table):
+                due = self._postponed(due, record)
+                for emitted in self._rule.step(record, state):
+                    yield self._as_row(emitted)
         if due != own["_due"]:
             if own["_due"] is not None:
                 self._handle.deleteTimer(own["_due"])
@@ -136,29 +141,51 @@ class _RuleProcessor(StatefulProcessor):
         yield from map(self._as_row, self._timeout.fire(dict(zip(self._rule.key, key)), state))
         self._save(state | own | {"_due": None})
 
-    def _place(self, record: Record) -> tuple:
-        return tuple(map(record.get, self._rule.order))
-
-    def _in_order(self, records: Iterator[Record]) -> Iterator[Record]:
-        """The last run, which for most keys is the only one, never leaves memory."""
-        waiting: list[Iterator[Record]] = []
-        while len(run := sorted(islice(records, self._run_rows), key=self._place)) == self._run_rows:
-            waiting.append(self._set_down(run, len(waiting)))
-            run.clear()
-        return heapq.merge(*waiting, run, key=self._place)
-
-    def _set_down(self, run: list[Record], number: int) -> Iterator[Record]:
-        """Move a run to the store. Each page leaves it again when the returned iterator reaches it."""
+    def _place(self, table: pa.Table, row: int) -> tuple:
+        return tuple(table[name][row].as_py() for name in self._rule.order)
+
+    def _sorting(self, table: pa.Table) -> pa.Array:
+        return pc.sort_indices(table, [(name, "ascending") for name in self._rule.order], null_placement="at_start")
+
+    def _in_order(self, parcels: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        """The last run, which for most keys is the only one, never leaves memory.
+
+        Pages come back in the order of their first rows, so whatever sorts before the newest one's is final.
+        """
+        held, pages, heads = [], [], []
+        for number, run in enumerate(in_runs(parcels, self._run_rows)):
+            if len(run) < self._run_rows:
+                held.append(run)
+                continue
+            run = run.take(self._sorting(run))
+            firsts = self._set_down(run, number)
+            pages += [(number, first) for first in firsts]
+            heads.append(run.select(self._rule.order).take(firsts))
+
+        n_new = 0
+        for place in self._sorting(pa.concat_tables(heads)).to_pylist() if heads else ():
+            held.append(page := self._take_up(pages[place]))
+            n_new += len(page)
+            if n_new >= max(self._run_rows, len(held[0])):
+                order = self._sorting(joined := pa.concat_tables(held).combine_chunks())
+                n_final = order.index(len(joined) - len(page)).as_py()
+                held, n_new = [joined.take(order[n_final:])], 0
+                yield joined.take(order[:n_final])
+        joined = pa.concat_tables(held).combine_chunks()
+        yield joined.take(self._sorting(joined))
+
+    def _set_down(self, run: pa.Table, number: int) -> list[int]:
+        """Move a sorted run to the store, and return the first row of each of its pages."""
         page_rows = math.ceil(len(run) / _PAGES_PER_RUN)
-        pages = [(number, first) for first in range(0, len(run), page_rows)]
-        for _, first in pages:
-            self._pages.updateValue((number, first), (pickle.dumps(run[first : first + page_rows]),))
-        return chain.from_iterable(map(self._take_up, pages))
+        firsts = list(range(0, len(run), page_rows))
+        for first in firsts:
+            self._pages.updateValue((number, first), (pack(run.slice(first, page_rows), "zstd"),))
+        return firsts
 
-    def _take_up(self, page: tuple[int, int]) -> list[Record]:
+    def _take_up(self, page: tuple[int, int]) -> pa.Table:
         (records,) = self._pages.getValue(page)
         self._pages.removeKey(page)
-        return pickle.loads(records)
+        return unpack(records)
 
     def _postponed(self, due: int | None, record: Record) -> int | None:
         if not (self._timeout and record[self._timeout.event_time]):
